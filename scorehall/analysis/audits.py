@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from scorehall import keys, rules
 from scorehall.functions.marking import is_correct, matches_key
 from scorehall.functions.text import folded
+from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.scope import in_exams, is_valid_request
 from scorehall.operators.sheets import explode_answers, read_cells, with_answer_count
 from scorehall.operators.versions import latest_submissions
 from scorehall.sources import tables
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
-from scorehall.sources.store import ResultStore
 
 # Each link between tables: the referring table, its target and the columns they share.
 LINKS = (
@@ -96,7 +96,7 @@ def answer_log_drift(exams: DataFrame, submissions: DataFrame, answer_log: DataF
     return per_exam.withColumn("in_step", in_step)
 
 
-def orphan_audit(source: Source | ResultStore) -> DataFrame:
+def orphan_audit(source: Source) -> DataFrame:
     """For each link between tables, the rows whose ids are null or have no target."""
     counts = (
         _count_orphans(source.read(table), source.read(target), columns).select(
@@ -121,7 +121,8 @@ def recover_hidden_sheets(submissions: DataFrame) -> DataFrame:
         )
         .where(F.col("restore_id") < F.col("latest_id"))
     )
-    skipped = hidden.join(saves, keys.SHEET).where(F.col("submission_id") > F.col("restore_id"))
+    histories = join_hot_keys(saves, hidden, keys.SHEET)
+    skipped = histories.where(F.col("submission_id") > F.col("restore_id"))
     return skipped.groupBy(hidden.columns).agg(F.count("*").alias("saves_skipped"))
 
 
@@ -134,7 +135,7 @@ def stale_refreshes(requests: DataFrame, submissions: DataFrame) -> DataFrame:
     )
     is_later = F.col("saved_at") > F.col("last_requested_at")
     return (
-        submissions.join(last_requests, keys.SITTING)
+        join_hot_keys(submissions, last_requests, keys.SITTING)
         .groupBy(last_requests.columns)
         .agg(
             F.max(F.when(~is_later, F.col("submission_id"))).alias("seen_submission_id"),

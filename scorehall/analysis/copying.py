@@ -11,7 +11,8 @@ from scorehall import keys
 from scorehall.functions.marking import verdict
 from scorehall.functions.minhash import band_shape, minhash_bands
 from scorehall.functions.text import folded, is_filled
-from scorehall.operators.graphs import connected_components, join_members
+from scorehall.operators.components import connected_components
+from scorehall.operators.joins import join_hot_keys, join_members
 from scorehall.operators.versions import latest_answer_facts
 from scorehall.sources.scratch import materialize
 
@@ -19,36 +20,21 @@ from scorehall.sources.scratch import materialize
 def answer_revisions(answer_log: DataFrame, ids_per_block: int = 2**20) -> DataFrame:
     """How often each candidate changed an answer in each exam, and in which direction.
 
-    The versions of an answer are compared within blocks of consecutive ids, and then across the
-    seams between blocks. So an answer that was stored endlessly is still split among tasks.
+    Most answers never change, so one aggregation finds those that do, and only their versions are
+    put in order.
     """
-    version = F.struct(F.xxhash64(folded("answer")).alias("text"), verdict().alias("verdict"))
     versions = answer_log.dropna(subset=keys.ANSWER).select(
         *keys.ANSWER,
         "answer_id",
-        F.floor(F.col("answer_id") / ids_per_block).alias("block"),
-        version.alias("version"),
-    )
-    in_block = Window.partitionBy(*keys.ANSWER, "block").orderBy("answer_id")
-    kinds = _revision_kinds(F.col("previous"), F.col("version"))
-    blocks = (
-        versions.withColumn("previous", F.lag("version").over(in_block))
-        .groupBy(*keys.ANSWER, "block")
-        .agg(
-            F.min_by("version", "answer_id").alias("version"),
-            F.max_by("version", "answer_id").alias("last_version"),
-            *(F.count_if(holds).alias(name) for name, holds in kinds.items()),
-        )
-    )
-    across_blocks = Window.partitionBy(keys.ANSWER).orderBy("block")
-    return (
-        blocks.withColumn("previous", F.lag("last_version").over(across_blocks))
-        .groupBy("exam_id", "user_id")
-        .agg(
-            F.count_if(F.col("previous").isNull()).alias("n_items"),
-            *((F.sum(name) + F.count_if(holds)).alias(name) for name, holds in kinds.items()),
-        )
+        F.xxhash64(folded("answer")).alias("text"),
+        verdict().alias("verdict"),
     )
+    has_changed = (F.min("text") < F.max("text")).alias("has_changed")
+    answers = materialize(versions.groupBy(keys.ANSWER).agg(has_changed))
+    changing = join_hot_keys(versions, materialize(answers.where("has_changed")), keys.ANSWER)
+    items = answers.groupBy("exam_id", "user_id").agg(F.count("*").alias("n_items"))
+    revisions = _count_revisions(changing, ids_per_block)
+    return items.join(revisions, ["exam_id", "user_id"], "left").fillna(0)
 
 
 def similar_answer_sheets(
@@ -113,14 +99,38 @@ def copying_rings(answer_log: DataFrame, min_mistakes: int = 8) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("n_users"))
         .where(F.col("n_users") > 1)
     )
-    links = materialize(sheets.join(copied, fingerprint).select("user_id", "first_user"))
+    links = materialize(join_hot_keys(sheets, copied, fingerprint).select("user_id", "first_user"))
     rings = connected_components(links.toDF("a", "b")).toDF("user_id", "ring_id")
     sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
     matched = links.groupBy("user_id").agg(F.count("*").alias("matched_sheets"))
-    members = rings.join(sizes, "ring_id").join(matched, "user_id")
+    members = join_hot_keys(rings, sizes, ["ring_id"]).join(matched, "user_id")
     return members.select("user_id", "ring_id", "ring_size", "matched_sheets")
 
 
+def _count_revisions(versions: DataFrame, ids_per_block: int) -> DataFrame:
+    """Compare an answer's versions within blocks of ids, and then across the seams between blocks.
+
+    So an answer that was stored endlessly is still split among tasks.
+    """
+    block = F.floor(F.col("answer_id") / ids_per_block)
+    in_block = Window.partitionBy(*keys.ANSWER, "block").orderBy("answer_id")
+    across_blocks = Window.partitionBy(keys.ANSWER).orderBy("block")
+    kinds = _revision_kinds(F.col("previous"), F.col("version"))
+    return (
+        versions.withColumns({"block": block, "version": F.struct("text", "verdict")})
+        .withColumn("previous", F.lag("version").over(in_block))
+        .groupBy(*keys.ANSWER, "block")
+        .agg(
+            F.min_by("version", "answer_id").alias("version"),
+            F.max_by("version", "answer_id").alias("last_version"),
+            *(F.count_if(holds).alias(name) for name, holds in kinds.items()),
+        )
+        .withColumn("previous", F.lag("last_version").over(across_blocks))
+        .groupBy(keys.SITTING)
+        .agg(*((F.sum(name) + F.count_if(holds)).alias(name) for name, holds in kinds.items()))
+    )
+
+
 def _revision_kinds(previous: Column, current: Column) -> dict[str, Column]:
     changed = previous["text"] != current["text"]
     was_right, is_right = previous["verdict"], current["verdict"]
@@ -152,7 +162,7 @@ def _with_patterns(mistakes: DataFrame, min_mistakes: int) -> DataFrame:
     patterns = sets.groupBy("exam_id", "mistakes").agg(
         F.min("user_id").alias("pattern"), (F.count("*") > 1).alias("is_shared")
     )
-    return materialize(sets.join(patterns, ["exam_id", "mistakes"]))
+    return materialize(join_hot_keys(sets, patterns, ["exam_id", "mistakes"]))
 
 
 def _proposed_pairs(patterns: DataFrame, min_similarity: float) -> DataFrame:
@@ -160,10 +170,13 @@ def _proposed_pairs(patterns: DataFrame, min_similarity: float) -> DataFrame:
     largest_exam = patterns.groupBy("exam_id").count().agg(F.max("count")).first()[0] or 0
     bands = minhash_bands("mistakes", *band_shape(largest_exam, min_similarity))
     banded = materialize(patterns.select("exam_id", "pattern", F.explode(bands).alias("band")))
+    bucket = ["exam_id", "band"]
+    crowded = materialize(banded.groupBy(bucket).count().where("count > 1").drop("count"))
+    banded = materialize(join_hot_keys(banded, crowded, bucket))
     pairs = join_members(
         banded.withColumnRenamed("pattern", "pattern_a"),
         banded.withColumnRenamed("pattern", "pattern_b"),
-        ["exam_id", "band"],
+        bucket,
     )
     in_order = pairs.where(F.col("pattern_a") < F.col("pattern_b"))
     return in_order.select("exam_id", "pattern_a", "pattern_b").distinct()

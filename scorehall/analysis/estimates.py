@@ -46,7 +46,8 @@ def summarize_scores(store: ResultStore) -> DataFrame:
 
 def estimate_ranks(requests: DataFrame, rankings: DataFrame, summaries: DataFrame) -> DataFrame:
     """Each requester's rank, estimated from the share of their exam's quantiles above them."""
-    totals = scored_totals(rankings.join(requests, keys.SITTING, "left_semi"))
+    requesters = requests.select(keys.SITTING).distinct()
+    totals = scored_totals(rankings).join(requesters, ["exam_id", "user_id"])
     above = F.size(F.filter("quantiles", lambda quantile: quantile > F.col("total")))
     ahead = F.rint(above / F.size("quantiles") * F.col("n_candidates")).cast("bigint")
     estimate = F.least(ahead + 1, "n_candidates").alias("estimated_rank")

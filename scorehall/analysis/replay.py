@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.functions.numbers import MINUTE_MICROS, comparable
+from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.ranking import running_sum, score_positions
 from scorehall.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def _changes(served: DataFrame, rankings: DataFrame) -> DataFrame:
 
     stored = rankings.dropna(subset="total")
     upserts = served.groupBy(*keys.SITTING, "total").agg(F.min("requested_at").alias("served_at"))
-    replaced = stored.join(upserts.drop("total"), keys.SITTING)
+    replaced = join_hot_keys(stored, upserts.drop("total"), keys.SITTING)
     return (
         events(stored, F.lit(_BEFORE_ALL_REQUESTS), 1)
         .union(events(replaced, F.unix_micros("served_at"), -1))

@@ -1,65 +1,140 @@
-"""Strict JSON parsing, and the reading of loosely typed JSON values.
+"""Strict parsing of JSON arrays of loosely typed objects, with built-in functions only.
 
-Values are Spark variants, which tell a missing field (SQL null) from a JSON null and the number 3
-from the string "3". Asking a variant for its type is slow, so it is asked only where its text
-alone is ambiguous.
+`from_json` is Spark's fastest parser, but it leaves two gaps that this module closes.
+
+It stops after the first value and ignores what follows. So a text is parsed as the first element
+of an array whose second element holds the text's own hash, its *seal*. The seal turns up in its
+place only if the text was exactly one JSON value.
+
+It also reads 0 and "0", or [] and "[]", as the same string, and gives up on a whole array if one
+element is no object. The few texts where that can matter are read again element by element, after
+a *tag* has been put at the start of every JSON string in them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a text can be.
+MISSING = "missing"
+MALFORMED = "malformed"
+ARRAY = "array"
+OTHER_JSON = "other"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TAG = "_"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NESTED_FIELD = r":\s*+[\[{]"
+_FIELD_NEITHER_STRING_NOR_POSITIVE = r':\s*+[^"1-9]'
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let a repeated JSON key keep its last value. Spark offers this only as a session setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
+def parse_objects(
+    text: Column, numbers: Sequence[str] = (), texts: Sequence[str] = (), lenient: bool = False
+) -> Column:
+    """A struct of the `kind` of a text and, if it is a JSON array, of its `elements`.
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column `name`, which is null unless all of `text` is one JSON value.
+    An element is null if it is JSON null. Otherwise it is a struct with a string for each named
+    field: a string's content, or the JSON text of a number or boolean. A field that is missing, null
+    or nested is null, as are all fields of an element that is no object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second element is the text's own hash: the hash turns up
-    in its place only if the text was exactly one value.
+    Read leniently, null and false are 0 and true is 1 in the fields named by `numbers`, while 0 and
+    false count as missing in those named by `texts`.
     """
-    allow_repeated_keys(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    # Coming out of a generator, the result is parsed once however many filters later refer to it.
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(sealed))))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
+    seal = F.xxhash64(text).cast("string")
+    plain = _read_at_once(text, seal, [*numbers, *texts])
+    if numbers or texts:
+        types_matter = text.rlike(_FIELD_NEITHER_STRING_NOR_POSITIVE if lenient else _NESTED_FIELD)
+        plain = F.when(~types_matter, plain)
+    return F.coalesce(plain, _read_one_by_one(text, seal, numbers, texts, lenient))
 
 
-def as_text(value: Column, lenient: bool = False) -> Column:
-    """A string, number or boolean as text; anything else, or nothing, as the empty text.
+def whole_number(text: Column, kind: str, lenient: bool = False) -> Column:
+    """The decimal number that a text spells, truncated to the integer type `kind`, or null.
 
-    Read leniently, the number 0 and false count as nothing.
+    Read leniently, a blank text is 0.
     """
-    text = value.try_cast("string")
-    suspect = text.startswith("[") | text.startswith("{")
-    if lenient:
-        suspect |= text.isin("0", "0.0", "-0.0", "false")
-    return F.when(suspect & ~_is_string(value), "").otherwise(F.coalesce(text, F.lit("")))
-
-
-def as_whole_number(value: Column, kind: str, lenient: bool = False) -> Column:
-    """A number, or a string that spells one, truncated to the integer type `kind`; else null.
-
-    Read leniently, true is 1, and false, JSON null and a blank string are 0.
-    """
-    text = value.try_cast("string")
     readings = [
         text.try_cast(kind),
         F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast(kind)),
     ]
     if lenient:
-        is_nothing = F.is_variant_null(value) | text.rlike(r"\A\s*\z")
-        is_boolean = text.isin("true", "false") & ~_is_string(value)
-        readings.append(F.when(is_nothing | is_boolean, text.eqNullSafe("true").cast(kind)))
+        readings.append(F.when(text.rlike(r"\A\s*\z"), 0))
     return F.coalesce(*readings)
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _read_at_once(text: Column, seal: Column, fields: Sequence[str]) -> Column:
+    """The result for an array of nothing but objects and nulls; null for any other text."""
+    members = ", ".join(f"{field}: string" for field in [*fields, "seal"])
+    sealed = F.concat(F.lit("["), text, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+
+    def result(parts: Column) -> Column:
+        elements = F.get(parts, 0)
+        is_whole = F.get(F.get(parts, 1), 0)["seal"] == seal
+        return F.when(is_whole & elements.isNotNull(), _result(F.lit(ARRAY), elements))
+
+    return _evaluate_once(F.from_json(sealed, f"array<array<struct<{members}>>>", _STRICT), result)
+
+
+def _read_one_by_one(
+    text: Column, seal: Column, numbers: Sequence[str], texts: Sequence[str], lenient: bool
+) -> Column:
+    """The result for any text."""
+    members = ", ".join(f"{_TAG}{field}: string" for field in [*numbers, *texts, "seal"])
+    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1"')
+    sealed = F.concat(F.lit("["), tagged, F.lit(","), seal, F.lit("]"))
+
+    def read_element(element: Column) -> Column:
+        def read_fields(found: Column) -> Column:
+            values = {field: _untag(found[_TAG + field]) for field in [*numbers, *texts, "seal"]}
+            if lenient:
+                values |= {field: _lenient_number(found, field, element) for field in numbers}
+                values |= {field: _lenient_text(found[_TAG + field]) for field in texts}
+            return F.struct(*(value.alias(field) for field, value in values.items()))
+
+        found = F.from_json(F.when(element.startswith("{"), element), f"struct<{members}>", _STRICT)
+        return F.when(element.isNotNull(), _evaluate_once(found, read_fields))
+
+    def result(parts: Column) -> Column:
+        document = F.get(parts, 0)
+        kind = (
+            F.when(text.isNull() | (text == ""), MISSING)
+            .when(~F.get(parts, 1).eqNullSafe(seal), MALFORMED)
+            .when(document.startswith("["), ARRAY)
+            .otherwise(OTHER_JSON)
+        )
+        return _result(kind, F.when(kind == ARRAY, F.transform(_split(document), read_element)))
+
+    return _evaluate_once(_split(sealed), result)
+
+
+def _split(array_text: Column) -> Column:
+    """The elements of a JSON array: strings by their content, anything else as JSON text."""
+    return F.from_json(array_text, "array<string>", _STRICT)
+
+
+def _untag(value: Column) -> Column:
+    is_nested = value.startswith("[") | value.startswith("{")
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).when(~is_nested, value)
+
+
+def _lenient_number(found: Column, field: str, element: Column) -> Column:
+    value = found[_TAG + field]
+    is_json_null = value.isNull() & F.array_contains(F.json_object_keys(element), _TAG + field)
+    truth = F.when(value == "true", "1").when((value == "false") | is_json_null, "0")
+    return truth.otherwise(_untag(value))
+
+
+def _lenient_text(value: Column) -> Column:
+    is_zero = value.rlike(r"\A-?[0.]+([eE]|\z)")
+    return F.when((value != "false") & ~is_zero, _untag(value))
+
+
+def _result(kind: Column, elements: Column) -> Column:
+    return F.struct(kind.alias("kind"), elements.alias("elements"))
+
+
+def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without computing a costly value again for every mention of it."""
+    return F.transform(F.array(value), use)[0]

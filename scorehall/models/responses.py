@@ -82,7 +82,7 @@ def calibrate(
     attempts: DataFrame,
     questions: DataFrame,
     block_size: int = 10_000,
-    max_passes: int = 200,
+    max_passes: int = 50,
 ) -> Calibration:
     """Fit `model` to each exam's attempts, and score the candidates with it."""
     numbered = materialize(number_questions(questions))

@@ -21,6 +21,8 @@ _ABILITY_GRID = np.linspace(-4, 4, 41)
 _TYPICAL_QUESTION = (0.0, 1.0, 1 / len(rules.OPTIONS))
 _PRIOR_PRECISION = 1 / np.array([2.0, 0.5, 0.5]) ** 2
 
+_STEP_LENGTHS = np.array([1, 1 / 3, 0])
+
 
 class ThreeParameterModel:
     """Marginal maximum a posteriori estimation by the EM algorithm of Bock and Aitkin (1981)."""
@@ -28,37 +30,32 @@ class ThreeParameterModel:
     question_columns = ("difficulty", "discrimination", "guessing")
     candidate_columns = ("ability", "standard_error", "expected_share")
     initial_parameters = _TYPICAL_QUESTION
-    tolerance = 2e-3
+    tolerance = 5e-3
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
-        """The expected attempts, and then the expected correct ones, at each ability."""
+        """At each ability: the expected attempts, correct attempts and candidates."""
         posterior = _posterior(parameters, responses)
-        return np.hstack([responses.attempted.T @ posterior, responses.correct.T @ posterior])
+        attempts, correct = responses.attempted.T @ posterior, responses.correct.T @ posterior
+        return np.hstack([attempts, correct, np.broadcast_to(posterior.sum(axis=0), correct.shape)])
 
     def update(self, parameters: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-        """One Fisher scoring step for every question, on scales without bounds."""
-        attempts, correct = np.hsplit(statistics, 2)
-        difficulty, discrimination, guessing = np.hsplit(parameters, 3)
-        knows, chance = _curves(parameters)
-        steepness = (1 - guessing) * knows * (1 - knows) * discrimination
-        slopes = np.stack(
-            [-steepness, steepness * (_ABILITY_GRID - difficulty), (1 - chance) * guessing], axis=1
-        )
-        weighted = slopes / (chance * (1 - chance))[:, None]
-
-        current = _unbounded(parameters)
-        pull = _PRIOR_PRECISION * (_unbounded(np.array([_TYPICAL_QUESTION])) - current)
-        gradient = weighted @ (correct - attempts * chance)[..., None] + pull[..., None]
-        information = (weighted * attempts[:, None]) @ slopes.mT + np.diag(_PRIOR_PRECISION)
-        step = np.linalg.solve(information, gradient)[..., 0]
-        return _bounded(current + step / np.maximum(1, 2 * np.abs(step).max(1, keepdims=True)))
+        """Refit the ability scale, which spares EM a slow drift, and improve each question."""
+        attempts, correct, candidates = np.hsplit(statistics, 3)
+        centre, spread = _ability_scale(parameters, candidates[0])
+        grid = (_ABILITY_GRID - centre) / spread
+        current = _unbounded((parameters - [centre, 0, 0]) * [1 / spread, spread, 1])
+
+        step = _scoring_step(current, grid, attempts, correct)
+        trials = current + _STEP_LENGTHS[:, None, None] * step
+        best = _log_posterior(trials, grid, attempts, correct).argmax(axis=0)
+        return _bounded(trials[best, np.arange(len(best))])
 
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
-        """The mean and deviation of each ability, and the share of the paper it should get right."""
+        """The mean and deviation of each ability, and the share of the paper it should solve."""
         posterior = _posterior(parameters, responses)
         ability = posterior @ _ABILITY_GRID
         variance = (posterior * (_ABILITY_GRID - ability[:, None]) ** 2).sum(axis=1)
-        _, chance = _curves(parameters)
+        _, chance = _curves(parameters, _ABILITY_GRID)
         return np.column_stack([ability, np.sqrt(variance), posterior @ chance.mean(axis=0)])
 
 
@@ -68,27 +65,67 @@ def three_parameter_calibration(answer_log: DataFrame, questions: DataFrame) ->
     return calibrate(ThreeParameterModel(), attempts, questions).as_one_table()
 
 
-def _curves(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _curves(parameters: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per question and ability: the chance of knowing the answer, and of getting it right."""
-    difficulty, discrimination, guessing = np.hsplit(parameters, 3)
-    logit = np.clip(discrimination * (_ABILITY_GRID - difficulty), -25, 25)
-    knows = 1 / (1 + np.exp(-logit))
+    difficulty, discrimination, guessing = np.split(parameters, 3, axis=-1)
+    knows = 1 / (1 + np.exp(np.clip(discrimination * (difficulty - grid), -25, 25)))
     return knows, guessing + (1 - guessing) * knows
 
 
 def _posterior(parameters: np.ndarray, responses: Responses) -> np.ndarray:
     """Per candidate, the probability of each ability on the grid."""
-    _, chance = _curves(parameters)
+    _, chance = _curves(parameters, _ABILITY_GRID)
     wrong = responses.attempted - responses.correct
     logs = responses.correct @ np.log(chance) + wrong @ np.log1p(-chance) - _ABILITY_GRID**2 / 2
     density = np.exp(logs - logs.max(axis=1, keepdims=True))
     return density / density.sum(axis=1, keepdims=True)
 
 
+def _ability_scale(parameters: np.ndarray, candidates: np.ndarray) -> tuple[float, float]:
+    """The origin and unit of ability that best suit the priors of candidates and questions."""
+    difficulty, log_discrimination, _ = _unbounded(parameters).T
+    points = np.concatenate([_ABILITY_GRID, difficulty])
+    precision = np.concatenate([candidates, np.full_like(difficulty, _PRIOR_PRECISION[0])])
+    centre = np.average(points, weights=precision)
+    scatter = precision @ (points - centre) ** 2
+    slope = scatter - candidates.sum() - _PRIOR_PRECISION[1] * log_discrimination.sum()
+    return centre, np.exp(slope / (2 * scatter + _PRIOR_PRECISION[1] * len(difficulty)))
+
+
+def _scoring_step(
+    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+) -> np.ndarray:
+    """Each question's Fisher scoring step on the unbounded scales, at most 1 in any of them."""
+    parameters = _bounded(values)
+    difficulty, discrimination, guessing = np.hsplit(parameters, 3)
+    knows, chance = _curves(parameters, grid)
+    steepness = (1 - guessing) * knows * (1 - knows) * discrimination
+    slopes = np.stack([-steepness, steepness * (grid - difficulty), (1 - chance) * guessing], 1)
+    weighted = slopes / (chance * (1 - chance))[:, None]
+    pull = _PRIOR_PRECISION * _from_typical(values)
+    gradient = weighted @ (correct - attempts * chance)[..., None] - pull[..., None]
+    information = (weighted * attempts[:, None]) @ slopes.swapaxes(1, 2)
+    step = np.linalg.solve(information + np.diag(_PRIOR_PRECISION), gradient)[..., 0]
+    return step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True))
+
+
+def _log_posterior(
+    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+) -> np.ndarray:
+    _, chance = _curves(_bounded(values), grid)
+    fit = correct * np.log(chance) + (attempts - correct) * np.log1p(-chance)
+    return fit.sum(axis=-1) - (_PRIOR_PRECISION * _from_typical(values) ** 2).sum(axis=-1) / 2
+
+
+def _from_typical(values: np.ndarray) -> np.ndarray:
+    return values - _unbounded(np.array(_TYPICAL_QUESTION))
+
+
 def _unbounded(parameters: np.ndarray) -> np.ndarray:
-    difficulty, discrimination, guessing = parameters.T
-    return np.column_stack([difficulty, np.log(discrimination), np.log(guessing / (1 - guessing))])
+    difficulty, discrimination, guessing = np.moveaxis(parameters, -1, 0)
+    return np.stack([difficulty, np.log(discrimination), np.log(guessing / (1 - guessing))], -1)
 
 
 def _bounded(values: np.ndarray) -> np.ndarray:
-    return np.column_stack([values[:, 0], np.exp(values[:, 1]), 1 / (1 + np.exp(-values[:, 2]))])
+    difficulty, log_discrimination, guessing_logit = np.moveaxis(values, -1, 0)
+    return np.stack([difficulty, np.exp(log_discrimination), 1 / (1 + np.exp(-guessing_logit))], -1)

@@ -1,29 +1,11 @@
-"""Joins and components over links between candidates, safe against very large groups."""
-
-from collections.abc import Sequence
+"""Connected components of the links between candidates."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorehall.operators.joins import join_hot_keys
 from scorehall.sources.scratch import materialize
 
-# About how many members one row meets in one step of `join_members`.
-_MEMBERS_PER_TILE = 64
-
-
-def join_members(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join whose work is spread over tasks even when one key has very many members.
-
-    Spark splits a skewed join by the size of its input, but here the output is what is large. So
-    each key's members are dealt into tiles, and a row is sent once to every tile of its key.
-    """
-    tiles = members.groupBy(*key).agg(F.ceil(F.count("*") / _MEMBERS_PER_TILE).alias("n_tiles"))
-    own_tile = F.pmod(F.xxhash64(*members.columns), "n_tiles").alias("tile")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
-    dealt = members.join(tiles, list(key)).select(*members.columns, own_tile)
-    visiting = rows.join(tiles, list(key)).select(*rows.columns, every_tile)
-    return visiting.join(dealt.hint("merge"), [*key, "tile"]).drop("tile")
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the undirected links (a, b), with the smallest node of its `component`.
@@ -50,14 +32,15 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = join_hot_keys(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return _distinct_edges(joined.select("high", F.coalesce("lowest", "low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = _lowest_neighbours(edges, "high")
-    return _distinct_edges(edges.join(lowest, "high").select("low", "lowest").union(lowest))
+    reattached = join_hot_keys(edges, lowest, ["high"]).select("low", "lowest")
+    return _distinct_edges(reattached.union(lowest))
 
 
 def _are_stars(edges: DataFrame) -> bool:

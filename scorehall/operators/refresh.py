@@ -5,15 +5,15 @@ subject must be known in every scheme, UM UGM counts all tracks, UMPTKIN is divi
 exam, and missing weights aren't computed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.operators.schemes import with_scheme
 from scorehall.operators.scope import is_valid_request
 from scorehall.operators.scoring import score_by_counters, score_by_key, score_by_status
-from scorehall.operators.sheets import elements_in
-from scorehall.operators.versions import keep_latest
+from scorehall.operators.sheets import read_candidate_cells
+from scorehall.operators.versions import with_new_ids
 
 # Outcomes of a request.
 OK = "ok"
@@ -23,6 +23,20 @@ NOT_ATTEMPTED = "not_attempted"
 USER_NOT_FOUND = "user_not_found"
 
 
+def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
+    """The result of `read_candidate_cells`, with each element placed among its item's versions.
+
+    Of the elements that name one item, the last in the newest sheet `is_latest`. `version_no` is
+    unique and higher for a later element. An element may name another sheet's subject, so a
+    candidate's sheets are brought together first, which is cheaper than shuffling their elements.
+    """
+    sent_order = ["submission_id", "element_no"]
+    versions = Window.partitionBy(keys.ANSWER).orderBy(sent_order)
+    cells = read_candidate_cells(latest_sheets.repartition(*keys.SITTING))
+    cells = cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
+    return with_new_ids(cells, "version_no", 0, keys.SITTING, ["subject_id", "item_no", *sent_order])
+
+
 def refresh_outcomes(
     requests: DataFrame,
     cells: DataFrame,
@@ -71,8 +85,8 @@ def refresh_outcomes(
 def score_incremental(
     sheets: DataFrame, cells: DataFrame, exams: DataFrame, questions: DataFrame, subjects: DataFrame
 ) -> DataFrame:
-    """Score the owners of the latest `sheets`, whose `cells` are given, with the stored weights."""
-    answers = keep_latest(elements_in(cells), keys.ANSWER, "submission_id", "element_no")
+    """Score the owners of the latest `sheets` from their versioned cells and the stored weights."""
+    answers = cells.where("is_latest")
     questions = _scorable(questions, subjects)
     return (
         score_by_counters(sheets, exams)

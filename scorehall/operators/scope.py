@@ -1,11 +1,12 @@
 """Restrict tables to some exams or candidates."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys
+from scorehall.operators.joins import join_hot_keys
 
 ExamIds = Collection[int | None]
 
@@ -33,13 +34,6 @@ def in_exams(rows: DataFrame, exams: DataFrame) -> DataFrame:
     return rows.join(exams.select("exam_id"), "exam_id", "left_semi").select(rows.columns)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on `key` with null matching null, keeping the key columns of the left side."""
-    renamed = {column: f"right_{column}" for column in key}
-    same_key = F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def is_valid_request() -> Column:
     """Whether a row names both an exam and a user. Clients send 0 for an id they don't have."""
     return (F.coalesce("exam_id", F.lit(0)) != 0) & (F.coalesce("user_id", F.lit(0)) != 0)
@@ -48,7 +42,7 @@ def is_valid_request() -> Column:
 def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of the (exam, user) pairs that valid `requests` name, however often they do."""
     sittings = requests.where(is_valid_request()).select(keys.SITTING).distinct()
-    return rows.join(sittings, keys.SITTING, "left_semi").select(rows.columns)
+    return join_hot_keys(rows, sittings, keys.SITTING, "left_semi")
 
 
 def of_known_users(rows: DataFrame, candidates: DataFrame) -> DataFrame:

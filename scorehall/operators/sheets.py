@@ -12,18 +12,19 @@ that is known about a sheet from a single parse. A *cell* is a row for one eleme
 placeholder with a null `element_no` for a sheet that has none. Nothing here shuffles payloads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import rules
-from scorehall.functions.json_values import as_text, as_whole_number, with_parsed_json
-from scorehall.functions.text import is_filled
-
-# What a payload can be.
-MISSING = "missing"
-MALFORMED = "malformed"
-ARRAY = "array"
-OTHER_JSON = "other"
+from scorehall.functions.json_values import (
+    ARRAY,
+    MALFORMED,
+    OTHER_JSON,
+    parse_objects,
+    whole_number,
+)
 
 # Why a sheet can't be read to its end.
 MALFORMED_JSON = "malformed_json"
@@ -46,19 +47,16 @@ ELEMENT_COLUMNS = [
     "track",
 ]
 
-_ANSWER_FIELDS = (rules.ITEM_FIELD, rules.STATUS_FIELD, rules.ANSWER_FIELD, rules.TRACK_FIELD)
+_TEXT_FIELDS = (rules.STATUS_FIELD, rules.ANSWER_FIELD, rules.TRACK_FIELD)
 
 
-def parse_sheets(sheets: DataFrame) -> DataFrame:
-    """Replace `payload` by the parsed `document` and its `payload_kind`."""
-    kind = (
-        F.when(~is_filled("payload"), MISSING)
-        .when(F.col("document").isNull(), MALFORMED)
-        .when(_elements().isNotNull(), ARRAY)
-        .otherwise(OTHER_JSON)
-    )
-    parsed = with_parsed_json(sheets, "payload", "document")
-    return parsed.withColumn("payload_kind", kind).drop("payload")
+def parse_sheets(
+    sheets: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = (), lenient: bool = False
+) -> DataFrame:
+    """Add each sheet's `payload_kind`, and its `elements` with the named fields."""
+    parsed = parse_objects(F.col("payload"), numbers, texts, lenient)
+    # Coming out of a generator, a payload is parsed once however many filters later refer to it.
+    return sheets.select("*", F.inline(F.array(parsed)).alias("payload_kind", "elements"))
 
 
 def is_valid_json() -> Column:
@@ -66,10 +64,15 @@ def is_valid_json() -> Column:
     return F.col("payload_kind").isin(ARRAY, OTHER_JSON)
 
 
+def is_first_cell() -> Column:
+    """True for exactly one cell of every sheet."""
+    return F.coalesce("element_no", F.lit(0)) == 0
+
+
 def read_cells(sheets: DataFrame, lenient: bool = False) -> DataFrame:
     """The cells of the sheets. `item_no` is null in a cell that is no usable answer."""
-    cells = _explode(parse_sheets(sheets), _objects(*_ANSWER_FIELDS))
-    return cells.withColumns(_answer_columns(lenient)).drop("element")
+    parsed = parse_sheets(sheets, [rules.ITEM_FIELD], _TEXT_FIELDS, lenient)
+    return _explode(parsed, F.col("elements"), _answer_columns(lenient))
 
 
 def answers_in(cells: DataFrame) -> DataFrame:
@@ -82,26 +85,18 @@ def explode_answers(sheets: DataFrame, lenient: bool = False) -> DataFrame:
     return answers_in(read_cells(sheets, lenient))
 
 
-def is_first_cell() -> Column:
-    """True for exactly one cell of every sheet."""
-    return F.coalesce("element_no", F.lit(0)) == 0
-
-
 def with_answer_count(sheets: DataFrame) -> DataFrame:
-    """Replace `payload` by `n_answers`, the number of rows that `explode_answers` would give."""
-    usable = F.filter(
-        _objects(rules.ITEM_FIELD),
-        lambda element: as_whole_number(element[rules.ITEM_FIELD], "int").isNotNull(),
-    )
-    n_answers = F.coalesce(F.array_size(usable), F.lit(0)).cast("bigint")
-    return parse_sheets(sheets).withColumn("n_answers", n_answers).drop("document")
+    """Add `n_answers`, the number of rows that `explode_answers` would give for each sheet."""
+    items = F.col("elements")[rules.ITEM_FIELD]
+    usable = F.filter(items, lambda item: whole_number(item, "int").isNotNull())
+    n_answers = F.coalesce(F.array_size(usable), F.lit(0)).cast("bigint").alias("n_answers")
+    return parse_sheets(sheets, [rules.ITEM_FIELD]).select(*sheets.columns, n_answers)
 
 
 def payload_stats(parsed_sheets: DataFrame, exams: DataFrame) -> DataFrame:
     """Per exam: its sheets, how many are valid JSON of any shape, and whether that is enough."""
     counts = parsed_sheets.groupBy("exam_id").agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(is_valid_json()).alias("valid_json_rows"),
+        F.count("*").alias("source_rows"), F.count_if(is_valid_json()).alias("valid_json_rows")
     )
     outcome = (
         F.when(F.col("source_rows") == 0, NO_DATA)
@@ -118,13 +113,14 @@ def read_candidate_cells(sheets: DataFrame) -> DataFrame:
     `subject_id` is the element's and `sheet_subject_id` the sheet's. `reason` and `elements_read`
     describe the sheet's fault, if it has one.
     """
-    objects = _objects(rules.SUBJECT_FIELD, *_ANSWER_FIELDS)
-    n_read = F.col("elements_read")
-    readable = F.when(n_read.isNull(), objects).otherwise(F.slice(objects, 1, n_read))
-    subject = as_whole_number(F.col("element")[rules.SUBJECT_FIELD], "bigint", lenient=True)
-    cells = _explode(_with_faults(sheets), readable)
-    columns = {"sheet_subject_id": F.col("subject_id"), "subject_id": subject}
-    return cells.withColumns(columns | _answer_columns(lenient=True)).drop("element")
+    numbers = [rules.SUBJECT_FIELD, rules.ITEM_FIELD]
+    parsed = _with_faults(parse_sheets(sheets, numbers, _TEXT_FIELDS, lenient=True))
+    readable = F.coalesce(F.slice("elements", 1, F.col("elements_read")), "elements")
+    subjects = {
+        "sheet_subject_id": F.col("subject_id"),
+        "subject_id": whole_number(F.col("element")[rules.SUBJECT_FIELD], "bigint", lenient=True),
+    }
+    return _explode(parsed, readable, subjects | _answer_columns(lenient=True))
 
 
 def elements_in(candidate_cells: DataFrame) -> DataFrame:
@@ -145,50 +141,33 @@ def explode_candidate_answers(sheets: DataFrame) -> DataFrame:
 
 def invalid_payloads(sheets: DataFrame) -> DataFrame:
     """The sheets that can't be read to their end, with the reason and how far reading got."""
-    return _faulty(_with_faults(sheets))
+    return _faulty(_with_faults(parse_sheets(sheets)))
 
 
-def _elements() -> Column:
-    """The elements of `document`, or null if it is no array."""
-    return F.try_variant_get("document", "$", "array<variant>")
-
-
-def _objects(*fields: str) -> Column:
-    """The elements of `document` as structs of variants. One that is no object is null."""
-    members = ", ".join(f"{field}: variant" for field in fields)
-    return F.try_variant_get("document", "$", f"array<struct<{members}>>")
-
-
-def _explode(parsed_sheets: DataFrame, elements: Column) -> DataFrame:
+def _explode(parsed_sheets: DataFrame, elements: Column, columns: dict[str, Column]) -> DataFrame:
     cells = parsed_sheets.select("*", F.posexplode_outer(elements).alias("element_no", "element"))
-    return cells.drop("document")
+    return cells.withColumns(columns).drop("payload", "elements", "element")
 
 
 def _answer_columns(lenient: bool) -> dict[str, Column]:
     """An answer's columns, read from `element`. The sheet's track stands in for a missing one."""
-    element = F.col("element")
-    own_track = as_text(element[rules.TRACK_FIELD], lenient)
+    element, empty = F.col("element"), F.lit("")
     texts = {
-        "status": as_text(element[rules.STATUS_FIELD], lenient),
-        "answer": as_text(element[rules.ANSWER_FIELD], lenient),
-        "track": F.coalesce(F.nullif(own_track, F.lit("")), "track", F.lit("")),
+        "status": F.coalesce(element[rules.STATUS_FIELD], empty),
+        "answer": F.coalesce(element[rules.ANSWER_FIELD], empty),
+        "track": F.coalesce(F.nullif(element[rules.TRACK_FIELD], empty), "track", empty),
     }
     unquoted = {name: F.replace(text, F.lit('"')) for name, text in texts.items()}
-    return {"item_no": as_whole_number(element[rules.ITEM_FIELD], "int", lenient), **unquoted}
+    return {"item_no": whole_number(element[rules.ITEM_FIELD], "int", lenient), **unquoted}
 
 
-def _with_faults(sheets: DataFrame) -> DataFrame:
-    """Parse sheets and add `elements_read` and `reason`, both null for a sheet without fault."""
+def _with_faults(parsed_sheets: DataFrame) -> DataFrame:
+    """Add `reason` and `elements_read`, which are both null for a sheet without a fault."""
     is_malformed = F.col("payload_kind") == MALFORMED
-    first_null = F.array_position(F.transform(_elements(), F.is_variant_null), True)
-    n_read = F.when(is_malformed, 0).when(F.col("first_null") > 0, F.col("first_null") - 1)
-    reason = F.when(is_malformed, MALFORMED_JSON).when(F.col("first_null") > 0, NULL_ELEMENT)
-    return (
-        parse_sheets(sheets)
-        .withColumn("first_null", first_null)
-        .withColumns({"reason": reason, "elements_read": n_read.cast("int")})
-        .drop("first_null")
-    )
+    first_null = F.array_position(F.transform("elements", F.isnull), True)
+    n_read = F.when(is_malformed, 0).when(first_null > 0, first_null - 1).cast("int")
+    reason = F.when(is_malformed, MALFORMED_JSON).when(first_null > 0, NULL_ELEMENT)
+    return parsed_sheets.withColumns({"reason": reason, "elements_read": n_read})
 
 
 def _faulty(sheets: DataFrame) -> DataFrame:

@@ -13,27 +13,26 @@ from scorehall.operators.versions import keep_latest, latest_answers, latest_sub
 from scorehall.operators.weights import merge_weights
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
-from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, QUESTIONS, SUBJECTS, SUBMISSIONS
 
 _ANSWER_COLUMNS = [*keys.ANSWER, "status", "answer", "track"]
 
 
-def stored_answers(tables: Source | ResultStore, exams: DataFrame) -> DataFrame:
+def stored_answers(tables: Source, exams: DataFrame) -> DataFrame:
     """The exams' latest stored answers, selected once for both weighting and scoring."""
     latest = latest_answers(in_exams(tables.read(ANSWER_LOG), exams))
     return materialize(latest.select(_ANSWER_COLUMNS))
 
 
 def weighted_questions(
-    tables: Source | ResultStore, exams: DataFrame, answers: DataFrame
+    tables: Source, exams: DataFrame, answers: DataFrame
 ) -> DataFrame:
     """The question table as a run over the latest `answers` would leave it."""
     verdicts = answers.withColumn("verdict", verdict())
     return materialize(merge_weights(exams, tables.read(QUESTIONS), verdicts))
 
 
-def preview_weighted_scores(tables: Source | ResultStore, exams: DataFrame) -> DataFrame:
+def preview_weighted_scores(tables: Source, exams: DataFrame) -> DataFrame:
     """The scores of exams that are all scored by status, with the weights they would be given."""
     answers = stored_answers(tables, exams)
     scores = score_by_status(answers, exams, weighted_questions(tables, exams, answers))
@@ -41,7 +40,7 @@ def preview_weighted_scores(tables: Source | ResultStore, exams: DataFrame) -> D
 
 
 def preview_scores(
-    tables: Source | ResultStore, exams: DataFrame, ingest_first: bool = False
+    tables: Source, exams: DataFrame, ingest_first: bool = False
 ) -> DataFrame:
     """The scores that processing the exams would give, or publishing them if `ingest_first`."""
     answer_exams = exams_marked_as(exams, rules.SCORED_BY_ANSWERS)
@@ -56,7 +55,7 @@ def preview_scores(
     )
 
 
-def _ingested_answers(tables: Source | ResultStore, exams: DataFrame) -> DataFrame:
+def _ingested_answers(tables: Source, exams: DataFrame) -> DataFrame:
     """The latest answers after an ingest, which leaves exams without a valid sheet as they are."""
     cells = sheets.read_cells(latest_submissions(in_exams(tables.read(SUBMISSIONS), exams)))
     cells = keep_latest(cells, keys.ANSWER, "element_no")

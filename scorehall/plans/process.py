@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from scorehall import rules
+from scorehall.concurrency import side_by_side
 from scorehall.functions.marking import verdict
 from scorehall.operators.boards import attach_profiles
 from scorehall.operators.ranking import rank_candidates
@@ -10,7 +11,7 @@ from scorehall.operators.scope import ExamIds, exam_ids_of
 from scorehall.operators.scoring import score_exams
 from scorehall.operators.versions import latest_verdicts
 from scorehall.operators.weights import merge_weights, weighting_report
-from scorehall.plans.review import snapshot_review_answers, snapshot_review_submissions
+from scorehall.plans.review import snapshot_reviews
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
@@ -58,8 +59,7 @@ def process_exams(
     exam_ids = exam_ids_of(exams)
     with store.transaction():
         # The snapshots are the latest answers and sheets, so scoring reads them back.
-        snapshot_review_answers(store, exam_ids)
-        snapshot_review_submissions(store, exam_ids)
+        snapshot_reviews(store, exam_ids)
         answers = store.read(REVIEW_ANSWERS, exam_ids)
         sheets = store.read(REVIEW_SUBMISSIONS, exam_ids)
 
@@ -77,5 +77,9 @@ def _store_weights(
     store: ResultStore, exams: DataFrame, exam_ids: ExamIds, verdicts: DataFrame
 ) -> None:
     questions = store.read(QUESTIONS, exam_ids)
-    store.replace_exams(WEIGHTING_REPORT, weighting_report(exams, questions), exam_ids)
-    store.replace_exams(QUESTIONS, merge_weights(exams, questions, verdicts), exam_ids)
+    report, merged = weighting_report(exams, questions), merge_weights(exams, questions, verdicts)
+    side_by_side(
+        store.spark,
+        lambda: store.replace_exams(WEIGHTING_REPORT, report, exam_ids),
+        lambda: store.replace_exams(QUESTIONS, merged, exam_ids),
+    )

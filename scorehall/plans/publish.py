@@ -38,7 +38,7 @@ LEADERBOARDS = Table(
 )
 
 
-def read_leaderboards(tables: Source | ResultStore, exam_ids: ExamIds | None = None) -> DataFrame:
+def read_leaderboards(tables: Source, exam_ids: ExamIds | None = None) -> DataFrame:
     """The full leaderboards of one, several or, by default, all exams, in board order."""
     return _leaderboards(tables, exam_ids).orderBy("exam_id", *_BOARD_ORDER)
 
@@ -73,6 +73,6 @@ def publish_results(
     return store.read(LEADERBOARDS, exam_ids)
 
 
-def _leaderboards(tables: Source | ResultStore, exam_ids: ExamIds | None) -> DataFrame:
+def _leaderboards(tables: Source, exam_ids: ExamIds | None) -> DataFrame:
     rankings = tables.read(RANKINGS, exam_ids)
     return leaderboard(rankings, tables.read(CANDIDATES), tables.read(PROVINCES))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
+from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
 from scorehall.operators.scope import exam_ids_of, of_sittings
-from scorehall.operators.sheets import ELEMENT_COLUMNS, elements_in, faults_in, read_candidate_cells
-from scorehall.operators.versions import latest_submissions, with_new_ids
+from scorehall.operators.sheets import ELEMENT_COLUMNS, faults_in
+from scorehall.operators.versions import latest_submissions
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
@@ -76,7 +77,7 @@ class Assessment:
 
 
 def assess_requests(
-    tables: Source | ResultStore,
+    tables: Source,
     requests: DataFrame,
     exams: DataFrame,
     sheets: DataFrame | None = None,
@@ -87,8 +88,8 @@ def assess_requests(
     """
     if sheets is None:
         sheets = latest_submissions(of_sittings(tables.read(SUBMISSIONS), requests))
-    findings = ["sheet_subject_id", "reason", "elements_read"]
-    cells = materialize(read_candidate_cells(sheets).select(*ELEMENT_COLUMNS, *findings))
+    findings = ["is_latest", "version_no", "sheet_subject_id", "reason", "elements_read"]
+    cells = materialize(refresh.read_versioned_cells(sheets).select(*ELEMENT_COLUMNS, *findings))
 
     papers = (exams, tables.read(QUESTIONS), tables.read(SUBJECTS))
     outcomes = refresh.refresh_outcomes(requests, cells, *papers, tables.read(CANDIDATES))
@@ -111,22 +112,29 @@ def refresh_candidates(
 
 
 def apply_assessment(store: ResultStore, assessment: Assessment, exam_year: int) -> DataFrame:
-    """Make all the changes of a refresh in the open transaction, and return the new ranking rows."""
-    upsert_answers(store, assessment)
-    store.upsert(REVIEW_SUBMISSIONS, assessment.of_accepted(assessment.sheets), assessment.scores)
-    log_rejections(store, assessment)
-    return upsert_rankings(store, assessment, exam_year)
+    """Make all the changes of a refresh, and return the new ranking rows."""
+    sheets = assessment.of_accepted(assessment.sheets)
+    with store.transaction():
+        rankings, *_ = side_by_side(
+            store.spark,
+            lambda: upsert_rankings(store, assessment, exam_year),
+            lambda: upsert_answers(store, assessment),
+            lambda: store.upsert(REVIEW_SUBMISSIONS, sheets, assessment.scores),
+            lambda: log_rejections(store, assessment),
+        )
+    return rankings
 
 
 def upsert_answers(store: ResultStore, assessment: Assessment) -> None:
     """Replace the accepted candidates' stored and review answers by every element they sent."""
-    elements = assessment.of_accepted(elements_in(assessment.cells))
-    sent_order = ["submission_id", "element_no"]
+    elements = assessment.of_accepted(assessment.cells.dropna(subset="element_no"))
+
+    def upsert(table: Table) -> None:
+        new_id = F.col("version_no") + store.highest_id(table)
+        store.upsert(table, elements.withColumn(table.id_column, new_id), assessment.scores)
+
     with store.transaction():
-        for table in (ANSWER_LOG, REVIEW_ANSWERS):
-            above = store.highest_id(table)
-            rows = with_new_ids(elements, table.id_column, above, keys.SHEET, sent_order)
-            store.upsert(table, rows, assessment.scores)
+        side_by_side(store.spark, lambda: upsert(ANSWER_LOG), lambda: upsert(REVIEW_ANSWERS))
 
 
 def upsert_rankings(

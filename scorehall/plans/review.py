@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys
+from scorehall.concurrency import side_by_side
 from scorehall.operators.scope import ExamIds
 from scorehall.operators.versions import (
     latest_answers,
@@ -51,6 +52,16 @@ def snapshot_review_submissions(store: ResultStore, exam_ids: ExamIds) -> None:
     store.replace_exams(REVIEW_SUBMISSIONS, latest, exam_ids)
 
 
+def snapshot_reviews(store: ResultStore, exam_ids: ExamIds) -> None:
+    """Replace the exams in both review tables together."""
+    with store.transaction():
+        side_by_side(
+            store.spark,
+            lambda: snapshot_review_answers(store, exam_ids),
+            lambda: snapshot_review_submissions(store, exam_ids),
+        )
+
+
 def append_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     """Append every stored version of the exams' answers. A second run appends them again.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.analysis import audits
-from scorehall.queries.inputs import read_table, read_tables
+from scorehall.queries.inputs import Data, open_source, read_table, read_tables
 from scorehall.queries.sheets import (
     EXPLODE_ANSWERS_SQL,
     LATEST_ANSWERS_SQL,
@@ -11,7 +11,6 @@ from scorehall.queries.sheets import (
     answers_sql,
     latest_submissions,
 )
-from scorehall.sources.readers import ParquetSource
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, QUESTIONS, REFRESH_REQUESTS, SUBMISSIONS
 
 _LAST_ELEMENTS_SQL = f"""
@@ -20,10 +19,10 @@ QUALIFY element_no = max(element_no) OVER (PARTITION BY submission_id, item_no)
 """
 
 
-def reconcile_correct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_correct_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Each latest sheet's correct answers by its counter, by its statuses and by the key."""
-    questions = read_table(spark, data_dir, QUESTIONS)
-    return audits.reconcile_correct_counts(latest_submissions(spark, data_dir), questions)
+    questions = read_table(spark, data, QUESTIONS)
+    return audits.reconcile_correct_counts(latest_submissions(spark, data), questions)
 
 
 RECONCILE_CORRECT_COUNTS_SQL = f"""
@@ -41,9 +40,9 @@ FROM ({LATEST_SUBMISSIONS_SQL}) LEFT JOIN (
 """
 
 
-def answer_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_log_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Which listed exams need a new ingest, from comparing stored answers with the sheets."""
-    return audits.answer_log_drift(*read_tables(spark, data_dir, EXAMS, SUBMISSIONS, ANSWER_LOG))
+    return audits.answer_log_drift(*read_tables(spark, data, EXAMS, SUBMISSIONS, ANSWER_LOG))
 
 
 _COMPARED_SQL = """
@@ -63,9 +62,9 @@ GROUP BY exam_id
 """
 
 
-def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The rows whose user, question, subject or province is unknown, counted per link."""
-    return audits.orphan_audit(ParquetSource(spark, data_dir))
+    return audits.orphan_audit(open_source(spark, data))
 
 
 ORPHAN_AUDIT_SQL = " UNION ALL ".join(
@@ -89,9 +88,9 @@ ORPHAN_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
-def recover_hidden_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_hidden_sheets(spark: SparkSession, data: Data) -> DataFrame:
     """The sheets where a broken or empty last save hides a usable one, and the save to restore."""
-    return audits.recover_hidden_sheets(read_table(spark, data_dir, SUBMISSIONS))
+    return audits.recover_hidden_sheets(read_table(spark, data, SUBMISSIONS))
 
 
 RECOVER_HIDDEN_SHEETS_SQL = f"""
@@ -107,9 +106,9 @@ WHERE submission_id > restore_id GROUP BY ALL
 """
 
 
-def stale_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_refreshes(spark: SparkSession, data: Data) -> DataFrame:
     """The candidates who saved again after last asking for their result."""
-    return audits.stale_refreshes(*read_tables(spark, data_dir, REFRESH_REQUESTS, SUBMISSIONS))
+    return audits.stale_refreshes(*read_tables(spark, data, REFRESH_REQUESTS, SUBMISSIONS))
 
 
 STALE_REFRESHES_SQL = """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.analysis import copying
-from scorehall.queries.inputs import read_table
+from scorehall.queries.inputs import Data, read_table
 from scorehall.queries.sheets import LATEST_ANSWERS_SQL
 from scorehall.sources.tables import ANSWER_LOG
 
@@ -14,9 +14,9 @@ WHERE {_IDENTIFIED_SQL} AND lower(status) = 'salah' AND answer <> ''
 """
 
 
-def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """How often each candidate changed answers, and in which direction."""
-    return copying.answer_revisions(read_table(spark, data_dir, ANSWER_LOG))
+    return copying.answer_revisions(read_table(spark, data, ANSWER_LOG))
 
 
 ANSWER_REVISIONS_SQL = f"""
@@ -34,9 +34,9 @@ GROUP BY ALL
 """
 
 
-def similar_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_answer_sheets(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of candidates in an exam whose wrong answers are nearly the same."""
-    return copying.similar_answer_sheets(read_table(spark, data_dir, ANSWER_LOG))
+    return copying.similar_answer_sheets(read_table(spark, data, ANSWER_LOG))
 
 
 # Every qualifying pair, found by comparing all of them. The query may rarely miss one.
@@ -52,9 +52,9 @@ GROUP BY exam_id, a.user_id, b.user_id, a.n, b.n HAVING similarity >= 7e-1
 """
 
 
-def copying_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def copying_rings(spark: SparkSession, data: Data) -> DataFrame:
     """The groups of candidates who are linked, across exams, by identical wrong answers."""
-    return copying.copying_rings(read_table(spark, data_dir, ANSWER_LOG))
+    return copying.copying_rings(read_table(spark, data, ANSWER_LOG))
 
 
 COPYING_RINGS_SQL = f"""

@@ -1,32 +1,35 @@
-"""Open a folder of Parquet tables for a query."""
+"""Open the tables that a query is given."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorehall.sources.readers import ParquetSource
+from scorehall.sources.readers import ParquetSource, Source
 from scorehall.sources.scratch import scratch_folder
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
 
+# A folder of Parquet tables, or any other source, such as a store with the latest results.
+Data = str | Source
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of the folder."""
-    return ParquetSource(spark, data_dir).read(table)
 
+def open_source(spark: SparkSession, data: Data) -> Source:
+    """The tables as a source."""
+    return data if isinstance(data, Source) else ParquetSource(spark, data)
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of the folder, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
 
+def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
+    """One of the tables."""
+    return open_source(spark, data).read(table)
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of the folder as a stream of its files."""
-    return ParquetSource(spark, data_dir).stream(table)
+
+def read_tables(spark: SparkSession, data: Data, *tables: Table) -> list[DataFrame]:
+    """Several of the tables, in the order given."""
+    return [read_table(spark, data, table) for table in tables]
 
 
 def scratch_store(
-    spark: SparkSession, data_dir: str, start_empty: Collection[Table] = ()
+    spark: SparkSession, data: Data, start_empty: Collection[Table] = ()
 ) -> ResultStore:
-    """A new store on top of the folder that lasts as long as the application."""
-    return ResultStore(scratch_folder(spark, "store"), ParquetSource(spark, data_dir), start_empty)
+    """A new store on top of the tables that lasts as long as the application."""
+    return ResultStore(scratch_folder(spark, "store"), open_source(spark, data), start_empty)

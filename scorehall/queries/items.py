@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.analysis import items
-from scorehall.queries.inputs import read_tables
+from scorehall.queries.inputs import Data, read_tables
 from scorehall.queries.sheets import LATEST_ANSWERS_SQL
 from scorehall.sources.tables import ANSWER_LOG, QUESTIONS
 
@@ -23,9 +23,9 @@ LEFT JOIN answers USING (exam_id, subject_id, user_id, item_no)
 """
 
 
-def option_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_analysis(spark: SparkSession, data: Data) -> DataFrame:
     """Which options candidates chose for each question, and how strong the choosers were."""
-    return items.option_analysis(*read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS))
+    return items.option_analysis(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
 
 
 OPTION_ANALYSIS_SQL = f"""
@@ -41,9 +41,9 @@ GROUP BY exam_id, subject_id, item_no, choice, answer_key
 """
 
 
-def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_discrimination(spark: SparkSession, data: Data) -> DataFrame:
     """How well each question separates strong from weak candidates."""
-    return items.question_discrimination(*read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS))
+    return items.question_discrimination(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
 
 
 QUESTION_DISCRIMINATION_SQL = f"""
@@ -56,9 +56,9 @@ SELECT * REPLACE (if(abs(discrimination) <= 1e-9, 0, discrimination) AS discrimi
 """
 
 
-def subject_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_reliability(spark: SparkSession, data: Data) -> DataFrame:
     """The internal consistency of each subject of each exam."""
-    return items.subject_reliability(*read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS))
+    return items.subject_reliability(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
 
 
 SUBJECT_RELIABILITY_SQL = f"""
@@ -77,9 +77,9 @@ SELECT * REPLACE (if(abs(reliability) <= 1e-9, 0, reliability) AS reliability) F
 """
 
 
-def consensus_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def consensus_answer_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Each question's likely key from the answers of reliable candidates, and if it is disputed."""
-    return items.consensus_answer_keys(*read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS))
+    return items.consensus_answer_keys(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
 
 
 _POLLS_SQL = ", ".join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.operators.scope import ExamIds, exam_ids_of
 from scorehall.plans import ingest, process, publish, review
-from scorehall.queries.inputs import scratch_store
+from scorehall.queries.inputs import Data, open_source, scratch_store
 from scorehall.queries.scores import RANK_CANDIDATES_SQL
 from scorehall.queries.sheets import (
     EXPLODE_ANSWERS_LENIENT_SQL,
@@ -15,15 +15,14 @@ from scorehall.queries.sheets import (
     LATEST_SUBMISSIONS_SQL,
     PAYLOAD_STATS_SQL,
 )
-from scorehall.sources.readers import ParquetSource
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import EXAMS, REVIEW_ANSWERS, REVIEW_SUBMISSIONS
 
 
 def _store_after(
-    spark: SparkSession, data_dir: str, job: Callable[[ResultStore, ExamIds], None]
+    spark: SparkSession, data: Data, job: Callable[[ResultStore, ExamIds], None]
 ) -> ResultStore:
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     job(store, exam_ids_of(store.read(EXAMS)))
     return store
 
@@ -41,27 +40,27 @@ def _ingest_report_sql(answers_sql: str, outcome_if_empty: str) -> str:
     """
 
 
-def ingest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_answers(spark: SparkSession, data: Data) -> DataFrame:
     """Flatten the listed exams' latest sheets into the stored answers; the report per exam."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return ingest.ingest_answers(store, store.read(EXAMS))
 
 
 INGEST_ANSWERS_SQL = _ingest_report_sql(EXPLODE_ANSWERS_SQL, "ok")
 
 
-def ingest_answers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_answers_lenient(spark: SparkSession, data: Data) -> DataFrame:
     """The ingest with looser coercion, which fails an exam rather than leave it without answers."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return ingest.ingest_answers(store, store.read(EXAMS), lenient=True)
 
 
 INGEST_ANSWERS_LENIENT_SQL = _ingest_report_sql(EXPLODE_ANSWERS_LENIENT_SQL, "no_valid_answers")
 
 
-def process_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_exams(spark: SparkSession, data: Data) -> DataFrame:
     """Weight, score, rank and snapshot the listed exams; their ranking rows as stored."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return process.process_exams(store, store.read(EXAMS))
 
 
@@ -86,17 +85,17 @@ def _leaderboard_sql(rankings_sql: str) -> str:
     """
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard(spark: SparkSession, data: Data) -> DataFrame:
     """Every exam's full leaderboard from the stored rankings, in board order."""
-    return publish.read_leaderboards(ParquetSource(spark, data_dir))
+    return publish.read_leaderboards(open_source(spark, data))
 
 
 LEADERBOARD_SQL = _leaderboard_sql("SELECT * FROM stored_rankings")
 
 
-def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_results(spark: SparkSession, data: Data) -> DataFrame:
     """Go from the listed exams' raw sheets to their published leaderboards."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return publish.publish_results(store, store.read(EXAMS)).drop("sort_place")
 
 
@@ -113,9 +112,9 @@ SELECT * EXCLUDE (sort_place) FROM (
 """
 
 
-def snapshot_review_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_review_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The review answers after replacing those of the listed exams by the latest answers."""
-    store = _store_after(spark, data_dir, review.snapshot_review_answers)
+    store = _store_after(spark, data, review.snapshot_review_answers)
     return store.read(REVIEW_ANSWERS).drop("review_id")
 
 
@@ -126,9 +125,9 @@ SELECT * EXCLUDE (answer_id) FROM ({LATEST_ANSWERS_SQL}) SEMI JOIN exams USING (
 """
 
 
-def snapshot_review_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_review_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """The review sheets after replacing those of the listed exams by the latest sheets."""
-    store = _store_after(spark, data_dir, review.snapshot_review_submissions)
+    store = _store_after(spark, data, review.snapshot_review_submissions)
     return store.read(REVIEW_SUBMISSIONS)
 
 
@@ -139,9 +138,9 @@ SELECT * FROM ({LATEST_SUBMISSIONS_SQL}) SEMI JOIN exams USING (exam_id)
 """
 
 
-def append_review_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_review_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The review answers after appending all stored answers of the listed exams."""
-    store = _store_after(spark, data_dir, review.append_review_answers)
+    store = _store_after(spark, data, review.append_review_answers)
     return store.read(REVIEW_ANSWERS).drop("review_id")
 
 
@@ -152,17 +151,17 @@ SELECT * EXCLUDE (answer_id) FROM answer_log SEMI JOIN exams USING (exam_id)
 """
 
 
-def delete_review_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_review_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The review answers after deleting those of the listed exams."""
-    return _store_after(spark, data_dir, review.delete_review_answers).read(REVIEW_ANSWERS)
+    return _store_after(spark, data, review.delete_review_answers).read(REVIEW_ANSWERS)
 
 
 DELETE_REVIEW_ANSWERS_SQL = "SELECT * FROM review_answers ANTI JOIN exams USING (exam_id)"
 
 
-def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Export a review document per candidate and subject as JSON; the documents as read back."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return review.export_review_documents(store, exam_ids_of(store.read(EXAMS)))
 
 

@@ -3,36 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.models import forecasts, rasch, ratings, segments, three_parameter
-from scorehall.queries.inputs import read_table, read_tables, scratch_store
+from scorehall.queries.inputs import Data, read_table, read_tables, scratch_store
 from scorehall.sources.tables import ANSWER_LOG, QUESTIONS, RANKINGS
 
 
-def rasch_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rasch_calibration(spark: SparkSession, data: Data) -> DataFrame:
     """Question difficulties and candidate abilities, estimated together on one scale."""
-    return rasch.rasch_calibration(*read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS))
+    return rasch.rasch_calibration(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
 
 
-def three_parameter_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def three_parameter_calibration(spark: SparkSession, data: Data) -> DataFrame:
     """Each question's difficulty, discrimination and guessing rate, and each candidate's ability."""
-    tables = read_tables(spark, data_dir, ANSWER_LOG, QUESTIONS)
+    tables = read_tables(spark, data, ANSWER_LOG, QUESTIONS)
     return three_parameter.three_parameter_calibration(*tables)
 
 
-def season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's rating across all exams, allowing for the strength of every field."""
-    return ratings.season_ratings(read_table(spark, data_dir, RANKINGS))
+    return ratings.season_ratings(read_table(spark, data, RANKINGS))
 
 
-def predict_answer_correctness(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_answer_correctness(spark: SparkSession, data: Data) -> DataFrame:
     """The predicted chance that each held-out attempt is correct."""
-    return forecasts.predict_answer_correctness(scratch_store(spark, data_dir))
+    return forecasts.predict_answer_correctness(scratch_store(spark, data))
 
 
-def predict_next_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_standing(spark: SparkSession, data: Data) -> DataFrame:
     """The forecast percentile of held-out candidates in each exam, from their earlier exams."""
-    return forecasts.predict_next_standing(scratch_store(spark, data_dir))
+    return forecasts.predict_next_standing(scratch_store(spark, data))
 
 
-def cluster_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's place in one of five study profiles, by their accuracy in each subject."""
-    return segments.cluster_candidates(scratch_store(spark, data_dir))
+    return segments.cluster_candidates(scratch_store(spark, data))

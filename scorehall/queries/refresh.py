@@ -10,7 +10,7 @@ from scorehall.operators.scope import of_sittings
 from scorehall.operators.sheets import read_candidate_cells
 from scorehall.operators.versions import latest_submissions
 from scorehall.plans import refresh as refresh_plan
-from scorehall.queries.inputs import read_tables, scratch_store
+from scorehall.queries.inputs import Data, open_source, read_tables, scratch_store
 from scorehall.queries.scores import (
     GREATEST_TRACK_SQL,
     MARKS_SQL,
@@ -20,8 +20,7 @@ from scorehall.queries.scores import (
 )
 from scorehall.queries.sheets import EXPLODE_CANDIDATE_ANSWERS_SQL, INVALID_PAYLOADS_SQL
 from scorehall.queries.weights import CLASSIFY_EXAMS_SQL
-from scorehall.sources.readers import ParquetSource, Source
-from scorehall.sources.store import ResultStore
+from scorehall.sources.readers import Source
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
@@ -35,15 +34,15 @@ from scorehall.sources.tables import (
 )
 
 
-def _assess(tables: Source | ResultStore) -> refresh_plan.Assessment:
+def _assess(tables: Source) -> refresh_plan.Assessment:
     return refresh_plan.assess_requests(tables, tables.read(REFRESH_REQUESTS), tables.read(EXAMS))
 
 
-def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """For each requested candidate, whether a result can be given, and if not why."""
-    requests, submissions = read_tables(spark, data_dir, REFRESH_REQUESTS, SUBMISSIONS)
+    requests, submissions = read_tables(spark, data, REFRESH_REQUESTS, SUBMISSIONS)
     cells = read_candidate_cells(latest_submissions(of_sittings(submissions, requests)))
-    lookups = read_tables(spark, data_dir, EXAMS, QUESTIONS, SUBJECTS, CANDIDATES)
+    lookups = read_tables(spark, data, EXAMS, QUESTIONS, SUBJECTS, CANDIDATES)
     return refresh.refresh_outcomes(requests, cells, *lookups).drop("scheme")
 
 
@@ -75,9 +74,9 @@ LEFT JOIN flagged USING (exam_id, user_id)
 _ACCEPTED_SQL = f"SELECT exam_id, user_id FROM ({REFRESH_OUTCOMES_SQL}) WHERE outcome = 'ok'"
 
 
-def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_incremental(spark: SparkSession, data: Data) -> DataFrame:
     """The requested candidates' scores, straight from their sheets by the single-candidate rules."""
-    return _assess(ParquetSource(spark, data_dir)).scores
+    return _assess(open_source(spark, data)).scores
 
 
 SCORE_INCREMENTAL_SQL = f"""
@@ -99,9 +98,9 @@ JOIN ({SCORE_CIVIL_SERVICE_SQL} UNION ALL {SCORE_SIMAK_UI_SQL}) USING (exam_id,
 """
 
 
-def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """The name and the single profile that a refresh would store for each known requester."""
-    requests, *accounts = read_tables(spark, data_dir, REFRESH_REQUESTS, CANDIDATES, PROFILES)
+    requests, *accounts = read_tables(spark, data, REFRESH_REQUESTS, CANDIDATES, PROFILES)
     return boards.lookup_profiles(requests.select("user_id").distinct(), *accounts)
 
 
@@ -115,9 +114,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY institution DESC, provi
 """
 
 
-def upsert_candidate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_candidate_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The answer table as stored after replacing the answers of the refreshed candidates."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     with store.transaction():
         refresh_plan.upsert_answers(store, _assess(store))
     return store.read(ANSWER_LOG).drop("answer_id")
@@ -132,9 +131,9 @@ FROM ({EXPLODE_CANDIDATE_ANSWERS_SQL}) SEMI JOIN accepted USING (exam_id, user_i
 """
 
 
-def upsert_candidate_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_candidate_rankings(spark: SparkSession, data: Data) -> DataFrame:
     """The ranking table as stored after upserting one row for each refreshed candidate."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     written = refresh_plan.upsert_rankings(store, _assess(store))
     marks = written.select(*keys.SITTING, F.lit(True).alias("refreshed"))
     stored = store.read(RANKINGS).join(marks, ["exam_id", "user_id"], "left")
@@ -155,9 +154,9 @@ FROM (
 """
 
 
-def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Refresh the requested candidates in all four result tables; their outcome, total and rank."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     return refresh_plan.refresh_candidates(store, store.read(REFRESH_REQUESTS), store.read(EXAMS))
 
 
@@ -167,10 +166,10 @@ LEFT JOIN (SELECT * FROM ({UPSERT_CANDIDATE_RANKINGS_SQL}) WHERE refreshed) USIN
 """
 
 
-def replay_refresh_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_refresh_ranks(spark: SparkSession, data: Data) -> DataFrame:
     """The rank that each request gets when requests are served in time order."""
-    requests, rankings = read_tables(spark, data_dir, REFRESH_REQUESTS, RANKINGS)
-    return replay.replay_refresh_ranks(requests, score_incremental(spark, data_dir), rankings)
+    requests, rankings = read_tables(spark, data, REFRESH_REQUESTS, RANKINGS)
+    return replay.replay_refresh_ranks(requests, score_incremental(spark, data), rankings)
 
 
 REPLAY_REFRESH_RANKS_SQL = f"""

@@ -7,7 +7,7 @@ from scorehall.operators import ranking, scoring, tracks
 from scorehall.operators.schemes import exams_marked_as
 from scorehall.operators.scope import in_exams, of_known_users
 from scorehall.plans.preview import preview_scores, preview_weighted_scores
-from scorehall.queries.inputs import read_table, read_tables
+from scorehall.queries.inputs import Data, open_source, read_table, read_tables
 from scorehall.queries.sheets import (
     LATEST_ANSWERS_SQL,
     LATEST_SUBMISSIONS_SQL,
@@ -15,7 +15,6 @@ from scorehall.queries.sheets import (
     latest_submissions,
 )
 from scorehall.queries.weights import CLASSIFY_EXAMS_SQL, UPDATE_QUESTION_WEIGHTS_SQL
-from scorehall.sources.readers import ParquetSource
 from scorehall.sources.scratch import materialize
 from scorehall.sources.tables import CANDIDATES, EXAMS, QUESTIONS, SUBJECTS
 
@@ -28,9 +27,9 @@ CASE WHEN lower(answer) = lower(answer_key) THEN if({APTITUDE_SQL}, 1, 4)
 """
 
 
-def resolve_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_tracks(spark: SparkSession, data: Data) -> DataFrame:
     """One study track per candidate and exam, even where their answers name several or none."""
-    return tracks.resolve_tracks(latest_answers(spark, data_dir))
+    return tracks.resolve_tracks(latest_answers(spark, data))
 
 
 RESOLVE_TRACKS_SQL = f"""
@@ -41,9 +40,9 @@ GROUP BY exam_id, user_id
 """
 
 
-def filter_to_track(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_to_track(spark: SparkSession, data: Data) -> DataFrame:
     """The latest answers that belong to their candidate's resolved track."""
-    return tracks.filter_to_track(latest_answers(spark, data_dir))
+    return tracks.filter_to_track(latest_answers(spark, data))
 
 
 FILTER_TO_TRACK_SQL = f"""
@@ -53,10 +52,10 @@ WHERE lower(answers.track) = lower(resolved.track)
 """
 
 
-def mark_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_answers(spark: SparkSession, data: Data) -> DataFrame:
     """Each latest answer's marks against the key, with a penalty outside aptitude subjects."""
-    papers = read_tables(spark, data_dir, QUESTIONS, SUBJECTS)
-    return scoring.mark_answers(latest_answers(spark, data_dir), *papers).select(
+    papers = read_tables(spark, data, QUESTIONS, SUBJECTS)
+    return scoring.mark_answers(latest_answers(spark, data), *papers).select(
         "answer_id", "exam_id", "user_id", "subject_id", "item_no", "aptitude", "marks"
     )
 
@@ -69,8 +68,8 @@ JOIN questions USING (exam_id, subject_id, item_no) JOIN subjects USING (subject
 """
 
 
-def _exams_of(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
-    return exams_marked_as(read_table(spark, data_dir, EXAMS), [scheme])
+def _exams_of(spark: SparkSession, data: Data, scheme: str) -> DataFrame:
+    return exams_marked_as(read_table(spark, data, EXAMS), [scheme])
 
 
 def _scores_sql(scheme: str, rows: str, total: str, default_track: str = "Saintek") -> str:
@@ -88,19 +87,19 @@ JOIN ({UPDATE_QUESTION_WEIGHTS_SQL}) USING (exam_id, subject_id, item_no)
 """
 
 
-def score_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_weighted(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in exams of the default scheme: the difficulty weights of the correct answers."""
-    exams = _exams_of(spark, data_dir, rules.WEIGHTED)
-    return preview_weighted_scores(ParquetSource(spark, data_dir), exams)
+    exams = _exams_of(spark, data, rules.WEIGHTED)
+    return preview_weighted_scores(open_source(spark, data), exams)
 
 
 SCORE_WEIGHTED_SQL = _scores_sql("weighted", WEIGHTED_ANSWERS_SQL, f"{WEIGHTED_POINTS_SQL} / 7")
 
 
-def score_umptkin(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_umptkin(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in UMPTKIN exams: weighted points, averaged over the subjects a candidate took."""
-    exams = _exams_of(spark, data_dir, rules.UMPTKIN)
-    return preview_weighted_scores(ParquetSource(spark, data_dir), exams)
+    exams = _exams_of(spark, data, rules.UMPTKIN)
+    return preview_weighted_scores(open_source(spark, data), exams)
 
 
 SCORE_UMPTKIN_SQL = _scores_sql(
@@ -108,11 +107,11 @@ SCORE_UMPTKIN_SQL = _scores_sql(
 )
 
 
-def score_tka(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_tka(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in TKA exams: five points per correct answer."""
-    questions, candidates = read_tables(spark, data_dir, QUESTIONS, CANDIDATES)
-    exams = _exams_of(spark, data_dir, rules.TKA)
-    answers = in_exams(latest_answers(spark, data_dir), exams)
+    questions, candidates = read_tables(spark, data, QUESTIONS, CANDIDATES)
+    exams = _exams_of(spark, data, rules.TKA)
+    answers = in_exams(latest_answers(spark, data), exams)
     return of_known_users(scoring.score_by_status(answers, exams, questions), candidates)
 
 
@@ -121,11 +120,11 @@ SCORE_TKA_SQL = _scores_sql(
 )
 
 
-def score_um_ugm(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_um_ugm(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in UM UGM exams: marks against the key, counting only the candidate's own track."""
-    questions, subjects, candidates = read_tables(spark, data_dir, QUESTIONS, SUBJECTS, CANDIDATES)
-    exams = read_table(spark, data_dir, EXAMS)
-    scores = scoring.score_by_key(latest_answers(spark, data_dir), exams, questions, subjects)
+    questions, subjects, candidates = read_tables(spark, data, QUESTIONS, SUBJECTS, CANDIDATES)
+    exams = read_table(spark, data, EXAMS)
+    scores = scoring.score_by_key(latest_answers(spark, data), exams, questions, subjects)
     return of_known_users(scores, candidates)
 
 
@@ -137,15 +136,15 @@ SCORE_UM_UGM_SQL = _scores_sql(
 )
 
 
-def _score_by_counters(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
-    exams = _exams_of(spark, data_dir, scheme)
-    scores = scoring.score_by_counters(latest_submissions(spark, data_dir), exams)
-    return of_known_users(scores, read_table(spark, data_dir, CANDIDATES))
+def _score_by_counters(spark: SparkSession, data: Data, scheme: str) -> DataFrame:
+    exams = _exams_of(spark, data, scheme)
+    scores = scoring.score_by_counters(latest_submissions(spark, data), exams)
+    return of_known_users(scores, read_table(spark, data, CANDIDATES))
 
 
-def score_civil_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_civil_service(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in civil service exams, from the counters sent with each sheet."""
-    return _score_by_counters(spark, data_dir, rules.CIVIL_SERVICE)
+    return _score_by_counters(spark, data, rules.CIVIL_SERVICE)
 
 
 SCORE_CIVIL_SERVICE_SQL = _scores_sql(
@@ -156,9 +155,9 @@ SCORE_CIVIL_SERVICE_SQL = _scores_sql(
 )
 
 
-def score_simak_ui(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_simak_ui(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in SIMAK UI exams: sheet counters with a penalty, scaled and kept within 0 to 1000."""
-    return _score_by_counters(spark, data_dir, rules.SIMAK_UI)
+    return _score_by_counters(spark, data, rules.SIMAK_UI)
 
 
 SCORE_SIMAK_UI_SQL = _scores_sql(
@@ -181,9 +180,9 @@ ALL_SCORES_SQL = " UNION ALL ".join(
 TIE_ORDER_SQL = "(user_id % 1021 + 1021) % 1021, user_id"
 
 
-def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run of processing: every listed exam's totals and ranks, with nothing stored."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data)
     return ranking.rank_candidates(materialize(preview_scores(source, source.read(EXAMS))))
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from scorehall.operators import sheets, versions
 from scorehall.operators.scope import in_exams, of_sittings
 from scorehall.plans.ingest import read_leniently
-from scorehall.queries.inputs import read_table, read_tables
+from scorehall.queries.inputs import Data, read_table, read_tables
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, SUBMISSIONS
 
 
-def scoped_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoped_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """The full save history of the candidates who asked for a result."""
-    submissions, requests = read_tables(spark, data_dir, SUBMISSIONS, REFRESH_REQUESTS)
+    submissions, requests = read_tables(spark, data, SUBMISSIONS, REFRESH_REQUESTS)
     return of_sittings(submissions, requests).drop("saved_at")
 
 
@@ -21,9 +21,9 @@ WHERE exam_id <> 0 AND user_id <> 0
 """
 
 
-def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's latest saved sheet per exam and subject."""
-    return versions.latest_submissions(read_table(spark, data_dir, SUBMISSIONS)).drop("saved_at")
+    return versions.latest_submissions(read_table(spark, data, SUBMISSIONS)).drop("saved_at")
 
 
 LATEST_SUBMISSIONS_SQL = """
@@ -32,9 +32,9 @@ SELECT * EXCLUDE (saved_at) FROM submissions WHERE submission_id IN (
 """
 
 
-def latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The latest stored version of each candidate's answer to each question."""
-    return versions.latest_answers(read_table(spark, data_dir, ANSWER_LOG))
+    return versions.latest_answers(read_table(spark, data, ANSWER_LOG))
 
 
 LATEST_ANSWERS_SQL = """
@@ -50,10 +50,10 @@ THEN payload END
 """
 
 
-def payload_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Per listed exam, its latest sheets, how many are valid JSON and whether it can be ingested."""
-    exams = read_table(spark, data_dir, EXAMS)
-    latest = in_exams(latest_submissions(spark, data_dir), exams)
+    exams = read_table(spark, data, EXAMS)
+    latest = in_exams(latest_submissions(spark, data), exams)
     return sheets.payload_stats(sheets.parse_sheets(latest), exams)
 
 
@@ -118,25 +118,25 @@ def answers_sql(sheets_sql: str, lenient: bool = False) -> str:
     """
 
 
-def explode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The latest JSON answer sheets, flattened into one row per answer."""
-    return sheets.explode_answers(latest_submissions(spark, data_dir))
+    return sheets.explode_answers(latest_submissions(spark, data))
 
 
 EXPLODE_ANSWERS_SQL = answers_sql(LATEST_SUBMISSIONS_SQL)
 
 
-def explode_answers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_answers_lenient(spark: SparkSession, data: Data) -> DataFrame:
     """The latest sheets flattened with looser coercion. Exams left without a row are logged."""
-    return read_leniently(latest_submissions(spark, data_dir))
+    return read_leniently(latest_submissions(spark, data))
 
 
 EXPLODE_ANSWERS_LENIENT_SQL = answers_sql(LATEST_SUBMISSIONS_SQL, lenient=True)
 
 
-def explode_candidate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_candidate_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The latest sheets flattened as for a candidate's refresh, each element naming its subject."""
-    return sheets.explode_candidate_answers(latest_submissions(spark, data_dir))
+    return sheets.explode_candidate_answers(latest_submissions(spark, data))
 
 
 EXPLODE_CANDIDATE_ANSWERS_SQL = f"""
@@ -148,9 +148,9 @@ WHERE first_null IS NULL OR element_no < first_null
 """
 
 
-def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_payloads(spark: SparkSession, data: Data) -> DataFrame:
     """The latest sheets that can't be read to their end, for an administrator to follow up."""
-    return sheets.invalid_payloads(latest_submissions(spark, data_dir))
+    return sheets.invalid_payloads(latest_submissions(spark, data))
 
 
 INVALID_PAYLOADS_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.analysis import estimates, sittings, standings
-from scorehall.queries.inputs import read_table, read_tables, scratch_store
+from scorehall.queries.inputs import Data, read_table, read_tables, scratch_store
 from scorehall.queries.scores import TIE_ORDER_SQL, WEIGHTED_ANSWERS_SQL, WEIGHTED_POINTS_SQL
 from scorehall.queries.sheets import EXPLODE_ANSWERS_SQL
 from scorehall.queries.weights import QUESTION_COUNTS_SQL
@@ -22,9 +22,9 @@ _BEST_TOTALS_SQL = "SELECT exam_id, user_id, max(total) AS total FROM stored_ran
 SCORED_TOTALS_SQL = f"SELECT * FROM ({_BEST_TOTALS_SQL}) WHERE total IS NOT NULL"
 
 
-def rank_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_stored_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Every exam's stored totals ranked afresh, with shared and with unique places."""
-    return standings.rank_stored_totals(read_table(spark, data_dir, RANKINGS))
+    return standings.rank_stored_totals(read_table(spark, data, RANKINGS))
 
 
 RANK_STORED_TOTALS_SQL = f"""
@@ -34,9 +34,9 @@ FROM ({_BEST_TOTALS_SQL})
 """
 
 
-def top_candidates_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_candidates_by_province(spark: SparkSession, data: Data) -> DataFrame:
     """Each exam's ten best candidates in every province."""
-    tables = read_tables(spark, data_dir, RANKINGS, CANDIDATES, PROVINCES)
+    tables = read_tables(spark, data, RANKINGS, CANDIDATES, PROVINCES)
     return standings.top_candidates_by_province(*tables)
 
 
@@ -51,9 +51,9 @@ QUALIFY province_rank <= 10
 """
 
 
-def institution_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def institution_standings(spark: SparkSession, data: Data) -> DataFrame:
     """The schools of each exam, ranked by their candidates' median total."""
-    return standings.institution_standings(read_table(spark, data_dir, RANKINGS))
+    return standings.institution_standings(read_table(spark, data, RANKINGS))
 
 
 INSTITUTION_STANDINGS_SQL = """
@@ -68,9 +68,9 @@ FROM (
 """
 
 
-def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each exam's totals summarised nationwide, by province, and by track within province."""
-    return standings.regional_rollup(read_table(spark, data_dir, RANKINGS))
+    return standings.regional_rollup(read_table(spark, data, RANKINGS))
 
 
 REGIONAL_ROLLUP_SQL = """
@@ -88,9 +88,9 @@ GROUP BY exam_id, ROLLUP (province_id, track)
 """
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data: Data) -> DataFrame:
     """How each exam's totals spread over bands of 50 points."""
-    return standings.score_distribution(read_table(spark, data_dir, RANKINGS))
+    return standings.score_distribution(read_table(spark, data, RANKINGS))
 
 
 SCORE_DISTRIBUTION_SQL = f"""
@@ -103,9 +103,9 @@ FROM (
 """
 
 
-def candidate_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_progress(spark: SparkSession, data: Data) -> DataFrame:
     """Each total on common scales, beside the candidate's standing in earlier exams."""
-    return standings.candidate_progress(read_table(spark, data_dir, RANKINGS))
+    return standings.candidate_progress(read_table(spark, data, RANKINGS))
 
 
 CANDIDATE_PROGRESS_SQL = f"""
@@ -122,9 +122,9 @@ WINDOW history AS (PARTITION BY user_id ORDER BY exam_id)
 """
 
 
-def subject_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_scorecards(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's counts, weighted points and rank in every subject of a listed exam."""
-    tables = read_tables(spark, data_dir, EXAMS, ANSWER_LOG, QUESTIONS, CANDIDATES)
+    tables = read_tables(spark, data, EXAMS, ANSWER_LOG, QUESTIONS, CANDIDATES)
     return sittings.subject_scorecards(*tables)
 
 
@@ -141,9 +141,9 @@ FROM (
 """
 
 
-def sitting_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def sitting_completion(spark: SparkSession, data: Data) -> DataFrame:
     """How many of a listed exam's subjects its candidates hand in."""
-    return sittings.sitting_completion(*read_tables(spark, data_dir, EXAMS, SUBMISSIONS, QUESTIONS))
+    return sittings.sitting_completion(*read_tables(spark, data, EXAMS, SUBMISSIONS, QUESTIONS))
 
 
 SITTING_COMPLETION_SQL = f"""
@@ -162,18 +162,18 @@ FROM (
 """
 
 
-def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_cutoffs(spark: SparkSession, data: Data) -> DataFrame:
     """Each exam's estimated cut-offs at the standard percentiles."""
-    return estimates.score_cutoffs(read_table(spark, data_dir, RANKINGS))
+    return estimates.score_cutoffs(read_table(spark, data, RANKINGS))
 
 
-def approx_candidate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_candidate_ranks(spark: SparkSession, data: Data) -> DataFrame:
     """Each requester's rank, estimated from a small stored summary of their exam."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     summaries = estimates.summarize_scores(store)
     return estimates.estimate_ranks(store.read(REFRESH_REQUESTS), store.read(RANKINGS), summaries)
 
 
-def approx_distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated number of active candidates per exam and day, per exam, per day and in all."""
-    return estimates.distinct_candidates(read_table(spark, data_dir, SUBMISSIONS))
+    return estimates.distinct_candidates(read_table(spark, data, SUBMISSIONS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorehall.queries.inputs import read_stream, scratch_store
+from scorehall.queries.inputs import Data, scratch_store
 from scorehall.queries.refresh import REFRESH_OUTCOMES_SQL, SCORE_INCREMENTAL_SQL
 from scorehall.queries.scores import SCORE_CIVIL_SERVICE_SQL, SCORE_SIMAK_UI_SQL
 from scorehall.queries.sheets import EXPLODE_ANSWERS_SQL, STRICT_JSON_SQL
@@ -11,20 +11,20 @@ from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, RESULT
 from scorehall.streaming import answers, monitors, results
 
 
-def stream_ingest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The flat answer table, maintained as answer sheets arrive."""
-    store = scratch_store(spark, data_dir)
-    answers.ingest_saves(store, read_stream(spark, data_dir, SUBMISSIONS)).awaitTermination()
+    store = scratch_store(spark, data)
+    answers.ingest_saves(store, store.stream(SUBMISSIONS)).awaitTermination()
     return store.read(answers.SHEET_ANSWERS)
 
 
 STREAM_INGEST_ANSWERS_SQL = EXPLODE_ANSWERS_SQL
 
 
-def stream_question_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_question_weights(spark: SparkSession, data: Data) -> DataFrame:
     """Question difficulties and weights, maintained while answers arrive and are revised."""
-    store = scratch_store(spark, data_dir)
-    versions = read_stream(spark, data_dir, ANSWER_LOG)
+    store = scratch_store(spark, data)
+    versions = store.stream(ANSWER_LOG)
     answers.track_question_weights(store, versions).awaitTermination()
     return store.read(answers.QUESTION_STATISTICS)
 
@@ -35,10 +35,10 @@ JOIN ({QUESTION_WEIGHTS_SQL}) USING (exam_id, subject_id, item_no)
 """
 
 
-def stream_refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Results that start empty and are refreshed whenever a candidate's sheet arrives."""
-    store = scratch_store(spark, data_dir, start_empty=RESULT_TABLES)
-    saves = read_stream(spark, data_dir, SUBMISSIONS)
+    store = scratch_store(spark, data, start_empty=RESULT_TABLES)
+    saves = store.stream(SUBMISSIONS)
     results.refresh_on_save(store, saves, store.read(EXAMS)).awaitTermination()
     return results.current_results(store)
 
@@ -50,10 +50,10 @@ FROM ({SCORE_INCREMENTAL_SQL})
 """
 
 
-def stream_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Each requester's outcome, total and number of requests, served as the requests arrive."""
-    store = scratch_store(spark, data_dir)
-    requests = read_stream(spark, data_dir, REFRESH_REQUESTS)
+    store = scratch_store(spark, data)
+    requests = store.stream(REFRESH_REQUESTS)
     results.serve_requests(store, requests, store.read(EXAMS)).awaitTermination()
     return store.read(results.SERVED_REQUESTS)
 
@@ -71,10 +71,10 @@ GROUP BY ALL
 """
 
 
-def stream_live_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_top_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The live top ten of each exam that is scored from sheet counters."""
-    store = scratch_store(spark, data_dir)
-    saves = read_stream(spark, data_dir, SUBMISSIONS)
+    store = scratch_store(spark, data)
+    saves = store.stream(SUBMISSIONS)
     results.track_top_candidates(store, saves, store.read(EXAMS)).awaitTermination()
     return store.read(results.LIVE_TOP)
 
@@ -87,10 +87,10 @@ QUALIFY rank_no <= 10
 """
 
 
-def stream_payload_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payload_health(spark: SparkSession, data: Data) -> DataFrame:
     """How many saves arrive per exam and hour, and how many of them are unreadable."""
-    store = scratch_store(spark, data_dir)
-    monitors.monitor_payloads(store, read_stream(spark, data_dir, SUBMISSIONS)).awaitTermination()
+    store = scratch_store(spark, data)
+    monitors.monitor_payloads(store, store.stream(SUBMISSIONS)).awaitTermination()
     return store.read(monitors.PAYLOAD_HEALTH)
 
 
@@ -103,10 +103,10 @@ FROM (SELECT *, json_type({STRICT_JSON_SQL}) AS shape FROM submissions) GROUP BY
 """
 
 
-def stream_sitting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sitting_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's saves, split into working sessions as they arrive."""
-    store = scratch_store(spark, data_dir)
-    monitors.track_sessions(store, read_stream(spark, data_dir, SUBMISSIONS)).awaitTermination()
+    store = scratch_store(spark, data)
+    monitors.track_sessions(store, store.stream(SUBMISSIONS)).awaitTermination()
     return store.read(monitors.SESSIONS).drop("subject_ids")
 
 

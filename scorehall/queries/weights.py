@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from scorehall.operators import schemes, weights
 from scorehall.operators.versions import latest_verdicts
 from scorehall.plans import process
-from scorehall.queries.inputs import read_table, read_tables, scratch_store
+from scorehall.queries.inputs import Data, read_table, read_tables, scratch_store
 from scorehall.queries.sheets import LATEST_ANSWERS_SQL
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, QUESTIONS
 
 
-def classify_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_exams(spark: SparkSession, data: Data) -> DataFrame:
     """Each listed exam's marking scheme, from its freely spelled type."""
-    return schemes.classify_exams(read_table(spark, data_dir, EXAMS)).drop("exam_type")
+    return schemes.classify_exams(read_table(spark, data, EXAMS)).drop("exam_type")
 
 
 CLASSIFY_EXAMS_SQL = r"""
@@ -27,9 +27,9 @@ FROM exams
 """
 
 
-def question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Per subject of every exam, its questions and how many of them have a weight."""
-    return weights.question_counts(read_table(spark, data_dir, QUESTIONS))
+    return weights.question_counts(read_table(spark, data, QUESTIONS))
 
 
 QUESTION_COUNTS_SQL = """
@@ -38,9 +38,9 @@ FROM questions GROUP BY ALL
 """
 
 
-def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_difficulty(spark: SparkSession, data: Data) -> DataFrame:
     """Each question's difficulty: the share of its attempts that were wrong."""
-    questions, answer_log = read_tables(spark, data_dir, QUESTIONS, ANSWER_LOG)
+    questions, answer_log = read_tables(spark, data, QUESTIONS, ANSWER_LOG)
     counts = weights.count_attempts(latest_verdicts(answer_log))
     return weights.question_difficulty(questions, counts)
 
@@ -55,9 +55,9 @@ SELECT *, if(attempts = 0, 5e-1, 1 - correct / attempts) AS difficulty FROM (
 """
 
 
-def subject_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_budgets(spark: SparkSession, data: Data) -> DataFrame:
     """The points that each subject of an exam shares out, more for a harder subject."""
-    return weights.subject_budgets(question_difficulty(spark, data_dir))
+    return weights.subject_budgets(question_difficulty(spark, data))
 
 
 SUBJECT_BUDGETS_SQL = f"""
@@ -67,9 +67,9 @@ FROM ({QUESTION_DIFFICULTY_SQL}) GROUP BY ALL
 """
 
 
-def question_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_weights(spark: SparkSession, data: Data) -> DataFrame:
     """Every question's weight from its observed difficulty, whatever weight it has now."""
-    questions, answer_log = read_tables(spark, data_dir, QUESTIONS, ANSWER_LOG)
+    questions, answer_log = read_tables(spark, data, QUESTIONS, ANSWER_LOG)
     return weights.question_weights(questions, latest_verdicts(answer_log))
 
 
@@ -80,9 +80,9 @@ FROM ({QUESTION_DIFFICULTY_SQL}) JOIN ({SUBJECT_BUDGETS_SQL}) USING (exam_id, su
 """
 
 
-def weighting_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighting_report(spark: SparkSession, data: Data) -> DataFrame:
     """Per listed exam: whether automatic weighting runs, why not, and how much it touches."""
-    return weights.weighting_report(*read_tables(spark, data_dir, EXAMS, QUESTIONS))
+    return weights.weighting_report(*read_tables(spark, data, EXAMS, QUESTIONS))
 
 
 WEIGHTING_REPORT_SQL = f"""
@@ -101,9 +101,9 @@ FROM (
 """
 
 
-def update_question_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_question_weights(spark: SparkSession, data: Data) -> DataFrame:
     """The question table as stored after weighting the listed exams that need it."""
-    store = scratch_store(spark, data_dir)
+    store = scratch_store(spark, data)
     report = process.update_question_weights(store, store.read(EXAMS))
     stored = store.read(QUESTIONS).join(report, "exam_id", "left")
     return stored.select(*QUESTIONS.columns, F.col("skipped").eqNullSafe(False).alias("reweighted"))

@@ -8,13 +8,12 @@ from scorehall.operators.schemes import exams_marked_as
 from scorehall.operators.scope import in_exams
 from scorehall.plans.preview import preview_scores
 from scorehall.plans.refresh import assess_requests
-from scorehall.queries.inputs import read_tables
+from scorehall.queries.inputs import Data, open_source, read_tables
 from scorehall.queries.jobs import PUBLISH_RESULTS_SQL
 from scorehall.queries.refresh import SCORE_INCREMENTAL_SQL
 from scorehall.queries.scores import ALL_SCORES_SQL, WEIGHTED_ANSWERS_SQL, WEIGHTED_POINTS_SQL
 from scorehall.queries.sheets import LATEST_ANSWERS_SQL
 from scorehall.queries.weights import CLASSIFY_EXAMS_SQL, QUESTION_WEIGHTS_SQL
-from scorehall.sources.readers import ParquetSource
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
@@ -32,9 +31,9 @@ def _rank_sql(total: str) -> str:
     return f"if({total} IS NULL, NULL, {rank})"
 
 
-def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_changes(spark: SparkSession, data: Data) -> DataFrame:
     """What a new scoring run would change in the listed exams' stored rankings."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data)
     exams = source.read(EXAMS)
     return what_if.ranking_changes(exams, source.read(RANKINGS), preview_scores(source, exams))
 
@@ -51,9 +50,9 @@ FULL JOIN ({ALL_SCORES_SQL}) USING (exam_id, user_id)
 """
 
 
-def batch_refresh_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_refresh_disagreement(spark: SparkSession, data: Data) -> DataFrame:
     """The candidates whose on-demand result differs from what a full run would publish."""
-    source = ParquetSource(spark, data_dir)
+    source = open_source(spark, data)
     # Counters are scored alike both ways, so only the other exams can differ.
     exams = exams_marked_as(source.read(EXAMS), rules.SCORED_BY_ANSWERS)
     refreshed = assess_requests(source, in_exams(source.read(REFRESH_REQUESTS), exams), exams)
@@ -71,9 +70,9 @@ WHERE batch_total IS NULL OR abs(refresh_total - batch_total) > 1e-4
 """
 
 
-def reweighting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reweighting_impact(spark: SparkSession, data: Data) -> DataFrame:
     """How totals and ranks would move if frozen or hand-set weights were recomputed."""
-    tables = read_tables(spark, data_dir, EXAMS, QUESTIONS, ANSWER_LOG, CANDIDATES)
+    tables = read_tables(spark, data, EXAMS, QUESTIONS, ANSWER_LOG, CANDIDATES)
     return what_if.reweighting_impact(*tables)
 
 
@@ -90,9 +89,9 @@ WHERE exam_id NOT IN (SELECT exam_id FROM questions WHERE coalesce(weight, 0) <=
 """
 
 
-def regrade_from_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def regrade_from_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The exams scored by status, rescored against the current answer keys."""
-    tables = read_tables(spark, data_dir, EXAMS, QUESTIONS, ANSWER_LOG, CANDIDATES)
+    tables = read_tables(spark, data, EXAMS, QUESTIONS, ANSWER_LOG, CANDIDATES)
     return what_if.regrade_from_keys(*tables)
 
 

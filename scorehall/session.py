@@ -4,21 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A job has more stages than the default cache holds, so a stream would recompile every batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Sheets and answers compress so well that a few megabytes are worth splitting among cores.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a local folder per exam is quicker than scheduling a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     app_name: str, local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, on `local_cores` threads if given, else wherever spark-submit points it."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.ui.enabled", "false")
-            .config("spark.ui.showConsoleProgress", "false")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            # Answers compress so well that even a small file is worth splitting among cores.
-            .config("spark.sql.files.openCostInBytes", "128k")
-            # Listing a local folder per exam is quicker than scheduling a job to do it.
-            .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

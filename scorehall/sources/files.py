@@ -18,12 +18,14 @@ class Folder:
         """The path of an entry of the folder."""
         return f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has this entry."""
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones."""
-        path = self._resolve(subfolder)
-        if not self._fs.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(path))
+        entries = self._fs.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

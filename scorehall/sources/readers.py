@@ -17,29 +17,34 @@ class Source(ABC):
 
     def read(self, table: Table, exam_ids: ExamIds | None = None) -> DataFrame:
         """A table, or only the given exams of it. The filter is pushed into the scan."""
-        rows = self._scan(table)
+        rows = self._open(table, exam_ids)
         return rows if exam_ids is None else rows.where(is_in_exams(exam_ids))
 
+    def stream(self, table: Table) -> DataFrame:
+        """A table's rows as a stream: first those that are there, then those that arrive."""
+        raise NotImplementedError(f"{type(self).__name__} can't stream {table.name}")
+
     @abstractmethod
-    def _scan(self, table: Table) -> DataFrame:
-        """The whole table."""
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+        """The table. Rows of other exams than the given ones may be left out."""
 
 
 class ParquetSource(Source):
     """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int = 8 << 30):
         super().__init__(spark)
         self.path = str(path).rstrip("/")
+        self.max_batch_bytes = max_batch_bytes
 
-    def stream(self, table: Table, max_batch_bytes: int = 8 << 30) -> DataFrame:
-        """The table's files as a stream: first those that are there, then those that arrive."""
+    def stream(self, table: Table) -> DataFrame:
+        """A table's files as a stream, in micro-batches of up to `max_batch_bytes`."""
         reader = self.spark.readStream.schema(table.schema)
         # A streaming path must be a folder or a pattern, and a table may be a single file.
         pattern = f"{self.path}/{{{table.name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(pattern)
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
 
 
@@ -50,7 +55,7 @@ class CatalogSource(Source):
         super().__init__(spark)
         self.database = database
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
         return table.conform(self.spark.table(f"{self.database}.{table.name}"))
 
 
@@ -79,7 +84,7 @@ class JdbcSource(Source):
         self.relations = dict(relations or {})
         self.connections = connections
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
         relation = self.relations.get(table.name, table.name)
         return table.conform(self._load(dbtable=relation, **self._id_ranges(table, relation)))
 

@@ -14,13 +14,15 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorehall.operators.scope import ExamIds, exam_ids_of, is_in_exams, join_null_safe
+from scorehall.operators.joins import join_null_safe
+from scorehall.operators.scope import ExamIds, exam_ids_of, is_in_exams
 from scorehall.sources.files import Folder
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import job_scratch
@@ -30,19 +32,39 @@ from scorehall.sources.tables import SOURCE_TABLES, Table
 MAX_PENDING_UPSERTS = 16
 
 
+@dataclass
+class _Entry:
+    """A table's current folders, and its highest id among the first `ids_seen` writes."""
+
+    writes: int = 0
+    rows: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
+    highest_id: int = 0
+    ids_seen: int = 0
+
+    def new_write(self) -> str:
+        """A folder name that sorts after all earlier ones and that no stopped job has used."""
+        self.writes += 1
+        return f"{_write_prefix(self.writes)}-{uuid.uuid4().hex[:12]}"
+
+    def folders_of(self, table: Table, exam_ids: ExamIds | None) -> list[str]:
+        """The folders that can hold rows of the exams."""
+        if exam_ids is None or not table.by_exam:
+            return self.rows
+        wanted = {"__HIVE_DEFAULT_PARTITION__" if exam is None else str(exam) for exam in exam_ids}
+        return [folder for folder in self.rows if folder.rpartition("=")[2] in wanted]
+
+
 @dataclass
 class _Manifest:
-    """The current folders of each table, and what jobs need to remember between runs."""
+    """The state of every table, and of the jobs that can be resumed."""
 
     number: int = 0
-    writes: int = 0
-    rows: dict[str, list[str]] = field(default_factory=dict)
-    replaced: dict[str, list[str]] = field(default_factory=dict)
-    highest_ids: dict[str, list[int]] = field(default_factory=dict)
+    tables: dict[str, _Entry] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
-class ResultStore:
+class ResultStore(Source):
     """Tables stored under `root`, on top of a source that is never changed.
 
     A table is read from the source until a job first changes it, which copies it into the store.
@@ -55,96 +77,82 @@ class ResultStore:
     """
 
     def __init__(self, root: str, source: Source, start_empty: Collection[Table] = ()):
-        self.spark = source.spark
+        super().__init__(source.spark)
         self.root = Folder(self.spark, root)
         self.source = source
         self._from_source = set(SOURCE_TABLES) - set(start_empty)
-        self._manifest = self._load_manifest()
-        self._in_transaction = False
+        self._draft: ContextVar[_Manifest | None] = ContextVar("draft", default=None)
+        numbers = (int(name.removesuffix(".json")) for name in self.root.names("manifests"))
+        self._published = max(numbers, default=0)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's changes when it ends without an error.
 
-        Reads inside the block see its own changes. A nested block is part of the outer one.
+        Only reads inside the block see them earlier. A nested block is part of the outer one.
         """
-        if self._in_transaction:
+        if self._draft.get():
             yield
             return
-        self._manifest = self._load_manifest()
-        self._in_transaction = True
+        draft = self._manifest()
+        token = self._draft.set(draft)
         try:
             with job_scratch(self.spark):
                 yield
-            self._manifest.number += 1
-            name = f"manifests/{self._manifest.number:012d}.json"
-            self.root.create_text(name, json.dumps(asdict(self._manifest), indent=1))
+            draft.number += 1
+            self.root.create_text(_manifest_name(draft.number), json.dumps(asdict(draft), indent=1))
         finally:
-            self._in_transaction = False
+            self._draft.reset(token)
 
     @property
     def progress(self) -> dict[str, Any]:
         """How far restartable jobs have come. Changes are published with the transaction."""
-        return self._current().progress
+        return self._manifest().progress
 
-    def read(self, table: Table, exam_ids: ExamIds | None = None) -> DataFrame:
-        """The table as it is now, or only the given exams, whose folders alone are opened."""
-        manifest = self._current()
-        if table.name not in manifest.rows and table in self._from_source:
-            return self.source.read(table, exam_ids)
-        folders = _folders_of(table, manifest, exam_ids)
-        if not folders:
-            return table.empty(self.spark)
-        rows = self._scan(table, "rows", folders)
-        if pending := manifest.replaced.get(table.name):
-            rows = _drop_replaced(table, rows, self._scan(table, "replaced", pending))
-        if exam_ids is not None:
-            rows = rows.where(is_in_exams(exam_ids))
-        return rows.selectExpr(*table.columns)
+    def stream(self, table: Table) -> DataFrame:
+        """The rows that arrive in the source."""
+        return self.source.stream(table)
 
     def paths(self, table: Table, exam_ids: ExamIds | None = None) -> list[str]:
         """The table's current folders, for other tools. Compact an upserted table first."""
-        folders = _folders_of(table, self._current(), exam_ids)
+        folders = self._entry(table).folders_of(table, exam_ids)
         return [self.root.child(f"{table.name}/rows/{folder}") for folder in folders]
 
     def highest_id(self, table: Table) -> int:
         """A number that no id in the table exceeds. Only rows new since the last call are read."""
-        manifest = self._current()
-        highest, seen = manifest.highest_ids.get(table.name, (0, 0))
-        if table.name in manifest.rows:
-            unseen = [name for name in manifest.rows[table.name] if name > _write_prefix(seen + 1)]
+        entry = self._entry(table)
+        if entry.writes:
+            unseen = [name for name in entry.rows if name > _write_prefix(entry.ids_seen + 1)]
             rows = self._scan(table, "rows", unseen) if unseen else table.empty(self.spark)
         else:
             rows = self.read(table)
-        highest = max(highest, rows.agg(F.max(table.id_column)).first()[0] or 0)
-        manifest.highest_ids[table.name] = [highest, manifest.writes]
-        return highest
+        entry.highest_id = max(entry.highest_id, rows.agg(F.max(table.id_column)).first()[0] or 0)
+        entry.ids_seen = entry.writes
+        return entry.highest_id
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self.transaction():
-            self._manifest.rows[table.name] = self._write_rows(table, rows, self._new_write())
-            self._manifest.replaced.pop(table.name, None)
+        with self._changing(table) as entry:
+            entry.rows, entry.replaced = self._write_rows(table, rows, entry.new_write()), []
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        with self.transaction():
-            if table.name not in self._manifest.rows:
+        with self._changing(table) as entry:
+            if entry.writes:
+                entry.rows += self._write_rows(table, rows, entry.new_write())
+            else:
                 self.replace_all(table, self.read(table).union(table.conform(rows)))
-                return
-            self._manifest.rows[table.name] += self._write_rows(table, rows, self._new_write())
 
     def replace_exams(self, table: Table, rows: DataFrame, exam_ids: ExamIds) -> None:
         """Replace the given exams by `rows`. One that has no new rows ends up empty."""
-        with self.transaction():
-            if not table.by_exam or table.name not in self._manifest.rows:
+        with self._changing(table) as entry:
+            if entry.writes and table.by_exam:
+                outdated = set(entry.folders_of(table, exam_ids))
+                written = self._write_rows(table, rows, entry.new_write())
+                entry.rows = [name for name in entry.rows if name not in outdated] + written
+            else:
                 kept = self.read(table).where(~is_in_exams(exam_ids))
                 self.replace_all(table, kept.union(table.conform(rows)))
-                return
-            outdated = set(_folders_of(table, self._manifest, exam_ids))
-            kept = [name for name in self._manifest.rows[table.name] if name not in outdated]
-            written = self._write_rows(table, rows, self._new_write())
-            self._manifest.rows[table.name] = kept + written
 
     def delete_exams(self, table: Table, exam_ids: ExamIds) -> None:
         """Take the given exams out of the table."""
@@ -157,42 +165,62 @@ class ResultStore:
         rewrite a large exam.
         """
         keys = (rows if keys is None else keys).select(*table.key).distinct()
-        with self.transaction():
-            if table.name not in self._manifest.rows:
+        with self._changing(table) as entry:
+            if entry.writes:
+                write = entry.new_write()
+                path = self.root.child(f"{table.name}/replaced/{write}")
+                keys.write.save(path, table.file_format)
+                entry.rows += self._write_rows(table, rows, write)
+                entry.replaced.append(write)
+            else:
                 kept = join_null_safe(self.read(table), keys, table.key, "left_anti")
                 self.replace_all(table, kept.union(table.conform(rows)))
-                return
-            write = self._new_write()
-            keys.write.save(self.root.child(f"{table.name}/replaced/{write}"), table.file_format)
-            self._manifest.rows[table.name] += self._write_rows(table, rows, write)
-            self._manifest.replaced.setdefault(table.name, []).append(write)
-            if len(self._manifest.replaced[table.name]) >= MAX_PENDING_UPSERTS:
+            if len(entry.replaced) >= MAX_PENDING_UPSERTS:
                 self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite the exams that upserts have touched, leaving out the rows they replaced."""
-        with self.transaction():
-            pending = self._manifest.replaced.get(table.name)
-            if pending and table.by_exam:
-                exam_ids = exam_ids_of(self._scan(table, "replaced", pending))
+        with self._changing(table) as entry:
+            if entry.replaced and table.by_exam:
+                exam_ids = exam_ids_of(self._scan(table, "replaced", entry.replaced))
                 self.replace_exams(table, self.read(table, exam_ids), exam_ids)
-                del self._manifest.replaced[table.name]
-            elif pending:
+            elif entry.replaced:
                 self.replace_all(table, self.read(table))
+            entry.replaced = []
 
-    def _current(self) -> _Manifest:
-        return self._manifest if self._in_transaction else self._load_manifest()
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+        entry = self._entry(table)
+        if not entry.writes and table in self._from_source:
+            return self.source.read(table, exam_ids)
+        folders = entry.folders_of(table, exam_ids)
+        if not folders:
+            return table.empty(self.spark)
+        rows = self._scan(table, "rows", folders)
+        if entry.replaced:
+            rows = _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
+        return rows.selectExpr(*table.columns)
 
-    def _load_manifest(self) -> _Manifest:
-        published = self.root.names("manifests")
-        if not published:
+    @contextmanager
+    def _changing(self, table: Table) -> Iterator[_Entry]:
+        with self.transaction():
+            yield self._entry(table)
+
+    def _entry(self, table: Table) -> _Entry:
+        return self._manifest().tables.setdefault(table.name, _Entry())
+
+    def _manifest(self) -> _Manifest:
+        """The open transaction's manifest, or else the one published last."""
+        if draft := self._draft.get():
+            return draft
+        number = self._published
+        while self.root.exists(_manifest_name(number + 1)):
+            number += 1
+        self._published = number
+        if not number:
             return _Manifest()
-        return _Manifest(**json.loads(self.root.read_text(f"manifests/{published[-1]}")))
-
-    def _new_write(self) -> str:
-        """A folder name that sorts after all earlier ones and that no stopped job has used."""
-        self._manifest.writes += 1
-        return f"{_write_prefix(self._manifest.writes)}-{uuid.uuid4().hex[:12]}"
+        fields = json.loads(self.root.read_text(_manifest_name(number)))
+        tables = {name: _Entry(**entry) for name, entry in fields.pop("tables").items()}
+        return _Manifest(tables=tables, **fields)
 
     def _write_rows(self, table: Table, rows: DataFrame, write: str) -> list[str]:
         """Write rows into new folders and name them. Rebalancing splits a large exam over tasks."""
@@ -210,17 +238,12 @@ class ResultStore:
         return reader.load([f"{base}/{folder}" for folder in folders], table.file_format)
 
 
-def _write_prefix(number: int) -> str:
-    return f"write={number:012d}"
+def _manifest_name(number: int) -> str:
+    return f"manifests/{number:012d}.json"
 
 
-def _folders_of(table: Table, manifest: _Manifest, exam_ids: ExamIds | None) -> list[str]:
-    """The table's current folders that can hold rows of the exams."""
-    folders = manifest.rows.get(table.name, [])
-    if exam_ids is None or not table.by_exam:
-        return folders
-    wanted = {"__HIVE_DEFAULT_PARTITION__" if exam is None else str(exam) for exam in exam_ids}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+def _write_prefix(number: int) -> str:
+    return f"write={number:012d}"
 
 
 def _drop_replaced(table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorehall import keys
+from scorehall.concurrency import side_by_side
 from scorehall.functions.marking import verdict
 from scorehall.operators import sheets
 from scorehall.operators.versions import latest_answer_facts, latest_submissions
@@ -68,9 +69,12 @@ def ingest_saves(store: ResultStore, saves: DataFrame, interval: str | None = No
         cells = sheets.read_cells(current).select(*sheets.ELEMENT_COLUMNS, "payload_kind")
         cells = materialize(cells)
 
-        store.upsert(SHEET_VERSIONS, versions)
-        store.upsert(SHEET_ANSWERS, sheets.answers_in(cells), versions)
-        store.upsert(UNREADABLE_SAVES, materialize(_unreadable(batch, cells)))
+        side_by_side(
+            store.spark,
+            lambda: store.upsert(SHEET_VERSIONS, versions),
+            lambda: store.upsert(SHEET_ANSWERS, sheets.answers_in(cells), versions),
+            lambda: store.upsert(UNREADABLE_SAVES, materialize(_unreadable(batch, cells))),
+        )
 
     return start_stream(store, "ingest_saves", saves, apply_batch, interval)
 
@@ -114,8 +118,7 @@ def _unreadable(saves: DataFrame, cells: DataFrame) -> DataFrame:
     is_valid = sheets.is_valid_json()
     valid = cells.where(is_valid & sheets.is_first_cell())
     doubtful = saves.join(valid, "submission_id", "left_anti").dropDuplicates(["submission_id"])
-    parsed = sheets.parse_sheets(doubtful.withColumn("as_sent", F.col("payload")))
-    return parsed.where(~is_valid).withColumnRenamed("as_sent", "payload").drop("document")
+    return UNREADABLE_SAVES.conform(sheets.parse_sheets(doubtful).where(~is_valid))
 
 
 def _one_if(condition: Column) -> Column:

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorehall import keys
+from scorehall.functions import json_values
 from scorehall.functions.numbers import MINUTE_MICROS, period_number, utc_hour
-from scorehall.operators import sheets
+from scorehall.operators.sheets import parse_sheets
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
 from scorehall.streaming.runner import start_stream, stored_for
 
 _KIND_COUNTS = {
-    "n_missing": sheets.MISSING,
-    "n_malformed": sheets.MALFORMED,
-    "n_arrays": sheets.ARRAY,
-    "n_other": sheets.OTHER_JSON,
+    "n_missing": json_values.MISSING,
+    "n_malformed": json_values.MALFORMED,
+    "n_arrays": json_values.ARRAY,
+    "n_other": json_values.OTHER_JSON,
 }
 
 PAYLOAD_HEALTH = Table(
@@ -50,7 +51,7 @@ def monitor_payloads(
     """Count in `PAYLOAD_HEALTH` the saves of each exam and UTC hour, by kind of payload."""
     by_kind = (F.count_if(F.col("payload_kind") == k).alias(n) for n, k in _KIND_COUNTS.items())
     counts = (
-        sheets.parse_sheets(saves)
+        parse_sheets(saves)
         .groupBy("exam_id", utc_hour("saved_at").alias("hour_start"))
         .agg(F.count("*").alias("n_saves"), *by_kind)
     )

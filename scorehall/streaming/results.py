@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorehall import keys, rules
 from scorehall.functions.numbers import comparable
+from scorehall.operators.joins import join_null_safe
 from scorehall.operators.ranking import top_ranked, with_shared_rank
 from scorehall.operators.refresh import accepted
 from scorehall.operators.schemes import in_schemes
-from scorehall.operators.scope import exam_ids_of, is_valid_request, join_null_safe, of_known_users
+from scorehall.operators.scope import exam_ids_of, is_valid_request, of_known_users
 from scorehall.operators.scoring import score_by_counters
 from scorehall.operators.versions import latest_submissions
 from scorehall.plans.refresh import (

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorehall.functions.json_values import allow_repeated_keys
-from scorehall.operators.scope import exam_ids_of, join_null_safe
+from scorehall.operators.joins import join_null_safe
+from scorehall.operators.scope import exam_ids_of
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
 
@@ -41,8 +41,6 @@ def start_stream(
             apply_batch(batch)
             store.progress[name] = batch_id
 
-    # Batches run in a copy of the session that is taken when the stream starts.
-    allow_repeated_keys(store.spark)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
