@@ -18,13 +18,14 @@ class Folder:
         """The path of an entry of the folder."""
         return f"{self.path}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder has this entry."""
-        return self._fs.exists(self._resolve(name))
+    def has_file(self, name: str) -> bool:
+        """Whether this entry exists and is a file."""
+        return self._fs.isFile(self._resolve(name))
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones."""
-        entries = self._fs.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else []
+        path = self._resolve(subfolder)
+        entries = self._fs.listStatus(path) if self._fs.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.operators.scope import ExamIds, is_in_exams
+from scorehall.sources.files import Folder
 from scorehall.sources.tables import Table
 
 
@@ -17,7 +18,7 @@ class Source(ABC):
 
     def read(self, table: Table, exam_ids: ExamIds | None = None) -> DataFrame:
         """A table, or only the given exams of it. The filter is pushed into the scan."""
-        rows = self._open(table, exam_ids)
+        rows = self._open(table, exam_ids).selectExpr(*table.columns)
         return rows if exam_ids is None else rows.where(is_in_exams(exam_ids))
 
     def stream(self, table: Table) -> DataFrame:
@@ -39,10 +40,11 @@ class ParquetSource(Source):
 
     def stream(self, table: Table) -> DataFrame:
         """A table's files as a stream, in micro-batches of up to `max_batch_bytes`."""
-        reader = self.spark.readStream.schema(table.schema)
-        # A streaming path must be a folder or a pattern, and a table may be a single file.
-        pattern = f"{self.path}/{{{table.name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(pattern)
+        name = f"{table.name}.parquet"
+        # A stream can't be given a single file, but it can be given a pattern that matches one.
+        pattern = f"{{{name}}}" if Folder(self.spark, self.path).has_file(name) else name
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.schema(table.schema).parquet(f"{self.path}/{pattern}")
 
     def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")

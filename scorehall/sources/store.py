@@ -196,9 +196,9 @@ class ResultStore(Source):
         if not folders:
             return table.empty(self.spark)
         rows = self._scan(table, "rows", folders)
-        if entry.replaced:
-            rows = _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
-        return rows.selectExpr(*table.columns)
+        if not entry.replaced:
+            return rows
+        return _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
 
     @contextmanager
     def _changing(self, table: Table) -> Iterator[_Entry]:
@@ -213,7 +213,7 @@ class ResultStore(Source):
         if draft := self._draft.get():
             return draft
         number = self._published
-        while self.root.exists(_manifest_name(number + 1)):
+        while self.root.has_file(_manifest_name(number + 1)):
             number += 1
         self._published = number
         if not number:
