@@ -108,12 +108,17 @@ def orphan_audit(source: Source) -> DataFrame:
 
 
 def recover_hidden_sheets(submissions: DataFrame) -> DataFrame:
-    """The sheets whose last save gives no answer although an earlier one does, and which one."""
-    saves = submissions.dropna(subset=keys.SHEET)
+    """The sheets whose last save gives no answer although an earlier one does, and which one.
+
+    Most sheets are saved once and so hide nothing. Only the others are parsed.
+    """
+    save_counts = submissions.dropna(subset=keys.SHEET).groupBy(keys.SHEET).count()
+    resaved = materialize(save_counts.where("count > 1"))
+    saves = with_answer_count(join_hot_keys(submissions, resaved, keys.SHEET, "left_semi"))
+    saves = materialize(saves.select(*keys.SHEET, "submission_id", "n_answers"))
     usable_id = F.when(F.col("n_answers") > 0, F.col("submission_id"))
-    hidden = materialize(
-        with_answer_count(saves)
-        .groupBy("exam_id", "user_id", "subject_id")
+    hidden = (
+        saves.groupBy("exam_id", "user_id", "subject_id")
         .agg(
             F.max("submission_id").alias("latest_id"),
             F.max(usable_id).alias("restore_id"),
@@ -121,7 +126,7 @@ def recover_hidden_sheets(submissions: DataFrame) -> DataFrame:
         )
         .where(F.col("restore_id") < F.col("latest_id"))
     )
-    histories = join_hot_keys(saves, hidden, keys.SHEET)
+    histories = join_hot_keys(saves.drop("n_answers"), hidden, keys.SHEET)
     skipped = histories.where(F.col("submission_id") > F.col("restore_id"))
     return skipped.groupBy(hidden.columns).agg(F.count("*").alias("saves_skipped"))
 

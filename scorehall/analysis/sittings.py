@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys
+from scorehall.functions.marking import weighted_points
 from scorehall.operators.scope import in_exams, of_known_users
-from scorehall.operators.scoring import weighted_points
 from scorehall.operators.sheets import with_answer_count
 from scorehall.operators.versions import latest_submissions, latest_verdicts
 from scorehall.operators.weights import merge_weights, question_counts, weight_coverage

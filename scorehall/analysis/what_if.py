@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
-from scorehall.functions.marking import matches_key, verdict
+from scorehall.functions.marking import (
+    matches_key,
+    status_total,
+    subjects_taken,
+    verdict,
+    weighted_points,
+)
 from scorehall.functions.numbers import comparable
 from scorehall.functions.text import is_filled, same_text
 from scorehall.operators.boards import best_totals
 from scorehall.operators.ranking import with_shared_rank
 from scorehall.operators.schemes import exams_marked_as, with_scheme
 from scorehall.operators.scope import in_exams, of_known_users
-from scorehall.operators.scoring import status_total, subjects_taken, weighted_points
 from scorehall.operators.versions import latest_answer_facts, latest_verdicts
 from scorehall.operators.weights import merge_weights, question_weights, weight_coverage
 from scorehall.sources.scratch import materialize

@@ -1,9 +1,10 @@
-"""What a single answer or sheet is worth."""
+"""What answers and sheets are worth, and how each scheme turns that into a total."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scorehall import rules
+from scorehall.functions.numbers import clamp, stable_sum
 from scorehall.functions.text import is_filled, same_text
 
 
@@ -37,6 +38,62 @@ def marks() -> Column:
     return F.when(same_text("answer", "answer_key"), reward).otherwise(penalty)
 
 
+def counter_points(subject_id: str) -> Column:
+    """What a sheet's `n_correct` and `n_wrong` earn under `scheme`. A null counter is 0."""
+    n_correct = F.coalesce("n_correct", F.lit(0)).cast("bigint")
+    n_wrong = F.coalesce("n_wrong", F.lit(0)).cast("bigint")
+    with_penalty = n_correct * rules.CORRECT_MARKS + n_wrong * rules.WRONG_MARKS
+    return (
+        F.when(F.col("scheme") == rules.SIMAK_UI, with_penalty)
+        .when(F.col(subject_id) == rules.POINTS_SUBJECT_ID, n_correct)
+        .otherwise(n_correct * rules.CIVIL_SERVICE_POINTS)
+    )
+
+
+def weighted_points(counts: Column, weight: str = "weight") -> Column:
+    """Aggregate to the points of the answers for which `counts` holds. A null weight adds 0."""
+    return stable_sum(F.when(counts, F.col(weight) * rules.POINTS_PER_WEIGHT))
+
+
+def subjects_taken() -> Column:
+    """Aggregate answers to known questions to `n_subjects`, which their exam's paper bounds."""
+    return F.size(F.collect_set("subject_id")).alias("n_subjects")
+
+
+def counter_total() -> Column:
+    """A candidate's total under `scheme` from their summed `counter_points`."""
+    points = F.col("counter_points")
+    scaled = clamp(points / rules.SIMAK_UI_FULL_MARKS * rules.TOP_SCORE, 0, rules.TOP_SCORE)
+    return F.when(F.col("scheme") == rules.SIMAK_UI, scaled).otherwise(points)
+
+
+def key_total() -> Column:
+    """A candidate's total from their summed `marks`. It isn't clamped, so it can be negative."""
+    return F.col("marks") / rules.UM_UGM_FULL_MARKS * rules.TOP_SCORE
+
+
+def status_total(n_correct: str, points: str, average_umptkin: bool = True) -> Column:
+    """A candidate's total under `scheme` from their correct answers and weighted points.
+
+    With `average_umptkin`, UMPTKIN points are divided by the `n_subjects` that the candidate took.
+    Without it they are divided by the fixed number of subjects, as weighted points always are.
+    """
+    total = F.when(F.col("scheme") == rules.TKA, F.col(n_correct) * rules.TKA_POINTS)
+    if average_umptkin:
+        total = total.when(F.col("scheme") == rules.UMPTKIN, F.col(points) / F.col("n_subjects"))
+    return total.otherwise(F.col(points) / rules.SUBJECTS_PER_EXAM)
+
+
+def shown_track() -> Column:
+    """The track on a result under `scheme`, given the candidate's resolved `track` or null."""
+    return (
+        F.when(F.col("scheme") == rules.SIMAK_UI, rules.COUNTER_TRACK)
+        .when(F.col("track").isNotNull(), F.col("track"))
+        .when(F.col("scheme") == rules.CIVIL_SERVICE, rules.COUNTER_TRACK)
+        .otherwise(rules.DEFAULT_TRACK)
+    )
+
+
 def option_number(column: str) -> Column:
     """0 to 4 for a text that is exactly one of the option letters in either case, else null."""
     is_option = F.col(column).isin(*rules.OPTIONS, *rules.OPTIONS.lower())

@@ -5,14 +5,17 @@ subject must be known in every scheme, UM UGM counts all tracks, UMPTKIN is divi
 exam, and missing weights aren't computed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
+from scorehall.functions import marking
+from scorehall.functions.numbers import stable_sum
+from scorehall.functions.text import greatest_text
 from scorehall.operators.schemes import with_scheme
 from scorehall.operators.scope import is_valid_request
-from scorehall.operators.scoring import score_by_counters, score_by_key, score_by_status
-from scorehall.operators.sheets import read_candidate_cells
+from scorehall.operators.scoring import mark_answers
+from scorehall.operators.sheets import is_first_cell, read_candidate_cells
 from scorehall.operators.versions import with_new_ids
 
 # Outcomes of a request.
@@ -30,14 +33,14 @@ def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
     unique and higher for a later element. An element may name another sheet's subject, so a
     candidate's sheets are brought together first, which is cheaper than shuffling their elements.
     """
-    sent_order = ["submission_id", "element_no"]
-    versions = Window.partitionBy(keys.ANSWER).orderBy(sent_order)
+    as_sent = ["submission_id", "element_no"]
+    versions = Window.partitionBy(keys.ANSWER).orderBy(as_sent)
     cells = read_candidate_cells(latest_sheets.repartition(*keys.SITTING))
     cells = cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
-    return with_new_ids(cells, "version_no", 0, keys.SITTING, ["subject_id", "item_no", *sent_order])
+    return with_new_ids(cells, "version_no", 0, keys.SITTING, ["subject_id", "item_no", *as_sent])
 
 
-def refresh_outcomes(
+def score_incremental(
     requests: DataFrame,
     cells: DataFrame,
     exams: DataFrame,
@@ -45,67 +48,77 @@ def refresh_outcomes(
     subjects: DataFrame,
     candidates: DataFrame,
 ) -> DataFrame:
-    """The `scheme` and `outcome` of each requested exam and user.
+    """The `scheme`, `outcome`, `track` and `total` of each requested exam and user.
 
-    `cells` is the result of `read_candidate_cells` on their latest sheets.
+    All four come from one pass over the versioned `cells` of the requesters' latest sheets. Track
+    and total are null unless the outcome is ok.
     """
-    scorable = _scorable(questions, subjects).select(*keys.QUESTION, F.lit(True).alias("scorable"))
-    is_element = F.col("element_no").isNotNull()
-    is_unusable = is_element & (F.col("subject_id").isNull() | F.col("item_no").isNull())
-    findings = (
-        cells.join(scorable, keys.QUESTION, "left")
-        .groupBy(keys.SITTING)
-        .agg(
-            F.bool_or(is_element).alias("has_elements"),
-            F.bool_or(F.col("reason").isNotNull()).alias("has_faulty_sheet"),
-            F.bool_or(is_unusable).alias("has_unusable"),
-            F.bool_or("scorable").alias("has_scorable"),
-        )
-    )
+    marked = mark_answers(with_scheme(cells, exams), questions, subjects, keep_unknown=True)
     accounts = candidates.select("user_id", F.lit(True).alias("has_account"))
-    needs_answers = ~F.col("scheme").isin(*rules.SCORED_BY_COUNTERS)
-    outcome = (
-        F.when(~is_valid_request(), INVALID_REQUEST)
-        .when(~F.col("has_elements") & F.col("has_faulty_sheet"), INVALID_DATA)
-        .when(~F.col("has_elements"), NOT_ATTEMPTED)
-        .when(F.col("has_unusable"), INVALID_DATA)
-        .when(needs_answers & ~F.col("has_scorable"), NOT_ATTEMPTED)
-        .when(~F.col("has_account"), USER_NOT_FOUND)
-        .otherwise(OK)
+    total = (
+        F.when(_by_counters(), marking.counter_total())
+        .when(F.col("scheme").isin(*rules.SCORED_BY_KEY), marking.key_total())
+        .otherwise(marking.status_total("n_correct", "points", average_umptkin=False))
     )
+    is_ok = F.col("outcome") == OK
     return (
         with_scheme(requests.select(keys.SITTING).distinct(), exams)
-        .join(findings, keys.SITTING, "left")
+        .join(_tally(marked), keys.SITTING, "left")
         .join(accounts, "user_id", "left")
-        .fillna(False)
-        .select("exam_id", "user_id", "scheme", outcome.alias("outcome"))
+        .withColumn("outcome", _outcome())
+        .withColumns({"track": F.when(is_ok, marking.shown_track()), "total": F.when(is_ok, total)})
+        .select("exam_id", "user_id", "scheme", "outcome", "track", "total")
     )
 
 
-def score_incremental(
-    sheets: DataFrame, cells: DataFrame, exams: DataFrame, questions: DataFrame, subjects: DataFrame
-) -> DataFrame:
-    """Score the owners of the latest `sheets` from their versioned cells and the stored weights."""
-    answers = cells.where("is_latest")
-    questions = _scorable(questions, subjects)
-    return (
-        score_by_counters(sheets, exams)
-        .unionByName(score_by_status(answers, exams, questions, average_umptkin=False))
-        .unionByName(score_by_key(answers, exams, questions, subjects, own_track_only=False))
-    )
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """The rows whose outcome is ok, without that column."""
+    return outcomes.where(F.col("outcome") == OK).drop("outcome")
 
 
-def with_scores(outcomes: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add `track` and `total` to the outcomes. They are null unless the outcome is ok."""
-    is_ok = F.col("outcome") == OK
-    granted = {name: F.when(is_ok, F.col(name)) for name in ("track", "total")}
-    return outcomes.join(scores, ["exam_id", "user_id"], "left").withColumns(granted)
+def rejected(outcomes: DataFrame) -> DataFrame:
+    """The rows whose outcome is anything but ok."""
+    return outcomes.where(F.col("outcome") != OK)
+
+
+def _tally(marked_cells: DataFrame) -> DataFrame:
+    """Per candidate and exam, all that the outcome and the total of any scheme depend on."""
+    is_scored = F.col("is_latest") & F.col("marks").isNotNull()
+    is_correct = is_scored & marking.is_correct()
+    counts = {
+        "n_elements": F.count("element_no"),
+        "n_usable": F.count_if(F.col("subject_id").isNotNull() & F.col("item_no").isNotNull()),
+        "n_faulty": F.count("reason"),
+        "n_scorable": F.count("marks"),
+        "n_correct": F.count_if(is_correct),
+        "marks": F.sum(F.when(is_scored, F.col("marks"))),
+        "counter_points": F.sum(F.when(is_first_cell(), marking.counter_points("sheet_subject_id"))),
+    }
+    track = F.when(_by_counters(), F.col("sheet_track")).when(is_scored, F.col("track"))
+    per_track = marked_cells.groupBy(*keys.SITTING, track.alias("track")).agg(
+        marking.weighted_points(is_correct).alias("points"),
+        *(count.alias(name) for name, count in counts.items()),
+    )
+    return per_track.groupBy(keys.SITTING).agg(
+        greatest_text("track").alias("track"),
+        stable_sum(F.col("points")).alias("points"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
 
 
-def accepted(outcomes: DataFrame) -> DataFrame:
-    """The rows whose outcome is ok, without that column."""
-    return outcomes.where(F.col("outcome") == OK).drop("outcome")
+def _outcome() -> Column:
+    """The first reason to reject a request, or ok. Faulty sheets beside good ones are no reason."""
+    has_nothing = F.coalesce("n_elements", F.lit(0)) == 0
+    return (
+        F.when(~is_valid_request(), INVALID_REQUEST)
+        .when(has_nothing & (F.col("n_faulty") > 0), INVALID_DATA)
+        .when(has_nothing, NOT_ATTEMPTED)
+        .when(F.col("n_usable") < F.col("n_elements"), INVALID_DATA)
+        .when(~_by_counters() & (F.col("n_scorable") == 0), NOT_ATTEMPTED)
+        .when(F.col("has_account").isNull(), USER_NOT_FOUND)
+        .otherwise(OK)
+    )
 
 
-def _scorable(questions: DataFrame, subjects: DataFrame) -> DataFrame:
-    return questions.join(subjects, "subject_id", "left_semi")
+def _by_counters() -> Column:
+    return F.col("scheme").isin(*rules.SCORED_BY_COUNTERS)

@@ -30,11 +30,6 @@ def with_scheme(rows: DataFrame, exams: DataFrame) -> DataFrame:
 
 
 def in_schemes(rows: DataFrame, exams: DataFrame, schemes: Collection[str]) -> DataFrame:
-    """The rows whose exam follows one of the schemes. An exam that isn't listed is weighted.
-
-    As a semi or anti join, the restriction moves below any shuffle that produced `rows`.
-    """
-    if rules.WEIGHTED not in schemes:
-        return rows.join(exams_marked_as(exams, schemes), "exam_id", "left_semi")
-    others = set(rules.SCHEME_OF_TYPE.values()) - set(schemes)
-    return rows.join(exams_marked_as(exams, sorted(others)), "exam_id", "left_anti")
+    """The rows of the listed exams that follow one of the schemes, with their `scheme`."""
+    wanted = classify_exams(exams).where(F.col("scheme").isin(*schemes))
+    return rows.join(wanted.select("exam_id", "scheme"), "exam_id")

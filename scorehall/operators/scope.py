@@ -13,6 +13,8 @@ ExamIds = Collection[int | None]
 # Exam ids are the parameters of a job: they name its folders and filter its scans.
 MAX_EXAMS_PER_JOB = 100_000
 
+_MAX_IDS_IN_SCAN = 500
+
 
 def exam_ids_of(rows: DataFrame) -> list[int | None]:
     """The distinct exam ids of `rows`. Too many for one job is an error, never a partial list."""
@@ -24,9 +26,7 @@ def exam_ids_of(rows: DataFrame) -> list[int | None]:
 
 def is_in_exams(exam_ids: ExamIds) -> Column:
     """Whether a row belongs to one of the exams. It is never null, so it can be negated."""
-    listed = ", ".join(f"{int(exam_id)}L" for exam_id in exam_ids if exam_id is not None)
-    inside = F.expr(f"exam_id IS NOT NULL AND exam_id IN ({listed})" if listed else "false")
-    return inside | F.col("exam_id").isNull() if None in exam_ids else inside
+    return _is_among("exam_id", exam_ids)
 
 
 def in_exams(rows: DataFrame, exams: DataFrame) -> DataFrame:
@@ -40,11 +40,25 @@ def is_valid_request() -> Column:
 
 
 def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the (exam, user) pairs that valid `requests` name, however often they do."""
+    """The rows of the (exam, user) pairs that valid `requests` name, however often they do.
+
+    If the pairs are few, their ids are also pushed into the scan, so that one candidate's refresh
+    doesn't read everyone's sheets.
+    """
     sittings = requests.where(is_valid_request()).select(keys.SITTING).distinct()
+    few = sittings.take(_MAX_IDS_IN_SCAN + 1)
+    if len(few) <= _MAX_IDS_IN_SCAN:
+        for column in keys.SITTING:
+            rows = rows.where(_is_among(column, {sitting[column] for sitting in few}))
     return join_hot_keys(rows, sittings, keys.SITTING, "left_semi")
 
 
 def of_known_users(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     """The rows whose user still has an account."""
     return rows.join(candidates.select("user_id"), "user_id", "left_semi").select(rows.columns)
+
+
+def _is_among(column: str, ids: Collection[int | None]) -> Column:
+    listed = ", ".join(f"{int(value)}L" for value in ids if value is not None)
+    inside = F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false")
+    return inside | F.col(column).isNull() if None in ids else inside

@@ -1,132 +1,90 @@
-"""Score candidates under the six marking schemes.
+"""Score candidates by the rules of a full run, under the six marking schemes.
 
 A scheme trusts exactly one notion of "correct": the counters sent with a sheet, the status sent
 with an answer, or the answer key. There is one scorer for each notion. Each picks its own exams
-from its input and returns `SCORE_COLUMNS`, one row per exam and candidate.
+from its input and returns the `track` and `total` of every candidate in them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
-from scorehall.functions.marking import is_aptitude, is_correct, marks
-from scorehall.functions.numbers import clamp, stable_sum
-from scorehall.functions.text import is_filled
-from scorehall.operators.schemes import in_schemes, with_scheme
+from scorehall.functions import marking
+from scorehall.functions.numbers import stable_sum
+from scorehall.functions.text import greatest_text, is_filled
+from scorehall.operators.schemes import in_schemes
 from scorehall.operators.scope import of_known_users
-from scorehall.operators.tracks import resolved_track
 
-SCORE_COLUMNS = ["exam_id", "user_id", "track", "total"]
+_SITTING = [*keys.SITTING, "scheme"]
 
 
 def score_by_counters(latest_sheets: DataFrame, exams: DataFrame) -> DataFrame:
     """Score civil service and SIMAK UI exams. Payloads aren't read, so broken sheets count."""
-    n_correct = F.coalesce("n_correct", F.lit(0)).cast("bigint")
-    n_wrong = F.coalesce("n_wrong", F.lit(0)).cast("bigint")
-    holds_points = F.col("subject_id") == rules.POINTS_SUBJECT_ID
-    points = n_correct * F.when(holds_points, 1).otherwise(rules.CIVIL_SERVICE_POINTS)
-    sums = (
-        in_schemes(latest_sheets, exams, rules.SCORED_BY_COUNTERS)
-        .groupBy(keys.SITTING)
-        .agg(
-            resolved_track(rules.COUNTER_TRACK),
-            F.sum(points).alias("points"),
-            F.sum(n_correct * rules.CORRECT_MARKS + n_wrong * rules.WRONG_MARKS).alias("marks"),
-        )
-    )
-    is_civil_service = F.col("scheme") == rules.CIVIL_SERVICE
-    simak_total = clamp(_scaled(F.col("marks"), rules.SIMAK_UI_FULL_MARKS), 0, rules.TOP_SCORE)
-    return with_scheme(sums, exams).select(
-        "exam_id",
-        "user_id",
-        F.when(is_civil_service, F.col("track")).otherwise(rules.COUNTER_TRACK).alias("track"),
-        F.when(is_civil_service, F.col("points")).otherwise(simak_total).alias("total"),
+    sittings = in_schemes(latest_sheets, exams, rules.SCORED_BY_COUNTERS).groupBy(_SITTING)
+    sums = sittings.agg(
+        greatest_text("track").alias("track"),
+        F.sum(marking.counter_points("subject_id")).alias("counter_points"),
     )
+    return _scores(sums, marking.counter_total())
 
 
-def score_by_status(
-    latest_answers: DataFrame,
-    exams: DataFrame,
-    questions: DataFrame,
-    average_umptkin: bool = True,
-) -> DataFrame:
-    """Score weighted, UMPTKIN and TKA exams from the answers to known questions.
-
-    With `average_umptkin`, UMPTKIN points are divided by the subjects that the candidate took.
-    Without it they are divided by the fixed number of subjects, as weighted points always are.
-    """
-    answers = in_schemes(latest_answers, exams, rules.SCORED_BY_STATUS)
-    # Grouping by track first keeps text out of the aggregates on the large input, so it isn't sorted.
+def score_by_status(latest_answers: DataFrame, exams: DataFrame, questions: DataFrame) -> DataFrame:
+    """Score weighted, UMPTKIN and TKA exams from the answers to known questions."""
+    # Grouping by track first keeps text out of the large aggregation, which then needs no sort.
     per_subject = (
-        answers.join(questions, keys.QUESTION)
-        .groupBy(*keys.SHEET, "track")
+        in_schemes(latest_answers, exams, rules.SCORED_BY_STATUS)
+        .join(questions, keys.QUESTION)
+        .groupBy(*_SITTING, "subject_id", "track")
         .agg(
-            F.count_if(is_correct()).alias("n_correct"),
-            weighted_points(is_correct()).alias("points"),
+            F.count_if(marking.is_correct()).alias("n_correct"),
+            marking.weighted_points(marking.is_correct()).alias("points"),
         )
     )
-    sums = per_subject.groupBy(keys.SITTING).agg(
-        resolved_track(),
+    sums = per_subject.groupBy(_SITTING).agg(
+        greatest_text("track").alias("track"),
         F.sum("n_correct").alias("n_correct"),
         stable_sum(F.col("points")).alias("points"),
-        subjects_taken(),
+        marking.subjects_taken(),
     )
-    total = status_total("n_correct", "points", average_umptkin)
-    return with_scheme(sums, exams).withColumn("total", total).select(SCORE_COLUMNS)
-
-
-def weighted_points(counts: Column, weight: str = "weight") -> Column:
-    """Aggregate to the points of the answers for which `counts` holds. A null weight adds 0."""
-    return stable_sum(F.when(counts, F.col(weight) * rules.POINTS_PER_WEIGHT))
-
-
-def subjects_taken() -> Column:
-    """Aggregate answers to known questions to `n_subjects`, without a second shuffle."""
-    return F.size(F.collect_set("subject_id")).alias("n_subjects")
-
-
-def status_total(n_correct: str, points: str, average_umptkin: bool = True) -> Column:
-    """A candidate's total under `scheme`, from their correct answers, points and `n_subjects`."""
-    total = F.when(F.col("scheme") == rules.TKA, F.col(n_correct) * rules.TKA_POINTS)
-    if average_umptkin:
-        total = total.when(F.col("scheme") == rules.UMPTKIN, F.col(points) / F.col("n_subjects"))
-    return total.otherwise(F.col(points) / rules.SUBJECTS_PER_EXAM)
+    return _scores(sums, marking.status_total("n_correct", "points"))
 
 
 def mark_answers(
     answers: DataFrame, questions: DataFrame, subjects: DataFrame, keep_unknown: bool = False
 ) -> DataFrame:
-    """Add `aptitude` and `marks` to the answers whose question and subject are both known.
+    """Add `aptitude`, `marks` and the question to answers whose question and subject are known.
 
     With `keep_unknown` the other answers stay too, with null marks.
     """
     how = "left" if keep_unknown else "inner"
-    answer_keys = questions.select(*keys.QUESTION, "answer_key", F.lit(True).alias("is_question"))
-    kinds = subjects.select("subject_id", is_aptitude().alias("aptitude"))
+    kinds = subjects.select("subject_id", marking.is_aptitude().alias("aptitude"))
     is_known = F.col("is_question") & F.col("aptitude").isNotNull()
-    joined = answers.join(answer_keys, keys.QUESTION, how).join(kinds, "subject_id", how)
-    return joined.withColumn("marks", F.when(is_known, marks())).drop("is_question", "answer_key")
+    return (
+        answers.join(questions.withColumn("is_question", F.lit(True)), keys.QUESTION, how)
+        .join(kinds, "subject_id", how)
+        .withColumn("marks", F.when(is_known, marking.marks()))
+        .drop("is_question")
+    )
 
 
 def score_by_key(
-    latest_answers: DataFrame,
-    exams: DataFrame,
-    questions: DataFrame,
-    subjects: DataFrame,
-    own_track_only: bool = True,
+    latest_answers: DataFrame, exams: DataFrame, questions: DataFrame, subjects: DataFrame
 ) -> DataFrame:
-    """Score UM UGM exams against the key. Totals aren't clamped, so they can be negative.
+    """Score UM UGM exams against the key, counting only the candidate's resolved track.
 
-    With `own_track_only`, just the answers in the candidate's resolved track count.
+    Marks are summed for every track and the resolved one is picked afterwards, which spares a
+    second pass. Answers without marks have a say in the track, so a candidate may get no row.
     """
-    answers = in_schemes(latest_answers, exams, rules.SCORED_BY_KEY)
-    if own_track_only:
-        sums = _own_track_marks(mark_answers(answers, questions, subjects, keep_unknown=True))
-    else:
-        sittings = mark_answers(answers, questions, subjects).groupBy(keys.SITTING)
-        sums = sittings.agg(resolved_track(), F.sum("marks").alias("marks"))
-    total = _scaled(F.col("marks"), rules.UM_UGM_FULL_MARKS)
-    return sums.withColumn("total", total).select(SCORE_COLUMNS)
+    answers = in_schemes(latest_answers, exams, rules.SCORED_BY_KEY).where(is_filled("track"))
+    sums = (
+        mark_answers(answers, questions, subjects, keep_unknown=True)
+        .groupBy(*_SITTING, F.lower("track").alias("folded"))
+        .agg(F.max("track").alias("track"), F.sum("marks").alias("marks"))
+        .groupBy(_SITTING)
+        .agg(F.max_by(F.struct("track", "marks"), "folded").alias("own"))
+        .select(*_SITTING, "own.*")
+    )
+    return _scores(sums.dropna(subset="marks"), marking.key_total())
 
 
 def score_exams(
@@ -137,7 +95,7 @@ def score_exams(
     subjects: DataFrame,
     candidates: DataFrame,
 ) -> DataFrame:
-    """Score every known candidate by the rules of a full run, each exam under its own scheme."""
+    """Score every known candidate of the listed exams, each exam under its own scheme."""
     scores = (
         score_by_counters(latest_sheets, exams)
         .unionByName(score_by_status(latest_answers, exams, questions))
@@ -146,20 +104,6 @@ def score_exams(
     return of_known_users(scores, candidates)
 
 
-def _own_track_marks(marked: DataFrame) -> DataFrame:
-    """Sum marks per track and keep the resolved track's sum, which spares a second pass.
-
-    Answers without marks have a say in the track, so a candidate can be left with no marks at all.
-    """
-    per_track = (
-        marked.where(is_filled("track"))
-        .groupBy(*keys.SITTING, F.lower("track").alias("folded"))
-        .agg(F.max("track").alias("track"), F.sum("marks").alias("marks"))
-    )
-    own = F.max_by(F.struct("track", "marks"), "folded").alias("own")
-    sums = per_track.groupBy(keys.SITTING).agg(own).select(*keys.SITTING, "own.*")
-    return sums.dropna(subset="marks")
-
-
-def _scaled(earned: Column, full_marks: int) -> Column:
-    return earned / full_marks * rules.TOP_SCORE
+def _scores(sums: DataFrame, total: Column) -> DataFrame:
+    track = marking.shown_track()
+    return sums.select("exam_id", "user_id", track.alias("track"), total.alias("total"))

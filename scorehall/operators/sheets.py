@@ -110,22 +110,19 @@ def payload_stats(parsed_sheets: DataFrame, exams: DataFrame) -> DataFrame:
 def read_candidate_cells(sheets: DataFrame) -> DataFrame:
     """The cells of the sheets by the rules of a candidate's own refresh.
 
-    `subject_id` is the element's and `sheet_subject_id` the sheet's. `reason` and `elements_read`
-    describe the sheet's fault, if it has one.
+    `subject_id` is the element's. The sheet's own values are `sheet_subject_id` and `sheet_track`,
+    and `reason` and `elements_read` describe its fault, if it has one.
     """
     numbers = [rules.SUBJECT_FIELD, rules.ITEM_FIELD]
     parsed = _with_faults(parse_sheets(sheets, numbers, _TEXT_FIELDS, lenient=True))
     readable = F.coalesce(F.slice("elements", 1, F.col("elements_read")), "elements")
-    subjects = {
+    columns = {
         "sheet_subject_id": F.col("subject_id"),
+        "sheet_track": F.col("track"),
         "subject_id": whole_number(F.col("element")[rules.SUBJECT_FIELD], "bigint", lenient=True),
+        **_answer_columns(lenient=True),
     }
-    return _explode(parsed, readable, subjects | _answer_columns(lenient=True))
-
-
-def elements_in(candidate_cells: DataFrame) -> DataFrame:
-    """Every element that `read_candidate_cells` read, whether or not it is usable."""
-    return candidate_cells.where(F.col("element_no").isNotNull()).select(ELEMENT_COLUMNS)
+    return _explode(parsed, readable, columns)
 
 
 def faults_in(candidate_cells: DataFrame) -> DataFrame:
@@ -136,7 +133,7 @@ def faults_in(candidate_cells: DataFrame) -> DataFrame:
 
 def explode_candidate_answers(sheets: DataFrame) -> DataFrame:
     """One row per element before a sheet's first null, under the subject the element names."""
-    return elements_in(read_candidate_cells(sheets))
+    return read_candidate_cells(sheets).dropna(subset="element_no").select(ELEMENT_COLUMNS)
 
 
 def invalid_payloads(sheets: DataFrame) -> DataFrame:

@@ -1,30 +1,30 @@
 """Settle on one field of study per candidate and exam when their answers name several."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.functions.text import greatest_text, is_filled
 
 
-def resolved_track(default: str = rules.DEFAULT_TRACK) -> Column:
-    """Aggregate to the alphabetically last track named, which need not be the most frequent."""
-    return F.coalesce(greatest_text("track"), F.lit(default)).alias("track")
-
-
 def resolve_tracks(latest_answers: DataFrame) -> DataFrame:
-    """Each candidate's track in each exam, and whether it is only the default."""
+    """Each candidate's track in each exam, and whether it is only the default.
+
+    The track is the alphabetically last one named, which need not be the most frequent.
+    """
+    named = greatest_text("track")
+    track = F.coalesce(named, F.lit(rules.DEFAULT_TRACK))
     sittings = latest_answers.dropna(subset=keys.SITTING).groupBy("exam_id", "user_id")
-    return sittings.agg(resolved_track(), greatest_text("track").isNull().alias("defaulted"))
+    return sittings.agg(track.alias("track"), named.isNull().alias("defaulted"))
 
 
 def filter_to_track(latest_answers: DataFrame) -> DataFrame:
     """The answers that name their candidate's resolved track. Those that name none never do."""
-    last_track_first = Window.partitionBy(keys.SITTING).orderBy(F.lower("track").desc())
+    resolved = F.max(F.lower("track")).over(Window.partitionBy(keys.SITTING))
     return (
         latest_answers.dropna(subset=keys.SITTING)
         .where(is_filled("track"))
-        .withColumn("track_order", F.rank().over(last_track_first))
-        .where(F.col("track_order") == 1)
-        .drop("track_order")
+        .withColumn("is_own", F.lower("track") == resolved)
+        .where("is_own")
+        .drop("is_own")
     )

@@ -44,9 +44,10 @@ def preview_scores(
 ) -> DataFrame:
     """The scores that processing the exams would give, or publishing them if `ingest_first`."""
     answer_exams = exams_marked_as(exams, rules.SCORED_BY_ANSWERS)
+    counter_exams = exams_marked_as(exams, rules.SCORED_BY_COUNTERS)
     answers = (_ingested_answers if ingest_first else stored_answers)(tables, answer_exams)
     return score_exams(
-        latest_submissions(tables.read(SUBMISSIONS)),
+        latest_submissions(in_exams(tables.read(SUBMISSIONS), counter_exams)),
         answers,
         exams,
         weighted_questions(tables, exams, answers),

@@ -10,7 +10,7 @@ from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
 from scorehall.operators.scope import exam_ids_of, of_sittings
-from scorehall.operators.sheets import ELEMENT_COLUMNS, faults_in
+from scorehall.operators.sheets import faults_in
 from scorehall.operators.versions import latest_submissions
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
@@ -76,25 +76,24 @@ class Assessment:
         return rows.join(self.scores, keys.SITTING, "left_semi")
 
 
+def score_requests(tables: Source, requests: DataFrame, exams: DataFrame) -> DataFrame:
+    """The `scheme`, `outcome`, `track` and `total` of each requested pair, with nothing stored."""
+    cells = refresh.read_versioned_cells(_requested_sheets(tables, requests))
+    return _score(tables, requests, cells, exams)
+
+
 def assess_requests(
-    tables: Source,
-    requests: DataFrame,
-    exams: DataFrame,
-    sheets: DataFrame | None = None,
+    tables: Source, requests: DataFrame, exams: DataFrame, sheets: DataFrame | None = None
 ) -> Assessment:
-    """Decide every request and score the accepted ones, without changing a table.
+    """Score the requests, and keep the parsed sheets so that they can be stored afterwards.
 
     `sheets` are the requesters' latest sheets, by default taken from the submissions table.
     """
     if sheets is None:
-        sheets = latest_submissions(of_sittings(tables.read(SUBMISSIONS), requests))
-    findings = ["is_latest", "version_no", "sheet_subject_id", "reason", "elements_read"]
-    cells = materialize(refresh.read_versioned_cells(sheets).select(*ELEMENT_COLUMNS, *findings))
-
-    papers = (exams, tables.read(QUESTIONS), tables.read(SUBJECTS))
-    outcomes = refresh.refresh_outcomes(requests, cells, *papers, tables.read(CANDIDATES))
-    scores = refresh.score_incremental(sheets, cells, *papers)
-    return Assessment(sheets, cells, materialize(refresh.with_scores(outcomes, scores)))
+        sheets = _requested_sheets(tables, requests)
+    cells = refresh.read_versioned_cells(sheets).drop("n_blank", "saved_at", "payload_kind")
+    cells = materialize(cells)
+    return Assessment(sheets, cells, materialize(_score(tables, requests, cells, exams)))
 
 
 def refresh_candidates(
@@ -117,7 +116,7 @@ def apply_assessment(store: ResultStore, assessment: Assessment, exam_year: int)
     with store.transaction():
         rankings, *_ = side_by_side(
             store.spark,
-            lambda: upsert_rankings(store, assessment, exam_year),
+            lambda: upsert_rankings(store, assessment.scores, exam_year),
             lambda: upsert_answers(store, assessment),
             lambda: store.upsert(REVIEW_SUBMISSIONS, sheets, assessment.scores),
             lambda: log_rejections(store, assessment),
@@ -138,19 +137,28 @@ def upsert_answers(store: ResultStore, assessment: Assessment) -> None:
 
 
 def upsert_rankings(
-    store: ResultStore, assessment: Assessment, exam_year: int = rules.EXAM_YEAR
+    store: ResultStore, scores: DataFrame, exam_year: int = rules.EXAM_YEAR
 ) -> DataFrame:
-    """Store and return one ranking row per accepted candidate. Other ranks aren't corrected."""
-    scores = assessment.scores
+    """Store and return a ranking row for each materialized score. Other ranks aren't corrected."""
     exam_ids = exam_ids_of(scores)
-    ranked = rank_refreshed(scores, store.read(RANKINGS, exam_ids))
-    rows = lookup_profiles(ranked, store.read(CANDIDATES), store.read(PROFILES))
-    store.upsert(RANKINGS, rows.withColumn("exam_year", F.lit(exam_year)), scores)
-    return assessment.of_accepted(store.read(RANKINGS, exam_ids))
+    with store.transaction():
+        ranked = rank_refreshed(scores, store.read(RANKINGS, exam_ids))
+        rows = lookup_profiles(ranked, store.read(CANDIDATES), store.read(PROFILES))
+        store.upsert(RANKINGS, rows.withColumn("exam_year", F.lit(exam_year)), scores)
+    return store.read(RANKINGS, exam_ids).join(scores, keys.SITTING, "left_semi")
 
 
 def log_rejections(store: ResultStore, assessment: Assessment) -> None:
     """Log each rejected pair with its unreadable sheets. Being accepted clears a pair's entry."""
-    rejected = assessment.results.where(F.col("outcome") != refresh.OK)
+    rejected = refresh.rejected(assessment.results)
     entries = rejected.join(faults_in(assessment.cells), keys.SITTING, "left")
     store.upsert(REJECTED_REFRESHES, entries, assessment.results)
+
+
+def _requested_sheets(tables: Source, requests: DataFrame) -> DataFrame:
+    return latest_submissions(of_sittings(tables.read(SUBMISSIONS), requests))
+
+
+def _score(tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame) -> DataFrame:
+    lookups = (tables.read(table) for table in (QUESTIONS, SUBJECTS, CANDIDATES))
+    return refresh.score_incremental(requests, cells, exams, *lookups)

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from scorehall import keys
 from scorehall.analysis import replay
 from scorehall.operators import boards, refresh
-from scorehall.operators.scope import of_sittings
-from scorehall.operators.sheets import read_candidate_cells
-from scorehall.operators.versions import latest_submissions
 from scorehall.plans import refresh as refresh_plan
 from scorehall.queries.inputs import Data, open_source, read_tables, scratch_store
 from scorehall.queries.scores import (
@@ -21,29 +18,24 @@ from scorehall.queries.scores import (
 from scorehall.queries.sheets import EXPLODE_CANDIDATE_ANSWERS_SQL, INVALID_PAYLOADS_SQL
 from scorehall.queries.weights import CLASSIFY_EXAMS_SQL
 from scorehall.sources.readers import Source
+from scorehall.sources.scratch import materialize
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
     EXAMS,
     PROFILES,
-    QUESTIONS,
     RANKINGS,
     REFRESH_REQUESTS,
-    SUBJECTS,
-    SUBMISSIONS,
 )
 
 
-def _assess(tables: Source) -> refresh_plan.Assessment:
-    return refresh_plan.assess_requests(tables, tables.read(REFRESH_REQUESTS), tables.read(EXAMS))
+def _results(tables: Source) -> DataFrame:
+    return refresh_plan.score_requests(tables, tables.read(REFRESH_REQUESTS), tables.read(EXAMS))
 
 
 def refresh_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """For each requested candidate, whether a result can be given, and if not why."""
-    requests, submissions = read_tables(spark, data, REFRESH_REQUESTS, SUBMISSIONS)
-    cells = read_candidate_cells(latest_submissions(of_sittings(submissions, requests)))
-    lookups = read_tables(spark, data, EXAMS, QUESTIONS, SUBJECTS, CANDIDATES)
-    return refresh.refresh_outcomes(requests, cells, *lookups).drop("scheme")
+    return _results(open_source(spark, data)).select("exam_id", "user_id", "outcome")
 
 
 _SCHEME_SQL = f"""coalesce(
@@ -76,7 +68,7 @@ _ACCEPTED_SQL = f"SELECT exam_id, user_id FROM ({REFRESH_OUTCOMES_SQL}) WHERE ou
 
 def score_incremental(spark: SparkSession, data: Data) -> DataFrame:
     """The requested candidates' scores, straight from their sheets by the single-candidate rules."""
-    return _assess(open_source(spark, data)).scores
+    return refresh.accepted(_results(open_source(spark, data)))
 
 
 SCORE_INCREMENTAL_SQL = f"""
@@ -117,8 +109,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY institution DESC, provi
 def upsert_candidate_answers(spark: SparkSession, data: Data) -> DataFrame:
     """The answer table as stored after replacing the answers of the refreshed candidates."""
     store = scratch_store(spark, data)
+    requests, exams = store.read(REFRESH_REQUESTS), store.read(EXAMS)
     with store.transaction():
-        refresh_plan.upsert_answers(store, _assess(store))
+        refresh_plan.upsert_answers(store, refresh_plan.assess_requests(store, requests, exams))
     return store.read(ANSWER_LOG).drop("answer_id")
 
 
@@ -134,7 +127,7 @@ FROM ({EXPLODE_CANDIDATE_ANSWERS_SQL}) SEMI JOIN accepted USING (exam_id, user_i
 def upsert_candidate_rankings(spark: SparkSession, data: Data) -> DataFrame:
     """The ranking table as stored after upserting one row for each refreshed candidate."""
     store = scratch_store(spark, data)
-    written = refresh_plan.upsert_rankings(store, _assess(store))
+    written = refresh_plan.upsert_rankings(store, materialize(score_incremental(spark, store)))
     marks = written.select(*keys.SITTING, F.lit(True).alias("refreshed"))
     stored = store.read(RANKINGS).join(marks, ["exam_id", "user_id"], "left")
     return stored.fillna(False, "refreshed")
@@ -169,7 +162,8 @@ LEFT JOIN (SELECT * FROM ({UPSERT_CANDIDATE_RANKINGS_SQL}) WHERE refreshed) USIN
 def replay_refresh_ranks(spark: SparkSession, data: Data) -> DataFrame:
     """The rank that each request gets when requests are served in time order."""
     requests, rankings = read_tables(spark, data, REFRESH_REQUESTS, RANKINGS)
-    return replay.replay_refresh_ranks(requests, score_incremental(spark, data), rankings)
+    scores = materialize(score_incremental(spark, data))
+    return replay.replay_refresh_ranks(requests, scores, rankings)
 
 
 REPLAY_REFRESH_RANKS_SQL = f"""

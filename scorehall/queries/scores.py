@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall import rules
-from scorehall.operators import ranking, scoring, tracks
+from scorehall.operators import ranking, scoring, tracks, versions
 from scorehall.operators.schemes import exams_marked_as
 from scorehall.operators.scope import in_exams, of_known_users
 from scorehall.plans.preview import preview_scores, preview_weighted_scores
 from scorehall.queries.inputs import Data, open_source, read_table, read_tables
-from scorehall.queries.sheets import (
-    LATEST_ANSWERS_SQL,
-    LATEST_SUBMISSIONS_SQL,
-    latest_answers,
-    latest_submissions,
-)
+from scorehall.queries.sheets import LATEST_ANSWERS_SQL, LATEST_SUBMISSIONS_SQL, latest_answers
 from scorehall.queries.weights import CLASSIFY_EXAMS_SQL, UPDATE_QUESTION_WEIGHTS_SQL
 from scorehall.sources.scratch import materialize
-from scorehall.sources.tables import CANDIDATES, EXAMS, QUESTIONS, SUBJECTS
+from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, EXAMS, QUESTIONS, SUBJECTS, SUBMISSIONS
 
 GREATEST_TRACK_SQL = "first(track ORDER BY lower(track) DESC, track DESC) FILTER (track <> '')"
 WEIGHTED_POINTS_SQL = "coalesce(sum(weight * 100) FILTER (lower(status) = 'benar'), 0)"
@@ -109,9 +104,9 @@ SCORE_UMPTKIN_SQL = _scores_sql(
 
 def score_tka(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in TKA exams: five points per correct answer."""
-    questions, candidates = read_tables(spark, data, QUESTIONS, CANDIDATES)
+    answer_log, questions, candidates = read_tables(spark, data, ANSWER_LOG, QUESTIONS, CANDIDATES)
     exams = _exams_of(spark, data, rules.TKA)
-    answers = in_exams(latest_answers(spark, data), exams)
+    answers = versions.latest_answers(in_exams(answer_log, exams))
     return of_known_users(scoring.score_by_status(answers, exams, questions), candidates)
 
 
@@ -123,9 +118,9 @@ SCORE_TKA_SQL = _scores_sql(
 def score_um_ugm(spark: SparkSession, data: Data) -> DataFrame:
     """Scores in UM UGM exams: marks against the key, counting only the candidate's own track."""
     questions, subjects, candidates = read_tables(spark, data, QUESTIONS, SUBJECTS, CANDIDATES)
-    exams = read_table(spark, data, EXAMS)
-    scores = scoring.score_by_key(latest_answers(spark, data), exams, questions, subjects)
-    return of_known_users(scores, candidates)
+    exams = _exams_of(spark, data, rules.UM_UGM)
+    answers = versions.latest_answers(in_exams(read_table(spark, data, ANSWER_LOG), exams))
+    return of_known_users(scoring.score_by_key(answers, exams, questions, subjects), candidates)
 
 
 SCORE_UM_UGM_SQL = _scores_sql(
@@ -137,9 +132,10 @@ SCORE_UM_UGM_SQL = _scores_sql(
 
 
 def _score_by_counters(spark: SparkSession, data: Data, scheme: str) -> DataFrame:
+    submissions, candidates = read_tables(spark, data, SUBMISSIONS, CANDIDATES)
     exams = _exams_of(spark, data, scheme)
-    scores = scoring.score_by_counters(latest_submissions(spark, data), exams)
-    return of_known_users(scores, read_table(spark, data, CANDIDATES))
+    sheets = versions.latest_submissions(in_exams(submissions, exams))
+    return of_known_users(scoring.score_by_counters(sheets, exams), candidates)
 
 
 def score_civil_service(spark: SparkSession, data: Data) -> DataFrame:

@@ -52,8 +52,8 @@ THEN payload END
 
 def payload_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Per listed exam, its latest sheets, how many are valid JSON and whether it can be ingested."""
-    exams = read_table(spark, data, EXAMS)
-    latest = in_exams(latest_submissions(spark, data), exams)
+    exams, submissions = read_tables(spark, data, EXAMS, SUBMISSIONS)
+    latest = versions.latest_submissions(in_exams(submissions, exams))
     return sheets.payload_stats(sheets.parse_sheets(latest), exams)
 
 

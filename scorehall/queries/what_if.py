@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorehall import rules
 from scorehall.analysis import what_if
+from scorehall.operators.refresh import accepted
 from scorehall.operators.schemes import exams_marked_as
 from scorehall.operators.scope import in_exams
 from scorehall.plans.preview import preview_scores
-from scorehall.plans.refresh import assess_requests
+from scorehall.plans.refresh import score_requests
 from scorehall.queries.inputs import Data, open_source, read_tables
 from scorehall.queries.jobs import PUBLISH_RESULTS_SQL
 from scorehall.queries.refresh import SCORE_INCREMENTAL_SQL
@@ -55,9 +56,9 @@ def batch_refresh_disagreement(spark: SparkSession, data: Data) -> DataFrame:
     source = open_source(spark, data)
     # Counters are scored alike both ways, so only the other exams can differ.
     exams = exams_marked_as(source.read(EXAMS), rules.SCORED_BY_ANSWERS)
-    refreshed = assess_requests(source, in_exams(source.read(REFRESH_REQUESTS), exams), exams)
+    refreshed = score_requests(source, in_exams(source.read(REFRESH_REQUESTS), exams), exams)
     published = preview_scores(source, exams, ingest_first=True)
-    return what_if.score_disagreements(refreshed.scores, published)
+    return what_if.score_disagreements(accepted(refreshed), published)
 
 
 BATCH_REFRESH_DISAGREEMENT_SQL = f"""

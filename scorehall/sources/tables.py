@@ -47,7 +47,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
         nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items())
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        return spark.range(1).selectExpr(*nulls).where("false")
 
 
 ANSWER_TYPES = {

@@ -1,6 +1,6 @@
 """Keep the flat answers and the question weights current."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,7 +64,6 @@ def ingest_saves(store: ResultStore, saves: DataFrame, interval: str | None = No
     def apply_batch(batch: DataFrame) -> None:
         newest = batch.groupBy(keys.SHEET).agg(F.max("submission_id").alias("submission_id"))
         versions = newer_than_stored(store, SHEET_VERSIONS, materialize(newest))
-        versions = materialize(SHEET_VERSIONS.conform(versions))
         current = latest_submissions(batch.join(versions, "submission_id", "left_semi"))
         cells = sheets.read_cells(current).select(*sheets.ELEMENT_COLUMNS, "payload_kind")
         cells = materialize(cells)
@@ -91,23 +90,9 @@ def track_question_weights(
         questions = store.read(QUESTIONS)
         known = batch.join(questions, keys.QUESTION, "left_semi")
         arrived = latest_answer_facts(known, answer_id=F.col("answer_id"), verdict=verdict())
-        revised = newer_than_stored(store, ANSWER_VERDICTS, materialize(arrived))
-        new, old = F.col("verdict"), F.col("previous.verdict")
-        changes = materialize(
-            revised.select(
-                *ANSWER_VERDICTS.columns,
-                (_one_if(new) - _one_if(old)).alias("correct"),
-                (_one_if(new.isNotNull()) - _one_if(old.isNotNull())).alias("attempts"),
-            )
-        )
-        store.upsert(ANSWER_VERDICTS, changes)
-
-        counts = (
-            store.read(QUESTION_STATISTICS)
-            .unionByName(changes, allowMissingColumns=True)
-            .groupBy(keys.QUESTION)
-            .agg(F.sum("correct").alias("correct"), F.sum("attempts").alias("attempts"))
-        )
+        revised = newer_than_stored(store, ANSWER_VERDICTS, materialize(arrived), "verdict")
+        counts = _revise_counts(store.read(QUESTION_STATISTICS), revised)
+        store.upsert(ANSWER_VERDICTS, revised)
         store.replace_all(QUESTION_STATISTICS, with_weights(question_difficulty(questions, counts)))
 
     return start_stream(store, "track_question_weights", answers, apply_batch, interval)
@@ -117,9 +102,15 @@ def _unreadable(saves: DataFrame, cells: DataFrame) -> DataFrame:
     """The saves without valid JSON. Those that `cells` shows to be valid aren't parsed again."""
     is_valid = sheets.is_valid_json()
     valid = cells.where(is_valid & sheets.is_first_cell())
-    doubtful = saves.join(valid, "submission_id", "left_anti").dropDuplicates(["submission_id"])
-    return UNREADABLE_SAVES.conform(sheets.parse_sheets(doubtful).where(~is_valid))
-
-
-def _one_if(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+    doubtful = sheets.parse_sheets(saves.join(valid, "submission_id", "left_anti"))
+    return UNREADABLE_SAVES.conform(doubtful.where(~is_valid)).dropDuplicates(["submission_id"])
+
+
+def _revise_counts(counts: DataFrame, revised: DataFrame) -> DataFrame:
+    """Add each revised answer's verdict to its question's counts, and take off the previous one."""
+    changes = revised.groupBy(keys.QUESTION).agg(
+        (F.count_if("verdict") - F.count_if("previous_verdict")).alias("correct"),
+        (F.count("verdict") - F.count("previous_verdict")).alias("attempts"),
+    )
+    questions = changes.union(counts.select(changes.columns)).groupBy(keys.QUESTION)
+    return questions.agg(F.sum("correct").alias("correct"), F.sum("attempts").alias("attempts"))

@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorehall import keys, rules
+from scorehall.concurrency import side_by_side
 from scorehall.functions.numbers import comparable
 from scorehall.operators.joins import join_null_safe
 from scorehall.operators.ranking import top_ranked, with_shared_rank
-from scorehall.operators.refresh import accepted
+from scorehall.operators.refresh import accepted, rejected
 from scorehall.operators.schemes import in_schemes
 from scorehall.operators.scope import exam_ids_of, is_valid_request, of_known_users
 from scorehall.operators.scoring import score_by_counters
 from scorehall.operators.versions import latest_submissions
-from scorehall.plans.refresh import (
-    apply_assessment,
-    assess_requests,
-    log_rejections,
-    upsert_rankings,
-)
+from scorehall.plans import refresh
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import CANDIDATES, RANKINGS, SHEET_TYPES, Table
+from scorehall.sources.tables import CANDIDATES, RANKINGS, REFRESH_REQUESTS, SHEET_TYPES, Table
 from scorehall.streaming.runner import newer_than_stored, start_stream, stored_for
 
 LATEST_SHEETS = Table(
@@ -44,6 +40,7 @@ SERVED_REQUESTS = Table(
     },
     key=keys.SITTING,
 )
+REJECTED_REQUESTS = Table("rejected_requests", {**REFRESH_REQUESTS.types, "outcome": "string"})
 SHEET_COUNTERS = Table(
     "sheet_counters",
     {column: SHEET_TYPES[column] for column in [*keys.SHEET, "track", "n_wrong", "n_correct"]},
@@ -88,8 +85,8 @@ def refresh_on_save(
 
         sittings = arrived.select(keys.SITTING)
         sheets = stored_for(store, LATEST_SHEETS, sittings)
-        assessment = assess_requests(store, sittings, exams, sheets)
-        apply_assessment(store, assessment, exam_year)
+        assessment = refresh.assess_requests(store, sittings, exams, sheets)
+        refresh.apply_assessment(store, assessment, exam_year)
         store.upsert(LAST_OUTCOMES, assessment.results)
 
     return start_stream(store, "refresh_on_save", saves, apply_batch, interval)
@@ -113,19 +110,21 @@ def serve_requests(
     """Upsert the ranking row of each candidate who asks, and account for it in `SERVED_REQUESTS`.
 
     A candidate who polls is scored once per micro-batch, and a request sent twice counts once.
+    Requests that can't be served are logged in `REJECTED_REQUESTS`.
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        calls = batch.withColumnRenamed("requested_at", "last_requested_at")
-        calls = materialize(_add_up_requests(calls.withColumn("n_requests", F.lit(1))))
-        assessment = assess_requests(store, calls, exams)
-        upsert_rankings(store, assessment, exam_year)
-        log_rejections(store, assessment)
-
-        earlier = join_null_safe(store.read(SERVED_REQUESTS), calls, keys.SITTING, "left_semi")
-        so_far = _add_up_requests(calls.unionByName(earlier.select(calls.columns)))
-        served = join_null_safe(so_far, assessment.results, keys.SITTING, "inner")
-        store.upsert(SERVED_REQUESTS, served, calls)
+        calls = materialize(batch)
+        results = materialize(refresh.score_requests(store, calls, exams))
+        refused = join_null_safe(calls, rejected(results), keys.SITTING, "inner")
+        counts = _requests_so_far(calls, stored_for(store, SERVED_REQUESTS, results[keys.SITTING]))
+        served = join_null_safe(counts, results, keys.SITTING, "inner")
+        side_by_side(
+            store.spark,
+            lambda: refresh.upsert_rankings(store, accepted(results), exam_year),
+            lambda: store.append(REJECTED_REQUESTS, refused),
+            lambda: store.upsert(SERVED_REQUESTS, served, results),
+        )
 
     return start_stream(store, "serve_requests", requests.dropDuplicates(), apply_batch, interval)
 
@@ -164,8 +163,10 @@ def track_top_candidates(
     return start_stream(store, "track_top_candidates", counters, apply_batch, interval)
 
 
-def _add_up_requests(calls: DataFrame) -> DataFrame:
-    return calls.groupBy(keys.SITTING).agg(
+def _requests_so_far(calls: DataFrame, served_earlier: DataFrame) -> DataFrame:
+    columns = [*keys.SITTING, "n_requests", "last_requested_at"]
+    both = served_earlier[columns].union(calls.select(*keys.SITTING, F.lit(1), "requested_at"))
+    return both.groupBy(keys.SITTING).agg(
         F.sum("n_requests").alias("n_requests"),
         F.max("last_requested_at").alias("last_requested_at"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorehall.operators.joins import join_null_safe
 from scorehall.operators.scope import exam_ids_of
+from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
 
@@ -56,13 +57,21 @@ def stored_for(store: ResultStore, table: Table, keys: DataFrame) -> DataFrame:
 
     Only the touched exams are scanned, and the stored rows aren't shuffled if `keys` is small.
     """
-    return join_null_safe(store.read(table, exam_ids_of(keys)), keys, keys.columns, "left_semi")
+    stored = store.read(table, exam_ids_of(keys) if table.by_exam else None)
+    return join_null_safe(stored, keys, keys.columns, "left_semi")
 
 
-def newer_than_stored(store: ResultStore, table: Table, arrived: DataFrame) -> DataFrame:
-    """Of one arrived row per key, those that supersede the stored one, which is in `previous`."""
+def newer_than_stored(
+    store: ResultStore, table: Table, arrived: DataFrame, *compared: str
+) -> DataFrame:
+    """Of one materialized row per key, those whose id is higher than that of the stored row.
+
+    The stored row's `compared` columns are added as `previous_<column>`.
+    """
     stored = stored_for(store, table, arrived.select(*table.key))
-    previous = stored.select(*table.key, F.struct(*table.columns).alias("previous"))
-    previous_id = F.col("previous")[table.id_column]
-    joined = join_null_safe(arrived, previous, table.key, "left")
-    return joined.where(previous_id.isNull() | (F.col(table.id_column) > previous_id))
+    values = (F.col(column).alias(f"previous_{column}") for column in compared)
+    previous = stored.select(*table.key, F.col(table.id_column).alias("previous_id"), *values)
+    is_newer = F.col("previous_id").isNull() | (F.col(table.id_column) > F.col("previous_id"))
+    newer = join_null_safe(arrived, previous, table.key, "left").where(is_newer)
+    # The first batch is usually by far the largest, and there is nothing to compare it with.
+    return materialize(newer) if store.paths(table) else newer
