@@ -47,32 +47,17 @@ def similar_answer_sheets(
     are always found; a pair right at the threshold is missed once in a thousand times.
     """
     sheets = _with_patterns(_mistakes(answer_log), min_mistakes)
-    patterns = sheets.where(F.col("user_id") == F.col("pattern")).drop("user_id")
-
-    def side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
-        return rows.select("exam_id", *(F.col(name).alias(name + suffix) for name in columns))
-
-    shared_by_several = patterns.where("is_shared").select("exam_id", "pattern", "pattern")
-    n_either = F.size("mistakes_a") + F.size("mistakes_b") - F.col("n_shared")
-    matches = materialize(
-        _proposed_pairs(patterns, min_similarity)
-        .union(shared_by_several)
-        .join(side(patterns, "_a", "pattern", "mistakes"), ["exam_id", "pattern_a"])
-        .join(side(patterns, "_b", "pattern", "mistakes"), ["exam_id", "pattern_b"])
-        .withColumn("n_shared", F.size(F.array_intersect("mistakes_a", "mistakes_b")))
-        .withColumn("similarity", F.col("n_shared") / n_either)
-        .where(F.col("similarity") >= min_similarity)
-        .drop("mistakes_a", "mistakes_b")
-    )
-    for suffix in ("_a", "_b"):
-        owners = side(sheets, suffix, "pattern", "user_id")
-        matches = join_members(matches, owners, ["exam_id", f"pattern{suffix}"])
-    is_mirror = (F.col("pattern_a") == F.col("pattern_b")) & (F.col("user_id_a") >= F.col("user_id_b"))
-    return matches.where(~is_mirror).select(
+    pairs = materialize(_matching_patterns(sheets, min_similarity))
+    for side in "ab":
+        owners = _as_side(sheets, side, "pattern", "user_id")
+        pairs = join_members(pairs, owners, ["exam_id", f"pattern_{side}"])
+    # Within one pattern, users meet themselves and meet each other twice.
+    is_across = F.col("pattern_a") != F.col("pattern_b")
+    return pairs.where(is_across | (F.col("user_id_a") < F.col("user_id_b"))).select(
         "exam_id",
         F.least("user_id_a", "user_id_b").alias("user_a"),
         F.greatest("user_id_a", "user_id_b").alias("user_b"),
-        F.col("n_shared").cast("bigint"),
+        "n_shared",
         "similarity",
     )
 
@@ -165,18 +150,42 @@ def _with_patterns(mistakes: DataFrame, min_mistakes: int) -> DataFrame:
     return materialize(join_hot_keys(sets, patterns, ["exam_id", "mistakes"]))
 
 
+def _matching_patterns(sheets: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of patterns that are similar enough. A shared pattern also matches itself."""
+    patterns = sheets.where(F.col("user_id") == F.col("pattern"))
+    with_itself = patterns.where("is_shared").select("exam_id", "pattern", "pattern")
+    n_either = F.size("mistakes_a") + F.size("mistakes_b") - F.col("n_shared")
+    return (
+        _proposed_pairs(patterns, min_similarity)
+        .union(with_itself)
+        .join(_as_side(patterns, "a", "pattern", "mistakes"), ["exam_id", "pattern_a"])
+        .join(_as_side(patterns, "b", "pattern", "mistakes"), ["exam_id", "pattern_b"])
+        .withColumn("n_shared", F.size(F.array_intersect("mistakes_a", "mistakes_b")).cast("long"))
+        .withColumn("similarity", F.col("n_shared") / n_either)
+        .where(F.col("similarity") >= min_similarity)
+        .drop("mistakes_a", "mistakes_b")
+    )
+
+
 def _proposed_pairs(patterns: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of patterns of one exam that agree in at least one MinHash band."""
+    """The pairs of patterns of one exam that agree in at least one MinHash band.
+
+    Nearly every pattern is alone in its bucket, and is dropped before any pairs are formed.
+    """
     largest_exam = patterns.groupBy("exam_id").count().agg(F.max("count")).first()[0] or 0
     bands = minhash_bands("mistakes", *band_shape(largest_exam, min_similarity))
-    banded = materialize(patterns.select("exam_id", "pattern", F.explode(bands).alias("band")))
     bucket = ["exam_id", "band"]
-    crowded = materialize(banded.groupBy(bucket).count().where("count > 1").drop("count"))
-    banded = materialize(join_hot_keys(banded, crowded, bucket))
+    banded = materialize(patterns.select("exam_id", "pattern", F.explode(bands).alias("band")))
+    crowded = materialize(banded.groupBy(bucket).count().where("count > 1"))
+    members = materialize(join_hot_keys(banded, crowded, bucket, "left_semi"))
     pairs = join_members(
-        banded.withColumnRenamed("pattern", "pattern_a"),
-        banded.withColumnRenamed("pattern", "pattern_b"),
+        members.withColumnRenamed("pattern", "pattern_a"),
+        members.withColumnRenamed("pattern", "pattern_b"),
         bucket,
     )
     in_order = pairs.where(F.col("pattern_a") < F.col("pattern_b"))
     return in_order.select("exam_id", "pattern_a", "pattern_b").distinct()
+
+
+def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.select("exam_id", *(F.col(column).alias(f"{column}_{side}") for column in columns))

@@ -109,7 +109,7 @@ def score_distribution(rankings: DataFrame, band_width: int = 50) -> DataFrame:
 
 
 def with_z_scores(totals: DataFrame) -> DataFrame:
-    """Add `z`, the distance from the exam's mean total in standard deviations; 0 if all are equal."""
+    """Add `z`, a total's distance from its exam's mean in standard deviations, or 0 if all tie."""
     spread = F.when(F.min("total") < F.max("total"), F.stddev_pop("total")).alias("spread")
     per_exam = totals.groupBy("exam_id").agg(F.avg("total").alias("mean"), spread)
     z = F.coalesce(F.try_divide(F.col("total") - F.col("mean"), F.col("spread")), F.lit(0.0))

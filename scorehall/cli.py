@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorehall import rules
+from scorehall.analysis import estimates
+from scorehall.models import forecasts, segments
 from scorehall.operators.scope import ExamIds, exam_ids_of
 from scorehall.plans import ingest, load, process, publish, refresh, review
 from scorehall.queries.catalog import all_queries
@@ -40,6 +42,14 @@ _STREAMS = {
     "sessions": (monitors.track_sessions, SUBMISSIONS, False),
 }
 
+# The models that keep their results or their held-out errors in the store.
+_MODELS = {
+    "segments": segments.cluster_candidates,
+    "answer-forecast": forecasts.predict_answer_correctness,
+    "standing-forecast": forecasts.predict_next_standing,
+    "score-summaries": estimates.summarize_scores,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a new session."""
@@ -102,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, takes_exams=False)
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--interval", help='such as "30 seconds" (default: catch up and stop)')
+    add("fit", _fit, takes_exams=False).add_argument("name", choices=list(_MODELS))
     query = add("query", _query, takes_exams=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     return parser
@@ -238,6 +249,11 @@ def _stream(store: ResultStore, args: argparse.Namespace) -> None:
     start(store, store.stream(table), interval=args.interval, **exams).awaitTermination()
 
 
+def _fit(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Fit a model to the store's current tables and keep its report."""
+    return _MODELS[args.name](store)
+
+
 def _query(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the store's current tables, without changing them."""
     return all_queries()[args.name].run(store.spark, store)

@@ -36,8 +36,8 @@ def parse_objects(
     """A struct of the `kind` of a text and, if it is a JSON array, of its `elements`.
 
     An element is null if it is JSON null. Otherwise it is a struct with a string for each named
-    field: a string's content, or the JSON text of a number or boolean. A field that is missing, null
-    or nested is null, as are all fields of an element that is no object.
+    field: a string's content, or the JSON text of a number or boolean. A field that is missing,
+    null or nested is null, as are all fields of an element that is no object.
 
     Read leniently, null and false are 0 and true is 1 in the fields named by `numbers`, while 0 and
     false count as missing in those named by `texts`.

@@ -1,5 +1,6 @@
 """Forecasts of answers and of standings, each judged on held-out examples against a baseline."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +17,8 @@ from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, QUESTIONS, RANKINGS, Table
 
+logger = logging.getLogger(__name__)
+
 # Examples whose id is a multiple of this are held out.
 HOLD_OUT_EVERY = 5
 MIDDLE_PERCENTILE = 50.0
@@ -43,15 +46,19 @@ def predict_answer_correctness(store: ResultStore) -> DataFrame:
     attempts = materialize(latest_attempts(store.read(ANSWER_LOG), questions))
     training = attempts.where(~_is_held_out("answer_id"))
     fitted = calibrate(RaschModel(), training, questions)
-    abilities = materialize(fitted.candidates.select(*keys.SITTING, F.col("logit").alias("ability")))
+    abilities = fitted.candidates.select(*keys.SITTING, F.col("logit").alias("ability"))
     difficulties = fitted.questions.select(*keys.QUESTION, F.col("logit").alias("difficulty"))
-    predictions = (
+    predictions = materialize(
         attempts.where(_is_held_out("answer_id"))
         .join(materialize(difficulties), keys.QUESTION, "left")
         .join(abilities, keys.SITTING, "left")
         .fillna(0.0, ["ability", "difficulty"])
         .select(
-            *("answer_id", "exam_id", "user_id", "subject_id", "item_no"),
+            "answer_id",
+            "exam_id",
+            "user_id",
+            "subject_id",
+            "item_no",
             F.col("verdict").alias("is_correct"),
             (1 / (1 + F.exp(F.col("difficulty") - F.col("ability")))).alias("probability"),
         )
@@ -75,7 +82,8 @@ def predict_next_standing(store: ResultStore) -> DataFrame:
     """
     examples = materialize(_standing_examples(candidate_progress(store.read(RANKINGS))))
     examples = examples.withColumn("features", array_to_vector(F.col("history")))
-    training, held_out = (examples.where(_is_held_out("user_id") == is_) for is_ in (False, True))
+    training = examples.where(~_is_held_out("user_id"))
+    held_out = examples.where(_is_held_out("user_id"))
     if training.isEmpty():
         forecasts = held_out.withColumn("prediction", F.lit(MIDDLE_PERCENTILE))
     else:
@@ -131,11 +139,15 @@ def _report(
     predicted: Column,
     baseline: Column,
 ) -> None:
-    quality = predictions.agg(
-        F.lit(forecast).alias("forecast"),
-        F.lit(measure.__name__).alias("measure"),
-        F.count("*").alias("n_held_out"),
-        measure(predicted).alias("error"),
-        measure(baseline).alias("baseline_error"),
+    """Store and log the error of a forecast, and that of its baseline, by the same measure."""
+    quality = materialize(
+        predictions.agg(
+            F.lit(forecast).alias("forecast"),
+            F.lit(measure.__name__).alias("measure"),
+            F.count("*").alias("n_held_out"),
+            measure(predicted).alias("error"),
+            measure(baseline).alias("baseline_error"),
+        )
     )
-    store.upsert(FORECAST_QUALITY, materialize(quality))
+    store.upsert(FORECAST_QUALITY, quality)
+    logger.info("%s: %s on %d held-out examples is %s, against a baseline of %s", *quality.first())

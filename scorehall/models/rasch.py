@@ -26,7 +26,8 @@ class RaschModel:
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """The block's gradient, followed by its curvature matrix."""
-        expected, information = _expectations(self.score(parameters, responses), parameters, responses)
+        abilities = self.score(parameters, responses)
+        expected, information = _expectations(abilities, parameters, responses)
         gradient = (expected - responses.correct).sum(axis=0)
         through_abilities = information / (1 + information.sum(axis=1, keepdims=True))
         curvature = np.diag(information.sum(axis=0)) - information.T @ through_abilities

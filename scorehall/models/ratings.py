@@ -9,6 +9,7 @@ conjugate gradients. Each step is one scan of the users that returns one number
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +21,46 @@ from scorehall.sources.scratch import materialize
 
 def season_ratings(rankings: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each user's `rating` on the standard scale, from all the exams in which they have a total."""
-    users = materialize(
+    users = materialize(_histories(rankings))
+    diagonal = _sum_per_exam(users, F.lit(1)) + 1
+
+    def multiply(strengths: np.ndarray) -> np.ndarray:
+        return diagonal * strengths - _sum_per_exam(users, _level(F.lit(0.0), strengths))
+
+    target = _sum_per_exam(users, _level(F.col("z_sum"), np.zeros_like(diagonal)))
+    strengths = _conjugate_gradients(multiply, target, diagonal, tolerance)
+    rating = standard_score(_level(F.col("z_sum"), strengths))
+    return users.select("user_id", "n_exams", rating.alias("rating"))
+
+
+def _histories(rankings: DataFrame) -> DataFrame:
+    """Per user, their summed z and their `exams`, which are numbered from 0 and occur once each."""
+    exam_ids = pa.array(exam_ids_of(rankings.dropna(subset="total")), pa.int64())
+    numbers = pa.table({"exam_id": exam_ids, "exam_no": np.arange(len(exam_ids), dtype=np.int32)})
+    return (
         with_z_scores(scored_totals(rankings))
+        .join(rankings.sparkSession.createDataFrame(numbers), "exam_id")
         .groupBy("user_id")
         .agg(
-            F.collect_list("exam_id").alias("exams"),
+            F.collect_list("exam_no").alias("exams"),
             F.count("*").alias("n_exams"),
             F.sum("z").alias("z_sum"),
         )
     )
-    sittings = users.withColumn("exam_id", F.explode("exams"))
-    exam_ids = sorted(exam_ids_of(sittings))
-
-    def per_exam(value: Column) -> np.ndarray:
-        """Add up a value of each user over the users of every exam."""
-        rows = users.select(value.alias("value"), "exams").withColumn("exam", F.explode("exams"))
-        sums = dict(rows.groupBy("exam").sum("value").collect())
-        return np.array([sums[exam_id] for exam_id in exam_ids], dtype=float)
-
-    def level(own: Column, strengths: np.ndarray) -> Column:
-        pairs = ", ".join(f"{e}L, {s!r}D" for e, s in zip(exam_ids, strengths.tolist(), strict=True))
-        strength_of = F.expr(f"CAST(map({pairs}) AS map<bigint, double>)")
-        total = F.aggregate("exams", own, lambda so_far, exam: so_far + strength_of[exam])
-        return total / (F.col("n_exams") + 1)
-
-    diagonal = per_exam(F.lit(1)) + 1
-    strengths = _conjugate_gradients(
-        multiply=lambda vector: diagonal * vector - per_exam(level(F.lit(0.0), vector)),
-        target=per_exam(F.col("z_sum") / (F.col("n_exams") + 1)),
-        diagonal=diagonal,
-        tolerance=tolerance,
-    )
-    rating = standard_score(level(F.col("z_sum"), strengths))
-    return users.select("user_id", "n_exams", rating.alias("rating"))
+
+
+def _level(z_sum: Column, strengths: np.ndarray) -> Column:
+    """A user's best level, given the field strength of every exam."""
+    strength_of = F.lit(strengths)
+    total = F.aggregate("exams", z_sum, lambda so_far, exam_no: so_far + strength_of[exam_no])
+    return total / (F.col("n_exams") + 1)
+
+
+def _sum_per_exam(users: DataFrame, value: Column) -> np.ndarray:
+    """Add up a value of each user over the users of every exam."""
+    sittings = users.withColumn("value", value).withColumn("exam_no", F.explode("exams"))
+    sums = sorted(sittings.groupBy("exam_no").sum("value").collect())
+    return np.array([total for _, total in sums], dtype=float)
 
 
 def _conjugate_gradients(

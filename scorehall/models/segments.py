@@ -24,12 +24,7 @@ def cluster_candidates(store: ResultStore, n_segments: int = 5, seed: int = 1) -
     """Store and return each user's k-means `segment`, and store each segment's size and profile."""
     with store.transaction():
         profiles = materialize(accuracy_profiles(store.read(ANSWER_LOG), store.read(SUBJECTS)))
-        if profiles.isEmpty():
-            assigned = profiles.withColumn("segment", F.lit(0))
-        else:
-            points = profiles.withColumn("features", array_to_vector(F.col("profile.accuracy")))
-            k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
-            assigned = k_means.fit(points).transform(points)
+        assigned = _with_segments(profiles, n_segments, seed)
         means = (
             assigned.select("segment", F.inline("profile"))
             .groupBy("segment", "subject_id")
@@ -66,3 +61,11 @@ def accuracy_profiles(answer_log: DataFrame, subjects: DataFrame) -> DataFrame:
 
     profile = F.transform("mean_profile", own_or_mean).alias("profile")
     return users.withColumn("mean_profile", mean_profile).select("user_id", "attempts", profile)
+
+
+def _with_segments(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile.accuracy")))
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points)

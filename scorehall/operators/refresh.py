@@ -85,6 +85,7 @@ def _tally(marked_cells: DataFrame) -> DataFrame:
     """Per candidate and exam, all that the outcome and the total of any scheme depend on."""
     is_scored = F.col("is_latest") & F.col("marks").isNotNull()
     is_correct = is_scored & marking.is_correct()
+    sheet_points = F.when(is_first_cell(), marking.counter_points("sheet_subject_id"))
     counts = {
         "n_elements": F.count("element_no"),
         "n_usable": F.count_if(F.col("subject_id").isNotNull() & F.col("item_no").isNotNull()),
@@ -92,7 +93,7 @@ def _tally(marked_cells: DataFrame) -> DataFrame:
         "n_scorable": F.count("marks"),
         "n_correct": F.count_if(is_correct),
         "marks": F.sum(F.when(is_scored, F.col("marks"))),
-        "counter_points": F.sum(F.when(is_first_cell(), marking.counter_points("sheet_subject_id"))),
+        "counter_points": F.sum(sheet_points),
     }
     track = F.when(_by_counters(), F.col("sheet_track")).when(is_scored, F.col("track"))
     per_track = marked_cells.groupBy(*keys.SITTING, track.alias("track")).agg(

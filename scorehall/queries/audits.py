@@ -51,7 +51,8 @@ list_transform([status, answer, track], lambda text: lower(coalesce(text, '')))
 """
 ANSWER_LOG_DRIFT_SQL = f"""
 SELECT exam_id,
-    count(kept) FILTER (sent IS NULL) AS only_stored, count(sent) FILTER (kept IS NULL) AS only_sheets,
+    count(kept) FILTER (sent IS NULL) AS only_stored,
+    count(sent) FILTER (kept IS NULL) AS only_sheets,
     count(*) FILTER (kept = sent) AS n_same, count(*) FILTER (kept <> sent) AS n_different,
     only_stored + only_sheets + n_different = 0 AS in_step
 FROM exams LEFT JOIN (

@@ -69,7 +69,8 @@ reached AS (
     SELECT user_id, user_id AS member FROM links
     UNION
     SELECT reached.user_id, partner FROM reached JOIN links ON links.user_id = member)
-SELECT * FROM (SELECT user_id, min(member) AS ring_id, count(*) AS ring_size FROM reached GROUP BY ALL)
+SELECT * FROM (
+    SELECT user_id, min(member) AS ring_id, count(*) AS ring_size FROM reached GROUP BY ALL)
 JOIN (
     SELECT user_id, count(DISTINCT (exam_id, subject_id)) AS matched_sheets FROM links GROUP BY ALL
 ) USING (user_id)

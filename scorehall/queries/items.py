@@ -63,7 +63,8 @@ def subject_reliability(spark: SparkSession, data: Data) -> DataFrame:
 
 SUBJECT_RELIABILITY_SQL = f"""
 SELECT * REPLACE (if(abs(reliability) <= 1e-9, 0, reliability) AS reliability) FROM (
-    SELECT exam_id, subject_id, count(*) AS n_questions, max(n) AS n_takers, max(mean) AS mean_score,
+    SELECT exam_id, subject_id, count(*) AS n_questions, max(n) AS n_takers,
+        max(mean) AS mean_score,
         if(count(*) > 1 AND max(n_scores) > 1,
             count(*) / (count(*) - 1) * (1 - sum(item_variance) / max(score_variance)), NULL)
             AS reliability

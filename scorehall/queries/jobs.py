@@ -35,8 +35,10 @@ def _ingest_report_sql(answers_sql: str, outcome_if_empty: str) -> str:
         SELECT *, coalesce(n_new, 0) AS inserted,
             if(outcome = 'ok' AND inserted = 0, '{outcome_if_empty}', outcome) AS result
         FROM ({PAYLOAD_STATS_SQL})
-        LEFT JOIN (SELECT exam_id, count(*) AS n_new FROM ({answers_sql}) GROUP BY ALL) USING (exam_id)
-        LEFT JOIN (SELECT exam_id, count(*) AS n_old FROM answer_log GROUP BY ALL) USING (exam_id))
+        LEFT JOIN (SELECT exam_id, count(*) AS n_new FROM ({answers_sql}) GROUP BY ALL)
+            USING (exam_id)
+        LEFT JOIN (SELECT exam_id, count(*) AS n_old FROM answer_log GROUP BY ALL)
+            USING (exam_id))
     """
 
 
@@ -65,7 +67,8 @@ def process_exams(spark: SparkSession, data: Data) -> DataFrame:
 
 
 PROCESS_EXAMS_SQL = f"""
-SELECT exam_id, user_id, username, track, total, institution, province_id, rank_no, 2026 AS exam_year
+SELECT exam_id, user_id, username, track, total, institution, province_id, rank_no,
+    2026 AS exam_year
 FROM ({RANK_CANDIDATES_SQL})
 JOIN candidates USING (user_id) LEFT JOIN candidate_profiles USING (user_id)
 """
@@ -81,7 +84,8 @@ def _leaderboard_sql(rankings_sql: str) -> str:
         SELECT exam_id, user_id, candidates.username, track, total, institution, province_id,
             rank_no, province_name, image,
             rank() OVER (PARTITION BY exam_id ORDER BY total DESC NULLS LAST) AS sort_place
-        FROM ({rankings_sql}) JOIN candidates USING (user_id) LEFT JOIN provinces USING (province_id))
+        FROM ({rankings_sql})
+        JOIN candidates USING (user_id) LEFT JOIN provinces USING (province_id))
     """
 
 

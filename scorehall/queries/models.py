@@ -13,7 +13,7 @@ def rasch_calibration(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def three_parameter_calibration(spark: SparkSession, data: Data) -> DataFrame:
-    """Each question's difficulty, discrimination and guessing rate, and each candidate's ability."""
+    """Each question's difficulty, discrimination and guessing rate, and candidates' abilities."""
     tables = read_tables(spark, data, ANSWER_LOG, QUESTIONS)
     return three_parameter.three_parameter_calibration(*tables)
 

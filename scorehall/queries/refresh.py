@@ -49,13 +49,15 @@ parsed AS (
     FROM elements GROUP BY ALL),
 matched AS (
     SELECT DISTINCT exam_id, user_id, true AS scorable
-    FROM elements JOIN questions USING (exam_id, subject_id, item_no) JOIN subjects USING (subject_id)),
+    FROM elements JOIN questions USING (exam_id, subject_id, item_no)
+    JOIN subjects USING (subject_id)),
 flagged AS (SELECT DISTINCT exam_id, user_id, true AS faulty FROM ({INVALID_PAYLOADS_SQL}))
 SELECT exam_id, user_id, CASE
     WHEN coalesce(exam_id, 0) = 0 OR coalesce(user_id, 0) = 0 THEN 'invalid_request'
     WHEN unusable IS NULL THEN if(faulty, 'invalid_data', 'not_attempted')
     WHEN unusable THEN 'invalid_data'
-    WHEN scorable IS NULL AND {_SCHEME_SQL} NOT IN ('civil_service', 'simak_ui') THEN 'not_attempted'
+    WHEN scorable IS NULL AND {_SCHEME_SQL} NOT IN ('civil_service', 'simak_ui')
+        THEN 'not_attempted'
     WHEN user_id NOT IN (SELECT user_id FROM candidates) THEN 'user_not_found'
     ELSE 'ok' END AS outcome
 FROM (SELECT DISTINCT exam_id, user_id FROM refresh_requests) AS asked
@@ -67,7 +69,7 @@ _ACCEPTED_SQL = f"SELECT exam_id, user_id FROM ({REFRESH_OUTCOMES_SQL}) WHERE ou
 
 
 def score_incremental(spark: SparkSession, data: Data) -> DataFrame:
-    """The requested candidates' scores, straight from their sheets by the single-candidate rules."""
+    """The requesters' scores, straight from their sheets by the single-candidate rules."""
     return refresh.accepted(_results(open_source(spark, data)))
 
 

@@ -51,7 +51,7 @@ THEN payload END
 
 
 def payload_stats(spark: SparkSession, data: Data) -> DataFrame:
-    """Per listed exam, its latest sheets, how many are valid JSON and whether it can be ingested."""
+    """Per listed exam, its latest sheets, how many are valid JSON and if it can be ingested."""
     exams, submissions = read_tables(spark, data, EXAMS, SUBMISSIONS)
     latest = versions.latest_submissions(in_exams(submissions, exams))
     return sheets.payload_stats(sheets.parse_sheets(latest), exams)
@@ -82,7 +82,9 @@ def _fields_sql(sheets_sql: str) -> str:
             SELECT submission_id, user_id, exam_id, subject_id, track, unnest(elements) AS element,
                 (generate_subscripts(elements, 1) - 1)::INT AS element_no,
                 list_position(elements::VARCHAR[], 'null') - 1 AS first_null
-            FROM (SELECT *, json_extract({STRICT_JSON_SQL}, '$[*]') AS elements FROM ({sheets_sql}))))
+            FROM (
+                SELECT *, json_extract({STRICT_JSON_SQL}, '$[*]') AS elements
+                FROM ({sheets_sql}))))
     """
 
 
@@ -112,7 +114,8 @@ def answers_sql(sheets_sql: str, lenient: bool = False) -> str:
     """A statement of the usable answers in the sheets that `sheets_sql` selects."""
     return f"""
     SELECT * FROM (
-        SELECT submission_id, element_no, user_id, exam_id, subject_id, {_answer_columns_sql(lenient)}
+        SELECT submission_id, element_no, user_id, exam_id, subject_id,
+            {_answer_columns_sql(lenient)}
         FROM ({_fields_sql(sheets_sql)}))
     WHERE item_no IS NOT NULL
     """

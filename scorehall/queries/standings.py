@@ -109,14 +109,15 @@ def candidate_progress(spark: SparkSession, data: Data) -> DataFrame:
 
 
 CANDIDATE_PROGRESS_SQL = f"""
-SELECT *, row_number() OVER history AS sitting_no, lag(percentile) OVER history AS previous_percentile,
+SELECT *, row_number() OVER history AS sitting_no,
+    lag(percentile) OVER history AS previous_percentile,
     avg(percentile) OVER (history ROWS 2 PRECEDING) AS recent_percentile
 FROM (
     SELECT *,
-        100 * (rank() OVER (exam ORDER BY total) - 1 + count(*) OVER (PARTITION BY exam_id, total) / 2)
-            / count(*) OVER exam AS percentile,
-        if(min(total) OVER exam = max(total) OVER exam, 500,
-            500 + 100 * (total - avg(total) OVER exam) / stddev_pop(total) OVER exam) AS standard_score
+        (100 * (rank() OVER (exam ORDER BY total) - 1)
+            + 50 * count(*) OVER (PARTITION BY exam_id, total)) / count(*) OVER exam AS percentile,
+        500 + if(min(total) OVER exam = max(total) OVER exam, 0,
+            100 * (total - avg(total) OVER exam) / stddev_pop(total) OVER exam) AS standard_score
     FROM ({SCORED_TOTALS_SQL}) WINDOW exam AS (PARTITION BY exam_id))
 WINDOW history AS (PARTITION BY user_id ORDER BY exam_id)
 """
@@ -154,8 +155,8 @@ offered AS (SELECT exam_id, count(DISTINCT subject_id) AS n_offered FROM questio
 SELECT *,
     sum(n_candidates) OVER (PARTITION BY exam_id ORDER BY subjects_done DESC)::BIGINT AS at_least
 FROM (
-    SELECT exam_id, coalesce(n_done, 0) AS subjects_done, coalesce(n_offered, 0) AS subjects_offered,
-        count(DISTINCT user_id) AS n_candidates
+    SELECT exam_id, coalesce(n_done, 0) AS subjects_done,
+        coalesce(n_offered, 0) AS subjects_offered, count(DISTINCT user_id) AS n_candidates
     FROM submissions JOIN exams USING (exam_id)
     LEFT JOIN done USING (exam_id, user_id) LEFT JOIN offered USING (exam_id)
     WHERE user_id IS NOT NULL GROUP BY ALL)

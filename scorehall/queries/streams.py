@@ -45,7 +45,8 @@ def stream_refresh_candidates(spark: SparkSession, data: Data) -> DataFrame:
 
 STREAM_REFRESH_CANDIDATES_SQL = f"""
 WITH refresh_requests AS (SELECT exam_id, user_id FROM submissions)
-SELECT * EXCLUDE (scheme), rank() OVER (PARTITION BY exam_id ORDER BY round(total, 4) DESC) AS rank_no
+SELECT * EXCLUDE (scheme),
+    rank() OVER (PARTITION BY exam_id ORDER BY round(total, 4) DESC) AS rank_no
 FROM ({SCORE_INCREMENTAL_SQL})
 """
 
@@ -119,6 +120,7 @@ FROM (
     FROM (
         SELECT *, epoch_us(saved_at) - lag(epoch_us(saved_at)) OVER (
             PARTITION BY exam_id, user_id ORDER BY saved_at) AS pause
-        FROM submissions WHERE exam_id IS NOT NULL AND user_id IS NOT NULL AND saved_at IS NOT NULL))
+        FROM submissions
+        WHERE exam_id IS NOT NULL AND user_id IS NOT NULL AND saved_at IS NOT NULL))
 GROUP BY exam_id, user_id, session_no
 """

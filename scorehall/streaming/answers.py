@@ -55,7 +55,9 @@ QUESTION_STATISTICS = Table(
 )
 
 
-def ingest_saves(store: ResultStore, saves: DataFrame, interval: str | None = None) -> StreamingQuery:
+def ingest_saves(
+    store: ResultStore, saves: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep `SHEET_ANSWERS` equal to the flattened latest sheets of a stream of submissions.
 
     Every save whose payload isn't valid JSON is set aside in `UNREADABLE_SAVES`.

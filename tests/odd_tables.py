@@ -25,7 +25,7 @@ _EXAMS = [1, 2, 3, 4, 5, 6, -7, 2**40, 8, 77, 0, None]
 _KNOWN_USERS = [*range(1, 14), 0, -5, 1022, 2**62]
 _USERS = [*_KNOWN_USERS, 99, None]
 _SUBJECTS = [1, 2, 51, 58, 69, 70]
-_STATUSES = ["benar"] * 5 + ["salah"] * 5 + ["BENAR", "Salah", "benar ", "bénar", "kosong", "", None]
+_STATUSES = ["benar", "salah"] * 5 + ["BENAR", "Salah", "benar ", "bénar", "kosong", "", None]
 _ANSWERS = [*"AAABBCDEab", "A ", "É", "é", "", "0", "blank", "x" * 3000, None]
 _TRACKS = ["Saintek"] * 3 + ["Soshum"] * 3 + ["SOSHUM", "saintek", '"ipc"', "", None]
 _SCHOOLS = ["North", " north ", "NORTH", "South", "Sóuth", "-", "", None]

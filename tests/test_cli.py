@@ -49,3 +49,9 @@ def test_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["query", "nothing", "--source", "a", "--store", "b"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_fit_keeps_its_report_in_the_store(command, tmp_path):
+    command("ingest")
+    assert command("fit", "segments").count() == 4
+    assert list(tmp_path.glob("store/segment_profiles/rows/*/*.parquet"))

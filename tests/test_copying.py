@@ -18,7 +18,7 @@ LINKS = Table("links", {"a": "bigint", "b": "bigint"})
 
 @pytest.fixture(scope="module")
 def copied_dir(tmp_path_factory):
-    """Of 450 made-up candidates, a third copy one sheet exactly and a third copy in small groups."""
+    """Of 450 made-up candidates, a third copy one sheet and a third copy in small groups."""
     rng = random.Random(8)
 
     def own_sheet():

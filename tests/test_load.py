@@ -16,7 +16,10 @@ TEXTS = [
     "x" * 3_000_000,
 ]
 SAVED_AT = datetime(2026, 2, 3, 4, 5, 6, 789012, tzinfo=timezone.utc)
-ROWS = [(n, n % 2 or None, n % 3 or None, 1, t, t, -1, None, 2, SAVED_AT) for n, t in enumerate(TEXTS)]
+ROWS = [
+    (n, n % 2 or None, n % 3 or None, 1, text, text, -1, None, 2, SAVED_AT)
+    for n, text in enumerate(TEXTS)
+]
 
 
 def as_record(row):

@@ -47,7 +47,8 @@ def test_rasch_measures_are_the_optimum(spark, odd_dir, rasch_optimum):
 
 def test_rasch_fit_is_the_same_when_exams_are_cut_into_blocks(spark, odd_dir, rasch_optimum):
     answer_log, questions = read_tables(spark, odd_dir, ANSWER_LOG, QUESTIONS)
-    fitted = calibrate(RaschModel(), latest_attempts(answer_log, questions), questions, block_size=2)
+    attempts = latest_attempts(answer_log, questions)
+    fitted = calibrate(RaschModel(), attempts, questions, block_size=2)
     values = [row[-3:] for row in rows_of(fitted.as_one_table())]
     np.testing.assert_allclose(values, rasch_optimum, atol=1e-8)
 
@@ -74,7 +75,7 @@ def test_three_parameter_model_recovers_simulated_questions_and_abilities(spark)
     assert np.corrcoef(people.expected_share, chance.mean(axis=1))[0, 1] > 0.9
 
 
-def test_three_parameter_model_gives_everyone_sound_values_on_odd_rows(spark, odd_dir, rasch_optimum):
+def test_three_parameter_model_gives_sound_values_on_odd_rows(spark, odd_dir, rasch_optimum):
     fitted = models.three_parameter_calibration(spark, odd_dir).toPandas()
     items, people = fitted[fitted.kind == "question"], fitted[fitted.kind == "candidate"]
     assert len(fitted) == len(rasch_optimum)

@@ -29,7 +29,8 @@ KINDS = {
 VALUES = [
     *("0", "-0", "0.0", "1", "3", "2.6", "-0.5", "2.0", "2147483647", "2147483648", "-2147483648"),
     *("9007199254740993", "true", "false", "null", "[]", '["A"]', '{"no_soal":1}'),
-    *map(json.dumps, ["", " ", "0", "3", " 4 ", "2.9", "1e1", "0x1", "1d", "NaN", "n/a", "_", "_1"]),
+    *map(json.dumps, ["", " ", "0", "3", " 4 ", "2.9", "1e1", "0x1", "1d", "NaN", "n/a"]),
+    *map(json.dumps, ["_", "_1", "$1"]),
     *map(json.dumps, ["true", "false", "null", "[]", "{}", '"A"', '"', "\\", "é\n", "a: 0", "😀"]),
 ]
 
@@ -101,7 +102,8 @@ def test_answers_equal_a_plain_reading(spark, lenient):
         if isinstance(element, dict)
         and (item_no := plain_number(element, "no_soal", 32, lenient)) is not None
     ]
-    assert rows_of(sheets.explode_answers(as_sheets(spark, payloads), lenient), *COLUMNS) == expected
+    found = sheets.explode_answers(as_sheets(spark, payloads), lenient)
+    assert rows_of(found, *COLUMNS) == expected
 
 
 def test_candidate_answers_equal_a_plain_reading(spark):

@@ -45,9 +45,9 @@ def test_stream_of_a_partitioned_folder_keeps_the_exam_ids(spark, tmp_path):
     rankings.write.parquet(str(tmp_path / "stored_rankings.parquet"), partitionBy="exam_id")
     arrived = []
     writer = ParquetSource(spark, tmp_path).stream(RANKINGS).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, _: arrived.extend(rows_of(rows, "exam_id", "user_id")))
+    writer = writer.foreachBatch(lambda rows, _: arrived.extend(rows.collect()))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert arrived == [(1, 10), (2, 20)]
+    assert sorted((row.exam_id, row.user_id) for row in arrived) == [(1, 10), (2, 20)]
 
 
 def test_catalog_tables_are_brought_to_the_declared_schema(spark):

@@ -53,7 +53,9 @@ def deliver(store, start, rows, *args, **options):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_order_batches_replays_and_restarts_do_not_matter(spark, tmp_path, odd_dir, monkeypatch, name):
+def test_order_batches_replays_and_restarts_do_not_matter(
+    spark, tmp_path, odd_dir, monkeypatch, name
+):
     table, ignores_copies = STREAMS[name]
     rows = odd_rows()
     arrivals = random.Random(6).sample(rows[table], len(rows[table]))
@@ -98,14 +100,19 @@ def test_rejected_refresh_keeps_the_stored_rows_but_is_no_current_result(spark,
     assert results.current_results(store).isEmpty()
 
 
-def test_served_request_upserts_the_ranking_row(spark, tmp_path):
+def test_request_upserts_a_ranking_row_or_is_logged_as_rejected(spark, tmp_path):
     asked_at = datetime(2026, 1, 1, tzinfo=timezone.utc)
-    stored = [(1, 1, "", "", 1.0), (1, 1, "", "", 2.0), (1, 5, "", "", 99.0)]
-    rows = worked_exam({1: "tka"}) | {RANKINGS: stored, REFRESH_REQUESTS: [(1, 1, asked_at)]}
-    store = new_store(spark, tmp_path, rows)
+    rows = {
+        RANKINGS: [(1, 1, "", "", 1.0), (1, 1, "", "", 2.0), (1, 5, "", "", 99.0)],
+        REFRESH_REQUESTS: [(1, 1, asked_at), (1, 5, asked_at), (1, 5, asked_at)],
+    }
+    store = new_store(spark, tmp_path, worked_exam({1: "tka"}) | rows)
     requests = store.stream(REFRESH_REQUESTS)
     results.serve_requests(store, requests, store.read(EXAMS)).awaitTermination()
-    assert rows_of(store.read(RANKINGS), "user_id", "total", "rank_no") == [(1, 20, 2), (5, 99, None)]
+    rankings = rows_of(store.read(RANKINGS), "user_id", "total", "rank_no")
+    assert rankings == [(1, 20, 2), (5, 99, None)]
+    log = store.read(results.REJECTED_REQUESTS)
+    assert rows_of(log, "user_id", "outcome") == [(5, "not_attempted")]
 
 
 def test_lowered_total_lets_another_candidate_back_into_the_top(spark, tmp_path):

@@ -109,7 +109,8 @@ def test_review_tables_hold_latest_versions_with_broken_sheets_and_unknown_users
 
 def test_leaderboard_fills_in_missing_profiles(published):
     board = published.read(LEADERBOARDS, [WEIGHTED])
-    assert rows_of(board, "sort_place", "username", "institution", "province_id", "province_name") == [
+    shown = ("sort_place", "username", "institution", "province_id", "province_name")
+    assert rows_of(board, *shown) == [
         (1, "ani", "SMA 1", 31, "DKI Jakarta"),
         (2, "budi", "", 0, None),
         (3, "citra", "-", 0, None),
