@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 MIDDLE_PERCENTILE = 50.0
 
+# A penalty that weighs about as much as ten examples, so it fades as the training data grows.
+_RIDGE = 300.0
+
 FORECAST_QUALITY = Table(
     "forecast_quality",
     {
@@ -84,11 +87,11 @@ def predict_next_standing(store: ResultStore) -> DataFrame:
     examples = examples.withColumn("features", array_to_vector(F.col("history")))
     training = examples.where(~_is_held_out("user_id"))
     held_out = examples.where(_is_held_out("user_id"))
-    if training.isEmpty():
-        forecasts = held_out.withColumn("prediction", F.lit(MIDDLE_PERCENTILE))
+    if n_examples := training.count():
+        ridge = LinearRegression(labelCol="actual", regParam=_RIDGE / n_examples, solver="normal")
+        forecasts = ridge.fit(training).transform(held_out)
     else:
-        regression = LinearRegression(labelCol="actual", regParam=0.1, solver="normal")
-        forecasts = regression.fit(training).transform(held_out)
+        forecasts = held_out.withColumn("prediction", F.lit(MIDDLE_PERCENTILE))
     predicted = clamp(F.col("prediction"), 0, 100).alias("predicted")
     predictions = forecasts.select("exam_id", "user_id", "n_earlier", "actual", predicted)
 
