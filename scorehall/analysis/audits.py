@@ -131,6 +131,26 @@ def recover_hidden_sheets(submissions: DataFrame) -> DataFrame:
     return skipped.groupBy(hidden.columns).agg(F.count("*").alias("saves_skipped"))
 
 
+def overwritten_saves(submissions: DataFrame) -> DataFrame:
+    """The sheets whose latest save was made, by the client's clock, before another of its saves.
+
+    A save that is delayed or sent again gets a higher id and so replaces newer work. `newest_id`
+    is the save made last.
+    """
+    timed = F.when(F.col("saved_at").isNotNull(), F.struct("saved_at", "submission_id"))
+    return (
+        submissions.dropna(subset=keys.SHEET)
+        .groupBy("exam_id", "user_id", "subject_id")
+        .agg(
+            F.max("submission_id").alias("latest_id"),
+            F.max_by("saved_at", "submission_id").alias("latest_saved_at"),
+            F.max(timed)["submission_id"].alias("newest_id"),
+            F.max("saved_at").alias("newest_saved_at"),
+        )
+        .where(F.col("latest_saved_at") < F.col("newest_saved_at"))
+    )
+
+
 def stale_refreshes(requests: DataFrame, submissions: DataFrame) -> DataFrame:
     """The candidates who saved again after last asking for their result, and what they had seen."""
     last_requests = (

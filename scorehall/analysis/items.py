@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
-from scorehall.functions.marking import is_correct, option_letter, option_number
+from scorehall.functions.marking import is_correct, option_letter, option_number, verdict
 from scorehall.functions.numbers import clamp
 from scorehall.functions.text import is_filled, same_text
 from scorehall.operators.versions import latest_answer_facts, to_known_questions
@@ -18,6 +18,12 @@ from scorehall.sources.scratch import materialize
 # Choices that aren't options, numbered so that no text has to be shuffled.
 _BLANK, _OTHER = -1, -2
 
+# The customary scale of a question's bias, the size from which it is large, and the 5 percent
+# point of the chi-squared distribution with one degree of freedom.
+_DELTA_PER_LOG_ODDS = 2.35
+_LARGE_DELTA = 1.5
+_SIGNIFICANT_CHI_SQUARED = 3.841
+
 
 def option_analysis(answer_log: DataFrame, questions: DataFrame) -> DataFrame:
     """Per question and choice: how often it was chosen, and how strong its choosers were."""
@@ -83,6 +89,50 @@ def subject_reliability(answer_log: DataFrame, questions: DataFrame) -> DataFram
     )
 
 
+def differential_item_functioning(
+    answer_log: DataFrame, questions: DataFrame, focal: str = "Soshum", other: str = "Saintek"
+) -> DataFrame:
+    """Per question, whether equally strong candidates of two tracks solve it at different rates.
+
+    This is the Mantel-Haenszel test, which compares attempts of candidates with the same subject
+    score. `delta` is positive where the `focal` track has the advantage, and null where one track
+    never does better. A question is `flagged` if the difference is both significant and large.
+    """
+    track = F.lower("track")
+    answers = latest_answer_facts(
+        to_known_questions(answer_log, questions),
+        correct=verdict(),
+        is_focal=F.when(track == focal.lower(), True).when(track == other.lower(), False),
+    )
+    strata = (
+        _with_subject_score(answers)
+        .dropna(subset=["correct", "is_focal"])
+        .groupBy(*keys.QUESTION, "score")
+        .agg(
+            F.count("*").cast("double").alias("n"),
+            F.count_if("is_focal").alias("n_focal"),
+            F.count_if("correct").alias("n_correct"),
+            F.count_if(F.col("is_focal") & F.col("correct")).alias("n_both"),
+        )
+    )
+    n, n_focal, n_correct, n_both = map(F.col, ("n", "n_focal", "n_correct", "n_both"))
+    expected = n_focal / n * n_correct
+    variance = F.try_divide(expected * (n - n_focal) * (n - n_correct), n * (n - 1))
+    odds_ratio = F.try_divide(
+        F.sum(n_both / n * (n - n_focal - n_correct + n_both)),
+        F.sum((n_focal - n_both) / n * (n_correct - n_both)),
+    )
+    tested = strata.groupBy(keys.QUESTION).agg(
+        F.sum(n_focal).alias("focal_attempts"),
+        F.sum(n - n_focal).cast("bigint").alias("other_attempts"),
+        (_DELTA_PER_LOG_ODDS * F.log(odds_ratio)).alias("delta"),
+        F.try_divide(F.sum(n_both - expected) ** 2, F.sum(variance)).alias("chi_squared"),
+    )
+    is_large = F.coalesce(F.abs("delta") >= _LARGE_DELTA, F.lit(True))
+    flagged = is_large & (F.col("chi_squared") > _SIGNIFICANT_CHI_SQUARED)
+    return tested.dropna(subset="chi_squared").withColumn("flagged", flagged)
+
+
 def consensus_answer_keys(answer_log: DataFrame, questions: DataFrame, polls: int = 5) -> DataFrame:
     """Infer each question's key from the candidates' answers, and flag stored keys that differ.
 

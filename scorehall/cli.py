@@ -92,6 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("load", _load, takes_exams=False).add_argument("export", help="a folder of CSV files")
     add("ingest", _ingest).add_argument("--lenient", action="store_true", help="coerce loosely")
+    add("import-questions", _import_questions)
     add("weigh", _weigh)
     ranking = [add("process", _process), add("publish", _publish), add("refresh", _refresh)]
     for command in ranking:
@@ -189,6 +190,11 @@ def _ingest(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     return ingest.ingest_answers(store, _exams(store, args.exam), args.lenient)
 
 
+def _import_questions(store: ResultStore, args: argparse.Namespace) -> None:
+    """Replace the exams' stored questions, computed weights included, by those of the source."""
+    process.import_questions(store, _exam_ids(store, args))
+
+
 def _weigh(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Weight the questions of the exams that need it."""
     return process.update_question_weights(store, _exams(store, args.exam))

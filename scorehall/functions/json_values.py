@@ -24,10 +24,11 @@ OTHER_JSON = "other"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TAG = "_"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional so that a cut-off string is scanned once, not once per quote in it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _NESTED_FIELD = r":\s*+[\[{]"
 _FIELD_NEITHER_STRING_NOR_POSITIVE = r':\s*+[^"1-9]'
-_DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_DECIMAL_NUMBER = r"\A\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def parse_objects(
@@ -82,7 +83,7 @@ def _read_one_by_one(
 ) -> Column:
     """The result for any text."""
     members = ", ".join(f"{_TAG}{field}: string" for field in [*numbers, *texts, "seal"])
-    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1"')
+    tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1')
     sealed = F.concat(F.lit("["), tagged, F.lit(","), seal, F.lit("]"))
 
     def read_element(element: Column) -> Column:

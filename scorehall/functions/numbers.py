@@ -20,7 +20,8 @@ def stable_sum(value: Column) -> Column:
     add up without any rounding.
     """
     coarse = F.rint(value * _GRID) / _GRID
-    return F.coalesce(F.sum(coarse) + F.sum(value - coarse), F.lit(0.0))
+    remainder = F.nanvl(value - coarse, F.lit(0.0))
+    return F.coalesce(F.sum(coarse) + F.sum(remainder), F.lit(0.0))
 
 
 def comparable(total: str) -> Column:

@@ -24,9 +24,7 @@ def stored_answers(tables: Source, exams: DataFrame) -> DataFrame:
     return materialize(latest.select(_ANSWER_COLUMNS))
 
 
-def weighted_questions(
-    tables: Source, exams: DataFrame, answers: DataFrame
-) -> DataFrame:
+def weighted_questions(tables: Source, exams: DataFrame, answers: DataFrame) -> DataFrame:
     """The question table as a run over the latest `answers` would leave it."""
     verdicts = answers.withColumn("verdict", verdict())
     return materialize(merge_weights(exams, tables.read(QUESTIONS), verdicts))
@@ -39,9 +37,7 @@ def preview_weighted_scores(tables: Source, exams: DataFrame) -> DataFrame:
     return of_known_users(scores, tables.read(CANDIDATES))
 
 
-def preview_scores(
-    tables: Source, exams: DataFrame, ingest_first: bool = False
-) -> DataFrame:
+def preview_scores(tables: Source, exams: DataFrame, ingest_first: bool = False) -> DataFrame:
     """The scores that processing the exams would give, or publishing them if `ingest_first`."""
     answer_exams = exams_marked_as(exams, rules.SCORED_BY_ANSWERS)
     counter_exams = exams_marked_as(exams, rules.SCORED_BY_COUNTERS)

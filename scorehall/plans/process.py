@@ -41,6 +41,11 @@ WEIGHTING_REPORT = Table(
 )
 
 
+def import_questions(store: ResultStore, exam_ids: ExamIds) -> None:
+    """Take the exams' questions from the source again, after a key or a weight was corrected."""
+    store.replace_exams(QUESTIONS, store.source.read(QUESTIONS, exam_ids), exam_ids)
+
+
 def update_question_weights(store: ResultStore, exams: DataFrame) -> DataFrame:
     """Store computed weights for the exams that need them, and return the weighting report."""
     exam_ids = exam_ids_of(exams)

@@ -107,6 +107,22 @@ WHERE submission_id > restore_id GROUP BY ALL
 """
 
 
+def overwritten_saves(spark: SparkSession, data: Data) -> DataFrame:
+    """The sheets where an older save arrived last and replaced the candidate's newer work."""
+    return audits.overwritten_saves(read_table(spark, data, SUBMISSIONS))
+
+
+OVERWRITTEN_SAVES_SQL = f"""
+SELECT DISTINCT ON (latest_id) exam_id, user_id, subject_id,
+    latest.submission_id AS latest_id, latest.saved_at AS latest_saved_at,
+    other.submission_id AS newest_id, other.saved_at AS newest_saved_at
+FROM submissions AS latest JOIN submissions AS other USING (exam_id, user_id, subject_id)
+WHERE other.saved_at > latest.saved_at
+    AND latest.submission_id IN (SELECT submission_id FROM ({LATEST_SUBMISSIONS_SQL}))
+ORDER BY newest_saved_at DESC, newest_id DESC
+"""
+
+
 def stale_refreshes(spark: SparkSession, data: Data) -> DataFrame:
     """The candidates who saved again after last asking for their result."""
     return audits.stale_refreshes(*read_tables(spark, data, REFRESH_REQUESTS, SUBMISSIONS))

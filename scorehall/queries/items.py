@@ -78,6 +78,33 @@ SELECT * REPLACE (if(abs(reliability) <= 1e-9, 0, reliability) AS reliability) F
 """
 
 
+def differential_item_functioning(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each question favours one of the two main tracks among equally strong candidates."""
+    return items.differential_item_functioning(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
+
+
+DIFFERENTIAL_ITEM_FUNCTIONING_SQL = f"""
+WITH strata AS (
+    SELECT exam_id, subject_id, item_no, score,
+        count(*) FILTER (cell = 'soshum benar') AS a, count(*) FILTER (cell = 'soshum salah') AS b,
+        count(*) FILTER (cell = 'saintek benar') AS c, count(*) FILTER (cell = 'saintek salah') AS d
+    FROM (
+        SELECT *, lower(track || ' ' || status) AS cell,
+            sum(point) OVER (PARTITION BY exam_id, subject_id, user_id) AS score
+        FROM ({KNOWN_ANSWERS_SQL}))
+    GROUP BY ALL)
+SELECT exam_id, subject_id, item_no,
+    sum(a + b)::BIGINT AS focal_attempts, sum(c + d)::BIGINT AS other_attempts,
+    2.35 * ln(nullif(sum(a * d / n), 0) / nullif(sum(b * c / n), 0)) AS delta,
+    sum((a * d - b * c) / n) ** 2 / nullif(
+        sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))) FILTER (n > 1), 0)
+        AS chi_squared,
+    chi_squared > 3.841 AND coalesce(abs(delta) >= 1.5, true) AS flagged
+FROM (SELECT *, a + b + c + d AS n FROM strata) WHERE n > 0
+GROUP BY exam_id, subject_id, item_no HAVING chi_squared IS NOT NULL
+"""
+
+
 def consensus_answer_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Each question's likely key from the answers of reliable candidates, and if it is disputed."""
     return items.consensus_answer_keys(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))

@@ -193,12 +193,13 @@ class ResultStore(Source):
         if not entry.writes and table in self._from_source:
             return self.source.read(table, exam_ids)
         folders = entry.folders_of(table, exam_ids)
-        if not folders:
-            return table.empty(self.spark)
-        rows = self._scan(table, "rows", folders)
-        if not entry.replaced:
-            return rows
-        return _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
+        rows = self._scan(table, "rows", folders) if folders else table.empty(self.spark)
+        if folders and entry.replaced:
+            rows = _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
+        if table.follows_source and table in self._from_source:
+            new_exams = self.source.read(table, exam_ids).join(rows, "exam_id", "left_anti")
+            rows = new_exams.unionByName(rows.select(table.columns))
+        return rows
 
     @contextmanager
     def _changing(self, table: Table) -> Iterator[_Entry]:

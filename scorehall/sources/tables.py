@@ -18,6 +18,7 @@ class Table:
         id_column: A column of unique ids in which later rows have higher values.
         key: The columns by which an upsert replaces rows.
         by_exam: Whether each exam has a folder of its own, to be read or replaced alone.
+        follows_source: Whether exams that the stored copy lacks are still read from the source.
         sorted_by: The order of an exam's rows inside each file.
         file_format: The Spark data source that stores it.
     """
@@ -27,6 +28,7 @@ class Table:
     id_column: str | None = None
     key: Sequence[str] = ()
     by_exam: bool = False
+    follows_source: bool = False
     sorted_by: Sequence[str] = ()
     file_format: str = "parquet"
 
@@ -81,6 +83,7 @@ QUESTIONS = Table(
         "answer_key": "string",
         "weight": "double",
     },
+    follows_source=True,
 )
 SUBJECTS = Table("subjects", {"subject_id": "bigint", "subject_name": "string"})
 PROVINCES = Table("provinces", {"province_id": "bigint", "province_name": "string"})

@@ -1,7 +1,7 @@
 """What all streams share: applying each micro-batch to the store exactly once.
 
 No stream has a watermark, because no row is ever too late: the highest id wins whenever it comes.
-State that is as large as the data lives in stored tables and not in Spark's state store.
+Spark's state store holds only counters and request keys. Sheets and answers live in stored tables.
 """
 
 from collections.abc import Callable

@@ -148,3 +148,9 @@ def test_very_long_sheets_and_answers_are_read_whole(spark, odd_element):
     assert rows_of(answers, "item_no", "answer") == [(-1, long_answer)] + [
         (n, "") for n in range(20_000)
     ]
+
+
+def test_long_cut_off_string_full_of_quotes_is_rejected_in_linear_time(spark):
+    encoded_twice = json.dumps(json.dumps([{"no_soal": "1"}] * 200_000))
+    faults = sheets.invalid_payloads(as_sheets(spark, [encoded_twice[:-1]]))
+    assert rows_of(faults, "reason") == [("malformed_json",)]
