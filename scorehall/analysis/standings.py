@@ -13,7 +13,6 @@ from scorehall.operators.ranking import (
     with_ranks,
     with_shared_rank,
 )
-from scorehall.operators.scope import of_known_users
 from scorehall.sources.scratch import materialize
 
 
@@ -28,17 +27,14 @@ def top_candidates_by_province(
     """Each exam's best candidates in every known province. Ties can give more than `places`."""
     group = ["exam_id", "province_id"]
     field = (
-        of_known_users(rankings.dropna(subset="total"), candidates)
-        .join(provinces, "province_id", "left_semi")
+        rankings.dropna(subset="total")
         .groupBy(*group, "user_id")
         .agg(F.max("total").alias("total"))
-    )
-    return (
-        top_ranked(field, group, places, "province_rank")
         .join(provinces, "province_id")
         .join(candidates, "user_id")
-        .select(*group, "user_id", "province_name", "username", "total", "province_rank")
+        .select(*group, "user_id", "province_name", "username", "total")
     )
+    return top_ranked(field, group, places, "province_rank")
 
 
 def institution_standings(rankings: DataFrame) -> DataFrame:

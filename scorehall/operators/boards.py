@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.functions.numbers import comparable
+from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.ranking import with_shared_rank
 
 
@@ -25,11 +26,12 @@ def attach_profiles(
 
     Profiles are attached after ranking, so a second profile never takes up a rank.
     """
-    return (
-        ranked.join(candidates.select("user_id", "username"), "user_id")
-        .join(profiles, "user_id", "left")
-        .withColumn("exam_year", F.lit(exam_year))
-    )
+    names = candidates.select("user_id", "username")
+    # With an empty profile for those who have none, the join is an inner one, which can be split.
+    without = names.join(profiles.select("user_id").distinct(), "user_id", "left_anti")
+    everyone = profiles.unionByName(without.select("user_id"), allowMissingColumns=True)
+    rows = join_hot_keys(everyone, ranked.join(names, "user_id"), ["user_id"])
+    return rows.withColumn("exam_year", F.lit(exam_year))
 
 
 def lookup_profiles(rows: DataFrame, candidates: DataFrame, profiles: DataFrame) -> DataFrame:

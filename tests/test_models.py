@@ -1,8 +1,12 @@
 """The models against direct solutions, known truths and held-out examples."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from scorehall.models import forecasts, segments
 from scorehall.models.rasch import RaschModel
@@ -40,6 +44,12 @@ def rasch_optimum(odd_dir):
     return np.column_stack([abs(design).sum(axis=0), correct @ abs(design), logits])
 
 
+def test_models_can_be_unpickled_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['scorehall'] = None; pickle.load(sys.stdin.buffer)"
+    pickled = cloudpickle.dumps([RaschModel(), ThreeParameterModel()])
+    subprocess.run([sys.executable, "-c", load], input=pickled, check=True)
+
+
 def test_rasch_measures_are_the_optimum(spark, odd_dir, rasch_optimum):
     fitted = np.array([row[-3:] for row in rows_of(models.rasch_calibration(spark, odd_dir))])
     np.testing.assert_allclose(fitted, rasch_optimum * [1, 1, 10] + [0, 0, 200], atol=1e-7, rtol=0)
