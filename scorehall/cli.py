@@ -18,7 +18,6 @@ from scorehall.plans import ingest, load, process, publish, refresh, review
 from scorehall.queries.catalog import all_queries
 from scorehall.session import build_session
 from scorehall.sources.readers import CatalogSource, JdbcSource, ParquetSource, Source
-from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
@@ -167,8 +166,7 @@ def _exams(store: ResultStore, options: list[dict]) -> DataFrame:
     if all(option["given_type"] is not None for option in options):
         return named.toDF(*EXAMS.columns)
     exam_type = F.coalesce("given_type", "exam_type").alias("exam_type")
-    typed = named.join(store.read(EXAMS), "exam_id", "left")
-    return materialize(typed.select("exam_id", exam_type))
+    return named.join(store.read(EXAMS), "exam_id", "left").select("exam_id", exam_type)
 
 
 def _exam_ids(store: ResultStore, args: argparse.Namespace) -> ExamIds:

@@ -21,8 +21,6 @@ class RaschModel:
     question_columns = ("logit",)
     candidate_columns = ("logit",)
     initial_parameters = (0.0,)
-    # Newton's method leaves an error of about the square of its last step.
-    tolerance = 1e-5
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """The block's gradient, followed by its curvature matrix."""
@@ -39,6 +37,10 @@ class RaschModel:
         step = np.linalg.solve(curvature + np.eye(len(parameters)), gradient - parameters)
         return parameters + step / max(1.0, np.abs(step).max())
 
+    def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        """Whether the step was tiny. Newton's method leaves an error of about its square."""
+        return np.abs(after - before).max() < 1e-5
+
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """Each candidate's most probable ability, given the difficulties."""
         abilities = np.zeros((len(responses.correct), 1))

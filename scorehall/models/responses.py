@@ -6,6 +6,7 @@ turn each block into statistics whose size depends only on the number of questio
 these up per exam for the update. No pass shuffles a block or gathers an exam's candidates.
 """
 
+import itertools
 import logging
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.functions.marking import verdict
+from scorehall.operators.scope import exam_ids_of
 from scorehall.operators.versions import keep_latest, latest_answer_facts, to_known_questions
 from scorehall.operators.weights import number_questions
 from scorehall.sources.scratch import materialize
@@ -43,7 +45,6 @@ class ResponseModel(Protocol):
     question_columns: tuple[str, ...]
     candidate_columns: tuple[str, ...]
     initial_parameters: tuple[float, ...]
-    tolerance: float
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """What a block adds to the next update, as a matrix with one row per question."""
@@ -51,6 +52,9 @@ class ResponseModel(Protocol):
     def update(self, parameters: np.ndarray, statistics: np.ndarray) -> np.ndarray:
         """Better parameters, given the statistics of all the exam's blocks added up."""
 
+    def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        """Whether an update changed so little that no further one is needed."""
+
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """The `candidate_columns` of a block's candidates, one row each."""
 
@@ -88,13 +92,14 @@ def calibrate(
     numbered = materialize(number_questions(questions))
     blocks = materialize(_pack(attempts.join(numbered, keys.QUESTION), block_size))
     state = materialize(_starting_point(model, blocks, max_passes))
-    for _ in range(max_passes):
-        improved = _improve(model, blocks, state.where("NOT settled"))
-        state = materialize(state.where("settled").union(improved))
-        if state.where("NOT settled").isEmpty():
+    for passes in itertools.count():
+        unsettled = state.where("NOT settled")
+        if unsettled.isEmpty():
+            break
+        if passes == max_passes:
+            logger.warning("exams %s had not settled in %d passes", exam_ids_of(unsettled), passes)
             break
-    else:
-        logger.warning("some exams had not settled after %d passes", max_passes)
+        state = materialize(state.where("settled").union(_improve(model, blocks, unsettled)))
     return Calibration(
         _fitted_candidates(model, blocks, state), _fitted_questions(model, blocks, state, numbered)
     )
@@ -122,7 +127,10 @@ def _pack(attempts: DataFrame, block_size: int) -> DataFrame:
 
 
 def _starting_point(model: ResponseModel, blocks: DataFrame, max_steps: int) -> DataFrame:
-    """Parameters fitted to each exam's largest block, which saves most passes over all of them."""
+    """Parameters fitted to each exam's largest block, which saves most passes over all of them.
+
+    A small exam that has no other block needs no pass at all.
+    """
 
     def fit_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _rows(batches):
@@ -133,12 +141,13 @@ def _starting_point(model: ResponseModel, blocks: DataFrame, max_steps: int) ->
                 parameters, settled = _step(model, parameters, statistics)
                 if settled:
                     break
-            yield pd.DataFrame([(block.exam_id, parameters.ravel(), False)])
+            yield pd.DataFrame([(block.exam_id, parameters.ravel(), block.n_blocks == 1)])
 
+    sizes = blocks.groupBy("exam_id").agg(F.count("*").alias("n_blocks"))
+    largest = keep_latest(blocks, ["exam_id"], "n_candidates").join(sizes, "exam_id")
     # The blocks are small but costly, so Spark must not merge their partitions by size.
     n_tasks = blocks.sparkSession.sparkContext.defaultParallelism
-    largest = keep_latest(blocks, ["exam_id"], "n_candidates").repartition(n_tasks)
-    return largest.mapInPandas(fit_block, _STATE_SCHEMA)
+    return largest.repartition(n_tasks).mapInPandas(fit_block, _STATE_SCHEMA)
 
 
 def _improve(model: ResponseModel, blocks: DataFrame, state: DataFrame) -> DataFrame:
@@ -210,7 +219,7 @@ def _step(
     model: ResponseModel, parameters: np.ndarray, statistics: np.ndarray
 ) -> tuple[np.ndarray, bool]:
     updated = model.update(parameters, statistics)
-    return updated, bool(np.abs(updated - parameters).max() < model.tolerance)
+    return updated, model.has_settled(parameters, updated)
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator:

@@ -21,6 +21,10 @@ _ABILITY_GRID = np.linspace(-4, 4, 41)
 _TYPICAL_QUESTION = (0.0, 1.0, 1 / len(rules.OPTIONS))
 _PRIOR_PRECISION = 1 / np.array([2.0, 0.5, 0.5]) ** 2
 
+# Without limits, the parameters of a question that ability doesn't help with would run away.
+_LOWEST = np.array([-6.0, 0.1, 0.01])
+_HIGHEST = np.array([6.0, 5.0, 0.5])
+
 _STEP_LENGTHS = np.array([1, 1 / 3, 0])
 
 
@@ -30,7 +34,6 @@ class ThreeParameterModel:
     question_columns = ("difficulty", "discrimination", "guessing")
     candidate_columns = ("ability", "standard_error", "expected_share")
     initial_parameters = _TYPICAL_QUESTION
-    tolerance = 5e-3
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """At each ability: the expected attempts, correct attempts and candidates."""
@@ -47,9 +50,15 @@ class ThreeParameterModel:
 
         step = _scoring_step(current, grid, attempts, correct)
         trials = current + _STEP_LENGTHS[:, None, None] * step
+        trials = trials.clip(_unbounded(_LOWEST), _unbounded(_HIGHEST))
         best = _log_posterior(trials, grid, attempts, correct).argmax(axis=0)
         return _bounded(trials[best, np.arange(len(best))])
 
+    def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
+        """Whether no question's chance moved by a thousandth, averaged over the candidates."""
+        moved = np.abs(_curves(after, _ABILITY_GRID)[1] - _curves(before, _ABILITY_GRID)[1])
+        return np.average(moved, axis=1, weights=np.exp(-(_ABILITY_GRID**2) / 2)).max() < 1e-3
+
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """The mean and deviation of each ability, and the share of the paper it should solve."""
         posterior = _posterior(parameters, responses)

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 _MEMBERS_PER_TILE = 64
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on `key` with null matching null. Hot keys are split as in `join_hot_keys`."""
-    return _join(left, right, key, [f"{column} <=> right_{column}" for column in key], how)
+def join_null_safe(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *conditions: str
+) -> DataFrame:
+    """Join on `key`, with null matching null, and on any further SQL `conditions`.
+
+    Hot keys are split as in `join_hot_keys`.
+    """
+    return _join(left, right, key, [*(f"{c} <=> right_{c}" for c in key), *conditions], how)
 
 
 def join_hot_keys(

@@ -2,7 +2,8 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorehall import keys
@@ -17,11 +18,20 @@ _MAX_IDS_IN_SCAN = 500
 
 
 def exam_ids_of(rows: DataFrame) -> list[int | None]:
-    """The distinct exam ids of `rows`. Too many for one job is an error, never a partial list."""
-    found = rows.select("exam_id").distinct().take(MAX_EXAMS_PER_JOB + 1)
-    if len(found) > MAX_EXAMS_PER_JOB:
-        raise ValueError(f"more than {MAX_EXAMS_PER_JOB} exams; split them over several jobs")
-    return [row.exam_id for row in found]
+    """The distinct exam ids of `rows`."""
+    return [exam.exam_id for exam in _all_exams(rows.select("exam_id").distinct())]
+
+
+def pin_exams(exams: DataFrame) -> tuple[DataFrame, list[int]]:
+    """A job's exams as a local table, and their ids.
+
+    Wherever the exams came from, they then stay the same throughout the job, and Spark knows that
+    they are small enough to broadcast instead of shuffling answers by exam.
+    """
+    listed = _all_exams(exams.select("exam_id", "exam_type"))
+    schema = pa.schema({"exam_id": pa.int64(), "exam_type": pa.string()})
+    local = pa.Table.from_pylist([exam.asDict() for exam in listed], schema)
+    return exams.sparkSession.createDataFrame(local), [exam.exam_id for exam in listed]
 
 
 def is_in_exams(exam_ids: ExamIds) -> Column:
@@ -58,6 +68,14 @@ def of_known_users(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     return rows.join(candidates.select("user_id"), "user_id", "left_semi").select(rows.columns)
 
 
+def _all_exams(exams: DataFrame) -> list[Row]:
+    """All rows of a table of exams. Too many for one job is an error, never a partial list."""
+    found = exams.take(MAX_EXAMS_PER_JOB + 1)
+    if len(found) > MAX_EXAMS_PER_JOB:
+        raise ValueError(f"more than {MAX_EXAMS_PER_JOB} exams; split them over several jobs")
+    return found
+
+
 def _is_among(column: str, ids: Collection[int | None]) -> Column:
     listed = ", ".join(f"{int(value)}L" for value in ids if value is not None)
     inside = F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false")

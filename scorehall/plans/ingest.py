@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.operators import sheets
-from scorehall.operators.scope import exam_ids_of
+from scorehall.operators.scope import exam_ids_of, pin_exams
 from scorehall.operators.versions import latest_submissions, with_new_ids
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
@@ -37,7 +37,7 @@ def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False)
     Other exams keep their answers. If the valid sheets hold no usable element, a strict ingest
     clears the exam, while a `lenient` one fails it and keeps what is stored.
     """
-    exam_ids = exam_ids_of(exams)
+    exams, exam_ids = pin_exams(exams)
     with store.transaction():
         cells = sheets.read_cells(latest_submissions(store.read(SUBMISSIONS, exam_ids)), lenient)
         cells = cells.select(*sheets.ELEMENT_COLUMNS, "payload_kind")

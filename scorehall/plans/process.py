@@ -7,7 +7,7 @@ from scorehall.concurrency import side_by_side
 from scorehall.functions.marking import verdict
 from scorehall.operators.boards import attach_profiles
 from scorehall.operators.ranking import rank_candidates
-from scorehall.operators.scope import ExamIds, exam_ids_of
+from scorehall.operators.scope import ExamIds, pin_exams
 from scorehall.operators.scoring import score_exams
 from scorehall.operators.versions import latest_verdicts
 from scorehall.operators.weights import merge_weights, weighting_report
@@ -48,7 +48,7 @@ def import_questions(store: ResultStore, exam_ids: ExamIds) -> None:
 
 def update_question_weights(store: ResultStore, exams: DataFrame) -> DataFrame:
     """Store computed weights for the exams that need them, and return the weighting report."""
-    exam_ids = exam_ids_of(exams)
+    exams, exam_ids = pin_exams(exams)
     with store.transaction():
         _store_weights(store, exams, exam_ids, latest_verdicts(store.read(ANSWER_LOG, exam_ids)))
     return store.read(WEIGHTING_REPORT, exam_ids)
@@ -61,7 +61,7 @@ def process_exams(
 
     Weights, the weighting report, rankings and both review tables are published together.
     """
-    exam_ids = exam_ids_of(exams)
+    exams, exam_ids = pin_exams(exams)
     with store.transaction():
         # The snapshots are the latest answers and sheets, so scoring reads them back.
         snapshot_reviews(store, exam_ids)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorehall import rules
 from scorehall.operators.boards import leaderboard
-from scorehall.operators.scope import ExamIds, exam_ids_of
+from scorehall.operators.scope import ExamIds, pin_exams
 from scorehall.plans.ingest import ingest_answers
 from scorehall.plans.process import process_exams
 from scorehall.sources.readers import Source
@@ -52,7 +52,7 @@ def publish_results(
     with the same arguments goes on after the last finished stage. The stages' reports are stored
     in `INGEST_REPORT` and `WEIGHTING_REPORT`.
     """
-    exam_ids = exam_ids_of(exams)
+    exams, exam_ids = pin_exams(exams)
     fingerprint = exams.agg(F.bit_xor(F.xxhash64("exam_id", "exam_type"))).first()[0]
     run = f"publish {exam_year} {fingerprint}"
     stages = {

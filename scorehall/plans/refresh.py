@@ -9,7 +9,7 @@ from scorehall import keys, rules
 from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
-from scorehall.operators.scope import exam_ids_of, of_sittings
+from scorehall.operators.scope import exam_ids_of, of_sittings, pin_exams
 from scorehall.operators.sheets import faults_in
 from scorehall.operators.versions import latest_submissions
 from scorehall.sources.readers import Source
@@ -160,5 +160,6 @@ def _requested_sheets(tables: Source, requests: DataFrame) -> DataFrame:
 
 
 def _score(tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame) -> DataFrame:
+    exams, _ = pin_exams(exams)
     lookups = (tables.read(table) for table in (QUESTIONS, SUBJECTS, CANDIDATES))
     return refresh.score_incremental(requests, cells, exams, *lookups)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.operators.scope import ExamIds, is_in_exams
 from scorehall.sources.files import Folder
+from scorehall.sources.scratch import materialize
 from scorehall.sources.tables import Table
 
 
@@ -64,6 +65,8 @@ class CatalogSource(Source):
 class JdbcSource(Source):
     """Tables in a relational database, the large ones read over several connections.
 
+    A job may scan a table more than once, so read from a snapshot or while nothing is written.
+
     Args:
         spark: The session. The database's JDBC jar must be on its class path.
         url: The JDBC URL.
@@ -88,13 +91,14 @@ class JdbcSource(Source):
 
     def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
         relation = self.relations.get(table.name, table.name)
-        return table.conform(self._load(dbtable=relation, **self._id_ranges(table, relation)))
-
-    def _id_ranges(self, table: Table, relation: str) -> dict[str, str | int]:
-        """Options that split a growing table by id. Tables without users are read in one piece."""
-        column = table.id_column or "user_id"
-        if column not in table.types:
-            return {}
+        if "user_id" not in table.types:
+            # Spark can't tell a database table's size, and needs it to choose a broadcast.
+            return materialize(table.conform(self._load(dbtable=relation)))
+        ranges = self._id_ranges(relation, table.id_column or "user_id")
+        return table.conform(self._load(dbtable=relation, **ranges))
+
+    def _id_ranges(self, relation: str, column: str) -> dict[str, str | int]:
+        """The options that split a table among the connections by ranges of an id."""
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}"
         lowest, highest = self._load(query=bounds).first()
         if lowest is None:

@@ -249,6 +249,5 @@ def _write_prefix(number: int) -> str:
 
 def _drop_replaced(table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
     """Leave out the rows whose key was upserted after they were written."""
-    newest = replaced.groupBy(*table.key).agg(F.max("write").alias("replaced_by"))
-    joined = join_null_safe(rows, newest, table.key, "left")
-    return joined.where(F.col("replaced_by").isNull() | (F.col("write") >= F.col("replaced_by")))
+    replaced = replaced.select(*table.key, F.col("write").alias("replaced_by"))
+    return join_null_safe(rows, replaced, table.key, "left_anti", "write < replaced_by")

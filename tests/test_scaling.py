@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scorehall.operators import scope
 from scorehall.operators.joins import join_hot_keys, join_members, join_null_safe
 from scorehall.operators.ranking import with_ranks, with_shared_rank
-from scorehall.operators.scope import of_sittings
 from scorehall.queries.catalog import all_queries
 from scorehall.queries.inputs import read_table
 from scorehall.sources.readers import ParquetSource
-from scorehall.sources.tables import ANSWER_LOG, REFRESH_REQUESTS, SUBMISSIONS, Table
+from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, SUBMISSIONS, Table
 from tests.builders import frame, new_store
 
 QUERIES = all_queries()
@@ -116,6 +116,19 @@ def test_other_exams_are_dropped_before_versions_are_compared(spark, odd_dir, pl
 def test_exams_and_single_candidates_are_pushed_into_the_scan(spark, odd_dir, plan_of):
     assert "In(exam_id, [1,2])" in plan_of(ParquetSource(spark, odd_dir).read(ANSWER_LOG, [1, 2]))
     request = frame(spark, REFRESH_REQUESTS, [(1, 9)])
-    plan = plan_of(of_sittings(read_table(spark, odd_dir, SUBMISSIONS), request))
+    plan = plan_of(scope.of_sittings(read_table(spark, odd_dir, SUBMISSIONS), request))
     assert "EqualTo(user_id,9)" in plan
     assert "EqualTo(exam_id,1)" in plan
+
+
+def test_exams_of_unknown_size_are_broadcast_once_they_are_pinned(spark, plan_of):
+    exams, exam_ids = scope.pin_exams(spark.createDataFrame([(3, None)], EXAMS.schema))
+    answers = spark.range(10**12).withColumnRenamed("id", "exam_id")
+    assert exam_ids == [3]
+    assert "BroadcastHashJoin" in plan_of(scope.in_exams(answers, exams))
+
+
+def test_too_many_exams_are_refused_and_not_cut_short(spark, monkeypatch):
+    monkeypatch.setattr(scope, "MAX_EXAMS_PER_JOB", 2)
+    with pytest.raises(ValueError, match="more than 2 exams"):
+        scope.exam_ids_of(frame(spark, EXAMS, [(1,), (2,), (3,)]))
