@@ -16,7 +16,7 @@ from scorehall.functions.text import is_filled, same_text
 from scorehall.operators.boards import best_totals
 from scorehall.operators.ranking import with_shared_rank
 from scorehall.operators.schemes import exams_marked_as, with_scheme
-from scorehall.operators.scope import in_exams, of_known_users
+from scorehall.operators.scope import in_exams, of_known_users, pin_exams
 from scorehall.operators.versions import latest_answer_facts, latest_verdicts
 from scorehall.operators.weights import merge_weights, question_weights, weight_coverage
 from scorehall.sources.scratch import materialize
@@ -53,7 +53,7 @@ def reweighting_impact(
 ) -> DataFrame:
     """How totals and ranks would move if frozen or hand-set weights were recomputed."""
     by_weight = exams_marked_as(exams, (rules.WEIGHTED, rules.UMPTKIN))
-    frozen = materialize(weight_coverage(by_weight, questions).where("fully_weighted"))
+    frozen, _ = pin_exams(weight_coverage(by_weight, questions).where("fully_weighted"))
     questions = in_exams(questions, frozen)
     verdicts = materialize(latest_verdicts(in_exams(answer_log, frozen)))
     computed = question_weights(questions, verdicts).withColumnRenamed("weight", "computed")
@@ -90,7 +90,7 @@ def regrade_from_keys(
     Weights and divisors stay as they are, and so does the verdict on a question without a key.
     """
     exams = exams_marked_as(exams, rules.SCORED_BY_STATUS)
-    keyed = answer_log.join(in_exams(questions, exams), keys.QUESTION)
+    keyed = in_exams(answer_log, exams).join(questions, keys.QUESTION)
     by_key = F.when(is_filled("answer_key"), matches_key())
     verdicts = materialize(latest_answer_facts(keyed, verdict=verdict(), by_key=by_key))
     was_correct = F.col("verdict").eqNullSafe(True)

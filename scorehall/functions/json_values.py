@@ -27,7 +27,7 @@ _TAG = "_"
 # The closing quote is optional so that a cut-off string is scanned once, not once per quote in it.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _NESTED_FIELD = r":\s*+[\[{]"
-_FIELD_NEITHER_STRING_NOR_POSITIVE = r':\s*+[^"1-9]'
+_FIELD_NEITHER_STRING_NOR_POSITIVE = r':(?=\s*+[^"1-9])'
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -46,8 +46,7 @@ def parse_objects(
     seal = F.xxhash64(text).cast("string")
     plain = _read_at_once(text, seal, [*numbers, *texts])
     if numbers or texts:
-        types_matter = text.rlike(_FIELD_NEITHER_STRING_NOR_POSITIVE if lenient else _NESTED_FIELD)
-        plain = F.when(~types_matter, plain)
+        plain = F.when(~_types_may_matter(text, texts, lenient), plain)
     return F.coalesce(plain, _read_one_by_one(text, seal, numbers, texts, lenient))
 
 
@@ -65,6 +64,14 @@ def whole_number(text: Column, kind: str, lenient: bool = False) -> Column:
     return F.coalesce(*readings)
 
 
+def _types_may_matter(text: Column, texts: Sequence[str], lenient: bool) -> Column:
+    """Whether a text may hold a value that must not be read like the string that spells it."""
+    if not lenient:
+        return text.rlike(_NESTED_FIELD)
+    unless_null_text = "".join(f'(?!(?<="{field}":)null)' for field in texts)
+    return text.rlike(_FIELD_NEITHER_STRING_NOR_POSITIVE + unless_null_text)
+
+
 def _read_at_once(text: Column, seal: Column, fields: Sequence[str]) -> Column:
     """The result for an array of nothing but objects and nulls; null for any other text."""
     members = ", ".join(f"{field}: string" for field in [*fields, "seal"])

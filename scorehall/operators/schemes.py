@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorehall import rules
 from scorehall.functions.text import folded, strip_white_space
+from scorehall.operators.scope import in_exams, pin_exams
 
 
 def classify_exams(exams: DataFrame) -> DataFrame:
@@ -18,9 +19,9 @@ def classify_exams(exams: DataFrame) -> DataFrame:
 
 
 def exams_marked_as(exams: DataFrame, schemes: Collection[str]) -> DataFrame:
-    """The listed exams that follow one of the schemes."""
-    marked = classify_exams(exams).where(F.col("scheme").isin(*schemes))
-    return marked.select("exam_id", "exam_type")
+    """The listed exams that follow one of the schemes, pinned as in `pin_exams`."""
+    marked, _ = pin_exams(classify_exams(exams).where(F.col("scheme").isin(*schemes)))
+    return marked
 
 
 def with_scheme(rows: DataFrame, exams: DataFrame) -> DataFrame:
@@ -32,4 +33,4 @@ def with_scheme(rows: DataFrame, exams: DataFrame) -> DataFrame:
 def in_schemes(rows: DataFrame, exams: DataFrame, schemes: Collection[str]) -> DataFrame:
     """The rows of the listed exams that follow one of the schemes, with their `scheme`."""
     wanted = classify_exams(exams).where(F.col("scheme").isin(*schemes))
-    return rows.join(wanted.select("exam_id", "scheme"), "exam_id")
+    return in_exams(rows, wanted).join(wanted.select("exam_id", "scheme"), "exam_id")

@@ -40,8 +40,11 @@ def is_in_exams(exam_ids: ExamIds) -> Column:
 
 
 def in_exams(rows: DataFrame, exams: DataFrame) -> DataFrame:
-    """The rows whose exam occurs in `exams`."""
-    return rows.join(exams.select("exam_id"), "exam_id", "left_semi").select(rows.columns)
+    """The rows of the listed exams.
+
+    This is a filter and not a join, so a scan skips the folders and row groups of other exams.
+    """
+    return rows.where(is_in_exams([exam.exam_id for exam in _all_exams(exams.select("exam_id"))]))
 
 
 def is_valid_request() -> Column:
@@ -52,15 +55,15 @@ def is_valid_request() -> Column:
 def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of the (exam, user) pairs that valid `requests` name, however often they do.
 
-    If the pairs are few, their ids are also pushed into the scan, so that one candidate's refresh
-    doesn't read everyone's sheets.
+    If the exams or the users are few, their ids are also pushed into the scan. So one candidate's
+    refresh doesn't read everyone's sheets, nor the rush after one exam those of the whole season.
     """
-    sittings = requests.where(is_valid_request()).select(keys.SITTING).distinct()
-    few = sittings.take(_MAX_IDS_IN_SCAN + 1)
-    if len(few) <= _MAX_IDS_IN_SCAN:
-        for column in keys.SITTING:
-            rows = rows.where(_is_among(column, {sitting[column] for sitting in few}))
-    return join_hot_keys(rows, sittings, keys.SITTING, "left_semi")
+    sittings = requests.where(is_valid_request()).select(keys.SITTING)
+    for column in keys.SITTING:
+        few = sittings.select(column).distinct().take(_MAX_IDS_IN_SCAN + 1)
+        if len(few) <= _MAX_IDS_IN_SCAN:
+            rows = rows.where(_is_among(column, [row[column] for row in few]))
+    return join_hot_keys(rows, sittings.distinct(), keys.SITTING, "left_semi")
 
 
 def of_known_users(rows: DataFrame, candidates: DataFrame) -> DataFrame:

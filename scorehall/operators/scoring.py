@@ -3,6 +3,9 @@
 A scheme trusts exactly one notion of "correct": the counters sent with a sheet, the status sent
 with an answer, or the answer key. There is one scorer for each notion. Each picks its own exams
 from its input and returns the `track` and `total` of every candidate in them.
+
+Answers are always grouped by track first. That keeps text out of the large aggregation's values,
+so Spark hashes the answers instead of sorting them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +33,17 @@ def score_by_counters(latest_sheets: DataFrame, exams: DataFrame) -> DataFrame:
 
 def score_by_status(latest_answers: DataFrame, exams: DataFrame, questions: DataFrame) -> DataFrame:
     """Score weighted, UMPTKIN and TKA exams from the answers to known questions."""
-    # Grouping by track first keeps text out of the large aggregation, which then needs no sort.
-    per_subject = (
+    counted_subject = F.when(F.col("scheme") == rules.UMPTKIN, F.col("subject_id"))
+    per_track = (
         in_schemes(latest_answers, exams, rules.SCORED_BY_STATUS)
         .join(questions, keys.QUESTION)
-        .groupBy(*_SITTING, "subject_id", "track")
+        .groupBy(*_SITTING, counted_subject.alias("subject_id"), "track")
         .agg(
             F.count_if(marking.is_correct()).alias("n_correct"),
             marking.weighted_points(marking.is_correct()).alias("points"),
         )
     )
-    sums = per_subject.groupBy(_SITTING).agg(
+    sums = per_track.groupBy(_SITTING).agg(
         greatest_text("track").alias("track"),
         F.sum("n_correct").alias("n_correct"),
         stable_sum(F.col("points")).alias("points"),
@@ -78,6 +81,8 @@ def score_by_key(
     answers = in_schemes(latest_answers, exams, rules.SCORED_BY_KEY).where(is_filled("track"))
     sums = (
         mark_answers(answers, questions, subjects, keep_unknown=True)
+        .groupBy(*_SITTING, "track")
+        .agg(F.sum("marks").alias("marks"))
         .groupBy(*_SITTING, F.lower("track").alias("folded"))
         .agg(F.max("track").alias("track"), F.sum("marks").alias("marks"))
         .groupBy(_SITTING)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from scorehall import keys
 from scorehall.functions.marking import verdict
 
+# The part of `monotonically_increasing_id` that counts the rows of one partition.
+_ROW_IN_PARTITION = 2**33 - 1
+
 
 def keep_latest(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """The whole row with the greatest `version` columns of each key."""
@@ -58,6 +61,12 @@ def with_new_ids(
 
     Key and order together must be unique, so that a task that is run again hands out the same ids.
     Rows that are already partitioned by the key aren't shuffled again.
+
+    Partitions take turns at the ids. Spark's own spacing of 2^33 per partition would use up a
+    table's ids within some thousand runs on a large cluster.
     """
-    new_id = F.monotonically_increasing_id() + (above + 1)
-    return rows.repartition(*key).sortWithinPartitions(*key, *order).withColumn(name, new_id)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    new_id = turn * n_partitions + F.spark_partition_id() + (above + 1)
+    in_order = rows.repartition(n_partitions, *key).sortWithinPartitions(*key, *order)
+    return in_order.withColumn(name, new_id)

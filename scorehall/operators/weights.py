@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.functions.numbers import stable_sum
-from scorehall.operators.schemes import classify_exams
-from scorehall.operators.scope import in_exams
+from scorehall.operators.schemes import classify_exams, exams_marked_as
+from scorehall.operators.scope import exam_ids_of, in_exams, is_in_exams
 
 
 def question_counts(questions: DataFrame) -> DataFrame:
     """Per subject of an exam: its questions, and how many of them have a positive weight."""
     return questions.groupBy(keys.SUBJECT).agg(
-        F.count("*").alias("n_questions"), F.count_if(F.col("weight") > 0).alias("n_weighted")
+        F.count("*").alias("n_questions"), F.count_if(_is_weighted()).alias("n_weighted")
     )
 
 
@@ -117,9 +117,11 @@ def merge_weights(exams: DataFrame, questions: DataFrame, verdicts: DataFrame) -
     """The question table with computed weights in the exams that need them, marked `reweighted`.
 
     Weighting is all or nothing: one missing weight overwrites the exam's hand-set ones as well.
+    The verdicts of exams that keep their weights aren't read.
     """
-    due = weighting_report(exams, questions).where(~F.col("skipped"))
-    computed = question_weights(in_exams(questions, due), verdicts)
+    eligible = in_exams(questions, exams_marked_as(exams, rules.SCORED_BY_ANSWERS))
+    is_due = is_in_exams(exam_ids_of(eligible.where(~_is_weighted())))
+    computed = question_weights(questions.where(is_due), verdicts.where(is_due))
     merged = questions.join(computed.withColumnRenamed("weight", "computed"), keys.QUESTION, "left")
     return merged.select(
         *keys.QUESTION,
@@ -129,5 +131,9 @@ def merge_weights(exams: DataFrame, questions: DataFrame, verdicts: DataFrame) -
     )
 
 
+def _is_weighted() -> Column:
+    return F.coalesce("weight", F.lit(0)) > 0
+
+
 def _budget(mean_difficulty: Column) -> Column:
     return rules.MIN_BUDGET + (rules.MAX_BUDGET - rules.MIN_BUDGET) * mean_difficulty

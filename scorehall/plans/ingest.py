@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys
+from scorehall.concurrency import side_by_side
 from scorehall.operators import sheets
 from scorehall.operators.scope import exam_ids_of, pin_exams
 from scorehall.operators.versions import latest_submissions, with_new_ids
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import ANSWER_LOG, SUBMISSIONS, Table
+from scorehall.sources.tables import ANSWER_LOG, ANSWER_TYPES, SUBMISSIONS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -39,15 +40,17 @@ def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False)
     """
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
-        cells = sheets.read_cells(latest_submissions(store.read(SUBMISSIONS, exam_ids)), lenient)
-        cells = cells.select(*sheets.ELEMENT_COLUMNS, "payload_kind")
-        above = store.highest_id(ANSWER_LOG)
-        cells = materialize(with_new_ids(cells, "answer_id", above, keys.SHEET, ["element_no"]))
+        latest = latest_submissions(store.read(SUBMISSIONS, exam_ids))
+        cells, highest_id = side_by_side(
+            store.spark,
+            lambda: materialize(_numbered_cells(latest, lenient)),
+            lambda: store.highest_id(ANSWER_LOG),
+        )
         answers = cells.dropna(subset="item_no")
 
         report = materialize(_validate(cells, answers, exams, lenient))
         valid_ids = exam_ids_of(report.where(F.col("outcome") == sheets.OK))
-        store.replace_exams(ANSWER_LOG, answers, valid_ids)
+        store.replace_exams(ANSWER_LOG, _with_answer_ids(answers, highest_id), valid_ids)
 
         report = _with_count(report, store.read(ANSWER_LOG, exam_ids), "stored_rows")
         store.replace_exams(INGEST_REPORT, report, exam_ids)
@@ -65,6 +68,19 @@ def read_leniently(latest_sheets: DataFrame) -> DataFrame:
     return sheets.answers_in(cells)
 
 
+def _numbered_cells(latest_sheets: DataFrame, lenient: bool) -> DataFrame:
+    numbered = with_new_ids(latest_sheets, "sheet_no", 0, keys.SHEET)
+    cells = sheets.read_cells(numbered, lenient)
+    return cells.select("sheet_no", "element_no", *ANSWER_TYPES, "payload_kind")
+
+
+def _with_answer_ids(answers: DataFrame, above: int) -> DataFrame:
+    """Give each sheet a range of ids, so that later elements get higher ones without any sort."""
+    longest_sheet = answers.agg(F.max("element_no") + 1).scalar()
+    first_id = F.col("sheet_no") * longest_sheet + above
+    return answers.withColumn("answer_id", first_id + F.col("element_no"))
+
+
 def _validate(cells: DataFrame, answers: DataFrame, exams: DataFrame, lenient: bool) -> DataFrame:
     stats = sheets.payload_stats(cells.where(sheets.is_first_cell()), exams)
     report = _with_count(stats, answers, "inserted")

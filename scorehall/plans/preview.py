@@ -1,5 +1,7 @@
 """Work out what a full run would publish, without changing any table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,16 @@ from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
 from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, QUESTIONS, SUBJECTS, SUBMISSIONS
 
-_ANSWER_COLUMNS = [*keys.ANSWER, "status", "answer", "track"]
+_STATUS_COLUMNS = [*keys.ANSWER, "status", "track"]
+_ANSWER_COLUMNS = [*_STATUS_COLUMNS, "answer"]
 
 
-def stored_answers(tables: Source, exams: DataFrame) -> DataFrame:
+def stored_answers(
+    tables: Source, exams: DataFrame, columns: Sequence[str] = _ANSWER_COLUMNS
+) -> DataFrame:
     """The exams' latest stored answers, selected once for both weighting and scoring."""
     latest = latest_answers(in_exams(tables.read(ANSWER_LOG), exams))
-    return materialize(latest.select(_ANSWER_COLUMNS))
+    return materialize(latest.select(*columns))
 
 
 def weighted_questions(tables: Source, exams: DataFrame, answers: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def weighted_questions(tables: Source, exams: DataFrame, answers: DataFrame) ->
 
 def preview_weighted_scores(tables: Source, exams: DataFrame) -> DataFrame:
     """The scores of exams that are all scored by status, with the weights they would be given."""
-    answers = stored_answers(tables, exams)
+    answers = stored_answers(tables, exams, _STATUS_COLUMNS)
     scores = score_by_status(answers, exams, weighted_questions(tables, exams, answers))
     return of_known_users(scores, tables.read(CANDIDATES))
 
@@ -58,5 +63,5 @@ def _ingested_answers(tables: Source, exams: DataFrame) -> DataFrame:
     cells = keep_latest(cells, keys.ANSWER, "element_no")
     cells = materialize(cells.select(*_ANSWER_COLUMNS, "payload_kind"))
     failed = sheets.payload_stats(cells, exams).where(F.col("outcome") != sheets.OK)
-    kept = stored_answers(tables, materialize(failed.select("exam_id")))
+    kept = stored_answers(tables, failed)
     return cells.dropna(subset="item_no").select(_ANSWER_COLUMNS).unionByName(kept)

@@ -10,6 +10,16 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session slows compiling, and only serves sessions that add their own jars.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+CLUSTER_SETTINGS = {
+    # No row is ever too late, so the state of a stream keeps growing and has to spill to disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _LOCAL_SETTINGS = {
@@ -31,4 +41,6 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

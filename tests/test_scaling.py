@@ -1,16 +1,22 @@
 """Properties of the physical plans that only matter, and would only be noticed, on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from scorehall import keys
 from scorehall.operators import scope
 from scorehall.operators.joins import join_hot_keys, join_members, join_null_safe
 from scorehall.operators.ranking import with_ranks, with_shared_rank
+from scorehall.operators.schemes import with_scheme
+from scorehall.operators.versions import with_new_ids
 from scorehall.queries.catalog import all_queries
 from scorehall.queries.inputs import read_table
 from scorehall.sources.readers import ParquetSource
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, SUBMISSIONS, Table
 from tests.builders import frame, new_store
+from tests.comparison import rows_of
 
 QUERIES = all_queries()
 N_ROWS = 300_000
@@ -108,9 +114,32 @@ def test_payloads_are_not_read_where_they_are_not_needed(spark, odd_dir, plan_of
 
 
 @pytest.mark.parametrize("name", ["score_tka", "score_um_ugm", "score_simak_ui", "payload_stats"])
-def test_other_exams_are_dropped_before_versions_are_compared(spark, odd_dir, plan_of, name):
-    below_selection = plan_of(QUERIES[name].run(spark, odd_dir)).split("+- WindowGroupLimit")[2]
-    assert "LeftSemi" in below_selection.partition("Scan parquet")[0]
+def test_other_exams_are_dropped_by_the_scan_of_the_versions(spark, odd_dir, plan_of, name):
+    plan = plan_of(QUERIES[name].run(spark, odd_dir))
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<(?:answer|submission)_id", plan)
+    assert re.search(r"(In|EqualTo)\(exam_id,", pushed)
+
+
+def test_exam_of_very_many_requesters_is_pushed_into_the_scan(spark, odd_dir, plan_of):
+    requests = frame(spark, REFRESH_REQUESTS, [(1, user_id) for user_id in range(1, 2000)])
+    submissions = read_table(spark, odd_dir, SUBMISSIONS)
+    requested = scope.of_sittings(submissions, requests)
+    assert "EqualTo(exam_id,1)" in plan_of(requested)
+    expected = submissions.where("exam_id = 1 AND user_id BETWEEN 1 AND 1999")
+    assert rows_of(requested) == rows_of(expected)
+
+
+def test_new_ids_are_unique_in_order_and_leave_few_unused(hot_rows):
+    rows = hot_rows.withColumn("key", F.col("user_id") % 10_000)
+    numbered = with_new_ids(rows, "new_id", 70, ["key"], ["user_id"]).toPandas()
+    assert numbered.new_id.is_unique
+    assert numbered.new_id.between(71, 2 * N_ROWS).all()
+    assert numbered.sort_values("user_id").groupby("key").new_id.is_monotonic_increasing.all()
+
+
+def test_numbering_latest_versions_needs_no_further_shuffle(spark, odd_dir, plan_of):
+    latest = QUERIES["latest_answers"].run(spark, odd_dir)
+    assert plan_of(with_new_ids(latest, "review_id", 0, keys.ANSWER)).count(") Exchange") == 1
 
 
 def test_exams_and_single_candidates_are_pushed_into_the_scan(spark, odd_dir, plan_of):
@@ -125,7 +154,7 @@ def test_exams_of_unknown_size_are_broadcast_once_they_are_pinned(spark, plan_of
     exams, exam_ids = scope.pin_exams(spark.createDataFrame([(3, None)], EXAMS.schema))
     answers = spark.range(10**12).withColumnRenamed("id", "exam_id")
     assert exam_ids == [3]
-    assert "BroadcastHashJoin" in plan_of(scope.in_exams(answers, exams))
+    assert "BroadcastHashJoin" in plan_of(with_scheme(answers, exams))
 
 
 def test_too_many_exams_are_refused_and_not_cut_short(spark, monkeypatch):
