@@ -1,4 +1,4 @@
-"""Signs of cheating: runs of corrections, and wrong answers that candidates have in common.
+"""Signs of cheating: runs of corrections, unlikely successes, and wrong answers held in common.
 
 A *mistake* is a latest answer that is filled in and has the status wrong. It is represented by a
 64-bit hash of its subject, item and lower-cased text, so long answers are never shuffled.
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from scorehall import keys
 from scorehall.functions.marking import verdict
 from scorehall.functions.minhash import band_shape, minhash_bands
+from scorehall.functions.numbers import clamp, snap_to_zero, spread
 from scorehall.functions.text import folded, is_filled
 from scorehall.operators.components import connected_components
 from scorehall.operators.joins import join_hot_keys, join_members
-from scorehall.operators.versions import latest_answer_facts
+from scorehall.operators.versions import latest_answer_facts, latest_verdicts
+from scorehall.operators.weights import count_attempts, question_difficulty
 from scorehall.sources.scratch import materialize
 
 
@@ -37,6 +39,35 @@ def answer_revisions(answer_log: DataFrame, ids_per_block: int = 2**20) -> DataF
     return items.join(revisions, ["exam_id", "user_id"], "left").fillna(0)
 
 
+def unusual_answer_patterns(
+    answer_log: DataFrame, questions: DataFrame, min_each: int = 10
+) -> DataFrame:
+    """How well each candidate's mistakes in an exam follow the difficulty of the questions.
+
+    `fit` is the correlation, over their attempts, between being wrong and the question's
+    difficulty; it is null if either is constant. Whoever solves hard questions rather than easy
+    ones has guessed, or knew answers beforehand, and is `flagged` if that rests on at least
+    `min_each` correct and as many wrong attempts. Hard questions weigh most, so it pays.
+    """
+    attempts = materialize(latest_verdicts(answer_log).dropna(subset="verdict"))
+    difficulties = materialize(question_difficulty(questions, count_attempts(attempts)))
+    spreads = spread("wrong") * spread("difficulty")
+    correlation = clamp(F.try_divide(F.covar_pop("wrong", "difficulty"), spreads), -1, 1)
+    is_telling = F.col("fit").isNotNull() & (F.least("n_correct", "n_wrong") >= min_each)
+    return (
+        attempts.dropna(subset="user_id")
+        .join(difficulties, keys.QUESTION)
+        .withColumn("wrong", (~F.col("verdict")).cast("double"))
+        .groupBy("exam_id", "user_id")
+        .agg(
+            F.count_if("verdict").alias("n_correct"),
+            F.count_if(~F.col("verdict")).alias("n_wrong"),
+            snap_to_zero(correlation).alias("fit"),
+        )
+        .withColumn("flagged", is_telling & (F.col("fit") < 0))
+    )
+
+
 def similar_answer_sheets(
     answer_log: DataFrame, min_mistakes: int = 15, min_similarity: float = 0.7
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.functions.marking import is_correct, option_letter, option_number, verdict
-from scorehall.functions.numbers import clamp
+from scorehall.functions.numbers import clamp, snap_to_zero
 from scorehall.functions.text import is_filled, same_text
 from scorehall.operators.versions import latest_answer_facts, to_known_questions
 from scorehall.operators.weights import number_questions
@@ -62,7 +62,7 @@ def question_discrimination(answer_log: DataFrame, questions: DataFrame) -> Data
     variances = _comoment(n, solved, solved, solved) * _comoment(n, rest_squares, rest, rest)
     correlation = clamp(F.try_divide(covariance, F.sqrt(variances)), -1, 1)
     return _score_moments(answer_log, questions).select(
-        *keys.QUESTION, "n_takers", _snap_to_zero(correlation).alias("discrimination")
+        *keys.QUESTION, "n_takers", snap_to_zero(correlation).alias("discrimination")
     )
 
 
@@ -85,7 +85,7 @@ def subject_reliability(answer_log: DataFrame, questions: DataFrame) -> DataFram
         "n_questions",
         "n_takers",
         F.try_divide(score_sum, n).alias("mean_score"),
-        _snap_to_zero(reliability).alias("reliability"),
+        snap_to_zero(reliability).alias("reliability"),
     )
 
 
@@ -214,7 +214,3 @@ def _comoment(n: Column, sum_xy: Column, sum_x: Column, sum_y: Column) -> Column
     wide = "decimal(19, 0)"
     difference = n.cast(wide) * sum_xy.cast(wide) - sum_x.cast(wide) * sum_y.cast(wide)
     return difference.cast("double")
-
-
-def _snap_to_zero(value: Column) -> Column:
-    return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorehall.functions.numbers import comparable
+from scorehall.functions.numbers import comparable, spread
 from scorehall.functions.text import folded
 from scorehall.operators.boards import best_totals, scored_totals
 from scorehall.operators.ranking import (
@@ -106,8 +106,8 @@ def score_distribution(rankings: DataFrame, band_width: int = 50) -> DataFrame:
 
 def with_z_scores(totals: DataFrame) -> DataFrame:
     """Add `z`, a total's distance from its exam's mean in standard deviations, or 0 if all tie."""
-    spread = F.when(F.min("total") < F.max("total"), F.stddev_pop("total")).alias("spread")
-    per_exam = totals.groupBy("exam_id").agg(F.avg("total").alias("mean"), spread)
+    moments = F.avg("total").alias("mean"), spread("total").alias("spread")
+    per_exam = totals.groupBy("exam_id").agg(*moments)
     z = F.coalesce(F.try_divide(F.col("total") - F.col("mean"), F.col("spread")), F.lit(0.0))
     return totals.join(materialize(per_exam), "exam_id").select(*totals.columns, z.alias("z"))
 

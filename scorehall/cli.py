@@ -23,6 +23,7 @@ from scorehall.sources.tables import (
     ANSWER_LOG,
     EXAMS,
     REFRESH_REQUESTS,
+    RESULT_TABLES,
     SOURCE_TABLES,
     SUBMISSIONS,
 )
@@ -113,6 +114,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--interval", help='such as "30 seconds" (default: catch up and stop)')
     add("fit", _fit, takes_exams=False).add_argument("name", choices=list(_MODELS))
+    add("compact", _compact, takes_exams=False)
+    unused = add("list-unused", _list_unused, takes_exams=False)
+    unused.add_argument("--keep", type=int, default=2, help="how many states readers may still use")
     query = add("query", _query, takes_exams=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     return parser
@@ -177,6 +181,11 @@ def _named_exam_ids(args: argparse.Namespace) -> ExamIds | None:
     return {option["exam_id"] for option in args.exam} if args.exam else None
 
 
+def _print_paths(paths: Sequence[str]) -> None:
+    for path in paths:
+        print(path)
+
+
 def _load(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Load a CSV export of submissions, and list the records that were set aside."""
     load.load_submission_export(store, args.export)
@@ -243,7 +252,7 @@ def _export_review(store: ResultStore, args: argparse.Namespace) -> None:
     """Export the exams' review documents as JSON, and print their folders."""
     exam_ids = _exam_ids(store, args)
     review.export_review_documents(store, exam_ids)
-    print(*store.paths(review.REVIEW_DOCUMENTS, exam_ids), sep="\n")
+    _print_paths(store.paths(review.REVIEW_DOCUMENTS, exam_ids))
 
 
 def _stream(store: ResultStore, args: argparse.Namespace) -> None:
@@ -258,6 +267,20 @@ def _fit(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     return _MODELS[args.name](store)
 
 
+def _compact(store: ResultStore, args: argparse.Namespace) -> None:
+    """Fold refreshes into the result tables, and print their folders for other tools to read."""
+    with store.transaction():
+        for table in RESULT_TABLES:
+            store.compact(table)
+    for table in RESULT_TABLES:
+        _print_paths(store.paths(table))
+
+
+def _list_unused(store: ResultStore, args: argparse.Namespace) -> None:
+    """Print the store's folders that hold only outdated rows. Nothing is deleted."""
+    _print_paths(store.unused_paths(args.keep))
+
+
 def _query(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the store's current tables, without changing them."""
     return all_queries()[args.name].run(store.spark, store)

@@ -34,6 +34,16 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def snap_to_zero(value: Column) -> Column:
+    """A statistic, or exactly 0 if no more than rounding errors keep it from that."""
+    return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
+
+
+def spread(column: str) -> Column:
+    """Aggregate to the population standard deviation, or to null if all values are equal."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+
+
 def period_number(time: str, period_micros: int) -> Column:
     """How many whole periods lie between the start of 1970 (UTC) and a timestamp."""
     micros = F.unix_micros(time)

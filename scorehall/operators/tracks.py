@@ -1,10 +1,12 @@
 """Settle on one field of study per candidate and exam when their answers name several."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall import keys, rules
 from scorehall.functions.text import greatest_text, is_filled
+from scorehall.operators.joins import join_hot_keys
+from scorehall.sources.scratch import materialize
 
 
 def resolve_tracks(latest_answers: DataFrame) -> DataFrame:
@@ -19,12 +21,12 @@ def resolve_tracks(latest_answers: DataFrame) -> DataFrame:
 
 
 def filter_to_track(latest_answers: DataFrame) -> DataFrame:
-    """The answers that name their candidate's resolved track. Those that name none never do."""
-    resolved = F.max(F.lower("track")).over(Window.partitionBy(keys.SITTING))
-    return (
-        latest_answers.dropna(subset=keys.SITTING)
-        .where(is_filled("track"))
-        .withColumn("is_own", F.lower("track") == resolved)
-        .where("is_own")
-        .drop("is_own")
-    )
+    """The answers that name their candidate's resolved track. Those that name none never do.
+
+    Unknown questions count, so nothing bounds a candidate's answers. The track is therefore
+    aggregated and joined back, where a window would bring them all into one task.
+    """
+    named = materialize(latest_answers.where(is_filled("track")))
+    resolved = resolve_tracks(named).select(*keys.SITTING, F.lower("track").alias("resolved"))
+    joined = join_hot_keys(named, materialize(resolved), keys.SITTING)
+    return joined.where(F.lower("track") == F.col("resolved")).drop("resolved")

@@ -7,7 +7,7 @@ row per task into the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorehall import keys
@@ -65,8 +65,13 @@ def with_new_ids(
     Partitions take turns at the ids. Spark's own spacing of 2^33 per partition would use up a
     table's ids within some thousand runs on a large cluster.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = _shuffle_partitions(rows.sparkSession)
     turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     new_id = turn * n_partitions + F.spark_partition_id() + (above + 1)
     in_order = rows.repartition(n_partitions, *key).sortWithinPartitions(*key, *order)
     return in_order.withColumn(name, new_id)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

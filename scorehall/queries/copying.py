@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.analysis import copying
-from scorehall.queries.inputs import Data, read_table
+from scorehall.queries.inputs import Data, read_table, read_tables
 from scorehall.queries.sheets import LATEST_ANSWERS_SQL
-from scorehall.sources.tables import ANSWER_LOG
+from scorehall.queries.weights import QUESTION_DIFFICULTY_SQL
+from scorehall.sources.tables import ANSWER_LOG, QUESTIONS
 
 _IDENTIFIED_SQL = "list_count([exam_id, user_id, subject_id, item_no]) = 4"
 _MISTAKES_SQL = f"""
@@ -34,6 +35,25 @@ GROUP BY ALL
 """
 
 
+def unusual_answer_patterns(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each candidate's mistakes fall on the hard questions, as honest mistakes do."""
+    return copying.unusual_answer_patterns(*read_tables(spark, data, ANSWER_LOG, QUESTIONS))
+
+
+UNUSUAL_ANSWER_PATTERNS_SQL = f"""
+SELECT exam_id, user_id, n_correct, n_wrong, if(abs(correlation) <= 1e-9, 0, correlation) AS fit,
+    coalesce(fit < 0, false) AND n_correct >= 10 AND n_wrong >= 10 AS flagged
+FROM (
+    SELECT exam_id, user_id, count(*) FILTER (lower(status) = 'benar') AS n_correct,
+        count(*) FILTER (lower(status) = 'salah') AS n_wrong,
+        CASE WHEN count(DISTINCT difficulty) > 1 AND count(DISTINCT lower(status)) > 1
+            THEN corr((lower(status) = 'salah')::INT, difficulty) END AS correlation
+    FROM ({LATEST_ANSWERS_SQL})
+    JOIN ({QUESTION_DIFFICULTY_SQL}) USING (exam_id, subject_id, item_no)
+    WHERE user_id IS NOT NULL AND lower(status) IN ('benar', 'salah') GROUP BY exam_id, user_id)
+"""
+
+
 def similar_answer_sheets(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of candidates in an exam whose wrong answers are nearly the same."""
     return copying.similar_answer_sheets(read_table(spark, data, ANSWER_LOG))

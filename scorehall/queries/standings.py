@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorehall.analysis import estimates, sittings, standings
+from scorehall.analysis import equating, estimates, sittings, standings
 from scorehall.queries.inputs import Data, read_table, read_tables, scratch_store
 from scorehall.queries.scores import TIE_ORDER_SQL, WEIGHTED_ANSWERS_SQL, WEIGHTED_POINTS_SQL
 from scorehall.queries.sheets import EXPLODE_ANSWERS_SQL
-from scorehall.queries.weights import QUESTION_COUNTS_SQL
+from scorehall.queries.weights import CLASSIFY_EXAMS_SQL, QUESTION_COUNTS_SQL
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
@@ -123,6 +123,36 @@ WINDOW history AS (PARTITION BY user_id ORDER BY exam_id)
 """
 
 
+def equate_exam_scores(spark: SparkSession, data: Data) -> DataFrame:
+    """Each total on the scale of an earlier exam of its scheme, through those who sat both."""
+    return equating.equate_exam_scores(*read_tables(spark, data, EXAMS, RANKINGS))
+
+
+# Converts every total link by link, until it reaches an exam that has none.
+EQUATE_EXAM_SCORES_SQL = f"""
+WITH RECURSIVE totals AS (
+    SELECT * FROM ({SCORED_TOTALS_SQL}) JOIN ({CLASSIFY_EXAMS_SQL}) USING (exam_id)),
+series AS (
+    SELECT exam_id, lag(exam_id) OVER (PARTITION BY scheme ORDER BY exam_id) AS previous_id
+    FROM (SELECT DISTINCT exam_id, scheme FROM totals)),
+links AS MATERIALIZED (
+    SELECT later.exam_id AS base_exam_id, previous_id, avg(later.total) AS later_mean,
+        avg(earlier.total) AS earlier_mean,
+        stddev_pop(earlier.total) / stddev_pop(later.total) AS slope
+    FROM totals AS later JOIN series USING (exam_id)
+    JOIN totals AS earlier ON earlier.exam_id = previous_id AND earlier.user_id = later.user_id
+    GROUP BY later.exam_id, previous_id
+    HAVING count(*) >= 10
+        AND count(DISTINCT later.total) > 1 AND count(DISTINCT earlier.total) > 1),
+converted AS (
+    SELECT exam_id, user_id, total, exam_id AS base_exam_id, total AS equated_total FROM totals
+    UNION ALL
+    SELECT exam_id, user_id, total, previous_id, earlier_mean + slope * (equated_total - later_mean)
+    FROM converted JOIN links USING (base_exam_id))
+SELECT * FROM converted ANTI JOIN links USING (base_exam_id)
+"""
+
+
 def subject_scorecards(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's counts, weighted points and rank in every subject of a listed exam."""
     tables = read_tables(spark, data, EXAMS, ANSWER_LOG, QUESTIONS, CANDIDATES)

@@ -118,6 +118,22 @@ class ResultStore(Source):
         folders = self._entry(table).folders_of(table, exam_ids)
         return [self.root.child(f"{table.name}/rows/{folder}") for folder in folders]
 
+    def unused_paths(self, versions_kept: int = 2) -> list[str]:
+        """The folders that none of the last `versions_kept` states needs, for a retention policy.
+
+        They are only listed. Folders that a running job may yet publish are never among them.
+        """
+        newest = self._manifest()
+        earlier = range(max(newest.number - versions_kept, 0) + 1, newest.number)
+        states = [newest, *map(self._read_manifest, earlier)]
+        unused = []
+        for name, current in newest.tables.items():
+            entries = [state.tables.get(name, _Entry()) for state in states]
+            for part in ("rows", "replaced"):
+                used = {folder for entry in entries for folder in getattr(entry, part)}
+                unused += self._unused_in(f"{name}/{part}", used, current.writes)
+        return unused
+
     def highest_id(self, table: Table) -> int:
         """A number that no id in the table exceeds. Only rows new since the last call are read."""
         entry = self._entry(table)
@@ -147,16 +163,20 @@ class ResultStore(Source):
         """Replace the given exams by `rows`. One that has no new rows ends up empty."""
         with self._changing(table) as entry:
             if entry.writes and table.by_exam:
-                outdated = set(entry.folders_of(table, exam_ids))
-                written = self._write_rows(table, rows, entry.new_write())
-                entry.rows = [name for name in entry.rows if name not in outdated] + written
+                self.delete_exams(table, exam_ids)
+                self.append(table, rows)
             else:
                 kept = self.read(table).where(~is_in_exams(exam_ids))
                 self.replace_all(table, kept.union(table.conform(rows)))
 
     def delete_exams(self, table: Table, exam_ids: ExamIds) -> None:
-        """Take the given exams out of the table."""
-        self.replace_exams(table, table.empty(self.spark), exam_ids)
+        """Take the given exams out of the table. If they have folders, no row is touched."""
+        with self._changing(table) as entry:
+            if entry.writes and table.by_exam:
+                outdated = set(entry.folders_of(table, exam_ids))
+                entry.rows = [name for name in entry.rows if name not in outdated]
+            else:
+                self.replace_all(table, self.read(table).where(~is_in_exams(exam_ids)))
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace all rows of `keys`, by default the keys of `rows`, with `rows`.
@@ -217,12 +237,23 @@ class ResultStore(Source):
         while self.root.has_file(_manifest_name(number + 1)):
             number += 1
         self._published = number
-        if not number:
-            return _Manifest()
+        return self._read_manifest(number) if number else _Manifest()
+
+    def _read_manifest(self, number: int) -> _Manifest:
         fields = json.loads(self.root.read_text(_manifest_name(number)))
         tables = {name: _Entry(**entry) for name, entry in fields.pop("tables").items()}
         return _Manifest(tables=tables, **fields)
 
+    def _unused_in(self, base: str, used: set[str], last_write: int) -> Iterator[str]:
+        """Whole writes that nothing uses, and the replaced exams of those that are partly used."""
+        partly_used = {folder.partition("/")[0] for folder in used}
+        for write in self.root.names(base):
+            if write in used or write > _write_prefix(last_write + 1):
+                continue
+            exams = self.root.names(f"{base}/{write}") if write in partly_used else []
+            folders = [f"{write}/{exam}" for exam in exams] or [write]
+            yield from (self.root.child(f"{base}/{name}") for name in folders if name not in used)
+
     def _write_rows(self, table: Table, rows: DataFrame, write: str) -> list[str]:
         """Write rows into new folders and name them. Rebalancing splits a large exam over tasks."""
         layout = ["exam_id"] if table.by_exam else []

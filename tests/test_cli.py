@@ -55,3 +55,16 @@ def test_fit_keeps_its_report_in_the_store(command, tmp_path):
     command("ingest")
     assert command("fit", "segments").count() == 4
     assert list(tmp_path.glob("store/segment_profiles/rows/*/*.parquet"))
+
+
+def test_compacted_tables_are_plain_parquet_and_free_their_old_folders(spark, command, capsys):
+    for _ in range(2):
+        command("refresh", "--candidate", "1:2")
+    command("compact")
+    current = capsys.readouterr().out.split()
+    rankings = spark.read.parquet(*(path for path in current if "/stored_rankings/" in path))
+    assert rows_of(rankings, "user_id", "total") == [(2, 15)]
+    command("list-unused", "--keep", "1")
+    unused = tuple(capsys.readouterr().out.split())
+    assert sum("/stored_rankings/rows/" in path for path in unused) == 2
+    assert not any(path.startswith(unused) for path in current)

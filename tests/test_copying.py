@@ -4,12 +4,12 @@ import random
 
 import pytest
 
-from scorehall.analysis.copying import answer_revisions
+from scorehall.analysis.copying import answer_revisions, unusual_answer_patterns
 from scorehall.functions.minhash import band_shape
 from scorehall.operators.components import connected_components
 from scorehall.queries import copying
 from scorehall.queries.inputs import read_table
-from scorehall.sources.tables import ANSWER_LOG, Table
+from scorehall.sources.tables import ANSWER_LOG, QUESTIONS, Table
 from tests.builders import frame, write_tables
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 
@@ -80,3 +80,18 @@ def test_revisions_do_not_depend_on_where_blocks_are_cut(spark, tmp_path, ids_pe
     data_dir = write_tables(tmp_path, {ANSWER_LOG: versions})
     counted = answer_revisions(read_table(spark, data_dir, ANSWER_LOG), ids_per_block)
     assert_matches_sql(counted, copying.ANSWER_REVISIONS_SQL, data_dir)
+
+
+def test_only_the_candidate_who_solves_just_the_hard_questions_is_flagged(spark):
+    items = range(30)
+    solved = {user_id: items[: user_id + 5] for user_id in range(26)}
+    solved |= {98: items[-12:], 99: items[-3:]}
+    answers = [
+        (100 * user_id + n, user_id, 1, 1, n, "benar" if n in solved[user_id] else "salah")
+        for user_id in solved
+        for n in items
+    ]
+    questions = frame(spark, QUESTIONS, [(1, 1, n) for n in items])
+    patterns = unusual_answer_patterns(frame(spark, ANSWER_LOG, answers), questions)
+    assert rows_of(patterns.where("fit < 0"), "user_id", "flagged") == [(98, True), (99, False)]
+    assert rows_of(patterns.where("fit IS NULL"), "n_wrong", "flagged") == [(0, False)]

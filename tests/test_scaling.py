@@ -10,6 +10,7 @@ from scorehall.operators import scope
 from scorehall.operators.joins import join_hot_keys, join_members, join_null_safe
 from scorehall.operators.ranking import with_ranks, with_shared_rank
 from scorehall.operators.schemes import with_scheme
+from scorehall.operators.tracks import filter_to_track
 from scorehall.operators.versions import with_new_ids
 from scorehall.queries.catalog import all_queries
 from scorehall.queries.inputs import read_table
@@ -77,6 +78,18 @@ def test_pairs_of_a_large_group_are_spread_over_tasks(hot_rows):
     assert largest_task_share(pairs) < 0.2
 
 
+def test_no_task_filters_all_answers_of_one_candidate(hot_rows):
+    answers = hot_rows.selectExpr(
+        "exam_id",
+        "xxhash64(user_id) AS answer_id",
+        "IF(user_id % 3 = 0, -1, user_id DIV 30) AS user_id",
+        "IF(user_id % 2 = 0, 'Saintek', 'Soshum') AS track",
+    )
+    own = filter_to_track(answers)
+    assert rows_of(own.groupBy("track").count()) == [("Soshum", N_ROWS // 2)]
+    assert largest_task_share(own) < 0.15
+
+
 def test_large_exam_is_written_by_many_tasks(spark, tmp_path, hot_rows):
     table = Table("totals", dict(hot_rows.dtypes), by_exam=True)
     store = new_store(spark, tmp_path, {})

@@ -124,3 +124,27 @@ def test_missing_source_table_is_an_error_unless_it_starts_empty(store, tmp_path
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         store.read(RANKINGS)
     assert sittings(ResultStore(store.root.path, store.source, start_empty=[RANKINGS])) == []
+
+
+def test_unused_folders_are_those_of_no_kept_state(spark, store):
+    assert store.unused_paths() == []
+    store.delete_exams(RANKINGS, [3])
+    first = store.paths(RANKINGS, [2])
+    store.replace_exams(RANKINGS, frame(spark, RANKINGS, [(2, 5)]), [2])
+    second = [str(Path(path).parent) for path in store.paths(RANKINGS, [2])]
+    assert store.unused_paths() == []
+    store.delete_exams(RANKINGS, [2])
+    assert store.unused_paths() == first
+    assert store.unused_paths(versions_kept=1) == first + second
+    assert all(Path(path).exists() for path in first + second)
+
+
+def test_unpublished_folder_is_unused_only_once_a_later_job_has_overtaken_it(spark, store):
+    store.delete_exams(RANKINGS, [3])
+    with pytest.raises(InterruptedError), store.transaction():
+        store.append(RANKINGS, frame(spark, RANKINGS, [(4, 1)]))
+        abandoned = [str(Path(path).parent) for path in store.paths(RANKINGS, [4])]
+        assert reopen(store).unused_paths(versions_kept=1) == []
+        raise InterruptedError
+    store.upsert(RANKINGS, frame(spark, RANKINGS, [(1, 1)]))
+    assert store.unused_paths(versions_kept=1) == abandoned

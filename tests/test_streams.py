@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorehall.queries import streams
+from scorehall.session import CLUSTER_SETTINGS
 from scorehall.sources.files import Folder
 from scorehall.sources.tables import (
     ANSWER_LOG,
@@ -127,6 +128,15 @@ def test_lowered_total_lets_another_candidate_back_into_the_top(spark, tmp_path)
     assert save((3, 1, 2)) == [(2, 20)]
 
 
+def test_state_survives_a_restart_with_the_settings_of_a_cluster(spark, tmp_path, configure):
+    configure(CLUSTER_SETTINGS)
+    store = new_store(spark, tmp_path, {})
+    deliver(store, monitors.monitor_payloads, [(1, 1, 1, 1, "[]")])
+    deliver(store, monitors.monitor_payloads, [(2, 1, 1, 1, None)])
+    assert rows_of(store.read(monitors.PAYLOAD_HEALTH), "n_saves", "n_missing") == [(2, 1)]
+    assert list(Path(store.root.path).rglob("*.changelog"))
+
+
 def test_late_save_joins_two_sessions(spark, tmp_path):
     store = new_store(spark, tmp_path, {})
     noon = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
