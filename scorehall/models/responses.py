@@ -87,11 +87,15 @@ def calibrate(
     questions: DataFrame,
     block_size: int = 10_000,
     max_passes: int = 50,
+    max_starting_steps: int = 1000,
 ) -> Calibration:
-    """Fit `model` to each exam's attempts, and score the candidates with it."""
+    """Fit `model` to each exam's attempts, and score the candidates with it.
+
+    Exams whose parameters still move after the starting steps and all passes are logged.
+    """
     numbered = materialize(number_questions(questions))
     blocks = materialize(_pack(attempts.join(numbered, keys.QUESTION), block_size))
-    state = materialize(_starting_point(model, blocks, max_passes))
+    state = materialize(_starting_point(model, blocks, max_starting_steps))
     for passes in itertools.count():
         unsettled = state.where("NOT settled")
         if unsettled.isEmpty():
@@ -129,19 +133,21 @@ def _pack(attempts: DataFrame, block_size: int) -> DataFrame:
 def _starting_point(model: ResponseModel, blocks: DataFrame, max_steps: int) -> DataFrame:
     """Parameters fitted to each exam's largest block, which saves most passes over all of them.
 
-    A small exam that has no other block needs no pass at all.
+    A small exam that settles here and has no other block needs no pass at all.
     """
 
     def fit_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _rows(batches):
             responses = _responses(block)
             parameters = np.tile(model.initial_parameters, (responses.correct.shape[1], 1))
+            settled = False
             for _ in range(max_steps):
                 statistics = model.statistics(parameters, responses)
                 parameters, settled = _step(model, parameters, statistics)
                 if settled:
                     break
-            yield pd.DataFrame([(block.exam_id, parameters.ravel(), block.n_blocks == 1)])
+            is_final = settled and block.n_blocks == 1
+            yield pd.DataFrame([(block.exam_id, parameters.ravel(), is_final)])
 
     sizes = blocks.groupBy("exam_id").agg(F.count("*").alias("n_blocks"))
     largest = keep_latest(blocks, ["exam_id"], "n_candidates").join(sizes, "exam_id")

@@ -27,6 +27,7 @@ def filter_to_track(latest_answers: DataFrame) -> DataFrame:
     aggregated and joined back, where a window would bring them all into one task.
     """
     named = materialize(latest_answers.where(is_filled("track")))
-    resolved = resolve_tracks(named).select(*keys.SITTING, F.lower("track").alias("resolved"))
+    mentions = named.select(*keys.SITTING, "track").distinct()
+    resolved = resolve_tracks(mentions).select(*keys.SITTING, F.lower("track").alias("resolved"))
     joined = join_hot_keys(named, materialize(resolved), keys.SITTING)
     return joined.where(F.lower("track") == F.col("resolved")).drop("resolved")

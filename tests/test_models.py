@@ -63,6 +63,13 @@ def test_rasch_fit_is_the_same_when_exams_are_cut_into_blocks(spark, odd_dir, ra
     np.testing.assert_allclose(values, rasch_optimum, atol=1e-8)
 
 
+def test_small_exam_that_runs_out_of_steps_is_not_taken_as_settled(spark, caplog):
+    questions = frame(spark, QUESTIONS, [(1, 1, 1)])
+    attempts = latest_attempts(frame(spark, ANSWER_LOG, [(1, 1, 1, 1, 1, "benar")]), questions)
+    calibrate(RaschModel(), attempts, questions, max_passes=0, max_starting_steps=1)
+    assert "exams [1] had not settled" in caplog.text
+
+
 def test_three_parameter_model_recovers_simulated_questions_and_abilities(spark):
     rng = np.random.default_rng(1)
     ability = rng.normal(size=(4000, 1))

@@ -128,8 +128,8 @@ def test_payloads_are_not_read_where_they_are_not_needed(spark, odd_dir, plan_of
 
 @pytest.mark.parametrize("name", ["score_tka", "score_um_ugm", "score_simak_ui", "payload_stats"])
 def test_other_exams_are_dropped_by_the_scan_of_the_versions(spark, odd_dir, plan_of, name):
-    plan = plan_of(QUERIES[name].run(spark, odd_dir))
-    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: struct<(?:answer|submission)_id", plan)
+    scan = r"PushedFilters: (.*)\nReadSchema: struct<(?:answer|submission)_id"
+    (pushed,) = re.findall(scan, plan_of(QUERIES[name].run(spark, odd_dir)))
     assert re.search(r"(In|EqualTo)\(exam_id,", pushed)
 
 
