@@ -17,7 +17,13 @@ from scorehall.operators.scope import ExamIds, exam_ids_of
 from scorehall.plans import ingest, load, process, publish, refresh, review
 from scorehall.queries.catalog import all_queries
 from scorehall.session import build_session
-from scorehall.sources.readers import CatalogSource, JdbcSource, ParquetSource, Source
+from scorehall.sources.readers import (
+    CatalogSource,
+    ExamSelection,
+    JdbcSource,
+    ParquetSource,
+    Source,
+)
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
@@ -119,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     unused.add_argument("--keep", type=int, default=2, help="how many states readers may still use")
     query = add("query", _query, takes_exams=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--exam", action="append", type=int, metavar="ID", help="default: all exams")
     return parser
 
 
@@ -283,4 +290,5 @@ def _list_unused(store: ResultStore, args: argparse.Namespace) -> None:
 
 def _query(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Run a named query on the store's current tables, without changing them."""
-    return all_queries()[args.name].run(store.spark, store)
+    tables = ExamSelection(store, args.exam) if args.exam else store
+    return all_queries()[args.name].run(store.spark, tables)

@@ -31,6 +31,22 @@ class Source(ABC):
         """The table. Rows of other exams than the given ones may be left out."""
 
 
+class ExamSelection(Source):
+    """Only some exams of another source. Tables that don't belong to exams are read whole."""
+
+    def __init__(self, source: Source, exam_ids: ExamIds):
+        super().__init__(source.spark)
+        self.source = source
+        self.exam_ids = exam_ids
+
+    def stream(self, table: Table) -> DataFrame:
+        """The arriving rows of the selected exams."""
+        return self.source.stream(table).where(is_in_exams(self.exam_ids))
+
+    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+        return self.source.read(table, self.exam_ids if "exam_id" in table.types else None)
+
+
 class ParquetSource(Source):
     """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
 

@@ -4,6 +4,7 @@ No stream has a watermark, because no row is ever too late: the highest id wins
 Spark's state store holds only counters and request keys. Sheets and answers live in stored tables.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,26 +28,32 @@ def start_stream(
     """Run `apply_batch` on the new and changed rows of each micro-batch, in one transaction.
 
     The batch number is published with the changes, so a batch that Spark replays after a stop is
-    recognised and skipped. The stream's checkpoint lives in the store under `name`.
+    recognised and skipped. The stream's checkpoint lives in the store under `name`. If it is lost,
+    batch numbers start anew, so the stream fails rather than skip new rows or count old ones twice.
 
     With an `interval` such as "30 seconds" the stream runs until it is stopped. Without one it
     ends once it has caught up.
     """
+    checkpoint = f"streams/{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress.get(name, -1):
+        query_id = json.loads(store.root.read_text(f"{checkpoint}/metadata"))["id"]
+        applied = store.progress.get(name, {"query_id": query_id, "batch_id": -1})
+        if applied["query_id"] != query_id:
+            raise RuntimeError(f"{checkpoint} was replaced; restore it or start a new store")
+        if batch_id <= applied["batch_id"]:
             # Spark still has to compute the batch to bring its own state up to date.
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction():
             apply_batch(batch)
-            store.progress[name] = batch_id
+            store.progress[name] = {"query_id": query_id, "batch_id": batch_id}
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", store.root.child(f"streams/{name}"))
+        .option("checkpointLocation", store.root.child(checkpoint))
         .trigger(**trigger)
         .start()
     )

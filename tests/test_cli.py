@@ -28,6 +28,13 @@ def test_exam_option_picks_exams_and_overrides_their_type(command):
     assert command("query", "rank_stored_totals").count() == 7
 
 
+@pytest.mark.parametrize("name", ["score_tka", "question_difficulty", "stream_payload_health"])
+def test_query_for_one_exam_gives_that_exams_part_of_the_whole_result(command, name):
+    command("ingest")
+    expected = rows_of(command("query", name).where("exam_id = 2"))
+    assert rows_of(command("query", name, "--exam", "2")) == expected != []
+
+
 def test_refresh_of_a_single_candidate(command):
     assert rows_of(command("refresh", "--candidate", "1:2")) == [(1, 2, "ok", 15, 1)]
     report = command("refresh", "--candidate", "1:1", "--exam", "1=cpns")

@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their rows arrive and wherever they are stopped."""
 
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from scorehall.queries import streams
 from scorehall.session import CLUSTER_SETTINGS
 from scorehall.sources.files import Folder
+from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
@@ -137,6 +139,16 @@ def test_state_survives_a_restart_with_the_settings_of_a_cluster(spark, tmp_path
     assert list(Path(store.root.path).rglob("*.changelog"))
 
 
+def test_store_without_its_checkpoint_is_refused_and_not_silently_left_behind(spark, tmp_path):
+    store = new_store(spark, tmp_path, {})
+    deliver(store, monitors.monitor_payloads, [(1, 1, 1, 1, "[]")])
+    shutil.copytree(store.root.path, tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    copy = ResultStore(str(tmp_path / "copy"), store.source)
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        deliver(copy, monitors.monitor_payloads, [(2, 1, 1, 1, "[]")])
+    assert rows_of(copy.read(monitors.PAYLOAD_HEALTH), "n_saves") == [(1,)]
+
+
 def test_late_save_joins_two_sessions(spark, tmp_path):
     store = new_store(spark, tmp_path, {})
     noon = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
