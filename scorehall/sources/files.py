@@ -14,6 +14,11 @@ class Folder:
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._temporary: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on any machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         """The path of an entry of the folder."""
         return f"{self.path}/{name}"
@@ -22,8 +27,8 @@ class Folder:
         """Whether this entry exists and is a file."""
         return self._fs.isFile(self._resolve(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted entries of a subfolder, without the hidden ones."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted entries of the folder or a subfolder, without the hidden ones."""
         path = self._resolve(subfolder)
         entries = self._fs.listStatus(path) if self._fs.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)

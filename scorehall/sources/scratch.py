@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,13 +44,29 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
         shared.remove_temporary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, as Parquet in the shared folder, and return a scan of the files.
 
     This cuts the lineage as a checkpoint does. In addition, each later reader scans only the
     columns it needs, and Spark knows the real size when it decides whether to broadcast the rows.
     """
-    spark, folder = _job.get() or (rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    return _store(rows, *_new_place(rows.sparkSession), compression)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove all that it materialized on the way there."""
+    place = _new_place(spark)
+    with job_scratch(spark):
+        return _store(compute(), *place)
+
+
+def _new_place(spark: SparkSession) -> tuple[SparkSession, str]:
+    spark, folder = _job.get() or (spark, scratch_folder(spark, "rows"))
+    return spark, f"{folder}/{uuid.uuid4().hex}"
+
+
+def _store(
+    rows: DataFrame, spark: SparkSession, path: str, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
