@@ -1,6 +1,7 @@
 """Hand texts to tasks as Arrow batches of bounded size, and take such batches apart."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -65,10 +66,16 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut items into runs whose sizes add up to about `limit`. A larger item is never split."""
+    bounds = run_bounds(offsets_of(sizes)[1:] // limit).tolist()
+    return [slice(low, high) for low, high in pairwise(bounds)]
+
+
 def list_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all lists in one array, and the bounds of each list in it."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).to_numpy(), offsets_of(lengths)
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

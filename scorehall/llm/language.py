@@ -10,7 +10,6 @@ Case, digits and punctuation say little about a language and are ignored.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from scorehall.llm.batches import (
     letter_words,
     map_batches,
     plain_text,
-    run_bounds,
+    slices_of,
 )
 from scorehall.llm.frames import with_fields
 from scorehall.llm.segmentations import Lattice, PieceTrie
@@ -167,6 +166,6 @@ def _by_language(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 def _lattices(trie: PieceTrie, words: pa.Array, n_models: int) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of bounded size that together cover the words, each with its slice of them."""
-    cells = np.cumsum(pc.binary_length(words).to_numpy() + 2, dtype=np.int64) * n_models
-    for low, high in pairwise(run_bounds(cells // _LATTICE_CELLS)):
-        yield slice(low, high), Lattice(trie, words[low:high])
+    cells = (pc.binary_length(words).to_numpy().astype(np.int64) + 2) * n_models
+    for part in slices_of(cells, _LATTICE_CELLS):
+        yield part, Lattice(trie, words[part])
