@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorehall.llm import language, packing, quality, sharding
+from scorehall.llm import (
+    embedding_dedup,
+    language,
+    minhash,
+    packing,
+    quality,
+    sharding,
+    subwords,
+    toxicity,
+    warc,
+)
+from scorehall.sources.scratch import scratch_folder
 
 N_SHARDS = 40
 # What a stored document takes besides its text.
@@ -48,6 +59,37 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that saw no label of the `held_out` quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    is_held_out = _is_in_fold(2, of=4)
+    model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of partners with a cosine of 0.9 or more, and its component."""
+    return embedding_dedup.link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+EMBEDDING_LINKS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS partner FROM usable a, usable b
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9),
+reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION SELECT reach.vec_id, partner FROM reach JOIN links ON links.vec_id = reached)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = min(reached) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether they alone reject it, and the cascade's verdict."""
     judged = quality.judge_quality(read_table(spark, folder, "documents"), measures=_BASE_MEASURES)
@@ -95,6 +137,55 @@ FROM parts LEFT JOIN repeats USING (doc_id) LEFT JOIN top_words USING (doc_id)
 """
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and describe each record as it is read back from them.
+
+    A response's size and digest are computed from its payload. A revisit has none, and reports
+    those of the payload that it stands for.
+    """
+    archives = scratch_folder(spark, "archives")
+    warc.write_warc(read_table(spark, folder, "pages"), archives)
+    is_revisit = F.col("record_type") == "revisit"
+    stated_size = F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).cast("bigint")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return warc.read_warc(spark, archives).select(
+        "page_id",
+        F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest,
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS latest
+    FROM pages)
+SELECT page_id, payload_bytes, payload_digest,
+    if(payload_bytes >= 1000 AND page_id < latest, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', latest, NULL) AS refers_to
+FROM payloads
+"""
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids under 10 % merge dropout, and whether they decode to its text."""
+    decoded = subwords.decode_pieces(subwords.encode_pieces(read_table(spark, folder, "documents")))
+    return decoded.select(
+        "doc_id",
+        "piece_ids",
+        F.array_size("piece_ids").cast("bigint").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("is_lossless"),
+    )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that is kept."""
+    return minhash.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of so many equal folds, which depend on its id alone."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
