@@ -97,7 +97,7 @@ class IdentitySwapper:
             others = self._others[term[0]] or [term[0]]
             return others[choice % len(others)]
 
-        return self._whole_term.sub(replacement, passage)
+        return self._whole_term.sub(replacement, passage) if self._terms else passage
 
 
 def fit_toxicity_model(

@@ -7,17 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorehall.sources.tables import SOURCE_TABLES
-
 
 def open_tables(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in SOURCE_TABLES:
-        path = Path(data_dir, f"{table.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
