@@ -1,10 +1,10 @@
-"""Connected components of the links between candidates."""
+"""Connected components of a graph that is given by its links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.operators.joins import join_hot_keys
-from scorehall.sources.scratch import materialize
+from scorehall.sources.scratch import iterate, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which need few steps even for long chains. Neighbours are only
     ever aggregated to their minimum, so a node with very many of them is no problem.
     """
+
+    def contract(edges: DataFrame) -> DataFrame | None:
+        return None if _are_stars(edges) else _small_star(materialize(_large_star(edges)))
+
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(_distinct_edges(ordered))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges = iterate(_distinct_edges(ordered), contract)
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 

@@ -60,6 +60,24 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _store(compute(), *place)
 
 
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply `step` to its own result until it returns None, and return the last state.
+
+    Every state is materialized, and removed as soon as the next one is, so a long loop takes no
+    more room than a short one.
+    """
+    spark, place = _new_place(start.sparkSession)
+    current, spare = Folder(spark, place), Folder(spark, place)
+    state = _store(start, spark, f"{current.make_temporary('state')}/rows")
+    while True:
+        with job_scratch(spark):
+            if (following := step(state)) is None:
+                return state
+            state = _store(following, spark, f"{spare.make_temporary('state')}/rows")
+        current.remove_temporary()
+        current, spare = spare, current
+
+
 def _new_place(spark: SparkSession) -> tuple[SparkSession, str]:
     spark, folder = _job.get() or (spark, scratch_folder(spark, "rows"))
     return spark, f"{folder}/{uuid.uuid4().hex}"

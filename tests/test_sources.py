@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from scorehall.sources.readers import CatalogSource, JdbcSource, ParquetSource
-from scorehall.sources.scratch import job_scratch, materialize, shared_folder
+from scorehall.sources.scratch import iterate, job_scratch, materialize, shared_folder
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, RANKINGS
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -91,3 +91,14 @@ def test_job_removes_its_own_intermediate_results_and_no_others(spark):
         assert file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.exists()
     assert kept.count() == 3
+
+
+def test_loop_keeps_only_its_last_state(spark):
+    files = []
+
+    def count_down(rows):
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+        return rows.selectExpr("id - 1 AS id") if rows.first().id else None
+
+    assert rows_of(iterate(spark.range(3, 4), count_down)) == [(0,)]
+    assert [file.exists() for file in files] == [False, False, False, True]
