@@ -1,21 +1,24 @@
 """Encode batches of text with a `tokenizers` file, calling it only once for each distinct word."""
 
 import json
+import os
 import string
 from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from scorehall.llm.batches import string_bytes, to_binary
+from scorehall.llm.batches import offsets_of, string_bytes, to_binary
 
 ID_BYTES = 4
 
-# About how much memory the remembered words may take before they are forgotten.
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 140
-_WORDS_PER_CALL = 2_000
+# No more words are remembered once they and their ids take this much. The common ones come early.
+_MEMO_BYTES = 24 << 20
+_WORDS_PER_RUN = 100
+_TEXTS_PER_CALL = 100
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -37,48 +40,64 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread of the tokenizer would keep its own heap.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._token_bytes = _token_sizes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _splits_at_word_starts(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         data, offsets = string_bytes(texts)
-        is_cut = _word_starts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = to_binary(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._remember(distinct)
-        encoded = pa.array([self._memo[word] for word in distinct], pa.large_binary())
-        ids, bounds = string_bytes(encoded.take(words.indices))
+        cuts, n_known = np.flatnonzero(is_cut), len(self._known_words)
+        words = pa.concat_arrays([self._known_words, to_binary(data, cuts)]).dictionary_encode()
+        by_word = pa.concat_arrays([self._known_ids, self._encode_new(words.dictionary[n_known:])])
+        if words.dictionary.nbytes + by_word.nbytes <= _MEMO_BYTES:
+            self._known_words, self._known_ids = words.dictionary, by_word
+        ids, bounds = string_bytes(by_word.take(words.indices[n_known:]))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
 
-    def _remember(self, words: list[bytes]) -> None:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            texts = list(map(bytes.decode, some))
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            self._memo.update(zip(some, ids))
-            self._memo_bytes += sum(map(len, some + ids)) + len(some) * _MEMO_ENTRY_BYTES
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words are passed in runs wherever the pattern will part them again."""
+        data, offsets = string_bytes(words)
+        may_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+        may_follow[::_WORDS_PER_RUN] = False
+        ids, _ = self._encode_whole(to_binary(data, offsets[~may_follow]))
+        return to_binary(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets) * ID_BYTES)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for some in batched(texts.cast(pa.large_string()).to_pylist(), _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes: does a space and a word follow, or punctuation end a word?"""
     is_start = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
-    is_start[:-2] = (before == ord(" ")) & ~_MAY_START_SPACE.take(after)
-    is_start[1:-1] |= _IS_ALPHANUMERIC.take(before) & _ENDS_CLAUSE.take(after)
+    is_start[:-2] = (before == ord(" ")) & ~_MAY_START_SPACE[after]
+    is_start[1:-1] |= _IS_ALPHANUMERIC[before] & _ENDS_CLAUSE[after]
     return is_start
 
 
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id spells, or None if the tokenizer's texts must not be cut."""
+    if not (_splits_at_word_starts(definition) and _spells_every_byte(definition["model"])):
+        return None
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 def _splits_at_word_starts(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
@@ -90,6 +109,12 @@ def _splits_at_word_starts(definition: dict) -> bool:
     )
 
 
+def _spells_every_byte(model: dict) -> bool:
+    marks_words = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    is_plain = model.get("type") == "BPE" and not marks_words
+    return is_plain and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+
+
 def _may_span_cut(added_token: dict) -> bool:
     content = np.frombuffer(f"{added_token['content']}a".encode(), np.uint8)
     is_sensitive = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
