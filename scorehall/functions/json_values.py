@@ -6,9 +6,10 @@ It stops after the first value and ignores what follows. So a text is parsed as
 of an array whose second element holds the text's own hash, its *seal*. The seal turns up in its
 place only if the text was exactly one JSON value.
 
-It also reads 0 and "0", or [] and "[]", as the same string, and gives up on a whole array if one
-element is no object. The few texts where that can matter are read again element by element, after
-a *tag* has been put at the start of every JSON string in them.
+It also reads 0 and "0", or [] and "[]", as the same string, respells fractions, and gives up on a
+whole array if one element is no object. The few texts where that can matter are read again element
+by element, after a *tag* has been put at the start of every JSON string in them, and every number
+has been made a string with another tag.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,13 +23,24 @@ MALFORMED = "malformed"
 ARRAY = "array"
 OTHER_JSON = "other"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TAG = "_"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+_TAG, _NUMBER_TAG = "_", "#"
 # The closing quote is optional so that a cut-off string is scanned once, not once per quote in it.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_NESTED_FIELD = r":\s*+[\[{]"
-_FIELD_NEITHER_STRING_NOR_POSITIVE = r':(?=\s*+[^"1-9])'
-_DECIMAL_NUMBER = r"\A\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# All that lies before the next number outside strings, and that number unless it is used as a key.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*+:)"
+)
+_NESTED_OR_RESPELLED_FIELD = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
+_FIELD_NEITHER_STRING_NOR_COUNT = r':(?=\s*+(?:[^"1-9]|\d++[.eE]))'
+# Its groups are the sign, the digits before and after the point, and the exponent.
+_DECIMAL_NUMBER = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+_BIGINT_DIGITS = 19
 
 
 def parse_objects(
@@ -37,7 +49,7 @@ def parse_objects(
     """A struct of the `kind` of a text and, if it is a JSON array, of its `elements`.
 
     An element is null if it is JSON null. Otherwise it is a struct with a string for each named
-    field: a string's content, or the JSON text of a number or boolean. A field that is missing,
+    field: a string's content, or a number or boolean as it is written. A field that is missing,
     null or nested is null, as are all fields of an element that is no object.
 
     Read leniently, null and false are 0 and true is 1 in the fields named by `numbers`, while 0 and
@@ -55,21 +67,32 @@ def whole_number(text: Column, kind: str, lenient: bool = False) -> Column:
 
     Read leniently, a blank text is 0.
     """
+    plain = text.try_cast(kind)
     readings = [
-        text.try_cast(kind),
-        F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double").try_cast(kind)),
+        F.when(plain.cast("string") == text, plain),
+        F.when(text.rlike(_DECIMAL_NUMBER), _integer_digits(text).try_cast(kind)),
     ]
     if lenient:
-        readings.append(F.when(text.rlike(r"\A\s*\z"), 0))
+        readings.append(F.when(F.trim(text) == "", 0))
     return F.coalesce(*readings)
 
 
+def _integer_digits(decimal: Column) -> Column:
+    """The sign and whole part of a decimal number, found by moving its point, never rounded."""
+    parts = (F.regexp_extract(decimal, _DECIMAL_NUMBER, group) for group in (1, 2, 3, 4))
+    sign, whole, fraction, exponent = parts
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0)) - F.length(fraction)
+    n_digits = F.greatest(F.least(F.length(digits) + shift, F.lit(_BIGINT_DIGITS + 1)), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(digits, n_digits.cast("int"), "0"))
+
+
 def _types_may_matter(text: Column, texts: Sequence[str], lenient: bool) -> Column:
-    """Whether a text may hold a value that must not be read like the string that spells it."""
+    """Whether a text may hold a value that `from_json` would confuse with another, or respell."""
     if not lenient:
-        return text.rlike(_NESTED_FIELD)
+        return text.rlike(_NESTED_OR_RESPELLED_FIELD)
     unless_null_text = "".join(f'(?!(?<="{field}":)null)' for field in texts)
-    return text.rlike(_FIELD_NEITHER_STRING_NOR_POSITIVE + unless_null_text)
+    return text.rlike(_FIELD_NEITHER_STRING_NOR_COUNT + unless_null_text)
 
 
 def _read_at_once(text: Column, seal: Column, fields: Sequence[str]) -> Column:
@@ -91,6 +114,7 @@ def _read_one_by_one(
     """The result for any text."""
     members = ", ".join(f"{_TAG}{field}: string" for field in [*numbers, *texts, "seal"])
     tagged = F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1')
+    tagged = F.regexp_replace(tagged, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
     sealed = F.concat(F.lit("["), tagged, F.lit(","), seal, F.lit("]"))
 
     def read_element(element: Column) -> Column:
@@ -124,7 +148,8 @@ def _split(array_text: Column) -> Column:
 
 def _untag(value: Column) -> Column:
     is_nested = value.startswith("[") | value.startswith("{")
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).when(~is_nested, value)
+    is_tagged = value.startswith(_TAG) | value.startswith(_NUMBER_TAG)
+    return F.when(is_tagged, F.substr(value, F.lit(2))).when(~is_nested, value)
 
 
 def _lenient_number(found: Column, field: str, element: Column) -> Column:
@@ -135,7 +160,7 @@ def _lenient_number(found: Column, field: str, element: Column) -> Column:
 
 
 def _lenient_text(value: Column) -> Column:
-    is_zero = value.rlike(r"\A-?[0.]+([eE]|\z)")
+    is_zero = value.rlike(rf"\A{_NUMBER_TAG}-?[0.]+([eE]|\z)")
     return F.when((value != "false") & ~is_zero, _untag(value))
 
 

@@ -3,11 +3,13 @@
 import json
 import random
 import re
+from decimal import Decimal
 
 import pytest
 
 from scorehall.operators import sheets
-from scorehall.sources.tables import SUBMISSIONS
+from scorehall.operators.scoring import mark_answers
+from scorehall.sources.tables import QUESTIONS, SUBJECTS, SUBMISSIONS
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -22,6 +24,7 @@ KINDS = {
     "malformed": [
         *(" ", "[", '[{"no_soal":1', "[{'no_soal':1}]", "[1] x", "[][]", "[],[]", "[]]", "1,2"),
         *("[1,]", '[{"a":1,}]', "[NaN]", "[01]", "[.5]", "[+1]", "[{a:1}]", "[/**/]", "undefined"),
+        *("[{1:2}]", "[1.]", "[-]", "[1e]", "[1 2]", '[{"a":2.5x}]', '["a"1]'),
         *('["a\tb"]', '[{"a":"b\nc"}]', '["\\x"]', '[{"a":"\\x"}]', '[],[{"seal":"0"}]'),
         "\N{ZERO WIDTH NO-BREAK SPACE}[]",
     ],
@@ -30,7 +33,9 @@ VALUES = [
     *("0", "-0", "0.0", "1", "3", "2.6", "-0.5", "2.0", "2147483647", "2147483648", "-2147483648"),
     *("9007199254740993", "true", "false", "null", "[]", '["A"]', '{"no_soal":1}'),
     *map(json.dumps, ["", " ", "0", "3", " 4 ", "2.9", "1e1", "0x1", "1d", "NaN", "n/a"]),
-    *map(json.dumps, ["_", "_1", "$1"]),
+    *("0.0005", "12345678.5", "1e400", "1.50", "1E2", "25e-1", "0e9", "2.99999999999999999999"),
+    *map(json.dumps, ["_", "_1", "$1", "#0"]),
+    *map(json.dumps, ["2.99999999999999999999", "\x013", "+.4e1", "3.", "."]),
     *map(json.dumps, ["true", "false", "null", "[]", "{}", '"A"', '"', "\\", "é\n", "a: 0", "😀"]),
 ]
 
@@ -54,9 +59,13 @@ def random_payloads(count):
     return whole + [text[: rng.randrange(len(text))] for text in whole[:200]]
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
 def elements_of(text):
     try:
-        document = json.loads(text)
+        document = json.loads(text, parse_int=Number, parse_float=Number)
     except ValueError:
         return []
     return document if isinstance(document, list) else []
@@ -66,17 +75,17 @@ def plain_number(element, field, bits, lenient):
     value = element.get(field, [])
     if lenient and (value is None or isinstance(value, bool) or str(value).strip() == ""):
         return int(value is True)
-    if isinstance(value, str) and re.fullmatch(r" *-?[\d.]+(e\d+)? *", value):
-        value = float(value)
-    if type(value) in (int, float) and -(2 ** (bits - 1)) <= int(value) < 2 ** (bits - 1):
-        return int(value)
+    if isinstance(value, str) and re.fullmatch(r" *[+-]?\.?\d[\d.]*([eE]-?\d+)? *", value):
+        if -(2 ** (bits - 1)) <= int(Decimal(value)) < 2 ** (bits - 1):
+            return int(Decimal(value))
     return None
 
 
 def plain_texts(element, lenient):
     def text(field):
         value = element.get(field)
-        if value is None or isinstance(value, (list, dict)) or (lenient and value == 0):
+        is_zero = value is False or (isinstance(value, Number) and Decimal(value) == 0)
+        if value is None or isinstance(value, (list, dict)) or (lenient and is_zero):
             return ""
         return value if isinstance(value, str) else json.dumps(value)
 
@@ -154,3 +163,17 @@ def test_long_cut_off_string_full_of_quotes_is_rejected_in_linear_time(spark):
     encoded_twice = json.dumps(json.dumps([{"no_soal": "1"}] * 200_000))
     faults = sheets.invalid_payloads(as_sheets(spark, [encoded_twice[:-1]]))
     assert rows_of(faults, "reason") == [("malformed_json",)]
+
+
+def test_answer_that_is_a_fraction_matches_its_key(spark):
+    answers = sheets.explode_answers(as_sheets(spark, ['[{"no_soal":1,"jawaban":0.0005}]']))
+    questions = frame(spark, QUESTIONS, [(1, SHEET_SUBJECT, 1, "0.0005")])
+    marked = mark_answers(answers, questions, frame(spark, SUBJECTS, [(SHEET_SUBJECT,)]))
+    assert rows_of(marked, "answer", "marks") == [("0.0005", 4)]
+
+
+@pytest.mark.parametrize(("quote", "length"), [('"', 20_000_001), ("", 1_100)])
+def test_huge_strings_and_numbers_are_valid(spark, quote, length):
+    text = f'[{{"no_soal":1,"jawaban":{quote}{"7" * length}{quote}}},{{"no_soal":2}}]'
+    answers = sheets.explode_answers(as_sheets(spark, [text]))
+    assert rows_of(answers.selectExpr("item_no", "length(answer)")) == [(1, length), (2, 0)]
