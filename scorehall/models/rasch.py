@@ -43,14 +43,12 @@ class RaschModel:
 
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """Each candidate's most probable ability, given the difficulties."""
-        abilities = np.zeros((len(responses.correct), 1))
-        for _ in range(100):
+        abilities, step = np.zeros((len(responses.correct), 1)), np.inf
+        while np.abs(step).max() >= 1e-7:
             expected, information = _expectations(abilities, parameters, responses)
             gradient = (responses.correct - expected).sum(axis=1, keepdims=True) - abilities
             step = gradient / (1 + information.sum(axis=1, keepdims=True))
             abilities += np.clip(step, -1, 1)
-            if np.abs(step).max() < 1e-7:
-                break
         return abilities
 
 

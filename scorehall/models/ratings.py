@@ -3,79 +3,66 @@
 A standardised total z is explained as the user's level minus the exam's field strength, by least
 squares with a unit ridge on both. Given the strengths, a level is a closed formula in the user's
 own results. Substituting it leaves a linear system with one unknown per exam, which is solved by
-conjugate gradients. Each step is one scan of the users that returns one number per exam.
+conjugate gradients. Its vectors are columns of a table of exams, and only their sums are collected.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.analysis.standings import standard_score, with_z_scores
 from scorehall.operators.boards import scored_totals
-from scorehall.operators.scope import exam_ids_of
-from scorehall.sources.scratch import materialize
+from scorehall.operators.joins import join_hot_keys
+from scorehall.sources.scratch import iterate, materialize
 
 
 def season_ratings(rankings: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each user's `rating` on the standard scale, from all the exams in which they have a total."""
-    users = materialize(_histories(rankings))
-    diagonal = _sum_per_exam(users, F.lit(1)) + 1
-
-    def multiply(strengths: np.ndarray) -> np.ndarray:
-        return diagonal * strengths - _sum_per_exam(users, _level(F.lit(0.0), strengths))
-
-    target = _sum_per_exam(users, _level(F.col("z_sum"), np.zeros_like(diagonal)))
-    strengths = _conjugate_gradients(multiply, target, diagonal, tolerance)
-    rating = standard_score(_level(F.col("z_sum"), strengths))
-    return users.select("user_id", "n_exams", rating.alias("rating"))
-
-
-def _histories(rankings: DataFrame) -> DataFrame:
-    """Per user, their summed z and their `exams`, which are numbered from 0 and occur once each."""
-    exam_ids = pa.array(exam_ids_of(rankings.dropna(subset="total")), pa.int64())
-    numbers = pa.table({"exam_id": exam_ids, "exam_no": np.arange(len(exam_ids), dtype=np.int32)})
-    return (
-        with_z_scores(scored_totals(rankings))
-        .join(rankings.sparkSession.createDataFrame(numbers), "exam_id")
-        .groupBy("user_id")
-        .agg(
-            F.collect_list("exam_no").alias("exams"),
-            F.count("*").alias("n_exams"),
-            F.sum("z").alias("z_sum"),
-        )
+    results = materialize(with_z_scores(scored_totals(rankings)).drop("total"))
+    strengths = _field_strengths(results, tolerance)
+    levels = _levels(join_hot_keys(results, strengths, ["exam_id"]), "z + strength")
+    return levels.select("user_id", "n_exams", standard_score(F.col("level")).alias("rating"))
+
+
+def _levels(results: DataFrame, value: str) -> DataFrame:
+    """Each user's best `level`, if the expression `value` is what each of their results shows."""
+    level = F.sum(F.expr(value)) / (F.count("*") + 1)
+    return results.groupBy("user_id").agg(F.count("*").alias("n_exams"), level.alias("level"))
+
+
+def _field_sums(results: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per exam, the `level_sum` of its users, and their number plus one as `diagonal`."""
+    fields = join_hot_keys(results, levels, ["user_id"]).groupBy("exam_id")
+    return fields.agg(F.sum("level").alias("level_sum"), (F.count("*") + 1).alias("diagonal"))
+
+
+def _field_strengths(results: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients, scaled by the diagonal, until no strength is off by `tolerance`."""
+
+    def with_product(exams: DataFrame) -> DataFrame:
+        moved = join_hot_keys(results, exams.select("exam_id", "direction"), ["exam_id"])
+        sums = _field_sums(results, _levels(moved, "direction"))
+        product = F.expr("diagonal * direction - level_sum")
+        return exams.join(sums, "exam_id").withColumn("product", product)
+
+    def improve(exams: DataFrame) -> DataFrame | None:
+        error, size, curvature, product_size = exams.selectExpr(
+            "max(abs(residual / diagonal))",
+            "sum(residual * residual / diagonal)",
+            "sum(direction * product)",
+            "sum(product * product / diagonal)",
+        ).first()
+        if not (error or 0) > tolerance:
+            return None
+        step = size / curvature
+        # Successive residuals are orthogonal, which gives the next one's size without another sum.
+        shrinkage = max(step**2 * product_size / size - 1, 0.0)
+        residual = F.col("residual") - step * F.col("product")
+        strength = F.col("strength") + step * F.col("direction")
+        direction = residual / F.col("diagonal") + shrinkage * F.col("direction")
+        following = exams.select("exam_id", strength, residual, direction)
+        return with_product(following.toDF(*start.columns))
+
+    start = materialize(_field_sums(results, _levels(results, "z"))).selectExpr(
+        "exam_id", "0D AS strength", "level_sum AS residual", "level_sum / diagonal AS direction"
     )
-
-
-def _level(z_sum: Column, strengths: np.ndarray) -> Column:
-    """A user's best level, given the field strength of every exam."""
-    strength_of = F.lit(strengths)
-    total = F.aggregate("exams", z_sum, lambda so_far, exam_no: so_far + strength_of[exam_no])
-    return total / (F.col("n_exams") + 1)
-
-
-def _sum_per_exam(users: DataFrame, value: Column) -> np.ndarray:
-    """Add up a value of each user over the users of every exam."""
-    sittings = users.withColumn("value", value).withColumn("exam_no", F.explode("exams"))
-    sums = sorted(sittings.groupBy("exam_no").sum("value").collect())
-    return np.array([total for _, total in sums], dtype=float)
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """Solve a positive definite system that is known by its products, scaled by `diagonal`."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    while np.abs(residual / diagonal).max(initial=0) > tolerance:
-        size = residual @ (residual / diagonal)
-        product = multiply(direction)
-        step = size / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / size
-    return solution
+    return iterate(with_product(start), improve).select("exam_id", "strength")

@@ -7,7 +7,6 @@ these up per exam for the update. No pass shuffles a block or gathers an exam's
 """
 
 import itertools
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
@@ -20,12 +19,9 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.functions.marking import verdict
-from scorehall.operators.scope import exam_ids_of
 from scorehall.operators.versions import keep_latest, latest_answer_facts, to_known_questions
 from scorehall.operators.weights import number_questions
-from scorehall.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from scorehall.sources.scratch import iterate, materialize
 
 _UNATTEMPTED, _WRONG, _CORRECT = 0, 1, 2
 _BLOCK_SCHEMA = "exam_id bigint, n_candidates int, user_ids array<bigint>, cells binary"
@@ -86,24 +82,34 @@ def calibrate(
     attempts: DataFrame,
     questions: DataFrame,
     block_size: int = 10_000,
-    max_passes: int = 50,
-    max_starting_steps: int = 1000,
+    starting_steps: int = 1000,
+    patience: int = 1000,
 ) -> Calibration:
     """Fit `model` to each exam's attempts, and score the candidates with it.
 
-    Exams whose parameters still move after the starting steps and all passes are logged.
+    Whatever its size, an exam is done only when a pass over all its blocks leaves it settled.
+
+    Args:
+        model: The model to fit.
+        attempts: The result of `latest_attempts`.
+        questions: The questions of the exams.
+        block_size: The most candidates in a block.
+        starting_steps: The most updates spent on finding a good point to start the passes from.
+        patience: After this many passes a fit is taken to be going in circles, which is an error.
     """
     numbered = materialize(number_questions(questions))
     blocks = materialize(_pack(attempts.join(numbered, keys.QUESTION), block_size))
-    state = materialize(_starting_point(model, blocks, max_starting_steps))
-    for passes in itertools.count():
+    passes = itertools.count()
+
+    def next_pass(state: DataFrame) -> DataFrame | None:
         unsettled = state.where("NOT settled")
-        if unsettled.isEmpty():
-            break
-        if passes == max_passes:
-            logger.warning("exams %s had not settled in %d passes", exam_ids_of(unsettled), passes)
-            break
-        state = materialize(state.where("settled").union(_improve(model, blocks, unsettled)))
+        if (example := unsettled.select("exam_id").first()) is None:
+            return None
+        if next(passes) == patience:
+            raise ArithmeticError(f"the fit of exam {example.exam_id} does not settle")
+        return state.where("settled").union(_improve(model, blocks, unsettled))
+
+    state = iterate(_starting_point(model, blocks, starting_steps), next_pass)
     return Calibration(
         _fitted_candidates(model, blocks, state), _fitted_questions(model, blocks, state, numbered)
     )
@@ -131,26 +137,20 @@ def _pack(attempts: DataFrame, block_size: int) -> DataFrame:
 
 
 def _starting_point(model: ResponseModel, blocks: DataFrame, max_steps: int) -> DataFrame:
-    """Parameters fitted to each exam's largest block, which saves most passes over all of them.
-
-    A small exam that settles here and has no other block needs no pass at all.
-    """
+    """Parameters fitted to each exam's largest block, which saves most passes over all blocks."""
 
     def fit_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _rows(batches):
             responses = _responses(block)
             parameters = np.tile(model.initial_parameters, (responses.correct.shape[1], 1))
-            settled = False
             for _ in range(max_steps):
                 statistics = model.statistics(parameters, responses)
                 parameters, settled = _step(model, parameters, statistics)
                 if settled:
                     break
-            is_final = settled and block.n_blocks == 1
-            yield pd.DataFrame([(block.exam_id, parameters.ravel(), is_final)])
+            yield pd.DataFrame([(block.exam_id, parameters.ravel(), False)])
 
-    sizes = blocks.groupBy("exam_id").agg(F.count("*").alias("n_blocks"))
-    largest = keep_latest(blocks, ["exam_id"], "n_candidates").join(sizes, "exam_id")
+    largest = keep_latest(blocks, ["exam_id"], "n_candidates")
     # The blocks are small but costly, so Spark must not merge their partitions by size.
     n_tasks = blocks.sparkSession.sparkContext.defaultParallelism
     return largest.repartition(n_tasks).mapInPandas(fit_block, _STATE_SCHEMA)

@@ -67,5 +67,6 @@ def _with_segments(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile.accuracy")))
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment")
+    # Every step of k-means lowers its cost, so it always ends by itself.
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=2**31 - 1, tol=2e-3, predictionCol="segment")
     return k_means.fit(points).transform(points)

@@ -26,6 +26,7 @@ _LOWEST = np.array([-6.0, 0.1, 0.01])
 _HIGHEST = np.array([6.0, 5.0, 0.5])
 
 _STEP_LENGTHS = np.array([1, 1 / 3, 0])
+_TOLERANCE = 2e-5
 
 
 class ThreeParameterModel:
@@ -55,9 +56,10 @@ class ThreeParameterModel:
         return _bounded(trials[best, np.arange(len(best))])
 
     def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
-        """Whether no question's chance moved by a thousandth, averaged over the candidates."""
+        """Whether no question's chance moved noticeably, averaged over the candidates."""
         moved = np.abs(_curves(after, _ABILITY_GRID)[1] - _curves(before, _ABILITY_GRID)[1])
-        return np.average(moved, axis=1, weights=np.exp(-(_ABILITY_GRID**2) / 2)).max() < 1e-3
+        averaged = np.average(moved, axis=1, weights=np.exp(-(_ABILITY_GRID**2) / 2))
+        return averaged.max() < _TOLERANCE
 
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """The mean and deviation of each ability, and the share of the paper it should solve."""

@@ -63,11 +63,14 @@ def test_rasch_fit_is_the_same_when_exams_are_cut_into_blocks(spark, odd_dir, ra
     np.testing.assert_allclose(values, rasch_optimum, atol=1e-8)
 
 
-def test_small_exam_that_runs_out_of_steps_is_not_taken_as_settled(spark, caplog):
+def test_fit_is_returned_only_once_it_has_settled(spark):
     questions = frame(spark, QUESTIONS, [(1, 1, 1)])
     attempts = latest_attempts(frame(spark, ANSWER_LOG, [(1, 1, 1, 1, 1, "benar")]), questions)
-    calibrate(RaschModel(), attempts, questions, max_passes=0, max_starting_steps=1)
-    assert "exams [1] had not settled" in caplog.text
+    with pytest.raises(ArithmeticError, match="exam 1 does not settle"):
+        calibrate(RaschModel(), attempts, questions, starting_steps=0, patience=1)
+    fitted = calibrate(RaschModel(), attempts, questions, starting_steps=0)
+    ability = fitted.candidates.first().logit
+    assert ability == pytest.approx(1 / (1 + np.exp(2 * ability)))
 
 
 def test_three_parameter_model_recovers_simulated_questions_and_abilities(spark):
