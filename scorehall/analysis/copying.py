@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.functions.marking import verdict
-from scorehall.functions.minhash import band_shape, minhash_bands
+from scorehall.functions.minhash import minhash_bands
 from scorehall.functions.numbers import clamp, snap_to_zero, spread
 from scorehall.functions.text import folded, is_filled
 from scorehall.operators.components import connected_components
@@ -18,6 +18,9 @@ from scorehall.operators.versions import latest_answer_facts, latest_verdicts
 from scorehall.operators.weights import count_attempts, question_difficulty
 from scorehall.sources.scratch import materialize
 
+_FINGERPRINT = ["n_mistakes", "low_bits", "high_bits"]
+_PATTERN = ["exam_id", "pattern"]
+
 
 def answer_revisions(answer_log: DataFrame, ids_per_block: int = 2**20) -> DataFrame:
     """How often each candidate changed an answer in each exam, and in which direction.
@@ -77,8 +80,9 @@ def similar_answer_sheets(
     proposes the pairs and each is then checked exactly, so no false pair appears. Identical sets
     are always found; a pair right at the threshold is missed once in a thousand times.
     """
-    sheets = _with_patterns(_mistakes(answer_log), min_mistakes)
-    pairs = materialize(_matching_patterns(sheets, min_similarity))
+    mistakes = materialize(_mistakes(answer_log).select(*keys.SITTING, "mistake"))
+    sheets = _with_patterns(_fingerprints(mistakes, keys.SITTING, min_mistakes))
+    pairs = materialize(_matching_patterns(sheets, mistakes, min_similarity))
     for side in "ab":
         owners = _as_side(sheets, side, "pattern", "user_id")
         pairs = join_members(pairs, owners, ["exam_id", f"pattern_{side}"])
@@ -99,17 +103,8 @@ def copying_rings(answer_log: DataFrame, min_mistakes: int = 8) -> DataFrame:
     Sets are compared by a 128-bit fingerprint. Each user is linked only to the first user with the
     same one, so a sheet copied by many gives as many links as copies and never their square.
     """
-    fingerprint = [*keys.SUBJECT, "low_bits", "high_bits"]
-    sheets = materialize(
-        _mistakes(answer_log)
-        .groupBy(keys.SHEET)
-        .agg(
-            F.count("*").alias("n_mistakes"),
-            F.bit_xor("mistake").alias("low_bits"),
-            F.bit_xor(F.xxhash64("mistake")).alias("high_bits"),
-        )
-        .where(F.col("n_mistakes") >= min_mistakes)
-    )
+    fingerprint = [*keys.SUBJECT, *_FINGERPRINT]
+    sheets = _fingerprints(_mistakes(answer_log), keys.SHEET, min_mistakes)
     copied = (
         sheets.groupBy(fingerprint)
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("n_users"))
@@ -165,57 +160,67 @@ def _mistakes(answer_log: DataFrame) -> DataFrame:
     return latest.dropna(subset="mistake")
 
 
-def _with_patterns(mistakes: DataFrame, min_mistakes: int) -> DataFrame:
-    """Each candidate's `mistakes` in an exam, at most one per item, and their `pattern`.
-
-    A pattern is named after its first user, and `is_shared` if it has others.
-    """
-    sets = materialize(
-        mistakes.groupBy(keys.SITTING)
-        .agg(F.sort_array(F.collect_list("mistake")).alias("mistakes"))
-        .where(F.size("mistakes") >= min_mistakes)
+def _fingerprints(mistakes: DataFrame, key: list[str], min_mistakes: int) -> DataFrame:
+    """For each key with enough mistakes, their number and 128 bits that identify their set."""
+    sets = mistakes.groupBy(key).agg(
+        F.count("*").alias("n_mistakes"),
+        F.bit_xor("mistake").alias("low_bits"),
+        F.bit_xor(F.xxhash64("mistake")).alias("high_bits"),
     )
-    patterns = sets.groupBy("exam_id", "mistakes").agg(
+    return materialize(sets.where(F.col("n_mistakes") >= min_mistakes))
+
+
+def _with_patterns(sets: DataFrame) -> DataFrame:
+    """Add each set's `pattern`, which is named after its first user and may be shared by others."""
+    same_set = ["exam_id", *_FINGERPRINT]
+    patterns = sets.groupBy(same_set).agg(
         F.min("user_id").alias("pattern"), (F.count("*") > 1).alias("is_shared")
     )
-    return materialize(join_hot_keys(sets, patterns, ["exam_id", "mistakes"]))
+    return materialize(join_hot_keys(sets, patterns, same_set))
 
 
-def _matching_patterns(sheets: DataFrame, min_similarity: float) -> DataFrame:
+def _matching_patterns(sheets: DataFrame, mistakes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of patterns that are similar enough. A shared pattern also matches itself."""
     patterns = sheets.where(F.col("user_id") == F.col("pattern"))
-    with_itself = patterns.where("is_shared").select("exam_id", "pattern", "pattern")
-    n_either = F.size("mistakes_a") + F.size("mistakes_b") - F.col("n_shared")
-    return (
-        _proposed_pairs(patterns, min_similarity)
-        .union(with_itself)
-        .join(_as_side(patterns, "a", "pattern", "mistakes"), ["exam_id", "pattern_a"])
-        .join(_as_side(patterns, "b", "pattern", "mistakes"), ["exam_id", "pattern_b"])
-        .withColumn("n_shared", F.size(F.array_intersect("mistakes_a", "mistakes_b")).cast("long"))
-        .withColumn("similarity", F.col("n_shared") / n_either)
-        .where(F.col("similarity") >= min_similarity)
-        .drop("mistakes_a", "mistakes_b")
-    )
+    mistakes = mistakes.withColumnRenamed("user_id", "pattern")
+    pairs = _proposed_pairs(patterns, mistakes, min_similarity)
+    ours, theirs = (mistakes.withColumnRenamed("pattern", f"pattern_{side}") for side in "ab")
+    of_first = join_hot_keys(ours, pairs, ["exam_id", "pattern_a"])
+    shared = join_hot_keys(of_first, theirs, ["exam_id", "pattern_b", "mistake"], "left_semi")
+
+    with_itself = patterns.where("is_shared").select(*_PATTERN, "pattern", "n_mistakes")
+    counted = shared.groupBy(pairs.columns).agg(F.count("*").alias("n_shared")).union(with_itself)
+    for side in "ab":
+        sizes = _as_side(patterns, side, "pattern", "n_mistakes")
+        counted = join_hot_keys(counted, sizes, ["exam_id", f"pattern_{side}"])
+    similarity = F.expr("n_shared / (n_mistakes_a + n_mistakes_b - n_shared)")
+    return counted.withColumn("similarity", similarity).where(similarity >= min_similarity)
 
 
-def _proposed_pairs(patterns: DataFrame, min_similarity: float) -> DataFrame:
+def _proposed_pairs(patterns: DataFrame, mistakes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of patterns of one exam that agree in at least one MinHash band.
 
-    Nearly every pattern is alone in its bucket, and is dropped before any pairs are formed.
+    Each exam gets the bands that its size calls for. Nearly every pattern is alone in its buckets,
+    and is dropped before any pairs are formed. A pair comes only from its first shared band.
     """
-    largest_exam = patterns.groupBy("exam_id").count().agg(F.max("count")).first()[0] or 0
-    bands = minhash_bands("mistakes", *band_shape(largest_exam, min_similarity))
+    exam_sizes = patterns.groupBy("exam_id").agg(F.count("*").alias("n_sets"))
+    sized = join_hot_keys(patterns, exam_sizes, ["exam_id"])
+    members = join_hot_keys(mistakes, sized, _PATTERN)
+    members = members.withColumnsRenamed({"mistake": "member", "n_mistakes": "set_size"})
+    signed = materialize(minhash_bands(members, _PATTERN, min_similarity))
+
     bucket = ["exam_id", "band"]
-    banded = materialize(patterns.select("exam_id", "pattern", F.explode(bands).alias("band")))
-    crowded = materialize(banded.groupBy(bucket).count().where("count > 1"))
-    members = materialize(join_hot_keys(banded, crowded, bucket, "left_semi"))
-    pairs = join_members(
-        members.withColumnRenamed("pattern", "pattern_a"),
-        members.withColumnRenamed("pattern", "pattern_b"),
-        bucket,
+    banded = signed.select(*_PATTERN, F.explode("bands").alias("band"))
+    crowded = banded.groupBy(bucket).count().where("count > 1")
+    in_company = join_hot_keys(banded, crowded, bucket, "left_semi").groupBy(_PATTERN)
+    searched = materialize(in_company.agg(F.collect_list("band").alias("bands")))
+    ours, theirs = (
+        _as_side(searched, side, "pattern", "bands").withColumn("band", F.explode(f"bands_{side}"))
+        for side in "ab"
     )
-    in_order = pairs.where(F.col("pattern_a") < F.col("pattern_b"))
-    return in_order.select("exam_id", "pattern_a", "pattern_b").distinct()
+    is_first = "pattern_a < pattern_b AND band = array_min(array_intersect(bands_a, bands_b))"
+    pairs = join_members(ours, theirs, bucket).where(is_first)
+    return materialize(pairs.select("exam_id", "pattern_a", "pattern_b"))
 
 
 def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:

@@ -1,12 +1,19 @@
 """Locality-sensitive hashing of sets, so that similar ones meet without comparing all pairs."""
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks carry this code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MEMBERS_PER_PART = 1024
+
 
 def band_shape(
     n_sets: int, threshold: float, chance_similarity: float = 0.2, miss_rate: float = 0.001
@@ -21,19 +28,48 @@ def band_shape(
     return math.ceil(math.log(miss_rate) / math.log1p(-same_band)), hashes
 
 
-def minhash_bands(hashed_set: str, n_bands: int, hashes_per_band: int) -> Column:
-    """The band keys of a non-empty array of 64-bit hashes. Equal sets agree in every band."""
-    shape = (n_bands, hashes_per_band)
-    odd_factors = np.random.default_rng(0).integers(0, 2**64, shape, np.uint64) | np.uint64(1)
+def minhash_bands(members: DataFrame, key: list[str], threshold: float) -> DataFrame:
+    """A row per set with the keys of its `bands`. Equal sets agree in every band.
+
+    A large set is hashed in parts whose minima are then combined, so no task has to hold it.
+
+    Args:
+        members: A row per set and `member`, which is a 64-bit hash, with the `set_size` and the
+            number `n_sets` of sets among which its partners are looked for.
+        key: The columns that identify a set.
+        threshold: The least Jaccard similarity that should be found.
+    """
+
+    @F.pandas_udf("band_size int, minima array<bigint>")
+    def sign(sets: pd.Series, n_sets: pd.Series) -> pd.DataFrame:
+        alike = (_signatures(some, *band_shape(n, threshold)) for n, some in sets.groupby(n_sets))
+        return pd.concat(alike).sort_index()
+
+    def band(number: Column) -> Column:
+        size = F.col("band_size")
+        return F.xxhash64(number, F.slice("minima", number * size + 1, size))
+
+    n_parts = F.ceil(F.col("set_size") / MEMBERS_PER_PART)
+    parts = members.groupBy(*key, "set_size", "n_sets", F.pmod("member", n_parts))
+    signed = parts.agg(sign(F.collect_list("member"), "n_sets").alias("signature"))
+    signed = signed.select(*key, (n_parts == 1).alias("is_whole"), "signature.*")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "minimum")))
+    combined = (
+        signed.where("NOT is_whole")
+        .select(*key, "band_size", F.posexplode("minima").alias("place", "minimum"))
+        .groupBy(*key, "band_size", "place")
+        .agg(F.min("minimum").alias("minimum"))
+        .groupBy(*key, "band_size")
+        .agg(in_order["minimum"].alias("minima"))
+    )
+    bands = F.transform(F.expr("sequence(0, int(size(minima) / band_size) - 1)"), band)
+    whole = signed.where("is_whole").drop("is_whole").union(combined)
+    return whole.select(*key, bands.alias("bands"))
 
-    @F.pandas_udf("array<bigint>")
-    def band_keys(sets: pd.Series) -> pd.Series:
-        members = np.concatenate(sets.tolist()).view(np.uint64)
-        sizes = sets.map(len).to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        bands = np.zeros((len(sets), n_bands), np.uint64)
-        for (band, _), factor in np.ndenumerate(odd_factors):
-            bands[:, band] += np.minimum.reduceat(members * factor, starts)
-        return pd.Series(list(bands.view(np.int64)))
 
-    return band_keys(hashed_set)
+def _signatures(sets: pd.Series, n_bands: int, band_size: int) -> pd.DataFrame:
+    members, sizes = np.concatenate(sets.tolist()), sets.map(len).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    odd_factors = np.random.default_rng(0).integers(0, 2**63, n_bands * band_size) | 1
+    minima = [np.minimum.reduceat(members * factor, starts) for factor in odd_factors]
+    return pd.DataFrame({"band_size": band_size, "minima": list(np.stack(minima, 1))}, sets.index)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from scorehall.analysis.copying import answer_revisions, unusual_answer_patterns
-from scorehall.functions.minhash import band_shape
+from scorehall.functions import minhash
 from scorehall.operators.components import connected_components
 from scorehall.queries import copying
 from scorehall.queries.inputs import read_table
@@ -39,7 +39,9 @@ def copied_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("copied"), {ANSWER_LOG: rows})
 
 
-def test_similar_sheets_are_exact_and_nearly_all_found(spark, copied_dir):
+@pytest.mark.parametrize("part_size", [minhash.MEMBERS_PER_PART, 20])
+def test_similar_sheets_are_exact_and_nearly_all_found(spark, copied_dir, monkeypatch, part_size):
+    monkeypatch.setattr(minhash, "MEMBERS_PER_PART", part_size)
     expected = set(open_tables(copied_dir).sql(copying.SIMILAR_ANSWER_SHEETS_SQL).fetchall())
     found = rows_of(copying.similar_answer_sheets(spark, copied_dir))
     missed = expected - set(found)
@@ -55,7 +57,7 @@ def test_rings_hold_a_large_group_of_copies(spark, copied_dir):
 
 @pytest.mark.parametrize("n_sets", [0, 1, 500, 10**6, 10**9])
 def test_bands_keep_their_recall_and_stay_selective_as_exams_grow(n_sets):
-    n_bands, hashes = band_shape(n_sets, 0.7)
+    n_bands, hashes = minhash.band_shape(n_sets, 0.7)
     assert (1 - 0.7**hashes) ** n_bands <= 0.001
     assert n_sets * 0.2**hashes <= 1
 
