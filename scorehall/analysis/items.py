@@ -97,6 +97,7 @@ def differential_item_functioning(
     This is the Mantel-Haenszel test, which compares attempts of candidates with the same subject
     score. `delta` is positive where the `focal` track has the advantage, and null where one track
     never does better. A question is `flagged` if the difference is both significant and large.
+    Every question gets a row; one that can't be tested has null statistics and isn't flagged.
     """
     track = F.lower("track")
     answers = latest_answer_facts(
@@ -129,8 +130,10 @@ def differential_item_functioning(
         F.try_divide(F.sum(n_both - expected) ** 2, F.sum(variance)).alias("chi_squared"),
     )
     is_large = F.coalesce(F.abs("delta") >= _LARGE_DELTA, F.lit(True))
-    flagged = is_large & (F.col("chi_squared") > _SIGNIFICANT_CHI_SQUARED)
-    return tested.dropna(subset="chi_squared").withColumn("flagged", flagged)
+    is_significant = F.coalesce("chi_squared", F.lit(0.0)) > _SIGNIFICANT_CHI_SQUARED
+    every_question = questions.select(keys.QUESTION).join(tested, keys.QUESTION, "left")
+    counted = every_question.fillna(0, ["focal_attempts", "other_attempts"])
+    return counted.withColumn("flagged", is_large & is_significant)
 
 
 def consensus_answer_keys(answer_log: DataFrame, questions: DataFrame, polls: int = 5) -> DataFrame:

@@ -94,14 +94,16 @@ WITH strata AS (
         FROM ({KNOWN_ANSWERS_SQL}))
     GROUP BY ALL)
 SELECT exam_id, subject_id, item_no,
-    sum(a + b)::BIGINT AS focal_attempts, sum(c + d)::BIGINT AS other_attempts,
+    coalesce(sum(a + b), 0)::BIGINT AS focal_attempts,
+    coalesce(sum(c + d), 0)::BIGINT AS other_attempts,
     2.35 * ln(nullif(sum(a * d / n), 0) / nullif(sum(b * c / n), 0)) AS delta,
     sum((a * d - b * c) / n) ** 2 / nullif(
         sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))) FILTER (n > 1), 0)
         AS chi_squared,
-    chi_squared > 3.841 AND coalesce(abs(delta) >= 1.5, true) AS flagged
-FROM (SELECT *, a + b + c + d AS n FROM strata) WHERE n > 0
-GROUP BY exam_id, subject_id, item_no HAVING chi_squared IS NOT NULL
+    coalesce(chi_squared, 0) > 3.841 AND coalesce(abs(delta) >= 1.5, true) AS flagged
+FROM questions LEFT JOIN (SELECT *, a + b + c + d AS n FROM strata WHERE n > 0)
+    USING (exam_id, subject_id, item_no)
+GROUP BY exam_id, subject_id, item_no
 """
 
 

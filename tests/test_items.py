@@ -43,3 +43,9 @@ def test_only_the_miskeyed_question_is_disputed(spark, exam_dir):
 def test_only_the_miskeyed_question_favours_weak_candidates(spark, exam_dir):
     backwards = items.question_discrimination(spark, exam_dir).where("discrimination < 0")
     assert rows_of(backwards, "item_no") == [(MISKEYED,)]
+
+
+def test_question_that_cannot_be_tested_for_bias_is_still_listed(spark, tmp_path):
+    unanswered = write_tables(tmp_path, {QUESTIONS: [(1, 1, 1)]})
+    tested = items.differential_item_functioning(spark, unanswered)
+    assert rows_of(tested) == [(1, 1, 1, 0, 0, None, None, False)]
