@@ -14,9 +14,10 @@ from scorehall import rules
 from scorehall.analysis import estimates
 from scorehall.models import forecasts, segments
 from scorehall.operators.scope import ExamIds, exam_ids_of
-from scorehall.plans import ingest, load, process, publish, refresh, review
+from scorehall.plans import export, ingest, load, process, publish, purge, refresh, review
 from scorehall.queries.catalog import all_queries
 from scorehall.session import build_session
+from scorehall.sources.locations import read_locations
 from scorehall.sources.readers import (
     CatalogSource,
     ExamSelection,
@@ -96,9 +97,16 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return command
 
-    add("load", _load, takes_exams=False).add_argument("export", help="a folder of CSV files")
+    loading = add("load", _load, takes_exams=False)
+    loading.add_argument("export", help="a folder of CSV files")
+    loading.add_argument(
+        "--column", action="append", default=[], metavar="OURS=THEIRS", help="a name in the header"
+    )
+    for command in (add("import", _import, takes_exams=False), add("export", _export)):
+        command.add_argument("locations", type=Path, help="a JSON file of places and column names")
+    add("purge", _purge, takes_exams=False).add_argument("new_store", help="a folder not yet used")
     add("ingest", _ingest).add_argument("--lenient", action="store_true", help="coerce loosely")
-    add("import-questions", _import_questions)
+    add("reset-weights", _reset_weights)
     add("weigh", _weigh)
     ranking = [add("process", _process), add("publish", _publish), add("refresh", _refresh)]
     for command in ranking:
@@ -115,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("snapshot-review", _snapshot_review)
     add("append-review", _append_review)
     add("delete-review", _delete_review)
-    add("export-review", _export_review)
+    add("export-review", _export_review).add_argument("folder", help="gets a folder per exam")
     stream = add("stream", _stream, takes_exams=False)
     stream.add_argument("name", choices=list(_STREAMS))
     stream.add_argument("--interval", help='such as "30 seconds" (default: catch up and stop)')
@@ -195,18 +203,34 @@ def _print_paths(paths: Sequence[str]) -> None:
 
 def _load(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Load a CSV export of submissions, and list the records that were set aside."""
-    load.load_submission_export(store, args.export)
+    columns = dict(option.split("=", 1) for option in args.column)
+    load.load_submission_export(store, args.export, columns=columns)
     return store.read(load.UNFIT_RECORDS)
 
 
+def _import(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Take over whole tables under another system's column names, and report on each column."""
+    return load.import_tables(store, read_locations(args.locations))
+
+
+def _export(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Deliver the exams' rankings, weights and review rows to the tables that a site reads."""
+    return export.export_results(store, _exams(store, args.exam), read_locations(args.locations))
+
+
+def _purge(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Start a new store that holds everything but the rows of deleted accounts."""
+    return purge.purge_deleted_accounts(store, ResultStore(args.new_store, store.source))
+
+
 def _ingest(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Flatten the exams' latest answer sheets into the stored answers."""
     return ingest.ingest_answers(store, _exams(store, args.exam), args.lenient)
 
 
-def _import_questions(store: ResultStore, args: argparse.Namespace) -> None:
-    """Replace the exams' stored questions, computed weights included, by those of the source."""
-    process.import_questions(store, _exam_ids(store, args))
+def _reset_weights(store: ResultStore, args: argparse.Namespace) -> None:
+    """Forget the exams' computed weights, so that the next run computes them again."""
+    process.reset_weights(store, _exam_ids(store, args))
 
 
 def _weigh(store: ResultStore, args: argparse.Namespace) -> DataFrame:
@@ -256,10 +280,8 @@ def _delete_review(store: ResultStore, args: argparse.Namespace) -> None:
 
 
 def _export_review(store: ResultStore, args: argparse.Namespace) -> None:
-    """Export the exams' review documents as JSON, and print their folders."""
-    exam_ids = _exam_ids(store, args)
-    review.export_review_documents(store, exam_ids)
-    _print_paths(store.paths(review.REVIEW_DOCUMENTS, exam_ids))
+    """Export the exams' review documents as JSON, replacing any earlier export of them."""
+    review.export_review_documents(store, _exam_ids(store, args), args.folder)
 
 
 def _stream(store: ResultStore, args: argparse.Namespace) -> None:
@@ -275,7 +297,7 @@ def _fit(store: ResultStore, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(store: ResultStore, args: argparse.Namespace) -> None:
-    """Fold refreshes into the result tables, and print their folders for other tools to read."""
+    """Rewrite the changed result tables without their replaced rows, and print their folders."""
     with store.transaction():
         for table in RESULT_TABLES:
             store.compact(table)

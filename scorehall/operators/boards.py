@@ -7,6 +7,7 @@ from scorehall import keys, rules
 from scorehall.functions.numbers import comparable
 from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.ranking import with_shared_rank
+from scorehall.sources.scratch import materialize
 
 
 def best_totals(rankings: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def leaderboard(rankings: DataFrame, candidates: DataFrame, provinces: DataFrame
     `sort_place` gives the board's order, which follows the stored totals and not the stored ranks.
     A missing total shows as 0 but comes last.
     """
-    visible = rankings.drop("username").join(candidates, "user_id")
+    visible = materialize(rankings.drop("username").join(candidates, "user_id"))
     placed = with_shared_rank(visible, ["exam_id"], F.col("total"), "sort_place")
     return placed.join(provinces, "province_id", "left").select(
         "exam_id",

@@ -13,7 +13,7 @@ from scorehall.functions import marking
 from scorehall.functions.numbers import stable_sum
 from scorehall.functions.text import greatest_text
 from scorehall.operators.schemes import with_scheme
-from scorehall.operators.scope import is_valid_request
+from scorehall.operators.scope import is_valid_request, of_known_users
 from scorehall.operators.scoring import mark_answers
 from scorehall.operators.sheets import is_first_cell, read_candidate_cells
 from scorehall.operators.versions import with_new_ids
@@ -30,14 +30,17 @@ def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
     """The result of `read_candidate_cells`, with each element placed among its item's versions.
 
     Of the elements that name one item, the last in the newest sheet `is_latest`. `version_no` is
-    unique and higher for a later element. An element may name another sheet's subject, so a
-    candidate's sheets are brought together first, which is cheaper than shuffling their elements.
+    unique and higher for a later version. An element may name another sheet's subject, so sheets
+    are parsed where they are and only the versions of one item are brought together. Cells that
+    name no item stay with their sheet, so that no task gets all of a candidate's sheets.
     """
-    as_sent = ["submission_id", "element_no"]
-    versions = Window.partitionBy(keys.ANSWER).orderBy(as_sent)
-    cells = read_candidate_cells(latest_sheets.repartition(*keys.SITTING))
+    names_no_item = F.col("subject_id").isNull() | F.col("item_no").isNull()
+    own_sheet = F.when(names_no_item, F.col("submission_id"))
+    cells = read_candidate_cells(latest_sheets).withColumn("own_sheet", own_sheet)
+    item, as_sent = [*keys.ANSWER, "own_sheet"], ["submission_id", "element_no"]
+    versions = Window.partitionBy(item).orderBy(as_sent)
     cells = cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
-    return with_new_ids(cells, "version_no", 0, keys.SITTING, ["subject_id", "item_no", *as_sent])
+    return with_new_ids(cells, "version_no", 0, item, as_sent).drop("own_sheet")
 
 
 def score_incremental(
@@ -54,7 +57,8 @@ def score_incremental(
     and total are null unless the outcome is ok.
     """
     marked = mark_answers(with_scheme(cells, exams), questions, subjects, keep_unknown=True)
-    accounts = candidates.select("user_id", F.lit(True).alias("has_account"))
+    sittings = requests.select(keys.SITTING).distinct()
+    accounts = of_known_users(candidates, sittings).selectExpr("user_id", "true AS has_account")
     total = (
         F.when(_by_counters(), marking.counter_total())
         .when(F.col("scheme").isin(*rules.SCORED_BY_KEY), marking.key_total())
@@ -62,7 +66,7 @@ def score_incremental(
     )
     is_ok = F.col("outcome") == OK
     return (
-        with_scheme(requests.select(keys.SITTING).distinct(), exams)
+        with_scheme(sittings, exams)
         .join(_tally(marked), keys.SITTING, "left")
         .join(accounts, "user_id", "left")
         .withColumn("outcome", _outcome())

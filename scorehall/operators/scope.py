@@ -1,50 +1,100 @@
-"""Restrict tables to some exams or candidates."""
+"""Restrict tables to some exams or candidates, however many there are."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scorehall import keys
-from scorehall.operators.joins import join_hot_keys
+from scorehall.operators.joins import join_hot_keys, join_null_safe
+from scorehall.sources.scratch import materialize
 
-ExamIds = Collection[int | None]
+# Up to this many ids are spelled out in a scan's filter. It changes plans, but never a result.
+MAX_LISTED_IDS = 500
 
-# Exam ids are the parameters of a job: they name its folders and filter its scans.
-MAX_EXAMS_PER_JOB = 100_000
 
-_MAX_IDS_IN_SCAN = 500
+@dataclass(frozen=True, eq=False)
+class ExamScope:
+    """A set of exam ids of any size, in which null is an id like any other.
 
-
-def exam_ids_of(rows: DataFrame) -> list[int | None]:
-    """The distinct exam ids of `rows`."""
-    return [exam.exam_id for exam in _all_exams(rows.select("exam_id").distinct())]
-
-
-def pin_exams(exams: DataFrame) -> tuple[DataFrame, list[int]]:
-    """A job's exams as a local table, and their ids.
-
-    Wherever the exams came from, they then stay the same throughout the job, and Spark knows that
-    they are small enough to broadcast instead of shuffling answers by exam.
+    Attributes:
+        listed: The ids if they are few. A scan then skips other exams' folders and row groups.
+        rows: Otherwise a stored table of the ids, which is applied by a semi-join.
+        bounds: With `rows`, a range that holds all of them and is pushed into the scan.
     """
-    listed = _all_exams(exams.select("exam_id", "exam_type"))
-    schema = pa.schema({"exam_id": pa.int64(), "exam_type": pa.string()})
-    local = pa.Table.from_pylist([exam.asDict() for exam in listed], schema)
-    return exams.sparkSession.createDataFrame(local), [exam.exam_id for exam in listed]
-
 
-def is_in_exams(exam_ids: ExamIds) -> Column:
-    """Whether a row belongs to one of the exams. It is never null, so it can be negated."""
-    return _is_among("exam_id", exam_ids)
+    listed: frozenset[int | None] | None
+    rows: DataFrame | None = None
+    bounds: Column | None = None
+
+    @classmethod
+    def of(cls, exams: "ExamIds | DataFrame") -> "ExamScope":
+        """The scope of some ids, or of a table with a row per exam."""
+        if isinstance(exams, cls):
+            return exams
+        if not isinstance(exams, DataFrame):
+            if len(exams) <= MAX_LISTED_IDS:
+                return cls(frozenset(exams))
+            given = pa.table({"exam_id": pa.array(list(exams), pa.int64())})
+            exams = SparkSession.active().createDataFrame(given)
+        if (few := _rows_if_few(exams.select("exam_id"))) is not None:
+            return cls(frozenset(exam.exam_id for exam in few))
+        ids, exam_id = materialize(exams.select("exam_id")), F.col("exam_id")
+        extent = ids.agg(F.min(exam_id), F.max(exam_id), F.bool_or(exam_id.isNull()))
+        low, high, has_null = extent.first()
+        return cls(None, ids, exam_id.between(low, high) | (exam_id.isNull() & has_null))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows of these exams."""
+        if self.listed is not None:
+            return rows.where(_is_among("exam_id", self.listed))
+        return join_null_safe(rows.where(self.bounds), self.rows, ["exam_id"], "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other exams."""
+        if self.listed is not None:
+            return rows.where(~_is_among("exam_id", self.listed))
+        return join_null_safe(rows, self.rows, ["exam_id"], "left_anti")
+
+    def without(self, exam_ids: frozenset[int | None]) -> "ExamScope":
+        """A scope that still holds every exam but these, and leaves them out if that is cheap."""
+        return self if self.listed is None else ExamScope(self.listed - exam_ids)
+
+    def __iter__(self) -> Iterator[int | None]:
+        if self.listed is not None:
+            return iter(self.listed)
+        return (exam.exam_id for exam in self.rows.distinct().toLocalIterator())
+
+
+ExamIds = ExamScope | Collection[int | None]
+
+
+def exam_ids_of(rows: DataFrame) -> ExamScope:
+    """The exams that `rows` belong to."""
+    return ExamScope.of(rows.select("exam_id").distinct())
+
+
+def pin_exams(exams: DataFrame) -> tuple[DataFrame, ExamScope]:
+    """A job's exams as a table of its own, and their scope.
+
+    Wherever the exams came from, they then stay the same throughout the job, and Spark knows
+    whether they are small enough to broadcast instead of shuffling answers by exam.
+    """
+    exams = exams.select("exam_id", "exam_type")
+    if (few := _rows_if_few(exams)) is None:
+        pinned = materialize(exams)
+    else:
+        schema = pa.schema({"exam_id": pa.int64(), "exam_type": pa.string()})
+        local = pa.Table.from_pylist([exam.asDict() for exam in few], schema)
+        pinned = exams.sparkSession.createDataFrame(local)
+    return pinned, ExamScope.of(pinned)
 
 
 def in_exams(rows: DataFrame, exams: DataFrame) -> DataFrame:
-    """The rows of the listed exams.
-
-    This is a filter and not a join, so a scan skips the folders and row groups of other exams.
-    """
-    return rows.where(is_in_exams([exam.exam_id for exam in _all_exams(exams.select("exam_id"))]))
+    """The rows of the listed exams."""
+    return ExamScope.of(exams).keep(rows)
 
 
 def is_valid_request() -> Column:
@@ -60,23 +110,24 @@ def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """
     sittings = requests.where(is_valid_request()).select(keys.SITTING)
     for column in keys.SITTING:
-        few = sittings.select(column).distinct().take(_MAX_IDS_IN_SCAN + 1)
-        if len(few) <= _MAX_IDS_IN_SCAN:
-            rows = rows.where(_is_among(column, [row[column] for row in few]))
+        rows = narrow_scan(rows, sittings, column)
     return join_hot_keys(rows, sittings.distinct(), keys.SITTING, "left_semi")
 
 
-def of_known_users(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The rows whose user still has an account."""
-    return rows.join(candidates.select("user_id"), "user_id", "left_semi").select(rows.columns)
+def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join with `wanted`, filter `rows` by its ids in `column` if these are few."""
+    few = _rows_if_few(wanted.select(column).distinct())
+    return rows if few is None else rows.where(_is_among(column, [row[column] for row in few]))
+
+
+def of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose user is among `users`, such as those who still have an account."""
+    return rows.join(users.select("user_id"), "user_id", "left_semi").select(rows.columns)
 
 
-def _all_exams(exams: DataFrame) -> list[Row]:
-    """All rows of a table of exams. Too many for one job is an error, never a partial list."""
-    found = exams.take(MAX_EXAMS_PER_JOB + 1)
-    if len(found) > MAX_EXAMS_PER_JOB:
-        raise ValueError(f"more than {MAX_EXAMS_PER_JOB} exams; split them over several jobs")
-    return found
+def _rows_if_few(rows: DataFrame) -> list[Row] | None:
+    found = rows.take(MAX_LISTED_IDS + 1)
+    return found if len(found) <= MAX_LISTED_IDS else None
 
 
 def _is_among(column: str, ids: Collection[int | None]) -> Column:

@@ -69,10 +69,19 @@ def is_first_cell() -> Column:
     return F.coalesce("element_no", F.lit(0)) == 0
 
 
+def parse_answers(sheets: DataFrame, lenient: bool = False) -> DataFrame:
+    """The sheets parsed with all the fields that make up an answer."""
+    return parse_sheets(sheets, [rules.ITEM_FIELD], _TEXT_FIELDS, lenient)
+
+
+def cells_of(parsed_sheets: DataFrame, lenient: bool = False) -> DataFrame:
+    """The cells in the result of `parse_answers`. `item_no` is null in one that is no answer."""
+    return _explode(parsed_sheets, F.col("elements"), _answer_columns(lenient))
+
+
 def read_cells(sheets: DataFrame, lenient: bool = False) -> DataFrame:
     """The cells of the sheets. `item_no` is null in a cell that is no usable answer."""
-    parsed = parse_sheets(sheets, [rules.ITEM_FIELD], _TEXT_FIELDS, lenient)
-    return _explode(parsed, F.col("elements"), _answer_columns(lenient))
+    return cells_of(parse_answers(sheets, lenient), lenient)
 
 
 def answers_in(cells: DataFrame) -> DataFrame:
@@ -85,12 +94,17 @@ def explode_answers(sheets: DataFrame, lenient: bool = False) -> DataFrame:
     return answers_in(read_cells(sheets, lenient))
 
 
+def answer_count(lenient: bool = False) -> Column:
+    """The number of rows that `explode_answers` would give for a parsed sheet."""
+    items = F.col("elements")[rules.ITEM_FIELD]
+    usable = F.filter(items, lambda item: whole_number(item, "int", lenient).isNotNull())
+    return F.coalesce(F.array_size(usable), F.lit(0)).cast("bigint")
+
+
 def with_answer_count(sheets: DataFrame) -> DataFrame:
     """Add `n_answers`, the number of rows that `explode_answers` would give for each sheet."""
-    items = F.col("elements")[rules.ITEM_FIELD]
-    usable = F.filter(items, lambda item: whole_number(item, "int").isNotNull())
-    n_answers = F.coalesce(F.array_size(usable), F.lit(0)).cast("bigint").alias("n_answers")
-    return parse_sheets(sheets, [rules.ITEM_FIELD]).select(*sheets.columns, n_answers)
+    parsed = parse_sheets(sheets, [rules.ITEM_FIELD])
+    return parsed.select(*sheets.columns, answer_count().alias("n_answers"))
 
 
 def payload_stats(parsed_sheets: DataFrame, exams: DataFrame) -> DataFrame:

@@ -66,10 +66,21 @@ def with_new_ids(
     table's ids within some thousand runs on a large cluster.
     """
     n_partitions = _shuffle_partitions(rows.sparkSession)
-    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    new_id = turn * n_partitions + F.spark_partition_id() + (above + 1)
     in_order = rows.repartition(n_partitions, *key).sortWithinPartitions(*key, *order)
-    return in_order.withColumn(name, new_id)
+    return in_order.withColumn(name, _new_id(n_partitions, above))
+
+
+def with_ids_as_read(rows: DataFrame, name: str, above: int) -> DataFrame:
+    """Give rows unique ids above `above` that rise in the order in which each task reads them.
+
+    The rows must come from stored files without a shuffle, so that this order is always the same.
+    """
+    return rows.withColumn(name, _new_id(rows.rdd.getNumPartitions(), above))
+
+
+def _new_id(n_partitions: int, above: int) -> Column:
+    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return turn * n_partitions + F.spark_partition_id() + (above + 1)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorehall import keys, rules
 from scorehall.functions.numbers import stable_sum
 from scorehall.operators.schemes import classify_exams, exams_marked_as
-from scorehall.operators.scope import exam_ids_of, in_exams, is_in_exams
+from scorehall.operators.scope import ExamScope, exam_ids_of, in_exams
 
 
 def question_counts(questions: DataFrame) -> DataFrame:
@@ -113,15 +113,20 @@ def question_weights(questions: DataFrame, verdicts: DataFrame) -> DataFrame:
     return with_weights(difficulties).select(*keys.QUESTION, "weight")
 
 
+def exams_to_weigh(exams: DataFrame, questions: DataFrame) -> ExamScope:
+    """The listed exams that are scored from answers and have a question without a weight."""
+    eligible = in_exams(questions, exams_marked_as(exams, rules.SCORED_BY_ANSWERS))
+    return exam_ids_of(eligible.where(~_is_weighted()))
+
+
 def merge_weights(exams: DataFrame, questions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The question table with computed weights in the exams that need them, marked `reweighted`.
 
     Weighting is all or nothing: one missing weight overwrites the exam's hand-set ones as well.
     The verdicts of exams that keep their weights aren't read.
     """
-    eligible = in_exams(questions, exams_marked_as(exams, rules.SCORED_BY_ANSWERS))
-    is_due = is_in_exams(exam_ids_of(eligible.where(~_is_weighted())))
-    computed = question_weights(questions.where(is_due), verdicts.where(is_due))
+    due = exams_to_weigh(exams, questions)
+    computed = question_weights(due.keep(questions), due.keep(verdicts))
     merged = questions.join(computed.withColumnRenamed("weight", "computed"), keys.QUESTION, "left")
     return merged.select(
         *keys.QUESTION,

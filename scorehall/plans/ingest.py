@@ -9,10 +9,10 @@ from scorehall import keys
 from scorehall.concurrency import side_by_side
 from scorehall.operators import sheets
 from scorehall.operators.scope import exam_ids_of, pin_exams
-from scorehall.operators.versions import latest_submissions, with_new_ids
+from scorehall.operators.versions import latest_submissions, with_ids_as_read
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import ANSWER_LOG, ANSWER_TYPES, SUBMISSIONS, Table
+from scorehall.sources.tables import ANSWER_LOG, SUBMISSIONS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,9 @@ INGEST_REPORT = Table(
         "stored_rows": "bigint",
     },
 )
+FAILED_EXAMS = Table(
+    "failed_exams", {"exam_id": "bigint", "outcome": "string", "valid_json_rows": "bigint"}
+)
 
 
 def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False) -> DataFrame:
@@ -41,49 +44,48 @@ def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False)
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
         latest = latest_submissions(store.read(SUBMISSIONS, exam_ids))
-        cells, highest_id = side_by_side(
-            store.spark,
-            lambda: materialize(_numbered_cells(latest, lenient)),
-            lambda: store.highest_id(ANSWER_LOG),
+        parsed, highest_id = side_by_side(
+            store.spark, lambda: _parse(latest, lenient), lambda: store.highest_id(ANSWER_LOG)
         )
-        answers = cells.dropna(subset="item_no")
-
-        report = materialize(_validate(cells, answers, exams, lenient))
+        report = materialize(_validate(parsed, exams, lenient))
         valid_ids = exam_ids_of(report.where(F.col("outcome") == sheets.OK))
-        store.replace_exams(ANSWER_LOG, _with_answer_ids(answers, highest_id), valid_ids)
+        answers = with_ids_as_read(_answers(parsed, lenient), "answer_id", highest_id)
+        store.replace_exams(ANSWER_LOG, answers, valid_ids)
 
         report = _with_count(report, store.read(ANSWER_LOG, exam_ids), "stored_rows")
         store.replace_exams(INGEST_REPORT, report, exam_ids)
     return store.read(INGEST_REPORT, exam_ids)
 
 
-def read_leniently(latest_sheets: DataFrame) -> DataFrame:
-    """The answers of a lenient ingest, without storing them. Exams that would fail are logged."""
-    cells = sheets.read_cells(latest_sheets, lenient=True)
-    cells = materialize(cells.select(*sheets.ELEMENT_COLUMNS, "payload_kind"))
-    per_exam = cells.where(sheets.is_valid_json()).groupBy("exam_id")
-    failed = per_exam.agg(F.count("item_no").alias("n_answers")).where(F.col("n_answers") == 0)
-    if failed_ids := exam_ids_of(failed):
-        logger.warning("exams %s failed: their valid sheets hold no answer", failed_ids)
-    return sheets.answers_in(cells)
+def read_leniently(store: ResultStore) -> DataFrame:
+    """The answers that a lenient ingest of all sheets would store.
+
+    Only a report is stored: `FAILED_EXAMS`, the exams whose valid sheets hold no answer.
+    """
+    parsed = _parse(latest_submissions(store.read(SUBMISSIONS)), lenient=True)
+    per_exam = parsed.where(sheets.is_valid_json()).groupBy("exam_id")
+    counts = per_exam.agg(F.count("*").alias("valid_json_rows"), F.sum("n_answers").alias("n"))
+    failed = counts.where("n = 0").withColumn("outcome", F.lit(NO_VALID_ANSWERS))
+    store.replace_all(FAILED_EXAMS, failed)
+    if n_failed := store.read(FAILED_EXAMS).count():
+        logger.warning("%d exams failed, as listed in %s", n_failed, store.paths(FAILED_EXAMS))
+    return _answers(parsed, lenient=True)
 
 
-def _numbered_cells(latest_sheets: DataFrame, lenient: bool) -> DataFrame:
-    numbered = with_new_ids(latest_sheets, "sheet_no", 0, keys.SHEET)
-    cells = sheets.read_cells(numbered, lenient)
-    return cells.select("sheet_no", "element_no", *ANSWER_TYPES, "payload_kind")
+def _parse(latest_sheets: DataFrame, lenient: bool) -> DataFrame:
+    """A stored row per sheet, so that reports read only its counts and not its elements."""
+    parsed = sheets.parse_answers(latest_sheets, lenient)
+    columns = ["submission_id", *keys.SHEET, "track", "payload_kind", "elements"]
+    return materialize(parsed.select(*columns, sheets.answer_count(lenient).alias("n_answers")))
 
 
-def _with_answer_ids(answers: DataFrame, above: int) -> DataFrame:
-    """Give each sheet a range of ids, so that later elements get higher ones without any sort."""
-    longest_sheet = answers.agg(F.max("element_no") + 1).scalar()
-    first_id = F.col("sheet_no") * longest_sheet + above
-    return answers.withColumn("answer_id", first_id + F.col("element_no"))
+def _answers(parsed: DataFrame, lenient: bool) -> DataFrame:
+    return sheets.answers_in(sheets.cells_of(parsed, lenient))
 
 
-def _validate(cells: DataFrame, answers: DataFrame, exams: DataFrame, lenient: bool) -> DataFrame:
-    stats = sheets.payload_stats(cells.where(sheets.is_first_cell()), exams)
-    report = _with_count(stats, answers, "inserted")
+def _validate(parsed: DataFrame, exams: DataFrame, lenient: bool) -> DataFrame:
+    inserted = parsed.groupBy("exam_id").agg(F.sum("n_answers").alias("inserted"))
+    report = sheets.payload_stats(parsed, exams).join(inserted, "exam_id", "left").fillna(0)
     if not lenient:
         return report
     is_empty = (F.col("outcome") == sheets.OK) & (F.col("inserted") == 0)

@@ -1,24 +1,36 @@
-"""Load a text export of the submissions table into the store."""
+"""Load tables that another system exported into the store."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorehall.concurrency import side_by_side
 from scorehall.sources.exports import UNFIT_RECORD, read_export
+from scorehall.sources.locations import Location
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import SUBMISSIONS, Table
+from scorehall.sources.tables import COMPUTED_WEIGHTS, QUESTIONS, SUBMISSIONS, Table
 
 UNFIT_RECORDS = Table("unfit_records", {"file": "string", "record": "string"}, key=["file"])
+UNFIT_IMPORTS = Table(
+    "unfit_imports", {"table_name": "string", **UNFIT_RECORDS.types}, key=["table_name"]
+)
 
 
-def load_submission_export(store: ResultStore, path: str, line_break: str = "\n") -> None:
-    """Add the exported submissions that aren't stored yet, in one folder per exam.
+def load_submission_export(
+    store: ResultStore, path: str, line_break: str = "\n", columns: Mapping[str, str] | None = None
+) -> None:
+    """Add the submissions in comma-separated files that aren't stored yet.
 
-    Payloads aren't judged. Records that don't fit the schema or lack an id go to `UNFIT_RECORDS`.
-    Loading the same files again changes nothing.
+    Each file's columns are found by its header, under the names that `columns` maps ours to.
+    Payloads aren't judged. Records that don't fit the schema or lack an id, and files with broken
+    quoting, go to `UNFIT_RECORDS`. Loading the same files again changes nothing.
     """
-    export = read_export(store.spark, path, SUBMISSIONS, line_break)
+    location = Location(str(path), "csv", columns or {})
     with store.transaction():
-        records = materialize(export.withColumn("file", F.col("_metadata.file_path")))
+        records = materialize(read_export(store.spark, location, SUBMISSIONS, line_break))
         fits = F.col(UNFIT_RECORD).isNull() & F.col("submission_id").isNotNull()
 
         stored_ids = store.read(SUBMISSIONS).select("submission_id")
@@ -27,3 +39,46 @@ def load_submission_export(store: ResultStore, path: str, line_break: str = "\n"
 
         text = F.coalesce(UNFIT_RECORD, F.to_json(F.struct(*SUBMISSIONS.columns)))
         store.upsert(UNFIT_RECORDS, records.where(~fits).withColumn("record", text), keys=records)
+
+
+def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> DataFrame:
+    """Make each stored table equal to its copy elsewhere, and return figures to reconcile them.
+
+    The tables appear together, and none does if one lacks a mapped column. Records that don't fit
+    the schema go to `UNFIT_IMPORTS`. The report has a row per column with its rows, nulls and its
+    least, greatest and mean value, taking text as its bytes and a time as seconds since 1970.
+    """
+
+    def take_over(table: Table) -> DataFrame:
+        records = materialize(read_export(store.spark, locations[table], table))
+        store.replace_all(table, records.where(F.col(UNFIT_RECORD).isNull()))
+        unfit = records.dropna(subset=UNFIT_RECORD)
+        return unfit.select(F.lit(table.name), "file", UNFIT_RECORD).toDF(*UNFIT_IMPORTS.columns)
+
+    names = F.explode(F.lit([table.name for table in locations])).alias("table_name")
+    imported = store.spark.range(1).select(names)
+    with store.transaction():
+        unfit = side_by_side(store.spark, *(partial(take_over, table) for table in locations))
+        store.upsert(UNFIT_IMPORTS, reduce(DataFrame.union, unfit), imported)
+        if QUESTIONS in locations:
+            store.replace_all(COMPUTED_WEIGHTS, COMPUTED_WEIGHTS.empty(store.spark))
+    return reduce(DataFrame.union, (_describe(table, store.read(table)) for table in locations))
+
+
+def _describe(table: Table, rows: DataFrame) -> DataFrame:
+    def figures(column: str, kind: str) -> Column:
+        measures = {"string": F.octet_length(column), "timestamp": F.unix_micros(column) / 1e6}
+        value = measures.get(kind, F.col(column)).cast("double")
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(column).isNull()).alias("n_nulls"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+        )
+
+    per_column = F.array(*(figures(column, kind) for column, kind in table.types.items()))
+    return rows.agg(per_column.alias("figures")).select(F.inline("figures"))

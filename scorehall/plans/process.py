@@ -10,13 +10,14 @@ from scorehall.operators.ranking import rank_candidates
 from scorehall.operators.scope import ExamIds, pin_exams
 from scorehall.operators.scoring import score_exams
 from scorehall.operators.versions import latest_verdicts
-from scorehall.operators.weights import merge_weights, weighting_report
+from scorehall.operators.weights import exams_to_weigh, question_weights, weighting_report
 from scorehall.plans.review import snapshot_reviews
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
+    COMPUTED_WEIGHTS,
     PROFILES,
     QUESTIONS,
     RANKINGS,
@@ -41,9 +42,9 @@ WEIGHTING_REPORT = Table(
 )
 
 
-def import_questions(store: ResultStore, exam_ids: ExamIds) -> None:
-    """Take the exams' questions from the source again, after a key or a weight was corrected."""
-    store.replace_exams(QUESTIONS, store.source.read(QUESTIONS, exam_ids), exam_ids)
+def reset_weights(store: ResultStore, exam_ids: ExamIds) -> None:
+    """Forget the exams' computed weights, so that the next run weights from all answers so far."""
+    store.delete_exams(COMPUTED_WEIGHTS, exam_ids)
 
 
 def update_question_weights(store: ResultStore, exams: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def _store_weights(
     store: ResultStore, exams: DataFrame, exam_ids: ExamIds, verdicts: DataFrame
 ) -> None:
     questions = store.read(QUESTIONS, exam_ids)
-    report, merged = weighting_report(exams, questions), merge_weights(exams, questions, verdicts)
+    report, due = weighting_report(exams, questions), exams_to_weigh(exams, questions)
+    weights = question_weights(due.keep(questions), due.keep(verdicts))
     side_by_side(
         store.spark,
         lambda: store.replace_exams(WEIGHTING_REPORT, report, exam_ids),
-        lambda: store.replace_exams(QUESTIONS, merged, exam_ids),
+        lambda: store.replace_weights(weights, due),
     )

@@ -1,6 +1,7 @@
 """Go from raw answer sheets to published leaderboards, and serve leaderboards."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,16 @@ from scorehall.plans.ingest import ingest_answers
 from scorehall.plans.process import process_exams
 from scorehall.sources.readers import Source
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import CANDIDATES, PROVINCES, RANKINGS, Table
+from scorehall.sources.tables import (
+    CANDIDATES,
+    PROFILES,
+    PROVINCES,
+    QUESTIONS,
+    RANKINGS,
+    SUBJECTS,
+    SUBMISSIONS,
+    Table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -49,30 +59,42 @@ def publish_results(
     """Ingest and process the exams, store their leaderboards and return these.
 
     Each stage is published together with a note that it is done. If the run stops, the next one
-    with the same arguments goes on after the last finished stage. The stages' reports are stored
-    in `INGEST_REPORT` and `WEIGHTING_REPORT`.
+    goes on after the last finished stage, unless its arguments, its inputs or the store have
+    changed since. The stages' reports are stored in `INGEST_REPORT` and `WEIGHTING_REPORT`.
     """
     exams, exam_ids = pin_exams(exams)
-    fingerprint = exams.agg(F.bit_xor(F.xxhash64("exam_id", "exam_type"))).first()[0]
-    run = f"publish {exam_year} {fingerprint}"
+    inputs = [exam_year, *_fingerprint(store, exams, exam_ids)]
+    note = store.progress.get("publish", {})
+    can_resume = note.get("inputs") == inputs and note["version"] == store.version
+    done = note["done"] if can_resume else []
     stages = {
         "ingest": lambda: ingest_answers(store, exams),
         "process": lambda: process_exams(store, exams, exam_year),
     }
     for name, stage in stages.items():
-        if name in store.progress.get(run, []):
+        if name in done:
             logger.info("skipping %s, which an interrupted run finished", name)
             continue
         with store.transaction():
             stage()
-            store.progress.setdefault(run, []).append(name)
+            done.append(name)
+            store.progress["publish"] = {"inputs": inputs, "version": store.version, "done": done}
 
     with store.transaction():
         store.replace_exams(LEADERBOARDS, _leaderboards(store, exam_ids), exam_ids)
-        del store.progress[run]
+        del store.progress["publish"]
     return store.read(LEADERBOARDS, exam_ids)
 
 
+def _fingerprint(store: ResultStore, exams: DataFrame, exam_ids: ExamIds) -> tuple:
+    """A count and a hash of a run's inputs. Saves never change, so only their ids are read."""
+    saves = store.read(SUBMISSIONS, exam_ids).select("submission_id")
+    lookups = map(store.read, (SUBJECTS, CANDIDATES, PROFILES))
+    inputs = enumerate([exams, saves, store.given_questions(exam_ids), *lookups])
+    hashes = (rows.select(F.xxhash64(F.lit(place), "*").alias("hash")) for place, rows in inputs)
+    return reduce(DataFrame.union, hashes).agg(F.count("*"), F.bit_xor("hash")).first()
+
+
 def _leaderboards(tables: Source, exam_ids: ExamIds | None) -> DataFrame:
     rankings = tables.read(RANKINGS, exam_ids)
     return leaderboard(rankings, tables.read(CANDIDATES), tables.read(PROVINCES))

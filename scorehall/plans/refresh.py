@@ -9,7 +9,7 @@ from scorehall import keys, rules
 from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
-from scorehall.operators.scope import exam_ids_of, of_sittings, pin_exams
+from scorehall.operators.scope import ExamIds, exam_ids_of, of_known_users, of_sittings, pin_exams
 from scorehall.operators.sheets import faults_in
 from scorehall.operators.versions import latest_submissions
 from scorehall.sources.readers import Source
@@ -78,8 +78,9 @@ class Assessment:
 
 def score_requests(tables: Source, requests: DataFrame, exams: DataFrame) -> DataFrame:
     """The `scheme`, `outcome`, `track` and `total` of each requested pair, with nothing stored."""
-    cells = refresh.read_versioned_cells(_requested_sheets(tables, requests))
-    return _score(tables, requests, cells, exams)
+    exam_ids = exam_ids_of(requests)
+    cells = refresh.read_versioned_cells(_requested_sheets(tables, requests, exam_ids))
+    return _score(tables, requests, cells, exams, exam_ids)
 
 
 def assess_requests(
@@ -89,11 +90,13 @@ def assess_requests(
 
     `sheets` are the requesters' latest sheets, by default taken from the submissions table.
     """
+    exam_ids = exam_ids_of(requests)
     if sheets is None:
-        sheets = _requested_sheets(tables, requests)
+        sheets = _requested_sheets(tables, requests, exam_ids)
+    sheets = materialize(sheets)
     cells = refresh.read_versioned_cells(sheets).drop("n_blank", "saved_at", "payload_kind")
     cells = materialize(cells)
-    return Assessment(sheets, cells, materialize(_score(tables, requests, cells, exams)))
+    return Assessment(sheets, cells, materialize(_score(tables, requests, cells, exams, exam_ids)))
 
 
 def refresh_candidates(
@@ -143,7 +146,8 @@ def upsert_rankings(
     exam_ids = exam_ids_of(scores)
     with store.transaction():
         ranked = rank_refreshed(scores, store.read(RANKINGS, exam_ids))
-        rows = lookup_profiles(ranked, store.read(CANDIDATES), store.read(PROFILES))
+        accounts = (of_known_users(store.read(table), scores) for table in (CANDIDATES, PROFILES))
+        rows = lookup_profiles(ranked, *accounts)
         store.upsert(RANKINGS, rows.withColumn("exam_year", F.lit(exam_year)), scores)
     return store.read(RANKINGS, exam_ids).join(scores, keys.SITTING, "left_semi")
 
@@ -155,11 +159,13 @@ def log_rejections(store: ResultStore, assessment: Assessment) -> None:
     store.upsert(REJECTED_REFRESHES, entries, assessment.results)
 
 
-def _requested_sheets(tables: Source, requests: DataFrame) -> DataFrame:
-    return latest_submissions(of_sittings(tables.read(SUBMISSIONS), requests))
+def _requested_sheets(tables: Source, requests: DataFrame, exam_ids: ExamIds) -> DataFrame:
+    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), requests))
 
 
-def _score(tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame) -> DataFrame:
+def _score(
+    tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame, exam_ids: ExamIds
+) -> DataFrame:
     exams, _ = pin_exams(exams)
-    lookups = (tables.read(table) for table in (QUESTIONS, SUBJECTS, CANDIDATES))
+    lookups = tables.read(QUESTIONS, exam_ids), tables.read(SUBJECTS), tables.read(CANDIDATES)
     return refresh.score_incremental(requests, cells, exams, *lookups)

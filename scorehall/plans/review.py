@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.concurrency import side_by_side
-from scorehall.operators.scope import ExamIds
+from scorehall.operators.scope import ExamIds, ExamScope
 from scorehall.operators.versions import (
     latest_answers,
     latest_submissions,
     to_known_questions,
     with_new_ids,
 )
-from scorehall.sources.scratch import materialize
+from scorehall.sources.delivery import Destination
+from scorehall.sources.locations import Location
+from scorehall.sources.readers import Source
+from scorehall.sources.scratch import job_scratch, materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
@@ -33,8 +36,6 @@ REVIEW_DOCUMENTS = Table(
         "subject_name": "string",
         "entries": "array<struct<item_no:int,answer_key:string,answer:string,status:string>>",
     },
-    by_exam=True,
-    file_format="json",
 )
 
 
@@ -79,17 +80,20 @@ def delete_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     store.delete_exams(REVIEW_ANSWERS, exam_ids)
 
 
-def export_review_documents(store: ResultStore, exam_ids: ExamIds) -> DataFrame:
+def export_review_documents(tables: Source, exam_ids: ExamIds, folder: str) -> DataFrame:
     """Export a JSON document per candidate and subject that sets their answers beside the keys.
 
-    Each exam gets a folder, which replaces that of an earlier export; `store.paths` names them.
+    An exam's documents are always in `<folder>/exam_id=<id>`, where they replace an earlier export.
+    They are returned as read back from there.
     """
-    with store.transaction():
-        questions = store.read(QUESTIONS, exam_ids)
-        answers = latest_answers(to_known_questions(store.read(ANSWER_LOG, exam_ids), questions))
-        papers = materialize(_papers(questions, store.read(SUBJECTS)))
-        store.replace_exams(REVIEW_DOCUMENTS, _documents(answers, papers), exam_ids)
-    return store.read(REVIEW_DOCUMENTS, exam_ids)
+    exams = ExamScope.of(exam_ids)
+    export = Destination(tables.spark, REVIEW_DOCUMENTS, Location(folder, "json"))
+    with job_scratch(tables.spark):
+        questions = tables.read(QUESTIONS, exams)
+        answers = latest_answers(to_known_questions(tables.read(ANSWER_LOG, exams), questions))
+        papers = materialize(_papers(questions, tables.read(SUBJECTS)))
+        export.replace_exams(_documents(answers, papers), exams)
+    return exams.keep(export.read())
 
 
 def _papers(questions: DataFrame, subjects: DataFrame) -> DataFrame:

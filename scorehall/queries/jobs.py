@@ -166,7 +166,8 @@ DELETE_REVIEW_ANSWERS_SQL = "SELECT * FROM review_answers ANTI JOIN exams USING
 def review_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Export a review document per candidate and subject as JSON; the documents as read back."""
     store = scratch_store(spark, data)
-    return review.export_review_documents(store, exam_ids_of(store.read(EXAMS)))
+    exam_ids, folder = exam_ids_of(store.read(EXAMS)), store.root.child("review_documents")
+    return review.export_review_documents(store, exam_ids, folder)
 
 
 REVIEW_DOCUMENTS_SQL = f"""

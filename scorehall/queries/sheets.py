@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorehall.operators import sheets, versions
 from scorehall.operators.scope import in_exams, of_sittings
 from scorehall.plans.ingest import read_leniently
-from scorehall.queries.inputs import Data, read_table, read_tables
+from scorehall.queries.inputs import Data, read_table, read_tables, scratch_store
 from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, SUBMISSIONS
 
 
@@ -130,8 +130,8 @@ EXPLODE_ANSWERS_SQL = answers_sql(LATEST_SUBMISSIONS_SQL)
 
 
 def explode_answers_lenient(spark: SparkSession, data: Data) -> DataFrame:
-    """The latest sheets flattened with looser coercion. Exams left without a row are logged."""
-    return read_leniently(latest_submissions(spark, data))
+    """The latest sheets flattened with looser coercion. Exams left without a row are reported."""
+    return read_leniently(scratch_store(spark, data))
 
 
 EXPLODE_ANSWERS_LENIENT_SQL = answers_sql(LATEST_SUBMISSIONS_SQL, lenient=True)

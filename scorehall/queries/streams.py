@@ -108,7 +108,7 @@ def stream_sitting_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Each candidate's saves, split into working sessions as they arrive."""
     store = scratch_store(spark, data)
     monitors.track_sessions(store, store.stream(SUBMISSIONS)).awaitTermination()
-    return store.read(monitors.SESSIONS).drop("subject_ids")
+    return store.read(monitors.SESSIONS)
 
 
 STREAM_SITTING_SESSIONS_SQL = """

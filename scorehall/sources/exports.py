@@ -1,27 +1,120 @@
-"""Read comma-separated exports of a table without changing any value.
+"""Read another system's copy of a table by column names, without changing any value.
 
-An export has a header in each file. Fields may be enclosed in double quotes, inside which a quote
-is doubled and line breaks are literal. An unquoted empty field is null and a quoted one is the
-empty text. Timestamps are ISO 8601, in UTC unless they carry an offset.
+A comma-separated export has a header in each file. Fields may be enclosed in double quotes, inside
+which a quote is doubled and line breaks are literal. An unquoted empty field is null and a quoted
+one is the empty text. Timestamps are ISO 8601, in UTC unless they carry an offset.
 """
 
+import csv
+import operator
 import uuid
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from scorehall.sources.locations import CATALOG, Location, named
 from scorehall.sources.tables import Table
 
 UNFIT_RECORD = "unfit_record"
 
+# A line of well-quoted fields, the last of which may go on in the next line.
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^",]*+)'
+_WELL_QUOTED = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
 
-def read_export(spark: SparkSession, path: str, table: Table, line_break: str = "\n") -> DataFrame:
-    """The records of an export. One that doesn't fit the schema has its text in `UNFIT_RECORD`.
 
-    Records can span lines, so Spark can't split a file: export a large table as many files.
+def read_export(
+    spark: SparkSession, location: Location, table: Table, line_break: str = "\n"
+) -> DataFrame:
+    """The records with their `file`. One that doesn't fit the schema is told in `UNFIT_RECORD`.
+
+    Columns that aren't mapped are dropped, and a missing one is a ValueError.
+
+    Where the quoting of a comma-separated file is broken, as after a record that was cut off,
+    nobody can tell where its records begin. So the whole file is one unfit record, to be mended and
+    loaded again. Records can span lines, so Spark can't split a file: export many files.
     """
-    reader = spark.read.schema(f"{table.schema}, {UNFIT_RECORD} string").option("timeZone", "UTC")
-    return reader.csv(
-        str(path),
+    if location.format == "csv":
+        return _read_text(spark, location, table, line_break)
+    if location.format == CATALOG:
+        rows = spark.table(location.path)
+    else:
+        rows = spark.read.load(location.path, location.format, mergeSchema=True)
+    location.require_columns(table, rows.columns)
+
+    found, values, losses = dict(rows.dtypes), [], []
+    for column, kind in table.types.items():
+        name = location.name_of(column)
+        value = _converted(named(name), found[name], kind)
+        values.append(value.alias(column))
+        losses.append(F.lit(found[name] != kind) & named(name).isNotNull() & value.isNull())
+    unfit = F.when(reduce(operator.or_, losses), F.to_json(F.struct("*")))
+    return rows.select(*values, unfit.alias(UNFIT_RECORD), F.lit(location.path).alias("file"))
+
+
+def _converted(value: Column, found: str, wanted: str) -> Column:
+    """The value in the wanted type, or null if that would change it."""
+    if (found, wanted) == ("timestamp_ntz", "timestamp"):
+        return F.concat(value.cast("string"), F.lit("Z")).try_cast(wanted)
+    cast = value.try_cast(wanted)
+    may_be_cut = wanted in ("int", "bigint") and found not in ("string", wanted)
+    return F.when(cast.try_cast(found) == value, cast) if may_be_cut else cast
+
+
+def _read_text(spark: SparkSession, location: Location, table: Table, line_break: str) -> DataFrame:
+    files_by_header, broken = defaultdict(list), []
+    for file, header, broken_line in _inspect_files(spark, location.path, line_break).collect():
+        if broken_line:
+            reason = f"the whole file, whose quoting is broken by line {broken_line}"
+            broken.append({UNFIT_RECORD: reason, "file": file})
+        else:
+            files_by_header[header.removeprefix("\ufeff")].append(file)
+
+    schema = pa.schema({UNFIT_RECORD: pa.string(), "file": pa.string()})
+    refused = spark.createDataFrame(pa.Table.from_pylist(broken, schema))
+    records = table.empty(spark).unionByName(refused, allowMissingColumns=True)
+    for header, files in files_by_header.items():
+        parsed = _parse(spark, location, table, next(csv.reader([header])), line_break)
+        records = records.unionByName(parsed.where(F.col("file").isin(files)))
+    return records
+
+
+def _inspect_files(spark: SparkSession, path: str, line_break: str) -> DataFrame:
+    """A row per file with its header, and the first line at which its quoting makes no sense."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep=line_break).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        line,
+    )
+    headers = lines.groupBy("file").agg(F.min_by(line, "place").alias("header"))
+
+    so_far = Window.partitionBy("file").orderBy("place")
+    quotes = lines.select(
+        "file",
+        "place",
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("n_quotes"),
+        line.rlike(_WELL_QUOTED).alias("can_start"),
+        F.concat(F.lit('"'), line).rlike(_WELL_QUOTED).alias("can_continue"),
+    ).withColumns({"line_no": F.row_number().over(so_far), "total": F.sum("n_quotes").over(so_far)})
+    is_sound = F.expr("IF((total - n_quotes) % 2 = 0, can_start, can_continue)")
+    left_open = F.when(F.max("total") % 2 == 1, F.max("line_no"))
+    first_broken = F.coalesce(F.min(F.when(~is_sound, F.col("line_no"))), left_open)
+    return headers.join(quotes.groupBy("file").agg(first_broken), "file")
+
+
+def _parse(
+    spark: SparkSession, location: Location, table: Table, header: list[str], line_break: str
+) -> DataFrame:
+    """The export's records, as they read in the files that have this header."""
+    location.require_columns(table, header)
+    ours = {location.name_of(column): f"{column} {kind}" for column, kind in table.types.items()}
+    fields = [ours.get(name, f"unmapped_{place} string") for place, name in enumerate(header)]
+    reader = spark.read.schema(", ".join([*fields, f"{UNFIT_RECORD} string"]))
+    records = reader.option("timeZone", "UTC").csv(
+        location.path,
         header=True,
         multiLine=True,
         escape='"',
@@ -32,3 +125,4 @@ def read_export(spark: SparkSession, path: str, table: Table, line_break: str =
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=UNFIT_RECORD,
     )
+    return records.select(*table.columns, UNFIT_RECORD, F.col("_metadata.file_path").alias("file"))

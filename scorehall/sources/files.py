@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def partition_name(column: str, value: int | None) -> str:
+    """The folder into which Spark writes the rows with this value of a partition column."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -23,6 +28,14 @@ class Folder:
         """The path of an entry of the folder."""
         return f"{self.path}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._fs.exists(self._resolve(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def has_file(self, name: str) -> bool:
         """Whether this entry exists and is a file."""
         return self._fs.isFile(self._resolve(name))
@@ -54,6 +67,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def create_folder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._resolve(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry if there is one. It never takes the place of another."""
+        if self.exists(name):
+            self._fs.mkdirs(self._resolve(new_name).getParent())
+            if self.exists(new_name) or not self._fs.rename(*map(self._resolve, (name, new_name))):
+                raise OSError(f"can't move {self.child(name)} to {self.child(new_name)}")
+
     def make_temporary(self, label: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends."""
         path = self.child(f"{label}-{uuid.uuid4().hex}")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorehall.operators.scope import ExamIds, is_in_exams
+from scorehall.operators.scope import ExamIds, ExamScope
 from scorehall.sources.files import Folder
 from scorehall.sources.scratch import materialize
 from scorehall.sources.tables import Table
@@ -19,15 +19,16 @@ class Source(ABC):
 
     def read(self, table: Table, exam_ids: ExamIds | None = None) -> DataFrame:
         """A table, or only the given exams of it. The filter is pushed into the scan."""
-        rows = self._open(table, exam_ids).selectExpr(*table.columns)
-        return rows if exam_ids is None else rows.where(is_in_exams(exam_ids))
+        exams = None if exam_ids is None else ExamScope.of(exam_ids)
+        rows = self._open(table, exams).selectExpr(*table.columns)
+        return rows if exams is None else exams.keep(rows)
 
     def stream(self, table: Table) -> DataFrame:
         """A table's rows as a stream: first those that are there, then those that arrive."""
         raise NotImplementedError(f"{type(self).__name__} can't stream {table.name}")
 
     @abstractmethod
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
         """The table. Rows of other exams than the given ones may be left out."""
 
 
@@ -37,14 +38,14 @@ class ExamSelection(Source):
     def __init__(self, source: Source, exam_ids: ExamIds):
         super().__init__(source.spark)
         self.source = source
-        self.exam_ids = exam_ids
+        self.exams = ExamScope.of(exam_ids)
 
     def stream(self, table: Table) -> DataFrame:
         """The arriving rows of the selected exams."""
-        return self.source.stream(table).where(is_in_exams(self.exam_ids))
+        return self.exams.keep(self.source.stream(table))
 
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
-        return self.source.read(table, self.exam_ids if "exam_id" in table.types else None)
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
+        return self.source.read(table, self.exams if "exam_id" in table.types else None)
 
 
 class ParquetSource(Source):
@@ -63,7 +64,7 @@ class ParquetSource(Source):
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.schema(table.schema).parquet(f"{self.path}/{pattern}")
 
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
 
 
@@ -74,7 +75,7 @@ class CatalogSource(Source):
         super().__init__(spark)
         self.database = database
 
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
         return table.conform(self.spark.table(f"{self.database}.{table.name}"))
 
 
@@ -105,7 +106,7 @@ class JdbcSource(Source):
         self.relations = dict(relations or {})
         self.connections = connections
 
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
         relation = self.relations.get(table.name, table.name)
         if "user_id" not in table.types:
             # Spark can't tell a database table's size, and needs it to choose a broadcast.

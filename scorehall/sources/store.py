@@ -1,59 +1,63 @@
 """The output folder of the jobs, in which a job's changes appear together or not at all.
 
 Overwriting Parquet in place is unsafe: a job that stops half way leaves an exam without rows. So
-jobs only ever write new folders, and finish by publishing a small manifest of the current ones:
+jobs write only what they change, to new folders, and finish by publishing a small manifest:
 
-    <root>/<table>/rows/write=<n>/exam_id=<id>/   rows, as ordinary Spark output
-    <root>/<table>/replaced/write=<n>/            keys whose older rows an upsert replaced
-    <root>/manifests/<n>.json                     the highest number is the current state
+    <root>/<table>/rows/write=<n>/exam_bucket=<b>/   new rows, as ordinary Spark output
+    <root>/<table>/replaced/write=<n>/               keys whose older rows they replace
+    <root>/manifests/<n>.json                        the highest number is the current state
 
 Nothing here deletes or overwrites a file, so readers are never disturbed by a running job.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorehall.keys import QUESTION
 from scorehall.operators.joins import join_null_safe
-from scorehall.operators.scope import ExamIds, exam_ids_of, is_in_exams
-from scorehall.sources.files import Folder
+from scorehall.operators.scope import ExamIds, ExamScope
+from scorehall.sources.files import Folder, partition_name
 from scorehall.sources.readers import Source
-from scorehall.sources.scratch import job_scratch
-from scorehall.sources.tables import SOURCE_TABLES, Table
+from scorehall.sources.scratch import job_scratch, materialize
+from scorehall.sources.tables import COMPUTED_WEIGHTS, QUESTIONS, SOURCE_TABLES, Table
 
-# After this many upserts, the exams they touched are rewritten so that reading stays cheap.
-MAX_PENDING_UPSERTS = 16
+# Exam ids rise with time, so this many exams in a row each have a folder to themselves.
+EXAM_BUCKETS = 128
+# Beyond this many changes of a table, the recent ones are merged so that reading stays cheap.
+MAX_CHANGES = 16
+
+
+@dataclass
+class _Change:
+    """A write's folders and their size, and the exams or stored keys whose older rows it hides."""
+
+    write: str
+    folders: list[str] = field(default_factory=list)
+    n_bytes: int = 0
+    exam_ids: list[int | None] = field(default_factory=list)
+    has_keys: bool = False
 
 
 @dataclass
 class _Entry:
-    """A table's current folders, and its highest id among the first `ids_seen` writes."""
+    """A table's changes, oldest first, and its highest id among the first `ids_seen` writes."""
 
     writes: int = 0
-    rows: list[str] = field(default_factory=list)
-    replaced: list[str] = field(default_factory=list)
-    highest_id: int = 0
+    changes: list[_Change] = field(default_factory=list)
+    hides_source: bool = False
+    highest_id: int | None = None
     ids_seen: int = 0
 
-    def new_write(self) -> str:
-        """A folder name that sorts after all earlier ones and that no stopped job has used."""
-        self.writes += 1
-        return f"{_write_prefix(self.writes)}-{uuid.uuid4().hex[:12]}"
-
-    def folders_of(self, table: Table, exam_ids: ExamIds | None) -> list[str]:
-        """The folders that can hold rows of the exams."""
-        if exam_ids is None or not table.by_exam:
-            return self.rows
-        wanted = {"__HIVE_DEFAULT_PARTITION__" if exam is None else str(exam) for exam in exam_ids}
-        return [folder for folder in self.rows if folder.rpartition("=")[2] in wanted]
-
 
 @dataclass
 class _Manifest:
@@ -65,9 +69,9 @@ class _Manifest:
 
 
 class ResultStore(Source):
-    """Tables stored under `root`, on top of a source that is never changed.
+    """Changes stored under `root`, laid over a source that is never changed.
 
-    A table is read from the source until a job first changes it, which copies it into the store.
+    Whatever no job has replaced is still read from the source, so a change costs only its own rows.
     One job may write at a time; of two that overlap, the one that finishes second fails.
 
     Args:
@@ -95,15 +99,20 @@ class ResultStore(Source):
             yield
             return
         draft = self._manifest()
+        draft.number += 1
         token = self._draft.set(draft)
         try:
             with job_scratch(self.spark):
                 yield
-            draft.number += 1
-            self.root.create_text(_manifest_name(draft.number), json.dumps(asdict(draft), indent=1))
+            self.root.create_text(_manifest_name(draft.number), json.dumps(asdict(draft)))
         finally:
             self._draft.reset(token)
 
+    @property
+    def version(self) -> int:
+        """The number of the current state, or inside a transaction that of the state it makes."""
+        return self._manifest().number
+
     @property
     def progress(self) -> dict[str, Any]:
         """How far restartable jobs have come. Changes are published with the transaction."""
@@ -114,9 +123,10 @@ class ResultStore(Source):
         return self.source.stream(table)
 
     def paths(self, table: Table, exam_ids: ExamIds | None = None) -> list[str]:
-        """The table's current folders, for other tools. Compact an upserted table first."""
-        folders = self._entry(table).folders_of(table, exam_ids)
-        return [self.root.child(f"{table.name}/rows/{folder}") for folder in folders]
+        """The folders of the table's changes. Only after `compact` are they exactly the table."""
+        folders = [name for change in self._entry(table).changes for name in change.folders]
+        chosen = _folders_of(table, folders, None if exam_ids is None else ExamScope.of(exam_ids))
+        return [self.root.child(f"{table.name}/rows/{folder}") for folder in chosen]
 
     def unused_paths(self, versions_kept: int = 2) -> list[str]:
         """The folders that none of the last `versions_kept` states needs, for a retention policy.
@@ -126,105 +136,147 @@ class ResultStore(Source):
         newest = self._manifest()
         earlier = range(max(newest.number - versions_kept, 0) + 1, newest.number)
         states = [newest, *map(self._read_manifest, earlier)]
-        unused = []
-        for name, current in newest.tables.items():
-            entries = [state.tables.get(name, _Entry()) for state in states]
-            for part in ("rows", "replaced"):
-                used = {folder for entry in entries for folder in getattr(entry, part)}
-                unused += self._unused_in(f"{name}/{part}", used, current.writes)
-        return unused
+        entries = [entry for state in states for entry in state.tables.values()]
+        used = {change.write for entry in entries for change in entry.changes}
+        return [
+            self.root.child(f"{name}/{part}/{write}")
+            for name, current in newest.tables.items()
+            for part in ("rows", "replaced")
+            for write in self.root.names(f"{name}/{part}")
+            if write not in used and write < _write_prefix(current.writes + 1)
+        ]
 
     def highest_id(self, table: Table) -> int:
         """A number that no id in the table exceeds. Only rows new since the last call are read."""
         entry = self._entry(table)
-        if entry.writes:
-            unseen = [name for name in entry.rows if name > _write_prefix(entry.ids_seen + 1)]
-            rows = self._scan(table, "rows", unseen) if unseen else table.empty(self.spark)
-        else:
-            rows = self.read(table)
-        entry.highest_id = max(entry.highest_id, rows.agg(F.max(table.id_column)).first()[0] or 0)
-        entry.ids_seen = entry.writes
+        unseen = [one for one in entry.changes if one.write > _write_prefix(entry.ids_seen + 1)]
+        rows = self.read(table) if entry.highest_id is None else self._apply(table, unseen)
+        highest = rows.agg(F.max(table.id_column)).first()[0]
+        entry.highest_id, entry.ids_seen = max(entry.highest_id or 0, highest or 0), entry.writes
         return entry.highest_id
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        with self._changing(table) as entry:
-            entry.rows, entry.replaced = self._write_rows(table, rows, entry.new_write()), []
+        with self.transaction():
+            entry = self._entry(table)
+            entry.changes, entry.hides_source = [], True
+            self._record(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        with self._changing(table) as entry:
-            if entry.writes:
-                entry.rows += self._write_rows(table, rows, entry.new_write())
-            else:
-                self.replace_all(table, self.read(table).union(table.conform(rows)))
+        self._record(table, rows)
 
     def replace_exams(self, table: Table, rows: DataFrame, exam_ids: ExamIds) -> None:
         """Replace the given exams by `rows`. One that has no new rows ends up empty."""
-        with self._changing(table) as entry:
-            if entry.writes and table.by_exam:
-                self.delete_exams(table, exam_ids)
-                self.append(table, rows)
-            else:
-                kept = self.read(table).where(~is_in_exams(exam_ids))
-                self.replace_all(table, kept.union(table.conform(rows)))
+        self._record(table, rows, exam_ids)
 
     def delete_exams(self, table: Table, exam_ids: ExamIds) -> None:
-        """Take the given exams out of the table. If they have folders, no row is touched."""
-        with self._changing(table) as entry:
-            if entry.writes and table.by_exam:
-                outdated = set(entry.folders_of(table, exam_ids))
-                entry.rows = [name for name in entry.rows if name not in outdated]
-            else:
-                self.replace_all(table, self.read(table).where(~is_in_exams(exam_ids)))
+        """Take the given exams out of the table, without writing any row."""
+        self._record(table, None, exam_ids)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Replace all rows of `keys`, by default the keys of `rows`, with `rows`.
+        """Replace all rows of `keys`, by default the keys of `rows`, with `rows`."""
+        self._record(table, rows, keys=(rows if keys is None else keys).select(*table.key))
+
+    def replace_weights(self, weights: DataFrame, exam_ids: ExamIds) -> None:
+        """Lay computed weights over the exams' questions, each until its given weight changes.
 
-        Only the new rows and their keys are written, so refreshing a few candidates does not
-        rewrite a large exam.
+        The questions themselves keep following the source, so new ones and corrected keys count.
         """
-        keys = (rows if keys is None else keys).select(*table.key).distinct()
-        with self._changing(table) as entry:
-            if entry.writes:
-                write = entry.new_write()
-                path = self.root.child(f"{table.name}/replaced/{write}")
-                keys.write.save(path, table.file_format)
-                entry.rows += self._write_rows(table, rows, write)
-                entry.replaced.append(write)
-            else:
-                kept = join_null_safe(self.read(table), keys, table.key, "left_anti")
-                self.replace_all(table, kept.union(table.conform(rows)))
-            if len(entry.replaced) >= MAX_PENDING_UPSERTS:
-                self.compact(table)
+        given = self.given_questions(exam_ids).withColumnRenamed("weight", "given_weight")
+        self.replace_exams(COMPUTED_WEIGHTS, weights.join(given, QUESTION), exam_ids)
+
+    def given_questions(self, exam_ids: ExamIds) -> DataFrame:
+        """The exams' questions without any computed weight."""
+        exams = ExamScope.of(exam_ids)
+        return exams.keep(self._current(QUESTIONS, exams))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the exams that upserts have touched, leaving out the rows they replaced."""
-        with self._changing(table) as entry:
-            if entry.replaced and table.by_exam:
-                exam_ids = exam_ids_of(self._scan(table, "replaced", entry.replaced))
-                self.replace_exams(table, self.read(table, exam_ids), exam_ids)
-            elif entry.replaced:
-                self.replace_all(table, self.read(table))
-            entry.replaced = []
-
-    def _open(self, table: Table, exam_ids: ExamIds | None) -> DataFrame:
+        """Rewrite a changed table whole, so that its folders hold exactly its current rows."""
         entry = self._entry(table)
-        if not entry.writes and table in self._from_source:
-            return self.source.read(table, exam_ids)
-        folders = entry.folders_of(table, exam_ids)
-        rows = self._scan(table, "rows", folders) if folders else table.empty(self.spark)
-        if folders and entry.replaced:
-            rows = _drop_replaced(table, rows, self._scan(table, "replaced", entry.replaced))
-        if table.follows_source and table in self._from_source:
-            new_exams = self.source.read(table, exam_ids).join(rows, "exam_id", "left_anti")
-            rows = new_exams.unionByName(rows.select(table.columns))
+        if len(entry.changes) > 1 or (entry.changes and self._has_source(table)):
+            self.replace_all(table, self._current(table, None))
+
+    def _open(self, table: Table, exams: ExamScope | None) -> DataFrame:
+        rows = self._current(table, exams)
+        if table is QUESTIONS and self.paths(COMPUTED_WEIGHTS, exams):
+            # Stored, the questions have a known size, so answers needn't be shuffled to meet them.
+            return materialize(_with_weights(rows, self.read(COMPUTED_WEIGHTS, exams)))
         return rows
 
-    @contextmanager
-    def _changing(self, table: Table) -> Iterator[_Entry]:
+    def _current(self, table: Table, exams: ExamScope | None) -> DataFrame:
+        return self._apply(table, self._entry(table).changes, exams, self._has_source(table))
+
+    def _has_source(self, table: Table) -> bool:
+        return table in self._from_source and not self._entry(table).hides_source
+
+    def _apply(
+        self,
+        table: Table,
+        changes: Sequence[_Change],
+        exams: ExamScope | None = None,
+        on_source: bool = False,
+    ) -> DataFrame:
+        """The rows of the changes, and of the source below them, that no later change hides."""
+        hidden, folders_by_hidden, parts = frozenset(), defaultdict(list), []
+        for change in reversed(changes):
+            folders_by_hidden[hidden] += _folders_of(table, change.folders, exams)
+            hidden = hidden.union(change.exam_ids)
+            exams = exams and exams.without(hidden)
+        for replaced, folders in folders_by_hidden.items():
+            if folders:
+                parts.append(_without_exams(self._scan(table, "rows", folders), replaced))
+        if on_source and not (hidden and exams and exams.listed == frozenset()):
+            unchanged = _without_exams(self.source.read(table, exams), hidden)
+            parts.append(unchanged.withColumn("write", F.lit("")))
+        if not parts:
+            return table.empty(self.spark)
+
+        rows = reduce(DataFrame.unionByName, parts)
+        if keyed := [change.write for change in changes if change.has_keys]:
+            keys = self._scan(table, "replaced", keyed).selectExpr(*table.key, "write AS newer")
+            rows = join_null_safe(rows, keys, table.key, "left_anti", "write < newer")
+        return rows.select(table.columns)
+
+    def _record(
+        self,
+        table: Table,
+        rows: DataFrame | None,
+        exam_ids: ExamIds = (),
+        keys: DataFrame | None = None,
+    ) -> None:
+        """Add a change. Exams too many to be named in the manifest are hidden by their keys."""
         with self.transaction():
-            yield self._entry(table)
+            entry, exams = self._entry(table), ExamScope.of(exam_ids)
+            entry.writes += 1
+            entry.hides_source = not self._has_source(table)
+            change = _Change(f"{_write_prefix(entry.writes)}-{uuid.uuid4().hex[:12]}")
+            if entry.changes or not entry.hides_source:
+                change.exam_ids = list(exams.listed or ())
+                if exams.listed is None:
+                    theirs = self.read(table, exams).select(*table.key)
+                    keys = theirs if keys is None else keys.union(theirs)
+                if keys is not None:
+                    folder = f"{table.name}/replaced/{change.write}"
+                    keys.distinct().write.parquet(self.root.child(folder))
+                    change.has_keys, change.n_bytes = True, self.root.size(folder)
+            if rows is not None:
+                change.folders = self._write_rows(table, rows, change.write)
+                change.n_bytes += self.root.size(f"{table.name}/rows/{change.write}")
+            entry.changes.append(change)
+            if len(entry.changes) > MAX_CHANGES:
+                self._merge_recent(table, entry)
+
+    def _merge_recent(self, table: Table, entry: _Entry) -> None:
+        """Merge the last changes. An older one is left alone until they have outgrown it."""
+        sizes = [change.n_bytes for change in entry.changes]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = min([*outgrown, len(sizes) - 2])
+        entry.changes, recent = entry.changes[:first], entry.changes[first:]
+        keyed = [change.write for change in recent if change.has_keys]
+        keys = self._scan(table, "replaced", keyed).select(*table.key) if keyed else None
+        exam_ids = {exam_id for change in recent for exam_id in change.exam_ids}
+        self._record(table, self._apply(table, recent), exam_ids, keys)
 
     def _entry(self, table: Table) -> _Entry:
         return self._manifest().tables.setdefault(table.name, _Entry())
@@ -240,34 +292,28 @@ class ResultStore(Source):
         return self._read_manifest(number) if number else _Manifest()
 
     def _read_manifest(self, number: int) -> _Manifest:
-        fields = json.loads(self.root.read_text(_manifest_name(number)))
-        tables = {name: _Entry(**entry) for name, entry in fields.pop("tables").items()}
-        return _Manifest(tables=tables, **fields)
-
-    def _unused_in(self, base: str, used: set[str], last_write: int) -> Iterator[str]:
-        """Whole writes that nothing uses, and the replaced exams of those that are partly used."""
-        partly_used = {folder.partition("/")[0] for folder in used}
-        for write in self.root.names(base):
-            if write in used or write > _write_prefix(last_write + 1):
-                continue
-            exams = self.root.names(f"{base}/{write}") if write in partly_used else []
-            folders = [f"{write}/{exam}" for exam in exams] or [write]
-            yield from (self.root.child(f"{base}/{name}") for name in folders if name not in used)
+        manifest = _Manifest(**json.loads(self.root.read_text(_manifest_name(number))))
+        for name, entry in manifest.tables.items():
+            changes = [_Change(**change) for change in entry.pop("changes")]
+            manifest.tables[name] = _Entry(changes=changes, **entry)
+        return manifest
 
     def _write_rows(self, table: Table, rows: DataFrame, write: str) -> list[str]:
         """Write rows into new folders and name them. Rebalancing splits a large exam over tasks."""
-        layout = ["exam_id"] if table.by_exam else []
-        rows = table.conform(rows).hint("rebalance", *layout)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*layout, *table.sorted_by)
-        folder = f"{table.name}/rows/{write}"
-        rows.write.save(self.root.child(folder), table.file_format, partitionBy=layout or None)
-        return [f"{write}/{exam}" for exam in self.root.names(folder)] if layout else [write]
+        folder, rows = f"{table.name}/rows/{write}", table.conform(rows)
+        if not table.by_exam:
+            rows.hint("rebalance").write.parquet(self.root.child(folder))
+            return [write]
+        order = dict.fromkeys(["exam_bucket", "exam_id", *(table.sorted_by or table.key[:1])])
+        rows = rows.withColumn("exam_bucket", F.pmod("exam_id", F.lit(EXAM_BUCKETS)))
+        rows = rows.hint("rebalance", "exam_bucket").sortWithinPartitions(*order)
+        rows.write.parquet(self.root.child(folder), partitionBy="exam_bucket")
+        return [f"{write}/{bucket}" for bucket in self.root.names(folder)]
 
     def _scan(self, table: Table, part: str, folders: list[str]) -> DataFrame:
         base = self.root.child(f"{table.name}/{part}")
         reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
-        return reader.load([f"{base}/{folder}" for folder in folders], table.file_format)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("exam_bucket")
 
 
 def _manifest_name(number: int) -> str:
@@ -278,7 +324,19 @@ def _write_prefix(number: int) -> str:
     return f"write={number:012d}"
 
 
-def _drop_replaced(table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Leave out the rows whose key was upserted after they were written."""
-    replaced = replaced.select(*table.key, F.col("write").alias("replaced_by"))
-    return join_null_safe(rows, replaced, table.key, "left_anti", "write < replaced_by")
+def _folders_of(table: Table, folders: list[str], exams: ExamScope | None) -> list[str]:
+    """The folders that can hold rows of the exams."""
+    if not table.by_exam or exams is None or exams.listed is None:
+        return folders
+    wanted = {partition_name("exam_bucket", exam and exam % EXAM_BUCKETS) for exam in exams.listed}
+    return [folder for folder in folders if folder.partition("/")[2] in wanted]
+
+
+def _without_exams(rows: DataFrame, exam_ids: Collection[int | None]) -> DataFrame:
+    return ExamScope.of(exam_ids).drop(rows) if exam_ids else rows
+
+
+def _with_weights(questions: DataFrame, computed: DataFrame) -> DataFrame:
+    computed = computed.withColumnRenamed("weight", "computed")
+    joined = join_null_safe(questions, computed, QUESTION, "left", "weight <=> given_weight")
+    return QUESTIONS.conform(joined.withColumn("weight", F.coalesce("computed", "weight")))

@@ -17,20 +17,16 @@ class Table:
         types: The Spark SQL type of each column, in column order.
         id_column: A column of unique ids in which later rows have higher values.
         key: The columns by which an upsert replaces rows.
-        by_exam: Whether each exam has a folder of its own, to be read or replaced alone.
-        follows_source: Whether exams that the stored copy lacks are still read from the source.
-        sorted_by: The order of an exam's rows inside each file.
-        file_format: The Spark data source that stores it.
+        by_exam: Whether exams are kept in separate folders, so that one can be read alone.
+        sorted_by: The order of an exam's rows inside each file, by default its first key column.
     """
 
     name: str
     types: Mapping[str, str]
     id_column: str | None = None
-    key: Sequence[str] = ()
+    key: Sequence[str] = ("exam_id",)
     by_exam: bool = False
-    follows_source: bool = False
     sorted_by: Sequence[str] = ()
-    file_format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -83,7 +79,14 @@ QUESTIONS = Table(
         "answer_key": "string",
         "weight": "double",
     },
-    follows_source=True,
+)
+# Each weight that a run computed, beside the one that the question had been given.
+COMPUTED_WEIGHTS = Table(
+    "computed_weights",
+    {
+        **{column: QUESTIONS.types[column] for column in [*keys.QUESTION, "weight"]},
+        "given_weight": "double",
+    },
 )
 SUBJECTS = Table("subjects", {"subject_id": "bigint", "subject_name": "string"})
 PROVINCES = Table("provinces", {"province_id": "bigint", "province_name": "string"})

@@ -52,6 +52,7 @@ QUESTION_STATISTICS = Table(
         "difficulty": "double",
         "weight": "double",
     },
+    key=keys.SUBJECT,
 )
 
 
@@ -85,21 +86,35 @@ def track_question_weights(
 ) -> StreamingQuery:
     """Keep `QUESTION_STATISTICS` current from a stream of answer versions.
 
-    A revision takes back what the earlier version added, so old answers are never counted again.
+    Every question has a row from the start. A revision takes back what the earlier version added,
+    so old answers are never counted again, and only the subjects that change are written.
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        questions = store.read(QUESTIONS)
+        questions, statistics = store.read(QUESTIONS), store.read(QUESTION_STATISTICS)
         known = batch.join(questions, keys.QUESTION, "left_semi")
         arrived = latest_answer_facts(known, answer_id=F.col("answer_id"), verdict=verdict())
         revised = newer_than_stored(store, ANSWER_VERDICTS, materialize(arrived), "verdict")
-        counts = _revise_counts(store.read(QUESTION_STATISTICS), revised)
-        store.upsert(ANSWER_VERDICTS, revised)
-        store.replace_all(QUESTION_STATISTICS, with_weights(question_difficulty(questions, counts)))
 
+        def update_statistics() -> None:
+            added = questions.join(statistics, keys.QUESTION, "left_anti")
+            subjects = materialize(revised[keys.SUBJECT].union(added[keys.SUBJECT]).distinct())
+            papers = questions.join(subjects, keys.SUBJECT, "left_semi")
+            counts = _revise_counts(statistics.join(subjects, keys.SUBJECT, "left_semi"), revised)
+            store.upsert(QUESTION_STATISTICS, _statistics(papers, counts), subjects)
+
+        side_by_side(store.spark, lambda: store.upsert(ANSWER_VERDICTS, revised), update_statistics)
+
+    if not store.paths(QUESTION_STATISTICS):
+        no_counts = QUESTION_STATISTICS.empty(store.spark)
+        store.replace_all(QUESTION_STATISTICS, _statistics(store.read(QUESTIONS), no_counts))
     return start_stream(store, "track_question_weights", answers, apply_batch, interval)
 
 
+def _statistics(questions: DataFrame, counts: DataFrame) -> DataFrame:
+    return with_weights(question_difficulty(questions, counts))
+
+
 def _unreadable(saves: DataFrame, cells: DataFrame) -> DataFrame:
     """The saves without valid JSON. Those that `cells` shows to be valid aren't parsed again."""
     is_valid = sheets.is_valid_json()

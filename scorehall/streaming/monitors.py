@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorehall import keys
 from scorehall.functions import json_values
 from scorehall.functions.numbers import MINUTE_MICROS, period_number, utc_hour
+from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.sheets import parse_sheets
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
@@ -38,11 +39,17 @@ SESSIONS = Table(
         "last_saved_at": "timestamp",
         "n_saves": "bigint",
         "n_subjects": "bigint",
-        "subject_ids": "array<bigint>",
     },
     key=keys.SITTING,
     by_exam=True,
 )
+# The subjects that a candidate saved in each period of one gap. No period has two sessions.
+SUBJECT_PERIODS = Table(
+    "subject_periods",
+    dict.fromkeys([*keys.SHEET, "period"], "bigint"),
+    key=keys.SITTING,
+    by_exam=True,
+)
 
 
 def monitor_payloads(
@@ -74,39 +81,53 @@ def track_sessions(
 
     def apply_batch(batch: DataFrame) -> None:
         spans = materialize(_spans(batch, gap))
-        earlier = stored_for(store, SESSIONS, spans.select(keys.SITTING))
-        sessions = _merge_spans(spans.unionByName(earlier.select(spans.columns)), gap)
-        store.upsert(SESSIONS, sessions, spans)
+        sittings = spans.select(keys.SITTING).distinct()
+        earlier = stored_for(store, SESSIONS, sittings)
+        sessions = materialize(_merge_spans(_joined(spans, "period"), earlier, gap))
+
+        known = stored_for(store, SUBJECT_PERIODS, sittings)
+        saved = SUBJECT_PERIODS.conform(spans).dropna(subset="subject_id")
+        store.upsert(SESSIONS, _count_subjects(sessions, known.union(saved), gap), sittings)
+        store.append(SUBJECT_PERIODS, saved.subtract(known))
 
     timed = saves.dropna(subset=[*keys.SITTING, "saved_at"]).select(*keys.SHEET, "saved_at")
     return start_stream(store, "track_sessions", timed, apply_batch, interval)
 
 
 def _spans(saves: DataFrame, gap: int) -> DataFrame:
-    """Condense a candidate's saves to one row per period of one gap, which can't hold a pause."""
-    per_period = saves.groupBy(*keys.SITTING, period_number("saved_at", gap).alias("period"))
+    """Condense a sheet's saves to one row per period of one gap, which can't hold a pause."""
+    per_period = saves.groupBy(*keys.SHEET, period_number("saved_at", gap).alias("period"))
     return per_period.agg(
         F.min("saved_at").alias("first_saved_at"),
         F.max("saved_at").alias("last_saved_at"),
         F.count("*").alias("n_saves"),
-        F.collect_set("subject_id").alias("subject_ids"),
-    ).drop("period")
+    )
 
 
-def _merge_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Join a candidate's spans, which may overlap, wherever no more than `gap` lies between."""
+def _joined(spans: DataFrame, number: str) -> DataFrame:
+    """One span for all those of a candidate that have the same `number`."""
+    joined = spans.groupBy(*keys.SITTING, number).agg(
+        F.min("first_saved_at").alias("first_saved_at"),
+        F.max("last_saved_at").alias("last_saved_at"),
+        F.sum("n_saves").alias("n_saves"),
+    )
+    return joined.drop(number)
+
+
+def _merge_spans(spans: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
+    """Join a candidate's spans and sessions, which may overlap, across pauses of up to `gap`."""
     in_order = Window.partitionBy(keys.SITTING).orderBy("first_saved_at")
     busy_until = F.max("last_saved_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_saved_at") - F.unix_micros(busy_until)
-    return (
-        spans.withColumn("after_pause", pause > gap)
-        .withColumn("session_no", F.count_if("after_pause").over(in_order))
-        .groupBy(*keys.SITTING, "session_no")
-        .agg(
-            F.min("first_saved_at").alias("first_saved_at"),
-            F.max("last_saved_at").alias("last_saved_at"),
-            F.sum("n_saves").alias("n_saves"),
-            F.array_distinct(F.flatten(F.collect_list("subject_ids"))).alias("subject_ids"),
-        )
-        .withColumn("n_subjects", F.size("subject_ids"))
-    )
+    both = spans.union(sessions.select(spans.columns)).withColumn("after_pause", pause > gap)
+    numbered = both.withColumn("session_no", F.count_if("after_pause").over(in_order))
+    return _joined(numbered, "session_no")
+
+
+def _count_subjects(sessions: DataFrame, subject_periods: DataFrame, gap: int) -> DataFrame:
+    session = [*keys.SITTING, "first_saved_at"]
+    covered = F.sequence(period_number("first_saved_at", gap), period_number("last_saved_at", gap))
+    periods = sessions.select(*session, F.explode(covered).alias("period"))
+    subjects = join_hot_keys(subject_periods, periods, [*keys.SITTING, "period"]).groupBy(session)
+    counts = subjects.agg(F.count_distinct("subject_id").alias("n_subjects"))
+    return sessions.join(counts, session, "left").fillna(0, "n_subjects")

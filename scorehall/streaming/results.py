@@ -27,6 +27,7 @@ LAST_OUTCOMES = Table(
     "last_outcomes",
     {"exam_id": "bigint", "user_id": "bigint", "outcome": "string"},
     key=keys.SITTING,
+    by_exam=True,
 )
 SERVED_REQUESTS = Table(
     "served_requests",
@@ -39,11 +40,14 @@ SERVED_REQUESTS = Table(
         "last_requested_at": "timestamp",
     },
     key=keys.SITTING,
+    by_exam=True,
 )
+SEEN_REQUESTS = Table("seen_requests", REFRESH_REQUESTS.types, key=keys.SITTING, by_exam=True)
 REJECTED_REQUESTS = Table("rejected_requests", {**REFRESH_REQUESTS.types, "outcome": "string"})
 SHEET_COUNTERS = Table(
     "sheet_counters",
-    {column: SHEET_TYPES[column] for column in [*keys.SHEET, "track", "n_wrong", "n_correct"]},
+    {column: kind for column, kind in SHEET_TYPES.items() if column != "payload"},
+    id_column="submission_id",
     key=keys.SHEET,
     by_exam=True,
 )
@@ -114,7 +118,9 @@ def serve_requests(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        calls = materialize(batch)
+        arrived = materialize(batch.distinct())
+        seen = stored_for(store, SEEN_REQUESTS, arrived)
+        calls = materialize(join_null_safe(arrived, seen, arrived.columns, "left_anti"))
         results = materialize(refresh.score_requests(store, calls, exams))
         refused = join_null_safe(calls, rejected(results), keys.SITTING, "inner")
         counts = _requests_so_far(calls, stored_for(store, SERVED_REQUESTS, results[keys.SITTING]))
@@ -122,11 +128,12 @@ def serve_requests(
         side_by_side(
             store.spark,
             lambda: refresh.upsert_rankings(store, accepted(results), exam_year),
+            lambda: store.append(SEEN_REQUESTS, calls),
             lambda: store.append(REJECTED_REQUESTS, refused),
             lambda: store.upsert(SERVED_REQUESTS, served, results),
         )
 
-    return start_stream(store, "serve_requests", requests.dropDuplicates(), apply_batch, interval)
+    return start_stream(store, "serve_requests", requests, apply_batch, interval)
 
 
 def track_top_candidates(
@@ -142,7 +149,7 @@ def track_top_candidates(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        changed = materialize(batch)
+        changed = newer_than_stored(store, SHEET_COUNTERS, materialize(latest_submissions(batch)))
         store.upsert(SHEET_COUNTERS, changed)
         sittings = changed.select(keys.SITTING)
         totals = score_by_counters(stored_for(store, SHEET_COUNTERS, sittings), exams)
@@ -153,13 +160,8 @@ def track_top_candidates(
         leaders = top_ranked(field, ["exam_id"], places, "rank_no")
         store.replace_exams(LIVE_TOP, leaders.join(candidates, "user_id"), exam_ids)
 
-    newest = F.max_by(F.struct("track", "n_wrong", "n_correct"), "submission_id").alias("newest")
-    counters = (
-        in_schemes(saves.dropna(subset="user_id"), exams, rules.SCORED_BY_COUNTERS)
-        .groupBy(keys.SHEET)
-        .agg(newest)
-        .select(*keys.SHEET, "newest.*")
-    )
+    scored = in_schemes(saves.dropna(subset="user_id"), exams, rules.SCORED_BY_COUNTERS)
+    counters = scored.select(SHEET_COUNTERS.columns)
     return start_stream(store, "track_top_candidates", counters, apply_batch, interval)
 
 

@@ -1,7 +1,7 @@
 """What all streams share: applying each micro-batch to the store exactly once.
 
 No stream has a watermark, because no row is ever too late: the highest id wins whenever it comes.
-Spark's state store holds only counters and request keys. Sheets and answers live in stored tables.
+Spark's state store holds only hourly counters. Sheets, answers and requests live in stored tables.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorehall.operators.joins import join_null_safe
-from scorehall.operators.scope import exam_ids_of
+from scorehall.operators.scope import exam_ids_of, narrow_scan
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
@@ -60,11 +60,14 @@ def start_stream(
 
 
 def stored_for(store: ResultStore, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that match a row of `keys` in all its columns.
+    """The rows of a stream's own table that match a row of `keys` in all its columns.
 
-    Only the touched exams are scanned, and the stored rows aren't shuffled if `keys` is small.
+    Only the folders of the touched exams are scanned. Their files are sorted by user, so for a
+    small batch most row groups are skipped, and the stored rows aren't shuffled.
     """
-    stored = store.read(table, exam_ids_of(keys) if table.by_exam else None)
+    if not store.paths(table):
+        return table.empty(store.spark)
+    stored = narrow_scan(store.read(table, exam_ids_of(keys)), keys, "user_id")
     return join_null_safe(stored, keys, keys.columns, "left_semi")
 
 

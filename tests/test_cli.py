@@ -1,5 +1,7 @@
 """The commands, run one after another on the same store."""
 
+import json
+
 import pytest
 
 from scorehall import cli
@@ -46,10 +48,20 @@ def test_stream_catches_up_and_stops(command, tmp_path):
     assert list(tmp_path.glob("store/payload_health/rows/*/*.parquet"))
 
 
-def test_review_export_prints_its_folders(command, capsys):
+def test_review_export_has_a_folder_per_exam(command, tmp_path):
     command("ingest", "--exam", "1")
-    command("export-review")
-    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.split()] == ["exam_id=1"]
+    command("export-review", str(tmp_path / "documents"))
+    assert [path.name for path in (tmp_path / "documents").iterdir()] == ["exam_id=1"]
+
+
+def test_exported_table_can_be_imported_again_and_purged(command, tmp_path):
+    place = {"path": str(tmp_path / "site"), "columns": {"item_no": "number"}}
+    locations = tmp_path / "locations.json"
+    locations.write_text(json.dumps({"questions": place}))
+    assert rows_of(command("export", str(locations), "--exam", "2"), "n_rows") == [(7,)]
+    assert set(rows_of(command("import", str(locations)), "n_rows")) == {(7,)}
+    assert rows_of(command("purge", str(tmp_path / "purged")), "rows_removed") == [(1,), (1,)]
+    assert list(tmp_path.glob("purged/questions/rows/*/*.parquet"))
 
 
 def test_unknown_query_is_refused(capsys):

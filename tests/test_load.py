@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 import pytest
 
-from scorehall.plans.load import UNFIT_RECORDS, load_submission_export
-from scorehall.sources.tables import SUBMISSIONS
+from scorehall.plans.load import UNFIT_IMPORTS, UNFIT_RECORDS, import_tables, load_submission_export
+from scorehall.sources.locations import Location
+from scorehall.sources.tables import PROVINCES, SUBJECTS, SUBMISSIONS
 from tests.builders import frame, new_store
 from tests.comparison import rows_of
 
@@ -43,7 +44,8 @@ def test_every_value_survives(spark, tmp_path, line_break):
     store = new_store(spark, tmp_path, {})
     load_submission_export(store, tmp_path / "export", line_break)
     assert rows_of(store.read(SUBMISSIONS)) == rows_of(frame(spark, SUBMISSIONS, ROWS))
-    assert all("exam_id=2" in path for path in store.read(SUBMISSIONS, [2]).inputFiles())
+    assert all("exam_bucket=2" in path for path in store.paths(SUBMISSIONS, [2]))
+    assert sum("/store/" in path for path in store.read(SUBMISSIONS, [2]).inputFiles()) == 1
 
 
 def test_overlapping_and_repeated_loads_add_each_submission_once(spark, tmp_path):
@@ -57,3 +59,53 @@ def test_overlapping_and_repeated_loads_add_each_submission_once(spark, tmp_path
         set_aside = store.read(UNFIT_RECORDS).collect()
         assert [row.file.rpartition("/")[2] for row in set_aside] == ["a.csv"] * len(unfit)
         assert any("yesterday" in row.record for row in set_aside)
+
+
+def test_each_file_is_read_by_the_names_in_its_own_header(spark, tmp_path):
+    write_export(tmp_path / "export/a.csv", [])
+    header = ",".join(SUBMISSIONS.columns[3:])
+    (tmp_path / "export/a.csv").write_text(f"id,user_id,exam_id,{header}\n1,7,20,,,,,,,\n")
+    (tmp_path / "export/b.csv").write_text(f"exam_id,x,user_id,id,{header}\n20,,7,2,,,,,,,\n")
+    store = new_store(spark, tmp_path, {})
+    with pytest.raises(ValueError, match="lacks.*submission_id"):
+        load_submission_export(store, tmp_path / "export")
+    load_submission_export(store, tmp_path / "export", columns={"submission_id": "id"})
+    assert [row[:3] for row in rows_of(store.read(SUBMISSIONS))] == [(1, 7, 20), (2, 7, 20)]
+
+
+@pytest.mark.parametrize("following", [[], ['11,1,1,1,"[{""no_soal"":1}]",,0,0,9,']])
+def test_file_with_a_record_cut_off_in_quotes_is_set_aside_until_mended(spark, tmp_path, following):
+    write_export(tmp_path / "export/a.csv", ['10,1,1,1,"[{""no_soal"":1,""sta', *following])
+    write_export(tmp_path / "export/b.csv", map(as_record, ROWS[:2]))
+    store = new_store(spark, tmp_path, {})
+    load_submission_export(store, tmp_path / "export")
+    assert rows_of(store.read(SUBMISSIONS), "submission_id") == [(0,), (1,)]
+    (set_aside,) = store.read(UNFIT_RECORDS).collect()
+    assert set_aside.file.endswith("a.csv") and "quoting is broken" in set_aside.record
+
+    write_export(tmp_path / "export/a.csv", ["10,1,1,1,[],,0,0,0,", *following])
+    load_submission_export(store, tmp_path / "export")
+    assert store.read(SUBMISSIONS).count() == 3 + len(following)
+    assert store.read(UNFIT_RECORDS).isEmpty()
+
+
+def test_import_keeps_repeats_and_sets_aside_what_a_cast_would_change(spark, tmp_path):
+    (tmp_path / "subjects.csv").write_text('label,id\n"",1\n,2\n,2\nshort\nx,two\n')
+    provinces = spark.sql("VALUES (1D, 'é'), (2.5D, 'half') AS t(id, province_name)")
+    provinces.write.parquet(str(tmp_path / "provinces"))
+    names = {"subject_id": "id", "subject_name": "label"}
+    locations = {
+        SUBJECTS: Location(str(tmp_path / "subjects.csv"), "csv", names),
+        PROVINCES: Location(str(tmp_path / "provinces"), columns={"province_id": "id"}),
+    }
+    store = new_store(spark, tmp_path, {SUBJECTS: [(9, "replaced")]})
+    for _ in range(2):
+        report = import_tables(store, locations)
+        assert rows_of(store.read(SUBJECTS)) == [(1, ""), (2, None), (2, None)]
+        assert store.read(UNFIT_IMPORTS).count() == 3
+    assert rows_of(report.where("data_type = 'string'")) == [
+        ("provinces", "province_name", "string", 1, 0, 2, 2, 2),
+        ("subjects", "subject_name", "string", 3, 2, 0, 0, 0),
+    ]
+    with pytest.raises(ValueError, match="lacks.*province_id"):
+        import_tables(store, {PROVINCES: Location(str(tmp_path / "provinces"))})

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and would only be noticed, on large data."""
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +10,29 @@ from scorehall import keys
 from scorehall.operators import scope
 from scorehall.operators.joins import join_hot_keys, join_members, join_null_safe
 from scorehall.operators.ranking import with_ranks, with_shared_rank
+from scorehall.operators.refresh import read_versioned_cells
 from scorehall.operators.schemes import with_scheme
 from scorehall.operators.tracks import filter_to_track
-from scorehall.operators.versions import with_new_ids
+from scorehall.operators.versions import latest_submissions, with_new_ids
 from scorehall.queries.catalog import all_queries
 from scorehall.queries.inputs import read_table
 from scorehall.sources.readers import ParquetSource
-from scorehall.sources.tables import ANSWER_LOG, EXAMS, REFRESH_REQUESTS, SUBMISSIONS, Table
-from tests.builders import frame, new_store
+from scorehall.sources.tables import (
+    ANSWER_LOG,
+    CANDIDATES,
+    EXAMS,
+    QUESTIONS,
+    RANKINGS,
+    REFRESH_REQUESTS,
+    SUBMISSIONS,
+    Table,
+)
+from tests.builders import frame, new_store, payload, write_tables
 from tests.comparison import rows_of
 
 QUERIES = all_queries()
 N_ROWS = 300_000
+N_EXAMS = 100_001
 
 
 @pytest.fixture
@@ -166,11 +178,57 @@ def test_exams_and_single_candidates_are_pushed_into_the_scan(spark, odd_dir, pl
 def test_exams_of_unknown_size_are_broadcast_once_they_are_pinned(spark, plan_of):
     exams, exam_ids = scope.pin_exams(spark.createDataFrame([(3, None)], EXAMS.schema))
     answers = spark.range(10**12).withColumnRenamed("id", "exam_id")
-    assert exam_ids == [3]
+    assert list(exam_ids) == [3]
     assert "BroadcastHashJoin" in plan_of(with_scheme(answers, exams))
 
 
-def test_too_many_exams_are_refused_and_not_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(scope, "MAX_EXAMS_PER_JOB", 2)
-    with pytest.raises(ValueError, match="more than 2 exams"):
-        scope.exam_ids_of(frame(spark, EXAMS, [(1,), (2,), (3,)]))
+def test_no_task_gets_the_sheets_of_a_candidate_who_saved_a_third_of_all(hot_rows):
+    saves = hot_rows.where("user_id < 30000").selectExpr(
+        "exam_id",
+        "user_id AS submission_id",
+        "user_id AS subject_id",
+        "IF(user_id % 3 = 0, -1, user_id DIV 9) AS user_id",
+        "'' AS track",
+        "IF(user_id % 2 = 0, '[]', to_json(array(struct(user_id AS id_mapel, 1 AS no_soal))))"
+        " AS payload",
+    )
+    assert largest_task_share(read_versioned_cells(latest_submissions(saves))) < 0.1
+
+
+@pytest.fixture(scope="module")
+def many_exams_dir(tmp_path_factory):
+    """Very many exams, in each of which one of a thousand candidates got one answer right."""
+    ids, saved_at = range(1, N_EXAMS + 1), datetime(2026, 1, 1, tzinfo=timezone.utc)
+    sheet = payload(1, "1:A:benar")
+    rows = {
+        EXAMS: [(n, "tka") for n in ids],
+        QUESTIONS: [(n, 1, 1) for n in ids],
+        CANDIDATES: [(n,) for n in range(1000)],
+        SUBMISSIONS: [(n, n % 1000, n, 1, sheet, "", 0, 0, 1, saved_at) for n in ids],
+        ANSWER_LOG: [(n, n % 1000, n, 1, 1, "benar") for n in ids],
+        RANKINGS: [(n, n % 1000, "", "", 5.0) for n in ids],
+    }
+    return write_tables(tmp_path_factory.mktemp("many_exams"), rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "counted"),
+    [
+        ("score_tka", "total / 5"),
+        ("season_ratings", "n_exams"),
+        ("publish_results", "total / 5"),
+        ("stream_ingest_answers", "item_no"),
+        ("stream_sitting_sessions", "n_subjects"),
+    ],
+)
+def test_any_number_of_exams_gives_a_full_result(spark, many_exams_dir, name, counted):
+    result = QUERIES[name].run(spark, many_exams_dir)
+    assert result.selectExpr(f"sum({counted})").first()[0] == N_EXAMS
+
+
+def test_scope_of_many_exams_keeps_a_range_in_the_scan(spark, odd_dir, plan_of):
+    tables = ParquetSource(spark, odd_dir)
+    rows = tables.read(ANSWER_LOG, range(2, 2000, 2))
+    assert "LessThanOrEqual(exam_id,1998)" in plan_of(rows)
+    expected = tables.read(ANSWER_LOG).where("exam_id BETWEEN 2 AND 1998 AND exam_id % 2 = 0")
+    assert rows_of(rows) == rows_of(expected) != []

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from scorehall.operators import scope
 from scorehall.sources import store as store_module
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, RANKINGS, Table
 from tests.builders import frame, new_store, reopen
 from tests.comparison import rows_of
 
-TYPES = {"exam_id": "bigint", "user_id": "bigint", "value": "int"}
+TYPES = {"exam_id": "bigint", "user_id": "bigint", "value": "string"}
 SOURCE_ROWS = {RANKINGS: [(1, 1), (1, 2), (2, 1), (3, 1)], ANSWER_LOG: [(40, 1, 1), (7, 1, None)]}
 
 
@@ -25,14 +26,18 @@ def sittings(store):
     return rows_of(store.read(RANKINGS), "exam_id", "user_id")
 
 
-@pytest.mark.parametrize("by_exam", [True, False])
-def test_random_changes_equal_the_same_changes_to_a_list(spark, store, monkeypatch, by_exam):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    table = Table("values", TYPES, key=["exam_id", "user_id"], by_exam=by_exam)
-    rng, expected = random.Random(5), []
+@pytest.mark.parametrize(("by_exam", "n_listed"), [(True, 500), (False, 500), (True, 1)])
+def test_random_changes_equal_the_same_changes_to_a_list(
+    spark, store, monkeypatch, by_exam, n_listed
+):
+    monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
+    monkeypatch.setattr(store_module, "EXAM_BUCKETS", 5)
+    monkeypatch.setattr(scope, "MAX_LISTED_IDS", n_listed)
+    table = RANKINGS if by_exam else Table("values", TYPES, key=["exam_id", "user_id"])
+    rng, expected = random.Random(5), list(SOURCE_ROWS.get(table, []))
     ids = [1, 2, -3, None]
     for step, change in enumerate("uuaururuduuau"):
-        rows = [(rng.choice(ids), rng.choice(ids), step) for _ in range(rng.choice([0, 4, 9]))]
+        rows = [(rng.choice(ids), rng.choice(ids), f"{step}") for _ in range(rng.choice([0, 4, 9]))]
         if change == "u":
             keys = [row[:2] for row in rows] + [(rng.choice(ids), rng.choice(ids))]
             store.upsert(table, frame(spark, table, rows), frame(spark, table, keys))
@@ -58,11 +63,32 @@ def test_emptied_table_stays_readable_and_the_source_is_untouched(store):
 
 
 def test_changing_one_exam_leaves_the_files_of_the_others(spark, store):
-    store.delete_exams(RANKINGS, [3])
+    store.replace_all(RANKINGS, store.read(RANKINGS))
     before = store.read(RANKINGS, [1]).inputFiles()
     store.replace_exams(RANKINGS, frame(spark, RANKINGS, [(2, 5)]), [2])
     assert store.read(RANKINGS, [1]).inputFiles() == before
-    assert all("exam_id=1" in path for path in before)
+    assert all("exam_bucket=1" in path for path in before)
+
+
+def test_first_changes_copy_no_other_rows_and_a_replaced_exam_is_read_alone(spark, store):
+    store.delete_exams(RANKINGS, [3])
+    assert store.paths(RANKINGS) == []
+    store.replace_exams(RANKINGS, frame(spark, RANKINGS, [(2, 5)]), [2])
+    assert spark.read.parquet(*store.paths(RANKINGS)).count() == 1
+    assert not any("/source/" in path for path in store.read(RANKINGS, [2]).inputFiles())
+    assert sittings(store) == [(1, 1), (1, 2), (2, 5)]
+
+
+def test_many_small_upserts_never_rewrite_a_large_exam(spark, store):
+    large = [(1, user_id, str(hash((user_id,)))) for user_id in range(20_000)]
+    store.replace_all(RANKINGS, frame(spark, RANKINGS, large))
+    before = store.paths(RANKINGS)
+    for user_id in range(20):
+        store.upsert(RANKINGS, frame(spark, RANKINGS, [(1, user_id, "new")]))
+    assert store.paths(RANKINGS)[:1] == before
+    assert len(store.paths(RANKINGS)) <= store_module.MAX_CHANGES
+    names = store.read(RANKINGS).groupBy(F.col("username") == "new").count()
+    assert rows_of(names) == [(False, 19_980), (True, 20)]
 
 
 def test_upsert_writes_only_the_new_rows_until_it_is_compacted(spark, store):
@@ -127,13 +153,14 @@ def test_missing_source_table_is_an_error_unless_it_starts_empty(store, tmp_path
 
 
 def test_unused_folders_are_those_of_no_kept_state(spark, store):
+    def replace():
+        store.replace_all(RANKINGS, frame(spark, RANKINGS, [(2, 5)]))
+        return [str(Path(path).parent) for path in store.paths(RANKINGS)]
+
     assert store.unused_paths() == []
-    store.delete_exams(RANKINGS, [3])
-    first = store.paths(RANKINGS, [2])
-    store.replace_exams(RANKINGS, frame(spark, RANKINGS, [(2, 5)]), [2])
-    second = [str(Path(path).parent) for path in store.paths(RANKINGS, [2])]
+    first, second = replace(), replace()
     assert store.unused_paths() == []
-    store.delete_exams(RANKINGS, [2])
+    replace()
     assert store.unused_paths() == first
     assert store.unused_paths(versions_kept=1) == first + second
     assert all(Path(path).exists() for path in first + second)

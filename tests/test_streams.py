@@ -16,6 +16,7 @@ from scorehall.sources.tables import (
     ANSWER_LOG,
     CANDIDATES,
     EXAMS,
+    QUESTIONS,
     RANKINGS,
     REFRESH_REQUESTS,
     RESULT_TABLES,
@@ -160,3 +161,12 @@ def test_late_save_joins_two_sessions(spark, tmp_path):
 
     assert save(0, 120, 181) == [(1, 1)] * 3
     assert save(60) == [(1, 1), (3, 2)]
+
+
+def test_every_question_has_a_weight_before_any_answer_arrives(spark, tmp_path):
+    store = new_store(spark, tmp_path, {QUESTIONS: [(1, 1, 1), (1, 1, 2)]})
+    (tmp_path / "nothing").mkdir()
+    no_files = spark.readStream.schema(ANSWER_LOG.schema).parquet(str(tmp_path / "nothing"))
+    answers.track_question_weights(store, no_files).awaitTermination()
+    statistics = store.read(answers.QUESTION_STATISTICS)
+    assert rows_of(statistics, "attempts", "weight") == [(0, 4.875)] * 2
