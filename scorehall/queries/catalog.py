@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from scorehall.queries import (
+    accounts,
     audits,
     copying,
     items,
@@ -32,6 +33,7 @@ _MODULES = (
     standings,
     what_if,
     audits,
+    accounts,
     items,
     copying,
     models,
