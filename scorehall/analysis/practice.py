@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorehall import keys
 from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.scope import of_known_users
-from scorehall.operators.versions import latest_verdicts, to_known_questions
+from scorehall.operators.versions import latest_verdicts
 from scorehall.operators.weights import count_attempts, question_difficulty
 from scorehall.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ def recommend_practice_questions(
     Nobody is set against the whole bank. Exams are ranked for each level by their best question,
     and a candidate who sat k exams finds all of theirs in the first k + `n_questions`.
     """
-    attempts = latest_verdicts(to_known_questions(answer_log, questions)).dropna(subset="verdict")
-    attempts = materialize(attempts)
+    known = answer_log.join(questions, keys.QUESTION, "left_semi")
+    attempts = materialize(latest_verdicts(known).dropna(subset="verdict"))
     sat = materialize(answer_log.select(keys.SITTING).dropna().distinct())
     n_sat = sat.groupBy("user_id").agg(F.count("*").alias("n_sat"))
     users = materialize(of_known_users(_weakest(attempts), candidates).join(n_sat, "user_id"))
