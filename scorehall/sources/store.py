@@ -304,9 +304,10 @@ class ResultStore(Source):
         if not table.by_exam:
             rows.hint("rebalance").write.parquet(self.root.child(folder))
             return [write]
-        order = dict.fromkeys(["exam_bucket", "exam_id", *(table.sorted_by or table.key[:1])])
         rows = rows.withColumn("exam_bucket", F.pmod("exam_id", F.lit(EXAM_BUCKETS)))
-        rows = rows.hint("rebalance", "exam_bucket").sortWithinPartitions(*order)
+        rows = rows.hint("rebalance", "exam_bucket")
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions("exam_bucket", "exam_id", *table.sorted_by)
         rows.write.parquet(self.root.child(folder), partitionBy="exam_bucket")
         return [f"{write}/{bucket}" for bucket in self.root.names(folder)]
 

@@ -13,7 +13,7 @@ from scorehall.operators.weights import question_difficulty, with_weights
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_TYPES, QUESTIONS, SUBMISSIONS, Table
-from scorehall.streaming.runner import newer_than_stored, start_stream
+from scorehall.streaming.runner import newer_than_stored, start_stream, state_table
 
 SHEET_ANSWERS = Table(
     "sheet_answers",
@@ -22,17 +22,16 @@ SHEET_ANSWERS = Table(
     by_exam=True,
 )
 # The save behind each sheet's answers. It is needed because a broken save leaves none.
-SHEET_VERSIONS = Table(
+SHEET_VERSIONS = state_table(
     "sheet_versions",
     dict.fromkeys([*keys.SHEET, "submission_id"], "bigint"),
     id_column="submission_id",
     key=keys.SHEET,
-    by_exam=True,
 )
 UNREADABLE_SAVES = Table(
     "unreadable_saves", {**SUBMISSIONS.types, "payload_kind": "string"}, key=["submission_id"]
 )
-ANSWER_VERDICTS = Table(
+ANSWER_VERDICTS = state_table(
     "answer_verdicts",
     {
         **{column: ANSWER_TYPES[column] for column in keys.ANSWER},
@@ -41,7 +40,6 @@ ANSWER_VERDICTS = Table(
     },
     id_column="answer_id",
     key=keys.ANSWER,
-    by_exam=True,
 )
 QUESTION_STATISTICS = Table(
     "question_statistics",

@@ -12,7 +12,7 @@ from scorehall.operators.sheets import parse_sheets
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
-from scorehall.streaming.runner import start_stream, stored_for
+from scorehall.streaming.runner import start_stream, state_table, stored_for
 
 _KIND_COUNTS = {
     "n_missing": json_values.MISSING,
@@ -30,7 +30,7 @@ PAYLOAD_HEALTH = Table(
     },
     key=["exam_id", "hour_start"],
 )
-SESSIONS = Table(
+SESSIONS = state_table(
     "sitting_sessions",
     {
         "exam_id": "bigint",
@@ -41,14 +41,12 @@ SESSIONS = Table(
         "n_subjects": "bigint",
     },
     key=keys.SITTING,
-    by_exam=True,
 )
 # The subjects that a candidate saved in each period of one gap. No period has two sessions.
-SUBJECT_PERIODS = Table(
+SUBJECT_PERIODS = state_table(
     "subject_periods",
     dict.fromkeys([*keys.SHEET, "period"], "bigint"),
     key=keys.SITTING,
-    by_exam=True,
 )
 
 

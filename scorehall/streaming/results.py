@@ -18,18 +18,13 @@ from scorehall.plans import refresh
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import CANDIDATES, RANKINGS, REFRESH_REQUESTS, SHEET_TYPES, Table
-from scorehall.streaming.runner import newer_than_stored, start_stream, stored_for
+from scorehall.streaming.runner import newer_than_stored, start_stream, state_table, stored_for
 
-LATEST_SHEETS = Table(
-    "latest_sheets", SHEET_TYPES, id_column="submission_id", key=keys.SHEET, by_exam=True
+LATEST_SHEETS = state_table("latest_sheets", SHEET_TYPES, id_column="submission_id", key=keys.SHEET)
+LAST_OUTCOMES = state_table(
+    "last_outcomes", {"exam_id": "bigint", "user_id": "bigint", "outcome": "string"}, keys.SITTING
 )
-LAST_OUTCOMES = Table(
-    "last_outcomes",
-    {"exam_id": "bigint", "user_id": "bigint", "outcome": "string"},
-    key=keys.SITTING,
-    by_exam=True,
-)
-SERVED_REQUESTS = Table(
+SERVED_REQUESTS = state_table(
     "served_requests",
     {
         "exam_id": "bigint",
@@ -40,16 +35,14 @@ SERVED_REQUESTS = Table(
         "last_requested_at": "timestamp",
     },
     key=keys.SITTING,
-    by_exam=True,
 )
-SEEN_REQUESTS = Table("seen_requests", REFRESH_REQUESTS.types, key=keys.SITTING, by_exam=True)
+SEEN_REQUESTS = state_table("seen_requests", REFRESH_REQUESTS.types, key=keys.SITTING)
 REJECTED_REQUESTS = Table("rejected_requests", {**REFRESH_REQUESTS.types, "outcome": "string"})
-SHEET_COUNTERS = Table(
+SHEET_COUNTERS = state_table(
     "sheet_counters",
     {column: kind for column, kind in SHEET_TYPES.items() if column != "payload"},
     id_column="submission_id",
     key=keys.SHEET,
-    by_exam=True,
 )
 LIVE_TOTALS = Table(
     "live_totals",

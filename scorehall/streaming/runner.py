@@ -5,7 +5,7 @@ Spark's state store holds only hourly counters. Sheets, answers and requests liv
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,13 @@ from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
 
 
+def state_table(
+    name: str, types: Mapping[str, str], key: Sequence[str], id_column: str | None = None
+) -> Table:
+    """A stream's own table, laid out so that a few candidates' rows can be found in it."""
+    return Table(name, types, id_column, key, by_exam=True, sorted_by=["user_id"])
+
+
 def start_stream(
     store: ResultStore,
     name: str,
@@ -60,7 +67,7 @@ def start_stream(
 
 
 def stored_for(store: ResultStore, table: Table, keys: DataFrame) -> DataFrame:
-    """The rows of a stream's own table that match a row of `keys` in all its columns.
+    """The rows of a `state_table` that match a row of `keys` in all its columns.
 
     Only the folders of the touched exams are scanned. Their files are sorted by user, so for a
     small batch most row groups are skipped, and the stored rows aren't shuffled.
