@@ -60,7 +60,8 @@ def test_exported_table_can_be_imported_again_and_purged(command, tmp_path):
     locations.write_text(json.dumps({"questions": place}))
     assert rows_of(command("export", str(locations), "--exam", "2"), "n_rows") == [(7,)]
     assert set(rows_of(command("import", str(locations)), "n_rows")) == {(7,)}
-    assert rows_of(command("purge", str(tmp_path / "purged")), "rows_removed") == [(1,), (1,)]
+    removed = rows_of(command("purge", str(tmp_path / "purged")), "table_name", "rows_removed")
+    assert removed == [("candidate_profiles", 0), ("submissions", 1), ("submissions", 1)]
     assert list(tmp_path.glob("purged/questions/rows/*/*.parquet"))
 
 

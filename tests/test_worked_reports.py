@@ -15,6 +15,10 @@ def at(hour):
     return datetime(1970, 1, 1, hour, tzinfo=timezone.utc)
 
 
+def rounded(rows):
+    return [[round(x, 9) if isinstance(x, float) else x for x in row] for row in rows]
+
+
 # User 1 is stored twice in exam 1, user 4 has no total and user 9 no account.
 STANDINGS = {
     tables.CANDIDATES: [(1, "ani"), (2, None), (3, "citra"), (4, "dewi")],
@@ -170,4 +174,4 @@ def test_report_has_the_expected_rows(spark, tmp_path, name):
     given, expected = CASES[name]
     report = all_queries()[name].run(spark, write_tables(tmp_path, given))
     in_hours = {c: F.unix_seconds(c) / 3600 for c, kind in report.dtypes if kind == "timestamp"}
-    assert rows_of(report.withColumns(in_hours)) == [pytest.approx(row, 1e-9) for row in expected]
+    assert rounded(rows_of(report.withColumns(in_hours))) == rounded(expected)
