@@ -122,7 +122,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The unchanged rows whose language is identified with at least this probability."""
+    """The unchanged rows whose language is identified with at least this probability.
+
+    A model that knows no language has no grounds to reject a text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(plain_text("text").rlike(r"\p{L}"))
     identified = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     is_kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identified.where(is_kept).select("row.*")

@@ -102,3 +102,9 @@ def test_empty_table_gives_a_model_that_determines_nothing(spark, model):
     identified = language.identify_languages(docs_frame(spark, ["word"]), blank)
     assert rows_of(identified, "lang_pred", "score") == [("und", 0)]
     assert language.identify_languages(nothing, model).collect() == []
+
+
+def test_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = docs_frame(spark, ["é", "42", None])
+    blank = language.fit_language_model(docs.limit(0))
+    assert language.keep_identified(docs, blank).collect() == docs.take(1)
