@@ -25,7 +25,8 @@ _PRIOR_PRECISION = 1 / np.array([2.0, 0.5, 0.5]) ** 2
 _LOWEST = np.array([-6.0, 0.1, 0.01])
 _HIGHEST = np.array([6.0, 5.0, 0.5])
 
-_STEP_LENGTHS = np.array([1, 1 / 3, 0])
+# Staying put comes first, so that a step is taken only for a real gain.
+_STEP_LENGTHS = np.array([0, 1, 1 / 3, 1 / 10])
 _TOLERANCE = 2e-5
 
 
@@ -43,17 +44,12 @@ class ThreeParameterModel:
         return np.hstack([attempts, correct, np.broadcast_to(posterior.sum(axis=0), correct.shape)])
 
     def update(self, parameters: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-        """Refit the ability scale, which spares EM a slow drift, and improve each question."""
+        """Refit the ability scale, which spares EM a slow drift, and then each question."""
         attempts, correct, candidates = np.hsplit(statistics, 3)
         centre, spread = _ability_scale(parameters, candidates[0])
         grid = (_ABILITY_GRID - centre) / spread
         current = _unbounded((parameters - [centre, 0, 0]) * [1 / spread, spread, 1])
-
-        step = _scoring_step(current, grid, attempts, correct)
-        trials = current + _STEP_LENGTHS[:, None, None] * step
-        trials = trials.clip(_unbounded(_LOWEST), _unbounded(_HIGHEST))
-        best = _log_posterior(trials, grid, attempts, correct).argmax(axis=0)
-        return _bounded(trials[best, np.arange(len(best))])
+        return _bounded(_maximise(current, grid, attempts, correct))
 
     def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
         """Whether no question's chance moved noticeably, averaged over the candidates."""
@@ -103,6 +99,23 @@ def _ability_scale(parameters: np.ndarray, candidates: np.ndarray) -> tuple[floa
     return centre, np.exp(slope / (2 * scatter + _PRIOR_PRECISION[1] * len(difficulty)))
 
 
+def _maximise(
+    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+) -> np.ndarray:
+    """Each question's best values for these statistics.
+
+    After a single step they would depend on which length won, and a fit could go round in circles.
+    """
+    limits = _unbounded(_LOWEST), _unbounded(_HIGHEST)
+    while True:
+        step = _scoring_step(values, grid, attempts, correct)
+        trials = (values + _STEP_LENGTHS[:, None, None] * step).clip(*limits)
+        best = _log_posterior(trials, grid, attempts, correct).argmax(axis=0)
+        before, values = values, trials[best, np.arange(len(best))]
+        if not np.abs(values - before).max() > _TOLERANCE / 20:
+            return values
+
+
 def _scoring_step(
     values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
 ) -> np.ndarray:

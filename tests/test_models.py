@@ -95,6 +95,13 @@ def test_three_parameter_model_recovers_simulated_questions_and_abilities(spark)
     assert np.corrcoef(people.expected_share, chance.mean(axis=1))[0, 1] > 0.9
 
 
+def test_three_parameter_fit_settles_in_exams_with_few_candidates(spark, sample_dir):
+    answer_log, questions = read_tables(spark, sample_dir, ANSWER_LOG, QUESTIONS)
+    attempts = latest_attempts(answer_log, questions)
+    fitted = calibrate(ThreeParameterModel(), attempts, questions, patience=3)
+    assert fitted.candidates.count() == attempts.select(SITTING).distinct().count()
+
+
 def test_three_parameter_model_gives_sound_values_on_odd_rows(spark, odd_dir, rasch_optimum):
     fitted = models.three_parameter_calibration(spark, odd_dir).toPandas()
     items, people = fitted[fitted.kind == "question"], fitted[fitted.kind == "candidate"]
