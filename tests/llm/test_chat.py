@@ -97,7 +97,8 @@ def test_control_strings_and_odd_rows_are_read_back_exactly(spark):
     long = [("assistant", text) for text in [*tricky, *ODD_TEXTS[1:], "long " * 200_000]]
     long += [(text, "as a role") for text in tricky[:80]]
     odd = [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 1, None, None)]
-    rows = [(None, at, *turn) for at, turn in enumerate(long)] + odd + [(2, 5, "assistant", "c")] * 2
+    rows = [(None, at, *turn) for at, turn in enumerate(long)]
+    rows += odd + [(2, 5, "assistant", "c")] * 2
     in_order = [("", ""), *[("assistant", "c")] * 2, ("user", "a"), ("user", "b"), ("user", "last")]
     found = rows_of(chat.digest_conversations(chat.format_chats(turns_frame(spark, rows))))
     assert [row[:5] for row in found] == [(None, *digests(long)), (2, *digests(in_order))]

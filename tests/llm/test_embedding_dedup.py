@@ -40,7 +40,8 @@ def test_planned_tables_keep_their_recall_at_every_size(n_vectors):
     rng = np.random.default_rng(1)
     vectors = unit(rng.normal(size=(300, 64)))
     hashing = e8.LatticeHash.planned(n_vectors, 0.9, recall=0.98, cell_size=128)
-    ours, theirs = (hashing.cells(v).swapaxes(0, 1) for v in (vectors, at_cosine(rng, vectors, 0.9)))
+    partners = at_cosine(rng, vectors, 0.9)
+    ours, theirs = (hashing.cells(v).swapaxes(0, 1) for v in (vectors, partners))
     met = [e8.visits(a, b) | e8.visits(b, a) for a, b in zip(ours, theirs)]
     assert np.any(met, axis=0).mean() > 0.94
 
@@ -76,7 +77,7 @@ def test_sample_embeddings_give_the_exact_result(spark, sample_dir):
 
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
-    usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [2.0, 2.0], [2.0, 2.0], [1.0, -1.0]]
+    usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], *[[2.0, 2.0]] * 2, [1.0, -1.0]]
     table = table_of([*unusable, *usable, [2.0, 2.0]], [*range(12), 20, 21, 22, 23, 23, 23, None])
     assert rows_of(link_embeddings(with_clashing_columns(spark.createDataFrame(table)))) == [
         (None, 0, None, True),

@@ -23,7 +23,7 @@ def expected_classes(texts):
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
     df = Counter(shingle for shingles in counts.values() for shingle in shingles)
     weights = {
-        text: {shingle: n * (2 - math.log(df[shingle], len(counts))) for shingle, n in found.items()}
+        text: {words: n * (2 - math.log(df[words], len(counts))) for words, n in found.items()}
         for text, found in counts.items()
     }
     shared = {text: {shingle for shingle in counts[text] if df[shingle] > 1} for text in counts}

@@ -45,7 +45,7 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(vocabulary, library)
 
 
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
-def test_dropout_lengthens_texts_as_in_sentencepiece_and_loses_nothing(vocabulary, library, dropout):
+def test_dropout_adds_ids_as_in_sentencepiece_and_loses_nothing(vocabulary, library, dropout):
     texts = TEXTS * 8
     ours = encode(DropoutEncoder(vocabulary, dropout), texts)
     theirs = library.encode(texts, enable_sampling=True, alpha=dropout)
@@ -89,4 +89,4 @@ def test_model_that_would_lose_text_is_refused(vocabulary):
 
 
 def test_every_sample_document_is_lossless(spark, sample_dir):
-    assert rows_of(document_subwords(spark, sample_dir).select("is_lossless").distinct()) == [(True,)]
+    assert set(rows_of(document_subwords(spark, sample_dir), "is_lossless")) == {(True,)}

@@ -41,7 +41,8 @@ def read_in_ranges(data, step):
 def test_every_record_has_one_owner_and_archives_inside_records_have_none(step):
     rng = random.Random(1)
     inner = b"".join(member(rng.randbytes(9000)) for _ in range(9))
-    blocks = [b"", b"\x1f\x8b\x08" * 9, member(b"decoy"), gzip.compress(b"other"), inner, member(b"")]
+    decoys = [b"\x1f\x8b\x08" * 9, member(b"decoy"), gzip.compress(b"other")]
+    blocks = [b"", *decoys, inner, member(b"")]
     assert read_in_ranges(b"".join(member(block, level=0) for block in blocks), step) == blocks
 
 
