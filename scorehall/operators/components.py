@@ -15,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ever aggregated to their minimum, so a node with very many of them is no problem.
     """
 
-    def contract(edges: DataFrame) -> DataFrame | None:
+    def shorten(edges: DataFrame) -> DataFrame | None:
         return None if _are_stars(edges) else _small_star(materialize(_large_star(edges)))
 
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = iterate(_distinct_edges(ordered), contract)
+    edges = iterate(_distinct_edges(ordered), shorten)
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 

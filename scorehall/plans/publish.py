@@ -17,7 +17,6 @@ from scorehall.sources.tables import (
     CANDIDATES,
     PROFILES,
     PROVINCES,
-    QUESTIONS,
     RANKINGS,
     SUBJECTS,
     SUBMISSIONS,
