@@ -10,36 +10,45 @@ from scorehall.models.responses import Responses, calibrate, latest_attempts
 MEASURE_CENTRE = 200
 POINTS_PER_LOGIT = 10
 
+# Along how many directions a pass measures the exact curvature.
+_N_DIRECTIONS = 10
+# A question's parameters are its difficulty and its part of each direction.
+_DIFFICULTY, _DIRECTIONS = slice(0, 1), slice(1, None)
+
 
 class RaschModel:
     """Joint maximum likelihood with a standard normal prior on abilities and difficulties.
 
     Abilities are solved exactly inside each block. What remains is a concave problem in the
-    difficulties, whose gradient and curvature add up over blocks, so Newton's method applies.
+    difficulties. Its curvature is a diagonal less the *coupling* of questions through abilities.
+    The coupling is never formed, only multiplied with a few directions: the shift of all
+    difficulties together, and the latest steps. So a block sends a dozen numbers per question.
     """
 
     question_columns = ("logit",)
     candidate_columns = ("logit",)
-    initial_parameters = (0.0,)
+    initial_parameters = (0.0, 1.0) + (0.0,) * (_N_DIRECTIONS - 1)
 
     def statistics(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
-        """The block's gradient, followed by its curvature matrix."""
+        """The block's gradient, its diagonal, and its coupling times each direction."""
         abilities = self.score(parameters, responses)
         expected, information = _expectations(abilities, parameters, responses)
         gradient = (expected - responses.correct).sum(axis=0)
-        through_abilities = information / (1 + information.sum(axis=1, keepdims=True))
-        curvature = np.diag(information.sum(axis=0)) - information.T @ through_abilities
-        return np.column_stack([gradient, curvature])
+        precision = 1 + information.sum(axis=1, keepdims=True)
+        coupled = information.T @ (information @ parameters[:, _DIRECTIONS] / precision)
+        return np.column_stack([gradient, information.sum(axis=0), coupled])
 
     def update(self, parameters: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-        """A Newton step, shortened so that no difficulty moves by more than one logit."""
-        gradient, curvature = statistics[:, :1], statistics[:, 1:]
-        step = np.linalg.solve(curvature + np.eye(len(parameters)), gradient - parameters)
-        return parameters + step / max(1.0, np.abs(step).max())
+        """A quasi-Newton step, shortened so that no difficulty moves by more than one logit."""
+        difficulties, directions = parameters[:, _DIFFICULTY], parameters[:, _DIRECTIONS]
+        residuals, information, coupled = np.hsplit(statistics, [1, 2])
+        step = _solve(1 + information, directions, coupled, residuals - difficulties)
+        step /= max(1.0, np.abs(step).max())
+        return np.hstack([difficulties + step, _remember(step, directions)])
 
     def has_settled(self, before: np.ndarray, after: np.ndarray) -> bool:
-        """Whether the step was tiny. Newton's method leaves an error of about its square."""
-        return np.abs(after - before).max() < 1e-5
+        """Whether the step was so tiny that it doesn't matter how far it fell short."""
+        return np.abs(after - before)[:, _DIFFICULTY].max() < 1e-9
 
     def score(self, parameters: np.ndarray, responses: Responses) -> np.ndarray:
         """Each candidate's most probable ability, given the difficulties."""
@@ -60,9 +69,28 @@ def rasch_calibration(answer_log: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def _expectations(
-    abilities: np.ndarray, difficulties: np.ndarray, responses: Responses
+    abilities: np.ndarray, parameters: np.ndarray, responses: Responses
 ) -> tuple[np.ndarray, np.ndarray]:
     """The chance that each attempt is correct, and its variance. Both are 0 without an attempt."""
-    chance = 1 / (1 + np.exp(difficulties.T) * np.exp(-abilities))
+    chance = 1 / (1 + np.exp(parameters[:, _DIFFICULTY].T) * np.exp(-abilities))
     expected = responses.attempted * chance
     return expected, expected * (1 - chance)
+
+
+def _solve(
+    diagonal: np.ndarray, directions: np.ndarray, coupled: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """Divide by the diagonal less the coupling's Nyström approximation, by Woodbury's identity.
+
+    That is the exact curvature along the directions and more elsewhere, so steps err on the short
+    side.
+    """
+    scaled = coupled / diagonal
+    core = (directions - scaled).T @ coupled
+    return gradient / diagonal + scaled @ np.linalg.lstsq(core, scaled.T @ gradient, 1e-12)[0]
+
+
+def _remember(step: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Orthonormal directions for the common shift and the latest steps, without the oldest."""
+    basis = np.linalg.qr(np.hstack([directions[:, :1], step, directions[:, 1:-1]]))[0]
+    return np.pad(basis, [(0, 0), (0, _N_DIRECTIONS - basis.shape[1])])

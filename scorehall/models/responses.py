@@ -36,7 +36,10 @@ class Responses(NamedTuple):
 
 
 class ResponseModel(Protocol):
-    """The arithmetic of a model. Its parameters are a matrix with one row per question."""
+    """The arithmetic of a model. Its parameters are a matrix with one row per question.
+
+    The first parameters are reported as `question_columns`. Any others are the fit's own memory.
+    """
 
     question_columns: tuple[str, ...]
     candidate_columns: tuple[str, ...]
@@ -204,7 +207,7 @@ def _fitted_questions(
             counts = pd.DataFrame(_counts(_responses(block), axis=0))
             yield counts.assign(exam_id=block.exam_id, slot=counts.index)
 
-    width = len(model.question_columns)
+    width = len(model.initial_parameters)
     values = (
         F.col("parameters")[F.col("slot") * width + place].alias(column)
         for place, column in enumerate(model.question_columns)
@@ -239,7 +242,7 @@ def _responses(block) -> Responses:
 
 
 def _parameters(model: ResponseModel, row) -> np.ndarray:
-    return row.parameters.reshape(-1, len(model.question_columns))
+    return row.parameters.reshape(-1, len(model.initial_parameters))
 
 
 def _counts(responses: Responses, axis: int) -> dict[str, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from scorehall.models import forecasts, segments
 from scorehall.models.rasch import RaschModel
-from scorehall.models.responses import calibrate, latest_attempts
+from scorehall.models.responses import Responses, calibrate, latest_attempts
 from scorehall.models.three_parameter import ThreeParameterModel
 from scorehall.queries import models
 from scorehall.queries.inputs import read_tables, scratch_store
@@ -63,6 +63,29 @@ def test_rasch_fit_is_the_same_when_exams_are_cut_into_blocks(spark, odd_dir, ra
     np.testing.assert_allclose(values, rasch_optimum, atol=1e-8)
 
 
+@pytest.mark.parametrize(
+    "n_candidates, n_questions, n_tracks", [(3, 2, 1), (600, 150, 2), (900, 300, 30), (40, 5000, 1)]
+)
+def test_rasch_fit_needs_few_passes_of_a_dozen_numbers_per_question(
+    n_candidates, n_questions, n_tracks
+):
+    rng = np.random.default_rng(0)
+    attempted = np.arange(n_candidates)[:, None] % n_tracks == np.arange(n_questions) % n_tracks
+    lead = rng.normal(size=(n_candidates, 1)) - rng.normal(0.5, 1.5, n_questions)
+    responses = Responses(1.0 * attempted, 1.0 * attempted * (rng.logistic(size=lead.shape) < lead))
+    model = RaschModel()
+    parameters = np.tile(model.initial_parameters, (n_questions, 1))
+    for _ in range(25):
+        statistics = model.statistics(parameters, responses)
+        before, parameters = parameters, model.update(parameters, statistics)
+
+    assert statistics.shape == (n_questions, 12)
+    assert model.has_settled(before, parameters)
+    chance = 1 / (1 + np.exp(parameters[:, 0] - model.score(parameters, responses)))
+    surplus = (attempted * chance - responses.correct).sum(axis=0)
+    np.testing.assert_allclose(surplus, parameters[:, 0], atol=1e-8)
+
+
 def test_fit_is_returned_only_once_it_has_settled(spark):
     questions = frame(spark, QUESTIONS, [(1, 1, 1)])
     attempts = latest_attempts(frame(spark, ANSWER_LOG, [(1, 1, 1, 1, 1, "benar")]), questions)
