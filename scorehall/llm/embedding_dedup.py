@@ -5,6 +5,9 @@ members are compared with its residents by a matrix product. Pairs never leave t
 how many partners each vector has, and just enough links to keep them connected.
 
 Equal vectors are compared once. A crowded cell is cut into tiles, which are spread over tasks.
+
+A vector has a *seat* in dozens of tiles, and nothing is close to it in most of them. So it first
+sends a small sketch to every seat, and goes itself only where that finds a possible partner.
 """
 
 from collections.abc import Iterator
@@ -21,16 +24,21 @@ from scorehall.llm.batches import (
     map_batches,
     map_groups,
     run_bounds,
+    string_bytes,
+    to_binary,
     to_lists,
 )
 from scorehall.llm.e8 import LatticeHash, visits
 from scorehall.llm.frames import broadcast_if_small, one_row_per_id
+from scorehall.llm.sign_sketch import SKETCH_BYTES, SignSketch
 from scorehall.operators.components import connected_components
 from scorehall.operators.joins import join_hot_keys
 from scorehall.sources.scratch import materialize, materialize_result
 
 # How many vectors are hashed at a time.
 _HASHING_STEP = 256
+# Of the pairs that may be missed, the share left to the sketches. The tables make up for it.
+_SKETCH_SHARE_OF_MISSES = 0.01
 
 
 def link_embeddings(
@@ -66,9 +74,13 @@ def link_embeddings(
         rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
         rows = one_row_per_id(rows, "vec_id", F.col("embedding"))
         rows = rows.withColumn("fingerprint", _fingerprint())
-        hashing = LatticeHash.planned(rows.count(), threshold, recall, cell_size)
-        distinct = materialize(_hash_distinct(rows, hashing))
-        tiles = _deal_into_tiles(distinct, hashing, tile_size)
+        sketch_misses = (1 - recall) * _SKETCH_SHARE_OF_MISSES
+        sketching = SignSketch.planned(threshold, sketch_misses)
+        hashing = LatticeHash.planned(rows.count(), threshold, recall + sketch_misses, cell_size)
+        distinct = materialize(_hash_distinct(rows, hashing, sketching))
+        seats = materialize(_screen(_deal_into_tiles(distinct, hashing, tile_size), sketching))
+        whole_vectors = distinct.select("vec_id", "copies", "embedding")
+        tiles = whole_vectors.join(broadcast_if_small(seats, seats.count()), "vec_id")
         return _summarise(rows, distinct, materialize(_compare(tiles, hashing, threshold)))
 
     return materialize_result(vectors.sparkSession, compute)
@@ -89,8 +101,8 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _hash_distinct(rows: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """Each distinct vector under its smallest id, with its number of `copies` and its `cells`."""
+def _hash_distinct(rows: DataFrame, hashing: LatticeHash, sketching: SignSketch) -> DataFrame:
+    """Each distinct vector under its smallest id, with its `copies`, `cells` and `sketch`."""
     usable = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     distinct = usable.agg(
         F.min("vec_id").alias("vec_id"),
@@ -106,22 +118,24 @@ def _hash_distinct(rows: DataFrame, hashing: LatticeHash) -> DataFrame:
                 for start in range(0, len(alike), _HASHING_STEP):
                     some = alike.slice(start, _HASHING_STEP)
                     directions = _directions(list_values(some["embedding"])[0].reshape(-1, length))
-                    cells = hashing.cells(directions)
-                    offsets = np.arange(len(some) + 1) * cells[0].size
-                    yield some.append_column("cells", to_lists(cells.ravel(), offsets))
+                    keys, bounds = hashing.cells(directions), np.arange(len(some) + 1)
+                    cells = to_lists(keys.ravel(), bounds * keys[0].size)
+                    sketches = to_binary(sketching.of(directions).ravel(), bounds * SKETCH_BYTES)
+                    yield some.append_column("cells", cells).append_column("sketch", sketches)
 
-    return map_batches(distinct, add_cells, f"{distinct.schema.toDDL()}, cells array<bigint>")
+    schema = f"{distinct.schema.toDDL()}, cells array<bigint>, sketch binary"
+    return map_batches(distinct, add_cells, schema)
 
 
 def _deal_into_tiles(distinct: DataFrame, hashing: LatticeHash, tile_size: int) -> DataFrame:
-    """A row per vector and `tile` in which it is a row of the product, a column, or both.
+    """A seat per vector and `tile` in which it is a row of the product, a column, or both.
 
     A cell's members are dealt into rows of tiles and its residents into columns of tiles. Each
     member goes to all tiles of its row and each resident to all of its column, so they meet once.
     """
     per_table = hashing.n_probes + 1
     members = distinct.selectExpr("*", "posexplode(cells) AS (place, cell)").selectExpr(
-        *("vec_id", "copies", "embedding", "cell"),
+        *("vec_id", "sketch", "cell"),
         f"CAST(place DIV {per_table} AS int) AS table",
         f"place % {per_table} = 0 AS is_resident",
     )
@@ -142,10 +156,35 @@ def _deal_into_tiles(distinct: DataFrame, hashing: LatticeHash, tile_size: int)
         F.xxhash64("cell", part).alias("tile"),
         (part - part % n_columns == own_row * n_columns).alias("is_row"),
         (F.col("is_resident") & (part % n_columns == own_column)).alias("is_column"),
-        *("table", "vec_id", "copies", "embedding"),
+        *("table", "vec_id", "sketch"),
     )
 
 
+def _tiles_in(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Each tile's bounds in the batch, and its rows and columns counted from the lower bound."""
+    names = ("tile", "is_row", "is_column")
+    tile, is_row, is_column = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+    for low, high in pairwise(run_bounds(tile).tolist()):
+        if high - low > 1 and is_column[low:high].any():
+            yield low, high, np.flatnonzero(is_row[low:high]), np.flatnonzero(is_column[low:high])
+
+
+def _screen(seats: DataFrame, sketching: SignSketch) -> DataFrame:
+    """The seats whose sketch meets another one in its tile that it may be close to."""
+
+    def screen(batch: pa.RecordBatch) -> Batches:
+        sketches = string_bytes(batch["sketch"])[0].reshape(-1, SKETCH_BYTES)
+        has_partner = np.zeros(len(batch), bool)
+        for low, _, rows, columns in _tiles_in(batch):
+            passes = sketching.may_be_close(sketches[low + rows], sketches[low + columns])
+            passes &= rows[:, None] != columns
+            has_partner[low + rows] |= passes.any(axis=1)
+            has_partner[low + columns] |= passes.any(axis=0)
+        yield batch.drop_columns("sketch").filter(has_partner)
+
+    return map_groups(seats, "tile", screen, seats.drop("sketch").schema.toDDL())
+
+
 def _compare(tiles: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
     """For each vector with partners: how many one task found, and the lowest id they lead to."""
 
@@ -167,14 +206,10 @@ def _close_pairs(
     batch: pa.RecordBatch, hashing: LatticeHash, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tile by tile, the rows of the batch that are close and meet here for the first time."""
-    names = ("tile", "is_row", "is_column", "table", "vec_id")
-    tile, is_row, is_column, table, ids = (batch[c].to_numpy(zero_copy_only=False) for c in names)
+    table, ids = batch["table"].to_numpy(), batch["vec_id"].to_numpy()
     values, offsets = list_values(batch["embedding"])
-    for low, high in pairwise(run_bounds(tile).tolist()):
-        if high - low < 2 or not is_column[low:high].any():
-            continue
+    for low, high, rows, columns in _tiles_in(batch):
         directions = _directions(values[offsets[low] : offsets[high]].reshape(high - low, -1))
-        rows, columns = np.flatnonzero(is_row[low:high]), np.flatnonzero(is_column[low:high])
         is_close = directions[rows] @ directions[columns].T >= threshold
         row, column = np.nonzero(is_close & (rows[:, None] != columns))
         if len(row):

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scorehall.llm import e8, frames
+from scorehall.llm import e8, embedding_dedup, frames
 from scorehall.llm.embedding_dedup import link_embeddings
 from scorehall.llm.queries import EMBEDDING_LINKS_SQL, embedding_links
+from scorehall.llm.sign_sketch import SignSketch
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import with_clashing_columns, write_table
 
@@ -46,6 +47,33 @@ def test_planned_tables_keep_their_recall_at_every_size(n_vectors):
     assert np.any(met, axis=0).mean() > 0.94
 
 
+@pytest.mark.parametrize("threshold, length", [(0.9, 64), (0.9, 768), (0.7, 256)])
+def test_sketches_pass_pairs_at_the_threshold_and_few_unrelated_ones(threshold, length):
+    rng = np.random.default_rng(4)
+    vectors = unit(rng.normal(size=(2000, length)))
+    sketching = SignSketch.planned(threshold, miss_rate=0.001)
+    partners = at_cosine(rng, vectors, threshold)
+    passes = sketching.may_be_close(sketching.of(vectors), sketching.of(partners))
+    assert passes.diagonal().mean() > 0.995
+    assert passes[~np.eye(len(vectors), dtype=bool)].mean() < 1e-4
+
+
+def test_vectors_without_a_possible_partner_are_sent_to_no_tile(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = unit(rng.normal(size=(500, 256)))
+    table = table_of(np.concatenate([vectors, at_cosine(rng, vectors[:3], 0.99)]))
+    compare, sent = embedding_dedup._compare, set()
+
+    def note_and_compare(tiles, *settings):
+        sent.update(row.vec_id for row in tiles.select("vec_id").collect())
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", note_and_compare)
+    removed = link_embeddings(spark.createDataFrame(table)).where("NOT kept")
+    assert rows_of(removed, "vec_id", "component_id") == [(500, 0), (501, 1), (502, 2)]
+    assert sent == {0, 1, 2, 500, 501, 502}
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     rng = np.random.default_rng(2)
     vectors = unit(rng.normal(size=(2000, 64)))
