@@ -1,13 +1,18 @@
-"""Route exams to their marking schemes."""
+"""Route exams to their marking schemes.
+
+One exam may hold most rows, so they are joined by exam only where the exams are too many to name in
+an expression. The result is the same either way.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorehall import rules
 from scorehall.functions.text import folded, strip_white_space
-from scorehall.operators.scope import in_exams, pin_exams
+from scorehall.operators.joins import join_hot_keys
+from scorehall.operators.scope import in_exams, is_among, pin_exams, rows_if_few
 
 
 def classify_exams(exams: DataFrame) -> DataFrame:
@@ -26,11 +31,28 @@ def exams_marked_as(exams: DataFrame, schemes: Collection[str]) -> DataFrame:
 
 def with_scheme(rows: DataFrame, exams: DataFrame) -> DataFrame:
     """Add the `scheme` of each row's exam. An exam that isn't listed is weighted."""
-    schemes = classify_exams(exams).select("exam_id", "scheme")
-    return rows.join(schemes, "exam_id", "left").fillna({"scheme": rules.WEIGHTED})
+    schemes = _schemes_by_id(exams)
+    if (few := rows_if_few(schemes)) is None:
+        return join_hot_keys(rows, schemes, ["exam_id"], "left").fillna({"scheme": rules.WEIGHTED})
+    return rows.withColumn("scheme", _scheme_among(few))
 
 
 def in_schemes(rows: DataFrame, exams: DataFrame, schemes: Collection[str]) -> DataFrame:
     """The rows of the listed exams that follow one of the schemes, with their `scheme`."""
-    wanted = classify_exams(exams).where(F.col("scheme").isin(*schemes))
-    return in_exams(rows, wanted).join(wanted.select("exam_id", "scheme"), "exam_id")
+    wanted = _schemes_by_id(exams).where(F.col("scheme").isin(*schemes))
+    if (few := rows_if_few(wanted)) is None:
+        return join_hot_keys(in_exams(rows, wanted), wanted, ["exam_id"])
+    chosen = rows.where(is_among("exam_id", [exam.exam_id for exam in few]))
+    return chosen.withColumn("scheme", _scheme_among(few))
+
+
+def _schemes_by_id(exams: DataFrame) -> DataFrame:
+    return classify_exams(exams).select("exam_id", "scheme").dropna(subset="exam_id")
+
+
+def _scheme_among(exams: list[Row]) -> Column:
+    found = F.lit(rules.WEIGHTED)
+    for scheme in sorted({exam.scheme for exam in exams} - {rules.WEIGHTED}):
+        ids = [exam.exam_id for exam in exams if exam.scheme == scheme]
+        found = F.when(is_among("exam_id", ids), scheme).otherwise(found)
+    return found

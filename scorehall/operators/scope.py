@@ -39,7 +39,7 @@ class ExamScope:
                 return cls(frozenset(exams))
             given = pa.table({"exam_id": pa.array(list(exams), pa.int64())})
             exams = SparkSession.active().createDataFrame(given)
-        if (few := _rows_if_few(exams.select("exam_id"))) is not None:
+        if (few := rows_if_few(exams.select("exam_id"))) is not None:
             return cls(frozenset(exam.exam_id for exam in few))
         ids, exam_id = materialize(exams.select("exam_id")), F.col("exam_id")
         extent = ids.agg(F.min(exam_id), F.max(exam_id), F.bool_or(exam_id.isNull()))
@@ -49,13 +49,13 @@ class ExamScope:
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of these exams."""
         if self.listed is not None:
-            return rows.where(_is_among("exam_id", self.listed))
+            return rows.where(is_among("exam_id", self.listed))
         return join_null_safe(rows.where(self.bounds), self.rows, ["exam_id"], "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows of all other exams."""
         if self.listed is not None:
-            return rows.where(~_is_among("exam_id", self.listed))
+            return rows.where(~is_among("exam_id", self.listed))
         return join_null_safe(rows, self.rows, ["exam_id"], "left_anti")
 
     def without(self, exam_ids: frozenset[int | None]) -> "ExamScope":
@@ -83,7 +83,7 @@ def pin_exams(exams: DataFrame) -> tuple[DataFrame, ExamScope]:
     whether they are small enough to broadcast instead of shuffling answers by exam.
     """
     exams = exams.select("exam_id", "exam_type")
-    if (few := _rows_if_few(exams)) is None:
+    if (few := rows_if_few(exams)) is None:
         pinned = materialize(exams)
     else:
         schema = pa.schema({"exam_id": pa.int64(), "exam_type": pa.string()})
@@ -116,8 +116,8 @@ def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Ahead of a join with `wanted`, filter `rows` by its ids in `column` if these are few."""
-    few = _rows_if_few(wanted.select(column).distinct())
-    return rows if few is None else rows.where(_is_among(column, [row[column] for row in few]))
+    few = rows_if_few(wanted.select(column).distinct())
+    return rows if few is None else rows.where(is_among(column, [row[column] for row in few]))
 
 
 def of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -125,12 +125,14 @@ def of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     return rows.join(users.select("user_id"), "user_id", "left_semi").select(rows.columns)
 
 
-def _rows_if_few(rows: DataFrame) -> list[Row] | None:
+def rows_if_few(rows: DataFrame) -> list[Row] | None:
+    """All the rows if they are few enough to be spelled out in a plan, or else None."""
     found = rows.take(MAX_LISTED_IDS + 1)
     return found if len(found) <= MAX_LISTED_IDS else None
 
 
-def _is_among(column: str, ids: Collection[int | None]) -> Column:
+def is_among(column: str, ids: Collection[int | None]) -> Column:
+    """Whether a column holds one of the ids, among which null is an id like any other."""
     listed = ", ".join(f"{int(value)}L" for value in ids if value is not None)
     inside = F.expr(f"{column} IS NOT NULL AND {column} IN ({listed})" if listed else "false")
     return inside | F.col(column).isNull() if None in ids else inside

@@ -175,10 +175,12 @@ def test_exams_and_single_candidates_are_pushed_into_the_scan(spark, odd_dir, pl
     assert "EqualTo(exam_id,1)" in plan
 
 
-def test_exams_of_unknown_size_are_broadcast_once_they_are_pinned(spark, plan_of):
+def test_exams_of_unknown_size_shuffle_no_answers_once_they_are_pinned(spark, plan_of, monkeypatch):
     exams, exam_ids = scope.pin_exams(spark.createDataFrame([(3, None)], EXAMS.schema))
     answers = spark.range(10**12).withColumnRenamed("id", "exam_id")
     assert list(exam_ids) == [3]
+    assert "Exchange" not in plan_of(with_scheme(answers, exams))
+    monkeypatch.setattr(scope, "MAX_LISTED_IDS", 0)
     assert "BroadcastHashJoin" in plan_of(with_scheme(answers, exams))
 
 
