@@ -44,10 +44,14 @@ def purge_deleted_accounts(tables: Source, purged: ResultStore) -> DataFrame:
     accounts = tables.read(CANDIDATES).select("user_id", F.lit(True).alias("has_account"))
     is_deleted = F.col("user_id").isNotNull() & F.col("has_account").isNull()
 
+    def with_accounts(rows: DataFrame) -> DataFrame:
+        return join_hot_keys(rows, accounts, ["user_id"], "left")
+
     def purge(table: Table) -> DataFrame:
-        rows = join_hot_keys(tables.read(table), accounts, ["user_id"], "left")
-        purged.replace_all(table, rows.where(~is_deleted))
-        return _count(table, rows.where(is_deleted), purged.read(table))
+        rows = tables.read(table)
+        purged.replace_all(table, with_accounts(rows).where(~is_deleted))
+        removed = with_accounts(_per_sitting(rows)).where(is_deleted)
+        return _count(table, removed, _per_sitting(purged.read(table)))
 
     with purged.transaction():
         counts = side_by_side(purged.spark, *(partial(purge, table) for table in PERSONAL_TABLES))
@@ -59,14 +63,17 @@ def purge_deleted_accounts(tables: Source, purged: ResultStore) -> DataFrame:
     return purged.read(PURGE_REPORT)
 
 
+def _per_sitting(rows: DataFrame) -> DataFrame:
+    """The `count` of each exam and user, so that one busy user brings few rows into a join."""
+    exam = "exam_id" if "exam_id" in rows.columns else "CAST(NULL AS bigint) AS exam_id"
+    return rows.selectExpr(exam, "user_id").groupBy("exam_id", "user_id").count()
+
+
 def _count(table: Table, removed: DataFrame, kept: DataFrame) -> DataFrame:
-    exam = "exam_id" if "exam_id" in table.types else "CAST(NULL AS bigint) AS exam_id"
-    both = removed.selectExpr(exam, "user_id", "false AS is_kept").union(
-        kept.selectExpr(exam, "user_id", "true")
-    )
+    both = kept.withColumn("is_kept", F.lit(True)).union(removed.selectExpr(*kept.columns, "false"))
     counts = []
     for is_counted in (~F.col("is_kept"), F.col("is_kept")):
         counts.append(F.sum(F.when(is_counted, F.col("count")).otherwise(0)))
         counts.append(F.count_if(is_counted & F.col("user_id").isNotNull()))
-    per_exam = both.groupBy(both.columns).count().groupBy("exam_id").agg(*counts)
+    per_exam = both.groupBy("exam_id").agg(*counts)
     return per_exam.toDF("exam_id", *_COUNTS).withColumn("table_name", F.lit(table.name))
