@@ -7,7 +7,7 @@ from scorehall.concurrency import side_by_side
 from scorehall.functions.marking import verdict
 from scorehall.operators.boards import attach_profiles
 from scorehall.operators.ranking import rank_candidates
-from scorehall.operators.scope import ExamIds, pin_exams
+from scorehall.operators.scope import ExamIds, ExamScope, pin_exams
 from scorehall.operators.scoring import score_exams
 from scorehall.operators.versions import latest_verdicts
 from scorehall.operators.weights import exams_to_weigh, question_weights, weighting_report
@@ -51,7 +51,8 @@ def update_question_weights(store: ResultStore, exams: DataFrame) -> DataFrame:
     """Store computed weights for the exams that need them, and return the weighting report."""
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
-        _store_weights(store, exams, exam_ids, latest_verdicts(store.read(ANSWER_LOG, exam_ids)))
+        due = _plan_weighting(store, exams, exam_ids)
+        _store_weights(store, due, latest_verdicts(store.read(ANSWER_LOG, due)))
     return store.read(WEIGHTING_REPORT, exam_ids)
 
 
@@ -64,12 +65,16 @@ def process_exams(
     """
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
+        due, _ = side_by_side(
+            store.spark,
+            lambda: _plan_weighting(store, exams, exam_ids),
+            lambda: snapshot_reviews(store, exam_ids),
+        )
         # The snapshots are the latest answers and sheets, so scoring reads them back.
-        snapshot_reviews(store, exam_ids)
         answers = store.read(REVIEW_ANSWERS, exam_ids)
         sheets = store.read(REVIEW_SUBMISSIONS, exam_ids)
 
-        _store_weights(store, exams, exam_ids, answers.withColumn("verdict", verdict()))
+        _store_weights(store, due, due.keep(answers).withColumn("verdict", verdict()))
 
         questions, candidates = store.read(QUESTIONS, exam_ids), store.read(CANDIDATES)
         scores = score_exams(sheets, answers, exams, questions, store.read(SUBJECTS), candidates)
@@ -79,14 +84,16 @@ def process_exams(
     return store.read(RANKINGS, exam_ids)
 
 
-def _store_weights(
-    store: ResultStore, exams: DataFrame, exam_ids: ExamIds, verdicts: DataFrame
-) -> None:
+def _plan_weighting(store: ResultStore, exams: DataFrame, exam_ids: ExamIds) -> ExamScope:
+    """Store the weighting report, and return the exams that are due. Neither needs any answers."""
     questions = store.read(QUESTIONS, exam_ids)
-    report, due = weighting_report(exams, questions), exams_to_weigh(exams, questions)
-    weights = question_weights(due.keep(questions), due.keep(verdicts))
-    side_by_side(
+    due, _ = side_by_side(
         store.spark,
-        lambda: store.replace_exams(WEIGHTING_REPORT, report, exam_ids),
-        lambda: store.replace_weights(weights, due),
+        lambda: exams_to_weigh(exams, questions),
+        lambda: store.replace_exams(WEIGHTING_REPORT, weighting_report(exams, questions), exam_ids),
     )
+    return due
+
+
+def _store_weights(store: ResultStore, due: ExamScope, verdicts: DataFrame) -> None:
+    store.replace_weights(question_weights(store.given_questions(due), verdicts), due)
