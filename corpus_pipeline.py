@@ -12,22 +12,38 @@ from scorehall.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that are clearly in none."""
+    """Learn the languages from the documents' labels, and drop texts that are clearly in none.
+
+    Null, empty and letterless texts go. A row without an id or a label is judged like any other,
+    and repeated rows stay.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that a quality rule rejects."""
+    """Drop texts that a quality rule rejects.
+
+    Null and empty texts go as too short. Only the text counts, so rows without an id and repeated
+    rows stay.
+    """
     return quality.keep_good_quality(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Empty texts are copies of each other, and one of repeated rows stays. Null texts and rows
+    without an id match nothing, so they stay too.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts, and return their pieces with their places in sequences of 1024 ids."""
+    """Tokenise the texts, and return their pieces with their places in sequences of 1024 ids.
+
+    Every row is packed, even a repeated one or one without an id. A null or empty text is just the
+    end id.
+    """
     return packing.pack_documents(docs)
 
 

@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences. The junk and the copies are made up."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from scorehall.sources.scratch import materialize
@@ -43,5 +44,22 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, monkeypatc
     ]
 
 
+@pytest.mark.parametrize(
+    "name, kept_ids",
+    [
+        ("language_id", [None, 1, 1]),
+        ("quality_rules", [None, 1, 1]),
+        ("minhash_near_dedup", [None, 1, 2, 3, 4]),
+        ("packing", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, kept_ids):
+    text = prose(0, 100)
+    ids, texts = [None, 1, 1, 2, 3, 4, 5], [text, text, text, None, None, "", ""]
+    docs = spark.createDataFrame(docs_table(texts, ids, [None, "en", "en", "en", None, "en", None]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept_ids
+
+
 def test_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", docs_table([]))).isEmpty()
