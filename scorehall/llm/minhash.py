@@ -5,8 +5,9 @@ similarity reaches the threshold. A class is everything that such links connect.
 
 No step lists the pairs in a band. Texts are dealt into small tiles around the most central text
 that they share a band with, and each tile is linked within itself and to that centre. This settles
-most groups in linear time. Two tiles are then compared only if some band still holds different
-classes in them, so no link that could change a class is lost.
+most groups in linear time. Bands that still hold several classes are then settled from the smallest
+to the largest, among the texts whose weights allow a link, so none that could change a class is
+lost. Pages that share no more than a template fail that test, however many there are.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,11 @@ from scorehall.operators.components import connected_components
 from scorehall.operators.joins import join_hot_keys
 from scorehall.sources.scratch import materialize, materialize_result
 
+# Bounds are widened by this share, so that the order of a sum can't rule a link out.
+_ROUNDING = 1e-9
+# Crowded bands whose sizes differ by up to this factor are settled together.
+_CROWD_SPREAD = 16
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -146,17 +152,22 @@ def _sets_of(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _link(sets: DataFrame, matching: Matching) -> DataFrame:
     """The `doc_id` and `class_id` of every text that is linked to another."""
-    tiles = materialize(_deal_into_tiles(sets, matching.tile_size))
+    tiles = materialize(_deal_into_tiles(_with_centres(sets), ["centre"], matching.tile_size))
     with_centres = tiles.selectExpr("tile AS task", "explode(array(doc_id, centre)) AS doc_id")
     first_tasks = with_centres.distinct().withColumn("class_id", F.col("doc_id"))
-    classes = connected_components(_verify(first_tasks, sets, matching)).toDF("doc_id", "class_id")
+    classes = connected_components(_verify(first_tasks, sets, matching))
 
-    is_linked = F.col("class_id").isNotNull()
-    placed = tiles.join(classes, "doc_id", "left").withColumns(
-        {"tile": F.xxhash64("tile", is_linked), "class_id": F.coalesce("class_id", "doc_id")}
-    )
-    more_links = _verify(_unsettled_tasks(materialize(placed)), sets, matching)
-    return connected_components(more_links.union(classes)).toDF("doc_id", "class_id")
+    members = _unsettled(_with_classes(tiles, classes).withColumn("band", F.explode("bands")))
+    while smallest := members.agg(F.min("band_size")).first()[0]:
+        is_crowded = smallest > matching.tile_size
+        largest = smallest * _CROWD_SPREAD if is_crowded else matching.tile_size
+        due = members.where(F.col("band_size") <= largest)
+        tasks = _tile_pair_tasks(due, sets, matching) if is_crowded else _band_tasks(due, matching)
+        links = materialize(_verify(tasks, sets, matching))
+        if not links.isEmpty():
+            classes = connected_components(links.union(classes))
+        members = _unsettled(_with_classes(members.where(F.col("band_size") > largest), classes))
+    return classes.toDF("doc_id", "class_id")
 
 
 def _centrality() -> Column:
@@ -165,39 +176,105 @@ def _centrality() -> Column:
     return F.struct(share.alias("share"), F.bitwise_not("doc_id").alias("inverted_id"))
 
 
-def _deal_into_tiles(sets: DataFrame, tile_size: int) -> DataFrame:
-    """Give each text the most central text in its `bands` as `centre`, and a `tile` around that."""
-    texts = sets.select("doc_id", "bands", _centrality().alias("centrality"))
+def _with_centres(sets: DataFrame) -> DataFrame:
+    """The texts that share a band, each with the most central text in its `bands` as `centre`."""
+    texts = sets.select("doc_id", "bands", "shared", "total", _centrality().alias("centrality"))
     members = texts.select("doc_id", "centrality", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(
         F.max("centrality").alias("best"), F.count("*").alias("n")
     )
     offers = join_hot_keys(members, centres.where("n > 1"), ["band"]).groupBy("doc_id")
     centre = F.bitwise_not(F.max("best")["inverted_id"])
-    chosen = materialize(offers.agg(centre.alias("centre")).join(texts, "doc_id"))
-    sizes = chosen.groupBy("centre").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    tile = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-    return join_hot_keys(chosen, sizes, ["centre"]).withColumn("tile", tile).drop("n_tiles")
+    return materialize(offers.agg(centre.alias("centre")).join(texts, "doc_id"))
+
+
+def _deal_into_tiles(texts: DataFrame, key: list[str], tile_size: int) -> DataFrame:
+    """Give each text a `tile` among those with the same `key`."""
+    sizes = texts.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    tile = F.xxhash64(*key, F.pmod(F.xxhash64("doc_id"), "n_tiles"))
+    return join_hot_keys(texts, sizes, key).withColumn("tile", tile).drop("n_tiles")
+
 
+def _with_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Set each text's `class_id`. One that is linked to no other is a class of its own."""
+    placed = texts.join(classes.toDF("doc_id", "component"), "doc_id", "left")
+    return placed.withColumn("class_id", F.coalesce("component", "doc_id")).drop("component")
 
-def _unsettled_tasks(placed: DataFrame) -> DataFrame:
-    """The texts of each pair of tiles in which some band has members of different classes.
 
-    One of any two such members is outside the class of the band's most central text. So only the
-    tiles of those outsiders are paired with the others, and a settled group costs nothing.
+def _has_several(column: str) -> Column:
+    return F.min(column) < F.max(column)
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the bands that span several classes and tiles, with the `band_size`.
+
+    A member `is_outsider` unless it is in the class of the band's most central text.
     """
-    members = placed.select("tile", "class_id", "centrality", F.explode("bands").alias("band"))
-    main = members.groupBy("band").agg(
+    bands = members.groupBy("band").agg(
         F.max_by("class_id", "centrality").alias("main_class"),
-        (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
+        (_has_several("class_id") & _has_several("tile")).alias("is_open"),
+        F.count("*").alias("band_size"),
     )
-    mixed = join_hot_keys(members, main.where("is_mixed"), ["band"]).groupBy("band", "tile")
-    present = materialize(mixed.agg(F.expr("bool_or(class_id != main_class) AS has_outsider")))
-    outsiders = present.where("has_outsider").selectExpr("band", "tile AS other")
-    pair = F.array_distinct(F.sort_array(F.array("tile", "other"))).alias("pair")
-    pairs = join_hot_keys(present, outsiders, ["band"]).select(pair).distinct()
+    in_open = join_hot_keys(members.drop("band_size"), bands.where("is_open"), ["band"])
+    marked = in_open.withColumn("is_outsider", F.col("class_id") != F.col("main_class"))
+    return materialize(marked.drop("bands", "main_class", "is_open"))
+
+
+def _band_tasks(members: DataFrame, matching: Matching) -> DataFrame:
+    """A task per distinct set of texts that meet in a band. The caller bounds the bands' sizes."""
+    texts = F.sort_array(F.collect_list(F.struct("doc_id", "class_id"))).alias("texts")
+    bands = _within_reach(members, matching.threshold).groupBy("band")
+    meetings = bands.agg(texts, _has_several("class_id").alias("is_open")).where("is_open")
+    return meetings[["texts"]].distinct().selectExpr("xxhash64(texts) AS task", "inline(texts)")
+
+
+def _tile_pair_tasks(members: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:
+    """A task per pair of tiles in which a crowded band may link texts of different classes.
+
+    One of any two such texts is an outsider, and one is an anchor. So only tiles that hold both
+    between them are paired, and a settled group costs nothing.
+    """
+    members = materialize(_within_reach(_shared_across_classes(members, sets), matching.threshold))
+    texts = members.groupBy("doc_id", "class_id", "centre", "is_anchor")
+    texts = texts.agg(F.bool_or("is_outsider").alias("is_outsider"))
+    alike = ["centre", "is_anchor", "is_outsider"]
+    tiles = materialize(_deal_into_tiles(texts, alike, matching.tile_size))
+
+    seated = members.drop("tile").join(tiles.select("doc_id", "tile"), "doc_id")
+    seeking = seated.where("is_outsider").selectExpr("band", "NOT is_anchor AS as_anchor", "tile")
+    seeking = seeking.withColumnRenamed("tile", "other").distinct()
+    offered = seated.selectExpr("band", "explode(array(false, is_anchor)) AS as_anchor", "tile")
+    met = join_hot_keys(offered.distinct(), seeking, ["band", "as_anchor"])
+    pairs = met.selectExpr("array_distinct(sort_array(array(tile, other))) AS pair").distinct()
     tasks = pairs.select(F.xxhash64("pair").alias("task"), F.explode("pair").alias("tile"))
-    return join_hot_keys(tasks, placed, ["tile"]).select("task", "doc_id", "class_id")
+    return join_hot_keys(tasks, tiles, ["tile"]).select("task", "doc_id", "class_id")
+
+
+def _shared_across_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lower each member's `shared` weight to the shingles that a member of another class has."""
+    texts = sets.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    entries = F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight")
+    postings = texts.select("doc_id", "class_id", entries)
+    shingles = postings.groupBy("shingle").agg(_has_several("class_id").alias("is_crossing"))
+    crossing = join_hot_keys(postings, shingles.where("is_crossing"), ["shingle"], "left_semi")
+    weights = materialize(crossing.groupBy("doc_id").agg(F.sum("weight").alias("shared")))
+    return members.drop("shared").join(weights, "doc_id")
+
+
+def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
+    """The members whose weights allow a link in their band, and whether each `is_anchor`.
+
+    Linked texts have t / (1 + t) of their joint weight in common. So the weight that a text shares
+    limits how heavy a partner can be: its *reach*. An *anchor* reaches its own weight, as the
+    lighter of any two linked texts must.
+    """
+    total, reach = F.col("total"), F.col("reach")
+    joint_weight = F.col("shared") * (1 + 1 / threshold) * (1 + _ROUNDING)
+    is_anchor = total <= reach
+    members = members.withColumn("reach", joint_weight - total).withColumn("is_anchor", is_anchor)
+    anchors = members.where("is_anchor").groupBy("band")
+    limits = anchors.agg(F.min(total).alias("lightest"), F.max(reach).alias("furthest"))
+    return join_hot_keys(members, limits, ["band"]).where("lightest <= reach AND total <= furthest")
 
 
 def _verify(tasks: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scorehall.llm import frames
+from scorehall.llm import frames, minhash
 from scorehall.llm.minhash import Matching, drop_near_duplicates, near_duplicate_classes
 from scorehall.llm.queries import document_classes
 from scorehall.llm.weighted_sampling import weighted_samples
@@ -85,3 +85,38 @@ def test_odd_rows_and_long_texts_that_differ_only_late(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert near_duplicate_classes(docs_frame(spark, [])).collect() == []
+
+
+def test_work_stays_linear_for_pages_that_share_a_template_but_are_no_copies(spark, monkeypatch):
+    # Made-up pages: one long template and a part of their own. Every other page has a near copy.
+    n_pages, template = 3000, " ".join(f"menu{n}" for n in range(200))
+    pages = {
+        2 * page: " ".join([template, *(f"page{page}word{n}" for n in range(20))])
+        for page in range(n_pages)
+    }
+    twins = {doc_id + 1: f"{text} again" for doc_id, text in pages.items() if doc_id % 4 == 0}
+    docs = docs_frame(spark, [*pages.values(), *twins.values()], [*pages, *twins])
+
+    verify, n_sent = minhash._verify, []
+
+    def count_and_verify(tasks, *others):
+        n_sent.append(tasks.count())
+        assert sum(n_sent) < 3 * len(pages | twins)
+        return verify(tasks, *others)
+
+    monkeypatch.setattr(minhash, "_verify", count_and_verify)
+    classes = dict(rows_of(near_duplicate_classes(docs), "doc_id", "class_id"))
+    assert classes == {doc_id: doc_id - doc_id % 2 for doc_id in pages | twins}
+
+
+def test_bounds_lose_no_link_among_templated_pages_on_both_sides_of_the_threshold(spark):
+    # Made-up pages: most of one template, one of a few footers, and some words of their own.
+    rng, template = np.random.default_rng(2), prose(8, 200).split()
+    texts = [
+        f"{' '.join(template[cut:])} {prose(900 + n, n_own)} {prose(20 + footer, 6 * footer)}"
+        for n, (cut, n_own, footer) in enumerate(rng.integers(0, [60, 25, 8], (300, 3)).tolist())
+    ]
+    expected = expected_classes(texts)
+    assert 30 < sum(kept for _, _, kept in expected) < 270
+    found = near_duplicate_classes(docs_frame(spark, texts), Matching(tile_size=2))
+    assert rows_of(found) == expected
