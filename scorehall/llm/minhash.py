@@ -251,14 +251,35 @@ def _tile_pair_tasks(members: DataFrame, sets: DataFrame, matching: Matching) ->
 
 
 def _shared_across_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Lower each member's `shared` weight to the shingles that a member of another class has."""
+    """Lower each member's `shared` weight to what its whole class shares with the other members.
+
+    That is the weight of all the class's shingles less those that no other class has.
+    """
     texts = sets.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    entries = F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight")
-    postings = texts.select("doc_id", "class_id", entries)
-    shingles = postings.groupBy("shingle").agg(_has_several("class_id").alias("is_crossing"))
-    crossing = join_hot_keys(postings, shingles.where("is_crossing"), ["shingle"], "left_semi")
-    weights = materialize(crossing.groupBy("doc_id").agg(F.sum("weight").alias("shared")))
-    return members.drop("shared").join(weights, "doc_id")
+    held = _shingles_of_classes(texts.select("class_id", "shingles", "weights"))
+    owners = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("class_id", "weight"))
+    )
+    private = owners.where("n = 1").select("class_id", -F.col("weight"))
+    balance = held.select("class_id", "weight").union(private).groupBy("class_id")
+    crossing = materialize(balance.agg(F.sum("weight").alias("crossing")))
+    bounded = join_hot_keys(members, crossing, ["class_id"])
+    return bounded.withColumn("shared", F.least("shared", "crossing")).drop("crossing")
+
+
+def _shingles_of_classes(texts: DataFrame) -> DataFrame:
+    """Each `shingle` of each class with its greatest `weight`. Copies are merged batch by batch."""
+    key = ["class_id", "shingle"]
+
+    def merge(batches: Batches) -> Batches:
+        for batch in batches:
+            owners = batch["class_id"].take(batch["shingles"].value_parent_indices())
+            columns = [owners, batch["shingles"].flatten(), batch["weights"].flatten()]
+            postings = pa.table(columns, [*key, "weight"]).group_by(key, use_threads=False)
+            yield from postings.aggregate([("weight", "max")]).to_batches()
+
+    merged = map_batches(texts, merge, "class_id bigint, shingle bigint, weight_max float")
+    return merged.groupBy(key).agg(F.max("weight_max").alias("weight"))
 
 
 def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
