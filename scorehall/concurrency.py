@@ -16,6 +16,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     steps belong to the caller's job group and transaction, and no two may change the same table.
     """
     targets = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

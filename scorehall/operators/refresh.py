@@ -16,7 +16,6 @@ from scorehall.operators.schemes import with_scheme
 from scorehall.operators.scope import is_valid_request, of_known_users
 from scorehall.operators.scoring import mark_answers
 from scorehall.operators.sheets import is_first_cell, read_candidate_cells
-from scorehall.operators.versions import with_new_ids
 
 # Outcomes of a request.
 OK = "ok"
@@ -29,18 +28,22 @@ USER_NOT_FOUND = "user_not_found"
 def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
     """The result of `read_candidate_cells`, with each element placed among its item's versions.
 
-    Of the elements that name one item, the last in the newest sheet `is_latest`. `version_no` is
-    unique and higher for a later version. An element may name another sheet's subject, so sheets
-    are parsed where they are and only the versions of one item are brought together. Cells that
-    name no item stay with their sheet, so that no task gets all of a candidate's sheets.
+    Of the elements that name one item, the last in the newest sheet `is_latest`. An element may
+    name another sheet's subject, so sheets are parsed where they are and only the versions of one
+    item are brought together.
     """
-    names_no_item = F.col("subject_id").isNull() | F.col("item_no").isNull()
-    own_sheet = F.when(names_no_item, F.col("submission_id"))
-    cells = read_candidate_cells(latest_sheets).withColumn("own_sheet", own_sheet)
-    item, as_sent = [*keys.ANSWER, "own_sheet"], ["submission_id", "element_no"]
-    versions = Window.partitionBy(item).orderBy(as_sent)
-    cells = cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
-    return with_new_ids(cells, "version_no", 0, item, as_sent).drop("own_sheet")
+    return _with_latest(read_candidate_cells(latest_sheets))
+
+
+def read_numbered_cells(latest_sheets: DataFrame) -> DataFrame:
+    """The result of `read_versioned_cells`, with a `version_no` that rises with sheet and element.
+
+    Tasks take ranges of submission ids, so no candidate is too large for one. Each task numbers a
+    stretch of `PARTITION_BITS`, and gives the same numbers if it is run again.
+    """
+    sheets = latest_sheets.repartitionByRange("submission_id").sortWithinPartitions("submission_id")
+    cells = read_candidate_cells(sheets).withColumn("version_no", F.monotonically_increasing_id())
+    return _with_latest(cells)
 
 
 def score_incremental(
@@ -85,6 +88,14 @@ def rejected(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") != OK)
 
 
+def _with_latest(cells: DataFrame) -> DataFrame:
+    """Cells that name no item stay with their sheet, so no task gets all sheets of a candidate."""
+    names_no_item = F.col("subject_id").isNull() | F.col("item_no").isNull()
+    own_sheet = F.when(names_no_item, F.col("submission_id"))
+    versions = Window.partitionBy(*keys.ANSWER, own_sheet).orderBy("submission_id", "element_no")
+    return cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
+
+
 def _tally(marked_cells: DataFrame) -> DataFrame:
     """Per candidate and exam, all that the outcome and the total of any scheme depend on."""
     is_scored = F.col("is_latest") & F.col("marks").isNotNull()

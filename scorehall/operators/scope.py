@@ -37,8 +37,7 @@ class ExamScope:
         if not isinstance(exams, DataFrame):
             if len(exams) <= MAX_LISTED_IDS:
                 return cls(frozenset(exams))
-            given = pa.table({"exam_id": pa.array(list(exams), pa.int64())})
-            exams = SparkSession.active().createDataFrame(given)
+            exams = exam_table(SparkSession.active(), exams)
         if (few := rows_if_few(exams.select("exam_id"))) is not None:
             return cls(frozenset(exam.exam_id for exam in few))
         ids, exam_id = materialize(exams.select("exam_id")), F.col("exam_id")
@@ -71,6 +70,11 @@ class ExamScope:
 ExamIds = ExamScope | Collection[int | None]
 
 
+def exam_table(spark: SparkSession, exam_ids: Collection[int | None]) -> DataFrame:
+    """The ids as a table with the column `exam_id`."""
+    return spark.createDataFrame(pa.table({"exam_id": pa.array(list(exam_ids), pa.int64())}))
+
+
 def exam_ids_of(rows: DataFrame) -> ExamScope:
     """The exams that `rows` belong to."""
     return ExamScope.of(rows.select("exam_id").distinct())
@@ -102,15 +106,15 @@ def is_valid_request() -> Column:
     return (F.coalesce("exam_id", F.lit(0)) != 0) & (F.coalesce("user_id", F.lit(0)) != 0)
 
 
-def of_sittings(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def of_sittings(rows: DataFrame, requests: DataFrame, exams: ExamScope | None = None) -> DataFrame:
     """The rows of the (exam, user) pairs that valid `requests` name, however often they do.
 
-    If the exams or the users are few, their ids are also pushed into the scan. So one candidate's
-    refresh doesn't read everyone's sheets, nor the rush after one exam those of the whole season.
+    The requests' `exams`, which are looked up unless given, are pushed into the scan, and so are
+    the users if they are few. So one candidate's refresh doesn't read everyone's sheets, nor the
+    rush after one exam those of the whole season.
     """
     sittings = requests.where(is_valid_request()).select(keys.SITTING)
-    for column in keys.SITTING:
-        rows = narrow_scan(rows, sittings, column)
+    rows = narrow_scan((exams or exam_ids_of(sittings)).keep(rows), sittings, "user_id")
     return join_hot_keys(rows, sittings.distinct(), keys.SITTING, "left_semi")
 
 

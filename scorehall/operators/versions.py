@@ -5,6 +5,7 @@ Every selection here reduces each key on the map side, so a key saved millions o
 row per task into the shuffle.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from scorehall import keys
 from scorehall.functions.marking import verdict
 
-# The part of `monotonically_increasing_id` that counts the rows of one partition.
-_ROW_IN_PARTITION = 2**33 - 1
+# The last so many bits of `monotonically_increasing_id` count the rows of one partition.
+PARTITION_BITS = 33
+# Ids that differ in no more than their last so many bits form one of 256 stretches.
+_STRETCH_BITS = 56
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
@@ -78,8 +81,29 @@ def with_ids_as_read(rows: DataFrame, name: str, above: int) -> DataFrame:
     return rows.withColumn(name, _new_id(rows.rdd.getNumPartitions(), above))
 
 
+def with_ids_moved(
+    rows: DataFrame, name: str, above: int, stretch_bits: int = _STRETCH_BITS
+) -> DataFrame:
+    """Move the unique ids in column `name` to just above `above`, keeping their order.
+
+    No row is shuffled, and the same rows always get the same ids. Gaps between stretches of ids are
+    closed, such as the one between a source's ids and a store's. One row per stretch is collected.
+    """
+    stretch = F.shiftright(name, stretch_bits)
+    extents = sorted(rows.groupBy(stretch).agg(F.min(name), F.max(name)).collect())
+    moves = {}
+    for number, lowest, highest in extents:
+        moves[number] = {"lowest": lowest, "first": above + 1}
+        above += highest - lowest + 1
+    if above >= 2**63:
+        raise OverflowError(f"there are too few unused values of {name} left")
+    table = F.from_json(F.lit(json.dumps(moves)), "map<string, struct<lowest: long, first: long>>")
+    move = F.try_element_at(table.cast("map<long, struct<lowest: long, first: long>>"), stretch)
+    return rows.withColumn(name, F.col(name) - move["lowest"] + move["first"])
+
+
 def _new_id(n_partitions: int, above: int) -> Column:
-    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    turn = F.monotonically_increasing_id().bitwiseAND(2**PARTITION_BITS - 1)
     return turn * n_partitions + F.spark_partition_id() + (above + 1)
 
 

@@ -44,12 +44,12 @@ def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False)
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
         latest = latest_submissions(store.read(SUBMISSIONS, exam_ids))
-        parsed, highest_id = side_by_side(
-            store.spark, lambda: _parse(latest, lenient), lambda: store.highest_id(ANSWER_LOG)
+        parsed, ids_above = side_by_side(
+            store.spark, lambda: _parse(latest, lenient), lambda: store.reserve_ids(ANSWER_LOG)
         )
         report = materialize(_validate(parsed, exams, lenient))
         valid_ids = exam_ids_of(report.where(F.col("outcome") == sheets.OK))
-        answers = with_ids_as_read(_answers(parsed, lenient), "answer_id", highest_id)
+        answers = with_ids_as_read(_answers(parsed, lenient), "answer_id", ids_above)
         store.replace_exams(ANSWER_LOG, answers, valid_ids)
 
         report = _with_count(report, store.read(ANSWER_LOG, exam_ids), "stored_rows")

@@ -38,7 +38,8 @@ def load_submission_export(
         store.append(SUBMISSIONS, unseen.dropDuplicates(["submission_id"]))
 
         text = F.coalesce(UNFIT_RECORD, F.to_json(F.struct(*SUBMISSIONS.columns)))
-        store.upsert(UNFIT_RECORDS, records.where(~fits).withColumn("record", text), keys=records)
+        files = records.select("file").distinct()
+        store.upsert(UNFIT_RECORDS, records.where(~fits).withColumn("record", text), files)
 
 
 def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> DataFrame:

@@ -13,6 +13,7 @@ from scorehall.sources.tables import (
     CANDIDATES,
     COMPUTED_WEIGHTS,
     PROFILES,
+    QUESTIONS,
     REFRESH_REQUESTS,
     RESULT_TABLES,
     SOURCE_TABLES,
@@ -57,12 +58,18 @@ def purge_deleted_accounts(tables: Source, purged: ResultStore) -> DataFrame:
         counts = side_by_side(purged.spark, *(partial(purge, table) for table in PERSONAL_TABLES))
         purged.replace_all(PURGE_REPORT, reduce(DataFrame.union, counts))
         if isinstance(tables, ResultStore):
-            for table in {*SOURCE_TABLES, COMPUTED_WEIGHTS}.difference(PERSONAL_TABLES):
-                if tables.paths(table):
-                    purged.replace_all(table, tables.read(table))
+            _carry_over(tables, purged)
     return purged.read(PURGE_REPORT)
 
 
+def _carry_over(old: ResultStore, purged: ResultStore) -> None:
+    """Copy the other tables that the old store holds, with given and computed weights apart."""
+    for table in {*SOURCE_TABLES, COMPUTED_WEIGHTS}.difference(PERSONAL_TABLES):
+        if old.paths(table):
+            rows = old.given_questions() if table is QUESTIONS else old.read(table)
+            purged.replace_all(table, rows)
+
+
 def _per_sitting(rows: DataFrame) -> DataFrame:
     """The `count` of each exam and user, so that one busy user brings few rows into a join."""
     exam = "exam_id" if "exam_id" in rows.columns else "CAST(NULL AS bigint) AS exam_id"

@@ -9,9 +9,9 @@ from scorehall import keys, rules
 from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
-from scorehall.operators.scope import ExamIds, exam_ids_of, of_known_users, of_sittings, pin_exams
+from scorehall.operators.scope import ExamScope, exam_ids_of, of_known_users, of_sittings, pin_exams
 from scorehall.operators.sheets import faults_in
-from scorehall.operators.versions import latest_submissions
+from scorehall.operators.versions import PARTITION_BITS, latest_submissions, with_ids_moved
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
@@ -38,6 +38,13 @@ REFRESH_REPORT = Table(
         "rank_no": "bigint",
     },
 )
+# How each pair's most recent refresh ended, whichever job or stream ran it.
+LAST_OUTCOMES = Table(
+    "last_outcomes",
+    {"exam_id": "bigint", "user_id": "bigint", "outcome": "string"},
+    key=keys.SITTING,
+    by_user=True,
+)
 REJECTED_REFRESHES = Table(
     "rejected_refreshes",
     {
@@ -60,11 +67,13 @@ class Assessment:
         sheets: The latest sheets of the requesting candidates.
         cells: The parsed elements of those sheets.
         results: Per requested exam and user: `scheme`, `outcome`, `track` and `total`.
+        exam_ids: The requested exams.
     """
 
     sheets: DataFrame
     cells: DataFrame
     results: DataFrame
+    exam_ids: ExamScope
 
     @property
     def scores(self) -> DataFrame:
@@ -94,9 +103,10 @@ def assess_requests(
     if sheets is None:
         sheets = _requested_sheets(tables, requests, exam_ids)
     sheets = materialize(sheets)
-    cells = refresh.read_versioned_cells(sheets).drop("n_blank", "saved_at", "payload_kind")
+    cells = refresh.read_numbered_cells(sheets).drop("n_blank", "saved_at", "payload_kind")
     cells = materialize(cells)
-    return Assessment(sheets, cells, materialize(_score(tables, requests, cells, exams, exam_ids)))
+    results = materialize(_score(tables, requests, cells, exams, exam_ids))
+    return Assessment(sheets, cells, results, exam_ids)
 
 
 def refresh_candidates(
@@ -119,9 +129,10 @@ def apply_assessment(store: ResultStore, assessment: Assessment, exam_year: int)
     with store.transaction():
         rankings, *_ = side_by_side(
             store.spark,
-            lambda: upsert_rankings(store, assessment.scores, exam_year),
+            lambda: upsert_rankings(store, assessment.scores, exam_year, assessment.exam_ids),
             lambda: upsert_answers(store, assessment),
             lambda: store.upsert(REVIEW_SUBMISSIONS, sheets, assessment.scores),
+            lambda: store.upsert(LAST_OUTCOMES, assessment.results),
             lambda: log_rejections(store, assessment),
         )
     return rankings
@@ -129,10 +140,11 @@ def apply_assessment(store: ResultStore, assessment: Assessment, exam_year: int)
 
 def upsert_answers(store: ResultStore, assessment: Assessment) -> None:
     """Replace the accepted candidates' stored and review answers by every element they sent."""
-    elements = assessment.of_accepted(assessment.cells.dropna(subset="element_no"))
+    numbered = with_ids_moved(assessment.cells, "version_no", 0, PARTITION_BITS)
+    elements = assessment.of_accepted(numbered.dropna(subset="element_no"))
 
     def upsert(table: Table) -> None:
-        new_id = F.col("version_no") + store.highest_id(table)
+        new_id = F.col("version_no") + store.reserve_ids(table)
         store.upsert(table, elements.withColumn(table.id_column, new_id), assessment.scores)
 
     with store.transaction():
@@ -140,10 +152,13 @@ def upsert_answers(store: ResultStore, assessment: Assessment) -> None:
 
 
 def upsert_rankings(
-    store: ResultStore, scores: DataFrame, exam_year: int = rules.EXAM_YEAR
+    store: ResultStore,
+    scores: DataFrame,
+    exam_year: int = rules.EXAM_YEAR,
+    exam_ids: ExamScope | None = None,
 ) -> DataFrame:
     """Store and return a ranking row for each materialized score. Other ranks aren't corrected."""
-    exam_ids = exam_ids_of(scores)
+    exam_ids = exam_ids or exam_ids_of(scores)
     with store.transaction():
         ranked = rank_refreshed(scores, store.read(RANKINGS, exam_ids))
         accounts = (of_known_users(store.read(table), scores) for table in (CANDIDATES, PROFILES))
@@ -159,12 +174,12 @@ def log_rejections(store: ResultStore, assessment: Assessment) -> None:
     store.upsert(REJECTED_REFRESHES, entries, assessment.results)
 
 
-def _requested_sheets(tables: Source, requests: DataFrame, exam_ids: ExamIds) -> DataFrame:
-    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), requests))
+def _requested_sheets(tables: Source, requests: DataFrame, exam_ids: ExamScope) -> DataFrame:
+    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), requests, exam_ids))
 
 
 def _score(
-    tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame, exam_ids: ExamIds
+    tables: Source, requests: DataFrame, cells: DataFrame, exams: DataFrame, exam_ids: ExamScope
 ) -> DataFrame:
     exams, _ = pin_exams(exams)
     lookups = tables.read(QUESTIONS, exam_ids), tables.read(SUBJECTS), tables.read(CANDIDATES)

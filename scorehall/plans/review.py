@@ -10,6 +10,7 @@ from scorehall.operators.versions import (
     latest_answers,
     latest_submissions,
     to_known_questions,
+    with_ids_moved,
     with_new_ids,
 )
 from scorehall.sources.delivery import Destination
@@ -43,7 +44,7 @@ def snapshot_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     """Replace the exams' review answers with each candidate's latest answers."""
     with store.transaction():
         latest = latest_answers(store.read(ANSWER_LOG, exam_ids))
-        rows = with_new_ids(latest, "review_id", store.highest_id(REVIEW_ANSWERS), keys.ANSWER)
+        rows = with_new_ids(latest, "review_id", store.reserve_ids(REVIEW_ANSWERS), keys.ANSWER)
         store.replace_exams(REVIEW_ANSWERS, rows, exam_ids)
 
 
@@ -69,10 +70,9 @@ def append_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     The new review ids are the answer ids moved above all old ones, so versions keep their order.
     """
     with store.transaction():
-        answers = store.read(ANSWER_LOG, exam_ids)
-        lowest = answers.agg(F.min("answer_id")).scalar()
-        review_id = F.col("answer_id") - lowest + (store.highest_id(REVIEW_ANSWERS) + 1)
-        store.append(REVIEW_ANSWERS, answers.withColumn("review_id", review_id))
+        answers = store.read(ANSWER_LOG, exam_ids).withColumnRenamed("answer_id", "review_id")
+        rows = with_ids_moved(answers, "review_id", store.reserve_ids(REVIEW_ANSWERS))
+        store.append(REVIEW_ANSWERS, rows)
 
 
 def delete_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:

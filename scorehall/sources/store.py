@@ -3,9 +3,13 @@
 Overwriting Parquet in place is unsafe: a job that stops half way leaves an exam without rows. So
 jobs write only what they change, to new folders, and finish by publishing a small manifest:
 
-    <root>/<table>/rows/write=<n>/exam_bucket=<b>/   new rows, as ordinary Spark output
-    <root>/<table>/replaced/write=<n>/               keys whose older rows they replace
-    <root>/manifests/<n>.json                        the highest number is the current state
+    <root>/<table>/rows/write=<n>/             new rows, as ordinary Spark output
+    <root>/<table>/replaced_exams/write=<n>/   exams whose older rows they replace
+    <root>/<table>/replaced_keys/write=<n>/    keys whose older rows they replace
+    <root>/manifests/<n>.json                  the highest number is the current state
+
+An exam or key that was replaced or deleted belongs to the store from then on: rows that the source
+gains for it later don't show. Everything else keeps following the source.
 
 Nothing here deletes or overwrites a file, so readers are never disturbed by a running job.
 """
@@ -17,46 +21,57 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorehall.concurrency import side_by_side
 from scorehall.keys import QUESTION
 from scorehall.operators.joins import join_null_safe
-from scorehall.operators.scope import ExamIds, ExamScope
-from scorehall.sources.files import Folder, partition_name
+from scorehall.operators.scope import ExamIds, ExamScope, exam_ids_of, exam_table, is_among
+from scorehall.sources import layouts
+from scorehall.sources.files import Folder
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import job_scratch, materialize
 from scorehall.sources.tables import COMPUTED_WEIGHTS, QUESTIONS, SOURCE_TABLES, Table
 
-# Exam ids rise with time, so this many exams in a row each have a folder to themselves.
-EXAM_BUCKETS = 128
 # Beyond this many changes of a table, the recent ones are merged so that reading stays cheap.
 MAX_CHANGES = 16
 
+_ROWS, _EXAMS, _KEYS = _PARTS = ("rows", "replaced_exams", "replaced_keys")
+_LARGEST_ID = 2**63 - 1
+_STILL_GIVEN = "weight <=> given_weight"
+
 
 @dataclass
 class _Change:
-    """A write's folders and their size, and the exams or stored keys whose older rows it hides."""
+    """A write's folders for each part, and their size.
+
+    A few replaced exams are named in `exam_ids` instead of a table, so that scans can skip them.
+    """
 
     write: str
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     n_bytes: int = 0
     exam_ids: list[int | None] = field(default_factory=list)
-    has_keys: bool = False
 
 
 @dataclass
 class _Entry:
-    """A table's changes, oldest first, and its highest id among the first `ids_seen` writes."""
+    """A table's changes, oldest first, and what is known about its ids.
+
+    No id in the first `ids_seen` writes exceeds `highest_id`. The ids above `source_id_limit` are
+    reserved for the store's own rows.
+    """
 
     writes: int = 0
     changes: list[_Change] = field(default_factory=list)
     hides_source: bool = False
-    highest_id: int | None = None
+    highest_id: int = 0
     ids_seen: int = 0
+    source_id_limit: int | None = None
 
 
 @dataclass
@@ -69,7 +84,7 @@ class _Manifest:
 
 
 class ResultStore(Source):
-    """Changes stored under `root`, laid over a source that is never changed.
+    """Changes stored under `root`, laid over a source that may grow but is never written to.
 
     Whatever no job has replaced is still read from the source, so a change costs only its own rows.
     One job may write at a time; of two that overlap, the one that finishes second fails.
@@ -122,11 +137,15 @@ class ResultStore(Source):
         """The rows that arrive in the source."""
         return self.source.stream(table)
 
+    def read_user_buckets(self, table: Table, buckets: Collection[int]) -> DataFrame:
+        """The rows of these buckets of a table that is laid out by user. No others are read."""
+        return self._apply(table, self._entry(table).changes, buckets=sorted(buckets))
+
     def paths(self, table: Table, exam_ids: ExamIds | None = None) -> list[str]:
         """The folders of the table's changes. Only after `compact` are they exactly the table."""
-        folders = [name for change in self._entry(table).changes for name in change.folders]
-        chosen = _folders_of(table, folders, None if exam_ids is None else ExamScope.of(exam_ids))
-        return [self.root.child(f"{table.name}/rows/{folder}") for folder in chosen]
+        exams = None if exam_ids is None else ExamScope.of(exam_ids)
+        folders = _folders(table, _ROWS, self._entry(table).changes, exams)
+        return [self.root.child(f"{table.name}/{_ROWS}/{folder}") for folder in folders]
 
     def unused_paths(self, versions_kept: int = 2) -> list[str]:
         """The folders that none of the last `versions_kept` states needs, for a retention policy.
@@ -141,20 +160,44 @@ class ResultStore(Source):
         return [
             self.root.child(f"{name}/{part}/{write}")
             for name, current in newest.tables.items()
-            for part in ("rows", "replaced")
+            for part in _PARTS
             for write in self.root.names(f"{name}/{part}")
             if write not in used and write < _write_prefix(current.writes + 1)
         ]
 
     def highest_id(self, table: Table) -> int:
-        """A number that no id in the table exceeds. Only rows new since the last call are read."""
-        entry = self._entry(table)
+        """A number that no id in the table exceeds, however much the source has grown.
+
+        Row groups without an id above the last call's are skipped.
+        """
+        entry, id_value = self._entry(table), F.col(table.id_column)
         unseen = [one for one in entry.changes if one.write > _write_prefix(entry.ids_seen + 1)]
-        rows = self.read(table) if entry.highest_id is None else self._apply(table, unseen)
-        highest = rows.agg(F.max(table.id_column)).first()[0]
-        entry.highest_id, entry.ids_seen = max(entry.highest_id or 0, highest or 0), entry.writes
+        ids = self._scan(table, _ROWS, unseen).select(id_value, F.lit(False).alias("in_source"))
+        if self._has_source(table):
+            known = min(entry.highest_id, entry.source_id_limit or _LARGEST_ID)
+            gained = self.source.read(table).where(id_value > known)
+            ids = ids.union(gained.select(id_value, F.lit(True)))
+        found = ids.agg(F.max(id_value), F.max(F.when(F.col("in_source"), id_value))).first()
+        highest, in_source = (value or 0 for value in found)
+        if in_source > (entry.source_id_limit or _LARGEST_ID):
+            raise ValueError(
+                f"{table.name} of the source has reached {table.id_column} {in_source}, but ids"
+                f" above {entry.source_id_limit} belong to {self.root.path}; start a new store"
+            )
+        entry.highest_id, entry.ids_seen = max(entry.highest_id, highest), entry.writes
         return entry.highest_id
 
+    def reserve_ids(self, table: Table) -> int:
+        """The number above which the open transaction may give ids to the table's new rows.
+
+        The source goes on numbering its own rows. So the first call splits the unused ids in half,
+        and leaves the lower half to the source. One that leaps into the upper half is refused.
+        """
+        entry, highest = self._entry(table), self.highest_id(table)
+        if self._has_source(table) and entry.source_id_limit is None:
+            entry.source_id_limit = (highest + _LARGEST_ID) // 2
+        return max(highest, entry.source_id_limit or 0)
+
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         with self.transaction():
@@ -175,7 +218,7 @@ class ResultStore(Source):
         self._record(table, None, exam_ids)
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Replace all rows of `keys`, by default the keys of `rows`, with `rows`."""
+        """Replace all rows of the distinct `keys`, by default those of `rows`, with `rows`."""
         self._record(table, rows, keys=(rows if keys is None else keys).select(*table.key))
 
     def replace_weights(self, weights: DataFrame, exam_ids: ExamIds) -> None:
@@ -186,10 +229,18 @@ class ResultStore(Source):
         given = self.given_questions(exam_ids).withColumnRenamed("weight", "given_weight")
         self.replace_exams(COMPUTED_WEIGHTS, weights.join(given, QUESTION), exam_ids)
 
-    def given_questions(self, exam_ids: ExamIds) -> DataFrame:
-        """The exams' questions without any computed weight."""
-        exams = ExamScope.of(exam_ids)
-        return exams.keep(self._current(QUESTIONS, exams))
+    def given_questions(self, exam_ids: ExamIds | None = None) -> DataFrame:
+        """All questions, or those of the exams, without any computed weight."""
+        exams = None if exam_ids is None else ExamScope.of(exam_ids)
+        questions = self._current(QUESTIONS, exams)
+        return questions if exams is None else exams.keep(questions)
+
+    def computed_weights(self, exam_ids: ExamIds) -> DataFrame:
+        """The exams' computed weights that no weight given since then has overruled."""
+        computed = self.read(COMPUTED_WEIGHTS, exam_ids).withColumnRenamed("weight", "computed")
+        given = self.given_questions(exam_ids)
+        in_force = join_null_safe(computed, given, QUESTION, "left_semi", _STILL_GIVEN)
+        return in_force.select(*QUESTION, F.col("computed").alias("weight"))
 
     def compact(self, table: Table) -> None:
         """Rewrite a changed table whole, so that its folders hold exactly its current rows."""
@@ -216,26 +267,31 @@ class ResultStore(Source):
         changes: Sequence[_Change],
         exams: ExamScope | None = None,
         on_source: bool = False,
+        buckets: Sequence[int] | None = None,
     ) -> DataFrame:
         """The rows of the changes, and of the source below them, that no later change hides."""
-        hidden, folders_by_hidden, parts = frozenset(), defaultdict(list), []
+        hidden, changes_by_hidden, layers = frozenset(), defaultdict(list), []
         for change in reversed(changes):
-            folders_by_hidden[hidden] += _folders_of(table, change.folders, exams)
+            changes_by_hidden[hidden].append(change)
             hidden = hidden.union(change.exam_ids)
-            exams = exams and exams.without(hidden)
-        for replaced, folders in folders_by_hidden.items():
-            if folders:
-                parts.append(_without_exams(self._scan(table, "rows", folders), replaced))
-        if on_source and not (hidden and exams and exams.listed == frozenset()):
-            unchanged = _without_exams(self.source.read(table, exams), hidden)
-            parts.append(unchanged.withColumn("write", F.lit("")))
-        if not parts:
+        for replaced, some in changes_by_hidden.items():
+            wanted = exams and exams.without(replaced)
+            if _folders(table, _ROWS, some, wanted, buckets):
+                written = self._scan(table, _ROWS, some, wanted, buckets)
+                layers.append(_without_exams(written, replaced))
+        wanted = exams and exams.without(hidden)
+        if on_source and not (hidden and wanted and wanted.listed == frozenset()):
+            unchanged = _without_exams(self.source.read(table, wanted), hidden)
+            layers.append(unchanged.withColumn("write", F.lit("")))
+        if not layers:
             return table.empty(self.spark)
 
-        rows = reduce(DataFrame.unionByName, parts)
-        if keyed := [change.write for change in changes if change.has_keys]:
-            keys = self._scan(table, "replaced", keyed).selectExpr(*table.key, "write AS newer")
-            rows = join_null_safe(rows, keys, table.key, "left_anti", "write < newer")
+        rows = reduce(DataFrame.unionByName, layers)
+        for part in (_EXAMS, _KEYS):
+            if _folders(table, part, changes, buckets=buckets):
+                keys = self._scan(table, part, changes, buckets=buckets)
+                key, keys = keys.columns[:-1], keys.withColumnRenamed("write", "newer")
+                rows = join_null_safe(rows, keys, key, "left_anti", "write < newer")
         return rows.select(table.columns)
 
     def _record(
@@ -245,24 +301,21 @@ class ResultStore(Source):
         exam_ids: ExamIds = (),
         keys: DataFrame | None = None,
     ) -> None:
-        """Add a change. Exams too many to be named in the manifest are hidden by their keys."""
+        """Add a change. It needn't say what it replaces if nothing lies below it."""
         with self.transaction():
             entry, exams = self._entry(table), ExamScope.of(exam_ids)
             entry.writes += 1
             entry.hides_source = not self._has_source(table)
             change = _Change(f"{_write_prefix(entry.writes)}-{uuid.uuid4().hex[:12]}")
+            parts = {_ROWS: rows}
             if entry.changes or not entry.hides_source:
                 change.exam_ids = list(exams.listed or ())
-                if exams.listed is None:
-                    theirs = self.read(table, exams).select(*table.key)
-                    keys = theirs if keys is None else keys.union(theirs)
-                if keys is not None:
-                    folder = f"{table.name}/replaced/{change.write}"
-                    keys.distinct().write.parquet(self.root.child(folder))
-                    change.has_keys, change.n_bytes = True, self.root.size(folder)
-            if rows is not None:
-                change.folders = self._write_rows(table, rows, change.write)
-                change.n_bytes += self.root.size(f"{table.name}/rows/{change.write}")
+                parts |= {_EXAMS: exams.rows, _KEYS: keys}
+            parts = {part: content for part, content in parts.items() if content is not None}
+            write = partial(self._write_rows, table, change.write)
+            written = side_by_side(self.spark, *(partial(write, *part) for part in parts.items()))
+            change.folders = dict(zip(parts, written))
+            change.n_bytes = sum(self.root.size(f"{table.name}/{p}/{change.write}") for p in parts)
             entry.changes.append(change)
             if len(entry.changes) > MAX_CHANGES:
                 self._merge_recent(table, entry)
@@ -273,10 +326,11 @@ class ResultStore(Source):
         outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
         first = min([*outgrown, len(sizes) - 2])
         entry.changes, recent = entry.changes[:first], entry.changes[first:]
-        keyed = [change.write for change in recent if change.has_keys]
-        keys = self._scan(table, "replaced", keyed).select(*table.key) if keyed else None
-        exam_ids = {exam_id for change in recent for exam_id in change.exam_ids}
-        self._record(table, self._apply(table, recent), exam_ids, keys)
+        named = exam_table(self.spark, {exam for change in recent for exam in change.exam_ids})
+        exams = exam_ids_of(named.union(self._scan(table, _EXAMS, recent).drop("write")))
+        has_keys = _folders(table, _KEYS, recent)
+        keys = self._scan(table, _KEYS, recent).drop("write").distinct() if has_keys else None
+        self._record(table, self._apply(table, recent), exams, keys)
 
     def _entry(self, table: Table) -> _Entry:
         return self._manifest().tables.setdefault(table.name, _Entry())
@@ -298,23 +352,31 @@ class ResultStore(Source):
             manifest.tables[name] = _Entry(changes=changes, **entry)
         return manifest
 
-    def _write_rows(self, table: Table, rows: DataFrame, write: str) -> list[str]:
-        """Write rows into new folders and name them. Rebalancing splits a large exam over tasks."""
-        folder, rows = f"{table.name}/rows/{write}", table.conform(rows)
-        if not table.by_exam:
-            rows.hint("rebalance").write.parquet(self.root.child(folder))
-            return [write]
-        rows = rows.withColumn("exam_bucket", F.pmod("exam_id", F.lit(EXAM_BUCKETS)))
-        rows = rows.hint("rebalance", "exam_bucket")
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions("exam_bucket", "exam_id", *table.sorted_by)
-        rows.write.parquet(self.root.child(folder), partitionBy="exam_bucket")
-        return [f"{write}/{bucket}" for bucket in self.root.names(folder)]
-
-    def _scan(self, table: Table, part: str, folders: list[str]) -> DataFrame:
-        base = self.root.child(f"{table.name}/{part}")
-        reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("exam_bucket")
+    def _write_rows(self, table: Table, write: str, part: str, rows: DataFrame) -> list[str]:
+        """Write one part of a change, and name its folders."""
+        folder, held = f"{table.name}/{part}/{write}", _held_by(table, part)
+        layouts.write_rows(held, rows, self.root.child(folder))
+        if held.by_exam or held.by_user:
+            return [f"{write}/{bucket}" for bucket in self.root.names(folder)]
+        return [write]
+
+    def _scan(
+        self,
+        table: Table,
+        part: str,
+        changes: Sequence[_Change],
+        exams: ExamScope | None = None,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """All that the changes wrote to one part, each row with its `write`."""
+        base, held = self.root.child(f"{table.name}/{part}"), _held_by(table, part)
+        if not (folders := _folders(table, part, changes, exams, buckets)):
+            return held.empty(self.spark).withColumn("write", F.lit(""))
+        reader = self.spark.read.schema(f"{held.schema}, user_bucket int, write string")
+        rows = reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+        if held.by_user and buckets is not None:
+            rows = rows.where(is_among("user_bucket", buckets))
+        return rows.selectExpr(*held.columns, "write")
 
 
 def _manifest_name(number: int) -> str:
@@ -325,12 +387,24 @@ def _write_prefix(number: int) -> str:
     return f"write={number:012d}"
 
 
-def _folders_of(table: Table, folders: list[str], exams: ExamScope | None) -> list[str]:
-    """The folders that can hold rows of the exams."""
-    if not table.by_exam or exams is None or exams.listed is None:
-        return folders
-    wanted = {partition_name("exam_bucket", exam and exam % EXAM_BUCKETS) for exam in exams.listed}
-    return [folder for folder in folders if folder.partition("/")[2] in wanted]
+def _held_by(table: Table, part: str) -> Table:
+    """The columns and layout of one part of the table's changes."""
+    if part == _EXAMS:
+        return Table(part, {"exam_id": "bigint"})
+    if part == _KEYS:
+        return Table(part, {name: table.types[name] for name in table.key}, by_user=table.by_user)
+    return table
+
+
+def _folders(
+    table: Table,
+    part: str,
+    changes: Sequence[_Change],
+    exams: ExamScope | None = None,
+    buckets: Sequence[int] | None = None,
+) -> list[str]:
+    folders = [name for change in changes for name in change.folders.get(part, ())]
+    return folders and layouts.folders_holding(_held_by(table, part), folders, exams, buckets)
 
 
 def _without_exams(rows: DataFrame, exam_ids: Collection[int | None]) -> DataFrame:
@@ -339,5 +413,5 @@ def _without_exams(rows: DataFrame, exam_ids: Collection[int | None]) -> DataFra
 
 def _with_weights(questions: DataFrame, computed: DataFrame) -> DataFrame:
     computed = computed.withColumnRenamed("weight", "computed")
-    joined = join_null_safe(questions, computed, QUESTION, "left", "weight <=> given_weight")
+    joined = join_null_safe(questions, computed, QUESTION, "left", _STILL_GIVEN)
     return QUESTIONS.conform(joined.withColumn("weight", F.coalesce("computed", "weight")))

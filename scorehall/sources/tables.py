@@ -18,6 +18,7 @@ class Table:
         id_column: A column of unique ids in which later rows have higher values.
         key: The columns by which an upsert replaces rows.
         by_exam: Whether exams are kept in separate folders, so that one can be read alone.
+        by_user: Whether users are kept in separate folders instead, for looking up a few of them.
         sorted_by: The order of an exam's rows inside each file.
     """
 
@@ -26,6 +27,7 @@ class Table:
     id_column: str | None = None
     key: Sequence[str] = ("exam_id",)
     by_exam: bool = False
+    by_user: bool = False
     sorted_by: Sequence[str] = ()
 
     @property

@@ -15,15 +15,13 @@ from scorehall.operators.scope import exam_ids_of, is_valid_request, of_known_us
 from scorehall.operators.scoring import score_by_counters
 from scorehall.operators.versions import latest_submissions
 from scorehall.plans import refresh
+from scorehall.plans.refresh import LAST_OUTCOMES
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import CANDIDATES, RANKINGS, REFRESH_REQUESTS, SHEET_TYPES, Table
 from scorehall.streaming.runner import newer_than_stored, start_stream, state_table, stored_for
 
 LATEST_SHEETS = state_table("latest_sheets", SHEET_TYPES, id_column="submission_id", key=keys.SHEET)
-LAST_OUTCOMES = state_table(
-    "last_outcomes", {"exam_id": "bigint", "user_id": "bigint", "outcome": "string"}, keys.SITTING
-)
 SERVED_REQUESTS = state_table(
     "served_requests",
     {
@@ -84,7 +82,6 @@ def refresh_on_save(
         sheets = stored_for(store, LATEST_SHEETS, sittings)
         assessment = refresh.assess_requests(store, sittings, exams, sheets)
         refresh.apply_assessment(store, assessment, exam_year)
-        store.upsert(LAST_OUTCOMES, assessment.results)
 
     return start_stream(store, "refresh_on_save", saves, apply_batch, interval)
 
@@ -146,7 +143,7 @@ def track_top_candidates(
         store.upsert(SHEET_COUNTERS, changed)
         sittings = changed.select(keys.SITTING)
         totals = score_by_counters(stored_for(store, SHEET_COUNTERS, sittings), exams)
-        store.upsert(LIVE_TOTALS, totals, sittings)
+        store.upsert(LIVE_TOTALS, totals, sittings.distinct())
 
         exam_ids, candidates = exam_ids_of(changed), store.read(CANDIDATES)
         field = of_known_users(store.read(LIVE_TOTALS, exam_ids), candidates)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorehall.operators.joins import join_null_safe
-from scorehall.operators.scope import exam_ids_of, narrow_scan
+from scorehall.sources.layouts import user_bucket
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import Table
@@ -22,7 +22,7 @@ def state_table(
     name: str, types: Mapping[str, str], key: Sequence[str], id_column: str | None = None
 ) -> Table:
     """A stream's own table, laid out so that a few candidates' rows can be found in it."""
-    return Table(name, types, id_column, key, by_exam=True, sorted_by=["user_id"])
+    return Table(name, types, id_column, key, by_user=True)
 
 
 def start_stream(
@@ -69,12 +69,16 @@ def start_stream(
 def stored_for(store: ResultStore, table: Table, keys: DataFrame) -> DataFrame:
     """The rows of a `state_table` that match a row of `keys` in all its columns.
 
-    Only the folders of the touched exams are scanned. Their files are sorted by user, so for a
-    small batch most row groups are skipped, and the stored rows aren't shuffled.
+    Only the buckets of these users are read, within the range of these exams. So the cost follows
+    the size of a batch, and not that of the exams it touches.
     """
     if not store.paths(table):
         return table.empty(store.spark)
-    stored = narrow_scan(store.read(table, exam_ids_of(keys)), keys, "user_id")
+    exam = F.col("exam_id")
+    extent = F.collect_set(user_bucket()), F.min(exam), F.max(exam), F.count_if(exam.isNull()) > 0
+    buckets, first_exam, last_exam, has_null_exam = keys.agg(*extent).first()
+    in_range = exam.between(first_exam, last_exam) | (exam.isNull() & has_null_exam)
+    stored = store.read_user_buckets(table, buckets).where(in_range)
     return join_null_safe(stored, keys, keys.columns, "left_semi")
 
 

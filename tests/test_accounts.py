@@ -7,9 +7,9 @@ import pytest
 
 from scorehall.analysis.practice import recommend_practice_questions
 from scorehall.analysis.schools import resolve_institutions
-from scorehall.plans import purge
+from scorehall.plans import process, purge
 from scorehall.sources.store import ResultStore
-from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, PROFILES, QUESTIONS, RANKINGS
+from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, EXAMS, PROFILES, QUESTIONS, RANKINGS
 from tests.builders import frame, new_store
 from tests.comparison import rows_of
 
@@ -66,3 +66,14 @@ def test_no_file_of_a_purged_store_holds_a_deleted_account(spark, tmp_path):
     assert set(rows_of(purge.purge_deleted_accounts(purged, again), "rows_removed")) == {(0,)}
     with pytest.raises(ValueError, match="new store"):
         purge.purge_deleted_accounts(old, old)
+
+
+def test_purge_keeps_given_and_computed_weights_apart(spark, tmp_path):
+    old = new_store(spark, tmp_path, {EXAMS: [(1,)]})
+    old.replace_all(QUESTIONS, frame(spark, QUESTIONS, [(1, 1, 1, "A", 3.0), (1, 1, 2, "B")]))
+    process.update_question_weights(old, old.read(EXAMS))
+    purged = ResultStore(str(tmp_path / "purged"), old.source)
+    purge.purge_deleted_accounts(old, purged)
+    assert rows_of(purged.read(QUESTIONS), "weight") == [(4.875,), (4.875,)]
+    process.reset_weights(purged, [1])
+    assert rows_of(purged.read(QUESTIONS), "item_no", "weight") == [(1, 3.0), (2, None)]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorehall.operators import scope
+from scorehall.sources import layouts
 from scorehall.sources import store as store_module
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, RANKINGS, Table
-from tests.builders import frame, new_store, reopen
+from tests.builders import frame, new_store, reopen, write_file
 from tests.comparison import rows_of
 
 TYPES = {"exam_id": "bigint", "user_id": "bigint", "value": "string"}
@@ -26,35 +27,67 @@ def sittings(store):
     return rows_of(store.read(RANKINGS), "exam_id", "user_id")
 
 
-@pytest.mark.parametrize(("by_exam", "n_listed"), [(True, 500), (False, 500), (True, 1)])
+def grow(store, table, rows):
+    write_file(Path(store.source.path), table, rows)
+
+
+@pytest.mark.parametrize(
+    ("table", "n_listed"),
+    [
+        (RANKINGS, 500),
+        (RANKINGS, 2),
+        (RANKINGS, 0),
+        (Table("plain", TYPES, key=["exam_id", "user_id"]), 500),
+        (Table("by_user", TYPES, key=["exam_id", "user_id"], by_user=True), 1),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
 def test_random_changes_equal_the_same_changes_to_a_list(
-    spark, store, monkeypatch, by_exam, n_listed
+    spark, store, monkeypatch, table, n_listed
 ):
     monkeypatch.setattr(store_module, "MAX_CHANGES", 3)
-    monkeypatch.setattr(store_module, "EXAM_BUCKETS", 5)
+    monkeypatch.setattr(layouts, "EXAM_BUCKETS", 5)
+    monkeypatch.setattr(layouts, "_ROWS_PER_USER_FOLDER", 3)
     monkeypatch.setattr(scope, "MAX_LISTED_IDS", n_listed)
-    table = RANKINGS if by_exam else Table("values", TYPES, key=["exam_id", "user_id"])
     rng, expected = random.Random(5), list(SOURCE_ROWS.get(table, []))
-    ids = [1, 2, -3, None]
+    ids, taken_exams, taken_keys = [1, 2, -3, None], [], []
     for step, change in enumerate("uuaururuduuau"):
         rows = [(rng.choice(ids), rng.choice(ids), f"{step}") for _ in range(rng.choice([0, 4, 9]))]
+        exams, keys = [], []
         if change == "u":
             keys = [row[:2] for row in rows] + [(rng.choice(ids), rng.choice(ids))]
             store.upsert(table, frame(spark, table, rows), frame(spark, table, keys))
-            expected = [row for row in expected if row[:2] not in keys] + rows
         elif change == "a":
             store.append(table, frame(spark, table, rows))
-            expected += rows
         elif change == "r":
-            rows = [row for row in rows if row[0] == 1]
-            store.replace_exams(table, frame(spark, table, rows), [1, -3])
-            expected = [row for row in expected if row[0] not in (1, -3)] + rows
+            exams, rows = [1, -3], [row for row in rows if row[0] == 1]
+            store.replace_exams(table, frame(spark, table, rows), exams)
         else:
-            store.delete_exams(table, [2])
-            expected = [row for row in expected if row[0] != 2]
+            exams, rows = [2], []
+            store.delete_exams(table, exams)
+        expected = [row for row in expected if row[0] not in exams and row[:2] not in keys] + rows
+        taken_exams, taken_keys = taken_exams + exams, taken_keys + keys
+
+        if table in SOURCE_ROWS:
+            gained = [(exam, rng.choice([*ids, 10 + step]), "gained") for exam in [*ids, 3]]
+            grow(store, table, gained)
+            expected += [r for r in gained if r[0] not in taken_exams and r[:2] not in taken_keys]
         assert rows_of(reopen(store).read(table)) == rows_of(frame(spark, table, expected))
 
 
+@pytest.mark.parametrize("n_exams", [scope.MAX_LISTED_IDS, scope.MAX_LISTED_IDS + 1])
+def test_deleted_exams_stay_deleted_however_many_they_are(spark, store, monkeypatch, n_exams):
+    monkeypatch.setattr(store_module, "MAX_CHANGES", 2)
+    store.delete_exams(RANKINGS, range(1, n_exams + 1))
+    grow(store, RANKINGS, [(1, 1), (1, 77), (9000, 1)])
+    assert sittings(store) == [(9000, 1)]
+    for exam_id in (7000, 8000):
+        store.replace_exams(RANKINGS, frame(spark, RANKINGS, [(exam_id, 5)]), [exam_id])
+    grow(store, RANKINGS, [(1, 78), (7000, 78)])
+    assert sittings(reopen(store)) == [(7000, 5), (8000, 5), (9000, 1)]
+    assert rows_of(store.read(RANKINGS, [1, 7000]), "user_id") == [(5,)]
+
+
 def test_emptied_table_stays_readable_and_the_source_is_untouched(store):
     store.delete_exams(RANKINGS, [1, 2, 3, 4])
     assert sittings(store) == []
@@ -145,6 +178,30 @@ def test_highest_id_follows_writes_and_never_falls(spark, store):
     assert reopen(store).highest_id(ANSWER_LOG) == 90
 
 
+def test_reserved_ids_lie_above_all_that_a_growing_source_will_use(spark, store):
+    def append():
+        with store.transaction():
+            new_id = store.reserve_ids(ANSWER_LOG) + 1
+            store.append(ANSWER_LOG, frame(spark, ANSWER_LOG, [(new_id, 1, 2)]))
+        return new_id
+
+    first = append()
+    grow(store, ANSWER_LOG, [(41,), (42,), (10**18,)])
+    second = append()
+    ids = [answer_id for (answer_id,) in rows_of(store.read(ANSWER_LOG), "answer_id")]
+    assert ids == [7, 40, 41, 42, 10**18, first, first + 1] and second == first + 1
+
+    grow(store, ANSWER_LOG, [(first,)])
+    with pytest.raises(ValueError, match="start a new store"):
+        append()
+
+
+def test_table_without_a_source_is_numbered_from_its_highest_id(store):
+    store.replace_all(ANSWER_LOG, store.read(ANSWER_LOG))
+    grow(store, ANSWER_LOG, [(41,)])
+    assert store.reserve_ids(ANSWER_LOG) == 40
+
+
 def test_missing_source_table_is_an_error_unless_it_starts_empty(store, tmp_path):
     store.source.path = str(Path(tmp_path, "elsewhere"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
