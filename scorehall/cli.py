@@ -14,10 +14,10 @@ from scorehall import rules
 from scorehall.analysis import estimates
 from scorehall.models import forecasts, segments
 from scorehall.operators.scope import ExamIds, exam_ids_of
-from scorehall.plans import export, ingest, load, process, publish, purge, refresh, review
+from scorehall.plans import deliver, export, ingest, load, process, publish, purge, refresh, review
 from scorehall.queries.catalog import all_queries
 from scorehall.session import build_session
-from scorehall.sources.locations import read_locations
+from scorehall.sources.locations import Location, read_locations
 from scorehall.sources.readers import (
     CatalogSource,
     ExamSelection,
@@ -29,10 +29,12 @@ from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
     EXAMS,
+    QUESTIONS,
     REFRESH_REQUESTS,
     RESULT_TABLES,
     SOURCE_TABLES,
     SUBMISSIONS,
+    Table,
 )
 from scorehall.streaming import answers, monitors, results
 
@@ -102,7 +104,14 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument(
         "--column", action="append", default=[], metavar="OURS=THEIRS", help="a name in the header"
     )
-    for command in (add("import", _import, takes_exams=False), add("export", _export)):
+    exchanges = [
+        add("import", _import, takes_exams=False),
+        add("export", _export),
+        add("deliver-weights", _deliver_weights),
+        add("deliver-answers", _deliver_answers),
+        add("deliver-refresh", _deliver_refresh),
+    ]
+    for command in exchanges:
         command.add_argument("locations", type=Path, help="a JSON file of places and column names")
     add("purge", _purge, takes_exams=False).add_argument("new_store", help="a folder not yet used")
     add("ingest", _ingest).add_argument("--lenient", action="store_true", help="coerce loosely")
@@ -111,14 +120,15 @@ def build_parser() -> argparse.ArgumentParser:
     ranking = [add("process", _process), add("publish", _publish), add("refresh", _refresh)]
     for command in ranking:
         command.add_argument("--year", type=int, default=rules.EXAM_YEAR, help="for ranking rows")
-    ranking[-1].add_argument(
-        "--candidate",
-        action="append",
-        default=[],
-        type=_candidate_option,
-        metavar="EXAM:USER",
-        help="a candidate to refresh (default: everyone in refresh_requests)",
-    )
+    for command in (ranking[-1], exchanges[-1]):
+        command.add_argument(
+            "--candidate",
+            action="append",
+            default=[],
+            type=_candidate_option,
+            metavar="EXAM:USER",
+            help="a candidate in an exam (default: everyone in refresh_requests)",
+        )
     add("leaderboard", _leaderboard)
     add("snapshot-review", _snapshot_review)
     add("append-review", _append_review)
@@ -196,6 +206,20 @@ def _named_exam_ids(args: argparse.Namespace) -> ExamIds | None:
     return {option["exam_id"] for option in args.exam} if args.exam else None
 
 
+def _requests(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    if args.candidate:
+        return store.spark.createDataFrame(pa.Table.from_pylist(args.candidate))
+    return store.read(REFRESH_REQUESTS, _named_exam_ids(args))
+
+
+def _locations_of(args: argparse.Namespace, *tables: Table) -> dict[Table, Location]:
+    """The places of those of the tables that the file describes, which must be at least one."""
+    described = read_locations(args.locations)
+    if not (found := {table: described[table] for table in tables if table in described}):
+        raise ValueError(f"{args.locations} has no place for {[table.name for table in tables]}")
+    return found
+
+
 def _print_paths(paths: Sequence[str]) -> None:
     for path in paths:
         print(path)
@@ -215,7 +239,27 @@ def _import(store: ResultStore, args: argparse.Namespace) -> DataFrame:
 
 def _export(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Deliver the exams' rankings, weights and review rows to the tables that a site reads."""
-    return export.export_results(store, _exams(store, args.exam), read_locations(args.locations))
+    destinations = _locations_of(args, *export.CONTROL_COLUMNS)
+    return export.export_results(store, _exams(store, args.exam), destinations)
+
+
+def _deliver_weights(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Set the exams' computed weights in a site's question table, and nothing else."""
+    location = _locations_of(args, QUESTIONS)[QUESTIONS]
+    return deliver.deliver_question_weights(store, _exams(store, args.exam), location)
+
+
+def _deliver_answers(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Replace the ingested exams in a site's answer table."""
+    location = _locations_of(args, ANSWER_LOG)[ANSWER_LOG]
+    return deliver.deliver_flat_answers(store, _exams(store, args.exam), location)
+
+
+def _deliver_refresh(store: ResultStore, args: argparse.Namespace) -> DataFrame:
+    """Replace the refreshed candidates' rows in a site's tables, and report on their exams."""
+    requests, destinations = _requests(store, args), _locations_of(args, *deliver.REFRESHED_TABLES)
+    report = deliver.deliver_candidate_refresh(store, requests, destinations)
+    return exam_ids_of(requests).keep(report)
 
 
 def _purge(store: ResultStore, args: argparse.Namespace) -> DataFrame:
@@ -250,13 +294,9 @@ def _publish(store: ResultStore, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(store: ResultStore, args: argparse.Namespace) -> DataFrame:
     """Rescore single candidates straight from their sheets."""
-    if args.candidate:
-        requests = store.spark.createDataFrame(pa.Table.from_pylist(args.candidate))
-    else:
-        requests = store.read(REFRESH_REQUESTS, _named_exam_ids(args))
     their_exams = [_exam_option(str(option["exam_id"])) for option in args.candidate]
     exams = _exams(store, their_exams + args.exam)
-    return refresh.refresh_candidates(store, requests, exams, args.year)
+    return refresh.refresh_candidates(store, _requests(store, args), exams, args.year)
 
 
 def _leaderboard(store: ResultStore, args: argparse.Namespace) -> DataFrame:

@@ -6,8 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorehall import keys
 from scorehall.concurrency import side_by_side
 from scorehall.operators.scope import pin_exams
+from scorehall.operators.versions import with_ids_moved
 from scorehall.sources.delivery import Destination
 from scorehall.sources.locations import Location
 from scorehall.sources.readers import Source
@@ -21,6 +23,13 @@ CONTROL_COLUMNS = {
     REVIEW_ANSWERS: "item_no",
     REVIEW_SUBMISSIONS: "n_correct",
 }
+# The columns by which a new row is recognised as a site's old one.
+_SAME_ROW = {
+    RANKINGS: keys.SITTING,
+    QUESTIONS: keys.QUESTION,
+    REVIEW_ANSWERS: keys.ANSWER,
+    REVIEW_SUBMISSIONS: ["submission_id"],
+}
 
 
 def export_results(
@@ -28,6 +37,10 @@ def export_results(
 ) -> DataFrame:
     """Replace the exams' rows in each destination by those in `results`, and report on it.
 
+    Columns of the site's own, such as a question's wording, stay with the question, candidate,
+    answer or sheet that had them. Review answers are numbered above those that stay at the site.
+    Questions are replaced whole; `deliver_question_weights` sets nothing but their weights.
+
     The report is read from the destinations. It has a row per table and exam that is listed or has
     rows there: whether it was `replaced`, its `old_rows`, and its `n_rows`, distinct `n_users` and
     `control_total` of absolute values afterwards. A stopped export is finished by running it again.
@@ -38,10 +51,14 @@ def export_results(
 
     def deliver(site: Destination) -> DataFrame:
         before = materialize(site.read().groupBy("exam_id").agg(F.count("*").alias("old_rows")))
-        site.replace_exams(results.read(site.table, exam_ids), exam_ids)
+        rows = results.read(site.table, exam_ids)
+        if site.table.id_column:
+            rows = with_ids_moved(rows, site.table.id_column, site.highest_id(outside=exam_ids))
+        site.replace_exams(rows, exam_ids, _SAME_ROW[site.table])
         return materialize(_report(site.table, exams, before, site.read()))
 
     sites = [Destination(results.spark, table, place) for table, place in destinations.items()]
+    side_by_side(results.spark, *(site.read for site in sites))
     reports = side_by_side(results.spark, *(partial(deliver, site) for site in sites))
     return reduce(DataFrame.union, reports)
 

@@ -1,26 +1,33 @@
-"""Replace exams in a folder or catalog table that other tools read without this library.
+"""Change rows in a folder or catalog table that other tools read without this library.
 
-New rows are written beside the destination and then swapped in by renaming, so it never holds a
-partial write. Nothing is deleted: what they replace is kept in `<destination>.deliveries`, for the
-owner's retention policy.
+The table stays its owner's: it keeps its layout, and its columns keep their names, order and types,
+also those that we know nothing about. Only the exams that change are rewritten if the table has a
+folder per exam, as a new one does. Plain files are all rewritten.
 """
 
-import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, VariantType
 
-from scorehall.operators.scope import ExamIds, ExamScope
-from scorehall.sources.files import Folder, partition_name
+from scorehall.operators.joins import join_null_safe
+from scorehall.operators.scope import ExamIds, ExamScope, exam_ids_of
+from scorehall.sources.files import partition_name
 from scorehall.sources.locations import CATALOG, Location, named
+from scorehall.sources.swaps import WHOLE_FOLDER, SwappedFolder
 from scorehall.sources.tables import Table
 
+# What is put before the name of each unmapped column, so that it can't be taken for one of ours.
+OWN_PREFIX = "own_"
+
 _FORMATS = ("parquet", "orc", "json")
 
 
 class Destination:
     """A table at a fixed place, under the column names of its readers.
 
-    One that is new or has a folder per exam is changed exam by exam. Plain files are all rewritten.
+    After a stop, each exam is wholly old or wholly new, and the same call finishes the job.
     """
 
     def __init__(self, spark: SparkSession, table: Table, location: Location):
@@ -30,34 +37,92 @@ class Destination:
         path, self._format = self._stored_as()
         if self._format not in _FORMATS:
             raise ValueError(f"{location.path} must be stored as one of {_FORMATS}")
-        parent, _, self._name = Folder(spark, path).uri.rpartition("/")
-        self._parent, self._history = Folder(spark, parent), f"{self._name}.deliveries"
-        self._finish_interrupted_swap()
+        self._folder = SwappedFolder(spark, path)
+        was_stopped = self._folder.recover()
+        self._by_exam = self._is_by_exam()
+        if was_stopped:
+            self._tell_catalog()
 
     def read(self) -> DataFrame:
-        """The rows that a reader finds there now, under our column names."""
-        rows = self._as_stored()
-        self.location.require_columns(self.table, rows.columns)
-        columns = (named(self.location.name_of(column)) for column in self.table.columns)
-        return self.table.conform(rows.select(*columns).toDF(*self.table.columns))
-
-    def replace_exams(self, rows: DataFrame, exam_ids: ExamIds) -> None:
-        """Replace the given exams by `rows`. After a stop, the same call finishes the job."""
-        exams, old = ExamScope.of(exam_ids), self._as_stored()
-        self.location.require_columns(self.table, old.columns)
-        new = self.location.renamed(self.table, rows).to(old.schema.toNullable())
-        run = f"{self._history}/{uuid.uuid4().hex}"
-        if by_exam := self._is_by_exam():
-            self._write(new, f"{run}/new", self._exam_column)
-            self._parent.create_folder(self._name)
-            for exam_id in exams:
-                self._swap(run, f"/{partition_name(self._exam_column, exam_id)}")
-        else:
-            kept = exams.drop(old.withColumnRenamed(self._exam_column, "exam_id"))
-            self._write(new.union(kept), f"{run}/new")
-            self._swap(run)
+        """The rows that a reader finds there now, under our column names and types."""
+        return self.table.conform(self._renamed(self._as_stored(needs_own_columns=False)))
+
+    def read_whole(self) -> DataFrame:
+        """The rows in their stored types, with unmapped columns too, named after `OWN_PREFIX`."""
+        return self._renamed(self._as_stored())
+
+    def highest_id(self, outside: ExamIds = ()) -> int:
+        """The highest id that the table holds, or holds outside some exams, but at least 0."""
+        rows = ExamScope.of(outside).drop(self.read())
+        return max(rows.agg(F.max(self.table.id_column)).first()[0] or 0, 0)
+
+    def replace_exams(
+        self, rows: DataFrame, exam_ids: ExamIds, same_row: Sequence[str] = ()
+    ) -> None:
+        """Replace the given exams by `rows`.
+
+        A new row inherits the unmapped columns of an old one that equals it in the columns
+        `same_row`. In all other new rows they are null.
+        """
+
+        def replace(old: DataFrame) -> DataFrame:
+            new, own = self.table.conform(rows), own_columns(old)
+            if not (same_row and own):
+                return new
+            values = F.struct(*map(named, own))
+            inherited = old.groupBy(*same_row).agg(F.min_by(values, F.to_json(values)).alias("own"))
+            return join_null_safe(new, inherited, same_row, "left").select(*new.columns, "own.*")
+
+        self._rewrite(ExamScope.of(exam_ids), replace, reads_old=bool(same_row))
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace all rows that match one of `keys` by `rows`, whose unmapped columns are null."""
+
+        def replace(old: DataFrame) -> DataFrame:
+            others = join_null_safe(old, keys, keys.columns, "left_anti")
+            return others.union(self.table.conform(rows).to(old.schema.toNullable()))
+
+        self._rewrite(exam_ids_of(keys), replace)
+
+    def update(self, values: DataFrame, key: Sequence[str]) -> None:
+        """Set the other columns of `values` in the rows that have their `key`. No row is added."""
+        columns = [column for column in values.columns if column not in key]
+
+        def update(old: DataFrame) -> DataFrame:
+            new = values.select(*key, F.struct(*columns).alias("new"))
+            as_stored = StructType([old.schema[column] for column in columns]).toNullable()
+            new = new.to(StructType([*new.schema[: len(key)], StructField("new", as_stored)]))
+            is_updated = F.col("new").isNotNull()
+            changes = {c: F.when(is_updated, F.col("new")[c]).otherwise(F.col(c)) for c in columns}
+            return join_null_safe(old, new, key, "left").withColumns(changes).drop("new")
+
+        self._rewrite(exam_ids_of(values), update)
+
+    def _rewrite(
+        self, exams: ExamScope, change: Callable[[DataFrame], DataFrame], reads_old: bool = True
+    ) -> None:
+        """Replace the exams' rows by what `change` makes of them."""
+        if exams.listed == frozenset():
+            return
+        layout, parts = [], [WHOLE_FOLDER]
+        if self._by_exam:
+            layout = [self._exam_column]
+            parts = [partition_name(self._exam_column, exam_id) for exam_id in exams]
+        try:
+            with self._folder.replacing(parts) as path:
+                stored = self._as_stored(needs_own_columns=reads_old or not self._by_exam)
+                old = self._renamed(stored)
+                rows = change(exams.keep(old)).to(old.schema.toNullable())
+                if not self._by_exam:
+                    rows = rows.union(exams.drop(old))
+                rows = rows.toDF(*stored.columns).hint("rebalance", *map(named, layout))
+                rows.write.save(path, self._format, partitionBy=layout, ignoreNullFields=False)
+        finally:
+            self._tell_catalog()
+
+    def _tell_catalog(self) -> None:
         if self._in_catalog:
-            command = "REPAIR TABLE {} SYNC PARTITIONS" if by_exam else "REFRESH TABLE {}"
+            command = "REPAIR TABLE {} SYNC PARTITIONS" if self._by_exam else "REFRESH TABLE {}"
             self.spark.sql(command.format("IDENTIFIER(?)"), [self.location.path])
 
     def _stored_as(self) -> tuple[str, str]:
@@ -65,23 +130,40 @@ class Destination:
             return self.location.path, self.location.format
         described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.location.path])
         details = {name: value for name, value, _ in described.collect()}
+        if "Num Buckets" in details:
+            raise ValueError(f"{self.location.path} is bucketed, which new files would not be")
         return details.get("Location", ""), details.get("Provider", "").lower()
 
-    def _as_stored(self) -> DataFrame:
+    def _as_stored(self, needs_own_columns: bool = True) -> DataFrame:
+        """The table under its own names. Finding all fields of JSON files takes a scan."""
         if self._in_catalog:
             self.spark.catalog.refreshTable(self.location.path)
             return self.spark.table(self.location.path)
-        empty = self.location.renamed(self.table, self.table.empty(self.spark))
-        if not self._parent.names(self._name):
-            return empty
-        schema = empty.schema if self._format == "json" else None
-        return self.spark.read.load(self._parent.child(self._name), self._format, schema)
+        mapped = self.location.renamed(self.table, self.table.empty(self.spark))
+        if not self._folder.entries():
+            return mapped
+        types = {}
+        if self._format != "json" or needs_own_columns:
+            found = self.spark.read.load(self._folder.uri, self._format, mergeSchema=True).schema
+            types = {field.name: field.dataType for field in found}
+        if self._format == "json":
+            declared = {field.name: field.dataType for field in mapped.schema}
+            types = dict.fromkeys(types, VariantType()) | declared
+        if self._by_exam:
+            types[self._exam_column] = LongType()
+        schema = StructType([StructField(*field) for field in types.items()])
+        return self.spark.read.load(self._folder.uri, self._format, schema)
+
+    def _renamed(self, stored: DataFrame) -> DataFrame:
+        self.location.require_columns(self.table, stored.columns)
+        ours = {self.location.name_of(column): column for column in self.table.columns}
+        return stored.toDF(*(ours.get(name, OWN_PREFIX + name) for name in stored.columns))
 
     def _is_by_exam(self) -> bool:
         if self._in_catalog:
             columns = self.spark.catalog.listColumns(self.location.path)
             layout = {column.name for column in columns if column.isPartition}
-        elif entries := self._parent.names(self._name):
+        elif entries := self._folder.entries():
             layout = {entry.partition("=")[0] for entry in entries if "=" in entry}
         else:
             return True
@@ -89,18 +171,7 @@ class Destination:
             raise ValueError(f"{self.location.path} may be partitioned by exam only")
         return bool(layout)
 
-    def _write(self, rows: DataFrame, folder: str, *layout: str) -> None:
-        writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
-        writer.save(self._parent.child(folder), self._format, ignoreNullFields=False)
-
-    def _swap(self, run: str, part: str = "") -> None:
-        self._parent.move(self._name + part, f"{run}/old{part}")
-        self._parent.move(f"{run}/new{part}", self._name + part)
-
-    def _finish_interrupted_swap(self) -> None:
-        """A stop between the two renames of a whole table leaves both of its versions aside."""
-        if not self._parent.exists(self._name):
-            for run in self._parent.names(self._history):
-                if self._parent.names(f"{self._history}/{run}") == ["new", "old"]:
-                    self._parent.move(f"{self._history}/{run}/new", self._name)
-                    return
+
+def own_columns(rows: DataFrame) -> list[str]:
+    """The unmapped columns in a result of `Destination.read_whole`."""
+    return [column for column in rows.columns if column.startswith(OWN_PREFIX)]

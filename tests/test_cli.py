@@ -88,3 +88,17 @@ def test_compacted_tables_are_plain_parquet_and_free_their_old_folders(spark, co
     unused = tuple(capsys.readouterr().out.split())
     assert sum("/stored_rankings/rows/" in path for path in unused) == 2
     assert not any(path.startswith(unused) for path in current)
+
+
+def test_deliveries_share_one_file_of_locations(spark, command, tmp_path):
+    names = ("questions", "answer_log", "stored_rankings")
+    locations = tmp_path / "locations.json"
+    locations.write_text(json.dumps({name: {"path": f"{tmp_path}/site/{name}"} for name in names}))
+    command("export", str(locations))
+    command("ingest", "--exam", "1")
+    command("weigh", "--exam", "1")
+    command("refresh", "--candidate", "2:3")
+    assert rows_of(command("deliver-weights", str(locations))) == [(1, 7, 7, 0), (2, 7, 0, 0)]
+    assert rows_of(command("deliver-answers", str(locations))) == [(1, True, 15), (2, False, 0)]
+    report = command("deliver-refresh", str(locations), "--candidate", "2:3")
+    assert rows_of(report, "table_name", "n_rows") == [("answer_log", 2), ("stored_rankings", 1)]

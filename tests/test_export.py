@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorehall.plans.export import export_results
 from scorehall.sources.files import Folder
 from scorehall.sources.locations import CATALOG, Location
-from scorehall.sources.tables import EXAMS, RANKINGS
+from scorehall.sources.tables import EXAMS, QUESTIONS, RANKINGS, REVIEW_ANSWERS
 from tests.builders import frame, new_store
 from tests.comparison import rows_of
 
@@ -58,3 +58,27 @@ def test_destination_with_other_columns_is_left_as_it_is(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks"):
         export_results(store, store.read(EXAMS), {RANKINGS: Location(folder)})
     assert spark.read.parquet(folder).count() == 3
+
+
+@pytest.mark.parametrize("layout", [[], ["test"]])
+def test_columns_of_the_site_stay_with_their_questions(spark, tmp_path, layout):
+    results = {EXAMS: [(1,)], QUESTIONS: [(1, 1, 1, "A", 2.5), (1, 1, 2, "B", 7.0)]}
+    store, folder = new_store(spark, tmp_path, results), str(tmp_path / "site")
+    site = Location(folder, columns={"exam_id": "test"})
+    old = site.renamed(QUESTIONS, frame(spark, QUESTIONS, [(1, 1, 1, "A"), (2, 1, 1, "C")]))
+    old.withColumn("wording", F.concat(F.lit("of "), "test")).write.parquet(folder, None, layout)
+    for _ in range(2):
+        export_results(store, store.read(EXAMS), {QUESTIONS: site})
+        delivered = rows_of(spark.read.parquet(folder), "test", "item_no", "weight", "wording")
+        assert delivered == [(1, 1, 2.5, "of 1"), (1, 2, 7.0, None), (2, 1, None, "of 2")]
+
+
+def test_exam_with_a_large_id_joins_small_ones_and_ids_continue_those_of_the_site(spark, tmp_path):
+    large = 3_000_000_000
+    answers = [(2**62, 5, 1), (1, 5, large), (2, 6, large)]
+    results = {EXAMS: [(1,), (large,)], REVIEW_ANSWERS: answers}
+    store, folder = new_store(spark, tmp_path, results), str(tmp_path / "site")
+    for exam_id in (1, large, large):
+        export_results(store, store.read(EXAMS, [exam_id]), {REVIEW_ANSWERS: Location(folder)})
+    delivered = rows_of(spark.read.parquet(folder), "review_id", "exam_id")
+    assert delivered == [(1, 1), (2, large), (3, large)]
