@@ -8,21 +8,21 @@ one is the empty text. Timestamps are ISO 8601, in UTC unless they carry an offs
 import csv
 import operator
 import uuid
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
+from scorehall.sources.csv_records import split_records
 from scorehall.sources.locations import CATALOG, Location, named
 from scorehall.sources.tables import Table
 
 UNFIT_RECORD = "unfit_record"
+IS_WHOLE_FILE = "is_whole_file"
 
-# A line of well-quoted fields, the last of which may go on in the next line.
-_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^",]*+)'
-_WELL_QUOTED = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
+# The formats in which each file declares its own columns.
+_SELF_DESCRIBING = ("parquet", "orc")
 
 
 def read_export(
@@ -30,19 +30,21 @@ def read_export(
 ) -> DataFrame:
     """The records with their `file`. One that doesn't fit the schema is told in `UNFIT_RECORD`.
 
-    Columns that aren't mapped are dropped, and a missing one is a ValueError.
+    Columns that aren't mapped are dropped. A mapped one that any file lacks is a ValueError.
 
     Where the quoting of a comma-separated file is broken, as after a record that was cut off,
-    nobody can tell where its records begin. So the whole file is one unfit record, to be mended and
-    loaded again. Records can span lines, so Spark can't split a file: export many files.
+    nobody can tell where its records begin. So there is one unfit record that `IS_WHOLE_FILE`.
     """
     if location.format == "csv":
         return _read_text(spark, location, table, line_break)
     if location.format == CATALOG:
-        rows = spark.table(location.path)
+        rows, file = spark.table(location.path), F.lit(location.path)
     else:
         rows = spark.read.load(location.path, location.format, mergeSchema=True)
+        file = F.col("_metadata.file_path")
     location.require_columns(table, rows.columns)
+    if location.format in _SELF_DESCRIBING:
+        _require_columns_in_every_file(rows, location, table)
 
     found, values, losses = dict(rows.dtypes), [], []
     for column, kind in table.types.items():
@@ -50,8 +52,8 @@ def read_export(
         value = _converted(named(name), found[name], kind)
         values.append(value.alias(column))
         losses.append(F.lit(found[name] != kind) & named(name).isNotNull() & value.isNull())
-    unfit = F.when(reduce(operator.or_, losses), F.to_json(F.struct("*")))
-    return rows.select(*values, unfit.alias(UNFIT_RECORD), F.lit(location.path).alias("file"))
+    unfit = F.when(reduce(operator.or_, losses), F.to_json(F.struct("*"))).alias(UNFIT_RECORD)
+    return rows.select(*values, unfit, file.alias("file"), F.lit(False).alias(IS_WHOLE_FILE))
 
 
 def _converted(value: Column, found: str, wanted: str) -> Column:
@@ -63,66 +65,69 @@ def _converted(value: Column, found: str, wanted: str) -> Column:
     return F.when(cast.try_cast(found) == value, cast) if may_be_cut else cast
 
 
-def _read_text(spark: SparkSession, location: Location, table: Table, line_break: str) -> DataFrame:
-    files_by_header, broken = defaultdict(list), []
-    for file, header, broken_line in _inspect_files(spark, location.path, line_break).collect():
-        if broken_line:
-            reason = f"the whole file, whose quoting is broken by line {broken_line}"
-            broken.append({UNFIT_RECORD: reason, "file": file})
-        else:
-            files_by_header[header.removeprefix("\ufeff")].append(file)
-
-    schema = pa.schema({UNFIT_RECORD: pa.string(), "file": pa.string()})
-    refused = spark.createDataFrame(pa.Table.from_pylist(broken, schema))
-    records = table.empty(spark).unionByName(refused, allowMissingColumns=True)
-    for header, files in files_by_header.items():
-        parsed = _parse(spark, location, table, next(csv.reader([header])), line_break)
-        records = records.unionByName(parsed.where(F.col("file").isin(files)))
-    return records
-
-
-def _inspect_files(spark: SparkSession, path: str, line_break: str) -> DataFrame:
-    """A row per file with its header, and the first line at which its quoting makes no sense."""
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep=line_break).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        line,
-    )
-    headers = lines.groupBy("file").agg(F.min_by(line, "place").alias("header"))
+def _require_columns_in_every_file(rows: DataFrame, location: Location, table: Table) -> None:
+    """Refuse a file with rows that lacks a mapped column, which Spark would read as nulls.
 
-    so_far = Window.partitionBy("file").orderBy("place")
-    quotes = lines.select(
-        "file",
-        "place",
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("n_quotes"),
-        line.rlike(_WELL_QUOTED).alias("can_start"),
-        F.concat(F.lit('"'), line).rlike(_WELL_QUOTED).alias("can_continue"),
-    ).withColumns({"line_no": F.row_number().over(so_far), "total": F.sum("n_quotes").over(so_far)})
-    is_sound = F.expr("IF((total - n_quotes) % 2 = 0, can_start, can_continue)")
-    left_open = F.when(F.max("total") % 2 == 1, F.max("line_no"))
-    first_broken = F.coalesce(F.min(F.when(~is_sound, F.col("line_no"))), left_open)
-    return headers.join(quotes.groupBy("file").agg(first_broken), "file")
+    Columns that are null throughout a file are read again with a default value. Spark fills that in
+    only where a file lacks the column, so no file has to be opened outside the cluster.
+    """
+    blank = _blank_columns(rows, [location.name_of(column) for column in table.columns])
+    if not (doubtful := [name for (name,) in blank.select("name").distinct().collect()]):
+        return
+    schema = StructType([_with_default(rows.schema[name]) for name in doubtful])
+    filled = rows.sparkSession.read.load(location.path, location.format, schema)
+    missing = _blank_columns(rows, doubtful).subtract(_blank_columns(filled, doubtful))
+    for file, name in missing.take(1):
+        raise ValueError(f"{file} lacks the column {name} of {table.name}")
+
+
+def _blank_columns(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The `file` and `name` of each column that has nothing but nulls in that file."""
+    blank = F.array_compact(F.array(*(F.when(F.count(named(name)) == 0, name) for name in names)))
+    files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(blank.alias("names"))
+    return files.select("file", F.explode("names").alias("name"))
+
+
+def _with_default(field: StructField) -> StructField:
+    kind = field.dataType.simpleString()
+    value = "0" if isinstance(field.dataType, NumericType) or kind == "boolean" else "'1970-01-01'"
+    default = {"EXISTS_DEFAULT": f"CAST({value} AS {kind})"}
+    return StructField(field.name, field.dataType, metadata=default)
+
+
+def _read_text(spark: SparkSession, location: Location, table: Table, line_break: str) -> DataFrame:
+    files, records = split_records(spark, location.path, line_break)
+    reason = F.format_string("the whole file, whose quoting is broken by line %d", "broken_line")
+    broken = files.dropna(subset="broken_line")
+    refused = broken.select(reason.alias(UNFIT_RECORD), "file", F.lit(True).alias(IS_WHOLE_FILE))
+    found = table.empty(spark).unionByName(refused, allowMissingColumns=True)
+    for (header,) in files.where("broken_line IS NULL").select("header").distinct().collect():
+        names = next(csv.reader([header.removeprefix("\uFEFF")]))
+        theirs = records.where(F.col("header") == header)
+        found = found.unionByName(_parse(theirs, location, table, names, line_break))
+    return found
 
 
 def _parse(
-    spark: SparkSession, location: Location, table: Table, header: list[str], line_break: str
+    records: DataFrame, location: Location, table: Table, header: list[str], line_break: str
 ) -> DataFrame:
-    """The export's records, as they read in the files that have this header."""
     location.require_columns(table, header)
     ours = {location.name_of(column): f"{column} {kind}" for column, kind in table.types.items()}
     fields = [ours.get(name, f"unmapped_{place} string") for place, name in enumerate(header)]
-    reader = spark.read.schema(", ".join([*fields, f"{UNFIT_RECORD} string"]))
-    records = reader.option("timeZone", "UTC").csv(
-        location.path,
-        header=True,
-        multiLine=True,
-        escape='"',
+    options = {
+        "timeZone": "UTC",
+        "escape": '"',
         # Naming the record separator stops Spark from rewriting line breaks inside values.
-        lineSep=line_break,
+        "multiLine": "true",
+        "lineSep": line_break,
         # No real text is this marker, so nothing but an unquoted empty field is read as null.
-        nullValue=uuid.uuid4().hex,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=UNFIT_RECORD,
+        "nullValue": uuid.uuid4().hex,
+        "columnNameOfCorruptRecord": UNFIT_RECORD,
+    }
+    values = F.from_csv("record", ", ".join([*fields, f"{UNFIT_RECORD} string"]), options)
+    return records.withColumn("values", values).select(
+        *(f"values.{column}" for column in table.columns),
+        F.when(F.col(f"values.{UNFIT_RECORD}").isNotNull(), F.col("record")).alias(UNFIT_RECORD),
+        "file",
+        F.lit(False).alias(IS_WHOLE_FILE),
     )
-    return records.select(*table.columns, UNFIT_RECORD, F.col("_metadata.file_path").alias("file"))

@@ -5,8 +5,9 @@ from datetime import datetime, timezone
 import pytest
 
 from scorehall.plans.load import UNFIT_IMPORTS, UNFIT_RECORDS, import_tables, load_submission_export
+from scorehall.sources.exports import read_export
 from scorehall.sources.locations import Location
-from scorehall.sources.tables import PROVINCES, SUBJECTS, SUBMISSIONS
+from scorehall.sources.tables import CANDIDATES, PROVINCES, SUBJECTS, SUBMISSIONS
 from tests.builders import frame, new_store
 from tests.comparison import rows_of
 
@@ -109,3 +110,54 @@ def test_import_keeps_repeats_and_sets_aside_what_a_cast_would_change(spark, tmp
     ]
     with pytest.raises(ValueError, match="lacks.*province_id"):
         import_tables(store, {PROVINCES: Location(str(tmp_path / "provinces"))})
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_one_large_file_is_checked_and_parsed_in_many_blocks(
+    spark, tmp_path, configure, line_break
+):
+    configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0})
+    texts = [*TEXTS[:-1], 'one,"1"\r\n\n' * 900, "\r\n" * 4000]
+    rows = [(n, 1, 1, 1, texts[n % len(texts)], "a\nb" * (n % 2)) for n in range(len(texts) * 2)]
+    write_export(tmp_path / "export/a.csv", map(as_record, rows), line_break)
+    assert spark.read.text(str(tmp_path / "export")).rdd.getNumPartitions() > 10
+    found = read_export(spark, Location(str(tmp_path / "export"), "csv"), SUBMISSIONS, line_break)
+    assert rows_of(found, *SUBMISSIONS.columns) == rows_of(frame(spark, SUBMISSIONS, rows))
+
+    plain = [as_record((n, *[None] * 9)) for n in range(2000)]
+    write_export(tmp_path / "broken/a.csv", [*plain, '5,1,1,1,a"b"c,,,,,', *plain], line_break)
+    found = read_export(spark, Location(str(tmp_path / "broken"), "csv"), SUBMISSIONS, line_break)
+    assert found.collect()[0].unfit_record.endswith("line 2002")
+
+
+@pytest.mark.parametrize(
+    ("records", "problem"),
+    [('1,"ani",\n2,"bu', "quoting is broken by line 3"), ("x,ani,\ny,budi,\n", "none of the 2")],
+)
+def test_import_of_a_copy_with_a_hole_changes_no_table(spark, tmp_path, records, problem):
+    (tmp_path / "candidates.csv").write_text(f"user_id,username,image\n{records}")
+    (tmp_path / "subjects.csv").write_text("subject_id,subject_name\n1,new\n")
+    locations = {t: Location(f"{tmp_path}/{t.name}.csv", "csv") for t in (SUBJECTS, CANDIDATES)}
+    store = new_store(spark, tmp_path, {CANDIDATES: [(7, "old")], SUBJECTS: [(9, "old")]})
+    with pytest.raises(ValueError, match=problem):
+        import_tables(store, locations)
+    assert store.version == 0
+    assert rows_of(store.read(CANDIDATES)) == [(7, "old", None)]
+
+
+@pytest.mark.parametrize("kind", ["parquet", "orc"])
+def test_import_tells_a_file_without_a_column_from_one_with_only_nulls(spark, tmp_path, kind):
+    store = new_store(spark, tmp_path, {})
+
+    def import_with(name, second_file):
+        folder = str(tmp_path / name)
+        frame(spark, SUBMISSIONS, ROWS[2:3]).coalesce(1).write.save(folder, kind)
+        second_file.coalesce(1).write.save(folder, kind, "append")
+        import_tables(store, {SUBMISSIONS: Location(folder, kind)})
+
+    nulls = frame(spark, SUBMISSIONS, [(50,)])
+    import_with("nulls", nulls)
+    for column in ("track", "n_wrong", "saved_at"):
+        with pytest.raises(ValueError, match=f"part-.* lacks the column {column}"):
+            import_with(column, nulls.withColumnRenamed(column, "other"))
+    assert rows_of(store.read(SUBMISSIONS), "submission_id") == [(2,), (50,)]
