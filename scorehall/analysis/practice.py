@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.operators.joins import join_hot_keys
+from scorehall.operators.ranking import running_sum
 from scorehall.operators.scope import of_known_users
 from scorehall.operators.versions import latest_verdicts
 from scorehall.operators.weights import count_attempts, question_difficulty
 from scorehall.sources.scratch import materialize
 
-# Candidates of one level, however many, are best served by the same questions in the same order.
 _LEVEL = ["subject_id", "accuracy"]
-_BEST_FIRST = ["distance", "exam_id", "item_no"]
 _DISTANCE_DECIMALS = 9
+# Two difficulties this close may be equally far from an accuracy once the distances are rounded.
+_ALMOST_EQUAL = 2 * 10.0**-_DISTANCE_DECIMALS
+_LEVEL_BLOCKS = 1024
 
 
 def recommend_practice_questions(
@@ -22,23 +24,26 @@ def recommend_practice_questions(
     """Each known candidate's best `n_questions` in their weakest subject, from exams not yet sat.
 
     The weakest subject is the one with the lowest `accuracy`. The best questions are those whose
-    `difficulty` is closest to that accuracy, so stronger candidates get harder ones. Questions that
-    nobody attempted aren't offered, and ties go to the lowest ids.
+    `difficulty` is closest to that accuracy, so stronger candidates get harder ones. Ties go to the
+    lowest ids. Answers without a user count towards a difficulty, but a question is offered only if
+    some user attempted it.
 
-    Nobody is set against the whole bank. Exams are ranked for each level by their best question,
-    and a candidate who sat k exams finds all of theirs in the first k + `n_questions`.
+    Nobody is set against the whole bank. A subject's questions are ordered by difficulty, and a
+    candidate looks from their accuracy in both directions, past as many as they may have seen.
     """
     known = answer_log.join(questions, keys.QUESTION, "left_semi")
     attempts = materialize(latest_verdicts(known).dropna(subset="verdict"))
+    bank = materialize(_ordered_bank(questions, attempts))
     sat = materialize(answer_log.select(keys.SITTING).dropna().distinct())
-    n_sat = sat.groupBy("user_id").agg(F.count("*").alias("n_sat"))
-    users = materialize(of_known_users(_weakest(attempts), candidates).join(n_sat, "user_id"))
-    bank = question_difficulty(questions, count_attempts(attempts)).where("attempts > 0")
-
-    offers = _offers(users.select(_LEVEL).distinct(), materialize(bank), n_questions)
-    in_reach = users.join(offers, _LEVEL).where(F.col("exam_place") <= F.col("n_sat") + n_questions)
-    unseen = join_hot_keys(in_reach, sat, keys.SITTING, "left_anti")
-    chosen = _first(unseen.select("user_id", *_LEVEL, F.inline("best")), ["user_id"], n_questions)
+    users = materialize(of_known_users(_weakest(attempts), candidates))
+
+    ladder = bank.select(*keys.QUESTION, "difficulty", F.explode("rungs").alias("rung"))
+    nearby = join_hot_keys(_rungs(users, sat, bank, n_questions), ladder, ["subject_id", "rung"])
+    unseen = join_hot_keys(nearby, sat, keys.SITTING, "left_anti")
+    distance = F.round(F.abs(F.col("difficulty") - F.col("accuracy")), _DISTANCE_DECIMALS)
+    best_first = Window.partitionBy("user_id").orderBy(distance, "exam_id", "item_no")
+    placed = unseen.withColumn("place", F.row_number().over(best_first))
+    chosen = placed.where(F.col("place") <= n_questions)
     return chosen.select("user_id", "place", *keys.QUESTION, "accuracy", "difficulty")
 
 
@@ -49,17 +54,48 @@ def _weakest(attempts: DataFrame) -> DataFrame:
     return subjects.groupBy("user_id").agg(weakest).select("user_id", "weakest.*")
 
 
-def _offers(levels: DataFrame, bank: DataFrame, n_questions: int) -> DataFrame:
-    """Per level and exam, its `best` questions and its `exam_place` by the best of them."""
-    distance = F.round(F.abs(F.col("difficulty") - F.col("accuracy")), _DISTANCE_DECIMALS)
-    fits = join_hot_keys(levels, bank, ["subject_id"]).withColumn("distance", distance)
-    per_exam = _first(fits, [*_LEVEL, "exam_id"], n_questions).groupBy(*_LEVEL, "exam_id")
-    best = F.collect_list(F.struct(*_BEST_FIRST, "difficulty")).alias("best")
-    exams = per_exam.agg(best, F.min("distance").alias("distance"))
-    exam_place = F.row_number().over(Window.partitionBy(_LEVEL).orderBy("distance", "exam_id"))
-    return materialize(exams.withColumn("exam_place", exam_place))
+def _ordered_bank(questions: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The questions on offer, each with its two `rungs` and whether it `is_almost_tied`.
+
+    Rungs number a subject's questions by difficulty: from 1 for those who look for harder ones, and
+    from -1 for those who look for easier ones. Either way, a tie is met lowest id first.
+    """
+    by_users = attempts.dropna(subset="user_id").select(keys.QUESTION).distinct()
+    offered = questions.join(by_users, keys.QUESTION, "left_semi")
+    subject = Window.partitionBy("subject_id")
+    upward = F.row_number().over(subject.orderBy("difficulty", "exam_id", "item_no"))
+    ties_reversed = subject.orderBy("difficulty", F.desc("exam_id"), F.desc("item_no"))
+    by_difficulty, own = subject.orderBy("difficulty"), F.col("difficulty")
+    gaps = (F.abs(own - neighbour(own).over(by_difficulty)) for neighbour in (F.lag, F.lead))
+    least_gap = F.least(*(F.nullif(gap, F.lit(0.0)) for gap in gaps))
+    tie = Window.partitionBy("subject_id", "difficulty")
+    bank = question_difficulty(offered, count_attempts(attempts)).withColumn("gap", least_gap)
+    return bank.select(
+        *keys.QUESTION,
+        "difficulty",
+        F.array(upward, -F.row_number().over(ties_reversed)).alias("rungs"),
+        (F.min("gap").over(tie) <= _ALMOST_EQUAL).alias("is_almost_tied"),
+    )
+
+
+def _rungs(users: DataFrame, sat: DataFrame, bank: DataFrame, n_questions: int) -> DataFrame:
+    """Each user with every `rung` that can hold one of their best questions.
+
+    Among so many, `n_questions` on each side are unseen and clearly better than all further ones.
+    """
+    papers = bank.groupBy(keys.SUBJECT).count()
+    sat_papers = join_hot_keys(join_hot_keys(sat, users, ["user_id"]), papers, keys.SUBJECT)
+    seen = sat_papers.groupBy("user_id", *_LEVEL).agg(F.sum("count").alias("n_seen"))
+    ties = bank.groupBy("subject_id").agg(F.count_if("is_almost_tied").alias("n_almost_tied"))
 
+    marks = bank.select("subject_id", "difficulty", F.lit(1)).union(users.select(*_LEVEL, F.lit(0)))
+    levels = marks.toDF(*_LEVEL, "n").groupBy(_LEVEL).agg(F.sum("n").alias("n"))
+    block = F.floor(F.col("accuracy") * _LEVEL_BLOCKS)
+    placed = running_sum(levels, ["subject_id"], ["accuracy"], block, "n")
+    starts = join_hot_keys(seen, join_hot_keys(placed, ties, ["subject_id"]), _LEVEL)
 
-def _first(questions: DataFrame, group: list[str], n_questions: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(group).orderBy(_BEST_FIRST))
-    return questions.withColumn("place", place).where(F.col("place") <= n_questions)
+    n_easier, reach = F.col("ahead"), F.col("n_seen") + F.col("n_almost_tied") + n_questions
+    lowest = F.greatest(n_easier - reach + 1, F.lit(1))
+    steps = F.explode(F.sequence(lowest, F.least(n_easier + reach, "field_size")))
+    rung = F.when(F.col("step") > n_easier, F.col("step")).otherwise(-F.col("step")).cast("int")
+    return starts.withColumn("step", steps).select("user_id", *_LEVEL, rung.alias("rung"))

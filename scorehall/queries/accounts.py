@@ -53,18 +53,20 @@ def recommend_practice_questions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 RECOMMEND_PRACTICE_QUESTIONS_SQL = f"""
-WITH weakest AS (
+WITH attempted AS MATERIALIZED (
+    FROM ({KNOWN_ANSWERS_SQL}) WHERE user_id IS NOT NULL AND lower(status) IN ('benar', 'salah')),
+weakest AS (
     SELECT user_id, subject_id, sum(point) / count(*) AS accuracy
-    FROM ({KNOWN_ANSWERS_SQL}) SEMI JOIN candidates USING (user_id)
-    WHERE lower(status) IN ('benar', 'salah') GROUP BY user_id, subject_id
+    FROM attempted SEMI JOIN candidates USING (user_id) GROUP BY user_id, subject_id
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY accuracy, subject_id) = 1)
 SELECT user_id,
     (row_number() OVER (PARTITION BY user_id
         ORDER BY round(abs(difficulty - accuracy), 9), exam_id, item_no))::INT AS place,
     exam_id, subject_id, item_no, accuracy, difficulty
 FROM weakest JOIN ({QUESTION_DIFFICULTY_SQL}) USING (subject_id)
+SEMI JOIN attempted USING (exam_id, subject_id, item_no)
 ANTI JOIN answer_log USING (user_id, exam_id)
-WHERE attempts > 0 QUALIFY place <= 5
+QUALIFY place <= 5
 """
 
 

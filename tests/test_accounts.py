@@ -1,17 +1,20 @@
 """Schools, practice questions and erasure. All names are made up for the test."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from scorehall.analysis import practice
 from scorehall.analysis.practice import recommend_practice_questions
 from scorehall.analysis.schools import resolve_institutions
 from scorehall.plans import process, purge
+from scorehall.queries import accounts
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, CANDIDATES, EXAMS, PROFILES, QUESTIONS, RANKINGS
-from tests.builders import frame, new_store
-from tests.comparison import rows_of
+from tests.builders import frame, new_store, write_tables
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def test_chains_of_slips_are_one_school_but_other_digits_and_short_names_are_not(spark):
@@ -48,6 +51,35 @@ def test_practice_comes_from_the_weakest_subject_in_exams_not_sat(spark):
     ]
 
 
+def test_answers_without_a_user_shape_a_difficulty_but_offer_no_question(spark):
+    answers = [(1, 1, 8, 1, "salah"), (None, 2, 8, 1, "benar")]
+    answers += [(None, 2, 8, 2, "benar"), (9, 2, 8, 2, "salah")]
+    answer_log = frame(spark, ANSWER_LOG, [(n, *row) for n, row in enumerate(answers)])
+    questions = frame(spark, QUESTIONS, [(1, 8, 1), (2, 8, 1), (2, 8, 2)])
+    offered = recommend_practice_questions(answer_log, questions, frame(spark, CANDIDATES, [(1,)]))
+    assert rows_of(offered) == [(1, 1, 2, 8, 2, 0.0, 0.5)]
+
+
+@pytest.mark.parametrize("decimals", [9, 1])
+def test_practice_from_a_large_bank_equals_a_look_at_every_question(
+    spark, tmp_path, monkeypatch, decimals
+):
+    monkeypatch.setattr(practice, "_DISTANCE_DECIMALS", decimals)
+    monkeypatch.setattr(practice, "_ALMOST_EQUAL", 2 * 10.0**-decimals)
+    rng, papers = random.Random(3), [(e, 1, n) for e in range(80) for n in range(4)]
+    sittings = [(user, exam) for user in range(300) for exam in rng.sample(range(80), user % 5)]
+    sittings += [(300, exam) for exam in range(79)]
+    answers = [(*key, 1, n, rng.choice(["benar", "salah"])) for key in sittings for n in range(4)]
+    rows = {
+        QUESTIONS: papers,
+        CANDIDATES: [(user,) for user in range(301)],
+        ANSWER_LOG: [(n, *row) for n, row in enumerate(answers)],
+    }
+    folder = write_tables(tmp_path, rows)
+    sql = accounts.RECOMMEND_PRACTICE_QUESTIONS_SQL.replace("), 9)", f"), {decimals})")
+    assert_matches_sql(accounts.recommend_practice_questions(spark, folder), sql, folder)
+
+
 def test_no_file_of_a_purged_store_holds_a_deleted_account(spark, tmp_path):
     profiles = [(0,), (1,), (None,), (9,), (9,)]
     rows = {CANDIDATES: [(1,)], PROFILES: profiles, ANSWER_LOG: [(1, 9, 4)]}
