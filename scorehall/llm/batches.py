@@ -43,6 +43,13 @@ def map_groups(
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+def each_group(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """A batch for each value of the integer `key`, by which the rows are sorted."""
+    for batch in _whole_groups(batches, key):
+        for low, high in pairwise(run_bounds(batch[key].to_numpy()).tolist()):
+            yield batch.slice(low, high - low)
+
+
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], schema: str
 ) -> Callable[..., Column]:
@@ -54,6 +61,31 @@ def batch_function(
     return F.arrow_udf(function, schema).asNondeterministic()
 
 
+def gathered(batches: Batches, max_bytes: int, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `max_bytes`, and of at most `max_rows`."""
+    waiting = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, max_rows):
+            waiting.append(batch.slice(start, max_rows))
+            n_bytes = sum(part.nbytes for part in waiting)
+            if len(waiting) > 1 and (n_bytes > max_bytes or sum(map(len, waiting)) > max_rows):
+                yield pa.concat_batches(waiting[:-1])
+                del waiting[:-1]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each `low` up to its `high`, one range after the other."""
+    bounds = offsets_of(high - low)
+    return np.arange(bounds[-1]) + np.repeat(low - bounds[:-1], high - low)
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """For each element of consecutive items with these bounds, the number of its item."""
+    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by where the last one ends."""
     if not len(values):
@@ -119,6 +151,40 @@ def letter_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(texts, r"[^\pL\pM ]+", " "))
 
 
+def count_words(texts: pa.Array, separators: bytes) -> np.ndarray:
+    """How many words `split_at` finds in each text."""
+    data, offsets = string_bytes(texts)
+    _, is_start = _mark_words(data, offsets, separators)
+    return np.diff(np.flatnonzero(is_start).searchsorted(offsets))
+
+
+def split_at(texts: pa.Array, separators: bytes) -> Words:
+    """The runs of characters between ASCII `separators`, with only A to Z lower-cased."""
+    data, offsets = string_bytes(texts)
+    is_inside, is_start = _mark_words(data, offsets, separators)
+    letters = data[is_inside].tobytes().lower()
+    bounds = np.append(np.flatnonzero(is_start[is_inside]), len(letters))
+    encoded = to_binary(letters, bounds).dictionary_encode()
+    row = owners(np.flatnonzero(is_start).searchsorted(offsets))
+    return Words(row, encoded.indices.to_numpy(), encoded.dictionary.cast(pa.string()))
+
+
+def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Whether each byte is one of `members`."""
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def _mark_words(
+    data: np.ndarray, offsets: np.ndarray, separators: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte is part of a word, and whether it starts one."""
+    is_separator = is_among(data, separators)
+    follows_gap = np.append(True, is_separator)
+    follows_gap[offsets] = True
+    return ~is_separator, ~is_separator & follows_gap[:-1]
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Lower Spark's default batch size, unless the session has its own. No result depends on it."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorehall.llm import (
+    bpe,
+    collocations,
     embedding_dedup,
     language,
     minhash,
     packing,
     quality,
+    search,
     sharding,
     subwords,
     toxicity,
@@ -186,6 +189,82 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = search.build_index(read_table(spark, folder, "documents"))
+    return search.search(index, read_table(spark, folder, "benchmark"))
+
+
+_LOWERED_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERM_SQL = rf"""unnest(
+    regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERM_SQL} AS term FROM documents) GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings),
+norms AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * n_docs // n_terms AS m
+    FROM postings, corpus GROUP BY doc_id, n_docs, n_terms),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERM_SQL} AS term FROM benchmark)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of BPE ids, with digests of them and of the text they decode to."""
+    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, folder, "documents")))
+    digests = (F.sha2(column, 256).alias(f"{column}_sha256") for column in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together best."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
+
+
+LANGUAGE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+            unnest(regexp_split_to_array({_LOWERED_SQL}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS a
+    FROM (
+        SELECT lang, unnest(list_transform(
+            range(len(words) - size + 1), lambda skip: words[skip + 1:skip + size])) AS words
+        FROM pieces, range(1, 5) AS sizes(size))
+    GROUP BY ALL HAVING a >= 30),
+inside AS (
+    SELECT lang, words[low:high] AS words, max(a) AS strongest
+    FROM counts, range(1, 5) AS lows(low), range(1, 5) AS highs(high)
+    WHERE low < high AND high <= len(words) AND high - low + 1 < len(words) GROUP BY ALL),
+cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.a, head.a AS l,
+        tail.a AS r, (2000000::HUGEINT * whole.a // (l + r))::BIGINT AS score
+    FROM (FROM counts LEFT JOIN inside USING (lang, words)) AS whole
+    JOIN range(1, 4) AS places(k) ON k < len(whole.words)
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    WHERE 100 * coalesce(strongest, 0) < 80 * whole.a
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of so many equal folds, which depend on its id alone."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

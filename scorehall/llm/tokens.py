@@ -42,7 +42,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         # A task has one core, and each further thread of the tokenizer would keep its own heap.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._token_bytes = _token_sizes(json.loads(definition))
+        self._token_bytes = token_sizes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -89,7 +89,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return is_start
 
 
-def _token_sizes(definition: dict) -> np.ndarray | None:
+def token_sizes(definition: dict) -> np.ndarray | None:
     """How many bytes each id spells, or None if the tokenizer's texts must not be cut."""
     if not (_splits_at_word_starts(definition) and _spells_every_byte(definition["model"])):
         return None
