@@ -6,25 +6,28 @@ contains one of the three markers, a backslash is put after its `<`, which `unes
 Prefix sums of the turns' tokens decide where a window is full. The next one starts with the system
 turn and a little history again, but its loss mask leaves those repeats out, so that a model is
 trained on each assistant text exactly once.
+
+A long conversation is spread over tasks. They work out the window that each turn would open, and
+the windows that really follow one another are then picked by pointer doubling.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.llm.frames import broadcast_if_small, number_rows
-from scorehall.operators.joins import join_null_safe
-from scorehall.sources.scratch import materialize
+from scorehall.operators.joins import join_hot_keys, join_null_safe
+from scorehall.operators.ranking import running_sum
+from scorehall.sources.scratch import iterate, materialize
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
-_MARKER_TOKENS = 3
 _AFTER_BRACKET = r"(?=\\*(?:turn|text|/turn)>)"
 
-# A longer conversation is split into blocks of this many turns, so that no task has to hold it all.
-# Every block starts a new window.
+# These two only divide the work. A conversation of more turns is spread over tasks,
 BLOCK_TURNS = 256
+# each of which looks at the prefix sums of about this many windows.
+BLOCK_WINDOWS = 32
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,8 @@ class Budget:
     history_tokens: int = 512
 
     def __post_init__(self):
-        if self.tokens < 1 or not 0 <= self.history_turns < BLOCK_TURNS:
-            raise ValueError(f"tokens must be positive, and history_turns below {BLOCK_TURNS}")
-
-
-def estimate_tokens(text: Column) -> Column:
-    """About as many tokens as a subword tokenizer makes: one per four letters or other sign."""
-    return F.regexp_count(text, F.lit(r"[\p{Ll}\p{Lu}]{1,4}|[^ ]"))
+        if not 0 < self.tokens < 2**30 or self.history_turns < 0:
+            raise ValueError("tokens must lie between 0 and 2^30, and history_turns be at least 0")
 
 
 def escape(text: Column) -> Column:
@@ -55,10 +53,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_AFTER_BRACKET}", "<")
 
 
+def written_turn(role: Column, text: Column) -> Column:
+    """A turn as it stands in a window, for counting its tokens with a tokenizer."""
+    role, text = (escape(F.coalesce(part, F.lit(""))) for part in (role, text))
+    return F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
+
+
 def format_chats(
-    turns: DataFrame,
-    budget: Budget = Budget(),
-    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    turns: DataFrame, budget: Budget = Budget(), tokens: Column | None = None
 ) -> DataFrame:
     """Cut conversations into windows of whole turns, and write each with its loss mask.
 
@@ -76,11 +78,22 @@ def format_chats(
     Args:
         turns: Rows of `conv_id`, `turn`, `role` and `text`.
         budget: The limits of a window.
-        count_tokens: The number of tokens in a text. Each marker counts as one more.
+        tokens: The exact count of tokens in each row's `written_turn`, taken as at least 1. Where
+            there is none its bytes are counted, which no byte-level tokenizer exceeds.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    return _render(_cut_windows(_blocks(turns, budget.history_turns), budget, count_tokens))
+    size = F.coalesce(F.lit(tokens), F.octet_length(written_turn(role, text))).cast("bigint")
+    turns = turns.select("conv_id", "turn", role, text, F.greatest(size, F.lit(1)))
+    turns = turns.toDF("conv_id", "turn", "role", "text", "tokens")
+
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > BLOCK_TURNS).select("conv_id"))
+    if not (n_long := long_ids.count()):
+        return _render(_short_windows(turns, budget))
+    long_ids = broadcast_if_small(long_ids, n_long)
+    short = join_null_safe(turns, long_ids, ["conv_id"], "left_anti")
+    long = join_null_safe(turns, long_ids, ["conv_id"], "left_semi")
+    return _render(_short_windows(short, budget)).union(_render(_long_windows(long, budget)))
 
 
 def read_turns(text: Column) -> Column:
@@ -130,66 +143,7 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
 
 
 def _turn_order() -> list[Column]:
-    """The sort key of a turn. It is kept short: long texts that begin alike go by their hashes."""
-    opening = F.substring("text", 1, 64)
-    return [F.col("turn").isNull(), F.col("turn"), F.col("role"), opening, F.xxhash64("text")]
-
-
-def _turn_at(position: Column, turn: Column) -> Column:
-    fields = (turn[name].alias(name) for name in ("role", "text"))
-    return F.struct(position.cast("bigint").alias("position"), *fields)
-
-
-def _blocks(turns: DataFrame, overlap: int) -> DataFrame:
-    """Rows of `conv_id` and `turns`, of which the first `n_carried` belong to earlier blocks."""
-    sizes = turns.groupBy("conv_id").count()
-    long_ids = materialize(sizes.where(F.col("count") > BLOCK_TURNS).select("conv_id"))
-    n_long = long_ids.count()
-    if not n_long:
-        return _whole_conversations(turns)
-    long_ids = broadcast_if_small(long_ids, n_long)
-    short = join_null_safe(turns, long_ids, ["conv_id"], "left_anti")
-    long = join_null_safe(turns, long_ids, ["conv_id"], "left_semi")
-    return _whole_conversations(short).unionByName(_split_conversations(long, overlap))
-
-
-def _whole_conversations(turns: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*_turn_order(), "text")))
-    numbered = F.transform(in_order, lambda turn, position: _turn_at(position, turn))
-    return turns.groupBy("conv_id").agg(numbered.alias("turns"), F.lit(0).alias("n_carried"))
-
-
-def _split_conversations(turns: DataFrame, overlap: int) -> DataFrame:
-    """Blocks of turns, each with a copy of the system turn and of the `overlap` turns before it."""
-    numbered, _ = number_rows(turns, [F.col("conv_id"), *_turn_order()], "number")
-    this_turn = F.struct("role", "text")
-    openings = numbered.groupBy("conv_id").agg(
-        F.min("number").alias("first_number"), F.min_by(this_turn, "number").alias("opening")
-    )
-    placed = join_null_safe(numbered, openings, ["conv_id"], "inner").select(
-        "conv_id",
-        "opening",
-        _turn_at(F.col("number") - F.col("first_number"), this_turn).alias("turn"),
-        F.expr(f"(number - first_number) DIV {BLOCK_TURNS}").alias("block"),
-    )
-    turn, block, opening = F.col("turn"), F.col("block"), F.col("opening")
-    in_block = turn["position"] % BLOCK_TURNS
-    needs_system = (in_block == 0) & (block > 0) & (opening["role"] == "system")
-
-    def copy(of: Column, to_block: Column, carried: bool) -> Column:
-        return F.struct(of.alias("turn"), to_block.alias("block"), F.lit(carried).alias("carried"))
-
-    copies = F.array(
-        copy(turn, block, False),
-        F.when(in_block >= BLOCK_TURNS - overlap, copy(turn, block + 1, True)),
-        F.when(needs_system, copy(_turn_at(F.lit(0), opening), block, True)),
-    )
-    blocks = placed.select("conv_id", F.inline(F.array_compact(copies))).groupBy("conv_id", "block")
-    filled = blocks.agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"),
-        F.count_if("carried").cast("int").alias("n_carried"),
-    )
-    return filled.where("n_carried < size(turns)").drop("block")
+    return [F.col("turn").isNull(), *map(F.col, ("turn", "role", "text", "tokens"))]
 
 
 def _prefix_sums(numbers: Column) -> Column:
@@ -198,74 +152,153 @@ def _prefix_sums(numbers: Column) -> Column:
     return F.aggregate(numbers, zero, lambda sums, n: F.array_append(sums, F.array_max(sums) + n))
 
 
-def _cut_windows(
-    blocks: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]
-) -> DataFrame:
-    """A row per window, with the escaped `turns` that it shows."""
-    turns, sums, n_pinned = F.col("turns"), F.col("sums"), F.col("n_pinned")
+def _span(first: Column, budget: Budget) -> Column:
+    """The `start` and `end` of the window whose `first` new turn is given, as places in `sums`.
+
+    `sums` are prefix sums of tokens, `pinned` are the tokens of a retained system turn, and history
+    starts at the place `earliest` or later.
+    """
+
+    def between(start: Column, end: Column) -> Column:
+        return F.get("sums", end) - F.get("sums", start)
 
-    def escaped(turn: Column) -> Column:
-        return turn.withField("role", escape(turn["role"])).withField("text", escape(turn["text"]))
+    def fits(start: Column, end: Column) -> Column:
+        return F.col("pinned") + between(start, end) <= budget.tokens
 
-    def tokens(turn: Column) -> Column:
-        return count_tokens(turn["role"]) + count_tokens(turn["text"]) + _MARKER_TOKENS
+    def may_start(start: Column) -> Column:
+        return (between(start, first) <= budget.history_tokens) & fits(start, first + 1)
 
-    def cost(start: Column, end: Column) -> Column:
-        return sums[n_pinned] + sums[end] - sums[start]
+    def extend(span: Column, step: Column) -> Column:
+        end = span["end"] + step
+        return F.when(fits(span["start"], end), span.withField("end", end)).otherwise(span)
 
-    def open_span(first: Column) -> Column:
-        """A span whose first new turn is `first`, starting as far back as the budget allows."""
+    latest = F.greatest(first, "earliest")
+    starts = F.sequence(F.greatest(first - budget.history_turns, "earliest"), latest)
+    start = F.coalesce(F.array_min(F.filter(starts, may_start)), latest)
+    shortest = F.struct(start.alias("start"), first.alias("first"), (first + 1).alias("end"))
+    halving_steps = [1 << bit for bit in reversed(range(budget.tokens.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), shortest, extend)
 
-        def fits(start: Column) -> Column:
-            is_short = sums[first] - sums[start] <= budget.history_tokens
-            return is_short & (cost(start, first + 1) <= budget.tokens)
 
-        latest = F.greatest(first, n_pinned)
-        starts = F.sequence(F.greatest(first - budget.history_turns, n_pinned), latest)
-        start = F.coalesce(F.array_min(F.filter(starts, fits)), latest)
-        return F.struct(start.alias("start"), first.alias("first"), (first + 1).alias("end"))
+def _short_windows(turns: DataFrame, budget: Budget) -> DataFrame:
+    """A row per window with the `turns` that it shows, from one array per conversation."""
+    everything, sums, earliest = F.col("turns"), F.col("sums"), F.col("earliest")
 
-    def add_turn(spans: Column, index: Column) -> Column:
-        closed, last = F.slice(spans, 1, F.size(spans) - 1), F.try_element_at(spans, F.lit(-1))
-        grown = F.array_append(closed, last.withField("end", index + 1))
-        has_room = cost(last["start"], index + 1) <= budget.tokens
-        return F.when(has_room, grown).otherwise(F.array_append(spans, open_span(index)))
+    def add_turn(spans: Column, place: Column) -> Column:
+        is_shown = place < F.try_element_at(spans, F.lit(-1))["end"]
+        return F.when(is_shown, spans).otherwise(F.array_append(spans, _span(place, budget)))
 
     def window(span: Column) -> Column:
         start, first, end = span["start"], span["first"], span["end"]
-        shown = F.concat(F.slice(turns, 1, n_pinned), F.slice(turns, start + 1, end - start))
+        shown = F.slice(everything, 1, earliest), F.slice(everything, start + 1, end - start)
         return F.struct(
-            turns[first]["position"].alias("first_turn"),
-            (n_pinned + first - start).alias("n_repeated"),
-            cost(start, end).alias("n_tokens"),
-            shown.alias("turns"),
+            first.alias("first_turn"),
+            (earliest + first - start).alias("n_repeated"),
+            (F.col("pinned") + sums[end] - sums[start]).alias("n_tokens"),
+            F.concat(*shown).alias("turns"),
         )
 
-    has_system = (turns[0]["position"] == 0) & (turns[0]["role"] == "system")
-    measured = blocks.withColumn("turns", F.transform(turns, escaped)).withColumns(
-        {"sums": _prefix_sums(F.transform(turns, tokens)), "n_pinned": has_system.cast("int")}
+    in_order = F.sort_array(F.collect_list(F.struct(*_turn_order())))
+    n_pinned = (everything[0]["role"] == "system").cast("int")
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    measured = conversations.select(
+        "*",
+        _prefix_sums(everything["tokens"]).alias("sums"),
+        n_pinned.alias("earliest"),
+        (n_pinned * everything[0]["tokens"]).alias("pinned"),
     )
     no_spans = F.array().cast("array<struct<start: int, first: int, end: int>>")
-    spans = F.aggregate(F.sequence(F.col("n_carried"), F.size(turns) - 1), no_spans, add_turn)
+    spans = F.aggregate(F.sequence(F.lit(0), F.size(everything) - 1), no_spans, add_turn)
     return measured.select("conv_id", F.inline(F.transform(spans, window)))
 
 
-def _render(windows: DataFrame) -> DataFrame:
-    def written(turn: Column) -> Column:
-        marked = (TURN_START, turn["role"], TEXT_START, turn["text"], TURN_END)
-        return F.concat(*map(F.lit, marked))
+def _long_windows(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The rows of `_short_windows`, without bringing a conversation into one task."""
+    numbered, _ = number_rows(turns, [F.col("conv_id"), *_turn_order()], "number")
+    spans = materialize(_span_of_every_turn(numbered, budget))
+    members = spans.join(_window_openers(spans), "first").selectExpr(
+        "first - opening AS first_turn",
+        "IF(pinned > 0, 1, 0) + first - start AS n_repeated",
+        "explode(concat(IF(pinned > 0, array(opening), array()),"
+        " IF(start < end, sequence(start, end - 1), array()))) AS number",
+    )
+    shown = join_hot_keys(members, numbered, ["number"])
+    return shown.groupBy("conv_id", "first_turn", "n_repeated").agg(
+        F.sum("tokens").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"),
+    )
+
+
+def _span_of_every_turn(numbered: DataFrame, budget: Budget) -> DataFrame:
+    """The `_span` that each turn would open, in the numbers from `opening` up to `closing`.
+
+    A block holds a range of a conversation's prefix sums, and all those within a budget of it.
+    """
+    conversation, block_tokens = ["opening", "closing", "pinned"], BLOCK_WINDOWS * budget.tokens
+    extents = numbered.groupBy("conv_id").agg(
+        F.min("number").alias("opening"),
+        (F.max("number") + 1).alias("closing"),
+        F.min_by(F.expr("IF(role = 'system', tokens, 0)"), "number").alias("pinned"),
+    )
+    sizes = join_null_safe(numbered["conv_id", "number", "tokens"], extents, ["conv_id"], "inner")
+    summed_together = F.expr("(number - opening) DIV ceil(sqrt(closing - opening))")
+    sums = running_sum(sizes, ["opening"], ["number"], summed_together, "tokens").selectExpr(
+        *conversation,
+        "number",
+        "posexplode(IF(number + 1 = closing, array(ahead, field_size), array(ahead)))"
+        " AS (past, sum)",
+    )
+    reach = (f"(sum {sign} {budget.tokens}) DIV {block_tokens}" for sign in "-+")
+    copies = sums.withColumn("block", F.explode(F.sequence(*map(F.expr, reach))))
+    blocks = copies.groupBy(*conversation, "block").agg(
+        F.expr("min(number + past) AS base"), F.sort_array(F.collect_list("sum")).alias("sums")
+    )
+    is_own = f"sums[place] DIV {block_tokens} = block AND base + place < closing"
+    places = F.expr(f"filter(sequence(0, size(sums) - 1), place -> {is_own})")
+    earliest = F.expr("int(greatest(opening + IF(pinned > 0, 1, 0) - base, 0))")
+    spans = F.inline(F.transform(places, lambda place: _span(place, budget)))
+    found = blocks.withColumn("earliest", earliest).select(*conversation, "base", spans)
+    return found.selectExpr(*conversation, *(f"base + {c} AS {c}" for c in found.columns[-3:]))
+
+
+def _window_openers(spans: DataFrame) -> DataFrame:
+    """The `first` turn of each window that follows from its conversation's opening.
+
+    Each turn points at the one that would open the next window. Every pass marks what the marked
+    turns point at, and doubles the pointers' reach. One that leads nowhere gets a negative number
+    of its own, so that those don't meet in one task.
+    """
+
+    def double(turns: DataFrame) -> DataFrame | None:
+        reached = turns.where("opens AND next >= 0").selectExpr("next AS first", "true AS reached")
+        if reached.isEmpty():
+            return None
+        onward = turns.selectExpr("first AS next", "next AS after_next")
+        joined = turns.join(reached, "first", "left").join(onward, "next", "left")
+        return joined.selectExpr(
+            "first", "coalesce(after_next, -1 - first) AS next", "coalesce(reached, opens) AS opens"
+        )
+
+    pointers = ("IF(end < closing, end, -1 - first) AS next", "first = opening AS opens")
+    return iterate(spans.selectExpr("first", *pointers), double).where("opens").select("first")
 
+
+def _render(windows: DataFrame) -> DataFrame:
     def loss_span(turn: Column, index: Column) -> Column:
-        length = F.length(turn["text"])
-        start = (F.col("ends")[index + 1] - len(TURN_END) - length).cast("int")
-        is_target = (turn["role"] == "assistant") & (index >= F.col("n_repeated"))
-        return F.when(is_target, F.struct(start.alias("start"), length.alias("length")))
+        start = F.col("ends")[index] + len(f"{TURN_START}assistant{TEXT_START}")
+        length = F.col("ends")[index + 1] - len(TURN_END) - start
+        span = F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
+        return F.when((turn["role"] == "assistant") & (index >= F.col("n_repeated")), span)
 
-    parts = windows.withColumn("parts", F.transform("turns", written))
+    written = F.transform("turns", lambda turn: written_turn(turn["role"], turn["text"]))
     # A generator keeps the optimizer from computing the sums again for each turn.
     ends = F.explode(F.array(_prefix_sums(F.transform("parts", lambda part: F.length(part)))))
-    return parts.withColumn("ends", ends).select(
-        *("conv_id", "first_turn", "n_repeated", "n_tokens"),
+    parts = windows.withColumn("parts", written).withColumn("ends", ends)
+    return parts.select(
+        "conv_id",
+        F.col("first_turn").cast("bigint"),
+        F.col("n_repeated").cast("int"),
+        "n_tokens",
         F.array_join("parts", "").alias("text"),
         F.array_compact(F.transform("turns", loss_span)).alias("loss_spans"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorehall.llm import (
     bpe,
+    chat,
     collocations,
     embedding_dedup,
     language,
@@ -140,6 +141,17 @@ FROM parts LEFT JOIN repeats USING (doc_id) LEFT JOIN top_words USING (doc_id)
 """
 
 
+def conversation_digests(
+    spark: SparkSession, folder: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format all conversations, and any `extra_turns`, and digest what is read back from that."""
+    columns = ["conv_id", "turn", "role", "text"]
+    turns = read_table(spark, folder, "conversations").select(columns)
+    if extra_turns is not None:
+        turns = turns.union(extra_turns.select(columns))
+    return chat.digest_conversations(chat.format_chats(turns))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, and describe each record as it is read back from them.
 

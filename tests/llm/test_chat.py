@@ -7,8 +7,11 @@ from itertools import product
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scorehall.llm import chat
+from scorehall.llm.queries import read_table
+from scorehall.llm.vocabularies import BYTE_TOKENIZER, tokenizer_file
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, runs_python, with_clashing_columns
 
@@ -24,7 +27,7 @@ def turns_frame(spark, rows):
     return with_clashing_columns(spark.createDataFrame(table))
 
 
-def expected_windows(turns, block_turns):
+def expected_windows(turns):
     """Each window's first new turn, its tokens, and the positions of the turns that it shows."""
     pinned = [0] if turns[0][0] == "system" else []
 
@@ -33,7 +36,7 @@ def expected_windows(turns, block_turns):
 
     windows = []
     for at in range(len(turns)):
-        if at % block_turns and tokens([*windows[-1][1], at]) <= BUDGET.tokens:
+        if at and tokens([*windows[-1][1], at]) <= BUDGET.tokens:
             windows[-1][1].append(at)
             continue
         history = list(range(max(at - BUDGET.history_turns, len(pinned)), at))
@@ -53,20 +56,25 @@ def digests(turns):
     return len(turns), hashes[0], len(targets), hashes[1]
 
 
-@pytest.mark.parametrize("block_turns", [chat.BLOCK_TURNS, 6])
-def test_windows_equal_those_of_a_plain_loop(spark, monkeypatch, capsys, block_turns):
+@pytest.mark.parametrize(("block_turns", "block_windows"), [(1000, 1), (256, 32), (6, 3), (0, 1)])
+def test_windows_equal_those_of_a_plain_loop_for_any_block_size(
+    spark, monkeypatch, capsys, block_turns, block_windows
+):
     monkeypatch.setattr(chat, "BLOCK_TURNS", block_turns)
+    monkeypatch.setattr(chat, "BLOCK_WINDOWS", block_windows)
     rng, roles = random.Random(4), ["system", "user", "assistant", "assistant"]
     conversations = [
         [(rng.choice(roles), "😀" * rng.choice([0, 3, 9, 20, 40, 130])) for _ in range(n + 1)]
-        for n in range(40)
+        for n in [*range(40), 255, 256, 400]
     ]
+    conversations += [[("system", "😀" * size), *[("user", "")] * 300] for size in (1, 900)]
     rows = [
         (conv_id, at * at, *turn)
         for conv_id, turns in enumerate(conversations)
         for at, turn in enumerate(turns)
     ]
-    windows = chat.format_chats(turns_frame(spark, rng.sample(rows, len(rows))), BUDGET, F.length)
+    tokens = F.length("role") + F.length("text") + 3
+    windows = chat.format_chats(turns_frame(spark, rng.sample(rows, len(rows))), BUDGET, tokens)
     read_back = windows.select(
         *("conv_id", "first_turn", "n_tokens", "n_repeated"),
         chat.read_turns(F.col("text")),
@@ -80,7 +88,7 @@ def test_windows_equal_those_of_a_plain_loop(spark, monkeypatch, capsys, block_t
             [turns[at][1] for at in shown if at >= first and turns[at][0] == "assistant"],
         )
         for conv_id, turns in enumerate(conversations)
-        for first, n_tokens, shown in expected_windows(turns, block_turns)
+        for first, n_tokens, shown in expected_windows(turns)
     ]
 
 
@@ -104,5 +112,23 @@ def test_control_strings_and_odd_rows_are_read_back_exactly(spark):
     assert [row[:5] for row in found] == [(None, *digests(long)), (2, *digests(in_order))]
 
 
+@pytest.mark.parametrize("n_turns", [chat.BLOCK_TURNS, chat.BLOCK_TURNS + 1])
+def test_tied_turns_that_begin_alike_go_by_their_whole_text_into_one_window(spark, n_turns):
+    texts = [f"{'the same beginning ' * 9}{number}" for number in range(n_turns)]
+    turns = turns_frame(spark, [(1, 0, "user", text) for text in texts])
+    windows = chat.format_chats(turns, chat.Budget(tokens=100_000))
+    assert rows_of(windows.select(chat.read_turns(F.col("text"))["text"])) == [(sorted(texts),)]
+
+
+def test_no_window_of_several_new_turns_has_more_real_tokens_than_the_budget(spark, sample_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(None, BYTE_TOKENIZER)))
+    windows = chat.format_chats(read_table(spark, sample_dir, "conversations")).collect()
+    assert any(window.n_repeated for window in windows)
+    for window in windows:
+        assert len(tokenizer.encode(window.text).ids) <= window.n_tokens
+        n_new_turns = window.text.count(chat.TURN_END) - window.n_repeated
+        assert window.n_tokens <= chat.Budget().tokens or n_new_turns == 1
+
+
 def test_empty_table_gives_no_windows(spark):
     assert chat.format_chats(turns_frame(spark, [])).collect() == []
