@@ -10,6 +10,8 @@ Case, digits and punctuation say little about a language and are ignored.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +21,58 @@ from pyspark.sql import functions as F
 
 from scorehall.llm.batches import (
     Batches,
+    Words,
     batch_function,
+    each_group,
     letter_words,
     map_batches,
     plain_text,
     slices_of,
 )
-from scorehall.llm.frames import with_fields
+from scorehall.llm.frames import broadcast_if_small, with_fields
 from scorehall.llm.segmentations import Lattice, PieceTrie
 from scorehall.llm.vocabularies import read_pieces
 from scorehall.sources.scratch import job_scratch, materialize
 
 UNDETERMINED = "und"
 
-# Every task holds the model, which has a number per piece and language.
-MAX_LANGUAGES = 500
-
 # This share of every language's probability is spread evenly, for pieces it was never seen with.
 _SMOOTHING = 1e-3
+# So many languages are scored at a time, each with a number for every piece.
+_BLOCK_LANGUAGES = 32
 # The most sums, one per byte and language, that a lattice holds, unless a single word needs more.
 _LATTICE_CELLS = 1 << 18
 
 
+@dataclass(frozen=True)
+class PieceShares:
+    """The share of each piece that a language was seen with; all others have none.
+
+    `cells` are sorted, and number a language and a piece as `language * n_pieces + piece`.
+    """
+
+    n_pieces: int
+    cells: np.ndarray
+    shares: np.ndarray
+    smoothing: float = _SMOOTHING
+
+    def log_probs(self, first: int, n_languages: int) -> np.ndarray:
+        """Pieces by languages: the smoothed log probabilities of so many from the `first` on."""
+        limits = first * self.n_pieces, (first + n_languages) * self.n_pieces
+        held, floor = slice(*self.cells.searchsorted(limits)), self.smoothing / self.n_pieces
+        language, piece = np.divmod(self.cells[held] - limits[0], self.n_pieces)
+        table = np.full((self.n_pieces, n_languages), np.log(floor))
+        table[piece, language] = np.log((1 - self.smoothing) * self.shares[held] + floor)
+        return table
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, the log of each one's share, and log probabilities of pieces by languages."""
+    """Any number of languages, the log of each one's share, and the shares of their pieces."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probs: np.ndarray
+    pieces: PieceShares
     trie: PieceTrie
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -55,18 +80,29 @@ class LanguageModel:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
-            evidence = self._log_likelihoods(texts)[has_letter] + self.log_priors
-            best[has_letter] = evidence.argmax(axis=1)
-            score[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
+            best[has_letter], score[has_letter] = self._likeliest(texts.filter(has_letter))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        words = letter_words(texts)
-        lattices = _lattices(self.trie, words.distinct, len(self.languages))
-        by_word = np.concatenate([part.log_likelihoods(self.log_probs) for _, part in lattices])
-        sums = [np.bincount(words.row, column[words.code], len(texts)) for column in by_word.T]
-        return np.column_stack(sums)
+    def _likeliest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Go through the languages in blocks, keeping the best and the total relative to it."""
+        words, best, peak, total = letter_words(texts), 0, -np.inf, 0
+        for first in range(0, len(self.languages), _BLOCK_LANGUAGES):
+            evidence = self._evidence(words, len(texts), first)
+            higher = np.maximum(peak, evidence.max(axis=1))
+            best = np.where(higher > peak, first + evidence.argmax(axis=1), best)
+            total = total * np.exp(peak - higher) + np.exp(evidence - higher[:, None]).sum(axis=1)
+            peak = higher
+        return best, 1 / total
+
+    def _evidence(self, words: Words, n_texts: int, first: int) -> np.ndarray:
+        """Texts by the languages of one block: the log of prior times likelihood."""
+        log_priors = self.log_priors[first : first + _BLOCK_LANGUAGES]
+        log_probs = self.pieces.log_probs(first, len(log_priors))
+        lattices = _lattices(self.trie, words.distinct, len(log_priors))
+        by_word = np.concatenate([part.log_likelihoods(log_probs) for _, part in lattices])
+        sums = [np.bincount(words.row, column[words.code], n_texts) for column in by_word.T]
+        return np.column_stack(sums) + log_priors
 
 
 def fit_language_model(
@@ -78,7 +114,8 @@ def fit_language_model(
     """Learn each language's piece probabilities by expectation maximisation.
 
     Spark counts the words of each language once. Each iteration then runs the forward-backward
-    algorithm over that table, and only the expected count of each piece is collected.
+    algorithm over that table, and only the expected count of each piece is collected. There may
+    be any number of languages: the model holds just the pieces that each was seen with.
 
     Args:
         labelled: Rows of `doc_id`, `text` and `lang`. Those with a null text or language are
@@ -89,23 +126,23 @@ def fit_language_model(
         iterations: How often the probabilities are re-estimated, starting from equal ones.
     """
     is_usable = F.col("lang").isNotNull() & F.col("text").isNotNull()
-    usable = labelled.where(is_usable).withColumn("lang", F.col("lang").cast("string"))
-    counts = dict(sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
-    languages, sizes = list(counts), np.array(list(counts.values()), float)
+    usable = labelled.where(is_usable).select("doc_id", "text", F.col("lang").cast("string"))
+    labels = usable.groupBy("lang").count().toArrow().sort_by("lang")
+    languages, sizes = labels["lang"].to_pylist(), labels["count"].to_numpy()
     trie = PieceTrie(read_pieces(vocabulary_path).ids)
-    log_probs = np.full((len(trie.pieces), len(languages)), -np.log(len(trie.pieces)))
+    pieces = PieceShares(len(trie.pieces), np.zeros(0, np.int64), np.zeros(0), smoothing=1)
 
     if languages:
-        index = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        draw = F.pmod(F.xxhash64("doc_id"), F.get(F.lit(list(counts.values())), index))
-        sample = usable.where(draw < docs_per_language).select(index, plain_text("text"))
-        with job_scratch(labelled.sparkSession):
-            words = materialize(_count_words(sample.toDF("language", "text")))
+        spark, numbers = labelled.sparkSession, pa.array(range(len(languages)), pa.int32())
+        numbered = spark.createDataFrame(labels.append_column("language", numbers))
+        rows = usable.join(broadcast_if_small(numbered, len(languages)), "lang")
+        sample = rows.where(F.pmod(F.xxhash64("doc_id"), "count") < docs_per_language)
+        with job_scratch(spark):
+            texts = sample.select("language", plain_text("text").alias("text"))
+            words = materialize(_count_words(texts).sortWithinPartitions("language"))
             for _ in range(iterations):
-                log_probs = _reestimate(words, trie, log_probs)
-    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_probs, trie)
+                pieces = _reestimate(words, trie, pieces)
+    return LanguageModel(languages, np.log(sizes / sizes.sum()), pieces, trie)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -145,28 +182,29 @@ def _count_words(sample: DataFrame) -> DataFrame:
     return counted.groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
-def _reestimate(words: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
+def _reestimate(words: DataFrame, trie: PieceTrie, pieces: PieceShares) -> PieceShares:
+    n_pieces = pieces.n_pieces
+
     def expect(batches: Batches) -> Batches:
-        expected = np.zeros_like(log_probs)
-        for language, rows in _by_language(batches):
-            model, counts = log_probs[:, language].copy(), rows["n"].to_numpy()
-            for part, lattice in _lattices(trie, rows["word"], 1):
-                expected[:, language] += lattice.expected_counts(model, counts[part])
-        cells = np.flatnonzero(expected)
-        yield pa.record_batch({"cell": cells, "uses": expected.flat[cells]})
+        for language, runs in groupby(_by_language(batches), itemgetter(0)):
+            model, expected = pieces.log_probs(language, 1)[:, 0], np.zeros(n_pieces)
+            for _, rows in runs:
+                for part, lattice in _lattices(trie, rows["word"], 1):
+                    expected += lattice.expected_counts(model, rows["n"].to_numpy()[part])
+            used = np.flatnonzero(expected)
+            yield pa.record_batch({"cell": language * n_pieces + used, "uses": expected[used]})
 
     partial = map_batches(words, expect, "cell bigint, uses double")
-    totals = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.zeros_like(log_probs)
-    uses.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
-    shares = uses / np.maximum(uses.sum(axis=0), 1)
-    return np.log((1 - _SMOOTHING) * shares + _SMOOTHING / len(uses))
+    totals = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow().sort_by("cell")
+    cells, uses = totals["cell"].to_numpy(), totals["uses"].to_numpy()
+    per_language = np.maximum(np.bincount(cells // n_pieces, uses), 1)
+    return PieceShares(n_pieces, cells, uses / per_language[cells // n_pieces])
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        for language in batch["language"].unique().to_pylist():
-            yield language, batch.filter(pc.equal(batch["language"], language))
+        for rows in each_group([batch.sort_by("language")], "language"):
+            yield rows["language"][0].as_py(), rows
 
 
 def _lattices(trie: PieceTrie, words: pa.Array, n_models: int) -> Iterator[tuple[slice, Lattice]]:

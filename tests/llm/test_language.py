@@ -1,5 +1,7 @@
 """Language identification, against enumerated segmentations and held-out labels."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from scorehall.llm import language
 from scorehall.llm.queries import document_languages
 from scorehall.llm.segmentations import Lattice, PieceTrie
+from scorehall.llm.vocabularies import read_pieces
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, docs_frame, prose, read_sample
 
@@ -56,6 +59,33 @@ def test_expected_counts_weigh_every_segmentation_by_its_posterior(probabilities
     np.testing.assert_allclose(found, expected)
 
 
+def test_language_and_score_equal_bayes_rule_over_enumerated_segmentations(spark, monkeypatch):
+    monkeypatch.setattr(language, "_BLOCK_LANGUAGES", 2)
+    rng, n_pieces = np.random.default_rng(2), len(TRIE.pieces)
+    shares, priors = rng.dirichlet(np.ones(n_pieces), 5), rng.dirichlet(np.ones(5))
+    pieces = language.PieceShares(n_pieces, np.arange(shares.size), shares.ravel(), smoothing=0.1)
+    model = language.LanguageModel(list("vwxyz"), np.log(priors), pieces, TRIE)
+    texts = ["abab", "Ab, ba 7 ab!", "zé abéba", "aaaaaaa a", "b", "q-a"]
+    docs = docs_frame(spark, texts).withColumnRenamed("lang", "lang_pred")
+    found = rows_of(language.identify_languages(docs, model), "doc_id", "lang_pred", "score")
+    smoothed = 0.9 * shares.T + 0.1 / n_pieces
+    for (_, lang, score), text in zip(found, texts, strict=True):
+        joint = priors.copy()
+        for word in re.findall("[a-zé]+", text.lower()):
+            joint *= sum(smoothed[way].prod(axis=0) for way in segmentations(f" {word}".encode()))
+        assert (lang, score) == ("vwxyz"[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+
+
+def test_two_thousand_languages_are_told_apart(spark):
+    # Each made-up language consists of one word of the vocabulary.
+    words = [piece for piece in read_pieces().ids if re.fullmatch(" [a-z]{6,}", piece)][:2000]
+    docs = docs_frame(spark, [word * 3 for word in words], None, words)
+    model = language.fit_language_model(docs, iterations=1)
+    assert len(model.languages) == 2000 and len(model.pieces.cells) < 2000 * 40
+    identified = language.identify_languages(docs.where("doc_id % 20 = 0"), model)
+    assert identified.where("lang = lang_pred").count() == 100
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     labels = read_sample(sample_dir, "documents")
     found = document_languages(spark, sample_dir).toPandas().merge(labels)
