@@ -12,10 +12,11 @@ from scorehall.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that are clearly in none.
+    """Learn the languages from the documents' labels, and keep texts that are clearly in one.
 
-    Null, empty and letterless texts go. A row without an id or a label is judged like any other,
-    and repeated rows stay.
+    A text goes if its likeliest language has a probability below 0.65, as in a tie between two.
+    Null, empty and letterless texts go too. A row without an id or a label is judged like any
+    other, and repeated rows stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
