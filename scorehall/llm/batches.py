@@ -65,8 +65,9 @@ def gathered(batches: Batches, max_bytes: int, max_rows: int) -> Iterator[pa.Rec
     """The same rows in batches of about `max_bytes`, and of at most `max_rows`."""
     waiting = []
     for batch in batches:
-        for start in range(0, batch.num_rows, max_rows):
-            waiting.append(batch.slice(start, max_rows))
+        n_rows = min(len(batch) * max_bytes // max(batch.nbytes, 1) + 1, max_rows)
+        for start in range(0, len(batch), n_rows):
+            waiting.append(batch.slice(start, n_rows))
             n_bytes = sum(part.nbytes for part in waiting)
             if len(waiting) > 1 and (n_bytes > max_bytes or sum(map(len, waiting)) > max_rows):
                 yield pa.concat_batches(waiting[:-1])

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.llm.batches import (
-    BATCH_BYTES,
     Batches,
     batch_function,
     gathered,
@@ -34,6 +33,7 @@ from scorehall.llm.vocabularies import BYTE_TOKENIZER, tokenizer_file
 from scorehall.operators.joins import join_hot_keys
 
 MEAN_CHUNK_BYTES = 256
+PARCEL_BYTES = 2 << 20
 PARCEL_ROWS = 50_000
 
 # A parcel's number is its task's, followed by so many bits.
@@ -61,13 +61,14 @@ def encode_texts(
 
     def encode(rows: pa.RecordBatch, received: pa.Table) -> pa.Table:
         known = received["ids"].cast(pa.binary()).combine_chunks()
-        return pa.table({"doc_id": rows["doc_id"], "ids": codec.encode(rows["text"], known)})
+        ids = codec.encode(rows["text"], known)
+        n_tokens = np.diff(string_bytes(ids)[1]) // ID_BYTES
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": n_tokens, "ids": ids})
 
     uses = chunk_uses(parcels, codec.chunker)
     deliveries = join_hot_keys(uses, encode_shared_chunks(parcels, uses, codec), ["chunk"])
-    schema = f"doc_id {texts.dtypes[0][1]}, ids binary"
-    encoded = _for_each_parcel(parcels, deliveries.drop("chunk"), encode, schema)
-    return encoded.selectExpr("doc_id", f"length(ids) DIV {ID_BYTES} AS n_tokens", "ids")
+    schema = f"doc_id {texts.dtypes[0][1]}, n_tokens bigint, ids binary"
+    return _for_each_parcel(parcels, deliveries.drop("chunk"), encode, schema)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def pack_parcels(texts: DataFrame) -> DataFrame:
     def pack(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << _BITS_IN_TASK
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-        for parcel, rows in enumerate(gathered(batches, BATCH_BYTES, PARCEL_ROWS), first):
+        for parcel, rows in enumerate(gathered(batches, PARCEL_BYTES, PARCEL_ROWS), first):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
                 writer.write(rows)

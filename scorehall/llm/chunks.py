@@ -31,6 +31,10 @@ _HASH_WINDOW = 16
 _MARGIN = 4
 _FIRST_RADIUS = 16
 _NO_TOKEN = -1
+# Cuts leave many halves of words that never come again, so only the early, common words are kept.
+_MEMO_BYTES = 6 << 20
+# Fewer bytes than this are encoded sooner than they are looked up among those words.
+_FEW_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ class ChunkCodec:
 
     @cached_property
     def _encoder(self) -> WordEncoder:
-        return WordEncoder(self._definition)
+        return WordEncoder(self._definition, _MEMO_BYTES)
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk on its own, packed as tightly as the vocabulary allows."""
@@ -118,7 +122,8 @@ class ChunkCodec:
         """Splice in each window that agrees on both sides, and tell which joins that settles."""
         low, high = windows.low, windows.high
         places = ranges(low, high)
-        ids, bounds = self._encoder.encode(to_binary(data[places], offsets_of(high - low)))
+        encode = self._encoder.encode if len(places) > _FEW_BYTES else self._encoder.encode_whole
+        ids, bounds = encode(to_binary(data[places], offsets_of(high - low)))
         window, start = owners(bounds), places[offsets_of(self._sizes[ids])[:-1]]
         end, agrees = start + self._sizes[ids], token_at[start] == ids
 

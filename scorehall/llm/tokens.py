@@ -39,7 +39,7 @@ class WordEncoder:
     Texts for any other kind of tokenizer are not cut.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int | None = None):
         # A task has one core, and each further thread of the tokenizer would keep its own heap.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._token_bytes = token_sizes(json.loads(definition))
@@ -47,18 +47,19 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_words = self._known_ids = pa.array([], pa.binary())
+        self._memo_bytes = memo_bytes or _MEMO_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if self._token_bytes is None:
-            return self._encode_whole(texts)
+            return self.encode_whole(texts)
         data, offsets = string_bytes(texts)
         is_cut = _word_starts(data)
         is_cut[offsets] = True
         cuts, n_known = np.flatnonzero(is_cut), len(self._known_words)
         words = pa.concat_arrays([self._known_words, to_binary(data, cuts)]).dictionary_encode()
         by_word = pa.concat_arrays([self._known_ids, self._encode_new(words.dictionary[n_known:])])
-        if words.dictionary.nbytes + by_word.nbytes <= _MEMO_BYTES:
+        if words.dictionary.nbytes + by_word.nbytes <= self._memo_bytes:
             self._known_words, self._known_ids = words.dictionary, by_word
         ids, bounds = string_bytes(by_word.take(words.indices[n_known:]))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // ID_BYTES
@@ -68,10 +69,11 @@ class WordEncoder:
         data, offsets = string_bytes(words)
         may_follow = _word_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
         may_follow[::_WORDS_PER_RUN] = False
-        ids, _ = self._encode_whole(to_binary(data, offsets[~may_follow]))
+        ids, _ = self.encode_whole(to_binary(data, offsets[~may_follow]))
         return to_binary(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets) * ID_BYTES)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The result of `encode` without looking words up, which is quicker for little text."""
         ids, bounds = array("I"), [0]
         for some in batched(texts.cast(pa.large_string()).to_pylist(), _TEXTS_PER_CALL):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
