@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorehall.llm import stripes
-from scorehall.llm.batches import Batches, gathered, map_batches, plain_text
+from scorehall.llm.batches import Batches, each_group, gathered, map_batches, plain_text
 from scorehall.llm.language import UNDETERMINED
 from scorehall.operators.joins import join_hot_keys
 from scorehall.sources.scratch import materialize, materialize_result
@@ -26,10 +26,12 @@ from scorehall.sources.scratch import materialize, materialize_result
 # 32 MB: enough for some tens of millions of frequent phrases of one length.
 MAX_FILTER_CELLS = 4 << 20
 _PHRASES_PER_CELL = 4
-# A prefix with more than one in so many of all words has its counter split. So many are collected.
-_MAX_HOT_PREFIXES = 4096
 # How much text is counted into one set of stripes before these are sent off.
 _COUNTED_BYTES, _COUNTED_ROWS = 8 << 20, 1_000_000
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_MIN_BUCKETS_PER_TASK = 4
+# A counter that would fill more than this part of a bucket is split, but only so many of them.
+_PARTS_PER_BUCKET, _MAX_HOT_PREFIXES = 4, 1_000_000
 # A language's phrases are first ranked in so many parts, so that no task sorts them all.
 _RANKING_PARTS = 256
 _SCORE_SCALE = 1_000_000
@@ -67,8 +69,7 @@ def mine_collocations(
         parts = merged.groupBy("lang", F.col("prefix").alias("phrase"))
         counts = parts.agg(F.sum("total").alias("total"), F.max("strongest").alias("strongest"))
         counts = materialize(counts)
-        phrase = F.concat_ws(" ", "prefix", "word").alias("phrase")
-        candidates = _extensions(merged.where("prefix != ''")).select("lang", phrase, "a")
+        candidates = _extensions(merged.where("prefix != ''"))
         kept = _not_subsumed(candidates, counts, subsumed_percent)
         sizes = counts.where("phrase = ''").select("lang", F.col("total").alias("n"))
         ranked = _first(_with_weakest_cut(kept, counts), top).join(sizes, "lang")
@@ -79,9 +80,12 @@ def mine_collocations(
 
 def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """The merged stripes of the empty prefix and of all frequent ones below `max_words` words."""
-    levels = [_merged_stripes(texts, stripes.Prefixes(), min_count)]
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, n_tasks * _MIN_BUCKETS_PER_TASK)
+    levels = [_merged_stripes(texts, stripes.Prefixes(n_buckets), min_count)]
     while len(levels) < max_words:
-        prefixes = _next_prefixes(levels[-1], len(levels))
+        prefixes = _next_prefixes(levels[-1], n_buckets, len(levels))
         levels.append(_merged_stripes(texts, prefixes, min_count))
     return reduce(DataFrame.union, levels)
 
@@ -92,18 +96,22 @@ def _merged_stripes(texts: DataFrame, prefixes: stripes.Prefixes, min_count: int
             yield stripes.count_stripes(docs, prefixes)
 
     def merge(batches: Batches) -> Batches:
-        return stripes.merge_stripes(batches, min_count)
+        for bucket in each_group(batches, "bucket"):
+            yield stripes.merge_stripes(bucket, min_count)
 
-    partial = map_batches(texts, count, stripes.COUNTER_SCHEMA)
-    together = partial.repartition("key", "part").sortWithinPartitions(stripes.STRIPE)
+    parcels = map_batches(texts, count, stripes.PARCEL_SCHEMA)
+    together = parcels.repartition("bucket").sortWithinPartitions("bucket")
     return materialize(map_batches(together, merge, stripes.MERGED_SCHEMA))
 
 
 def _extensions(merged: DataFrame) -> DataFrame:
-    return merged.select("key", "lang", "prefix", F.explode("extensions").alias("word", "a"))
+    """The `lang`, `phrase` and count `a` of each frequent extension."""
+    phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "word").alias("phrase")
+    words = merged.select("lang", "prefix", F.explode("extensions").alias("word", "a"))
+    return words.select("lang", phrase, "a")
 
 
-def _next_prefixes(merged: DataFrame, length: int) -> stripes.Prefixes:
+def _next_prefixes(merged: DataFrame, n_buckets: int, length: int) -> stripes.Prefixes:
     """The frequent extensions of one pass, as the prefixes of the next."""
     sizes = merged.agg(F.sum(F.size("extensions")), F.sum("total")).first()
     n_phrases, n_occurrences = (size or 0 for size in sizes)
@@ -111,19 +119,18 @@ def _next_prefixes(merged: DataFrame, length: int) -> stripes.Prefixes:
 
     def mark(batches: Batches) -> Batches:
         for batch in batches:
-            cell, bits = stripes.filter_bits(stripes.extended_keys(batch), n_cells)
+            cell, bits = stripes.filter_bits(stripes.phrase_keys(batch, length), n_cells)
             yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
 
-    phrases = _extensions(merged).select("key", "word", "a")
-    marks = map_batches(phrases, mark, "cell bigint, bits bigint")
+    marks = map_batches(_extensions(merged), mark, "cell bigint, bits bigint")
     filled = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(n_cells, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    per_part = n_occurrences // _MAX_HOT_PREFIXES + 1
-    hot = phrases.where(F.col("a") > per_part).toArrow()
-    n_parts = pd.Series(-(-hot["a"].to_numpy() // per_part), stripes.extended_keys(hot))
-    return stripes.Prefixes(length, cells.view(np.uint64), n_parts.groupby(level=0).max())
+    per_part = n_occurrences // min(n_buckets * _PARTS_PER_BUCKET, _MAX_HOT_PREFIXES) + 1
+    hot = _extensions(merged).where(F.col("a") > per_part).toArrow()
+    counts = pd.Series(hot["a"].to_numpy()).groupby(stripes.phrase_keys(hot, length)).sum()
+    return stripes.Prefixes(n_buckets, length, cells.view(np.uint64), -(-counts // per_part))
 
 
 def _exact(count: str) -> Column:

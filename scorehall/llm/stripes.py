@@ -4,7 +4,11 @@ The empty word counts all other continuations: the end of a piece, and words tha
 frequent phrase. So a stripe always adds up to the exact count of its prefix.
 
 A phrase's *key* is a hash of its language and words. Keys only filter and route; whether two
-prefixes are the same is always decided by their text.
+prefixes are the same is always decided by their text. The counter of a very frequent prefix is
+split into *parts* by the hash of the next word, and each part belongs to one *bucket*.
+
+Most stripes have a word or two, and as rows they would mostly be padding. So those of one bucket
+travel together as compressed lines `prefix:part,words,counts`, whose signs no word can hold.
 """
 
 from dataclasses import dataclass
@@ -15,27 +19,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from scorehall.llm.batches import (
-    Batches,
     Words,
     is_among,
     offsets_of,
-    owners,
     run_bounds,
     split_at,
     string_bytes,
     to_binary,
+    to_lists,
 )
 from scorehall.llm.hashing import hash_strings, mix
 
-# The counter of a very frequent prefix is split into parts, by the hash of the next word.
-STRIPE = ["key", "part", "lang", "prefix"]
-_STRIPE_SCHEMA = "key bigint, part int, lang string, prefix string"
-COUNTER_SCHEMA = f"{_STRIPE_SCHEMA}, counter map<string, bigint>"
-MERGED_SCHEMA = f"{_STRIPE_SCHEMA}, total bigint, strongest bigint, extensions map<string, bigint>"
+PARCEL_SCHEMA = "bucket bigint, lang string, size int, content binary"
+MERGED_SCHEMA = (
+    "lang string, prefix string, total bigint, strongest bigint, extensions map<string, bigint>"
+)
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _SPACES = b" \t"
-_EMPTY_PREFIX_PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,13 @@ class Prefixes:
     """What a pass must know about the prefixes that it counts under. No count depends on it.
 
     Attributes:
+        n_buckets: Among how many buckets their stripes are divided.
         length: Their number of words.
         cells: A Bloom filter that holds the keys of all frequent ones, and by chance a few others.
         n_parts: By key, into how many parts the counters of the most frequent ones are split.
     """
 
+    n_buckets: int
     length: int = 0
     cells: np.ndarray | None = None
     n_parts: pd.Series | None = None
@@ -60,13 +63,16 @@ class Prefixes:
     def parts_of(self, keys: np.ndarray) -> np.ndarray:
         """The number of parts of each key's counter."""
         if not self.length:
-            return np.full(len(keys), _EMPTY_PREFIX_PARTS, np.uint64)
+            return np.full(len(keys), self.n_buckets, np.uint64)
         return self.n_parts.reindex(keys, fill_value=1).to_numpy(np.uint64)
 
 
-def extended_keys(extensions: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The keys of the phrases that add a `word` to the prefixes with some `key`."""
-    return mix(extensions["key"].to_numpy().view(np.uint64) ^ hash_strings(extensions["word"]))
+def phrase_keys(phrases: pa.RecordBatch | pa.Table, length: int) -> np.ndarray:
+    """The key of each `lang` and `phrase` of so many words."""
+    keys, words = hash_strings(phrases["lang"]), pc.split_pattern(phrases["phrase"], " ")
+    for hashes in hash_strings(pc.list_flatten(words)).reshape(-1, length).T:
+        keys = mix(keys ^ hashes)
+    return keys
 
 
 def filter_bits(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +83,7 @@ def filter_bits(keys: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def count_stripes(docs: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
-    """The stripes of some `lang` and `text` rows, as `COUNTER_SCHEMA`."""
+    """The stripes of some `lang` and `text` rows, as `PARCEL_SCHEMA`."""
     words, text_of_piece = _words_in_pieces(docs["text"])
     langs = docs["lang"].dictionary_encode()
     lang = langs.indices.to_numpy()[text_of_piece][words.row]
@@ -99,30 +105,50 @@ def count_stripes(docs: pa.RecordBatch, prefixes: Prefixes) -> pa.RecordBatch:
     part, prefix = np.divmod(stripe[bounds[:-1]], max(len(example), 1))
     first = at[example[prefix]]
     spelled = [vocabulary.take(words.code[first + offset]) for offset in range(prefixes.length)]
-    return pa.record_batch(
-        {
-            "key": keys[example[prefix]].view(np.int64),
-            "part": part.astype(np.int32),
-            "lang": langs.dictionary.take(lang[first]),
-            "prefix": pc.binary_join_element_wise(*spelled or [pa.repeat("", len(first))], " "),
-            "counter": _counters(bounds, vocabulary.take(word), counts),
-        }
-    )
+    text = pc.binary_join_element_wise(*spelled, " ") if spelled else ""
+    head = pc.binary_join_element_wise(text, pc.cast(part, pa.string()), ":")
+    entries = vocabulary.take(word), pc.cast(counts, pa.string())
+    fields = (pc.binary_join(to_lists(values, bounds), " ") for values in entries)
+    home = (keys[example[prefix]] % np.uint64(prefixes.n_buckets)).view(np.int64)
+    lines = pc.binary_join_element_wise(head, *fields, ",")
+    return _parcels(lines, (home + part) % prefixes.n_buckets, lang[first], langs.dictionary)
 
 
-def merge_stripes(batches: Batches, min_count: int) -> Batches:
-    """Add up stripes that are sorted by `STRIPE`, and describe each sum as `MERGED_SCHEMA`.
+def merge_stripes(parcels: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
+    """Add up the stripes of one bucket word by word, and describe each sum as `MERGED_SCHEMA`.
 
-    `total` is the count of the prefix, `extensions` are the words that follow it at least
-    `min_count` times, and `strongest` is the greatest of their counts. Only sums are kept between
-    batches, so memory follows the distinct words of one part, and not the number of stripes.
+    `total` is the part's count of the prefix, `extensions` are the words that follow it at least
+    `min_count` times, and `strongest` is the greatest of their counts.
     """
-    unfinished = []
-    for batch in filter(len, batches):
-        sums = _add_up(pa.concat_batches([*unfinished, batch]))
-        yield _describe(sums.slice(0, len(sums) - 1), min_count)
-        unfinished = [sums.slice(len(sums) - 1).cast(batch.schema)]
-    yield from (_describe(sums, min_count) for sums in unfinished)
+    codec, packed = pa.Codec("zstd"), parcels.select(["content", "size"]).to_pydict().values()
+    texts = pa.array([codec.decompress(*one, asbytes=True) for one in zip(*packed)], pa.string())
+    lines, langs = pc.split_pattern(texts, "\n"), parcels["lang"].dictionary_encode()
+    fields = pc.split_pattern(lines.flatten(), ",")
+    heads = pc.list_element(fields, 0).dictionary_encode()
+    following, counts = (pc.split_pattern(pc.list_element(fields, at), " ") for at in (1, 2))
+    words = following.flatten().dictionary_encode()
+
+    lang = langs.indices.to_numpy().astype(np.int64)[lines.value_parent_indices()]
+    stripe = lang * len(heads.dictionary) + heads.indices.to_numpy()
+    cells = stripe[following.value_parent_indices()] * len(words.dictionary) + words.indices
+    order = np.argsort(cells)
+    starts = run_bounds(cells[order])[:-1]
+    sums = np.add.reduceat(counts.flatten().cast(pa.int64()).to_numpy()[order], starts)
+    stripe, word = np.divmod(cells[order[starts]], len(words.dictionary))
+
+    bounds = run_bounds(stripe)
+    lang, head = np.divmod(stripe[bounds[:-1]], len(heads.dictionary))
+    is_frequent = (sums >= min_count) & (word != words.dictionary.index("").as_py())
+    extensions = words.dictionary.take(word[is_frequent]), pa.array(sums[is_frequent])
+    return pa.record_batch(
+        {
+            "lang": langs.dictionary.take(lang),
+            "prefix": pc.list_element(pc.split_pattern(heads.dictionary.take(head), ":"), 0),
+            "total": np.add.reduceat(sums, bounds[:-1]),
+            "strongest": np.maximum.reduceat(sums * is_frequent, bounds[:-1]),
+            "extensions": pa.MapArray.from_arrays(offsets_of(is_frequent)[bounds], *extensions),
+        }
+    )
 
 
 def _words_in_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -155,40 +181,20 @@ def _occurrences(
     return at, keys, following
 
 
-def _counters(bounds: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.Array:
-    return pa.MapArray.from_arrays(pa.array(bounds, pa.int32()), words, pa.array(counts))
-
-
-def _entries(counters: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The inverse of `_counters`."""
-    bounds = counters.offsets.to_numpy()
-    held = slice(bounds[0], bounds[-1])
-    return bounds - bounds[0], counters.keys[held], counters.items[held].to_numpy()
-
-
-def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    changes = [np.asarray(pc.not_equal(stripes[name][1:], stripes[name][:-1])) for name in STRIPE]
-    is_first = np.append(True, np.any(changes, axis=0))
-    bounds, words, counts = _entries(stripes["counter"])
-    words = words.dictionary_encode()
-    cells = np.cumsum(is_first)[owners(bounds)] * len(words.dictionary) + words.indices.to_numpy()
-    order = np.argsort(cells)
-    starts = run_bounds(cells[order])[:-1]
-    stripe, word = np.divmod(cells[order[starts]], len(words.dictionary))
-    sums = np.add.reduceat(counts[order], starts)
-    counters = _counters(run_bounds(stripe), words.dictionary.take(word), sums)
-    return stripes.select(STRIPE).filter(is_first).append_column("counter", counters)
-
-
-def _describe(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
-    bounds, words, counts = _entries(stripes["counter"])
-    is_frequent = (counts >= min_count) & (pc.binary_length(words).to_numpy() > 0)
-    frequent = offsets_of(is_frequent)[bounds], words.filter(is_frequent), counts[is_frequent]
+def _parcels(
+    lines: pa.Array, bucket: np.ndarray, lang: np.ndarray, langs: pa.Array
+) -> pa.RecordBatch:
+    address = bucket * len(langs) + lang
+    order = np.argsort(address)
+    bounds = run_bounds(address[order])
+    texts = pc.binary_join(to_lists(lines.take(order), bounds), "\n").cast(pa.binary())
+    codec, first = pa.Codec("zstd"), order[bounds[:-1]]
+    contents = [codec.compress(text, asbytes=True) for text in texts.to_pylist()]
     return pa.record_batch(
         {
-            **{name: stripes[name] for name in STRIPE},
-            "total": np.add.reduceat(counts, bounds[:-1]),
-            "strongest": np.maximum.reduceat(counts * is_frequent, bounds[:-1]),
-            "extensions": _counters(*frequent),
+            "bucket": bucket[first],
+            "lang": langs.take(lang[first]),
+            "size": pc.binary_length(texts),
+            "content": pa.array(contents, pa.binary()),
         }
     )
