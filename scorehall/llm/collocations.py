@@ -29,9 +29,8 @@ _PHRASES_PER_CELL = 4
 # How much text is counted into one set of stripes before these are sent off.
 _COUNTED_BYTES, _COUNTED_ROWS = 8 << 20, 1_000_000
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_MIN_BUCKETS_PER_TASK = 4
 # A counter that would fill more than this part of a bucket is split, but only so many of them.
-_PARTS_PER_BUCKET, _MAX_HOT_PREFIXES = 4, 1_000_000
+_PARTS_PER_BUCKET, _MAX_HOT_PREFIXES = 16, 1_000_000
 # A language's phrases are first ranked in so many parts, so that no task sorts them all.
 _RANKING_PARTS = 256
 _SCORE_SCALE = 1_000_000
@@ -81,8 +80,8 @@ def mine_collocations(
 def count_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """The merged stripes of the empty prefix and of all frequent ones below `max_words` words."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, n_tasks * _MIN_BUCKETS_PER_TASK)
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, n_cores)
     levels = [_merged_stripes(texts, stripes.Prefixes(n_buckets), min_count)]
     while len(levels) < max_words:
         prefixes = _next_prefixes(levels[-1], n_buckets, len(levels))
