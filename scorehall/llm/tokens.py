@@ -55,6 +55,8 @@ class WordEncoder:
             return self.encode_whole(texts)
         data, offsets = string_bytes(texts)
         is_cut = _word_starts(data)
+        # A space that ends a text doesn't start the next text's first word.
+        is_cut[offsets[offsets > 0] - 1] = False
         is_cut[offsets] = True
         cuts, n_known = np.flatnonzero(is_cut), len(self._known_words)
         words = pa.concat_arrays([self._known_words, to_binary(data, cuts)]).dictionary_encode()

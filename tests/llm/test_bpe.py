@@ -1,6 +1,7 @@
 """Encoding by reused chunks gives exactly the ids of the tokenizer, wherever the texts are cut."""
 
 import hashlib
+import json
 import random
 from collections import Counter
 
@@ -67,6 +68,18 @@ def test_joins_are_repaired_wherever_awkward_texts_are_cut(
     assert encoded.to_pylist() == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_spaces_at_the_end_of_a_text_merge_whatever_text_follows(definition):
+    # The made-up token takes the id of the special one.
+    extended = json.loads(definition) | {"added_tokens": []}
+    model, pair = extended["model"], ["Ġ", "Ġ"]
+    model["vocab"]["ĠĠ"] = len(model["vocab"])
+    model["merges"].append(" ".join(pair) if isinstance(model["merges"][0], str) else pair)
+    tokenizer, texts = Tokenizer.from_str(json.dumps(extended)), ["a  ", "b  ", "c"]
+    encoded = ChunkCodec(json.dumps(extended), 256).encode(pa.array(texts), NOTHING_KNOWN)
+    assert encoded.to_pylist() == [plain_ids(tokenizer, text) for text in texts]
+    assert len(encoded[0].as_py()) == 8
+
+
 def test_passage_is_cut_alike_wherever_it_stands_and_is_not_encoded_again(definition, tokenizer):
     passage, codec = prose(1, 5000), ChunkCodec(definition, 256)
     text = f"An opening of its own, {edited(passage, 1, 3)} and an ending."
