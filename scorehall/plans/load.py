@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.concurrency import side_by_side
-from scorehall.sources.exports import IS_WHOLE_FILE, UNFIT_RECORD, read_export
+from scorehall.sources.exports import UNFIT_RECORD, read_export
 from scorehall.sources.locations import Location
 from scorehall.sources.scratch import materialize
 from scorehall.sources.store import ResultStore
@@ -46,16 +46,16 @@ def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> Da
     """Make each stored table equal to its copy elsewhere, and return figures to reconcile them.
 
     Single records that don't fit the schema go to `UNFIT_IMPORTS`. But a table is never replaced by
-    a copy with a hole in it: if a file lacks a mapped column or has broken quoting, or if none of a
-    table's records fits, that is a ValueError and no table changes.
+    a copy with a hole in it: if a file is empty, lacks a mapped column or has broken quoting, or if
+    none of a table's records fits, that is a ValueError and no table changes.
 
     The report has a row per column with its rows, nulls and its least, greatest and mean value,
     taking text as its bytes and a time as seconds since 1970.
     """
 
     def take_over(table: Table) -> DataFrame:
-        records = materialize(read_export(store.spark, locations[table], table))
-        _require_complete(table, records)
+        records = materialize(read_export(store.spark, locations[table], table, every_file=True))
+        _require_some_to_fit(table, records)
         store.replace_all(table, records.where(F.col(UNFIT_RECORD).isNull()))
         unfit = records.dropna(subset=UNFIT_RECORD)
         return unfit.select(F.lit(table.name), "file", UNFIT_RECORD).toDF(*UNFIT_IMPORTS.columns)
@@ -70,10 +70,7 @@ def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> Da
     return reduce(DataFrame.union, (_describe(table, store.read(table)) for table in locations))
 
 
-def _require_complete(table: Table, records: DataFrame) -> None:
-    broken = records.where(IS_WHOLE_FILE).select("file", UNFIT_RECORD)
-    for file, reason in broken.take(1):
-        raise ValueError(f"{table.name} would lose the rows of {file}: {reason}")
+def _require_some_to_fit(table: Table, records: DataFrame) -> None:
     n_records, n_unfit = records.agg(F.count("*"), F.count(UNFIT_RECORD)).first()
     if 0 < n_unfit == n_records:
         raise ValueError(f"none of the {n_records} records for {table.name} fits its schema")

@@ -24,15 +24,18 @@ class Records(NamedTuple):
     Attributes:
         files: Each `file` with its `header`, and the first `broken_line` if its quoting has one.
         records: The `file`, `header` and text of each `record` in the files that aren't broken.
+        n_empty: How many more files there are, which lack even a header.
     """
 
     files: DataFrame
     records: DataFrame
+    n_empty: int
 
 
 def split_records(spark: SparkSession, path: str, line_break: str) -> Records:
     """Check the quoting of the files at `path`, and cut them into records. Blank lines are none."""
-    lines = _placed_lines(spark, path, line_break)
+    text = spark.read.text(path, lineSep=line_break)
+    lines = _placed_lines(text)
     headers = lines.where("block = 0 AND line_no = 1").select("file", F.col("line").alias("header"))
     files = materialize(headers.join(_broken_lines(lines), "file"))
 
@@ -43,13 +46,14 @@ def split_records(spark: SparkSession, path: str, line_break: str) -> Records:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     pieces = body.where(~is_whole).groupBy("file", "header", F.expr("n_toggled DIV 2"))
     joined = pieces.agg(F.array_join(in_order, line_break).alias("line")).select(whole.columns)
-    return Records(files, whole.union(joined).withColumnRenamed("line", "record"))
+    n_empty = len(text.inputFiles()) - files.count()
+    return Records(files, whole.union(joined).withColumnRenamed("line", "record"), n_empty)
 
 
-def _placed_lines(spark: SparkSession, path: str, line_break: str) -> DataFrame:
+def _placed_lines(text: DataFrame) -> DataFrame:
     """Each `line` with its `line_no`, whether it `toggles`, and the `n_toggled` lines before it."""
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path, lineSep=line_break).select(
+    lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),

@@ -19,24 +19,28 @@ from scorehall.sources.locations import CATALOG, Location, named
 from scorehall.sources.tables import Table
 
 UNFIT_RECORD = "unfit_record"
-IS_WHOLE_FILE = "is_whole_file"
 
 # The formats in which each file declares its own columns.
 _SELF_DESCRIBING = ("parquet", "orc")
 
 
 def read_export(
-    spark: SparkSession, location: Location, table: Table, line_break: str = "\n"
+    spark: SparkSession,
+    location: Location,
+    table: Table,
+    line_break: str = "\n",
+    every_file: bool = False,
 ) -> DataFrame:
     """The records with their `file`. One that doesn't fit the schema is told in `UNFIT_RECORD`.
 
     Columns that aren't mapped are dropped. A mapped one that any file lacks is a ValueError.
 
     Where the quoting of a comma-separated file is broken, as after a record that was cut off,
-    nobody can tell where its records begin. So there is one unfit record that `IS_WHOLE_FILE`.
+    nobody can tell where its records begin. So the whole file is one unfit record, to be mended and
+    loaded again. If `every_file` is needed, such a file or an empty one is a ValueError instead.
     """
     if location.format == "csv":
-        return _read_text(spark, location, table, line_break)
+        return _read_text(spark, location, table, line_break, every_file)
     if location.format == CATALOG:
         rows, file = spark.table(location.path), F.lit(location.path)
     else:
@@ -53,7 +57,7 @@ def read_export(
         values.append(value.alias(column))
         losses.append(F.lit(found[name] != kind) & named(name).isNotNull() & value.isNull())
     unfit = F.when(reduce(operator.or_, losses), F.to_json(F.struct("*"))).alias(UNFIT_RECORD)
-    return rows.select(*values, unfit, file.alias("file"), F.lit(False).alias(IS_WHOLE_FILE))
+    return rows.select(*values, unfit, file.alias("file"))
 
 
 def _converted(value: Column, found: str, wanted: str) -> Column:
@@ -95,11 +99,18 @@ def _with_default(field: StructField) -> StructField:
     return StructField(field.name, field.dataType, metadata=default)
 
 
-def _read_text(spark: SparkSession, location: Location, table: Table, line_break: str) -> DataFrame:
-    files, records = split_records(spark, location.path, line_break)
+def _read_text(
+    spark: SparkSession, location: Location, table: Table, line_break: str, every_file: bool
+) -> DataFrame:
+    files, records, n_empty = split_records(spark, location.path, line_break)
     reason = F.format_string("the whole file, whose quoting is broken by line %d", "broken_line")
     broken = files.dropna(subset="broken_line")
-    refused = broken.select(reason.alias(UNFIT_RECORD), "file", F.lit(True).alias(IS_WHOLE_FILE))
+    refused = broken.select(reason.alias(UNFIT_RECORD), "file")
+    if every_file:
+        if n_empty:
+            raise ValueError(f"{n_empty} of the files of {table.name} are empty, without a header")
+        for problem, file in refused.take(1):
+            raise ValueError(f"{table.name} would lose {problem}: {file}")
     found = table.empty(spark).unionByName(refused, allowMissingColumns=True)
     for (header,) in files.where("broken_line IS NULL").select("header").distinct().collect():
         names = next(csv.reader([header.removeprefix("\uFEFF")]))
@@ -129,5 +140,4 @@ def _parse(
         *(f"values.{column}" for column in table.columns),
         F.when(F.col(f"values.{UNFIT_RECORD}").isNotNull(), F.col("record")).alias(UNFIT_RECORD),
         "file",
-        F.lit(False).alias(IS_WHOLE_FILE),
     )

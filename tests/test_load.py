@@ -132,10 +132,14 @@ def test_one_large_file_is_checked_and_parsed_in_many_blocks(
 
 @pytest.mark.parametrize(
     ("records", "problem"),
-    [('1,"ani",\n2,"bu', "quoting is broken by line 3"), ("x,ani,\ny,budi,\n", "none of the 2")],
+    [
+        ('1,"ani",\n2,"bu', "quoting is broken by line 3"),
+        ("x,ani,\ny,budi,\n", "none of the 2"),
+        ("", "without a header"),
+    ],
 )
 def test_import_of_a_copy_with_a_hole_changes_no_table(spark, tmp_path, records, problem):
-    (tmp_path / "candidates.csv").write_text(f"user_id,username,image\n{records}")
+    (tmp_path / "candidates.csv").write_text(records and f"user_id,username,image\n{records}")
     (tmp_path / "subjects.csv").write_text("subject_id,subject_name\n1,new\n")
     locations = {t: Location(f"{tmp_path}/{t.name}.csv", "csv") for t in (SUBJECTS, CANDIDATES)}
     store = new_store(spark, tmp_path, {CANDIDATES: [(7, "old")], SUBJECTS: [(9, "old")]})
