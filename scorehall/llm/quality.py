@@ -2,116 +2,169 @@
 
 Independent filters cost least in the order of their rejections per second (Hellerstein and
 Stonebraker, 1993). Both figures depend on the corpus, so they are measured on a sample of it. The
-order changes only the cost and the rule that is named, never which documents are kept.
+order changes only the cost and the rule that is named, never which documents are kept. A rule
+judges a whole batch with array operations, and the next one gets only the texts that are left.
 
 The default rules are modelled on those of Rae et al., "Scaling Language Models" (2021), without the
 ones that presume English. They do presume a script that puts spaces between words.
 """
 
-import operator
 import time
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorehall.llm.batches import Batches, batch_function, map_batches, plain_text
+from scorehall.llm.batches import (
+    Batches,
+    Words,
+    batch_function,
+    is_among,
+    map_batches,
+    plain_text,
+    run_bounds,
+    slices_of,
+    string_bytes,
+)
 from scorehall.llm.frames import with_fields
+from scorehall.llm.hashing import GOLDEN_GAMMA, mix
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
+# About how much text is judged at a time, so that its arrays stay in the cache.
+_STEP_BYTES = 1 << 19
 
-class Text:
-    """The measures of one text, each computed only when a rule first asks for it.
+
+class Texts:
+    """The measures of some texts, each an array that is computed when a rule first asks for it.
 
     Words are the runs of characters between ASCII white space.
     """
 
-    def __init__(self, utf8: bytes):
-        self.utf8 = utf8
+    def __init__(self, strings: pa.Array):
+        self.strings = strings
+
+    def __len__(self) -> int:
+        return len(self.strings)
+
+    def filter(self, stays: np.ndarray) -> "Texts":
+        """The marked texts, with all that has been measured of them so far."""
+        rest, new_row = Texts(self.strings.filter(stays)), np.cumsum(stays) - 1
+        for name, known in vars(self).items():
+            if isinstance(known, np.ndarray):
+                setattr(rest, name, known[stays])
+            elif isinstance(known, Words):
+                held = stays[known.row]
+                row, code = new_row[known.row[held]], known.code[held]
+                setattr(rest, name, Words(row, code, known.distinct))
+        return rest
 
     @cached_property
-    def words(self) -> list[bytes]:
+    def words(self) -> Words:
         """The words, in order."""
-        return self.utf8.split()
+        return _unless_blank(pc.ascii_split_whitespace(self.strings))
 
-    @property
-    def n_words(self) -> int:
+    @cached_property
+    def n_words(self) -> np.ndarray:
         """The number of words."""
-        return len(self.words)
+        return self._per_text(self.words.row)
 
     @cached_property
-    def word_chars(self) -> int:
+    def word_chars(self) -> np.ndarray:
         """The code points in words."""
-        return len(b"".join(self.words).decode())
+        return self._sum_over_words(pc.utf8_length)
 
     @cached_property
-    def n_symbols(self) -> int:
+    def n_symbols(self) -> np.ndarray:
         """The characters that are among `SYMBOLS`."""
-        return len(self.utf8) - len(self.utf8.translate(None, SYMBOLS))
+        return self._count_bytes(SYMBOLS)
 
-    @property
-    def n_digits(self) -> int:
+    @cached_property
+    def n_digits(self) -> np.ndarray:
         """The ASCII digits."""
-        return len(self.utf8) - len(self.utf8.translate(None, b"0123456789"))
+        return self._count_bytes(b"0123456789")
 
-    @property
-    def n_capital_words(self) -> int:
+    @cached_property
+    def n_capital_words(self) -> np.ndarray:
         """The words that have ASCII capitals but no small ASCII letters."""
-        return sum(map(bytes.isupper, self.words))
+        return self._sum_over_words(pc.ascii_is_upper)
 
-    @property
-    def n_top_word(self) -> int:
+    @cached_property
+    def n_top_word(self) -> np.ndarray:
         """How often the commonest word occurs."""
-        return max(Counter(self.words).values(), default=0)
+        top = np.zeros(len(self), np.int64)
+        np.maximum.at(top, *_tally(self.words))
+        return top
 
-    @property
-    def n_stutters(self) -> int:
+    @cached_property
+    def n_stutters(self) -> np.ndarray:
         """The words that equal the word before them."""
-        return sum(map(operator.eq, self.words, islice(self.words, 1, None)))
+        return self._per_text(self.words.row[1:][np.diff(_keys(self.words)) == 0])
 
     @cached_property
-    def lines(self) -> list[bytes]:
+    def lines(self) -> Words:
         """The parts between line feeds that hold a word."""
-        return list(filter(bytes.strip, self.utf8.split(b"\n")))
+        return _unless_blank(pc.split_pattern(self.strings, "\n"))
+
+    @cached_property
+    def n_lines(self) -> np.ndarray:
+        """The number of lines."""
+        return self._per_text(self.lines.row)
 
     @cached_property
-    def n_dup_lines(self) -> int:
+    def n_dup_lines(self) -> np.ndarray:
         """The lines that equal an earlier one."""
-        return len(self.lines) - len(set(self.lines))
+        return self.n_lines - self._per_text(_tally(self.lines)[0])
 
     @cached_property
-    def n_repeat_words(self) -> int:
-        """The words inside any window of `REPEAT_WINDOW` words that occurs more than once."""
-        windows = zip(*(islice(self.words, skip, None) for skip in range(REPEAT_WINDOW)))
-        hashes = list(map(hash, windows))
-        if len(set(hashes)) == len(hashes):
-            return 0
-        _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        starts = np.flatnonzero(counts[kinds] > 1)
-        return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
+    def n_repeat_words(self) -> np.ndarray:
+        """The words inside any window of `REPEAT_WINDOW` words that occurs more than once.
+
+        Words of different texts hash differently, so a window across two texts matches no other.
+        """
+        hashes = mix(_keys(self.words).view(np.uint64))
+        windows = np.zeros(max(len(hashes) - REPEAT_WINDOW + 1, 0), np.uint64)
+        for skip in range(REPEAT_WINDOW):
+            windows = windows * GOLDEN_GAMMA + hashes[skip : skip + len(windows)]
+        ordered = np.sort(windows)
+        repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+        starts = np.flatnonzero(pc.is_in(windows, repeated).to_numpy(zero_copy_only=False))
+        until_next = np.diff(starts, append=len(hashes))
+        return self._per_text(self.words.row[starts], np.minimum(until_next, REPEAT_WINDOW))
+
+    def _per_text(self, rows: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(rows, amounts, len(self)).astype(np.int64)
 
+    def _sum_over_words(self, measure: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        of_distinct = measure(self.words.distinct).to_numpy(zero_copy_only=False)
+        return self._per_text(self.words.row, of_distinct[self.words.code])
 
-# Each rule's name, and whether it rejects a text.
-Rules = Mapping[str, Callable[[Text], bool]]
+    def _count_bytes(self, members: bytes) -> np.ndarray:
+        data, offsets = string_bytes(self.strings)
+        return np.diff(np.flatnonzero(is_among(data, members)).searchsorted(offsets))
+
+
+# Each rule's name, and which of some texts it rejects.
+Rules = Mapping[str, Callable[[Texts], np.ndarray]]
 
 DEFAULT_RULES: Rules = {
-    "too_short": lambda text: text.n_words < 20,
-    "repeated_passages": lambda text: 100 * text.n_repeat_words > 30 * text.n_words,
-    "repeated_lines": lambda text: 2 * text.n_dup_lines > len(text.lines),
-    "repeated_word": lambda text: 100 * text.n_top_word > 30 * text.n_words,
-    "stuttering": lambda text: 100 * text.n_stutters > 30 * text.n_words,
-    "many_symbols": lambda text: 100 * text.n_symbols > 25 * text.n_words,
-    "mostly_digits": lambda text: 2 * text.n_digits > text.word_chars,
-    "mostly_capitals": lambda text: 2 * text.n_capital_words > text.n_words,
-    "odd_word_length": lambda text: not 3 * text.n_words <= text.word_chars <= 12 * text.n_words,
+    "too_short": lambda texts: texts.n_words < 20,
+    "repeated_passages": lambda texts: 100 * texts.n_repeat_words > 30 * texts.n_words,
+    "repeated_lines": lambda texts: 2 * texts.n_dup_lines > texts.n_lines,
+    "repeated_word": lambda texts: 100 * texts.n_top_word > 30 * texts.n_words,
+    "stuttering": lambda texts: 100 * texts.n_stutters > 30 * texts.n_words,
+    "many_symbols": lambda texts: 100 * texts.n_symbols > 25 * texts.n_words,
+    "mostly_digits": lambda texts: 2 * texts.n_digits > texts.word_chars,
+    "mostly_capitals": lambda texts: 2 * texts.n_capital_words > texts.n_words,
+    "odd_word_length": lambda texts: (
+        (texts.word_chars < 3 * texts.n_words) | (texts.word_chars > 12 * texts.n_words)
+    ),
 }
 
 
@@ -133,12 +186,11 @@ def profile_rules(
     """
 
     def measure(batches: Batches) -> Batches:
-        for batch in batches:
-            texts = _as_bytes(batch["text"])
+        for strings in (some for batch in batches for some in _steps(batch["text"])):
             for name, rejects in rules.items():
                 began = time.thread_time()
-                rejected = sum(bool(rejects(Text(text))) for text in texts)
-                figures = (name, len(texts), rejected, time.thread_time() - began)
+                rejected = int(np.count_nonzero(rejects(Texts(strings))))
+                figures = (name, len(strings), rejected, time.thread_time() - began)
                 yield pa.record_batch([[x] for x in figures], ["name", "n", "rejected", "seconds"])
 
     fraction = min(1.0, sample_size / max(docs.count(), 1))
@@ -155,15 +207,10 @@ def profile_rules(
 
 def apply_rules(docs: DataFrame, rules: Rules, measures: Sequence[str] = ()) -> DataFrame:
     """Like `judge_quality`, with the rules tried in the order given."""
-    fields = [(name, pa.int64()) for name in measures]
-    result = pa.struct([*fields, ("rejected_by", pa.string()), ("kept", pa.bool_())])
-
-    def verdict(text: Text) -> tuple:
-        objection = next((name for name, rejects in rules.items() if rejects(text)), None)
-        return *(getattr(text, name) for name in measures), objection, objection is None
 
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([verdict(Text(text)) for text in _as_bytes(texts)], result)
+    def judge(strings: pa.Array) -> pa.Array:
+        verdicts = [_cascade(Texts(some), rules, measures) for some in _steps(strings)]
+        return pa.concat_arrays(verdicts)
 
     schema = "".join(f"{name} bigint, " for name in measures) + "rejected_by string, kept boolean"
     return with_fields(docs, batch_function(docs.sparkSession, judge, schema)(plain_text("text")))
@@ -183,7 +230,7 @@ def judge_quality(
     Args:
         docs: Rows with a `text`.
         rules: The rules, in any order.
-        measures: Counts of `Text` to add as columns. These are computed for every row.
+        measures: Counts of `Texts` to add as columns. These are computed for every row.
         sample_size: About how many texts are used to order the rules.
     """
     order = [profile.name for profile in profile_rules(docs, rules, sample_size)]
@@ -196,5 +243,40 @@ def keep_good_quality(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return judged.where("kept").select("row.*")
 
 
-def _as_bytes(texts: pa.Array) -> np.ndarray:
-    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+def _cascade(texts: Texts, rules: Rules, measures: Sequence[str]) -> pa.StructArray:
+    """Each text's `measures`, the first rule that it is `rejected_by`, and if it is `kept`."""
+    columns = {name: getattr(texts, name) for name in measures}
+    objection, undecided = np.full(len(texts), len(rules)), np.arange(len(texts))
+    for number, rejects in enumerate(rules.values()):
+        if len(texts) and (is_rejected := rejects(texts)).any():
+            objection[undecided[is_rejected]] = number
+            texts, undecided = texts.filter(~is_rejected), undecided[~is_rejected]
+    columns["rejected_by"] = pa.array([*rules, None], pa.string()).take(objection)
+    columns["kept"] = objection == len(rules)
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _steps(strings: pa.Array) -> list[pa.Array]:
+    sizes = pc.binary_length(strings).to_numpy()
+    return [strings[rows] for rows in slices_of(sizes, _STEP_BYTES)] or [strings]
+
+
+def _unless_blank(parts: pa.Array) -> Words:
+    """The parts of split texts that hold more than white space."""
+    encoded = parts.flatten().dictionary_encode()
+    row, code = pc.list_parent_indices(parts).to_numpy(), encoded.indices.to_numpy()
+    lengths = pc.binary_length(pc.ascii_trim_whitespace(encoded.dictionary)).to_numpy()
+    is_filled = (lengths > 0)[code]
+    return Words(row[is_filled], code[is_filled], encoded.dictionary)
+
+
+def _keys(words: Words) -> np.ndarray:
+    """Numbers that are equal just for equal words of the same text."""
+    return words.row << 32 | words.code
+
+
+def _tally(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct word of each text: the text, and how often the word occurs in it."""
+    keys = np.sort(_keys(words))
+    runs = run_bounds(keys)
+    return keys[runs[:-1]] >> 32, np.diff(runs)

@@ -1,5 +1,11 @@
 """The quality rules and their cascade. The junk texts are made up for the test."""
 
+import random
+from collections import Counter
+from itertools import pairwise
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 
 from scorehall.llm import quality
@@ -21,16 +27,61 @@ JUNK = {
 }
 
 
+def plain_measures(text):
+    """Every measure of one text, counted word by word."""
+    words = text.encode().split()
+    lines = [line for line in text.encode().split(b"\n") if line.strip()]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    seen = Counter(windows)
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    return {
+        "n_words": len(words),
+        "word_chars": len(b"".join(words).decode()),
+        "n_symbols": sum(char in "#*$%&|<>" for char in text),
+        "n_digits": sum(char in "0123456789" for char in text),
+        "n_capital_words": sum(word.isupper() for word in words),
+        "n_top_word": max(Counter(words).values(), default=0),
+        "n_stutters": sum(a == b for a, b in pairwise(words)),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({at + offset for at in starts for offset in range(8)}),
+    }
+
+
 @pytest.mark.parametrize("name", quality.DEFAULT_RULES)
 def test_each_rule_alone_rejects_its_kind_of_junk(name):
-    text = quality.Text(JUNK[name].encode())
-    assert [rule for rule, rejects in quality.DEFAULT_RULES.items() if rejects(text)] == [name]
+    texts = quality.Texts(pa.array([JUNK[name]]))
+    assert [rule for rule, rejects in quality.DEFAULT_RULES.items() if rejects(texts)[0]] == [name]
 
 
 def test_measures_of_a_text_counted_by_hand():
-    text = quality.Text("a b c d e f g h é\n \n \n<# >\n<# >\na b c d e f g h é x".encode())
-    assert (text.n_words, text.word_chars, text.n_symbols) == (21, 27, 6)
-    assert (text.n_dup_lines, text.n_repeat_words) == (1, 18)
+    texts = quality.Texts(pa.array(["a b c d e f g h é\n \n \n<#\xa0>\n<#\xa0>\na b c d e f g h é x"]))
+    assert (*texts.n_words, *texts.word_chars, *texts.n_symbols) == (21, 27, 6)
+    assert (*texts.n_dup_lines, *texts.n_repeat_words) == (1, 18)
+
+
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:-1], "a " * 7, "\x1c \x85 É A1"])
+def test_a_batch_of_only_one_odd_text_and_its_repeat_is_measured(text):
+    texts = quality.Texts(pa.array([text, text]))
+    for name, expected in plain_measures(text).items():
+        assert getattr(texts, name).tolist() == [expected, expected]
+
+
+@pytest.mark.parametrize("seed, measures", [(0, []), (1, []), (2, list(plain_measures("")))])
+def test_the_cascade_equals_a_plain_loop_in_any_order(spark, seed, measures):
+    rng = random.Random(seed)
+    parts = ["abc ", "ABC ", "É ", "12 ", "#", "\n", "\r\n", "\t", prose(4, 9) + " "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(300)]
+    texts += [*ODD_TEXTS, *JUNK.values(), *map(prose, range(30)), prose(5, 100_000)]
+    rng.shuffle(texts)
+    rules = dict(rng.sample(list(quality.DEFAULT_RULES.items()), len(quality.DEFAULT_RULES)))
+    expected = []
+    for number, text in enumerate(texts):
+        counts = plain_measures(text or "")
+        objections = (name for name, rejects in rules.items() if rejects(SimpleNamespace(**counts)))
+        expected.append((number, next(objections, None), *(counts[name] for name in measures)))
+    judged = quality.apply_rules(docs_frame(spark, texts), rules, measures)
+    assert rows_of(judged, "doc_id", "rejected_by", *measures) == expected
 
 
 def test_odd_and_junk_texts_agree_with_the_sql(spark, tmp_path):
@@ -49,12 +100,12 @@ def test_sample_agrees_with_the_sql_and_with_its_labels(spark, sample_dir):
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     def slowly(verdict):
-        return sum(range(20_000)) > 0 and verdict
+        return sum(range(2_000_000)) > 0 and verdict
 
     rules = {
-        "slow_and_rare": lambda text: slowly(text.n_words < 5),
-        "slow_and_common": lambda text: slowly(text.n_words < 90),
-        "quick_and_middling": lambda text: text.n_words < 40,
+        "slow_and_rare": lambda texts: slowly(texts.n_words < 5),
+        "slow_and_common": lambda texts: slowly(texts.n_words < 90),
+        "quick_and_middling": lambda texts: texts.n_words < 40,
     }
     docs = docs_frame(spark, [prose(n, n) for n in range(100)])
     profiles = quality.profile_rules(docs, rules)
@@ -63,7 +114,12 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
 
 
 def test_later_rules_never_see_a_rejected_text(spark):
-    rules = {"empty": lambda text: not text.words, "dense": lambda text: 1 / text.n_words < 0.4}
+    def is_dense(texts):
+        if not texts.n_words.all():
+            raise ZeroDivisionError
+        return 1 / texts.n_words < 0.4
+
+    rules = {"empty": lambda texts: texts.n_words == 0, "dense": is_dense}
     judged = quality.apply_rules(docs_frame(spark, ["", "a b c", "a b"]), rules)
     verdicts = rows_of(judged, "doc_id", "rejected_by", "kept")
     assert verdicts == [(0, "empty", False), (1, "dense", False), (2, None, True)]
