@@ -19,6 +19,10 @@ _CELL_VARIANCE = 929 / 12960
 # The least and greatest share of unrelated vectors that should be left in a cell by one block.
 _FINEST_SHARE, _COARSEST_SHARE = 1e-3, 0.05
 _SIMULATED_MEETINGS = 2_000
+# Each finer plan that is tried on a sample has so many times as many cells, in so many tables.
+_REFINEMENT, _TRIAL_TABLES = 4, 32
+# How many blocks are decoded at a time. Each takes a few kilobytes meanwhile.
+_DECODING_STEP = 8_192
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -76,7 +80,8 @@ class LatticeHash:
     ) -> "LatticeHash":
         """Cells of about `cell_size` unrelated vectors, in as many tables as `recall` needs.
 
-        How often a pair at the threshold meets in one table is simulated; no data are involved.
+        It presumes evenly spread directions. How often a pair at the threshold meets in one table
+        is simulated, and is the same wherever the pair lies.
         """
         share = min(cell_size / max(n_vectors, 1), _COARSEST_SHARE)
         n_blocks = math.ceil(math.log(share, _FINEST_SHARE))
@@ -93,11 +98,44 @@ class LatticeHash:
         n_tables = math.ceil(math.log(1 - recall, 1 - n_met / (n_tried + 1)))
         return cls(n_tables, n_blocks, n_probes, scale)
 
+    @classmethod
+    def fitted(
+        cls, sample: np.ndarray, n_vectors: int, threshold: float, recall: float, cell_size: int
+    ) -> "LatticeHash":
+        """Like `planned`, with finer cells if directions like those of `sample` would crowd them.
+
+        Finer cells need more tables. Counting a seat in a table as `cell_size` comparisons, this is
+        the plan with the least work. Every plan has the same recall, so a poor sample costs only
+        time.
+        """
+        unrelated = sample[~np.tril(sample @ sample.T >= threshold, -1).any(axis=1)]
+        n_planned, tried = max(n_vectors, cell_size / _COARSEST_SHARE), {}
+        while True:
+            plan = cls.planned(n_planned, threshold, recall, cell_size)
+            n_mates = n_vectors * plan.share_in_one_cell(unrelated)
+            if not tried and n_mates <= 2 * cell_size:
+                return plan
+            tried[plan] = plan.n_tables * (cell_size + n_mates)
+            if n_mates <= cell_size / 2 or tried[plan] > 2 * min(tried.values()):
+                return min(tried, key=tried.get)
+            n_planned *= _REFINEMENT
+
+    def share_in_one_cell(self, directions: np.ndarray) -> float:
+        """The share of the pairs of these directions that live in the same cell of a table."""
+        if len(directions) < 2:
+            return 0.0
+        trial = LatticeHash(_TRIAL_TABLES, self.n_blocks, 0, self.scale)
+        _, sizes = np.unique(trial.cells(directions), return_counts=True)
+        return np.sum(sizes * (sizes - 1) / 2) / math.comb(len(directions), 2) / _TRIAL_TABLES
+
     def cells(self, directions: np.ndarray) -> np.ndarray:
         """Vectors by tables by keys: first the key of the vector's own cell, then of its probes."""
         matrix, shift = self._projection(directions.shape[1])
         shape = (len(directions), self.n_tables, self.n_blocks, DIMENSIONS)
-        return self._decode((directions @ matrix + shift).reshape(shape)) + directions.shape[1]
+        points = (directions @ matrix + shift).reshape(shape)
+        step = max(_DECODING_STEP // (self.n_tables * self.n_blocks), 1)
+        keys = [self._decode(points[at : at + step]) for at in range(0, len(points), step)]
+        return np.concatenate(keys) + directions.shape[1]
 
     def _projection(self, n_inputs: int) -> tuple[np.ndarray, np.ndarray]:
         if n_inputs not in self._projections:
@@ -113,6 +151,8 @@ class LatticeHash:
         factors = random_keys(self.seed, points[0].size).view(np.int64).reshape(points[0].shape)
         table_keys = random_keys(self.seed + 1, self.n_tables).view(np.int64)
         own = np.sum((2 * centres).astype(np.int64) * factors, axis=(2, 3)) + table_keys
+        if not self.n_probes:
+            return own[:, :, None]
 
         nearness = (points - centres).reshape(-1, DIMENSIONS) @ NEIGHBOUR_STEPS.T
         nearness = nearness.reshape(len(points), self.n_tables, -1)

@@ -4,6 +4,7 @@ In every table a vector lives in one cell and visits the nearest neighbouring on
 members are compared with its residents by a matrix product. Pairs never leave the task: it reports
 how many partners each vector has, and just enough links to keep them connected.
 
+Embeddings often share a common direction, so the size of the cells is fitted on a bounded sample.
 Equal vectors are compared once. A crowded cell is cut into tiles, which are spread over tasks.
 
 A vector has a *seat* in dozens of tiles, and nothing is close to it in most of them. So it first
@@ -39,6 +40,8 @@ from scorehall.sources.scratch import materialize, materialize_result
 _HASHING_STEP = 256
 # Of the pairs that may be missed, the share left to the sketches. The tables make up for it.
 _SKETCH_SHARE_OF_MISSES = 0.01
+# Sampled vectors are projected to this length, which about keeps their angles.
+_SAMPLE_LENGTH = 512
 
 
 def link_embeddings(
@@ -47,6 +50,7 @@ def link_embeddings(
     recall: float = 0.98,
     cell_size: int = 128,
     tile_size: int = 512,
+    sample_size: int = 2_000,
 ) -> DataFrame:
     """A row per `vec_id`: its `n_links`, the `component_id` it is linked to, and if it is `kept`.
 
@@ -56,7 +60,8 @@ def link_embeddings(
     Vectors that are null, zero or have a null or non-finite component link with nothing, nor do
     vectors of different lengths with each other. Of rows that share an id, the greatest vector
     stands for all. A row without an id links with nothing, has no component and is kept. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. Long vectors are compared whole; a task
+    holds a few times `tile_size` of them.
 
     Args:
         vectors: Rows of `vec_id` and `embedding`.
@@ -66,6 +71,8 @@ def link_embeddings(
         cell_size: About how many unrelated vectors share a cell. Larger cells mean more arithmetic
             but fewer tables, and so less shuffling.
         tile_size: About the most vectors on either side of one matrix product.
+        sample_size: About how many vectors the size of the cells is fitted on. Each takes 2 kB on
+            the driver. All vectors are hashed and compared, and the recall doesn't depend on it.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -76,7 +83,9 @@ def link_embeddings(
         rows = rows.withColumn("fingerprint", _fingerprint())
         sketch_misses = (1 - recall) * _SKETCH_SHARE_OF_MISSES
         sketching = SignSketch.planned(threshold, sketch_misses)
-        hashing = LatticeHash.planned(rows.count(), threshold, recall + sketch_misses, cell_size)
+        n_rows = rows.count()
+        sample = _sample_directions(rows, n_rows, sample_size)
+        hashing = LatticeHash.fitted(sample, n_rows, threshold, recall + sketch_misses, cell_size)
         distinct = materialize(_hash_distinct(rows, hashing, sketching))
         seats = materialize(_screen(_deal_into_tiles(distinct, hashing, tile_size), sketching))
         whole_vectors = distinct.select("vec_id", "copies", "embedding")
@@ -95,12 +104,49 @@ def _fingerprint() -> Column:
     return F.when(is_usable, F.struct(*halves))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors in double precision whose squares stay in range. A power of two rounds nothing."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors.astype(float), -exponents)
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors in double precision. Scaling first keeps the squares within range."""
-    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = _scaled(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _cosines(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return ours @ theirs.T / np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
+
+
+def _with_directions(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in small batches of vectors of one length, each with its unit vectors."""
+    for batch in batches:
+        lengths = np.diff(list_values(batch["embedding"])[1])
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            for start in range(0, len(alike), _HASHING_STEP):
+                some = alike.slice(start, _HASHING_STEP)
+                yield some, _directions(list_values(some["embedding"])[0].reshape(-1, length))
+
+
+def _sample_directions(rows: DataFrame, n_rows: int, sample_size: int) -> np.ndarray:
+    """The projected directions of about `sample_size` vectors, drawn by a hash of their ids."""
+
+    def project(batches: Batches) -> Batches:
+        for some, directions in _with_directions(batches):
+            shape = (directions.shape[1], _SAMPLE_LENGTH)
+            short = _directions(directions @ np.random.default_rng(shape).normal(size=shape))
+            bounds = np.arange(len(some) + 1) * _SAMPLE_LENGTH
+            lists = to_lists(short.astype(np.float32).ravel(), bounds)
+            yield pa.record_batch({"vec_id": some["vec_id"], "direction": lists})
+
+    is_drawn = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1))) < sample_size
+    drawn = rows.where(is_drawn).where("fingerprint IS NOT NULL").select("vec_id", "embedding")
+    sample = map_batches(drawn, project, "vec_id bigint, direction array<float>").toArrow()
+    return list_values(sample.sort_by("vec_id")["direction"])[0].reshape(-1, _SAMPLE_LENGTH)
+
+
 def _hash_distinct(rows: DataFrame, hashing: LatticeHash, sketching: SignSketch) -> DataFrame:
     """Each distinct vector under its smallest id, with its `copies`, `cells` and `sketch`."""
     usable = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
@@ -111,17 +157,11 @@ def _hash_distinct(rows: DataFrame, hashing: LatticeHash, sketching: SignSketch)
     )
 
     def add_cells(batches: Batches) -> Batches:
-        for batch in batches:
-            lengths = np.diff(list_values(batch["embedding"])[1])
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                for start in range(0, len(alike), _HASHING_STEP):
-                    some = alike.slice(start, _HASHING_STEP)
-                    directions = _directions(list_values(some["embedding"])[0].reshape(-1, length))
-                    keys, bounds = hashing.cells(directions), np.arange(len(some) + 1)
-                    cells = to_lists(keys.ravel(), bounds * keys[0].size)
-                    sketches = to_binary(sketching.of(directions).ravel(), bounds * SKETCH_BYTES)
-                    yield some.append_column("cells", cells).append_column("sketch", sketches)
+        for some, directions in _with_directions(batches):
+            keys, bounds = hashing.cells(directions), np.arange(len(some) + 1)
+            cells = to_lists(keys.ravel(), bounds * keys[0].size)
+            sketches = to_binary(sketching.of(directions).ravel(), bounds * SKETCH_BYTES)
+            yield some.append_column("cells", cells).append_column("sketch", sketches)
 
     schema = f"{distinct.schema.toDDL()}, cells array<bigint>, sketch binary"
     return map_batches(distinct, add_cells, schema)
@@ -209,13 +249,13 @@ def _close_pairs(
     table, ids = batch["table"].to_numpy(), batch["vec_id"].to_numpy()
     values, offsets = list_values(batch["embedding"])
     for low, high, rows, columns in _tiles_in(batch):
-        directions = _directions(values[offsets[low] : offsets[high]].reshape(high - low, -1))
-        is_close = directions[rows] @ directions[columns].T >= threshold
+        vectors = _scaled(values[offsets[low] : offsets[high]].reshape(high - low, -1))
+        is_close = _cosines(vectors[rows], vectors[columns]) >= threshold
         row, column = np.nonzero(is_close & (rows[:, None] != columns))
         if len(row):
             linked = np.flatnonzero(np.bincount(np.concatenate([rows[row], columns[column]])))
             pairs = np.searchsorted(linked, rows)[row], np.searchsorted(linked, columns)[column]
-            cells = hashing.cells(directions[linked])[:, : table[low] + 1]
+            cells = hashing.cells(_directions(vectors[linked]))[:, : table[low] + 1]
             ours, theirs = _first_meetings(*pairs, cells, ids[low + linked])
             yield low + linked[ours], low + linked[theirs]
 

@@ -47,6 +47,51 @@ def test_planned_tables_keep_their_recall_at_every_size(n_vectors):
     assert np.any(met, axis=0).mean() > 0.94
 
 
+def leaning(rng, n_vectors, background):
+    """Made-up directions with a common part, so that unrelated ones have about this cosine."""
+    return at_cosine(rng, np.tile(unit(np.ones(128)), (n_vectors, 1)), np.sqrt(background))
+
+
+@pytest.mark.parametrize("n_vectors, least_gain", [(10**5, 3), (10**7, 10)])
+def test_fitted_cells_save_comparisons_along_a_common_direction(n_vectors, least_gain):
+    rng = np.random.default_rng(6)
+    sample, vectors = leaning(rng, 2000, 0.5), leaning(rng, 1000, 0.5)
+    planned = e8.LatticeHash.planned(n_vectors, 0.9, 0.98, 128)
+    fitted = e8.LatticeHash.fitted(sample, n_vectors, 0.9, 0.98, 128)
+    before, after = (
+        n_vectors * plan.n_tables * plan.share_in_one_cell(vectors) for plan in (planned, fitted)
+    )
+    ours, theirs = (fitted.cells(v).swapaxes(0, 1) for v in (vectors, at_cosine(rng, vectors, 0.9)))
+    met = np.any([e8.visits(a, b) | e8.visits(b, a) for a, b in zip(ours, theirs)], axis=0)
+    assert before > least_gain * after and met.mean() > 0.95
+
+
+@pytest.mark.parametrize("n_spread, n_copies", [(0, 0), (0, 50), (1000, 0), (1000, 500)])
+def test_spread_directions_and_near_copies_leave_the_plan_as_it_is(n_spread, n_copies):
+    rng = np.random.default_rng(7)
+    sample = np.concatenate([leaning(rng, n_spread, 0), leaning(rng, n_copies, 0.97)])
+    settings = (10**5, 0.9, 0.98, 128)
+    assert e8.LatticeHash.fitted(sample, *settings) == e8.LatticeHash.planned(*settings)
+
+
+def test_recall_against_all_pairs_along_a_common_direction(spark):
+    rng = np.random.default_rng(8)
+    vectors = leaning(rng, 3000, 0.5)
+    vectors = np.concatenate([vectors, at_cosine(rng, vectors[:1000], 0.9001)])
+    expected = np.sum(vectors @ vectors.T >= 0.9, axis=1) - 1
+    linked = link_embeddings(spark.createDataFrame(table_of(vectors)), cell_size=16)
+    n_links = np.array([n for _, n in rows_of(linked, "vec_id", "n_links")])
+    assert np.all(n_links <= expected) and n_links.sum() > 0.95 * expected.sum()
+
+
+def test_long_vectors_are_compared_whole_and_a_cosine_right_at_the_threshold_links(spark):
+    start, end = np.random.default_rng(9).normal(size=(2, 5_000)).tolist()
+    long = [start + end, start + end[::-1], start + end[:-1] + [0.0]]
+    table = table_of([*long, [1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0]])
+    linked = link_embeddings(spark.createDataFrame(table), recall=1 - 1e-7)
+    assert rows_of(linked, "vec_id", "component_id") == [(0, 0), (1, 1), (2, 0), (3, 3), (4, 3)]
+
+
 @pytest.mark.parametrize("threshold, length", [(0.9, 64), (0.9, 768), (0.7, 256)])
 def test_sketches_pass_pairs_at_the_threshold_and_few_unrelated_ones(threshold, length):
     rng = np.random.default_rng(4)
