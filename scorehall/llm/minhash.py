@@ -8,6 +8,10 @@ that they share a band with, and each tile is linked within itself and to that c
 most groups in linear time. Bands that still hold several classes are then settled from the smallest
 to the largest, among the texts whose weights allow a link, so none that could change a class is
 lost. Pages that share no more than a template fail that test, however many there are.
+
+Pages that also share a few teasers pass it. Where many such texts crowd a band, they are grouped by
+their rarest shingles instead, an exact prefix filter (Xiao et al., "Efficient Similarity Joins for
+Near Duplicate Detection", 2008). A page then meets those with one of its teasers, and no others.
 """
 
 from collections.abc import Iterator
@@ -72,7 +76,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     Equal texts are always in one class and count once towards document frequencies. Texts without
     words match only equal ones. Null texts match nothing, and neither do rows without an id, whose
     class is null. Of rows that share an id, the greatest text stands for all. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Texts of any length are compared whole.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", F.col("text"))
     duplicates = _find_duplicates(docs, matching)
@@ -162,7 +166,7 @@ def _link(sets: DataFrame, matching: Matching) -> DataFrame:
         is_crowded = smallest > matching.tile_size
         largest = smallest * _CROWD_SPREAD if is_crowded else matching.tile_size
         due = members.where(F.col("band_size") <= largest)
-        tasks = _tile_pair_tasks(due, sets, matching) if is_crowded else _band_tasks(due, matching)
+        tasks = _crowd_tasks(due, sets, matching) if is_crowded else _band_tasks(due, matching)
         links = materialize(_verify(tasks, sets, matching))
         if not links.isEmpty():
             classes = connected_components(links.union(classes))
@@ -228,15 +232,66 @@ def _band_tasks(members: DataFrame, matching: Matching) -> DataFrame:
     return meetings[["texts"]].distinct().selectExpr("xxhash64(texts) AS task", "inline(texts)")
 
 
-def _tile_pair_tasks(members: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:
+def _crowd_tasks(members: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:
+    """Tasks in which all texts meet that crowded bands may link across classes.
+
+    A few outsiders can meet all of their band in linear time. Many can't, so their band is split.
+    """
+    members = materialize(_within_reach(_shared_across_classes(members, sets), matching.threshold))
+    is_contested = (F.count_if("is_outsider") > matching.tile_size).alias("is_contested")
+    bands = members.groupBy("band").agg(is_contested)
+    if bands.where("is_contested").isEmpty():
+        return _tile_pair_tasks(members, matching)
+
+    members = join_hot_keys(members, bands, ["band"])
+    texts = members.where("is_contested").select("doc_id", "class_id", "centrality", "tile")
+    groups = _by_rare_shingles(materialize(texts.distinct()), sets, matching.threshold)
+    is_small = F.col("band_size") <= matching.tile_size
+    large = groups.where(~is_small)
+    centres = large.groupBy("doc_id").agg(F.min("band").alias("centre"))
+    seat = ["band", "doc_id", "class_id", "centre", "is_anchor", "is_outsider"]
+    crowds = large.join(centres, "doc_id")[seat].union(members.where("NOT is_contested")[seat])
+    tasks = _band_tasks(groups.where(is_small), matching)
+    return tasks.union(_tile_pair_tasks(materialize(crowds), matching))
+
+
+def _by_rare_shingles(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The texts as members of a `band` per shingle that can be the rarest they share in a link.
+
+    All texts order their shingles alike, rarest first. Two texts have no more in common than either
+    has from their first common shingle on, so that weight is what a member has `shared` there.
+    """
+
+    def prefixes(batches: Batches) -> Batches:
+        for batch in batches:
+            commonness, bounds = list_values(batch["commonness"])
+            needed = threshold * batch["total"].to_numpy() * (1 - _ROUNDING)
+            found = []
+            for row, (shingles, weights) in enumerate(_sets_of(batch)):
+                order = np.argsort(commonness[bounds[row] : bounds[row + 1]], kind="stable")[::-1]
+                remaining = np.cumsum(weights[order], dtype=float)
+                rare = np.flatnonzero(remaining >= needed[row])
+                found.append((np.full_like(rare, row), shingles[order[rare]], remaining[rare]))
+            rows, bands, shared = (pa.array(np.concatenate(parts)) for parts in zip(*found))
+            owners = batch.select(["doc_id", "total"]).take(rows)
+            yield owners.append_column("band", bands).append_column("shared", shared)
+
+    chosen_sets = sets.drop("bands").join(texts, "doc_id", "left_semi")
+    schema = "doc_id bigint, total double, band bigint, shared double"
+    members = materialize(map_batches(chosen_sets, prefixes, schema))
+    return _unsettled(materialize(_within_reach(members, threshold).join(texts, "doc_id")))
+
+
+def _tile_pair_tasks(members: DataFrame, matching: Matching) -> DataFrame:
     """A task per pair of tiles in which a crowded band may link texts of different classes.
 
     One of any two such texts is an outsider, and one is an anchor. So only tiles that hold both
     between them are paired, and a settled group costs nothing.
     """
-    members = materialize(_within_reach(_shared_across_classes(members, sets), matching.threshold))
-    texts = members.groupBy("doc_id", "class_id", "centre", "is_anchor")
-    texts = texts.agg(F.bool_or("is_outsider").alias("is_outsider"))
+    texts = members.groupBy("doc_id", "class_id").agg(
+        F.min("centre").alias("centre"),
+        *(F.bool_or(name).alias(name) for name in ("is_anchor", "is_outsider")),
+    )
     alike = ["centre", "is_anchor", "is_outsider"]
     tiles = materialize(_deal_into_tiles(texts, alike, matching.tile_size))
 
@@ -295,7 +350,8 @@ def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
     members = members.withColumn("reach", joint_weight - total).withColumn("is_anchor", is_anchor)
     anchors = members.where("is_anchor").groupBy("band")
     limits = anchors.agg(F.min(total).alias("lightest"), F.max(reach).alias("furthest"))
-    return join_hot_keys(members, limits, ["band"]).where("lightest <= reach AND total <= furthest")
+    limited = join_hot_keys(members, limits, ["band"])
+    return limited.where("lightest <= reach AND total <= furthest").drop("lightest", "furthest")
 
 
 def _verify(tasks: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:
@@ -313,7 +369,8 @@ def _verify(tasks: DataFrame, sets: DataFrame, matching: Matching) -> DataFrame:
             links.update(_join_classes(_Texts(*(part[low:high] for part in texts)), threshold))
         yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    return map_groups(join_hot_keys(tasks, sets, ["doc_id"]), "task", link, "a bigint, b bigint")
+    seated = join_hot_keys(tasks, sets.drop("commonness"), ["doc_id"])
+    return map_groups(seated, "task", link, "a bigint, b bigint")
 
 
 class _Texts(NamedTuple):

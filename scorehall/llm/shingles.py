@@ -36,7 +36,10 @@ _PARCELS = (
     "bucket bigint, block bigint, postings array<bigint>, tf array<float>, df array<float>,"
     " doc_ids array<bigint>, n_shingles array<bigint>"
 )
-_SETS = "doc_id bigint, shingles array<bigint>, weights array<float>, shared double, total double"
+_SETS = (
+    "doc_id bigint, shingles array<bigint>, weights array<float>, commonness array<tinyint>,"
+    " shared double, total double"
+)
 
 
 def inverse_frequency(n_texts_with: np.ndarray, n_texts: int) -> np.ndarray:
@@ -72,7 +75,8 @@ def shared_shingles(
     """The texts that have at least `min_shared` of their weight in shingles that others have too.
 
     No other text can reach that weighted Jaccard similarity with anything. Returns `doc_id`, the
-    sorted hashes of the shared `shingles`, their `weights`, and the `shared` and `total` weight.
+    sorted hashes of the shared `shingles`, their `weights`, their `commonness` (the bit length of
+    the number of texts that have them), and the `shared` and `total` weight.
 
     Args:
         texts: Rows of distinct `doc_id`s and their `text`.
@@ -152,7 +156,8 @@ def _count(parcels: pa.Table) -> pa.Table:
 def _weigh_block(parcels: pa.Table, n_texts: int, min_shared: float) -> pa.Table:
     names = ("postings", "tf", "df", "doc_ids", "n_shingles")
     postings, tf, df, doc_ids, n_shingles = (list_values(parcels[name])[0] for name in names)
-    weights = (tf * inverse_frequency(_frequencies(postings, df), n_texts)).astype(np.float32)
+    df = _frequencies(postings, df)
+    weights = (tf * inverse_frequency(df, n_texts)).astype(np.float32)
     place = postings & _BLOCK_TEXTS - 1
     shared = np.bincount(place, weights, len(doc_ids)).astype(float)
     n_unique = n_shingles - np.bincount(place, tf, len(doc_ids))
@@ -167,6 +172,7 @@ def _weigh_block(parcels: pa.Table, n_texts: int, min_shared: float) -> pa.Table
             "doc_id": doc_ids[may_match],
             "shingles": to_lists(postings[chosen] >> _PLACE_BITS, bounds),
             "weights": to_lists(weights[chosen], bounds),
+            "commonness": to_lists(np.frexp(df[chosen])[1].astype(np.int8), bounds),
             "shared": shared[may_match],
             "total": total[may_match],
         }

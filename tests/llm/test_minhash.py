@@ -120,3 +120,44 @@ def test_bounds_lose_no_link_among_templated_pages_on_both_sides_of_the_threshol
     assert 30 < sum(kept for _, _, kept in expected) < 270
     found = near_duplicate_classes(docs_frame(spark, texts), Matching(tile_size=2))
     assert rows_of(found) == expected
+
+
+def teaser_pages(n_pages):
+    """Made-up pages: one long template and three teasers, each of which one other page has too."""
+    template = " ".join(f"menu{n}" for n in range(200))
+    teasers = np.random.default_rng(3).permutation(3 * n_pages).reshape(n_pages, 3) // 2
+    return [
+        " ".join([template, *(f"teaser{teaser}word{n}" for teaser in page for n in range(7))])
+        for page in teasers
+    ]
+
+
+def test_work_stays_linear_for_templated_pages_that_share_teasers(spark, monkeypatch):
+    verify, n_sent = minhash._verify, Counter()
+
+    def count_and_verify(tasks, *others):
+        n_sent[n_pages] += tasks.count()
+        assert n_sent[n_pages] < 10 * n_pages
+        return verify(tasks, *others)
+
+    monkeypatch.setattr(minhash, "_verify", count_and_verify)
+    for n_pages in (2000, 4000):
+        near_duplicate_classes(docs_frame(spark, teaser_pages(n_pages)))
+    assert n_sent[4000] < 2.3 * n_sent[2000]
+
+
+def test_grouping_by_rare_shingles_loses_no_link(spark, monkeypatch):
+    # Made-up pages whose teasers are rare or common, and decide on which side of 0.8 a pair lies.
+    rng, template = np.random.default_rng(4), prose(9, 230)
+    teasers = rng.integers([0, 40, 400], [40, 400, 800], (400, 3)).tolist()
+    texts = [" ".join([template, *(prose(1000 + n, 5 + n % 6) for n in page)]) for page in teasers]
+    expected = expected_classes(texts)
+    assert 40 < sum(kept for _, _, kept in expected) < 360
+
+    # With all pages in the same bands, only the rare shingles can bring partners together.
+    def same_bands(sets, matching):
+        return sets.selectExpr("*", f"sequence(1L, {matching.n_bands}L) AS bands")
+
+    monkeypatch.setattr(minhash, "_add_bands", same_bands)
+    found = near_duplicate_classes(docs_frame(spark, texts), Matching(n_bands=1, tile_size=4))
+    assert rows_of(found) == expected
