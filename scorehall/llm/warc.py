@@ -59,6 +59,8 @@ def write_warc(
     Null html is an empty payload, a null URL is `about:blank`, and white space in a URL is
     percent-encoded. Pages without an id, and repeats of the largest id, are all responses. Other
     columns are ignored, and an empty table gives no archive. `folder` must hold no files yet.
+    A page of any length is one record, which must fit in a task. A record's id is derived from its
+    page id, URL and payload, so rows that repeat all three share it.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names() or target.has_file("_SUCCESS"):
