@@ -55,7 +55,8 @@ def test_each_rule_alone_rejects_its_kind_of_junk(name):
 
 
 def test_measures_of_a_text_counted_by_hand():
-    texts = quality.Texts(pa.array(["a b c d e f g h é\n \n \n<#\xa0>\n<#\xa0>\na b c d e f g h é x"]))
+    text = "a b c d e f g h é\n \n \n<#\xa0>\n<#\xa0>\na b c d e f g h é x"
+    texts = quality.Texts(pa.array([text]))
     assert (*texts.n_words, *texts.word_chars, *texts.n_symbols) == (21, 27, 6)
     assert (*texts.n_dup_lines, *texts.n_repeat_words) == (1, 18)
 
