@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorehall.llm.batches import run_bounds, string_bytes
+from scorehall.llm.batches import owners, run_bounds, string_bytes
 
 # This byte never occurs in UTF-8, so no piece can reach over it into the next word.
 _WORD_END = 0xFF
@@ -47,15 +47,25 @@ class PieceTrie:
 class Lattice:
     """All segmentations of some words, each of which is taken to follow a space.
 
-    The nodes are the gaps between bytes, and each occurrence of a piece is an edge.
+    The nodes are the gaps between bytes, and each occurrence of a piece is an edge. Every
+    segmentation passes through a gap that no piece spans, so a word's sum is a product over the
+    stretches between such gaps. All stretches are swept together, and a text without spaces takes
+    only as many steps as its longest stretch has bytes.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
         parts = (b" ", words.cast(pa.binary()), bytes([_WORD_END]))
         data, offsets = string_bytes(pc.binary_join_element_wise(*parts, b""))
-        self._first, self._last = offsets[:-1], offsets[1:] - 1
-        self._word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
-        self._start, self._end, self._piece = trie.find_all(data)
+        start, end, self._piece = trie.find_all(data)
+        n_gaps = len(data) + 1
+        opened = np.bincount(start + 1, minlength=n_gaps) - np.bincount(end, minlength=n_gaps)
+        cuts = np.flatnonzero(np.cumsum(opened) == 0)
+        self._word_starts = cuts.searchsorted(offsets[:-1])
+
+        # A cut becomes two nodes: the last of one stretch and the first of the next.
+        bounds, shift = cuts + np.arange(len(cuts)), owners(cuts)[start]
+        self._first, self._last, self._stretch = bounds[:-1], bounds[1:] - 1, owners(bounds)
+        self._start, self._end = start + shift, end + shift
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Words by models: the log of the summed probabilities of all of a word's segmentations.
@@ -63,24 +73,26 @@ class Lattice:
         Args:
             log_probs: Pieces by models.
         """
-        return self._sweep(log_probs, self._first, self._start, self._end)[self._last]
+        by_stretch = self._sweep(log_probs, self._first, self._start, self._end)[self._last]
+        return np.add.reduceat(by_stretch, self._word_starts)
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if segmentations are drawn by one model's probabilities."""
         model = log_probs[:, None]
         forward = self._sweep(model, self._first, self._start, self._end)[:, 0]
         backward = self._sweep(model, self._last, self._end, self._start)[:, 0]
-        word = self._word[self._start]
+        stretch = self._stretch[self._start]
         through_edge = forward[self._start] + log_probs[self._piece] + backward[self._end]
-        shares = np.exp(through_edge - forward[self._last][word])
+        shares = np.exp(through_edge - forward[self._last][stretch])
+        word = owners(np.append(self._word_starts, len(self._first)))[stretch]
         return np.bincount(self._piece, shares * word_counts[word], len(log_probs))
 
     def _sweep(
         self, log_probs: np.ndarray, origin: np.ndarray, source: np.ndarray, target: np.ndarray
     ) -> np.ndarray:
-        """The log-sum of all paths from its word's origin to each node, one byte at a time."""
-        n_nodes = len(self._word)
-        distance = np.abs(np.arange(n_nodes) - origin[self._word])
+        """The log-sum of all paths from its stretch's origin to each node, one byte at a time."""
+        n_nodes = len(self._stretch)
+        distance = np.abs(np.arange(n_nodes) - origin[self._stretch])
         order = np.argsort(distance[target] * n_nodes + target, kind="stable")
         source, target, piece = source[order], target[order], self._piece[order]
         bounds = run_bounds(target)

@@ -47,6 +47,18 @@ def test_forward_sum_equals_the_sum_over_all_segmentations(probabilities):
     np.testing.assert_allclose(found, np.log(expected))
 
 
+@pytest.mark.parametrize("letters, length", [("abéz", 50_000), ("a", 5_000)])
+def test_an_unbroken_word_equals_a_plain_forward_loop(probabilities, letters, length):
+    word = "".join(np.random.default_rng(3).choice(list(letters), length))
+    data, log_probs = f" {word}".encode(), dict(zip(TRIE.pieces, np.log(probabilities)))
+    longest, sums = max(map(len, TRIE.pieces)), [np.zeros(probabilities.shape[1])]
+    for end in range(1, len(data) + 1):
+        starts = (at for at in range(max(end - longest, 0), end) if data[at:end] in log_probs)
+        sums.append(np.logaddexp.reduce([sums[at] + log_probs[data[at:end]] for at in starts]))
+    found = Lattice(TRIE, pa.array(["ab", word, ""])).log_likelihoods(np.log(probabilities))
+    np.testing.assert_allclose(found[1], sums[-1])
+
+
 def test_expected_counts_weigh_every_segmentation_by_its_posterior(probabilities):
     model, counts = probabilities[:, 0], np.arange(1, len(WORDS) + 1)
     expected = np.zeros(len(model))
