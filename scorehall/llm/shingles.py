@@ -4,6 +4,11 @@ A row per shingle and text would be several times as large as the corpus, and wo
 shuffled twice. Instead a task takes a block of texts, counts within it, and sends each bucket of
 shingles one parcel of arrays. So a shingle costs a bucket one entry per block, however common it
 is. The bucket sends back only the shingles that occur in several texts, which are a minority.
+
+Blocks and buckets both multiply with the corpus, so parcels would shrink to single postings. A
+block therefore sends a bounded number of them. Where buckets outnumber those, hubs in between merge
+the parcels of many blocks, ask the buckets on their behalf and pass the answers back. The counts
+are the same with any number of hops.
 """
 
 import math
@@ -12,7 +17,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from scorehall.llm.batches import (
     Batches,
@@ -29,9 +35,14 @@ from scorehall.llm.hashing import GOLDEN_GAMMA, hash_strings, mix
 # A posting is a shingle's hash with the text's place in its block in the lowest bits.
 _PLACE_BITS = 16
 _BLOCK_TEXTS = 1 << _PLACE_BITS
+_N_HASHES = 1 << 64 - _PLACE_BITS
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _BUCKETS_PER_TASK = 8
+# The most parcels from one block or hub, each of some 40 postings. Two hops suffice for a petabyte.
+_FAN_OUT = 1 << 14
 
+_PARCEL_LISTS = ("postings", "tf", "df", "doc_ids", "n_shingles")
+_PARCEL_COLUMNS = ["bucket", "block", *_PARCEL_LISTS]
 _PARCELS = (
     "bucket bigint, block bigint, postings array<bigint>, tf array<float>, df array<float>,"
     " doc_ids array<bigint>, n_shingles array<bigint>"
@@ -85,26 +96,57 @@ def shared_shingles(
         width: The words in a shingle.
         min_shared: A fraction above 0.
     """
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, n_tasks * _BUCKETS_PER_TASK)
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_bytes // (_TEXT_BYTES_PER_BUCKET * _BUCKETS_PER_TASK) + 1, n_cores)
+    bucket_widths = _bucket_widths(n_tasks * _BUCKETS_PER_TASK)
 
     def send(batches: Batches) -> Batches:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_TEXTS):
-                block += 1
-                yield from _pack_parcels(batch.slice(start, _BLOCK_TEXTS), block, width, n_buckets)
+                block, some = block + 1, batch.slice(start, _BLOCK_TEXTS)
+                yield from _pack_parcels(some, block, width, bucket_widths[0])
 
     def weigh(parcels: pa.Table) -> pa.Table:
         return _weigh_block(parcels, n_texts, min_shared)
 
     # A repeated task has to form the same blocks, in whatever order its input arrives.
     ordered = texts.withColumn("text", plain_text("text")).sortWithinPartitions("doc_id")
-    counted = map_batches(ordered, send, _PARCELS).groupBy("bucket").applyInArrow(_count, _PARCELS)
-    return counted.groupBy("block").applyInArrow(weigh, _SETS)
+    counted = _with_counts(map_batches(ordered, send, _PARCELS), bucket_widths, n_tasks)
+    return _grouped(counted, "block", n_tasks).applyInArrow(weigh, _SETS)
+
+
+def _bucket_widths(n_buckets: int) -> list[int]:
+    """How wide a range of shingle hashes one parcel covers on each hop to the buckets."""
+    n_hops = max(math.ceil(math.log(n_buckets, _FAN_OUT)), 1)
+    fan_out = math.ceil(n_buckets ** (1 / n_hops))
+    narrowest = -(-_N_HASHES // fan_out**n_hops)
+    return [narrowest * fan_out**hops_left for hops_left in reversed(range(n_hops))]
+
+
+def _grouped(parcels: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    return parcels.repartition(n_tasks, key).groupBy(key)
+
+
+def _with_counts(parcels: DataFrame, bucket_widths: list[int], n_tasks: int) -> DataFrame:
+    """The parcels with the corpus-wide counts, less the shingles of just one text.
+
+    A range of hashes has as many hubs as it has buckets, so a hub is no larger than a bucket.
+    """
+    width, *narrower = bucket_widths
+    if not narrower:
+        return _grouped(parcels, "bucket", n_tasks).applyInArrow(_count, _PARCELS)
+
+    def forward(received: pa.Table) -> pa.Table:
+        return _merge_parcels(received, narrower[0])
 
+    hub = F.xxhash64("bucket", F.pmod(F.xxhash64("block"), width // narrower[-1]))
+    hubs = _grouped(parcels.withColumn("bucket", hub), "bucket", n_tasks)
+    answers = _with_counts(hubs.applyInArrow(forward, _PARCELS), narrower, n_tasks)
+    return hubs.cogroup(_grouped(answers, "block", n_tasks)).applyInArrow(_pass_back, _PARCELS)
 
-def _pack_parcels(texts: pa.RecordBatch, block: int, width: int, n_buckets: int) -> Batches:
+
+def _pack_parcels(texts: pa.RecordBatch, block: int, width: int, bucket_width: int) -> Batches:
     """A parcel per bucket, in which a shingle's first posting carries its count in the block.
 
     Further postings need no counting. They go, with the texts' ids, to a bucket of the block's own.
@@ -117,21 +159,23 @@ def _pack_parcels(texts: pa.RecordBatch, block: int, width: int, n_buckets: int)
     df = np.zeros(len(postings), np.float32)
     df[runs[:-1]] = np.diff(runs)
 
-    def parcels(
-        buckets: np.ndarray, chosen: np.ndarray, bounds: np.ndarray, about: list[pa.Array]
-    ) -> pa.RecordBatch:
-        arrays = (postings, tf.astype(np.float32), df)
-        lists = [to_lists(values[chosen], bounds) for values in arrays]
-        names = ["bucket", "block", "postings", "tf", "df", "doc_ids", "n_shingles"]
-        return pa.record_batch([buckets, np.full(len(buckets), block), *lists, *about], names)
+    arrays = postings, tf.astype(np.float32), df
+    yield _by_bucket(block, [values[df > 0] for values in arrays], bucket_width)
+    own = [*(values[df == 0] for values in arrays), texts["doc_id"], n_shingles]
+    yield _parcels(np.array([_N_HASHES + block]), block, [to_lists(v, [0, len(v)]) for v in own])
+
 
-    bucket_width = -(-(1 << 64 - _PLACE_BITS) // n_buckets)
-    bucket = (postings[df > 0] >> _PLACE_BITS) // bucket_width
+def _by_bucket(sender: int, arrays: list[np.ndarray], bucket_width: int) -> pa.RecordBatch:
+    """Cut sorted postings, with their `tf` and `df`, into a parcel per bucket."""
+    bucket = (arrays[0] >> _PLACE_BITS) // bucket_width
     bounds = run_bounds(bucket)
     nothing = pa.nulls(len(bounds) - 1, pa.list_(pa.int64()))
-    yield parcels(bucket[bounds[:-1]], df > 0, bounds, [nothing, nothing])
-    about = [to_lists(values, [0, len(texts)]) for values in (texts["doc_id"], n_shingles)]
-    yield parcels(np.array([n_buckets + block]), df == 0, [0, np.sum(df == 0)], about)
+    lists = [to_lists(values, bounds) for values in arrays]
+    return _parcels(bucket[bounds[:-1]], sender, [*lists, nothing, nothing])
+
+
+def _parcels(buckets: np.ndarray, sender: int, lists: list[pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch([buckets, np.full(len(buckets), sender), *lists], _PARCEL_COLUMNS)
 
 
 def _frequencies(postings: np.ndarray, df: np.ndarray) -> np.ndarray:
@@ -141,12 +185,33 @@ def _frequencies(postings: np.ndarray, df: np.ndarray) -> np.ndarray:
 
 
 def _count(parcels: pa.Table) -> pa.Table:
-    """A bucket's parcels with the corpus-wide counts, less the shingles of just one text."""
-    postings, offsets = list_values(parcels["postings"])
-    df = _frequencies(postings, list_values(parcels["df"])[0]).astype(np.float32)
-    is_shared = df != 1
+    """A bucket's answers to the parcels that it has received."""
+    postings, df = (list_values(parcels[name])[0] for name in ("postings", "df"))
+    return _shared_only(parcels, _frequencies(postings, df))
+
+
+def _merge_parcels(received: pa.Table, bucket_width: int) -> pa.Table:
+    """A hub's own parcels, which name each shingle once, with the sum of its counts."""
+    postings, df = (list_values(received[name])[0] for name in ("postings", "df"))
+    shingles, which = np.unique(postings[df > 0] >> _PLACE_BITS, return_inverse=True)
+    sums = np.bincount(which, df[df > 0]).astype(np.float32)
+    arrays = [shingles << _PLACE_BITS, np.zeros_like(sums), sums]
+    return pa.table(_by_bucket(received["bucket"][0].as_py(), arrays, bucket_width))
+
+
+def _pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+    """A hub's answers to its senders. A shingle that it heard nothing about is in one text."""
+    postings, df = (list_values(received[name])[0] for name in ("postings", "df"))
+    shared, counts = (list_values(answers[name])[0] for name in ("postings", "df"))
+    found = pd.Index(shared >> _PLACE_BITS).get_indexer(postings >> _PLACE_BITS)
+    return _shared_only(received, np.where(df > 0, np.append(counts, 1)[found], 0))
+
+
+def _shared_only(parcels: pa.Table, df: np.ndarray) -> pa.Table:
+    """The parcels with a new count for each posting, less the postings whose count is 1."""
+    (postings, offsets), (tf, _) = list_values(parcels["postings"]), list_values(parcels["tf"])
+    df, is_shared = df.astype(np.float32), df != 1
     offsets = offsets_of(is_shared)[offsets]
-    tf, _ = list_values(parcels["tf"])
     for name, values in {"postings": postings, "tf": tf, "df": df}.items():
         index = parcels.schema.get_field_index(name)
         parcels = parcels.set_column(index, name, to_lists(values[is_shared], offsets))
@@ -154,8 +219,7 @@ def _count(parcels: pa.Table) -> pa.Table:
 
 
 def _weigh_block(parcels: pa.Table, n_texts: int, min_shared: float) -> pa.Table:
-    names = ("postings", "tf", "df", "doc_ids", "n_shingles")
-    postings, tf, df, doc_ids, n_shingles = (list_values(parcels[name])[0] for name in names)
+    postings, tf, df, doc_ids, n_shingles = (list_values(parcels[one])[0] for one in _PARCEL_LISTS)
     df = _frequencies(postings, df)
     weights = (tf * inverse_frequency(df, n_texts)).astype(np.float32)
     place = postings & _BLOCK_TEXTS - 1
