@@ -7,6 +7,8 @@ A candidate of ability t answers correctly with probability
 and each exam's abilities are standard normal.
 """
 
+import itertools
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -28,6 +30,10 @@ _HIGHEST = np.array([6.0, 5.0, 0.5])
 # Staying put comes first, so that a step is taken only for a real gain.
 _STEP_LENGTHS = np.array([0, 1, 1 / 3, 1 / 10])
 _TOLERANCE = 2e-5
+# Fisher scoring is safe far from the optimum, but crawls on a question that the model fits badly,
+# such as one with a wrong key. After this many steps Newton's method takes over.
+_SCORING_STEPS = 50
+_NEWTON_LENGTHS = np.array([0, *3.0 ** -np.arange(8)])
 
 
 class ThreeParameterModel:
@@ -107,19 +113,45 @@ def _maximise(
     After a single step they would depend on which length won, and a fit could go round in circles.
     """
     limits = _unbounded(_LOWEST), _unbounded(_HIGHEST)
-    while True:
-        step = _scoring_step(values, grid, attempts, correct)
-        trials = (values + _STEP_LENGTHS[:, None, None] * step).clip(*limits)
+    values = values.clip(*limits)
+    for number in itertools.count():
+        gradient, curvature = _derivatives(values, grid, attempts, correct)
+        lengths = _STEP_LENGTHS
+        if number >= _SCORING_STEPS:
+            curvature = _observed_curvature(values, grid, attempts, correct)
+            lengths = _NEWTON_LENGTHS
+        step = _step_within_limits(values, gradient, curvature)
+        trials = (values + lengths[:, None, None] * step).clip(*limits)
         best = _log_posterior(trials, grid, attempts, correct).argmax(axis=0)
         before, values = values, trials[best, np.arange(len(best))]
         if not np.abs(values - before).max() > _TOLERANCE / 20:
             return values
 
 
-def _scoring_step(
-    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+def _step_within_limits(
+    values: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
 ) -> np.ndarray:
-    """Each question's Fisher scoring step on the unbounded scales, at most 1 in any of them."""
+    """Each question's step on the unbounded scales, at most 1 in any of them.
+
+    A value that would cross a limit stops there, and the others are solved for that. Merely cut
+    off, a step may lead downhill, and the question would drift with the scale and never settle.
+    """
+    room = _unbounded(_LOWEST) - values, _unbounded(_HIGHEST) - values
+    is_held = np.isclose(np.where(gradient < 0, *room), 0)
+    step = np.zeros_like(values)
+    for _ in range(values.shape[1]):
+        equations = np.where(is_held[..., None], np.eye(values.shape[1]), curvature)
+        wanted = np.linalg.solve(equations, np.where(is_held, step, gradient)[..., None])[..., 0]
+        wanted /= np.maximum(1, np.abs(wanted).max(axis=1, keepdims=True))
+        step = wanted.clip(*room)
+        is_held |= step != wanted
+    return step
+
+
+def _derivatives(
+    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of each question's log posterior, and the curvature that the model expects."""
     parameters = _bounded(values)
     difficulty, discrimination, guessing = np.hsplit(parameters, 3)
     knows, chance = _curves(parameters, grid)
@@ -127,10 +159,22 @@ def _scoring_step(
     slopes = np.stack([-steepness, steepness * (grid - difficulty), (1 - chance) * guessing], 1)
     weighted = slopes / (chance * (1 - chance))[:, None]
     pull = _PRIOR_PRECISION * _from_typical(values)
-    gradient = weighted @ (correct - attempts * chance)[..., None] - pull[..., None]
+    gradient = (weighted @ (correct - attempts * chance)[..., None])[..., 0] - pull
     information = (weighted * attempts[:, None]) @ slopes.swapaxes(1, 2)
-    step = np.linalg.solve(information + np.diag(_PRIOR_PRECISION), gradient)[..., 0]
-    return step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True))
+    return gradient, information + np.diag(_PRIOR_PRECISION)
+
+
+def _observed_curvature(
+    values: np.ndarray, grid: np.ndarray, attempts: np.ndarray, correct: np.ndarray
+) -> np.ndarray:
+    """How fast each gradient really changes, made positive so that every step leads uphill."""
+
+    def gradient(shift: np.ndarray) -> np.ndarray:
+        return _derivatives(values + shift, grid, attempts, correct)[0]
+
+    changes = [gradient(-shift) - gradient(shift) for shift in np.eye(values.shape[1]) * _TOLERANCE]
+    sizes, axes = np.linalg.eigh(np.stack(changes, 1) / (2 * _TOLERANCE))
+    return (axes * np.maximum(np.abs(sizes), _TOLERANCE)[:, None]) @ axes.swapaxes(1, 2)
 
 
 def _log_posterior(

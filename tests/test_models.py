@@ -125,6 +125,23 @@ def test_three_parameter_fit_settles_in_exams_with_few_candidates(spark, sample_
     assert fitted.candidates.count() == attempts.select(SITTING).distinct().count()
 
 
+@pytest.mark.parametrize("n_blocks", [1, 10, 100])
+def test_three_parameter_fit_needs_few_passes_when_questions_reach_their_limits(n_blocks):
+    rng = np.random.default_rng(2)
+    ability = rng.normal(size=(3000, 1))
+    difficulty, discrimination, guessing = rng.uniform([-1, 0.8, 0.1], [1.5, 2, 0.3], (60, 3)).T
+    # Ability doesn't help with the first four questions, and the next two are very easy to guess.
+    discrimination[:4], guessing[4:6] = [0, -0.1, -0.3, -1], 0.7
+    chance = guessing + (1 - guessing) / (1 + np.exp(discrimination * (difficulty - ability)))
+    responses = Responses(np.ones(chance.shape), 1.0 * (rng.random(chance.shape) < chance))
+    model = ThreeParameterModel()
+    parameters = np.tile(model.initial_parameters, (60, 1))
+    for _ in range(50):
+        statistics = n_blocks * model.statistics(parameters, responses)
+        before, parameters = parameters, model.update(parameters, statistics)
+    assert model.has_settled(before, parameters)
+
+
 def test_three_parameter_model_gives_sound_values_on_odd_rows(spark, odd_dir, rasch_optimum):
     fitted = models.three_parameter_calibration(spark, odd_dir).toPandas()
     items, people = fitted[fitted.kind == "question"], fitted[fitted.kind == "candidate"]
