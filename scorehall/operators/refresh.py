@@ -12,10 +12,12 @@ from scorehall import keys, rules
 from scorehall.functions import marking
 from scorehall.functions.numbers import stable_sum
 from scorehall.functions.text import greatest_text
+from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.schemes import with_scheme
 from scorehall.operators.scope import is_valid_request, of_known_users
 from scorehall.operators.scoring import mark_answers
 from scorehall.operators.sheets import is_first_cell, read_candidate_cells
+from scorehall.sources.scratch import materialize
 
 # Outcomes of a request.
 OK = "ok"
@@ -36,14 +38,32 @@ def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
 
 
 def read_numbered_cells(latest_sheets: DataFrame) -> DataFrame:
-    """The result of `read_versioned_cells`, with a `version_no` that rises with sheet and element.
+    """Cells and payloads, with a `version_no` that rises with sheet and element in each exam.
 
-    Tasks take ranges of submission ids, so no candidate is too large for one. Each task numbers a
-    stretch of `PARTITION_BITS`, and gives the same numbers if it is run again.
+    Tasks take ranges of exams and submission ids, so no candidate is too large for one, and the
+    cells are grouped by exam. Each task numbers a stretch of `PARTITION_BITS`, and gives the same
+    numbers if it is run again.
     """
-    sheets = latest_sheets.repartitionByRange("submission_id").sortWithinPartitions("submission_id")
-    cells = read_candidate_cells(sheets).withColumn("version_no", F.monotonically_increasing_id())
-    return _with_latest(cells)
+    order = ["exam_id", "submission_id"]
+    sheets = latest_sheets.repartitionByRange(*order).sortWithinPartitions(*order)
+    cells = read_candidate_cells(sheets, keep_payload=True)
+    return cells.withColumn("version_no", F.monotonically_increasing_id())
+
+
+def with_versions(stored_cells: DataFrame) -> DataFrame:
+    """Add to materialized cells whether each `is_latest`, as `read_versioned_cells` does.
+
+    Most items are named once. A bit per item shows exactly in which blocks of a candidate's items
+    one is named again, and only the cells of these blocks are shuffled.
+    """
+    block = [*keys.SHEET, "item_block"]
+    cells = stored_cells.withColumn("item_block", _item_block())
+    n_items = F.bit_count(F.bit_or(F.expr("shiftleft(1L, item_no & 63)")))
+    blocks = cells.dropna(subset=block).groupBy(block).agg((F.count("*") > n_items).alias("again"))
+    repeating = materialize(blocks.where("again").select(block))
+    single = join_hot_keys(cells, repeating, block, "left_anti")
+    contested = _with_latest(join_hot_keys(cells, repeating, block, "left_semi"))
+    return single.withColumn("is_latest", F.lit(True)).unionByName(contested).drop("item_block")
 
 
 def score_incremental(
@@ -88,6 +108,11 @@ def rejected(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") != OK)
 
 
+def _item_block() -> Column:
+    """The block of 64 item numbers that a cell belongs to."""
+    return F.shiftright("item_no", 6)
+
+
 def _with_latest(cells: DataFrame) -> DataFrame:
     """Cells that name no item stay with their sheet, so no task gets all sheets of a candidate."""
     names_no_item = F.col("subject_id").isNull() | F.col("item_no").isNull()

@@ -121,11 +121,12 @@ def payload_stats(parsed_sheets: DataFrame, exams: DataFrame) -> DataFrame:
     return per_exam.select("exam_id", outcome.alias("outcome"), "source_rows", "valid_json_rows")
 
 
-def read_candidate_cells(sheets: DataFrame) -> DataFrame:
+def read_candidate_cells(sheets: DataFrame, keep_payload: bool = False) -> DataFrame:
     """The cells of the sheets by the rules of a candidate's own refresh.
 
     `subject_id` is the element's. The sheet's own values are `sheet_subject_id` and `sheet_track`,
-    and `reason` and `elements_read` describe its fault, if it has one.
+    and `reason` and `elements_read` describe its fault, if it has one. With `keep_payload`, the
+    first cell of each sheet has its `payload`.
     """
     numbers = [rules.SUBJECT_FIELD, rules.ITEM_FIELD]
     parsed = _with_faults(parse_sheets(sheets, numbers, _TEXT_FIELDS, lenient=True))
@@ -136,7 +137,13 @@ def read_candidate_cells(sheets: DataFrame) -> DataFrame:
         "subject_id": whole_number(F.col("element")[rules.SUBJECT_FIELD], "bigint", lenient=True),
         **_answer_columns(lenient=True),
     }
-    return _explode(parsed, readable, columns)
+    return (_explode_with_payload if keep_payload else _explode)(parsed, readable, columns)
+
+
+def sheets_in(candidate_cells: DataFrame) -> DataFrame:
+    """The sheets behind a result of `read_candidate_cells` that has kept their payloads."""
+    own = {"subject_id": F.col("sheet_subject_id"), "track": F.col("sheet_track")}
+    return candidate_cells.where(is_first_cell()).withColumns(own)
 
 
 def faults_in(candidate_cells: DataFrame) -> DataFrame:
@@ -160,6 +167,19 @@ def _explode(parsed_sheets: DataFrame, elements: Column, columns: dict[str, Colu
     return cells.withColumns(columns).drop("payload", "elements", "element")
 
 
+def _explode_with_payload(
+    parsed_sheets: DataFrame, elements: Column, columns: dict[str, Column]
+) -> DataFrame:
+    """A payload is exploded with the elements. As a column, it would be copied for each of them."""
+    payload = F.array("payload").alias("payload")
+    paired = F.arrays_zip(F.coalesce(elements, F.array()).alias("element"), payload)
+    sized = parsed_sheets.withColumn("n_elements", F.array_size(elements))
+    cells = sized.select("*", F.posexplode_outer(paired).alias("place", "cell")).drop("payload")
+    element_no = F.when(F.col("place") < F.col("n_elements"), F.col("place"))
+    cells = cells.select("*", "cell.*", element_no.alias("element_no")).withColumns(columns)
+    return cells.drop("elements", "element", "n_elements", "place", "cell")
+
+
 def _answer_columns(lenient: bool) -> dict[str, Column]:
     """An answer's columns, read from `element`. The sheet's track stands in for a missing one."""
     element, empty = F.col("element"), F.lit("")

@@ -2,11 +2,13 @@
 
 The highest id wins, whatever a row's time or content, and null is a key value like any other.
 Every selection here reduces each key on the map side, so a key saved millions of times sends one
-row per task into the shuffle.
+row per task into the shuffle. Versions that are on their way into a table's folders are first put
+into *ranges*, so that one shuffle serves both the selection and the folders.
 """
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,27 @@ PARTITION_BITS = 33
 # Ids that differ in no more than their last so many bits form one of 256 stretches.
 _STRETCH_BITS = 56
 
+# Either takes about 100 MB in a task.
+SHEETS_PER_RANGE = 50_000
+ANSWERS_PER_RANGE = 1_000_000
+
+
+class Ranges(NamedTuple):
+    """Versions in so many partitions, with all versions of a key in the same one."""
+
+    rows: DataFrame
+    n_partitions: int
+
+
+def sheets_in_ranges(submissions: DataFrame, column: str = "exam_id") -> Ranges:
+    """Saves in ranges of `column`, ready for `latest_submissions`. Superseded ones may be gone."""
+    return _in_ranges(submissions, column, keys.SHEET, "submission_id", SHEETS_PER_RANGE)
+
+
+def answers_in_ranges(answer_log: DataFrame) -> Ranges:
+    """Answers in ranges of exams, ready for `latest_answers`. Superseded ones may be gone."""
+    return _in_ranges(answer_log, "exam_id", keys.ANSWER, "answer_id", ANSWERS_PER_RANGE)
+
 
 def keep_latest(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """The whole row with the greatest `version` columns of each key."""
@@ -27,9 +50,12 @@ def keep_latest(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame
     return numbered.where(F.col("recency") == 1).drop("recency")
 
 
-def latest_submissions(submissions: DataFrame) -> DataFrame:
-    """Each candidate's last saved sheet per exam and subject, even if it is broken."""
-    return keep_latest(submissions, keys.SHEET, "submission_id")
+def latest_submissions(submissions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each candidate's last saved sheet per exam and subject, even if it is broken.
+
+    `within` are columns that follow from those three, and by which the saves are partitioned.
+    """
+    return keep_latest(submissions, [*keys.SHEET, *within], "submission_id")
 
 
 def latest_answers(answer_log: DataFrame) -> DataFrame:
@@ -58,18 +84,25 @@ def to_known_questions(answer_log: DataFrame, questions: DataFrame) -> DataFrame
 
 
 def with_new_ids(
-    rows: DataFrame, name: str, above: int, key: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    above: int,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Give rows unique ids above `above` that rise with `order` among the rows of each key.
 
     Key and order together must be unique, so that a task that is run again hands out the same ids.
-    Rows that are already partitioned by the key aren't shuffled again.
+    Rows that are already hashed by the key, or in `n_partitions` ranges, aren't shuffled again.
 
     Partitions take turns at the ids. Spark's own spacing of 2^33 per partition would use up a
     table's ids within some thousand runs on a large cluster.
     """
-    n_partitions = _shuffle_partitions(rows.sparkSession)
-    in_order = rows.repartition(n_partitions, *key).sortWithinPartitions(*key, *order)
+    if n_partitions is None:
+        n_partitions = _shuffle_partitions(rows.sparkSession)
+        rows = rows.repartition(n_partitions, *key)
+    in_order = rows.sortWithinPartitions(*key, *order)
     return in_order.withColumn(name, _new_id(n_partitions, above))
 
 
@@ -102,6 +135,25 @@ def with_ids_moved(
     return rows.withColumn(name, F.col(name) - move["lowest"] + move["first"])
 
 
+def _in_ranges(
+    rows: DataFrame, column: str, key: Sequence[str], version: str, per_range: int
+) -> Ranges:
+    """Ranges of about `per_range` rows, or of down to a fiftieth of that to keep all cores busy.
+
+    The rows of a sheet stay together. But if one sheet has more than a range holds, superseded
+    versions are dropped first, on the map side, and ranges may end between any two keys.
+    """
+    sizes = rows.groupBy(keys.SHEET).count().agg(F.sum("count"), F.max("count")).first()
+    n_rows, largest_sheet = (size or 0 for size in sizes)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(n_rows // per_range + 1, min(n_cores, 50 * n_rows // per_range))
+    together = keys.SHEET
+    if largest_sheet > per_range:
+        rows, together = keep_latest(rows, key, version), key
+    order = dict.fromkeys([column, *together])
+    return Ranges(rows.repartitionByRange(n_partitions, *order), n_partitions)
+
+
 def _new_id(n_partitions: int, above: int) -> Column:
     turn = F.monotonically_increasing_id().bitwiseAND(2**PARTITION_BITS - 1)
     return turn * n_partitions + F.spark_partition_id() + (above + 1)

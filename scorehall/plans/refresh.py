@@ -10,10 +10,10 @@ from scorehall.concurrency import side_by_side
 from scorehall.operators import refresh
 from scorehall.operators.boards import lookup_profiles, rank_refreshed
 from scorehall.operators.scope import ExamScope, exam_ids_of, of_known_users, of_sittings, pin_exams
-from scorehall.operators.sheets import faults_in
+from scorehall.operators.sheets import faults_in, sheets_in
 from scorehall.operators.versions import PARTITION_BITS, latest_submissions, with_ids_moved
 from scorehall.sources.readers import Source
-from scorehall.sources.scratch import materialize
+from scorehall.sources.scratch import materialize, materialize_dense
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import (
     ANSWER_LOG,
@@ -64,25 +64,33 @@ class Assessment:
     """All that a refresh finds out before it writes.
 
     Attributes:
-        sheets: The latest sheets of the requesting candidates.
-        cells: The parsed elements of those sheets.
+        cells: The payloads and parsed elements of the requesters' latest sheets, grouped by exam.
         results: Per requested exam and user: `scheme`, `outcome`, `track` and `total`.
+        refused: The exam and user of each rejected request.
         exam_ids: The requested exams.
     """
 
-    sheets: DataFrame
     cells: DataFrame
     results: DataFrame
+    refused: DataFrame
     exam_ids: ExamScope
 
+    @property
+    def sheets(self) -> DataFrame:
+        """The latest sheets of the requesting candidates."""
+        return sheets_in(self.cells)
+
     @property
     def scores(self) -> DataFrame:
         """The results of the candidates who can be given one."""
         return refresh.accepted(self.results)
 
     def of_accepted(self, rows: DataFrame) -> DataFrame:
-        """The rows of the candidates who can be given a result."""
-        return rows.join(self.scores, keys.SITTING, "left_semi")
+        """Of the requesters' rows, those of the candidates who can be given a result.
+
+        The others are usually few enough for Spark to broadcast, so the rows stay where they are.
+        """
+        return rows.join(self.refused, keys.SITTING, "left_anti")
 
 
 def score_requests(tables: Source, requests: DataFrame, exams: DataFrame) -> DataFrame:
@@ -102,11 +110,10 @@ def assess_requests(
     exam_ids = exam_ids_of(requests)
     if sheets is None:
         sheets = _requested_sheets(tables, requests, exam_ids)
-    sheets = materialize(sheets)
-    cells = refresh.read_numbered_cells(sheets).drop("n_blank", "saved_at", "payload_kind")
-    cells = materialize(cells)
-    results = materialize(_score(tables, requests, cells, exams, exam_ids))
-    return Assessment(sheets, cells, results, exam_ids)
+    cells = materialize_dense(refresh.read_numbered_cells(sheets).drop("saved_at", "payload_kind"))
+    results = materialize(_score(tables, requests, refresh.with_versions(cells), exams, exam_ids))
+    refused = materialize(refresh.rejected(results).select(keys.SITTING))
+    return Assessment(cells, results, refused, exam_ids)
 
 
 def refresh_candidates(
@@ -131,7 +138,7 @@ def apply_assessment(store: ResultStore, assessment: Assessment, exam_year: int)
             store.spark,
             lambda: upsert_rankings(store, assessment.scores, exam_year, assessment.exam_ids),
             lambda: upsert_answers(store, assessment),
-            lambda: store.upsert(REVIEW_SUBMISSIONS, sheets, assessment.scores),
+            lambda: store.upsert(REVIEW_SUBMISSIONS, sheets, assessment.scores, grouped=True),
             lambda: store.upsert(LAST_OUTCOMES, assessment.results),
             lambda: log_rejections(store, assessment),
         )
@@ -145,7 +152,8 @@ def upsert_answers(store: ResultStore, assessment: Assessment) -> None:
 
     def upsert(table: Table) -> None:
         new_id = F.col("version_no") + store.reserve_ids(table)
-        store.upsert(table, elements.withColumn(table.id_column, new_id), assessment.scores)
+        rows = elements.withColumn(table.id_column, new_id)
+        store.upsert(table, rows, assessment.scores, grouped=True)
 
     with store.transaction():
         side_by_side(store.spark, lambda: upsert(ANSWER_LOG), lambda: upsert(REVIEW_ANSWERS))

@@ -13,10 +13,11 @@ from scorehall.operators.refresh import accepted, rejected
 from scorehall.operators.schemes import in_schemes
 from scorehall.operators.scope import exam_ids_of, is_valid_request, of_known_users
 from scorehall.operators.scoring import score_by_counters
-from scorehall.operators.versions import latest_submissions
+from scorehall.operators.versions import latest_submissions, sheets_in_ranges
 from scorehall.plans import refresh
 from scorehall.plans.refresh import LAST_OUTCOMES
-from scorehall.sources.scratch import materialize
+from scorehall.sources.layouts import user_bucket
+from scorehall.sources.scratch import materialize, materialize_dense
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import CANDIDATES, RANKINGS, REFRESH_REQUESTS, SHEET_TYPES, Table
 from scorehall.streaming.runner import newer_than_stored, start_stream, state_table, stored_for
@@ -74,12 +75,16 @@ def refresh_on_save(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = materialize(LATEST_SHEETS.conform(latest_submissions(batch)))
+        by_user = sheets_in_ranges(batch.withColumn("bucket", user_bucket()), "bucket").rows
+        arrived = materialize_dense(LATEST_SHEETS.conform(latest_submissions(by_user, ["bucket"])))
         identified = arrived.where(is_valid_request())
-        store.upsert(LATEST_SHEETS, newer_than_stored(store, LATEST_SHEETS, identified))
+        # With nothing stored yet, no join regroups the arrivals, and they are all the sheets.
+        is_first = not store.paths(LATEST_SHEETS)
+        newer = newer_than_stored(store, LATEST_SHEETS, identified)
+        store.upsert(LATEST_SHEETS, newer, grouped=is_first)
 
         sittings = arrived.select(keys.SITTING)
-        sheets = stored_for(store, LATEST_SHEETS, sittings)
+        sheets = identified if is_first else stored_for(store, LATEST_SHEETS, sittings)
         assessment = refresh.assess_requests(store, sittings, exams, sheets)
         refresh.apply_assessment(store, assessment, exam_year)
 
