@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorehall.concurrency import side_by_side
 from scorehall.sources.exports import UNFIT_RECORD, read_export
 from scorehall.sources.locations import Location
-from scorehall.sources.scratch import materialize
+from scorehall.sources.scratch import materialize, materialize_dense
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import COMPUTED_WEIGHTS, QUESTIONS, SUBMISSIONS, Table
 
@@ -30,12 +30,10 @@ def load_submission_export(
     """
     location = Location(str(path), "csv", columns or {})
     with store.transaction():
-        records = materialize(read_export(store.spark, location, SUBMISSIONS, line_break))
+        records = materialize_dense(read_export(store.spark, location, SUBMISSIONS, line_break))
         fits = F.col(UNFIT_RECORD).isNull() & F.col("submission_id").isNotNull()
 
-        stored_ids = store.read(SUBMISSIONS).select("submission_id")
-        unseen = records.where(fits).join(stored_ids, "submission_id", "left_anti")
-        store.append(SUBMISSIONS, unseen.dropDuplicates(["submission_id"]))
+        store.append(SUBMISSIONS, _unseen(records.where(fits), store.read(SUBMISSIONS)))
 
         text = F.coalesce(UNFIT_RECORD, F.to_json(F.struct(*SUBMISSIONS.columns)))
         files = records.select("file").distinct()
@@ -70,6 +68,16 @@ def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> Da
     return reduce(DataFrame.union, (_describe(table, store.read(table)) for table in locations))
 
 
+def _unseen(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """One record for each id that isn't stored. Only ids are compared, not to shuffle payloads."""
+    key = "submission_id"
+    known = materialize(stored.select(key).join(records, key, "left_semi"))
+    repeated = materialize(records.groupBy(key).count().where("count > 1").select(key))
+    unseen = records.join(known, key, "left_anti")
+    one_each = unseen.join(repeated, key, "left_semi").dropDuplicates([key])
+    return unseen.join(repeated, key, "left_anti").unionByName(one_each)
+
+
 def _require_some_to_fit(table: Table, records: DataFrame) -> None:
     n_records, n_unfit = records.agg(F.count("*"), F.count(UNFIT_RECORD)).first()
     if 0 < n_unfit == n_records:

@@ -3,6 +3,7 @@
 A quoted field may hold line breaks, so Spark's own reader gives each such file to a single task.
 But a line starts inside quotes exactly if an odd number of the lines before it *toggle* them, by
 holding an odd number of quotes. That is a running sum, which blocks can compute on their own.
+It is taken over *runs* of 64 lines with a bit for each, so the lines needn't be shuffled for it.
 """
 
 from typing import NamedTuple
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorehall.operators.joins import join_hot_keys
-from scorehall.sources.scratch import materialize
+from scorehall.sources.scratch import materialize, materialize_dense
 
 # A line of well-quoted fields, the last of which may go on in the next line.
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^",]*+)'
 _WELL_QUOTED = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
+_RUN = ["file", "block", "run"]
 
 
 class Records(NamedTuple):
@@ -51,29 +53,44 @@ def split_records(spark: SparkSession, path: str, line_break: str) -> Records:
 
 
 def _placed_lines(text: DataFrame) -> DataFrame:
-    """Each `line` with its `line_no`, whether it `toggles`, and the `n_toggled` lines before it."""
+    """Each `line` with its `line_no`, whether it `toggles`, and the `n_toggled` lines before it.
+
+    Where a whole run lies outside quotes, this number only has to be even, and is given as 0.
+    """
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
         (n_quotes % 2).alias("toggles"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    toggled = F.sum("toggles").over(in_block) - F.col("toggles")
-    numbered = lines.withColumns({"line_no": F.row_number().over(in_block), "n_toggled": toggled})
-    lines = materialize(numbered)
+    lines = materialize_dense(lines).selectExpr("*", "place DIV 64 AS run", "int(place % 64) AS at")
 
     in_file = Window.partitionBy("file").orderBy("block")
     sizes = {"lines": F.count("*"), "toggles": F.sum("toggles")}
     blocks = lines.groupBy("file", "block").agg(
-        *((F.sum(size).over(in_file) - size).alias(f"earlier_{of}") for of, size in sizes.items())
+        F.min("place").alias("first_place"),
+        *((F.sum(size).over(in_file) - size).alias(f"earlier_{of}") for of, size in sizes.items()),
     )
-    return lines.join(blocks, ["file", "block"]).selectExpr(
+    lines = lines.join(materialize(blocks), ["file", "block"])
+    return lines.join(materialize(_quoted_runs(lines)), _RUN, "left").selectExpr(
         *("file", "block", "line", "toggles"),
-        "earlier_lines + line_no AS line_no",
-        "earlier_toggles + n_toggled AS n_toggled",
+        "earlier_lines + place - first_place + 1 AS line_no",
+        "coalesce(before_run + bit_count(toggling & ~shiftleft(-1L, at)), 0) AS n_toggled",
+    )
+
+
+def _quoted_runs(lines: DataFrame) -> DataFrame:
+    """The runs that a record of several lines reaches into, with their `toggling` lines as bits."""
+    toggling = F.bit_or(F.expr("shiftleft(bigint(toggles), at)")).alias("toggling")
+    in_block, n_toggles = Window.partitionBy("file", "block").orderBy("run"), F.col("n_toggles")
+    before_run = F.col("earlier_toggles") + F.sum(n_toggles).over(in_block) - n_toggles
+    return (
+        lines.groupBy(*_RUN, "earlier_toggles")
+        .agg(toggling, F.sum("toggles").alias("n_toggles"))
+        .select(*_RUN, "toggling", before_run.alias("before_run"))
+        .where("toggling != 0 OR before_run % 2 = 1")
     )
 
 

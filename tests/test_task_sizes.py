@@ -75,3 +75,14 @@ def test_answer_stored_endlessly_is_thinned_out_before_it_is_put_in_a_range(spar
     assert ranges.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
     latest = versions.latest_answers(ranges).select("answer_id")
     assert rows_of(latest) == [(n,) for n in range(400, 600)]
+
+
+def test_loading_shuffles_payloads_only_into_their_folders(spark, tmp_path, plans):
+    texts = {n: "\n".join(["[]"] * (200 if n % 100 == 70 else 1)) for n in range(300)}
+    records = "".join(f'{n},1,1,1,"{text}",,,,,\n' for n, text in texts.items())
+    (tmp_path / "saves.csv").write_text(",".join(tables.SUBMISSIONS.columns) + "\n" + records)
+    store = new_store(spark, tmp_path, {})
+    load.load_submission_export(store, str(tmp_path / "saves.csv"))
+    stored = store.read(tables.SUBMISSIONS).select("submission_id", "payload")
+    assert rows_of(stored) == list(texts.items())
+    assert shuffles_of("line", plans[:1]) == 0
