@@ -113,7 +113,7 @@ def deliver_candidate_refresh(
 
         def deliver(site: Destination) -> None:
             rows = of_sittings(store.read(site.table, exam_ids), sittings, exam_ids)
-            site.replace_keys(_with_site_ids(site, rows), sittings)
+            site.replace_keys(_with_site_ids(site, rows), sittings, grouped=True)
 
         for are_rankings in (False, True):
             due = [site for site in sites if (site.table is RANKINGS) == are_rankings]

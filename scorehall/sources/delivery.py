@@ -3,9 +3,12 @@
 The table stays its owner's: it keeps its layout, and its columns keep their names, order and types,
 also those that we know nothing about. Only the exams that change are rewritten if the table has a
 folder per exam, as a new one does. Plain files are all rewritten.
+
+Rows that are `grouped` by exam, as those from a folder per exam are, are written without a shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType, VariantType
 
 from scorehall.operators.joins import join_null_safe
 from scorehall.operators.scope import ExamIds, ExamScope, exam_ids_of
-from scorehall.sources.files import partition_name
+from scorehall.sources.dense import read_in_small_splits
+from scorehall.sources.files import Folder, partition_name
 from scorehall.sources.locations import CATALOG, Location, named
 from scorehall.sources.swaps import WHOLE_FOLDER, SwappedFolder
 from scorehall.sources.tables import Table
@@ -57,7 +61,11 @@ class Destination:
         return max(rows.agg(F.max(self.table.id_column)).first()[0] or 0, 0)
 
     def replace_exams(
-        self, rows: DataFrame, exam_ids: ExamIds, same_row: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        exam_ids: ExamIds,
+        same_row: Sequence[str] = (),
+        grouped: bool = False,
     ) -> None:
         """Replace the given exams by `rows`.
 
@@ -73,16 +81,18 @@ class Destination:
             inherited = old.groupBy(*same_row).agg(F.min_by(values, F.to_json(values)).alias("own"))
             return join_null_safe(new, inherited, same_row, "left").select(*new.columns, "own.*")
 
-        self._rewrite(ExamScope.of(exam_ids), replace, reads_old=bool(same_row))
+        # The join that finds the inherited columns scatters the rows.
+        grouped = grouped and not (same_row and own_columns(self.read_whole()))
+        self._rewrite(ExamScope.of(exam_ids), replace, reads_old=bool(same_row), grouped=grouped)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, grouped: bool = False) -> None:
         """Replace all rows that match one of `keys` by `rows`, whose unmapped columns are null."""
 
         def replace(old: DataFrame) -> DataFrame:
             others = join_null_safe(old, keys, keys.columns, "left_anti")
             return others.union(self.table.conform(rows).to(old.schema.toNullable()))
 
-        self._rewrite(exam_ids_of(keys), replace)
+        self._rewrite(exam_ids_of(keys), replace, grouped=grouped)
 
     def update(self, values: DataFrame, key: Sequence[str]) -> None:
         """Set the other columns of `values` in the rows that have their `key`. No row is added."""
@@ -99,7 +109,11 @@ class Destination:
         self._rewrite(exam_ids_of(values), update)
 
     def _rewrite(
-        self, exams: ExamScope, change: Callable[[DataFrame], DataFrame], reads_old: bool = True
+        self,
+        exams: ExamScope,
+        change: Callable[[DataFrame], DataFrame],
+        reads_old: bool = True,
+        grouped: bool = False,
     ) -> None:
         """Replace the exams' rows by what `change` makes of them."""
         if exams.listed == frozenset():
@@ -115,7 +129,9 @@ class Destination:
                 rows = change(exams.keep(old)).to(old.schema.toNullable())
                 if not self._by_exam:
                     rows = rows.union(exams.drop(old))
-                rows = rows.toDF(*stored.columns).hint("rebalance", *map(named, layout))
+                rows = rows.toDF(*stored.columns)
+                if not grouped:
+                    rows = rows.hint("rebalance", *map(named, layout))
                 rows.write.save(path, self._format, partitionBy=layout, ignoreNullFields=False)
         finally:
             self._tell_catalog()
@@ -136,15 +152,17 @@ class Destination:
 
     def _as_stored(self, needs_own_columns: bool = True) -> DataFrame:
         """The table under its own names. Finding all fields of JSON files takes a scan."""
+        uri = self._folder.uri
+        scan = partial(read_in_small_splits, self.spark, Folder(self.spark, uri).size(""))
         if self._in_catalog:
             self.spark.catalog.refreshTable(self.location.path)
-            return self.spark.table(self.location.path)
+            return scan(lambda session: session.table(self.location.path))
         mapped = self.location.renamed(self.table, self.table.empty(self.spark))
         if not self._folder.entries():
             return mapped
         types = {}
         if self._format != "json" or needs_own_columns:
-            found = self.spark.read.load(self._folder.uri, self._format, mergeSchema=True).schema
+            found = self.spark.read.load(uri, self._format, mergeSchema=True).schema
             types = {field.name: field.dataType for field in found}
         if self._format == "json":
             declared = {field.name: field.dataType for field in mapped.schema}
@@ -152,7 +170,7 @@ class Destination:
         if self._by_exam:
             types[self._exam_column] = LongType()
         schema = StructType([StructField(*field) for field in types.items()])
-        return self.spark.read.load(self._folder.uri, self._format, schema)
+        return scan(lambda session: session.read.load(uri, self._format, schema))
 
     def _renamed(self, stored: DataFrame) -> DataFrame:
         self.location.require_columns(self.table, stored.columns)

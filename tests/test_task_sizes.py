@@ -86,3 +86,12 @@ def test_loading_shuffles_payloads_only_into_their_folders(spark, tmp_path, plan
     stored = store.read(tables.SUBMISSIONS).select("submission_id", "payload")
     assert rows_of(stored) == list(texts.items())
     assert shuffles_of("line", plans[:1]) == 0
+
+
+def test_delivering_a_refresh_shuffles_no_answers(store, tmp_path, plans):
+    requests = store.read(tables.REFRESH_REQUESTS)
+    refresh.refresh_candidates(store, requests, store.read(tables.EXAMS))
+    plans.clear()
+    site = {tables.ANSWER_LOG: Location(str(tmp_path / "site"))}
+    assert deliver.deliver_candidate_refresh(store, requests, site).count() == 3
+    assert shuffles_of("status", plans) == 0
