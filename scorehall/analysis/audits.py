@@ -10,8 +10,14 @@ from scorehall.functions.marking import is_correct, matches_key
 from scorehall.functions.text import folded
 from scorehall.operators.joins import join_hot_keys
 from scorehall.operators.scope import in_exams, is_valid_request
-from scorehall.operators.sheets import explode_answers, read_cells, with_answer_count
-from scorehall.operators.versions import latest_submissions
+from scorehall.operators.sheets import (
+    cells_of,
+    explode_answers,
+    parse_answers,
+    with_answer_count,
+    without_repeated_items,
+)
+from scorehall.operators.versions import latest_submissions, sheets_in_ranges
 from scorehall.sources import tables
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
@@ -33,7 +39,8 @@ LINKS = (
 def reconcile_correct_counts(latest_sheets: DataFrame, questions: DataFrame) -> DataFrame:
     """Compare each sheet's three notions of correct: its counter, its statuses and the key.
 
-    Both aggregations group by the sheet's key, so they reuse the partitioning of the input.
+    Repeated items are settled inside each sheet, so a task keeps counts per sheet and not per
+    answer. Grouping by the sheet's key reuses the partitioning of the input.
     """
     sheet = ["submission_id", "exam_id", "user_id", "subject_id", "n_correct"]
     is_answer = F.col("item_no").isNotNull()
@@ -46,18 +53,13 @@ def reconcile_correct_counts(latest_sheets: DataFrame, questions: DataFrame) ->
         .otherwise("consistent")
     )
     return (
-        read_cells(latest_sheets)
-        .join(questions, keys.QUESTION, "left")
-        .groupBy(*sheet, "item_no")
-        .agg(
-            F.max_by(is_correct(), "element_no").alias("status_correct"),
-            F.max_by(matches_key(), "element_no").alias("key_correct"),
-        )
+        cells_of(without_repeated_items(parse_answers(latest_sheets)))
+        .join(questions.dropDuplicates(keys.QUESTION), keys.QUESTION, "left")
         .groupBy(sheet)
         .agg(
             F.count_if(is_answer).alias("n_answers"),
-            F.count_if(is_answer & F.col("status_correct")).alias("by_status"),
-            F.count_if("key_correct").alias("by_key"),
+            F.count_if(is_answer & is_correct()).alias("by_status"),
+            F.count_if(matches_key()).alias("by_key"),
         )
         .select(*sheet, "by_status", "by_key", finding.alias("finding"))
     )

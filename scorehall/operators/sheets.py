@@ -84,6 +84,27 @@ def read_cells(sheets: DataFrame, lenient: bool = False) -> DataFrame:
     return cells_of(parse_answers(sheets, lenient), lenient)
 
 
+def without_repeated_items(parsed_sheets: DataFrame) -> DataFrame:
+    """The result of `parse_answers` with only the last element of each item, in any order."""
+    texts, items = F.col("elements")[rules.ITEM_FIELD], F.col("items")
+    plain = texts.try_cast("array<int>")
+    one_by_one = F.transform(texts, lambda text: whole_number(text, "int"))
+    numbers = F.when(plain.cast("array<string>") == texts, plain).otherwise(one_by_one)
+
+    def placed(item: Column, place: Column) -> Column:
+        return F.struct(item.alias("item"), place.alias("place"))
+
+    def if_last(one: Column, following: Column) -> Column:
+        return F.when(~one["item"].eqNullSafe(following["item"]), F.get("elements", one["place"]))
+
+    in_order, n_items = F.sort_array(F.transform(items, placed)), F.array_size(items)
+    last = F.zip_with(in_order, F.slice(in_order, 2, n_items), if_last)
+    has_repeats = F.array_size(F.array_distinct(items)) < n_items
+    numbered = parsed_sheets.select("*", F.explode(F.array(numbers)).alias("items"))
+    elements = F.when(has_repeats, last).otherwise(F.col("elements"))
+    return numbered.withColumn("elements", elements).drop("items")
+
+
 def answers_in(cells: DataFrame) -> DataFrame:
     """The usable answers among the result of `read_cells`."""
     return cells.where(F.col("item_no").isNotNull()).select(ELEMENT_COLUMNS)

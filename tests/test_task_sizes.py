@@ -95,3 +95,14 @@ def test_delivering_a_refresh_shuffles_no_answers(store, tmp_path, plans):
     site = {tables.ANSWER_LOG: Location(str(tmp_path / "site"))}
     assert deliver.deliver_candidate_refresh(store, requests, site).count() == 3
     assert shuffles_of("status", plans) == 0
+
+
+def test_reconciling_settles_repeated_items_without_a_group_per_answer(spark, tmp_path, plans):
+    again = payload(1, "2:B:benar 1:A:benar 2:C:salah 3:A:salah 3:C:benar")
+    respelled = again.replace('"no_soal": 2', '"no_soal": " 2.5"', 1).replace("[", "[null, {}, ")
+    saves = [(1, 1, 1, 1, again), (2, 2, 1, 1, respelled)]
+    data = write_tables(tmp_path, exam_rows() | {tables.SUBMISSIONS: saves})
+    counts = QUERIES["reconcile_correct_counts"].run(spark, data).select("by_status", "by_key")
+    assert rows_of(counts) == [(2, 2), (2, 2)]
+    run(spark, "reconcile_correct_counts", data)
+    assert not re.search(r"Keys \[\d+\]: \[submission_id.*item_no", plans[-1])
