@@ -9,8 +9,8 @@ from scorehall import keys
 from scorehall.concurrency import side_by_side
 from scorehall.operators import sheets
 from scorehall.operators.scope import exam_ids_of, pin_exams
-from scorehall.operators.versions import latest_submissions, with_ids_as_read
-from scorehall.sources.scratch import materialize
+from scorehall.operators.versions import latest_submissions, sheets_in_ranges, with_ids_as_read
+from scorehall.sources.scratch import materialize, materialize_dense
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_LOG, SUBMISSIONS, Table
 
@@ -43,14 +43,14 @@ def ingest_answers(store: ResultStore, exams: DataFrame, lenient: bool = False)
     """
     exams, exam_ids = pin_exams(exams)
     with store.transaction():
-        latest = latest_submissions(store.read(SUBMISSIONS, exam_ids))
+        latest = latest_submissions(sheets_in_ranges(store.read(SUBMISSIONS, exam_ids)).rows)
         parsed, ids_above = side_by_side(
             store.spark, lambda: _parse(latest, lenient), lambda: store.reserve_ids(ANSWER_LOG)
         )
         report = materialize(_validate(parsed, exams, lenient))
         valid_ids = exam_ids_of(report.where(F.col("outcome") == sheets.OK))
         answers = with_ids_as_read(_answers(parsed, lenient), "answer_id", ids_above)
-        store.replace_exams(ANSWER_LOG, answers, valid_ids)
+        store.replace_exams(ANSWER_LOG, answers, valid_ids, grouped=True)
 
         report = _with_count(report, store.read(ANSWER_LOG, exam_ids), "stored_rows")
         store.replace_exams(INGEST_REPORT, report, exam_ids)
@@ -76,7 +76,8 @@ def _parse(latest_sheets: DataFrame, lenient: bool) -> DataFrame:
     """A stored row per sheet, so that reports read only its counts and not its elements."""
     parsed = sheets.parse_answers(latest_sheets, lenient)
     columns = ["submission_id", *keys.SHEET, "track", "payload_kind", "elements"]
-    return materialize(parsed.select(*columns, sheets.answer_count(lenient).alias("n_answers")))
+    n_answers = sheets.answer_count(lenient).alias("n_answers")
+    return materialize_dense(parsed.select(*columns, n_answers))
 
 
 def _answers(parsed: DataFrame, lenient: bool) -> DataFrame:

@@ -7,8 +7,10 @@ from scorehall import keys
 from scorehall.concurrency import side_by_side
 from scorehall.operators.scope import ExamIds, ExamScope
 from scorehall.operators.versions import (
+    answers_in_ranges,
     latest_answers,
     latest_submissions,
+    sheets_in_ranges,
     to_known_questions,
     with_ids_moved,
     with_new_ids,
@@ -43,9 +45,10 @@ REVIEW_DOCUMENTS = Table(
 def snapshot_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     """Replace the exams' review answers with each candidate's latest answers."""
     with store.transaction():
-        latest = latest_answers(store.read(ANSWER_LOG, exam_ids))
-        rows = with_new_ids(latest, "review_id", store.reserve_ids(REVIEW_ANSWERS), keys.ANSWER)
-        store.replace_exams(REVIEW_ANSWERS, rows, exam_ids)
+        versions, n_partitions = answers_in_ranges(store.read(ANSWER_LOG, exam_ids))
+        latest, above = latest_answers(versions), store.reserve_ids(REVIEW_ANSWERS)
+        rows = with_new_ids(latest, "review_id", above, keys.ANSWER, n_partitions=n_partitions)
+        store.replace_exams(REVIEW_ANSWERS, rows, exam_ids, grouped=True)
 
 
 def snapshot_review_submissions(store: ResultStore, exam_ids: ExamIds) -> None:

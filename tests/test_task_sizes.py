@@ -106,3 +106,8 @@ def test_reconciling_settles_repeated_items_without_a_group_per_answer(spark, tm
     assert rows_of(counts) == [(2, 2), (2, 2)]
     run(spark, "reconcile_correct_counts", data)
     assert not re.search(r"Keys \[\d+\]: \[submission_id.*item_no", plans[-1])
+
+
+def test_publishing_shuffles_answers_only_to_find_the_latest(spark, store, plans):
+    run(spark, "publish_results", store.source)
+    assert shuffles_of("status", plans) == 1
