@@ -14,6 +14,7 @@ from scorehall.sources.delivery import Destination
 from scorehall.sources.locations import Location
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
+from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import QUESTIONS, RANKINGS, REVIEW_ANSWERS, REVIEW_SUBMISSIONS, Table
 
 # The tables that can be delivered, each with the column that its control total adds up.
@@ -54,7 +55,9 @@ def export_results(
         rows = results.read(site.table, exam_ids)
         if site.table.id_column:
             rows = with_ids_moved(rows, site.table.id_column, site.highest_id(outside=exam_ids))
-        site.replace_exams(rows, exam_ids, _SAME_ROW[site.table])
+        is_stored = isinstance(results, ResultStore) and bool(results.paths(site.table, exam_ids))
+        grouped = is_stored and site.table.by_exam
+        site.replace_exams(rows, exam_ids, _SAME_ROW[site.table], grouped)
         return materialize(_report(site.table, exams, before, site.read()))
 
     sites = [Destination(results.spark, table, place) for table, place in destinations.items()]

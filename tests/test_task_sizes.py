@@ -111,3 +111,11 @@ def test_reconciling_settles_repeated_items_without_a_group_per_answer(spark, tm
 def test_publishing_shuffles_answers_only_to_find_the_latest(spark, store, plans):
     run(spark, "publish_results", store.source)
     assert shuffles_of("status", plans) == 1
+
+
+def test_exporting_a_snapshot_shuffles_no_answers(store, tmp_path, plans):
+    review.snapshot_review_answers(store, [1])
+    plans.clear()
+    site = {tables.REVIEW_ANSWERS: Location(str(tmp_path / "site"))}
+    assert export.export_results(store, store.read(tables.EXAMS), site).first().n_rows == 6
+    assert shuffles_of("status", plans) == 0
