@@ -79,7 +79,8 @@ def deliver_flat_answers(store: ResultStore, exams: DataFrame, location: Locatio
     def deliver() -> DataFrame:
         succeeded = store.read(INGEST_REPORT, exam_ids).where(F.col("outcome") == sheets.OK)
         ingested = exam_ids_of(succeeded)
-        site.replace_exams(_with_site_ids(site, store.read(ANSWER_LOG, ingested)), ingested)
+        answers = _with_site_ids(site, store.read(ANSWER_LOG, ingested))
+        site.replace_exams(answers, ingested, grouped=True)
         counts = exam_ids.keep(site.read()).groupBy("exam_id").count()
         report = exams.join(succeeded, "exam_id", "left").join(counts, "exam_id", "left")
         return report.selectExpr(

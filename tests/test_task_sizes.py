@@ -119,3 +119,11 @@ def test_exporting_a_snapshot_shuffles_no_answers(store, tmp_path, plans):
     site = {tables.REVIEW_ANSWERS: Location(str(tmp_path / "site"))}
     assert export.export_results(store, store.read(tables.EXAMS), site).first().n_rows == 6
     assert shuffles_of("status", plans) == 0
+
+
+def test_answers_go_from_sheets_to_the_site_without_a_shuffle(store, tmp_path, plans):
+    exams = store.read(tables.EXAMS)
+    inserted = ingest.ingest_answers(store, exams).first().inserted
+    report = deliver.deliver_flat_answers(store, exams, Location(str(tmp_path / "site")))
+    assert report.first().n_rows == inserted > 0
+    assert shuffles_of("status", plans) == 0
