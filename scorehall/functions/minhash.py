@@ -2,9 +2,10 @@
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBERS_PER_PART = 1024
+# Signatures grow longer with the number of sets, so a batch is bounded by its minima, not its rows.
+MINIMA_PER_BATCH = 500_000
 
 
 def band_shape(
@@ -40,10 +43,9 @@ def minhash_bands(members: DataFrame, key: list[str], threshold: float) -> DataF
         threshold: The least Jaccard similarity that should be found.
     """
 
-    @F.pandas_udf("band_size int, minima array<bigint>")
-    def sign(sets: pd.Series, n_sets: pd.Series) -> pd.DataFrame:
-        alike = (_signatures(some, *band_shape(n, threshold)) for n, some in sets.groupby(n_sets))
-        return pd.concat(alike).sort_index()
+    def sign(parts: DataFrame) -> DataFrame:
+        schema = f"{parts.select(key).schema.toDDL()}, band_size int, minima array<bigint>"
+        return parts.mapInArrow(lambda batches: _sign(batches, key, threshold), schema)
 
     def band(number: Column) -> Column:
         size = F.col("band_size")
@@ -51,11 +53,10 @@ def minhash_bands(members: DataFrame, key: list[str], threshold: float) -> DataF
 
     n_parts = F.ceil(F.col("set_size") / MEMBERS_PER_PART)
     parts = members.groupBy(*key, "set_size", "n_sets", F.pmod("member", n_parts))
-    signed = parts.agg(sign(F.collect_list("member"), "n_sets").alias("signature"))
-    signed = signed.select(*key, (n_parts == 1).alias("is_whole"), "signature.*")
+    parts = parts.agg(F.collect_list("member").alias("members"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "minimum")))
     combined = (
-        signed.where("NOT is_whole")
+        sign(parts.where(n_parts > 1))
         .select(*key, "band_size", F.posexplode("minima").alias("place", "minimum"))
         .groupBy(*key, "band_size", "place")
         .agg(F.min("minimum").alias("minimum"))
@@ -63,13 +64,33 @@ def minhash_bands(members: DataFrame, key: list[str], threshold: float) -> DataF
         .agg(in_order["minimum"].alias("minima"))
     )
     bands = F.transform(F.expr("sequence(0, int(size(minima) / band_size) - 1)"), band)
-    whole = signed.where("is_whole").drop("is_whole").union(combined)
+    whole = sign(parts.where(n_parts == 1)).union(combined)
     return whole.select(*key, bands.alias("bands"))
 
 
-def _signatures(sets: pd.Series, n_bands: int, band_size: int) -> pd.DataFrame:
-    members, sizes = np.concatenate(sets.tolist()), sets.map(len).to_numpy()
+def _sign(
+    batches: Iterator[pa.RecordBatch], key: list[str], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_sets = batch["n_sets"].to_numpy()
+        for n in np.unique(n_sets):
+            alike, (n_bands, band_size) = batch.filter(n_sets == n), band_shape(n, threshold)
+            step = max(1, MINIMA_PER_BATCH // (n_bands * band_size))
+            for first in range(0, len(alike), step):
+                yield _signatures(alike.slice(first, step), key, n_bands, band_size)
+
+
+def _signatures(
+    sets: pa.RecordBatch, key: list[str], n_bands: int, band_size: int
+) -> pa.RecordBatch:
+    members = sets["members"].flatten().to_numpy()
+    sizes = sets["members"].value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     odd_factors = np.random.default_rng(0).integers(0, 2**63, n_bands * band_size) | 1
-    minima = [np.minimum.reduceat(members * factor, starts) for factor in odd_factors]
-    return pd.DataFrame({"band_size": band_size, "minima": list(np.stack(minima, 1))}, sets.index)
+    minima = np.stack([np.minimum.reduceat(members * factor, starts) for factor in odd_factors], 1)
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * len(odd_factors)
+    columns = {
+        "band_size": np.full(len(sets), band_size, np.int32),
+        "minima": pa.ListArray.from_arrays(offsets, minima.ravel()),
+    }
+    return pa.record_batch({name: sets[name] for name in key} | columns)

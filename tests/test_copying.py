@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorehall.analysis.copying import answer_revisions, unusual_answer_patterns
@@ -97,3 +99,15 @@ def test_only_the_candidate_who_solves_just_the_hard_questions_is_flagged(spark)
     patterns = unusual_answer_patterns(frame(spark, ANSWER_LOG, answers), questions)
     assert rows_of(patterns.where("fit < 0"), "user_id", "flagged") == [(98, True), (99, False)]
     assert rows_of(patterns.where("fit IS NULL"), "n_wrong", "flagged") == [(0, False)]
+
+
+@pytest.mark.parametrize("n_sets", [100, 10**5, 10**7])
+def test_signatures_leave_a_task_in_batches_of_bounded_size(n_sets):
+    members = np.random.default_rng(0).integers(-(2**63), 2**63, (3000, 5))
+    columns = {"id": np.arange(3000), "n_sets": [n_sets] * 3000, "members": list(members)}
+    batches = list(minhash._sign([pa.record_batch(columns)], ["id"], 0.7))
+    assert max(len(batch["minima"].flatten()) for batch in batches) <= minhash.MINIMA_PER_BATCH
+    signed = pa.Table.from_batches(batches)
+    assert signed["id"].to_pylist() == list(range(3000))
+    (alone,) = minhash._sign([pa.record_batch(columns).slice(2999)], ["id"], 0.7)
+    assert signed.slice(2999).to_pylist() == alone.to_pylist()
