@@ -8,9 +8,9 @@ from scorehall import keys
 from scorehall.concurrency import side_by_side
 from scorehall.functions.marking import verdict
 from scorehall.operators import sheets
-from scorehall.operators.versions import latest_answer_facts, latest_submissions
+from scorehall.operators.versions import latest_answer_facts, latest_submissions, sheets_in_ranges
 from scorehall.operators.weights import question_difficulty, with_weights
-from scorehall.sources.scratch import materialize
+from scorehall.sources.scratch import materialize, materialize_dense
 from scorehall.sources.store import ResultStore
 from scorehall.sources.tables import ANSWER_TYPES, QUESTIONS, SUBMISSIONS, Table
 from scorehall.streaming.runner import newer_than_stored, start_stream, state_table
@@ -63,17 +63,20 @@ def ingest_saves(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        newest = batch.groupBy(keys.SHEET).agg(F.max("submission_id").alias("submission_id"))
+        parsed = materialize_dense(_parse_saves(batch))
+        newest = parsed.groupBy(keys.SHEET).agg(F.max("submission_id").alias("submission_id"))
         versions = newer_than_stored(store, SHEET_VERSIONS, materialize(newest))
-        current = latest_submissions(batch.join(versions, "submission_id", "left_semi"))
-        cells = sheets.read_cells(current).select(*sheets.ELEMENT_COLUMNS, "payload_kind")
-        cells = materialize(cells)
+        newer = parsed
+        if store.paths(SHEET_VERSIONS):
+            newer = parsed.join(versions, "submission_id", "left_semi")
+        current = latest_submissions(sheets_in_ranges(newer).rows)
+        answers = sheets.answers_in(sheets.cells_of(current))
 
         side_by_side(
             store.spark,
             lambda: store.upsert(SHEET_VERSIONS, versions),
-            lambda: store.upsert(SHEET_ANSWERS, sheets.answers_in(cells), versions),
-            lambda: store.upsert(UNREADABLE_SAVES, materialize(_unreadable(batch, cells))),
+            lambda: store.upsert(SHEET_ANSWERS, answers, versions, grouped=True),
+            lambda: store.upsert(UNREADABLE_SAVES, materialize(_unreadable(parsed))),
         )
 
     return start_stream(store, "ingest_saves", saves, apply_batch, interval)
@@ -113,12 +116,15 @@ def _statistics(questions: DataFrame, counts: DataFrame) -> DataFrame:
     return with_weights(question_difficulty(questions, counts))
 
 
-def _unreadable(saves: DataFrame, cells: DataFrame) -> DataFrame:
-    """The saves without valid JSON. Those that `cells` shows to be valid aren't parsed again."""
-    is_valid = sheets.is_valid_json()
-    valid = cells.where(is_valid & sheets.is_first_cell())
-    doubtful = sheets.parse_sheets(saves.join(valid, "submission_id", "left_anti"))
-    return UNREADABLE_SAVES.conform(doubtful.where(~is_valid)).dropDuplicates(["submission_id"])
+def _parse_saves(saves: DataFrame) -> DataFrame:
+    """All saves, parsed where they arrive. Only those without valid JSON keep their payload."""
+    payload = F.when(~sheets.is_valid_json(), F.col("payload"))
+    return sheets.parse_answers(saves).withColumn("payload", payload)
+
+
+def _unreadable(parsed_saves: DataFrame) -> DataFrame:
+    unreadable = parsed_saves.where(~sheets.is_valid_json())
+    return UNREADABLE_SAVES.conform(unreadable).dropDuplicates(["submission_id"])
 
 
 def _revise_counts(counts: DataFrame, revised: DataFrame) -> DataFrame:

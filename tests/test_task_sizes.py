@@ -127,3 +127,8 @@ def test_answers_go_from_sheets_to_the_site_without_a_shuffle(store, tmp_path, p
     report = deliver.deliver_flat_answers(store, exams, Location(str(tmp_path / "site")))
     assert report.first().n_rows == inserted > 0
     assert shuffles_of("status", plans) == 0
+
+
+def test_ingesting_a_stream_shuffles_each_sheet_once_and_no_answers(spark, store, plans):
+    run(spark, "stream_ingest_answers", store.source)
+    assert (shuffles_of("elements", plans), shuffles_of("status", plans)) == (1, 0)
