@@ -183,7 +183,9 @@ def log_rejections(store: ResultStore, assessment: Assessment) -> None:
 
 
 def _requested_sheets(tables: Source, requests: DataFrame, exam_ids: ExamScope) -> DataFrame:
-    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), requests, exam_ids))
+    # Stored, the pairs have a known size, so payloads needn't be shuffled to meet a few of them.
+    sittings = materialize_dense(requests.select(keys.SITTING).distinct())
+    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), sittings, exam_ids))
 
 
 def _score(

@@ -132,3 +132,11 @@ def test_answers_go_from_sheets_to_the_site_without_a_shuffle(store, tmp_path, p
 def test_ingesting_a_stream_shuffles_each_sheet_once_and_no_answers(spark, store, plans):
     run(spark, "stream_ingest_answers", store.source)
     assert (shuffles_of("elements", plans), shuffles_of("status", plans)) == (1, 0)
+
+
+def test_refresh_stores_sheets_and_answers_without_a_shuffle(store, plans):
+    requests, exams = store.read(tables.REFRESH_REQUESTS), store.read(tables.EXAMS)
+    assessment = refresh.assess_requests(store, requests, exams)
+    plans.clear()
+    refresh.apply_assessment(store, assessment, 2026)
+    assert shuffles_of("payload", plans) == shuffles_of("status", plans) == 0
