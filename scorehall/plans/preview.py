@@ -11,7 +11,12 @@ from scorehall.operators import sheets
 from scorehall.operators.schemes import exams_marked_as
 from scorehall.operators.scope import in_exams, of_known_users
 from scorehall.operators.scoring import score_by_status, score_exams
-from scorehall.operators.versions import keep_latest, latest_answers, latest_submissions
+from scorehall.operators.versions import (
+    keep_latest,
+    latest_answers,
+    latest_submissions,
+    sheets_in_ranges,
+)
 from scorehall.operators.weights import merge_weights
 from scorehall.sources.readers import Source
 from scorehall.sources.scratch import materialize
@@ -59,7 +64,8 @@ def preview_scores(tables: Source, exams: DataFrame, ingest_first: bool = False)
 
 def _ingested_answers(tables: Source, exams: DataFrame) -> DataFrame:
     """The latest answers after an ingest, which leaves exams without a valid sheet as they are."""
-    cells = sheets.read_cells(latest_submissions(in_exams(tables.read(SUBMISSIONS), exams)))
+    saves = sheets_in_ranges(in_exams(tables.read(SUBMISSIONS), exams)).rows
+    cells = sheets.read_cells(latest_submissions(saves))
     cells = keep_latest(cells, keys.ANSWER, "element_no")
     cells = materialize(cells.select(*_ANSWER_COLUMNS, "payload_kind"))
     failed = sheets.payload_stats(cells, exams).where(F.col("outcome") != sheets.OK)

@@ -140,3 +140,9 @@ def test_refresh_stores_sheets_and_answers_without_a_shuffle(store, plans):
     plans.clear()
     refresh.apply_assessment(store, assessment, 2026)
     assert shuffles_of("payload", plans) == shuffles_of("status", plans) == 0
+
+
+def test_preview_of_an_ingest_takes_more_tasks_for_more_sheets(spark, store, plans, monkeypatch):
+    monkeypatch.setattr(versions, "SHEETS_PER_RANGE", 2)
+    run(spark, "batch_refresh_disagreement", store.source)
+    assert re.search(r"rangepartitioning\(exam_id.*, 6\)", "".join(plans))
