@@ -146,3 +146,8 @@ def test_preview_of_an_ingest_takes_more_tasks_for_more_sheets(spark, store, pla
     monkeypatch.setattr(versions, "SHEETS_PER_RANGE", 2)
     run(spark, "batch_refresh_disagreement", store.source)
     assert re.search(r"rangepartitioning\(exam_id.*, 6\)", "".join(plans))
+
+
+def test_upserted_answers_are_not_shuffled_into_their_folders(spark, store, plans):
+    run(spark, "upsert_candidate_answers", store.source)
+    assert shuffles_of("answer_id", plans) == shuffles_of("review_id", plans) == 0
