@@ -53,8 +53,8 @@ def snapshot_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
 
 def snapshot_review_submissions(store: ResultStore, exam_ids: ExamIds) -> None:
     """Replace the exams' review sheets with each candidate's latest sheets, valid or not."""
-    latest = latest_submissions(store.read(SUBMISSIONS, exam_ids))
-    store.replace_exams(REVIEW_SUBMISSIONS, latest, exam_ids)
+    latest = latest_submissions(sheets_in_ranges(store.read(SUBMISSIONS, exam_ids)).rows)
+    store.replace_exams(REVIEW_SUBMISSIONS, latest, exam_ids, grouped=True)
 
 
 def snapshot_reviews(store: ResultStore, exam_ids: ExamIds) -> None:

@@ -151,3 +151,8 @@ def test_preview_of_an_ingest_takes_more_tasks_for_more_sheets(spark, store, pla
 def test_upserted_answers_are_not_shuffled_into_their_folders(spark, store, plans):
     run(spark, "upsert_candidate_answers", store.source)
     assert shuffles_of("answer_id", plans) == shuffles_of("review_id", plans) == 0
+
+
+def test_processing_shuffles_sheets_and_answers_once(spark, store, plans):
+    run(spark, "process_exams", store.source)
+    assert shuffles_of("payload", plans) == shuffles_of("status", plans) == 1
