@@ -156,3 +156,30 @@ def test_upserted_answers_are_not_shuffled_into_their_folders(spark, store, plan
 def test_processing_shuffles_sheets_and_answers_once(spark, store, plans):
     run(spark, "process_exams", store.source)
     assert shuffles_of("payload", plans) == shuffles_of("status", plans) == 1
+
+
+@pytest.fixture
+def many_splits(tmp_path, monkeypatch):
+    """Tables whose answers lie in files of which a split holds only one."""
+    monkeypatch.setattr(dense, "SPLIT_BYTES", 4000)
+    for user_id in range(N_FILES):
+        rows = [(9 * user_id + n, user_id, 1, 1, n % 5, "benar", "A", "Soshum") for n in range(9)]
+        write_file(tmp_path, tables.ANSWER_LOG, rows)
+    return write_tables(tmp_path, {tables.EXAMS: [(1, "tka")]})
+
+
+def test_large_table_is_read_in_small_splits_and_the_session_is_left_alone(spark, many_splits):
+    settings = spark.conf.getAll
+    answers = ParquetSource(spark, many_splits).read(tables.ANSWER_LOG)
+    assert answers.rdd.getNumPartitions() >= N_FILES
+    assert answers.sparkSession is spark
+    assert spark.conf.getAll == settings
+    query = QUERIES["filter_to_track"]
+    assert_matches_sql(query.run(spark, many_splits), query.sql, many_splits)
+
+
+@pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
+def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
+    data, query = write_tables(tmp_path, exam_rows()), QUERIES[name]
+    assert_matches_sql(query.run(spark, data), query.sql, data)
