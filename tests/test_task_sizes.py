@@ -178,6 +178,12 @@ def test_large_table_is_read_in_small_splits_and_the_session_is_left_alone(spark
     assert_matches_sql(query.run(spark, many_splits), query.sql, many_splits)
 
 
+def test_no_task_sorts_more_answers_than_a_split_holds(spark, many_splits):
+    answers = ParquetSource(spark, many_splits).read(tables.ANSWER_LOG)
+    latest = versions.latest_answers(answers.withColumn("task", F.spark_partition_id()))
+    assert rows_of(latest.groupBy("task").count().select("count").distinct()) == [(5,)]
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
