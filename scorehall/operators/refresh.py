@@ -114,11 +114,17 @@ def _item_block() -> Column:
 
 
 def _with_latest(cells: DataFrame) -> DataFrame:
-    """Cells that name no item stay with their sheet, so no task gets all sheets of a candidate."""
+    """Cells that name no item stay with their sheet, so no task gets all sheets of a candidate.
+
+    Neighbouring items are shuffled together, as they then compress far better.
+    """
     names_no_item = F.col("subject_id").isNull() | F.col("item_no").isNull()
-    own_sheet = F.when(names_no_item, F.col("submission_id"))
-    versions = Window.partitionBy(*keys.ANSWER, own_sheet).orderBy("submission_id", "element_no")
-    return cells.withColumn("is_latest", F.lead("submission_id").over(versions).isNull())
+    block = F.when(names_no_item, F.col("submission_id")).otherwise(_item_block())
+    in_order = Window.partitionBy(*keys.SHEET, "block").orderBy(
+        "item_no", "submission_id", "element_no"
+    )
+    is_latest = ~F.lead("item_no").over(in_order).eqNullSafe(F.col("item_no")) | names_no_item
+    return cells.withColumn("block", block).withColumn("is_latest", is_latest).drop("block")
 
 
 def _tally(marked_cells: DataFrame) -> DataFrame:

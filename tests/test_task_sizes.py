@@ -184,6 +184,11 @@ def test_no_task_sorts_more_answers_than_a_split_holds(spark, many_splits):
     assert rows_of(latest.groupBy("task").count().select("count").distinct()) == [(5,)]
 
 
+def test_neighbouring_items_are_shuffled_together_for_scoring(spark, store, plans):
+    run(spark, "upsert_candidate_rankings", store.source)
+    assert not re.search(r"hashpartitioning\(.*item_no", "".join(plans))
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
