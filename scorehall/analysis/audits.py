@@ -75,7 +75,8 @@ def answer_log_drift(exams: DataFrame, submissions: DataFrame, answer_log: DataF
         digest = F.xxhash64(folded("status"), folded("answer"), folded("track"))
         return answers.select(*keys.ANSWER, version, digest.alias("digest"))
 
-    from_sheets = explode_answers(latest_submissions(in_exams(submissions, exams)))
+    saves = sheets_in_ranges(in_exams(submissions, exams)).rows
+    from_sheets = explode_answers(latest_submissions(saves))
     stored, sent = F.col("stored"), F.col("sent")
     counts = (
         side(in_exams(answer_log, exams), "answer_id")

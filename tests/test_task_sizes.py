@@ -189,6 +189,12 @@ def test_neighbouring_items_are_shuffled_together_for_scoring(spark, store, plan
     assert not re.search(r"hashpartitioning\(.*item_no", "".join(plans))
 
 
+def test_drift_takes_more_tasks_for_more_sheets(spark, store, plans, monkeypatch):
+    monkeypatch.setattr(versions, "SHEETS_PER_RANGE", 2)
+    run(spark, "answer_log_drift", store.source)
+    assert re.search(r"rangepartitioning\(exam_id.*, 6\)", plans[-1])
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
