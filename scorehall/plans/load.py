@@ -52,7 +52,8 @@ def import_tables(store: ResultStore, locations: Mapping[Table, Location]) -> Da
     """
 
     def take_over(table: Table) -> DataFrame:
-        records = materialize(read_export(store.spark, locations[table], table, every_file=True))
+        copy = read_export(store.spark, locations[table], table, every_file=True)
+        records = materialize_dense(copy)
         _require_some_to_fit(table, records)
         store.replace_all(table, records.where(F.col(UNFIT_RECORD).isNull()))
         unfit = records.dropna(subset=UNFIT_RECORD)

@@ -195,6 +195,13 @@ def test_drift_takes_more_tasks_for_more_sheets(spark, store, plans, monkeypatch
     assert re.search(r"rangepartitioning\(exam_id.*, 6\)", plans[-1])
 
 
+def test_imported_tables_are_stored_with_the_stronger_compression(store):
+    copy = Location(f"{store.source.path}/submissions.parquet")
+    load.import_tables(store, {tables.SUBMISSIONS: copy})
+    (file,) = store.read(tables.SUBMISSIONS).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
