@@ -202,6 +202,13 @@ def test_imported_tables_are_stored_with_the_stronger_compression(store):
     assert file.endswith(".zstd.parquet")
 
 
+def test_snapshot_takes_more_tasks_for_more_answers(spark, many_splits, plans, monkeypatch):
+    monkeypatch.setattr(versions, "ANSWERS_PER_RANGE", 50)
+    query = QUERIES["snapshot_review_answers"]
+    assert_matches_sql(query.run(spark, many_splits), query.sql, many_splits)
+    assert re.search(r"rangepartitioning\(exam_id.*, 8\)", "".join(plans))
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
