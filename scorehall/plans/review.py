@@ -93,9 +93,10 @@ def export_review_documents(tables: Source, exam_ids: ExamIds, folder: str) -> D
     export = Destination(tables.spark, REVIEW_DOCUMENTS, Location(folder, "json"))
     with job_scratch(tables.spark):
         questions = tables.read(QUESTIONS, exams)
-        answers = latest_answers(to_known_questions(tables.read(ANSWER_LOG, exams), questions))
+        known = to_known_questions(tables.read(ANSWER_LOG, exams), questions)
+        answers = latest_answers(answers_in_ranges(known).rows)
         papers = materialize(_papers(questions, tables.read(SUBJECTS)))
-        export.replace_exams(_documents(answers, papers), exams)
+        export.replace_exams(_documents(answers, papers), exams, grouped=True)
     return exams.keep(export.read())
 
 

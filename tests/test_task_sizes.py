@@ -209,6 +209,11 @@ def test_snapshot_takes_more_tasks_for_more_answers(spark, many_splits, plans, m
     assert re.search(r"rangepartitioning\(exam_id.*, 8\)", "".join(plans))
 
 
+def test_review_documents_need_one_shuffle(store, tmp_path, plans):
+    assert review.export_review_documents(store, [1], str(tmp_path / "documents")).count() == 2
+    assert plans[-1].count(") Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["stream_refresh_candidates", "stream_ingest_answers"])
 def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
