@@ -17,6 +17,7 @@ from scorehall.operators.schemes import with_scheme
 from scorehall.operators.scope import is_valid_request, of_known_users
 from scorehall.operators.scoring import mark_answers
 from scorehall.operators.sheets import is_first_cell, read_candidate_cells
+from scorehall.operators.versions import latest_submissions_in_order
 from scorehall.sources.scratch import materialize
 
 # Outcomes of a request.
@@ -37,16 +38,13 @@ def read_versioned_cells(latest_sheets: DataFrame) -> DataFrame:
     return _with_latest(read_candidate_cells(latest_sheets))
 
 
-def read_numbered_cells(latest_sheets: DataFrame) -> DataFrame:
-    """Cells and payloads, with a `version_no` that rises with sheet and element in each exam.
+def read_numbered_cells(saves: DataFrame) -> DataFrame:
+    """Cells and payloads of the latest `saves`, grouped by exam and numbered by `version_no`.
 
-    Tasks take ranges of exams and submission ids, so no candidate is too large for one, and the
-    cells are grouped by exam. Each task numbers a stretch of `PARTITION_BITS`, and gives the same
-    numbers if it is run again.
+    In each sitting the number rises with sheet and element. Each task takes a bounded range of
+    sheets, numbers a stretch of `PARTITION_BITS`, and gives the same numbers if it is run again.
     """
-    order = ["exam_id", "submission_id"]
-    sheets = latest_sheets.repartitionByRange(*order).sortWithinPartitions(*order)
-    cells = read_candidate_cells(sheets, keep_payload=True)
+    cells = read_candidate_cells(latest_submissions_in_order(saves), keep_payload=True)
     return cells.withColumn("version_no", F.monotonically_increasing_id())
 
 

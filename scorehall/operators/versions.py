@@ -58,6 +58,22 @@ def latest_submissions(submissions: DataFrame, within: Sequence[str] = ()) -> Da
     return keep_latest(submissions, [*keys.SHEET, *within], "submission_id")
 
 
+def latest_submissions_in_order(submissions: DataFrame) -> DataFrame:
+    """The latest sheets in ranges of bounded size, ordered by exam, user and submission id.
+
+    One shuffle serves both the selection and the order. Only if a sitting has more saves than a
+    range holds does it take a second, after which ranges may end between any two sheets.
+    """
+    sitting = ["exam_id", "user_id"]
+    n_partitions, largest_sitting = _count_ranges(submissions, sitting, SHEETS_PER_RANGE)
+    if largest_sitting > SHEETS_PER_RANGE:
+        latest = latest_submissions(sheets_in_ranges(submissions).rows)
+        latest = latest.repartitionByRange(n_partitions, *sitting, "submission_id")
+    else:
+        latest = latest_submissions(submissions.repartitionByRange(n_partitions, *sitting))
+    return latest.sortWithinPartitions(*sitting, "submission_id")
+
+
 def latest_answers(answer_log: DataFrame) -> DataFrame:
     """The last stored version of each candidate's answer to each question."""
     return keep_latest(answer_log, keys.ANSWER, "answer_id")
@@ -143,10 +159,7 @@ def _in_ranges(
     The rows of a sheet stay together. But if one sheet has more than a range holds, superseded
     versions are dropped first, on the map side, and ranges may end between any two keys.
     """
-    sizes = rows.groupBy(keys.SHEET).count().agg(F.sum("count"), F.max("count")).first()
-    n_rows, largest_sheet = (size or 0 for size in sizes)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(n_rows // per_range + 1, min(n_cores, 50 * n_rows // per_range))
+    n_partitions, largest_sheet = _count_ranges(rows, keys.SHEET, per_range)
     together = keys.SHEET
     if largest_sheet > per_range:
         rows, together = keep_latest(rows, key, version), key
@@ -154,6 +167,14 @@ def _in_ranges(
     return Ranges(rows.repartitionByRange(n_partitions, *order), n_partitions)
 
 
+def _count_ranges(rows: DataFrame, group: Sequence[str], per_range: int) -> tuple[int, int]:
+    """How many ranges the rows take, and how many rows the largest `group` has."""
+    sizes = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
+    n_rows, largest = (size or 0 for size in sizes)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(n_rows // per_range + 1, min(n_cores, 50 * n_rows // per_range)), largest
+
+
 def _new_id(n_partitions: int, above: int) -> Column:
     turn = F.monotonically_increasing_id().bitwiseAND(2**PARTITION_BITS - 1)
     return turn * n_partitions + F.spark_partition_id() + (above + 1)

@@ -96,8 +96,8 @@ class Assessment:
 def score_requests(tables: Source, requests: DataFrame, exams: DataFrame) -> DataFrame:
     """The `scheme`, `outcome`, `track` and `total` of each requested pair, with nothing stored."""
     exam_ids = exam_ids_of(requests)
-    cells = refresh.read_versioned_cells(_requested_sheets(tables, requests, exam_ids))
-    return _score(tables, requests, cells, exams, exam_ids)
+    sheets = latest_submissions(_requested_saves(tables, requests, exam_ids))
+    return _score(tables, requests, refresh.read_versioned_cells(sheets), exams, exam_ids)
 
 
 def assess_requests(
@@ -108,9 +108,8 @@ def assess_requests(
     `sheets` are the requesters' latest sheets, by default taken from the submissions table.
     """
     exam_ids = exam_ids_of(requests)
-    if sheets is None:
-        sheets = _requested_sheets(tables, requests, exam_ids)
-    cells = materialize_dense(refresh.read_numbered_cells(sheets).drop("saved_at", "payload_kind"))
+    saves = _requested_saves(tables, requests, exam_ids) if sheets is None else sheets
+    cells = materialize_dense(refresh.read_numbered_cells(saves).drop("saved_at", "payload_kind"))
     results = materialize(_score(tables, requests, refresh.with_versions(cells), exams, exam_ids))
     refused = materialize(refresh.rejected(results).select(keys.SITTING))
     return Assessment(cells, results, refused, exam_ids)
@@ -182,10 +181,10 @@ def log_rejections(store: ResultStore, assessment: Assessment) -> None:
     store.upsert(REJECTED_REFRESHES, entries, assessment.results)
 
 
-def _requested_sheets(tables: Source, requests: DataFrame, exam_ids: ExamScope) -> DataFrame:
+def _requested_saves(tables: Source, requests: DataFrame, exam_ids: ExamScope) -> DataFrame:
     # Stored, the pairs have a known size, so payloads needn't be shuffled to meet a few of them.
     sittings = materialize_dense(requests.select(keys.SITTING).distinct())
-    return latest_submissions(of_sittings(tables.read(SUBMISSIONS, exam_ids), sittings, exam_ids))
+    return of_sittings(tables.read(SUBMISSIONS, exam_ids), sittings, exam_ids)
 
 
 def _score(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorehall.operators import versions
+from scorehall.operators.refresh import read_numbered_cells
 from scorehall.plans import deliver, export, ingest, load, refresh, review
 from scorehall.queries.catalog import all_queries
 from scorehall.sources import dense, tables
@@ -219,3 +220,31 @@ def test_streams_give_the_same_rows_in_small_splits(spark, tmp_path, monkeypatch
     monkeypatch.setattr(dense, "SPLIT_BYTES", 700)
     data, query = write_tables(tmp_path, exam_rows()), QUERIES[name]
     assert_matches_sql(query.run(spark, data), query.sql, data)
+
+
+def test_upserting_answers_shuffles_payloads_once(spark, store, plans):
+    run(spark, "upsert_candidate_answers", store.source)
+    assert shuffles_of("payload", plans) == 1
+
+
+@pytest.mark.parametrize("n_users", [1, 60])
+def test_sheets_are_numbered_in_order_and_in_bounded_tasks(spark, monkeypatch, n_users):
+    monkeypatch.setattr(versions, "SHEETS_PER_RANGE", 50)
+    sheet = payload(1, "1:A:benar 1:B:salah")
+    saves = [(n, n % n_users, 1, -(n % 300), sheet) for n in range(600)]
+    cells = read_numbered_cells(frame(spark, tables.SUBMISSIONS, saves))
+    cells = cells.withColumn("task", F.spark_partition_id()).toPandas()
+    cells = cells.sort_values(["submission_id", "element_no"])
+    assert list(cells.submission_id) == sorted(2 * [*range(300, 600)])
+    assert cells.version_no.is_unique
+    assert cells.groupby("user_id").version_no.is_monotonic_increasing.all()
+    assert cells.groupby("task").submission_id.nunique().max() <= 50
+
+
+def test_newest_rows_are_not_joined_with_the_keys_they_replace(spark, store, plans):
+    for rows in ([(20, 0, 1), (21, 7, 1)], [(22, 7, 1)]):
+        store.upsert(tables.ANSWER_LOG, frame(spark, tables.ANSWER_LOG, rows))
+    answers = store.read(tables.ANSWER_LOG)
+    assert rows_of(answers, "answer_id") == list(zip([1, 3, 5, 7, 20, 22]))
+    answers.write.format("noop").mode("append").save()
+    assert plans[-1].index("Union") < plans[-1].index("LeftAnti")
