@@ -3,7 +3,8 @@
 The highest id wins, whatever a row's time or content, and null is a key value like any other.
 Every selection here reduces each key on the map side, so a key saved millions of times sends one
 row per task into the shuffle. Versions that are on their way into a table's folders are first put
-into *ranges*, so that one shuffle serves both the selection and the folders.
+into *ranges*, so that one shuffle serves both the selection and the folders. So is any large answer
+log, since there are more ranges for more rows, whatever the session's number of partitions.
 """
 
 import json
@@ -24,6 +25,8 @@ _STRETCH_BITS = 56
 # Either takes about 100 MB in a task.
 SHEETS_PER_RANGE = 50_000
 ANSWERS_PER_RANGE = 1_000_000
+# One task can sort this many ranges' worth of answers, so fewer aren't worth dealing out.
+_FEW_RANGES = 2
 
 
 class Ranges(NamedTuple):
@@ -74,8 +77,16 @@ def latest_submissions_in_order(submissions: DataFrame) -> DataFrame:
     return latest.sortWithinPartitions(*sitting, "submission_id")
 
 
-def latest_answers(answer_log: DataFrame) -> DataFrame:
-    """The last stored version of each candidate's answer to each question."""
+def latest_answers(answer_log: DataFrame | Ranges) -> DataFrame:
+    """The last stored version of each candidate's answer to each question.
+
+    A log that isn't in ranges yet is counted, and put into them if it is large. So what one task
+    sorts grows neither with the log nor with the row groups of its files.
+    """
+    if isinstance(answer_log, Ranges):
+        answer_log = answer_log.rows
+    elif answer_log.count() > _FEW_RANGES * ANSWERS_PER_RANGE:
+        answer_log = answers_in_ranges(answer_log).rows
     return keep_latest(answer_log, keys.ANSWER, "answer_id")
 
 

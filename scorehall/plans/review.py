@@ -45,8 +45,9 @@ REVIEW_DOCUMENTS = Table(
 def snapshot_review_answers(store: ResultStore, exam_ids: ExamIds) -> None:
     """Replace the exams' review answers with each candidate's latest answers."""
     with store.transaction():
-        versions, n_partitions = answers_in_ranges(store.read(ANSWER_LOG, exam_ids))
-        latest, above = latest_answers(versions), store.reserve_ids(REVIEW_ANSWERS)
+        ranges = answers_in_ranges(store.read(ANSWER_LOG, exam_ids))
+        latest, n_partitions = latest_answers(ranges), ranges.n_partitions
+        above = store.reserve_ids(REVIEW_ANSWERS)
         rows = with_new_ids(latest, "review_id", above, keys.ANSWER, n_partitions=n_partitions)
         store.replace_exams(REVIEW_ANSWERS, rows, exam_ids, grouped=True)
 
@@ -94,7 +95,7 @@ def export_review_documents(tables: Source, exam_ids: ExamIds, folder: str) -> D
     with job_scratch(tables.spark):
         questions = tables.read(QUESTIONS, exams)
         known = to_known_questions(tables.read(ANSWER_LOG, exams), questions)
-        answers = latest_answers(answers_in_ranges(known).rows)
+        answers = latest_answers(answers_in_ranges(known))
         papers = materialize(_papers(questions, tables.read(SUBJECTS)))
         export.replace_exams(_documents(answers, papers), exams, grouped=True)
     return exams.keep(export.read())

@@ -248,3 +248,13 @@ def test_newest_rows_are_not_joined_with_the_keys_they_replace(spark, store, pla
     assert rows_of(answers, "answer_id") == list(zip([1, 3, 5, 7, 20, 22]))
     answers.write.format("noop").mode("append").save()
     assert plans[-1].index("Union") < plans[-1].index("LeftAnti")
+
+
+@pytest.mark.parametrize("n_users", [40, 160])
+def test_latest_answers_take_more_tasks_for_a_larger_log(spark, tmp_path, monkeypatch, n_users):
+    monkeypatch.setattr(versions, "ANSWERS_PER_RANGE", 50)
+    rows = [(n, n // 9 or None, 1, 1, n % 5 or None, "benar", str(n)) for n in range(9 * n_users)]
+    data, query = write_tables(tmp_path, {tables.ANSWER_LOG: rows}), QUERIES["latest_answers"]
+    latest = query.run(spark, data)
+    assert_matches_sql(latest, query.sql, data)
+    assert latest.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
