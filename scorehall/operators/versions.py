@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from scorehall import keys
 from scorehall.functions.marking import verdict
+from scorehall.operators.joins import join_null_safe
+from scorehall.sources.scratch import materialize
 
 # The last so many bits of `monotonically_increasing_id` count the rows of one partition.
 PARTITION_BITS = 33
@@ -167,17 +169,32 @@ def _in_ranges(
 ) -> Ranges:
     """Ranges of about `per_range` rows, or of down to a fiftieth of that to keep all cores busy.
 
-    The rows of a sheet stay together. But if one sheet has more than a range holds, superseded
-    versions are dropped first, on the map side, and ranges may end between any two keys.
+    The rows of a sheet stay together. But if one sheet has more than a range holds, it is thinned
+    out first, and ranges may end between any two keys.
     """
     n_partitions, largest_sheet = _count_ranges(rows, keys.SHEET, per_range)
     together = keys.SHEET
     if largest_sheet > per_range:
-        rows, together = keep_latest(rows, key, version), key
+        rows, together = _thinned_out(rows, key, version, per_range), key
     order = dict.fromkeys([column, *together])
     return Ranges(rows.repartitionByRange(n_partitions, *order), n_partitions)
 
 
+def _thinned_out(rows: DataFrame, key: Sequence[str], version: str, per_range: int) -> DataFrame:
+    """The rows without the superseded versions of any key that has more than a range holds.
+
+    There are fewer such keys, and fewer sheets that large, than there are ranges. So both are
+    broadcast, and the rows are neither shuffled nor sorted.
+    """
+
+    def oversized(some: DataFrame, group: Sequence[str]) -> DataFrame:
+        sizes = some.groupBy(*group).agg(F.count("*").alias("n"), F.max(version).alias("newest"))
+        return F.broadcast(materialize(sizes.where(F.col("n") > per_range)))
+
+    crowded = join_null_safe(rows, oversized(rows, keys.SHEET), keys.SHEET, "left_semi")
+    return join_null_safe(rows, oversized(crowded, key), key, "left_anti", f"{version} < newest")
+
+
 def _count_ranges(rows: DataFrame, group: Sequence[str], per_range: int) -> tuple[int, int]:
     """How many ranges the rows take, and how many rows the largest `group` has."""
     sizes = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()

@@ -258,3 +258,14 @@ def test_latest_answers_take_more_tasks_for_a_larger_log(spark, tmp_path, monkey
     latest = query.run(spark, data)
     assert_matches_sql(latest, query.sql, data)
     assert latest.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
+
+
+def test_oversized_sheet_leaves_the_snapshot_in_bounded_tasks(spark, tmp_path, plans, monkeypatch):
+    monkeypatch.setattr(versions, "ANSWERS_PER_RANGE", 50)
+    endless = [(n, None, 1, 1, n if n % 3 == 0 else None, "benar", str(n)) for n in range(200)]
+    others = [(n, n // 9, 1, 1, n % 5 or None, "salah", str(n)) for n in range(200, 500)]
+    data = write_tables(tmp_path, {tables.EXAMS: [(1, "tka")], tables.ANSWER_LOG: endless + others})
+    query = QUERIES["snapshot_review_answers"]
+    assert_matches_sql(query.run(spark, data), query.sql, data)
+    assert shuffles_of("status", plans) == 1
+    assert re.search(r"rangepartitioning\(exam_id.*item_no.*, 11\)", "".join(plans))
