@@ -247,7 +247,8 @@ def test_newest_rows_are_not_joined_with_the_keys_they_replace(spark, store, pla
     answers = store.read(tables.ANSWER_LOG)
     assert rows_of(answers, "answer_id") == list(zip([1, 3, 5, 7, 20, 22]))
     answers.write.format("noop").mode("append").save()
-    assert plans[-1].index("Union") < plans[-1].index("LeftAnti")
+    n_scans = plans[-1].count("ReadSchema: struct<answer_id")
+    assert (n_scans, plans[-1].count("Join type: LeftAnti")) == (3, 2)
 
 
 @pytest.mark.parametrize("n_users", [40, 160])
